@@ -1,0 +1,145 @@
+"""Chains of payments in order of time: where loans went, and money that came back."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from decimal import Decimal
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from ledgersieve.cleaning.books import ENTRY_COLUMNS
+from ledgersieve.functions.literals import double, literal, named
+from ledgersieve.functions.money import band, bands_between
+from ledgersieve.functions.times import TICK, Frame, floor_to, ticks
+from ledgersieve.network.payments import PAYMENT_COLUMNS
+from ledgersieve.operators.ordered import frame_extremes
+from ledgersieve.operators.relational import extend, lookup, summarize, union
+from ledgersieve.operators.staging import stage, stage_counted
+
+
+def trace_loans(
+    loans: DataFrame,
+    payments: DataFrame,
+    max_wait: timedelta = timedelta(hours=24),
+    at_most: int | None = None,
+) -> DataFrame:
+    """The payments that a chain from a loan reaches, with the fewest ``hops`` and the loan.
+
+    Each step leaves the account that the last one reached, within ``max_wait``. The search is
+    breadth-first and has no depth limit. A payment needs only the smallest loan id among the
+    arrivals before it, which is a sliding minimum, so arrivals and payments are never paired.
+
+    Args:
+        loans: ``entry_id``, ``account_id`` and ``ts`` of the loans paid out.
+        payments: A stored table of ``PAYMENT_COLUMNS``; it is read once per hop.
+        max_wait: The longest time between two steps.
+        at_most: A bound on the rows of both tables together, if one is known.
+    """
+    arrivals = loans.selectExpr("account_id", "ts", "entry_id AS value")
+    reached: list[DataFrame] = []
+    for hops in count(1):
+        waiting = lookup(payments, arrivals.select("account_id").distinct(), ["account_id"], "semi")
+        if reached:
+            waiting = waiting.join(union(reached).select("entry_id"), "entry_id", "anti")
+        fed = frame_extremes(waiting, arrivals, ["account_id"], Frame.before(max_wait), at_most)
+        found, size = stage_counted(
+            fed.selectExpr(*PAYMENT_COLUMNS, f"{hops} AS hops", "lowest AS loan_entry_id")
+        )
+        reached.append(found)
+        if not size:
+            return union(reached)
+        arrivals = found.selectExpr("receiver_account AS account_id", "ts", "loan_entry_id AS value")
+
+
+def round_trips(
+    transfers: DataFrame,
+    min_ratio: Decimal = Decimal("0.9"),
+    within: timedelta = timedelta(days=7),
+    max_hops: int = 6,
+) -> DataFrame:
+    """The transfers whose money returns, with the fewest ``hops`` and when it first does so.
+
+    Each transfer of a trip is later than the one before and has ``min_ratio`` to 1 times its
+    amount. An unfinished trip has a head, the last transfer on the way out, and a tail, the first
+    on the way back. It grows at whichever end has fewer transfers to choose from, so a trip
+    through a hub is closed from its quiet side instead of trying all that the hub pays. Choices
+    are looked up by account, band of amount and stretch of time.
+    """
+    if not 0 < min_ratio <= 1 or max_hops < 2:
+        raise ValueError("min_ratio must be above 0 and at most 1, and max_hops at least 2")
+    transfers = _with_choices(stage(transfers))
+    stretch = within // TICK
+    steps = transfers.selectExpr(
+        "stack(2, true, account_id, receiver_account, ways_on,"
+        " false, receiver_account, account_id, ways_in) AS (forward, pivot, step_account, step_ways)",
+        *named(
+            step_ts="ts",
+            step_amount="amount",
+            band=band("amount", min_ratio),
+            stretch=floor_to(ticks("ts"), stretch),
+        ),
+    )
+    unfinished = transfers.selectExpr(
+        *ENTRY_COLUMNS,
+        *named(
+            head=_end("receiver_account", "ts", "amount", "ways_on"),
+            tail=_end("account_id", f"ts + {literal(within + TICK)}", "nullif(amount, amount)", "ways_in"),
+            back_at="nullif(ts, ts)",
+        ),
+    )
+    ratio = literal(min_ratio)
+    ends_meet = f"head.account = tail.account AND coalesce(tail.amount >= {ratio} * head.amount, true)"
+    finished = []
+    for hops in range(2, max_hops + 1):
+        trips, size = stage_counted(_grown(unfinished, steps, min_ratio, max_hops - hops + 1, stretch))
+        closed = summarize(
+            trips.where(ends_meet), ENTRY_COLUMNS, hops=str(hops), returned_at="min(coalesce(back_at, head.ts))"
+        )
+        finished.append(closed)
+        if not size:
+            break
+        unfinished = lookup(trips, closed.select("entry_id"), ["entry_id"], "anti")
+    return union(finished)
+
+
+def _with_choices(transfers: DataFrame) -> DataFrame:
+    """Add how many transfers leave the receiver and reach the sender; both must have some."""
+    leaving = summarize(transfers, ["account_id"], n="count(1)").toDF("receiver_account", "ways_on")
+    reaching = summarize(transfers, ["receiver_account"], n="count(1)").toDF("account_id", "ways_in")
+    onward = lookup(transfers, leaving, ["receiver_account"], "inner")
+    return stage(lookup(onward, reaching, ["account_id"], "inner"))
+
+
+def _end(account: str, ts: str, amount: str, ways: str) -> str:
+    return f"named_struct('account', {account}, 'ts', {ts}, 'amount', {amount}, 'ways', {ways})"
+
+
+def _grown(trips: DataFrame, steps: DataFrame, min_ratio: Decimal, hops_left: int, stretch: int) -> DataFrame:
+    """Every way to add one transfer to each trip. A tail without an amount is still the start."""
+    ratio = literal(min_ratio)
+    # This bound only prunes, so it may be generous: each link is tested exactly when it is made.
+    still_reachable = f"head.amount * {double(0.999 * float(min_ratio) ** hops_left)}"
+    wanted = extend(
+        trips,
+        forward="head.ways <= tail.ways",
+        low=f"if(forward, head.amount * {ratio}, greatest(tail.amount, floor({still_reachable})))",
+        high=f"if(forward, head.amount, least(head.amount, tail.amount / {ratio}))",
+    ).where("low <= high")
+    stretches = f"sequence({floor_to(ticks('head.ts'), stretch)}, {ticks('tail.ts')}, {stretch})"
+    probes = wanted.selectExpr(
+        "*", "if(forward, head.account, tail.account) AS pivot", f"explode({stretches}) AS stretch"
+    ).selectExpr("*", f"explode({bands_between('greatest(low, 0.01)', 'high', min_ratio)}) AS band")
+    fitting = probes.join(steps, ["forward", "pivot", "band", "stretch"]).where(
+        "step_ts > head.ts AND step_ts < tail.ts AND step_amount BETWEEN low AND high"
+        f" AND (forward OR coalesce(step_amount * {ratio} <= tail.amount, true))"
+    )
+    step = _end("step_account", "step_ts", "step_amount", "step_ways")
+    return fitting.selectExpr(
+        *ENTRY_COLUMNS,
+        *named(
+            head=f"if(forward, {step}, head)",
+            tail=f"if(forward, tail, {step})",
+            back_at="if(forward, back_at, coalesce(back_at, step_ts))",
+        ),
+    ).distinct()
