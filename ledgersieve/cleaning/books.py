@@ -110,7 +110,6 @@ class Books:
         """
         wanted = list(dict.fromkeys(["entry_id", *columns]))
         has_status = self._reconcile and _any_of(wanted, _NEEDS_STATUS)
-        account_fields = [field for field in ACCOUNT_FIELDS if field in wanted]
         self._prepare(wanted, has_status)
 
         rows = self.kept(period.condition if period else "true")
@@ -122,11 +121,9 @@ class Books:
             rows = extend(rows, status="'successful'")
         if _any_of(wanted, _NEEDS_CATEGORY):
             rows = self.categorized(rows)
-        if account_fields:
-            accounts = self.master.accounts.select("account_id", *account_fields)
-            rows = lookup(rows, accounts, ["account_id"])
+        rows = self._with_account_fields(rows, wanted)
 
-        outputs = {column: derived_column(column, self.master) for column in wanted}
+        outputs = {column: self._expression(column) for column in wanted}
         if "notes" not in wanted:
             return rows.selectExpr(*named(**outputs)).distinct()
         # Parties repeat the notes, so they are cut out only after the notes have been shuffled.
@@ -139,7 +136,7 @@ class Books:
         """Of some rows from this ledger, those whose ``entry_id`` a stored table does not hold."""
         if stored is None:
             return rows
-        return rows.join(stored.where(self._id_range).select("entry_id"), "entry_id", "anti")
+        return lookup(rows, stored.where(self._id_range).select("entry_id"), ["entry_id"], "anti")
 
     @once
     def _id_range(self) -> str:
@@ -159,16 +156,43 @@ class Books:
         ]
         together(self.spark, (step for is_needed, step in steps if is_needed))
 
+    def _with_account_fields(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        fields = [field for field in ACCOUNT_FIELDS if field in wanted]
+        if not fields:
+            return rows
+        return lookup(rows, self.master.accounts.select("account_id", *fields), ["account_id"])
+
+    def _expression(self, column: str) -> str:
+        """A column on offer in terms of the cleaned ones."""
+        if column in _OWN_ACCOUNT_TESTS:
+            return one_of(_OWN_ACCOUNT_TESTS[column], self.master.own_accounts)
+        if column == "txn_limit":
+            limits = self.master.wallet_limits.items()
+            cases = ((f"wallet = {literal(wallet)}", literal(limit)) for wallet, limit in limits)
+            return f"CAST({first_case(cases)} AS decimal(18,2))"
+        return ENTRY_KINDS.get(column, column)
+
+
+class CleanedBooks(Books):
+    """Books over a stored table of ``CLEAN_COLUMNS``, as the load and merge jobs keep it.
+
+    Screening these reads only the days and columns it needs, whereas raw books have to search all
+    narrations for reversals first.
+    """
+
+    def __init__(self, cleaned: DataFrame, master: MasterData):
+        super().__init__(cleaned.selectExpr(*CLEAN_COLUMNS), master)
 
-def derived_column(column: str, master: MasterData) -> str:
-    """The expression for a column in terms of the cleaned ones."""
-    if column in _OWN_ACCOUNT_TESTS:
-        return one_of(_OWN_ACCOUNT_TESTS[column], master.own_accounts)
-    if column == "txn_limit":
-        limits = master.wallet_limits.items()
-        cases = ((f"wallet = {literal(wallet)}", literal(limit)) for wallet, limit in limits)
-        return f"CAST({first_case(cases)} AS decimal(18,2))"
-    return ENTRY_KINDS.get(column, column)
+    def kept(self, booked: str = "true") -> DataFrame:
+        return self.ledger.where(booked)
+
+    def entries(self, columns: Sequence[str], period: Period | None = None) -> DataFrame:
+        rows = self.ledger
+        if period:
+            first, last = literal(period.start.date()), literal(period.end.date())
+            rows = rows.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
+        outputs = {column: self._expression(column) for column in ["entry_id", *columns]}
+        return self._with_account_fields(rows, columns).selectExpr(*named(**outputs))
 
 
 def _any_of(columns: Iterable[str], names: Iterable[str]) -> bool:

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.functions import narration
 from ledgersieve.functions.literals import named
-from ledgersieve.operators.relational import extend
+from ledgersieve.operators.relational import extend, extend_once
 from ledgersieve.settings import Bank
 
-# Filters are not pushed through a generator, so the notes are lower-cased once per row instead of
-# once per phrase.
-_LOWER_NOTES = "explode(array(lower(notes))) AS _lower_notes"
-
 
 def classify(ledger: DataFrame) -> DataFrame:
     """Add each row's ``kind``: noise, one of the reversal kinds, or kept for screening."""
-    return _with_kind(ledger.selectExpr("*", _LOWER_NOTES))
+    return _with_kind(_with_lower_notes(ledger))
 
 
 def kept_rows(ledger: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def reversal_entries(ledger: DataFrame, bank: Bank) -> DataFrame:
 
     ``category`` is that of the payment undone, so it is judged with the sign flipped.
     """
-    suspects = ledger.selectExpr("*", _LOWER_NOTES).where(narration.may_be_reversal("_lower_notes"))
+    suspects = _with_lower_notes(ledger).where(narration.may_be_reversal("_lower_notes"))
     details = named(
         amount="abs(signed_amount)",
         reversed_txn_id=f"if(kind = 'system', {narration.reversed_txn_id()}, NULL)",
@@ -54,10 +50,13 @@ def describe(rows: DataFrame, bank: Bank) -> DataFrame:
 
 def with_parties(rows: DataFrame) -> DataFrame:
     """Add the receiver, the sender and the time that a structured narration names."""
-    fields = narration.split_fields(narration.PLAIN_NOTES)
-    split = rows.selectExpr("*", f"explode(array({fields})) AS _fields")
+    split = extend_once(rows, "_fields", narration.split_fields(narration.PLAIN_NOTES))
     return extend(split, **narration.parties("_fields")).drop("_fields")
 
 
+def _with_lower_notes(rows: DataFrame) -> DataFrame:
+    return extend_once(rows, "_lower_notes", "lower(notes)")
+
+
 def _with_kind(rows: DataFrame) -> DataFrame:
     return extend(rows, kind=narration.kind("_lower_notes")).drop("_lower_notes")

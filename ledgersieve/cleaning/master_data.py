@@ -63,7 +63,7 @@ class MasterData:
 
     @once
     def own_accounts(self) -> list[str]:
-        listed = (account for (account,) in self._setting_rows("own_accounts") if account is not None)
+        listed = {row.account_id for row in self._setting_rows("own_accounts")} - {None}
         return sorted({*listed, *self.bank.own_accounts})
 
     @once
@@ -73,7 +73,8 @@ class MasterData:
     def rejected_loans(self) -> DataFrame:
         """The loan rows of transactions that have several categories."""
         disputed = self.loan_categories.where("loan_conflict").select("txn_id")
-        return extend(lookup(self.inputs["loans"], disputed, ["txn_id"], "semi"), reason="'conflict'")
+        rejected = lookup(self.inputs["loans"], disputed, ["txn_id"], "semi")
+        return extend(rejected, reason="'conflict'")
 
     def rejected_account_rows(self, name: str) -> DataFrame:
         """The ``signups`` or ``account_info`` rows without an id or of an account in conflict."""

@@ -62,7 +62,7 @@ class Reversals:
         return self.entries.where("token IS NOT NULL")
 
     def mark(self, kept: DataFrame) -> DataFrame:
-        """Add ``by_adjustment``, ``by_token`` and ``by_id``: whether that route reverses the row."""
+        """Add ``by_adjustment``, ``by_token`` and ``by_id``: whether that route reverses it."""
         marked = self._search.mark(kept, "notes", "entry_id", "by_token")
         marked = lookup(marked, self._adjusted, MATCH_KEY, nulls_match=True)
         marked = lookup(marked, self._named_ids, ["txn_id"])
@@ -78,8 +78,9 @@ class Reversals:
             return summarize(reversals, keys, marks="count(1)", first_mark="min(entry_id)")
 
         named_ids = self.system.selectExpr("reversed_txn_id AS txn_id", "entry_id")
+        adjustments = grouped(self.adjustments, MATCH_KEY)
         routes = [
-            lookup(kept, grouped(self.adjustments, MATCH_KEY), MATCH_KEY, "inner", nulls_match=True),
+            lookup(kept, adjustments, MATCH_KEY, "inner", nulls_match=True),
             lookup(kept, grouped(named_ids, ["txn_id"]), ["txn_id"], "inner"),
             lookup(self._tokens_in(kept), grouped(self.quoting, ["token"]), ["token"], "inner"),
         ]

@@ -19,7 +19,7 @@ def literal(value: object) -> str:
     if isinstance(value, int):
         return str(value)
     if isinstance(value, (float, Decimal)):
-        return f"{Decimal(str(value)):f}BD"
+        return str(int(value)) if value == int(value) else f"{Decimal(str(value)):f}BD"
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             raise ValueError(f"Booking times are local and carry no zone, but got {value}")

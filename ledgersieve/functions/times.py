@@ -25,6 +25,11 @@ def floor_to(number: str, width: int) -> str:
     return f"(({number}) - pmod({number}, {width}))"
 
 
+def cell_of(time: str, width: timedelta) -> str:
+    """The number of the stretch of the given width that a local time lies in."""
+    return f"({floor_to(ticks(time), width // TICK)} div {width // TICK})"
+
+
 @dataclass(frozen=True)
 class Frame:
     """The entries booked from ``first`` to ``last`` ticks after an entry, both ends included.

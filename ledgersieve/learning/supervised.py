@@ -45,7 +45,7 @@ def learn_weights(
     beside that of the current weights.
     """
     flags = screening.flags
-    accounts = stage(labelled(screening.accounts.select("account_id", "flag_bits"), outcomes, hold_out_from))
+    accounts = stage(labelled(screening.accounts, outcomes, hold_out_from))
     with_flags = extend(accounts, **{flag: flags.value(flag) for flag in flags.names})
     floor = Matrices.dense(1, len(flags.names), [0.0] * len(flags.names))
     model = fit_logistic(
@@ -63,14 +63,11 @@ def learn_weights(
     )
     counted = with_flags.where("split = 'train'").selectExpr(f"array({records}) AS records")
     report = stage(counted.selectExpr("inline(records)"))
-    described = report.join(screening.catalogue, "flag_name", "left")
-    scores = {"learned_weights": learned.score(flags), "current_weights": screening.weights.score(flags)}
-    output.write_all(
-        {
-            "catalogue": described.selectExpr("flag_name", "learned_weight AS weight", "description"),
-            "quality": held_out_quality(accounts, scores),
-        }
+    catalogue = report.join(screening.catalogue, "flag_name", "left").selectExpr(
+        "flag_name", "learned_weight AS weight", "description"
     )
+    scores = {"learned": learned.score(flags), "current": screening.weights.score(flags)}
+    output.write_all({"catalogue": catalogue, "quality": held_out_quality(accounts, scores)})
     return report
 
 
@@ -83,20 +80,21 @@ def train_triage(
     ``quality`` beside that of the rule score. The screening must have kept ``PROFILE_READS``.
     """
     accounts = stage(labelled(triage_features(screening), outcomes, hold_out_from))
-    model = fit_logistic(accounts, [*screening.flags.names, *_PROFILE_MEASURES], regParam=_RIDGE_PENALTY)
+    features = [*screening.flags.names, *_PROFILE_MEASURES]
+    model = fit_logistic(accounts, features, regParam=_RIDGE_PENALTY)
     model.write().overwrite().save(output / "model")
 
-    scored = with_probability(accounts, output / "model")
-    scores = output.write("scores", scored.select("account_id", "split", "label", "probability", "risk_score"))
-    output.write("quality", held_out_quality(scores, {"model": "probability", "rules": "risk_score"}))
+    scores = output.write("scores", with_probability(accounts, output / "model").drop(*features))
+    quality = held_out_quality(scores, {"model": "probability", "rules": "risk_score"})
+    output.write("quality", quality)
     return scores.drop("risk_score")
 
 
 def triage_features(screening: Screening) -> DataFrame:
     """Every account's flags and the logarithms of its profile measures, beside its rule score."""
     flags = screening.flags
-    accounts = screening.scored(screening.accounts).join(account_profiles(screening.scope), "account_id")
-    return accounts.selectExpr(
+    accounts = screening.scored(screening.accounts)
+    return accounts.join(account_profiles(screening.scope), "account_id").selectExpr(
         "account_id",
         "risk_score",
         *named(**{flag: flags.value(flag) for flag in flags.names}),

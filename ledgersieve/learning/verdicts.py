@@ -55,10 +55,11 @@ def held_out_quality(accounts: DataFrame, scores: Mapping[str, str]) -> DataFram
         cleared="count_if(NOT label)",
     )
     ranked = OrderedGroups.of(levels, ["scored_by"]).running(["score"], up_to=("sum", "cleared"))
+    rightly_ordered = "sum(confirmed * (up_to - cleared / 2))"
     return summarize(
         ranked.rows,
         ["scored_by"],
         positives="sum(confirmed)",
         negatives="sum(cleared)",
-        roc_area="try_divide(sum(confirmed * (up_to - cleared / 2)), sum(confirmed) * sum(cleared))",
+        roc_area=f"try_divide({rightly_ordered}, sum(confirmed) * sum(cleared))",
     )

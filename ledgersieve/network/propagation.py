@@ -21,7 +21,9 @@ def propagate(
     its senders, weighted by what they paid. An account that nobody pays keeps its own score.
     """
     flows = stage(summarize(transfers, ["account_id", "receiver_account"], paid=total()))
-    incoming = summarize(flows, ["receiver_account"], received=total("paid"), sender_count="count(1)")
+    incoming = summarize(
+        flows, ["receiver_account"], received=total("paid"), sender_count="count(1)"
+    )
     shares = stage(
         lookup(flows, incoming, ["receiver_account"]).selectExpr(
             "account_id",

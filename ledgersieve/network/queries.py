@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning.books import Books
 from ledgersieve.functions.literals import literal
+from ledgersieve.network.loan_tracing import trace_loans
 from ledgersieve.network.payments import PAYMENT_COLUMNS, SIZEABLE, internal, sizeable_payments
 from ledgersieve.network.propagation import propagate
 from ledgersieve.network.rings import cases, rings
-from ledgersieve.network.tracing import round_trips, trace_loans
+from ledgersieve.network.round_trips import RoundTrips
 from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import Scope
 from ledgersieve.settings import DEFAULT_PERIOD, Period
@@ -47,7 +48,7 @@ def round_trip_transfers(
 ) -> DataFrame:
     """Sizeable transfers whose money returns to the sender through other accounts within a week."""
     books = Books.in_folder(spark, folder)
-    return round_trips(internal(sizeable_payments(books, period), books.master.accounts))
+    return RoundTrips().find(internal(sizeable_payments(books, period), books.master.accounts))
 
 
 def risk_propagation(

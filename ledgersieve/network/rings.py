@@ -4,28 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgersieve.functions.literals import named
 from ledgersieve.functions.money import total
 from ledgersieve.network.payments import internal
-from ledgersieve.operators.graphs import communities, connected_components
+from ledgersieve.operators.graphs import between_leaders, communities, connected_components
 from ledgersieve.operators.relational import extend, lookup, rows_of_groups, summarize, union
 from ledgersieve.operators.staging import stage
 
+_FLOW = ("account_id", "receiver_account")
+
 
 def rings(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Every account with the ring that shared holders and transfers join it to.
 
     A ring is named after its smallest account id, and its value is that of its transfers.
     """
-    flows = stage(summarize(transfers, ["account_id", "receiver_account"], value=total()))
-    links = [flows.selectExpr("account_id AS a", "receiver_account AS b"), _holder_links(accounts)]
-    leaders = connected_components(union(links).select("a", "b")).toDF("account_id", "leader")
+    flows = stage(summarize(transfers, _FLOW, value=total()))
+    links = union([flows.toDF("a", "b", "value"), _holder_links(accounts)])
+    leaders = connected_components(links).toDF("account_id", "leader")
     members = stage(
         accounts.join(leaders, "account_id", "left")
         .join(summarize(flows, ["account_id"], sent=total("value")), "account_id", "left")
         .selectExpr("account_id", "coalesce(leader, account_id) AS leader", "sent")
     )
     described = summarize(
-        members, ["leader"], ring_id="min(account_id)", ring_size="count(1)", ring_value=total("sent")
+        members,
+        ["leader"],
+        ring_id="min(account_id)",
+        ring_size="count(1)",
+        ring_value=total("sent"),
     )
     return lookup(members, described, ["leader"]).drop("leader", "sent")
 
@@ -34,67 +41,67 @@ def cases(accounts: DataFrame, payments: DataFrame, max_size: int = 40) -> DataF
     """Divide the rings of two or more accounts into tightly connected cases of bounded size.
 
     An outside receiver becomes a member of each ring in which at least two accounts pay it. One
-    row per ring and member, with the case's id, size and the value paid within it.
+    row per ring and member, with the case's id, its size and the value paid within it.
     """
-    flows = stage(
-        summarize(payments, ["account_id", "receiver_account"], amount=total(), times="count(1)")
-    )
-    transfers = internal(flows, accounts)
-    in_rings = stage(rings(accounts, transfers).where("ring_size > 1").select("account_id", "ring_id"))
-    outside = lookup(flows, accounts.selectExpr("account_id AS receiver_account"), ["receiver_account"], "anti")
-    shared = rows_of_groups(
-        lookup(outside.where("receiver_account != ''"), in_rings, ["account_id"], "inner"),
-        ["ring_id", "receiver_account"],
-        "payers > 1",
-        payers="count(1)",
-    )
+    flows = stage(summarize(payments, _FLOW, amount=total(), times="count(1)"))
+    in_rings = rings(accounts, internal(flows, accounts)).where("ring_size > 1")
+    ring_ids = in_rings.select("account_id", "ring_id")
+    ties = stage(_ties(accounts, flows, ring_ids))
+    leaders = stage(communities(ties, max_size))
 
-    def member(kind: str, name: str, ring: str = "''") -> str:
-        return f"named_struct('member_type', '{kind}', 'member_id', {name}, 'ring_id', {ring})"
-
-    payer = f"{member('account', 'account_id')} AS a"
-    # Repeated payments tie more closely. A receiver or holder that many share ties them less.
-    edges = stage(
-        union(
-            [
-                transfers.selectExpr(
-                    payer, f"{member('account', 'receiver_account')} AS b", "amount", "log2(1 + times) AS weight"
-                ),
-                shared.selectExpr(
-                    payer,
-                    f"{member('receiver', 'receiver_account', 'ring_id')} AS b",
-                    "amount",
-                    "log2(1 + times) / log2(payers) AS weight",
-                ),
-                _holder_links(accounts).selectExpr(
-                    f"{member('account', 'a')} AS a", f"{member('account', 'b')} AS b", "2 / log2(held) AS weight"
-                ),
-            ]
-        )
-    )
-    leaders = stage(communities(edges, max_size))
-    with_leaders = lookup(lookup(edges, leaders.toDF("a", "leader"), ["a"]), leaders.toDF("b", "far_leader"), ["b"])
+    inside = between_leaders(ties, leaders).where("a = b").selectExpr("a AS leader", "amount")
     described = summarize(
-        union([leaders, with_leaders.where("leader = far_leader").select("leader", "amount")]),
+        union([leaders, inside]),
         ["leader"],
-        first_member="min(node)",
+        first_member="min(node).member_id",
         case_size="count(node)",
         case_value=total(),
     )
-    members = extend(
-        lookup(leaders, described, ["leader"]),
-        account_id="if(node.member_type = 'account', node.member_id, node.ring_id)",
-    )
-    return lookup(members, in_rings, ["account_id"]).selectExpr(
+    members = extend(lookup(leaders, described, ["leader"]), account_id="node.ring_account")
+    return lookup(members, ring_ids, ["account_id"]).selectExpr(
         "ring_id",
         "node.member_type",
         "node.member_id",
-        "concat(ring_id, '/', first_member.member_id) AS case_id",
+        "concat(ring_id, '/', first_member) AS case_id",
         "case_size",
         "case_value",
     )
 
 
+def _ties(accounts: DataFrame, flows: DataFrame, ring_ids: DataFrame) -> DataFrame:
+    """Weighted edges between members, with the ``amount`` paid along them.
+
+    Repeated payments tie more closely, and a receiver or holder that many share ties them less.
+    """
+
+    def member(kind: str, name: str, ring_account: str) -> str:
+        fields = f"'member_type', '{kind}', 'member_id', {name}, 'ring_account', {ring_account}"
+        return f"named_struct({fields})"
+
+    def account(name: str) -> str:
+        return member("account", name, name)
+
+    known = accounts.selectExpr("account_id AS receiver_account")
+    outward = lookup(flows.where("receiver_account != ''"), known, ["receiver_account"], "anti")
+    shared = rows_of_groups(
+        lookup(outward, ring_ids, ["account_id"], "inner"),
+        ["ring_id", "receiver_account"],
+        "payers > 1",
+        payers="count(1)",
+    )
+    payer, outsider = account("account_id"), member("receiver", "receiver_account", "ring_id")
+    transfer = named(a=payer, b=account("receiver_account"), weight="log2(1 + times)")
+    payment = named(a=payer, b=outsider, weight="log2(1 + times) / log2(payers)")
+    holding = named(a=account("a"), b=account("b"), weight="2 / log2(held)")
+    return union(
+        [
+            internal(flows, accounts).selectExpr(*transfer, "amount"),
+            shared.selectExpr(*payment, "amount"),
+            _holder_links(accounts).selectExpr(*holding),
+        ]
+    )
+
+
 def _holder_links(accounts: DataFrame) -> DataFrame:
     """A star from each holder's first account ``a`` to the others: as connected as all pairs."""
     held = accounts.selectExpr("account_id AS b", "bvn")

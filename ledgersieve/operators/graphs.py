@@ -23,91 +23,107 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass a node moves to the neighbour with the lowest hash, and on to that one's choice.
     The hash changes with the pass, so even a path takes only a logarithmic number of passes.
     """
-    edges, remaining = stage_counted(_between_nodes(edges).distinct())
-    merges = []
-    while remaining or not merges:
-        rank = "named_struct('hash', xxhash64({0}, " + str(len(merges)) + "), 'id', {0})"
-        lowest = f"least(min({rank.format('other')}), {rank.format('node')}).id"
-        moves = summarize(edges.selectExpr(_BOTH_WAYS), ["node"], leader=lowest)
-        merges.append(stage(_followed(moves, moves)))
-        edges, remaining = stage_counted(_contracted(edges, merges[-1]).distinct())
-    return _composed(merges)
-
-
-def communities(edges: DataFrame, max_size: int, passes: int = 8) -> DataFrame:
+    edges, remaining = stage_counted(_undirected(edges.select("a", "b")).distinct())
+    passes = []
+    while remaining or not passes:
+        theirs, own = (
+            f"named_struct('hash', xxhash64({node}, {len(passes)}), 'id', {node})"
+            for node in ("other", "node")
+        )
+        ends = edges.selectExpr(_BOTH_WAYS)
+        moves = summarize(ends, ["node"], leader=f"least(min({theirs}), {own}).id")
+        passes.append(stage(_followed(moves, moves)))
+        edges, remaining = stage_counted(_undirected(between_leaders(edges, passes[-1])).distinct())
+    return _composed(passes)
+
+
+def communities(edges: DataFrame, max_size: int, max_passes: int = 8) -> DataFrame:
     """For each ``node`` of the edges ``(a, b, weight)``, a ``leader`` that its community shares.
 
     This is greedy agglomeration by modularity. Every group names the neighbour that it would gain
-    most from joining. Of two that name each other one stays in place, and takes in all that name
-    it, best first, up to ``max_size`` nodes. Communities are therefore connected and bounded.
+    most from joining. Of two that name each other the stronger stays in place and takes in all
+    that name it, best first, up to ``max_size`` nodes. Communities are thus connected and bounded.
     """
-    edges, measured = stage_measured(_weights_added(_between_nodes(edges)), weight="sum(weight)")
+    edges, whole = stage_measured(_weights_added(edges), weight="sum(weight)", edges="count(1)")
     ends = edges.selectExpr(_BOTH_WAYS, "weight")
-    merges = [stage(summarize(ends, ["node"], leader="node", size="1L", strength="sum(weight)"))]
-    for _ in range(passes):
-        groups = summarize(merges[-1], ["leader"], size="sum(size)", strength="sum(strength)")
+    passes = [summarize(ends, ["node"], leader="node", size="1L", strength="sum(weight)")]
+    for _ in range(max_passes):
+        groups = summarize(passes[-1], ["leader"], size="sum(size)", strength="sum(strength)")
+        wishes = stage(_wishes(edges, groups, whole["weight"], max_size))
         moves, outcome = stage_measured(
-            _best_moves(edges, groups.withColumnRenamed("leader", "node"), measured["weight"], max_size),
-            moved="count_if(leader != node)",
+            _granted(wishes, max_size, whole["edges"]), moved="count_if(leader != node)"
         )
         if not outcome["moved"]:
             break
-        merges.append(moves)
-        edges = stage(_weights_added(_contracted(edges, moves)))
-    return _composed(merges)
+        passes.append(moves)
+        edges = stage(_weights_added(between_leaders(edges, moves)))
+    return _composed(passes)
+
 
+def between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges with each end replaced by its leader."""
+    for end in ("a", "b"):
+        moved = lookup(edges, leaders.selectExpr(f"node AS {end}", "leader"), [end])
+        edges = moved.drop(end).withColumnRenamed("leader", end)
+    return edges
 
-def _best_moves(edges: DataFrame, groups: DataFrame, all_weight: float | None, max_size: int) -> DataFrame:
-    """The groups, each with the ``leader`` that it joins or else itself."""
-    others = groups.toDF("other", "other_size", "other_strength")
-    options = lookup(lookup(edges.selectExpr(_BOTH_WAYS, "weight"), others, ["other"]), groups, ["node"])
+
+def _wishes(edges: DataFrame, groups: DataFrame, weight: float | None, max_size: int) -> DataFrame:
+    """Each group that has an edge, with its ``wish``: the best neighbour, if any is worthwhile."""
+    options = lookup(
+        edges.selectExpr(_BOTH_WAYS, "weight"),
+        groups.toDF("other", "other_size", "other_strength"),
+        ["other"],
+    )
+    by_chance = f"strength * other_strength / (2 * {double(weight)})"
     gains = extend(
-        options,
-        # The gain per node gives small, tight groups precedence over the growth of large ones.
-        gain=f"(weight - strength * other_strength / 2 / {double(all_weight)}) / (size + other_size)",
+        lookup(options, groups.toDF("node", "size", "strength"), ["node"]),
+        # Counting the gain per node puts small, tight groups before the growth of large ones.
+        gain=f"(weight - {by_chance}) / (size + other_size)",
         tie_break="xxhash64(least(node, other), greatest(node, other))",
     )
-    wishes = stage(
-        summarize(
-            gains.where(f"gain > 0 AND size + other_size <= {max_size}"),
-            ["node"],
-            wish="max(struct(gain, tie_break, other, size, other_size, strength, other_strength))",
-        ).select("node", "wish.*")
+    worthwhile = f"gain > 0 AND size + other_size <= {max_size}"
+    choice = "struct(gain, tie_break, other, other_size, other_strength)"
+    return summarize(
+        gains, ["node", "size", "strength"], wish=f"max(if({worthwhile}, {choice}, NULL))"
     )
-    stronger = wishes.where("strength > other_strength OR strength = other_strength AND node < other")
-    hosts = stronger.join(wishes.selectExpr("node AS other", "other AS node"), ["node", "other"], "semi")
-    guests = lookup(wishes, hosts.selectExpr("node AS other"), ["other"], "semi")
-    queued = OrderedGroups.of(guests, ["other"]).running(["-gain", "node"], taken=("sum", "size"))
-    admitted = queued.rows.where(f"other_size + taken <= {max_size}").select("node", "other")
-    return extend(groups.join(admitted, "node", "left"), leader="coalesce(other, node)").drop("other")
 
 
-def _between_nodes(edges: DataFrame) -> DataFrame:
-    """The edges without loops, each from its lower to its higher end."""
-    ordered = ["least(a, b) AS a", "greatest(a, b) AS b"]
-    return edges.where("a != b").selectExpr(*ordered, *(c for c in edges.columns if c == "weight"))
+def _granted(wishes: DataFrame, max_size: int, at_most: int) -> DataFrame:
+    """The groups, each with the ``leader`` that takes it in or else itself."""
+    wishing = wishes.where("wish IS NOT NULL").select("node", "size", "strength", "wish.*")
+    answers = wishing.selectExpr("node AS other", "other AS node")
+    hosts = wishing.join(answers, ["node", "other"], "semi").where(
+        "strength > other_strength OR strength = other_strength AND node < other"
+    )
+    guests = lookup(wishing, hosts.selectExpr("node AS other"), ["other"], "semi")
+    queue = OrderedGroups.of(guests, ["other"], at_most)
+    queued = queue.running(["-gain", "node"], taken=("sum", "size")).rows
+    admitted = queued.where(f"other_size + taken <= {max_size}").select("node", "other")
+    return wishes.join(admitted, "node", "left").selectExpr(
+        "node", "coalesce(other, node) AS leader", "size", "strength"
+    )
 
 
-def _weights_added(edges: DataFrame) -> DataFrame:
-    return summarize(edges, ["a", "b"], weight="sum(weight)")
+def _undirected(edges: DataFrame, *more: str) -> DataFrame:
+    """The edges without loops, each from its lower to its higher end."""
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", *more)
 
 
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        moved = lookup(edges, moves.selectExpr(f"node AS {end}", "leader"), [end])
-        edges = moved.drop(end).withColumnRenamed("leader", end)
-    return _between_nodes(edges)
+def _weights_added(edges: DataFrame) -> DataFrame:
+    return summarize(_undirected(edges, "weight"), ["a", "b"], weight="sum(weight)")
 
 
 def _followed(moves: DataFrame, next_moves: DataFrame) -> DataFrame:
     """Where nodes end up after one move and then another."""
     onward = next_moves.select("node", "leader").toDF("leader", "destination")
-    return lookup(moves, onward, ["leader"]).selectExpr("node", "coalesce(destination, leader) AS leader")
+    both = lookup(moves, onward, ["leader"])
+    return both.selectExpr("node", "coalesce(destination, leader) AS leader")
 
 
-def _composed(merges: list[DataFrame]) -> DataFrame:
+def _composed(passes: list[DataFrame]) -> DataFrame:
     """All passes in one table, built from the last and smallest backwards."""
-    result = merges[-1].select("node", "leader")
-    for moves in reversed(merges[:-1]):
+    result = passes[-1].select("node", "leader")
+    for moves in reversed(passes[:-1]):
         result = _followed(moves, result)
     return result

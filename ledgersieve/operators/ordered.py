@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve import session
 from ledgersieve.functions.literals import named, one_of
-from ledgersieve.functions.times import Frame, floor_to, ticks
+from ledgersieve.functions.times import TICK, Frame, cell_of, floor_to, ticks
 from ledgersieve.operators.relational import extend, lookup, summarize, union
 from ledgersieve.operators.staging import stage
 
@@ -95,12 +96,12 @@ class OrderedGroups:
     def sums(self, frame: Frame, **values: str) -> OrderedGroups:
         """Sums over a frame of booking time around each entry; 0 for an empty frame."""
         # A sliding frame would be added up anew for every row, but growing frames are not.
-        before = _over(self.keys, ["ts"], _up_to_tick(frame.first - 1))
+        before = _over(self.keys, ["_tick"], _up_to_tick(frame.first - 1))
         if frame.stops_at_entry:
-            through = _over(self.keys, BOOKING_ORDER, _UP_TO_ROW)
+            through = _over(self.keys, ["_tick", "entry_id"], _UP_TO_ROW)
         else:
-            through = _over(self.keys, ["ts"], _up_to_tick(frame.last))
-        return self._extended(
+            through = _over(self.keys, ["_tick"], _up_to_tick(frame.last))
+        return self._timed()._extended(
             {
                 name: f"coalesce(sum({value}) {through}, 0) - coalesce(sum({value}) {before}, 0)"
                 for name, value in values.items()
@@ -108,6 +109,12 @@ class OrderedGroups:
             lambda rows: self._sums_in_slices(rows, frame, values),
         )
 
+    def _timed(self) -> OrderedGroups:
+        """Booking times as plain numbers, which successive frames share a sort by."""
+        if "_tick" in self.fitting.columns:
+            return self
+        return self._extended({"_tick": ticks("ts")}, lambda rows: extend(rows, _tick=ticks("ts")))
+
     def _extended(
         self, windows: Mapping[str, str], in_slices: Callable[[DataFrame], DataFrame]
     ) -> OrderedGroups:
@@ -165,7 +172,7 @@ class OrderedGroups:
         else:
             steps = [(-frame.last, 0, 1), (0, 1, 0), (-frame.first, 2, -1)]
         events = ", ".join(
-            f"named_struct('_at', {ticks('ts')} + {shift}, '_phase', {phase}, '_sign', {sign})"
+            f"named_struct('_at', _tick + {shift}, '_phase', {phase}, '_sign', {sign})"
             for shift, phase, sign in steps
         )
         changes = {
@@ -179,6 +186,15 @@ class OrderedGroups:
         return swept.where("_phase = 1").selectExpr(*rows.columns, *results)
 
 
+def soon_after(
+    rows: DataFrame, anchors: DataFrame, keys: Sequence[str], span: timedelta
+) -> DataFrame:
+    """A cheap first cut: all rows from an anchor's ``ts`` to the span later, and a few more."""
+    cell = cell_of("ts", max(span, TICK))
+    watched = anchors.selectExpr(*keys, f"explode(array({cell}, {cell} + 1)) AS _cell").distinct()
+    return lookup(extend(rows, _cell=cell), watched, [*keys, "_cell"], "semi").drop("_cell")
+
+
 def frame_extremes(
     probes: DataFrame,
     marks: DataFrame,
@@ -223,7 +239,7 @@ def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
 
 def _up_to_tick(offset: int) -> str:
     side = "PRECEDING" if offset < 0 else "FOLLOWING"
-    return f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {abs(offset)} MICROSECONDS {side}"
+    return f"RANGE BETWEEN UNBOUNDED PRECEDING AND {abs(offset)} {side}"
 
 
 def _windowed(aggregates: Mapping[str, Aggregate], window: str) -> dict[str, str]:

@@ -17,6 +17,15 @@ def extend(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", *named(**columns))
 
 
+def extend_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column so that it is computed once per row, however often it is used.
+
+    Catalyst copies a projected expression into every filter that it pushes below the projection,
+    but it leaves the output of a generator alone.
+    """
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per key with the named aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, named(**aggregates)))

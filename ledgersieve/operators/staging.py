@@ -34,10 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a stored table."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -58,12 +55,37 @@ def stage_together(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]
     As branches of one union they would form a single large plan, which adaptive execution
     optimizes anew after each of its many stages.
     """
-    folder = scratch_folder(spark)
+    table = GrowingStage(spark)
+
+    def add(build: Callable[[], DataFrame]) -> None:
+        table.add(build())
+
+    together(spark, (partial(add, build) for build in parts))
+    return table.rows
+
+
+class GrowingStage:
+    """A staged table to which parts with the same columns are added."""
 
-    def write(number: int):
-        rows = parts[number]()
-        rows.write.parquet(f"{folder}/{number}")
-        return rows.schema
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+        self._schema = None
 
-    schemas = together(spark, (partial(write, number) for number in range(len(parts))))
-    return spark.read.schema(schemas[0]).parquet(folder, recursiveFileLookup=True)
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Stage a part, and return it as stored with its number of rows."""
+        observation = Observation()
+        counted = rows.observe(observation, F.expr("count(1) AS row_count"))
+        part = _store(counted, f"{self._folder}/{uuid.uuid4().hex}")
+        self._schema = counted.schema
+        return part, observation.get["row_count"]
+
+    @property
+    def rows(self) -> DataFrame:
+        """All parts so far, as one scan."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

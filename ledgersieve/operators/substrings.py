@@ -76,9 +76,8 @@ class TokenSearch:
 
 def _longest_stems(tokens: DataFrame, budget: int) -> list[tuple[str, int]]:
     """Distinct ``(stem, token length)`` pairs, with stems as long as the budget allows."""
-    estimates = tokens.selectExpr(
-        *(f"approx_count_distinct(xxhash64(left(token, {n}), length(token)))" for n in _STEM_LENGTHS)
-    ).first()
+    pairs = (f"xxhash64(left(token, {n}), length(token))" for n in _STEM_LENGTHS)
+    estimates = tokens.selectExpr(*(f"approx_count_distinct({pair})" for pair in pairs)).first()
     promising = [n for n, estimate in zip(_STEM_LENGTHS, estimates) if estimate * n <= budget]
     for n in [*promising, 0]:
         allowed = budget // max(n, 1)

@@ -29,7 +29,6 @@ class MergedLedger:
     """
 
     def __init__(self, folder: OutputFolder):
-        self._spark = folder.spark
         self._entries = KeyedTable(folder.spark, folder / "transactions", ["entry_id"])
         self._reversals = ReversalLog(folder.spark, folder / "reversals")
 
@@ -66,9 +65,8 @@ class MergedLedger:
     def _candidates(self, delivery: int, books: Books, stored: DataFrame | None) -> DataFrame:
         """The new entries, still without a status, and the stored ones to judge again."""
         delivered = books.categorized(books.kept()).selectExpr(*_FIXED_COLUMNS).distinct()
-        delivered = extend(
-            delivered, delivery=f"int({delivery})", status="string(NULL)", first_status="string(NULL)"
-        )
+        unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
+        delivered = extend(delivered, delivery=f"int({delivery})", **unjudged)
         if stored is None:
             return delivered
         new = books.not_yet_in(stored, delivered)

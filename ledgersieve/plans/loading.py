@@ -16,7 +16,8 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
     """Store ``transactions``, ``accounts`` and the rows in ``quarantine``; return the first."""
     master = books.master
     tables = {
-        "transactions": books.entries(TRANSACTION_COLUMNS),
+        # Sorted files let readers skip the days they do not need.
+        "transactions": books.entries(TRANSACTION_COLUMNS).sortWithinPartitions("txn_date"),
         "accounts": master.accounts,
         "quarantine/loans": master.rejected_loans(),
         "quarantine/signups": master.rejected_account_rows("signups"),
@@ -25,7 +26,9 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
     return output.write_all(tables)["transactions"]
 
 
-def ingest_workbooks(contents: DataFrame, output: OutputFolder, layout: Layout = LEDGER) -> DataFrame:
+def ingest_workbooks(
+    contents: DataFrame, output: OutputFolder, layout: Layout = LEDGER
+) -> DataFrame:
     """Store the typed ``workbook_rows`` and the list of unreadable files; return the rows.
 
     Args:

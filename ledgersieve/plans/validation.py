@@ -18,7 +18,7 @@ LATE_AFTER = timedelta(hours=24)
 
 
 class _Checks(NamedTuple):
-    """The items of one kind, the same with the facts that checks need, and when each check fails."""
+    """Items of one kind, the same with the facts that checks need, and when each check fails."""
 
     items: DataFrame
     examined: DataFrame
@@ -47,14 +47,17 @@ def validate(books: Books, output: OutputFolder) -> DataFrame:
         "accounts": _account_checks(books),
         "catalogue": _catalogue_checks(books),
     }
-    stored = output.write_all({f"failures/{n}": checks.failures() for n, checks in subjects.items()})
+    failures = {f"failures/{name}": checks.failures() for name, checks in subjects.items()}
+    stored = output.write_all(failures)
     counts = union(
         [
             *(checks.coverage() for checks in subjects.values()),
-            *(failures.select("check_name") for failures in stored.values()),
+            *(failed.select("check_name") for failed in stored.values()),
         ]
     )
-    return summarize(counts, ["check_name"], checked="max(checked)", failed="count_if(checked IS NULL)")
+    return summarize(
+        counts, ["check_name"], checked="max(checked)", failed="count_if(checked IS NULL)"
+    )
 
 
 def _entry_checks(books: Books) -> _Checks:

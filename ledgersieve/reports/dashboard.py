@@ -71,7 +71,7 @@ def changed_accounts(before: Screening, after: Screening) -> DataFrame:
 
 
 def scored_persons(screening: Screening) -> DataFrame:
-    """Each holder's score from the flags on all their accounts, beside the best single account's."""
+    """Each holder's score from the flags of all accounts, beside their highest account's."""
     persons = summarize(
         screening.accounts.where("bvn IS NOT NULL"),
         ["bvn"],

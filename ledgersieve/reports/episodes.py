@@ -79,7 +79,7 @@ def reactivations(
         lookup(payments, watched_days, ["account_id", "txn_date"], "inner"),
         ["waking_id"],
         sent=total(where="ts BETWEEN since AND until"),
-    )
-    return wakings.join(sent.withColumnRenamed("waking_id", "entry_id"), "entry_id", "left").selectExpr(
+    ).withColumnRenamed("waking_id", "entry_id")
+    return wakings.join(sent, "entry_id", "left").selectExpr(
         *wakings.columns, f"{as_total('coalesce(sent, 0)')} AS week_outflow"
     )

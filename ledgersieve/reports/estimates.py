@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.cleaning.books import Books
 from ledgersieve.functions.literals import named
-from ledgersieve.operators.relational import summarize
+from ledgersieve.functions.money import as_total
+from ledgersieve.operators.relational import lookup, summarize
+from ledgersieve.operators.staging import stage_measured
 
 # 2^14 registers give a standard error of 0.8%. Ids are hashed as the sketch ignores empty text.
 _ACCOUNT_SKETCH = "hll_sketch_agg(xxhash64(account_id), 14)"
@@ -14,6 +16,7 @@ _ACCOUNT_SKETCH = "hll_sketch_agg(xxhash64(account_id), 14)"
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimated quantile is off by at most one part in this many.
 _RANK_ACCURACY = 10_000
+_DOUBLES_HOLD_CENTS_BELOW = 10**13
 
 
 def senders_per_receiver(books: Books) -> DataFrame:
@@ -31,16 +34,25 @@ def senders_per_receiver(books: Books) -> DataFrame:
 
 def amount_quantiles(books: Books) -> DataFrame:
     """Estimated percentiles of the successful amounts per tier and category."""
-    entries = books.entries(["tier", "category", "status", "amount"])
-    shares = ", ".join(map(str, _QUANTILES.values()))
-    groups = summarize(
-        entries.where("status = 'successful' AND amount IS NOT NULL"),
-        ["tier", "category"],
-        txn_count="count(1)",
-        found=f"percentile_approx(amount, array({shares}), {_RANK_ACCURACY})",
+    keys = ["tier", "category"]
+    entries = books.entries([*keys, "status", "amount"])
+    entries = entries.where("status = 'successful' AND amount IS NOT NULL")
+    sketch = _quantile("amount", f"array{tuple(_QUANTILES.values())}")
+    quantiles = {name: as_total(f"{sketch}[{place}]") for place, name in enumerate(_QUANTILES)}
+    groups, measured = stage_measured(
+        summarize(entries, keys, txn_count="count(1)", **quantiles),
+        blurred=f"count_if(greatest({', '.join(_QUANTILES)}) >= {_DOUBLES_HOLD_CENTS_BELOW})",
     )
-    quantiles = {name: f"found[{place}]" for place, name in enumerate(_QUANTILES)}
-    return groups.selectExpr("tier", "category", "txn_count", *named(**quantiles))
+    if measured["blurred"]:
+        # The sketch works on doubles. Distances from a first estimate are small enough for them.
+        corrected = {
+            name: f"max({name}) + {as_total(_quantile(f'amount - {name}', str(share)))}"
+            for name, share in _QUANTILES.items()
+        }
+        estimated = lookup(entries, groups.drop("txn_count"), keys, nulls_match=True)
+        groups = summarize(estimated, keys, txn_count="count(1)", **corrected)
+    amounts = {name: f"CAST({name} AS decimal(18,2))" for name in _QUANTILES}
+    return groups.selectExpr(*keys, "txn_count", *named(**amounts))
 
 
 def active_accounts(books: Books) -> DataFrame:
@@ -63,3 +75,7 @@ def active_accounts(books: Books) -> DataFrame:
         has_entries="min(age) = 0",
     )
     return weeks.where("has_entries").drop("has_entries")
+
+
+def _quantile(amount: str, share: str) -> str:
+    return f"percentile_approx(double({amount}), {share}, {_RANK_ACCURACY})"

@@ -45,6 +45,13 @@ def account_risk(spark: SparkSession, folder: str) -> DataFrame:
     return screening.scored(screening.accounts).select("account_id", *_SCORE_COLUMNS)
 
 
+def unlisted_account_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of flagged accounts that no signup export lists, which the risk report leaves out."""
+    screening = Screening.in_folder(spark, folder)
+    scored = screening.scored(screening.unlisted_accounts())
+    return scored.selectExpr("account_id", *_SCORE_COLUMNS, f"{screening.flags.listed()} AS flags")
+
+
 def transaction_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every screened entry's weighted risk score and level."""
     screening = Screening.in_folder(spark, folder)

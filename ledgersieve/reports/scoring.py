@@ -39,13 +39,16 @@ class Flags:
     def bit(self, name: str) -> str:
         return f"{1 << self.names.index(name)}L"
 
+    def is_raised(self, name: str, bits: str = "flag_bits") -> str:
+        return f"(({bits}) & {self.bit(name)} != 0)"
+
     def value(self, name: str, bits: str = "flag_bits") -> str:
         """The flag as 0 or 1."""
         return f"getbit({bits}, {self.names.index(name)})"
 
     def listed(self, bits: str = "flag_bits") -> str:
         """The names of the raised flags, sorted and joined by commas."""
-        raised = (f"if({self.value(n, bits)} = 1, {literal(n)}, NULL)" for n in sorted(self.names))
+        raised = (f"if({self.is_raised(n, bits)}, {literal(n)}, NULL)" for n in sorted(self.names))
         return f"concat_ws(',', {', '.join(raised)})"
 
 
@@ -62,8 +65,8 @@ class Weights:
         Raises:
             InputError: If a flag name is listed twice, which would leave its weight in doubt.
         """
-        listed = catalogue.selectExpr("flag_name", "coalesce(nanvl(weight, 0), 0)")
-        rows = collect_bounded(listed.where("flag_name IS NOT NULL"), _MAX_CATALOGUE_ROWS, "catalogue")
+        listed = catalogue.where("flag_name IS NOT NULL").select("flag_name", "weight").fillna(0)
+        rows = collect_bounded(listed, _MAX_CATALOGUE_ROWS, "catalogue")
         repeated = sorted(name for name, n in Counter(name for name, _ in rows).items() if n > 1)
         if repeated:
             raise InputError(f"The catalogue repeats the flag names {', '.join(repeated)}")
@@ -84,7 +87,9 @@ class Weights:
 
 def weighted_score(flags: Flags, weights: Mapping[str, str], total: str, bits: str) -> str:
     """The score for weights and a divisor that are given as expressions."""
-    raised = " + ".join(f"{flags.value(name, bits)} * {weights[name]}" for name in flags.names)
+    # Not built from Flags.value: beside columns with those very expressions, Catalyst would
+    # derive a constraint for every subset of them and never finish planning.
+    raised = " + ".join(f"if({flags.is_raised(n, bits)}, {weights[n]}, 0)" for n in flags.names)
     return f"(try_divide({raised}, {total}) * 100)"
 
 

@@ -83,6 +83,11 @@ class Screening:
         """Every entry of the period with its ``flag_bits``."""
         return self._with_flag_bits(self.scope.entries, "entry_id")
 
+    def unlisted_accounts(self) -> DataFrame:
+        """The flagged accounts that are only in the ledger, with their ``flag_bits``."""
+        flagged = self._flag_bits("account_id").where("account_id IS NOT NULL")
+        return flagged.join(self.books.master.accounts, "account_id", "anti")
+
     def scored(self, rows: DataFrame) -> DataFrame:
         """Add ``flag_count``, ``risk_score`` and ``risk_level`` to rows that have ``flag_bits``."""
         return extend(
@@ -143,10 +148,12 @@ class Screening:
         columns = _NO_ENTRY if isinstance(rule, AccountRule) else ENTRY_COLUMNS
         return rule.hits(self.scope).selectExpr(f"{literal(rule.flag)} AS flag_name", *columns)
 
-    def _with_flag_bits(self, rows: DataFrame, key: str) -> DataFrame:
+    def _flag_bits(self, key: str) -> DataFrame:
         bit = first_case((f"flag_name = {literal(f)}", self.flags.bit(f)) for f in self.flags.names)
-        raised = summarize(self._findings, [key], flag_bits=f"bit_or({bit})")
-        return rows.join(raised, key, "left").fillna(0, ["flag_bits"])
+        return summarize(self._findings, [key], flag_bits=f"bit_or({bit})")
+
+    def _with_flag_bits(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(self._flag_bits(key), key, "left").fillna(0, ["flag_bits"])
 
     def _matrix_columns(self) -> list[str]:
         flags = {flag: self.flags.value(flag) for flag in self.flags.names}

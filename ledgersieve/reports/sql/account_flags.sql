@@ -1,7 +1,2 @@
 -- Every flag raised on a known account.
-SELECT account_id, flag_name
-FROM (
-    SELECT account_id, flag_name FROM rule_hits
-    UNION SELECT account_id, 'dormant_activity_flag' FROM dormant_reactivation
-    UNION SELECT account_id, 'linked_bvn_flag' FROM linked_accounts
-) JOIN build_accounts USING (account_id)
+SELECT account_id, flag_name FROM raised_flags JOIN build_accounts USING (account_id)

@@ -12,14 +12,15 @@ from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersieve import session
-from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
-from ledgersieve.functions.literals import literal
+from ledgersieve.cleaning.books import ENTRY_COLUMNS, ENTRY_KINDS, Books
+from ledgersieve.functions.literals import first_case, literal
 from ledgersieve.functions.times import from_ticks, ticks
 from ledgersieve.operators.concurrency import once
 from ledgersieve.operators.ordered import OrderedGroups
-from ledgersieve.operators.staging import stage_measured
+from ledgersieve.operators.staging import stage_counted, stage_measured
 from ledgersieve.settings import Bank, Period
 
 
@@ -38,6 +39,7 @@ class Scope:
         self.period = period
         self._columns = (*ENTRY_COLUMNS, *columns)
         self._only = only
+        self._max_group_rows = session.limit(books.spark, session.MAX_GROUP_ROWS)
 
     @classmethod
     def for_rules(cls, books: Books, period: Period, rules: Sequence[EntryRule]) -> Scope:
@@ -64,13 +66,21 @@ class Scope:
 
     def by_account(self, entries: DataFrame, *more_keys: str) -> OrderedGroups:
         """Some of the scope's entries grouped by account; those without one are left out."""
-        owned = entries.where("account_id IS NOT NULL")
-        return OrderedGroups.of(owned, ["account_id", *more_keys], self._account_size_bound)
+        owned, bound = entries.where("account_id IS NOT NULL"), self._account_size_bound
+        if bound > self._max_group_rows:
+            # They will be measured and split, which should not rescan the whole period.
+            owned, bound = stage_counted(owned)
+        return OrderedGroups.of(owned, ["account_id", *more_keys], bound)
 
     @once
     def _staged(self) -> tuple[DataFrame, dict[str, Any]]:
+        entries = self.books.entries(self._columns, self.period).where(self._only)
+        # Most rules want large amounts of one kind. In this order Parquet can skip the other pages.
+        kinds = [kind for kind in ENTRY_KINDS if kind in self._columns]
+        by_kind = first_case([(kind, str(n)) for n, kind in enumerate(kinds)], otherwise="-1")
+        by_size = "int(log2(coalesce(amount, 0) + 1D))"
         return stage_measured(
-            self.books.entries(self._columns, self.period).where(self._only),
+            entries.sortWithinPartitions(F.expr(f"100 * {by_kind} + {by_size}")),
             size="count(1)",
             earliest=ticks("min(ts)"),
             latest=ticks("max(ts)"),
@@ -78,7 +88,7 @@ class Scope:
 
     @once
     def _account_size_bound(self) -> int:
-        if self.size <= session.limit(self.books.spark, session.MAX_GROUP_ROWS):
+        if self.size <= self._max_group_rows:
             return self.size
         return self.entries.groupBy("account_id").count().selectExpr("max(count)").first()[0]
 
@@ -154,7 +164,8 @@ class PatternRule(EntryRule):
         """The entries that are part of the pattern, each once, with the evidence columns."""
 
     def hits(self, scope: Scope) -> DataFrame:
-        return self._report(self.find(scope.entries.where(self.condition(scope.books.bank)), scope))
+        considered = scope.entries.where(self.condition(scope.books.bank))
+        return self._report(self.find(considered.selectExpr(*ENTRY_COLUMNS, *self.reads), scope))
 
     def run(self, books: Books, period: Period) -> DataFrame:
         return self.hits(Scope.for_rules(books, period, [self]))

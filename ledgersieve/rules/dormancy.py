@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgersieve.functions.literals import literal
-from ledgersieve.operators.relational import extend, summarize
+from ledgersieve.operators.relational import extend, summarize, union
 from ledgersieve.rules.base import AccountRule, Scope
+from ledgersieve.rules.totals import ACCOUNT_DAY
 
 
 @dataclass(frozen=True)
@@ -20,18 +21,21 @@ class DormantReactivation(AccountRule):
 
     name = "dormant_reactivation"
     flag = "dormant_activity_flag"
+    reads = ("txn_date",)
     uses_history = True
 
     silent_days: int = 180
 
     def hits(self, scope: Scope) -> DataFrame:
-        history = scope.books.kept(f"ts <= {literal(scope.period.end)}")
-        # Copies do not disturb this aggregate, so the history is never shuffled row by row.
-        days = summarize(
-            history.where("account_id IS NOT NULL"),
-            ["account_id", "txn_date"],
-            has_one_entry="min(entry_id) = max(entry_id)",
-        )
+        # Of the time before the period only each account's last day matters. Copies do not disturb
+        # that, so the history is scanned but never shuffled row by row.
+        before = scope.books.kept(f"ts < {literal(scope.period.start)}")
+        days = union(
+            [
+                summarize(before, ["account_id"], txn_date="max(txn_date)"),
+                summarize(scope.entries, ACCOUNT_DAY, has_one_entry="count(1) = 1"),
+            ]
+        ).where("account_id IS NOT NULL")
         # An account has at most one row per calendar day here.
         by_day = "OVER (PARTITION BY account_id ORDER BY txn_date)"
         gaps = extend(

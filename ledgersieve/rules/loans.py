@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from ledgersieve.cleaning.books import ENTRY_COLUMNS
 from ledgersieve.functions.literals import literal
 from ledgersieve.functions.times import Frame
+from ledgersieve.operators.ordered import soon_after
 from ledgersieve.operators.partners import with_larger_partner, with_smaller_partner
-from ledgersieve.operators.relational import extend, lookup, rows_of_groups, union
+from ledgersieve.operators.relational import extend, rows_of_groups, union
 from ledgersieve.rules.base import PatternRule, Scope
 
 
@@ -87,8 +88,9 @@ class LoanFunnel(PatternRule):
     window: timedelta = timedelta(days=7)
 
     def find(self, considered: DataFrame, scope: Scope) -> DataFrame:
-        borrowers = considered.where("is_loan").select("account_id").distinct()
-        counted = scope.by_account(lookup(considered, borrowers, ["account_id"], "semi")).sums(
+        loans = considered.where("is_loan")
+        near_loans = soon_after(considered, loans, ["account_id"], self.window)
+        counted = scope.by_account(near_loans).sums(
             Frame.before(self.window), recent_loans="int(is_loan)"
         )
         return rows_of_groups(

@@ -101,8 +101,11 @@ class StudentWithdrawal(SingleEntryRule):
     min_amount: Decimal = Decimal(1_000_000)
 
 
-def single_entry_hits(entries: DataFrame, rules: Sequence[SingleEntryRule], bank: Bank) -> DataFrame:
+def single_entry_hits(
+    entries: DataFrame, rules: Sequence[SingleEntryRule], bank: Bank
+) -> DataFrame:
     """One row per ``flag_name`` and entry for several of these rules, in one pass."""
     raised = ", ".join(f"if({rule.condition(bank)}, {literal(rule.flag)}, NULL)" for rule in rules)
-    hits = entries.selectExpr(f"explode(array({raised})) AS flag_name", *ENTRY_COLUMNS)
+    flagged = entries.where(" OR ".join(f"({rule.condition(bank)})" for rule in rules))
+    hits = flagged.selectExpr(f"explode(array({raised})) AS flag_name", *ENTRY_COLUMNS)
     return hits.where("flag_name IS NOT NULL")

@@ -66,10 +66,10 @@ class TransactionSurge(PatternRule):
             "hybrid": [self._is_multiple, self._is_outlier],
         }[self.method]
         days = _daily_outflows(considered).where(self.sql("day_value > {above_value}"))
-        surging = lookup(days, self._habits(scope), ["account_id"]).where(
-            " AND ".join(f"({test(measure)})" for test in tests for measure in _UNITS)
-        )
-        return lookup(considered, surging.select(*ACCOUNT_DAY, *self.evidence), ACCOUNT_DAY, "inner")
+        surges = " AND ".join(f"({test(measure)})" for test in tests for measure in _UNITS)
+        compared = lookup(days, self._habits(scope), ["account_id"])
+        surging = compared.where(surges).select(*ACCOUNT_DAY, *self.evidence)
+        return lookup(considered, surging, ACCOUNT_DAY, "inner")
 
     def baseline(self, scope: Scope) -> DataFrame:
         """Per account, the mean, deviation and quantile of its daily count and value."""
@@ -90,7 +90,7 @@ class TransactionSurge(PatternRule):
             reach = self.baseline_days + max((span.end - span.start).days, 1)
             before = Period(span.end - timedelta(days=reach), span.start - TICK)
         entries = scope.books.entries([*ACCOUNT_DAY, "amount", "is_out"], before)
-        figures = {}
+        figures = {"active_days": "count(1)"}
         for m in _UNITS:
             square = _product(f"whole_{m}", f"whole_{m}")
             figures[f"sum_{m}"] = f"sum(whole_{m})"
@@ -99,7 +99,7 @@ class TransactionSurge(PatternRule):
             figures[f"deviation_{m}"] = f"stddev_samp(whole_{m})"
             # One element per day of the baseline at most, however busy the account.
             figures[f"sorted_{m}"] = f"sort_array(collect_list(whole_{m}))"
-        return summarize(_daily_outflows(entries), ["account_id"], active_days="count(1)", **figures)
+        return summarize(_daily_outflows(entries), ["account_id"], **figures)
 
     def _is_multiple(self, m: str) -> str:
         factor = _fraction(self.multiplier)

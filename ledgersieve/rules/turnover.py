@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.functions.literals import literal
 from ledgersieve.functions.times import Frame
-from ledgersieve.operators.ordered import OrderedGroups
-from ledgersieve.operators.relational import extend, lookup
+from ledgersieve.operators.ordered import OrderedGroups, soon_after
+from ledgersieve.operators.relational import extend
 from ledgersieve.rules.base import PatternRule, Scope
 
 
@@ -78,8 +78,7 @@ def _passed_through(
     entries: DataFrame, scope: Scope, window: timedelta, min_ratio: Decimal
 ) -> DataFrame:
     """The credits that are paid out within the window, and the payments that follow them."""
-    credited = entries.where("is_in").select("account_id").distinct()
-    accounts = scope.by_account(lookup(entries, credited, ["account_id"], "semi"))
+    accounts = scope.by_account(soon_after(entries, entries.where("is_in"), ["account_id"], window))
     paid_out = is_paid_out(min_ratio)
     traced = with_following_outflows(accounts, window).sums(
         Frame.before(window), credits_drawn_on=f"int({paid_out})"

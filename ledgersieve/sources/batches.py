@@ -81,5 +81,5 @@ class KeyedTable:
             return None
         if len(self._changes.batches(before)) > 1:
             replaced = summarize(changes.where("NOT _is_new"), self.key, _latest="max(batch)")
-            changes = lookup(changes, replaced, self.key).where("_latest IS NULL OR batch >= _latest")
+            changes = lookup(changes, replaced, self.key).where("batch >= coalesce(_latest, 0)")
         return changes.where("NOT _is_deleted").drop("batch", "_is_new", "_is_deleted", "_latest")

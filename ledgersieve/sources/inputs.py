@@ -58,8 +58,7 @@ class Inputs:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Inputs:
         """The inputs that lie in one folder as ``<name>.parquet``."""
-        found = files.matching(spark, folder, "{" + ",".join(LAYOUTS) + "}.parquet")
-        return cls(spark, {path.rpartition("/")[2].removesuffix(".parquet"): path for path in found})
+        return cls(spark, tables_in(spark, folder))
 
     def __contains__(self, name: str) -> bool:
         return name in self._sources
@@ -89,6 +88,12 @@ class Inputs:
         return self._sources[name]
 
 
+def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each input that lies in the folder as ``<name>.parquet``."""
+    found = files.matching(spark, str(folder), "{" + ",".join(LAYOUTS) + "}.parquet")
+    return {path.rpartition("/")[2].removesuffix(".parquet"): path for path in found}
+
+
 def read_exports(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Append every export in a file or folder tree by column name; other files are ignored.
 

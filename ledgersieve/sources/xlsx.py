@@ -80,11 +80,12 @@ class FirstSheet:
         """The parts to which a part has the given relation, by relationship id."""
         folder, name = posixpath.split(part)
         links = self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
-        return {
-            link.get("Id"): posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
+        targets = {
+            link.get("Id"): posixpath.join("/", folder, link.attrib["Target"])
             for link in ElementTree.fromstring(links)
             if link.get("Type", "").endswith(f"/{relation}")
         }
+        return {key: posixpath.normpath(target).lstrip("/") for key, target in targets.items()}
 
     def _elements(self, part: str, tag: str) -> Iterator[Element]:
         """Stream the elements with a tag, dropping the content of each after use."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,13 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgersieve import session
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.cleaning.entries import classify
-from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import summarize
-from ledgersieve.rules import ALL_RULES, Rule, SingleEntryRule
+from ledgersieve.rules import SingleEntryRule
 from ledgersieve.rules.single_entry import single_entry_hits
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
-from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.streaming.job import LedgerJob, StreamJob
 
 _INGESTED_COLUMNS = (
@@ -43,46 +41,44 @@ _RECENCY = (
     "account_officer",
 )
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LedgerIngest(LedgerJob):
     """Stores each entry once: in ``entries`` if it is kept, else in ``set_aside`` with its kind."""
 
-    def __init__(self, master: MasterData, output: OutputFolder):
-        super().__init__(master, output)
-        self.entries = AppendedTable(self.spark, output / "entries")
-        self.set_aside = AppendedTable(self.spark, output / "set_aside")
+    @cached_property
+    def table(self) -> AppendedTable:
+        return AppendedTable(self.spark, self.output / "entries")
+
+    @cached_property
+    def set_aside(self) -> AppendedTable:
+        return AppendedTable(self.spark, self.output / "set_aside")
 
     def absorb(self, books: Books, batch: int) -> None:
         others = classify(books.rows).where("kind != 'kept'").distinct()
         together(
             self.spark,
             [
-                lambda: _append_new(self.entries, books.entries(_INGESTED_COLUMNS), books, batch),
+                lambda: _append_new(self.table, books.entries(_INGESTED_COLUMNS), books, batch),
                 lambda: _append_new(self.set_aside, others, books, batch),
             ],
         )
 
-    def stored(self) -> DataFrame | None:
-        return self.entries.read()
-
 
 class EntryAlerts(LedgerJob):
     """Applies the single-entry rules on arrival. A later reversal does not withdraw an alert."""
 
-    def __init__(self, master: MasterData, output: OutputFolder, rules: Sequence[Rule] = ALL_RULES):
-        super().__init__(master, output)
-        self.rules = [rule for rule in rules if isinstance(rule, SingleEntryRule)]
-        self.alerts = AppendedTable(self.spark, output / "alerts")
+    @cached_property
+    def table(self) -> AppendedTable:
+        return AppendedTable(self.spark, self.output / "alerts")
 
     def absorb(self, books: Books, batch: int) -> None:
-        columns = [*ENTRY_COLUMNS, *(column for rule in self.rules for column in rule.reads)]
+        rules = [rule for rule in self.rules if isinstance(rule, SingleEntryRule)]
+        columns = [*ENTRY_COLUMNS, *(column for rule in rules for column in rule.reads)]
         entries = books.entries(columns).where("ts IS NOT NULL")
-        _append_new(self.alerts, single_entry_hits(entries, self.rules, books.bank), books, batch)
-
-    def stored(self) -> DataFrame | None:
-        return self.alerts.read()
+        _append_new(self.table, single_entry_hits(entries, rules, books.bank), books, batch)
 
 
 class SignupUpsert(StreamJob):
@@ -90,13 +86,13 @@ class SignupUpsert(StreamJob):
 
     source = "signups"
 
-    def __init__(self, master: MasterData, output: OutputFolder):
-        super().__init__(master, output)
-        self.accounts = KeyedTable(self.spark, output / "accounts", ["account_id"])
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.output / "accounts", ["account_id"])
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         # The state is one record per account, however often it is exported.
-        session.set_default(self.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        session.set_default(self.spark, _STATE_STORE, _STATE_ON_DISK)
         latest = summarize(
             rows.where("account_id IS NOT NULL"),
             ["account_id"],
@@ -105,16 +101,13 @@ class SignupUpsert(StreamJob):
         records = latest.select("account_id", "record.*").select(*rows.columns)
         return {
             "accounts": records.writeStream.outputMode("update").foreachBatch(
-                lambda changed, batch: self.accounts.upsert(batch, changed)
+                lambda changed, batch: self.table.upsert(batch, changed)
             ),
             "quarantine": rows.where("account_id IS NULL")
             .writeStream.format("parquet")
             .option("path", self.output / "quarantine/signups"),
         }
 
-    def stored(self) -> DataFrame | None:
-        return self.accounts.read()
-
 
 def _append_new(table: AppendedTable, rows: DataFrame, books: Books, batch: int) -> None:
     table.write(batch, books.not_yet_in(table.read(before=batch), rows))

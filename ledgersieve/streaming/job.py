@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import ClassVar
 
@@ -11,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
+from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.sources import files
+from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.outputs import OutputFolder
 
 # A backlog is worked off in micro-batches of about this size.
@@ -27,18 +30,20 @@ class StreamJob(ABC):
 
     source: ClassVar[str] = "ledger"
 
-    def __init__(self, master: MasterData, output: OutputFolder):
+    def __init__(self, master: MasterData, output: OutputFolder, rules: Sequence[Rule] = ALL_RULES):
         self.spark = output.spark
         self.master = master
         self.output = output
+        self.rules = rules
 
     @abstractmethod
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, complete but for checkpoint and trigger."""
 
+    @property
     @abstractmethod
-    def stored(self) -> DataFrame | None:
-        """The job's main table as it stands, or None before the first batch."""
+    def table(self) -> AppendedTable | KeyedTable:
+        """The job's main table."""
 
     def start(
         self, every: timedelta | None = None, files_per_batch: int | None = None
@@ -61,7 +66,7 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        stored = self.stored()
+        stored = self.table.read()
         if stored is None:
             raise FileNotFoundError(f"No export of {self.source} has arrived")
         return stored

@@ -14,7 +14,9 @@ from ledgersieve.streaming import ingest, reversals, windows
 from ledgersieve.streaming.job import StreamJob
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, folder: str, output: str | None) -> DataFrame:
+def _catch_up(
+    job: type[StreamJob], spark: SparkSession, folder: str, output: str | None
+) -> DataFrame:
     return job(MasterData(Inputs.in_folder(spark, folder)), OutputFolder(spark, output)).catch_up()
 
 
@@ -33,17 +35,23 @@ def stream_entry_alerts(spark: SparkSession, folder: str, output: str | None = N
     return _catch_up(ingest.EntryAlerts, spark, folder, output)
 
 
-def stream_reversal_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_reversal_status(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Keep the list of reversed entries current as originals and reversals arrive in any order."""
     return _catch_up(reversals.ReversalStatus, spark, folder, output)
 
 
-def stream_tier1_daily_limit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_tier1_daily_limit(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Track the daily spending of tier-1 accounts and report each day that passes the limit."""
     return _catch_up(windows.DailyLimitMonitor, spark, folder, output)
 
 
-def stream_velocity_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_velocity_alerts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Alert on every large payment that makes more than five within five minutes."""
     return _catch_up(windows.VelocityMonitor, spark, folder, output)
 
@@ -53,6 +61,8 @@ def stream_rapid_turnover(spark: SparkSession, folder: str, output: str | None =
     return _catch_up(windows.TurnoverMonitor, spark, folder, output)
 
 
-def stream_shared_receivers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_shared_receivers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Keep a watch list of outside receivers paid by five or more accounts in a rolling week."""
     return _catch_up(windows.SharedReceiverMonitor, spark, folder, output)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.cleaning.entries import reversal_entries
-from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.cleaning.reversal_log import ReversalLog
 from ledgersieve.cleaning.reversals import IS_REVERSED
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import union
 from ledgersieve.operators.staging import stage
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
-from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.streaming.job import LedgerJob
 
 _MATCHED_COLUMNS = (*ENTRY_COLUMNS, "txn_id", "notes")
@@ -22,27 +22,24 @@ _MATCHED_COLUMNS = (*ENTRY_COLUMNS, "txn_id", "notes")
 class ReversalStatus(LedgerJob):
     """Recounts only a batch's own entries and the earlier ones that its reversals concern."""
 
-    def __init__(self, master: MasterData, output: OutputFolder):
-        super().__init__(master, output)
-        self.reversed_entries = KeyedTable(self.spark, output / "reversed_entries", ["entry_id"])
-        self._originals = AppendedTable(self.spark, output / "originals")
-        self._log = ReversalLog(self.spark, output / "reversals")
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.output / "reversed_entries", ["entry_id"])
 
     def absorb(self, books: Books, batch: int) -> None:
+        originals = AppendedTable(self.spark, self.output / "originals")
+        log = ReversalLog(self.spark, self.output / "reversals")
         arrived, reversals = together(
             self.spark,
             [
-                lambda: self._originals.write(batch, books.kept().selectExpr(*_MATCHED_COLUMNS)),
-                lambda: self._log.add(batch, reversal_entries(books.ledger, books.bank)),
+                lambda: originals.write(batch, books.kept().selectExpr(*_MATCHED_COLUMNS)),
+                lambda: log.add(batch, reversal_entries(books.ledger, books.bank)),
             ],
         )
         concerned = [reversals.mark(arrived).where(IS_REVERSED).selectExpr(*_MATCHED_COLUMNS)]
-        earlier = self._originals.read(before=batch)
+        earlier = originals.read(before=batch)
         if earlier is not None:
-            concerned.append(self._log.affected_by(batch, earlier))
+            concerned.append(log.affected_by(batch, earlier))
         entries = stage(union(concerned).distinct())
         counted = entries.select(*ENTRY_COLUMNS).join(reversals.tally(entries), "entry_id", "left")
-        self.reversed_entries.upsert(batch, counted, is_deleted="reversal_count IS NULL")
-
-    def stored(self) -> DataFrame | None:
-        return self.reversed_entries.read()
+        self.table.upsert(batch, counted, is_deleted="reversal_count IS NULL")

@@ -9,32 +9,29 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import timedelta
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from ledgersieve import rules
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
-from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.functions.literals import literal, named
 from ledgersieve.functions.money import as_total, total
-from ledgersieve.functions.times import TICK, Frame, floor_to, ticks
+from ledgersieve.functions.times import Frame, cell_of
 from ledgersieve.operators.ordered import BOOKING_ORDER, OrderedGroups
 from ledgersieve.operators.relational import extend, lookup, summarize
 from ledgersieve.operators.staging import stage
-from ledgersieve.rules import EntryRule, HighVelocity, RapidTurnover, SharedReceiver, Tier1DailyLimit
 from ledgersieve.rules.totals import ACCOUNT_DAY
 from ledgersieve.rules.turnover import is_paid_out, with_following_outflows
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
-from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.streaming.job import LedgerJob
 
-_DAY = timedelta(days=1)
-
 
 class WindowMonitor(LedgerJob):
     """Keeps ``alerts`` current for one rule. More entries can change an alert but not end it."""
 
-    default_rule: ClassVar[EntryRule]
+    rule_type: ClassVar[type[rules.EntryRule]]
     # The column whose values are watched separately.
     subject: ClassVar[str] = "account_id"
     # The columns that identify an alert, and the time that puts it in a cell.
@@ -44,15 +41,20 @@ class WindowMonitor(LedgerJob):
     cells_before: ClassVar[int] = 0
     cells_after: ClassVar[int] = 0
 
-    def __init__(self, master: MasterData, output: OutputFolder, rule: EntryRule | None = None):
-        super().__init__(master, output)
-        self.rule = rule or self.default_rule
-        self.alerts = KeyedTable(self.spark, output / "alerts", self.alert_key)
-        self._entries = AppendedTable(self.spark, output / "entries")
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.output / "alerts", self.alert_key)
+
+    @cached_property
+    def rule(self) -> rules.EntryRule:
+        for rule in self.rules:
+            if isinstance(rule, self.rule_type):
+                return rule
+        raise ValueError(f"This job needs the rule {self.rule_type.name}")
 
     @property
     def cell(self) -> timedelta:
-        return _DAY
+        return timedelta(days=1)
 
     @abstractmethod
     def judge(self, entries: DataFrame) -> DataFrame:
@@ -62,43 +64,38 @@ class WindowMonitor(LedgerJob):
         entries = books.entries((*ENTRY_COLUMNS, *self.rule.reads)).where(
             f"account_id IS NOT NULL AND ts IS NOT NULL AND ({self.rule.condition(books.bank)})"
         )
+        memory = AppendedTable(self.spark, self.output / "entries")
         # Sorted files let later batches skip the times they do not need.
-        arrived = self._entries.write(batch, self._in_cell(entries, "ts").sortWithinPartitions("cell"))
-        if not self._entries.batches(before=batch):
-            self.alerts.upsert(batch, self.judge(arrived), is_new="true")
+        arrived = memory.write(batch, self._in_cell(entries, "ts").sortWithinPartitions("cell"))
+        if not memory.batches(before=batch):
+            self.table.upsert(batch, self.judge(arrived), is_new="true")
             return
-        alerts = self._in_cell(self.judge(self._surroundings(arrived, batch)), self.alert_time)
+        surroundings = self._surroundings(arrived, memory.read(before=batch + 1))
+        alerts = self._in_cell(self.judge(surroundings), self.alert_time)
         influenced = self._near(alerts, arrived, self.cells_after, self.cells_before)
-        self.alerts.upsert(batch, influenced.drop("cell"))
-
-    def stored(self) -> DataFrame | None:
-        return self.alerts.read()
+        self.table.upsert(batch, influenced.drop("cell"))
 
-    def _surroundings(self, arrived: DataFrame, batch: int) -> DataFrame:
+    def _surroundings(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """All entries that the alerts influenced by the arrived ones depend on."""
         reach = self.cells_before + self.cells_after
-        margin = reach * (self.cell // TICK)
-        first, last = arrived.selectExpr(f"min(cell) - {margin}", f"max(cell) + {margin}").first()
-        stored = self._entries.read(before=batch + 1)
+        first, last = arrived.selectExpr(f"min(cell) - {reach}", f"max(cell) + {reach}").first()
         in_time = stored.where(f"cell BETWEEN {literal(first)} AND {literal(last)}")
         return stage(self._near(in_time, arrived, reach, reach).distinct())
 
     def _near(self, rows: DataFrame, arrived: DataFrame, before: int, after: int) -> DataFrame:
         """The rows from so many cells before to so many after an arrival for the same subject."""
-        width = self.cell // TICK
-        around = f"explode(sequence(cell - {before * width}, cell + {after * width}, {width})) AS cell"
+        around = f"explode(sequence(cell - {before}, cell + {after})) AS cell"
         cells = arrived.selectExpr(self.subject, around).distinct()
         return lookup(rows, cells, [self.subject, "cell"], "semi")
 
     def _in_cell(self, rows: DataFrame, time: str) -> DataFrame:
-        instant = ticks(f"CAST({time} AS timestamp_ntz)")
-        return extend(rows, cell=floor_to(instant, self.cell // TICK))
+        return extend(rows, cell=cell_of(f"CAST({time} AS timestamp_ntz)", self.cell))
 
 
 class DailyLimitMonitor(WindowMonitor):
     """Each day on which a tier-1 account overspends, and the moment it passed the limit."""
 
-    default_rule = Tier1DailyLimit()
+    rule_type = rules.Tier1DailyLimit
     alert_key = ACCOUNT_DAY
     alert_time = "txn_date"
 
@@ -117,7 +114,7 @@ class DailyLimitMonitor(WindowMonitor):
 class VelocityMonitor(WindowMonitor):
     """Every large payment that makes too many within minutes, not only an account's first."""
 
-    default_rule = HighVelocity()
+    rule_type = rules.HighVelocity
     cells_before = 1
 
     @property
@@ -136,7 +133,7 @@ class VelocityMonitor(WindowMonitor):
 class TurnoverMonitor(WindowMonitor):
     """Every large credit that is paid out again within minutes."""
 
-    default_rule = RapidTurnover()
+    rule_type = rules.RapidTurnover
     cells_after = 1
 
     @property
@@ -144,7 +141,8 @@ class TurnoverMonitor(WindowMonitor):
         return self.rule.window
 
     def judge(self, entries: DataFrame) -> DataFrame:
-        followed = with_following_outflows(OrderedGroups.of(entries, ["account_id"]), self.rule.window)
+        accounts = OrderedGroups.of(entries, ["account_id"])
+        followed = with_following_outflows(accounts, self.rule.window)
         return followed.rows.where(is_paid_out(self.rule.min_ratio)).selectExpr(
             *ENTRY_COLUMNS, "outflow_count", *named(outflow_total=as_total("outflow_total"))
         )
@@ -153,7 +151,7 @@ class TurnoverMonitor(WindowMonitor):
 class SharedReceiverMonitor(WindowMonitor):
     """Outside receivers that many accounts pay within seven days from any midnight."""
 
-    default_rule = SharedReceiver()
+    rule_type = rules.SharedReceiver
     subject = "receiver_account"
     alert_key = ("receiver_account", "window_start")
     alert_time = "window_start"
@@ -161,7 +159,10 @@ class SharedReceiverMonitor(WindowMonitor):
 
     def judge(self, entries: DataFrame) -> DataFrame:
         days = summarize(
-            entries, ["receiver_account", *ACCOUNT_DAY], txn_count="count(1)", txn_value=total()
+            extend(entries, txn_date="date(ts)"),
+            ["receiver_account", *ACCOUNT_DAY],
+            txn_count="count(1)",
+            txn_value=total(),
         )
         starts = f"explode(sequence(txn_date - {self.cells_after}, txn_date)) AS window_start"
         weeks = summarize(
