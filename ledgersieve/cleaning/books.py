@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.cleaning.entries import describe, kept_rows, with_parties
+from ledgersieve.cleaning.entries import describe, kept_rows, reversal_entries, with_parties
 from ledgersieve.cleaning.master_data import ACCOUNT_FIELDS, MasterData
 from ledgersieve.cleaning.reversals import STATUS, Reversals
 from ledgersieve.functions.literals import first_case, literal, named, one_of
-from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES
+from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import once, together
-from ledgersieve.operators.relational import extend, lookup, spread
+from ledgersieve.operators.relational import extend, idles_cores, lookup, spread, summarize
 from ledgersieve.settings import Bank, Period
 from ledgersieve.sources.inputs import Inputs
 
@@ -53,48 +54,71 @@ _NEEDS_CATEGORY = {"category", *ENTRY_KINDS}
 _NEEDS_PARTIES = {*PARTY_FIELDS, *_OWN_ACCOUNT_TESTS}
 
 
+@dataclass(frozen=True)
 class Books:
     """A raw ledger and the master data that go with it.
 
-    Args:
+    Attributes:
         ledger: Rows in the ledger's layout. Rows with one ``entry_id`` are copies.
         master: Accounts, loans and bank settings.
         reconcile: If false, reversals are not looked for and every entry counts as successful.
+        busy_splits: Over how many splits the rows in effect lie, if that has been measured.
     """
 
-    def __init__(self, ledger: DataFrame, master: MasterData, reconcile: bool = True):
-        self.spark = ledger.sparkSession
-        self.ledger = ledger
-        self.master = master
-        self.bank = master.bank
-        self._reconcile = reconcile
+    ledger: DataFrame
+    master: MasterData
+    reconcile: bool = True
+    busy_splits: float | None = None
 
     @classmethod
     def of(cls, inputs: Inputs, bank: Bank = Bank()) -> Books:
+        """The books of some inputs. Rows without an entry id, such as footers, are no entries."""
         return cls(inputs["ledger"].where("entry_id IS NOT NULL"), MasterData(inputs, bank))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Books:
         return cls.of(Inputs.in_folder(spark, folder))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.ledger.sparkSession
+
+    @property
+    def bank(self) -> Bank:
+        return self.master.bank
+
     def as_recorded_by(self, time: datetime) -> Books:
         """The books as they stood then. Rows without a recording time count from their booking."""
-        known = f"recorded_at <= {literal(time)} OR recorded_at IS NULL AND ts <= {literal(time)}"
-        return Books(self.ledger.where(known), self.master, self._reconcile)
+        known = f"coalesce(recorded_at, ts) <= {literal(time)}"
+        return replace(self, ledger=self.ledger.where(known))
+
+    def narrowed(self, condition: str) -> Books:
+        """The books with only the rows that meet a condition on their times.
+
+        Spark does not skip Parquet row groups by local times, and a short stretch of time may lie
+        in a few splits. On a large ledger it therefore pays to locate the rows by two narrow
+        columns before any narration is read.
+        """
+        rows = self.ledger.where(condition)
+        if idles_cores(self.spark, self._splits):
+            return replace(self, ledger=rows, busy_splits=self._splits)
+        ids, busy_splits = _locate(rows)
+        return replace(self, ledger=rows.where(ids), busy_splits=busy_splits)
 
     @once
     def reversals(self) -> Reversals:
         """All reversals, whenever booked: one that comes after a period still counts for it."""
-        return Reversals.in_ledger(self.ledger, self.bank)
+        return Reversals.staged(reversal_entries(self.ledger, self.bank))
 
     @once
     def rows(self) -> DataFrame:
         """The ledger, ready for row-by-row work on all cores."""
-        return spread(self.ledger, "entry_id")
+        return spread(self.ledger, "entry_id", self._splits)
 
-    def kept(self, booked: str = "true") -> DataFrame:
-        """The rows that are screened, with copies still in, that meet a condition on ``ts``."""
-        return describe(kept_rows(self.rows.where(booked)), self.bank)
+    def kept(self, period: Period | None = None) -> DataFrame:
+        """The rows that are screened, described but with their copies still in."""
+        books = self if period is None else self.narrowed(period.condition)
+        return describe(kept_rows(books.rows), self.bank)
 
     def categorized(self, kept: DataFrame) -> DataFrame:
         """Add the ``category``: the loan system's if it has one, else the one by keyword."""
@@ -109,15 +133,16 @@ class Books:
         Copies are dropped last, when rows are narrowest and a caller's filter has been applied.
         """
         wanted = list(dict.fromkeys(["entry_id", *columns]))
-        has_status = self._reconcile and _any_of(wanted, _NEEDS_STATUS)
-        self._prepare(wanted, has_status)
+        has_status = self.reconcile and _any_of(wanted, _NEEDS_STATUS)
+
+        def parsed() -> DataFrame:
+            is_early = _any_of(wanted, _NEEDS_PARTIES) and "notes" not in wanted
+            return with_parties(self.kept(period)) if is_early else self.kept(period)
 
-        rows = self.kept(period.condition if period else "true")
-        if _any_of(wanted, _NEEDS_PARTIES) and "notes" not in wanted:
-            rows = with_parties(rows)
+        rows, *_ = together(self.spark, [parsed, *self._preparations(wanted, has_status)])
         if has_status:
             rows = extend(self.reversals.mark(rows), status=STATUS)
-        elif not self._reconcile:
+        elif not self.reconcile:
             rows = extend(rows, status="'successful'")
         if _any_of(wanted, _NEEDS_CATEGORY):
             rows = self.categorized(rows)
@@ -130,31 +155,32 @@ class Books:
         early = {column: outputs[column] for column in wanted if column not in _NEEDS_PARTIES}
         distinct = rows.selectExpr(*named(**{**early, "notes": PLAIN_NOTES})).distinct()
         late = {column: column if column in early else outputs[column] for column in wanted}
-        return with_parties(distinct).selectExpr(*named(**late))
+        return extend(distinct, **parties(split_fields("notes"))).selectExpr(*named(**late))
 
     def not_yet_in(self, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Of some rows from this ledger, those whose ``entry_id`` a stored table does not hold."""
         if stored is None:
             return rows
-        return lookup(rows, stored.where(self._id_range).select("entry_id"), ["entry_id"], "anti")
+        return lookup(rows, stored.where(self._all_ids).select("entry_id"), ["entry_id"], "anti")
 
     @once
-    def _id_range(self) -> str:
-        """Ids grow over time, so this condition lets Parquet skip most of an older table."""
-        lowest, highest = self.ledger.selectExpr("min(entry_id)", "max(entry_id)").first()
-        return f"entry_id BETWEEN {literal(lowest)} AND {literal(highest)}"
+    def _all_ids(self) -> str:
+        return _locate(self.ledger)[0]
 
-    def _prepare(self, wanted: Sequence[str], has_status: bool) -> None:
-        """Compute the lookups that the columns need side by side rather than in turn."""
+    @once
+    def _splits(self) -> float:
+        return self.busy_splits or self.ledger.rdd.getNumPartitions()
+
+    def _preparations(self, wanted: Sequence[str], has_status: bool) -> list[Callable]:
+        """Actions that compute the lookups which the columns need."""
         steps = [
-            (has_status, lambda: self.reversals),
-            (True, lambda: self.rows),
+            (has_status, lambda: self.reversals.search),
             (_any_of(wanted, _NEEDS_CATEGORY), lambda: self.master.loan_categories),
             (_any_of(wanted, ACCOUNT_FIELDS), lambda: self.master.accounts),
             (_any_of(wanted, _OWN_ACCOUNT_TESTS), lambda: self.master.own_accounts),
             ("txn_limit" in wanted, lambda: self.master.wallet_limits),
         ]
-        together(self.spark, (step for is_needed, step in steps if is_needed))
+        return [step for is_needed, step in steps if is_needed]
 
     def _with_account_fields(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
         fields = [field for field in ACCOUNT_FIELDS if field in wanted]
@@ -180,19 +206,33 @@ class CleanedBooks(Books):
     narrations for reversals first.
     """
 
-    def __init__(self, cleaned: DataFrame, master: MasterData):
-        super().__init__(cleaned.selectExpr(*CLEAN_COLUMNS), master)
-
-    def kept(self, booked: str = "true") -> DataFrame:
-        return self.ledger.where(booked)
+    def kept(self, period: Period | None = None) -> DataFrame:
+        entries = self.ledger.selectExpr(*CLEAN_COLUMNS)
+        if period is None:
+            return entries
+        first, last = literal(period.start.date()), literal(period.end.date())
+        return entries.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
 
     def entries(self, columns: Sequence[str], period: Period | None = None) -> DataFrame:
-        rows = self.ledger
-        if period:
-            first, last = literal(period.start.date()), literal(period.end.date())
-            rows = rows.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
         outputs = {column: self._expression(column) for column in ["entry_id", *columns]}
-        return self._with_account_fields(rows, columns).selectExpr(*named(**outputs))
+        return self._with_account_fields(self.kept(period), columns).selectExpr(*named(**outputs))
+
+
+def _locate(rows: DataFrame) -> tuple[str, float]:
+    """The rows' range of ids as a condition, and over how many splits they in effect lie.
+
+    Ids grow over time, so the condition lets Parquet skip most rows of other times.
+    """
+    splits = summarize(
+        rows.selectExpr("entry_id", "spark_partition_id() AS split"),
+        ["split"],
+        lowest="min(entry_id)",
+        highest="max(entry_id)",
+        size="count(1)",
+    )
+    whole = splits.selectExpr("min(lowest)", "max(highest)", "coalesce(sum(size) / max(size), 1)")
+    lowest, highest, busy_splits = whole.first()
+    return f"entry_id BETWEEN {literal(lowest)} AND {literal(highest)}", busy_splits
 
 
 def _any_of(columns: Iterable[str], names: Iterable[str]) -> bool:

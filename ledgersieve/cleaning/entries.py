@@ -12,7 +12,8 @@ from ledgersieve.settings import Bank
 
 def classify(ledger: DataFrame) -> DataFrame:
     """Add each row's ``kind``: noise, one of the reversal kinds, or kept for screening."""
-    return _with_kind(_with_lower_notes(ledger))
+    lowered = _with_lower_notes(ledger)
+    return extend_once(lowered, "kind", narration.kind("_lower_notes")).drop("_lower_notes")
 
 
 def kept_rows(ledger: DataFrame) -> DataFrame:
@@ -25,15 +26,20 @@ def reversal_entries(ledger: DataFrame, bank: Bank) -> DataFrame:
 
     ``category`` is that of the payment undone, so it is judged with the sign flipped.
     """
-    suspects = _with_lower_notes(ledger).where(narration.may_be_reversal("_lower_notes"))
+    suspects = (
+        _with_lower_notes(ledger)
+        .where(narration.may_be_reversal("_lower_notes"))
+        .selectExpr("entry_id", "account_id", "ts", "signed_amount", "txn_type", "channel", "notes")
+        .distinct()
+    )
     details = named(
         amount="abs(signed_amount)",
         reversed_txn_id=f"if(kind = 'system', {narration.reversed_txn_id()}, NULL)",
         token=f"if(kind = 'free_text', {narration.quoted_token(bank.fixed_tokens)}, NULL)",
         category=narration.keyword_category("-signed_amount", bank.not_repayments),
     )
-    reversals = _with_kind(suspects).where("kind != 'noise'")
-    return reversals.selectExpr("entry_id", "account_id", "ts", "kind", *details).distinct()
+    reversals = classify(suspects).where("kind != 'noise'")
+    return reversals.selectExpr("entry_id", "account_id", "ts", "kind", *details)
 
 
 def describe(rows: DataFrame, bank: Bank) -> DataFrame:
@@ -56,7 +62,3 @@ def with_parties(rows: DataFrame) -> DataFrame:
 
 def _with_lower_notes(rows: DataFrame) -> DataFrame:
     return extend_once(rows, "_lower_notes", "lower(notes)")
-
-
-def _with_kind(rows: DataFrame) -> DataFrame:
-    return extend(rows, kind=narration.kind("_lower_notes")).drop("_lower_notes")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersieve.cleaning.books import Books
+from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.cleaning.reversals import IS_REVERSED, MATCH_KEY, Reversals
 from ledgersieve.operators.relational import lookup, union
+from ledgersieve.operators.staging import stage
 from ledgersieve.sources.batches import AppendedTable
 
 
@@ -15,10 +18,11 @@ class ReversalLog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendedTable(spark, path)
 
-    def add(self, delivery: int, entries: DataFrame) -> Reversals:
-        """Store a delivery's reversals and return them together with all earlier ones."""
-        self._table.write(delivery, entries)
-        return Reversals(self._table.read(before=delivery + 1).distinct())
+    def add(self, delivery: int, books: Books) -> Reversals:
+        """Store a delivery's new reversals and return them together with all earlier ones."""
+        delivered = reversal_entries(books.ledger, books.bank)
+        self._table.write(delivery, books.not_yet_in(self._table.read(before=delivery), delivered))
+        return Reversals(self._table.read(before=delivery + 1))
 
     def affected_by(self, delivery: int, stored: DataFrame) -> DataFrame:
         """The kept rows of earlier deliveries whose marks this delivery may change.
@@ -32,5 +36,5 @@ class ReversalLog:
         adjusted = new.where("kind = 'adjustment'").select(*MATCH_KEY).distinct()
         system = logged.where("kind = 'system'")
         cancelled = lookup(system, adjusted, MATCH_KEY, "semi", nulls_match=True)
-        leads = Reversals(union([new, cancelled]), cancel_duplicates=False)
-        return leads.mark(stored).where(IS_REVERSED).selectExpr(*stored.columns)
+        leads = Reversals.staged(union([new, cancelled]), cancel_duplicates=False)
+        return stage(leads.mark(stored).where(IS_REVERSED).selectExpr(*stored.columns))

@@ -9,40 +9,42 @@ of one, never multiplies rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.operators.concurrency import once
 from ledgersieve.operators.relational import lookup, summarize, union
 from ledgersieve.operators.staging import stage_measured
 from ledgersieve.operators.substrings import TokenSearch
-from ledgersieve.settings import Bank
 
 MATCH_KEY = ("account_id", "ts", "amount")
 IS_REVERSED = "(by_adjustment OR by_token OR by_id)"
 STATUS = f"if({IS_REVERSED}, 'reversed', 'successful')"
 
 
+@dataclass(frozen=True)
 class Reversals:
-    """A set of reversal entries, staged once for the several joins that need it.
+    """A set of reversal entries.
 
     The kept rows that the methods take have ``entry_id``, ``txn_id``, ``account_id``, ``ts``,
     the absolute ``amount`` and the raw ``notes``.
 
-    Args:
-        entries: Distinct reversal entries, as ``reversal_entries`` gives them.
+    Attributes:
+        entries: A stored table of distinct rows as ``reversal_entries`` gives them.
+        token_characters: The total length of their tokens, if it is known.
         cancel_duplicates: Whether an adjustment cancels a system reversal with the same key.
     """
 
-    def __init__(self, entries: DataFrame, cancel_duplicates: bool = True):
-        self._cancel_duplicates = cancel_duplicates
-        self.entries, measured = stage_measured(entries, characters="sum(length(token))")
-        self._token_characters = measured["characters"] or 0
+    entries: DataFrame
+    token_characters: int | None = None
+    cancel_duplicates: bool = True
 
     @classmethod
-    def in_ledger(cls, ledger: DataFrame, bank: Bank) -> Reversals:
-        return cls(reversal_entries(ledger, bank))
+    def staged(cls, entries: DataFrame, cancel_duplicates: bool = True) -> Reversals:
+        """Compute the entries once. Spark then also knows if they are few enough to broadcast."""
+        stored, measured = stage_measured(entries, characters="sum(length(token))")
+        return cls(stored, measured["characters"] or 0, cancel_duplicates)
 
     @once
     def adjustments(self) -> DataFrame:
@@ -52,7 +54,7 @@ class Reversals:
     def system(self) -> DataFrame:
         """The system reversals, less those that an adjustment has booked a second time."""
         system = self.entries.where("kind = 'system'")
-        if not self._cancel_duplicates:
+        if not self.cancel_duplicates:
             return system
         return lookup(system, self._adjusted, MATCH_KEY, "anti", nulls_match=True)
 
@@ -61,9 +63,13 @@ class Reversals:
         """The free-text reversals that quote a token."""
         return self.entries.where("token IS NOT NULL")
 
+    @once
+    def search(self) -> TokenSearch:
+        return TokenSearch(self.quoting, self.token_characters)
+
     def mark(self, kept: DataFrame) -> DataFrame:
         """Add ``by_adjustment``, ``by_token`` and ``by_id``: whether that route reverses it."""
-        marked = self._search.mark(kept, "notes", "entry_id", "by_token")
+        marked = self.search.mark(kept, "notes", "entry_id", "by_token")
         marked = lookup(marked, self._adjusted, MATCH_KEY, nulls_match=True)
         marked = lookup(marked, self._named_ids, ["txn_id"])
         return marked.fillna(False, ["by_adjustment", "by_id"])
@@ -109,7 +115,7 @@ class Reversals:
         return left_over.selectExpr("entry_id", *MATCH_KEY, "kind", reason)
 
     def _tokens_in(self, rows: DataFrame) -> DataFrame:
-        return self._search.matches(rows, "notes")
+        return self.search.matches(rows, "notes")
 
     @once
     def _adjusted(self) -> DataFrame:
@@ -118,7 +124,3 @@ class Reversals:
     @once
     def _named_ids(self) -> DataFrame:
         return self.system.selectExpr("reversed_txn_id AS txn_id", "true AS by_id").distinct()
-
-    @once
-    def _search(self) -> TokenSearch:
-        return TokenSearch(self.quoting, self._token_characters)

@@ -139,7 +139,8 @@ class OrderedGroups:
         results = _windowed(functions, window)
         columns = {name: results.get(name, name) for name in sliced.columns if name != "_slice"}
         both = union([extend(sliced, _is_row="true"), extend(seeds, _is_row="false")])
-        return both.selectExpr(*named(**columns), "_is_row").where("_is_row").drop("_is_row")
+        tasks = both.repartitionById(self.slice_count, "_slice")
+        return tasks.selectExpr(*named(**columns), "_is_row").where("_is_row").drop("_is_row")
 
     def _running_in_slices(
         self, rows: DataFrame, order: Sequence[str], aggregates: Mapping[str, Aggregate]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve import session
@@ -69,10 +69,17 @@ def rows_of_groups(
     return lookup(rows, summarize(rows, keys, **aggregates).where(having), keys, "inner")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def idles_cores(spark: SparkSession, tasks: float) -> bool:
+    """Whether so few equal tasks would leave half of the cores without work."""
+    return 2 * tasks <= spark.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame, key: str, splits: float | None = None) -> DataFrame:
     """Share out a scan that has too few splits to keep the cores busy; leave any other alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    spark = rows.sparkSession
+    if idles_cores(spark, splits or rows.rdd.getNumPartitions()):
+        return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    return rows
 
 
 def collect_bounded(rows: DataFrame, at_most: int, what: str) -> list[Row]:

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 
 from ledgersieve.cleaning.books import CLEAN_COLUMNS, Books
-from ledgersieve.cleaning.entries import reversal_entries, with_parties
 from ledgersieve.cleaning.reversal_log import ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
 from ledgersieve.functions.literals import named
-from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES
+from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
+from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, union
 from ledgersieve.sources.batches import KeyedTable
 from ledgersieve.sources.outputs import OutputFolder
@@ -44,9 +44,18 @@ class MergedLedger:
         if merged and delivery < merged[-1]:
             raise ValueError(f"Delivery {delivery} cannot follow delivery {merged[-1]}")
 
-        reversals = self._reversals.add(delivery, reversal_entries(books.ledger, books.bank))
-        candidates = self._candidates(delivery, books, self._entries.read(before=delivery))
-        judged = extend(reversals.mark(candidates), new_status=STATUS)
+        stored = self._entries.versions(before=delivery)
+        reversals, new = together(
+            books.spark,
+            [
+                lambda: self._reversals.add(delivery, books),
+                lambda: books.not_yet_in(stored, _delivered(delivery, books)),
+            ],
+        )
+        _, revisited = together(
+            books.spark, [lambda: reversals.search, lambda: self._revisited(delivery, stored)]
+        )
+        judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
         changes = judged.where("NOT status <=> new_status").selectExpr(
             *_FIXED_COLUMNS,
             "delivery",
@@ -60,14 +69,18 @@ class MergedLedger:
         if stored is None:
             raise FileNotFoundError("No delivery has been merged yet")
         columns = {column: column for column in (*CLEAN_COLUMNS, "delivery", "first_status")}
-        return with_parties(stored).selectExpr(*named(**{**columns, "notes": PLAIN_NOTES}))
+        columns.update(parties(split_fields(PLAIN_NOTES)), notes=PLAIN_NOTES)
+        return stored.selectExpr(*named(**columns))
 
-    def _candidates(self, delivery: int, books: Books, stored: DataFrame | None) -> DataFrame:
-        """The new entries, still without a status, and the stored ones to judge again."""
-        delivered = books.categorized(books.kept()).selectExpr(*_FIXED_COLUMNS).distinct()
-        unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
-        delivered = extend(delivered, delivery=f"int({delivery})", **unjudged)
+    def _revisited(self, delivery: int, stored: DataFrame | None) -> list[DataFrame]:
+        """The stored entries whose status the delivery may change, if any are stored."""
         if stored is None:
-            return delivered
-        new = books.not_yet_in(stored, delivered)
-        return union([new, self._reversals.affected_by(delivery, stored)])
+            return []
+        return [self._entries.current(self._reversals.affected_by(delivery, stored))]
+
+
+def _delivered(delivery: int, books: Books) -> DataFrame:
+    """A delivery's kept entries, still without a status."""
+    entries = books.categorized(books.kept()).selectExpr(*_FIXED_COLUMNS).distinct()
+    unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
+    return extend(entries, delivery=f"int({delivery})", **unjudged)

@@ -19,6 +19,7 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
         # Sorted files let readers skip the days they do not need.
         "transactions": books.entries(TRANSACTION_COLUMNS).sortWithinPartitions("txn_date"),
         "accounts": master.accounts,
+        "quarantine/ledger": master.inputs["ledger"].where("entry_id IS NULL"),
         "quarantine/loans": master.rejected_loans(),
         "quarantine/signups": master.rejected_account_rows("signups"),
         "quarantine/account_info": master.rejected_account_rows("account_info"),

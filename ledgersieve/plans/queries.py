@@ -113,5 +113,5 @@ def incremental_transactions_merge(
     starts = ["true", *(f"recorded_at >= {literal(cut)}" for cut in cuts)]
     ends = [*(f"recorded_at < {literal(cut)}" for cut in cuts), "true"]
     for number, (start, end) in enumerate(zip(starts, ends), start=1):
-        merged.merge(number, Books(books.ledger.where(f"{start} AND {end}"), books.master))
+        merged.merge(number, books.narrowed(f"{start} AND {end}"))
     return merged.entries().select(*ENTRY_COLUMNS, "category", "status", "delivery", "first_status")

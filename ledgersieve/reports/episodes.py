@@ -53,7 +53,7 @@ def reactivations(
     if follow_up.days >= rule.silent_days:
         raise ValueError("The follow-up must be shorter than the silence")
     days = summarize(
-        books.kept("ts IS NOT NULL").where("account_id IS NOT NULL"),
+        books.kept().where("account_id IS NOT NULL AND ts IS NOT NULL"),
         ["account_id", "txn_date"],
         opening="min(struct(ts, entry_id))",
         closing_ts="max(ts)",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.operators.relational import extend, lookup, summarize
+from ledgersieve.operators.staging import stage
 from ledgersieve.sources import files
 
 _MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -76,10 +77,28 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or None if no batch is committed."""
-        changes = self._changes.read(before, with_batch=True)
-        if changes is None:
+        versions = self.versions(before)
+        if versions is None:
             return None
-        if len(self._changes.batches(before)) > 1:
-            replaced = summarize(changes.where("NOT _is_new"), self.key, _latest="max(batch)")
-            changes = lookup(changes, replaced, self.key).where("batch >= coalesce(_latest, 0)")
-        return changes.where("NOT _is_deleted").drop("batch", "_is_new", "_is_deleted", "_latest")
+        if len(self._changes.batches(before)) == 1:
+            return _visible(versions)
+        # Staged, the few replaced keys can be broadcast and the table need not be shuffled.
+        return self._latest(versions, stage(self._replaced(versions)))
+
+    def versions(self, before: int | None = None) -> DataFrame | None:
+        """Every row ever stored, with bookkeeping columns, or None if no batch is committed."""
+        return self._changes.read(before, with_batch=True)
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The current rows of some keys, given all their versions."""
+        return self._latest(versions, self._replaced(versions))
+
+    def _replaced(self, versions: DataFrame) -> DataFrame:
+        return summarize(versions.where("NOT _is_new"), self.key, _last="max(batch)")
+
+    def _latest(self, versions: DataFrame, replaced: DataFrame) -> DataFrame:
+        return _visible(lookup(versions, replaced, self.key).where("batch >= coalesce(_last, 0)"))
+
+
+def _visible(versions: DataFrame) -> DataFrame:
+    return versions.where("NOT _is_deleted").drop("batch", "_is_new", "_is_deleted", "_last")

@@ -151,5 +151,8 @@ def _read_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame
     skipped, example = workbooks.unreadable.selectExpr("count(1)", "min(file_path)").first()
     if skipped:
         log.warning("Skipped %d unreadable workbooks in %s, such as %s", skipped, path, example)
+    misfits = workbooks.rows.selectExpr("sum(bad_cells)").first()[0]
+    if misfits:
+        log.warning("%d cells in %s do not fit their column and count as null", misfits, path)
     layout.require(workbooks.columns)
     return workbooks.rows

@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
-from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.cleaning.reversal_log import ReversalLog
 from ledgersieve.cleaning.reversals import IS_REVERSED
 from ledgersieve.operators.concurrency import together
@@ -33,7 +30,7 @@ class ReversalStatus(LedgerJob):
             self.spark,
             [
                 lambda: originals.write(batch, books.kept().selectExpr(*_MATCHED_COLUMNS)),
-                lambda: log.add(batch, reversal_entries(books.ledger, books.bank)),
+                lambda: log.add(batch, books),
             ],
         )
         concerned = [reversals.mark(arrived).where(IS_REVERSED).selectExpr(*_MATCHED_COLUMNS)]

@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from ledgersieve import Bank, Books, Inputs
+from ledgersieve import Bank, Books, Inputs, Period
 from ledgersieve.cleaning import queries
 from ledgersieve.cleaning.entries import reversal_entries
-from tests.rows import DAY, NOON, entry, write_tables
+from tests.expected import assert_same
+from tests.rows import DAY, NOON, configured, entry, write_tables
 
 # Notes, then the kind, the reversed transaction id and the token that they give.
 NARRATIONS = [
@@ -146,9 +147,20 @@ def test_accounts_settle_each_field_and_quarantine_the_rest(spark, tmp_path):
     assert sorted(row.reason for row in set_aside) == ["conflict", "conflict", "no_account_id"]
 
 
+def test_a_period_of_a_large_ledger_is_read_by_its_range_of_ids(spark, sample, capsys):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        entries = queries.period_transactions(spark, sample.folder)
+        entries.explain("formatted")
+        assert_same(entries, sample["period_transactions"])
+        long_ago = Period(datetime(2001, 1, 1), datetime(2001, 2, 1))
+        assert queries.period_transactions(spark, sample.folder, long_ago).isEmpty()
+    assert "GreaterThanOrEqual(entry_id," in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("unused", ["wallet", "txn_id", "recorded_at"])
 def test_a_narrow_request_reads_few_columns_and_joins_nothing(spark, sample, capsys, unused):
-    Books.in_folder(spark, sample.folder).entries(["balance"]).where("balance < 0").explain("formatted")
+    entries = Books.in_folder(spark, sample.folder).entries(["balance"])
+    entries.where("balance < 0").explain("formatted")
     plan = capsys.readouterr().out
     assert "LessThan(balance,0.00)" in plan
     assert unused not in plan and "Join" not in plan

@@ -86,6 +86,13 @@ def test_running_previous_and_overall(timeline, group_limit):
             assert row.last_amount == (rows[place - 2].amount if place > 1 else None)
 
 
+def test_with_very_many_oversized_groups_all_are_sliced(spark):
+    rows = spark.range(3_500).selectExpr("id", "id % 1200 AS key")
+    with configured(spark, {session.MAX_GROUP_ROWS: 2}):
+        groups = OrderedGroups.of(rows, ["key"])
+    assert groups.fitting.isEmpty() and groups.oversized.count() == 3_500
+
+
 def test_a_group_that_ties_on_one_instant_is_spread_over_tasks(spark):
     rows = spark.range(30_000).selectExpr(
         "id AS entry_id", "'hot' AS key", "TIMESTAMP_NTZ '2025-01-01' AS ts"
@@ -96,7 +103,7 @@ def test_a_group_that_ties_on_one_instant_is_spread_over_tasks(spark):
         tasks = counted.selectExpr("spark_partition_id() AS task", "n").groupBy("task", "n").count()
         shares = tasks.collect()
     assert {share.n for share in shares} == {30_000}
-    assert max(share["count"] for share in shares) < 10_000
+    assert max(share["count"] for share in shares) < 2_000
 
 
 @pytest.mark.parametrize("frame", FRAMES[:3])
@@ -140,7 +147,7 @@ def test_token_search(spark, budget, tokens, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     with configured(spark, {session.MAX_BROADCAST_CHARS: budget}):
         search = TokenSearch(spark.createDataFrame([(token,) for token in tokens], "token string"))
-    pairs = {(n, token) for n, text in enumerate(texts) for token in tokens if token in (text or "")}
+    pairs = {(n, t) for n, text in enumerate(texts) for t in tokens if t in (text or "")}
     assert sorted(map(tuple, search.matches(rows, "text").collect())) == sorted(pairs)
     marked = dict(search.mark(rows, "text", "id", "found").select("id", "found").collect())
     assert marked == {n: any(n == number for number, _ in pairs) for n in range(len(texts))}
@@ -187,8 +194,8 @@ def test_a_settings_table_that_is_too_large_is_refused(spark):
 
 
 def test_literals_survive_the_parser(spark):
-    values = ["it's \\ ${env:HOME} {x} \n é", -3, Decimal("0.93"), datetime(2025, 10, 5, 2, 30, 0, 1)]
-    values += [timedelta(days=-7, microseconds=1), datetime(2025, 1, 1).date(), None]
+    values = ["it's \\ ${env:HOME} {x} \n é", -3, Decimal("0.93"), timedelta(-7, microseconds=1)]
+    values += [datetime(2025, 10, 5, 2, 30, 0, 1), datetime(2025, 1, 1).date(), None]
     assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
 
 

@@ -1,6 +1,7 @@
 """Scores, what-if views and estimates."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -80,7 +81,7 @@ def test_threshold_sweep(spark, dense):
         "shared_receiver": (">=", 100_000),
     }
     swept = queries.threshold_sweep(spark, dense.folder).collect()
-    assert sorted(row[:2] for row in swept) == [(n, f) for n in sorted(defaults) for f in (0.5, 1, 2)]
+    assert sorted(row[:2] for row in swept) == sorted(product(defaults, (0.5, 1, 2)))
     for name, factor, *volume in swept:
         test, value = defaults[name]
         varied = Expected(dense.folder, rewrite={f"{test} {value}": f"{test} {value * factor:.0f}"})
@@ -101,7 +102,7 @@ def test_estimated_senders(spark, sample):
     exact = sample.query(sql, "marked_transactions").to_pylist()
     found = sorted(queries.approx_receiver_senders(spark, sample.folder).collect())
     assert found == [
-        (row["receiver_account"], row["n"], pytest.approx(row["senders"], rel=0.05)) for row in exact
+        (r["receiver_account"], r["n"], pytest.approx(r["senders"], rel=0.05)) for r in exact
     ]
 
 

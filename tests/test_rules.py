@@ -90,14 +90,14 @@ case(rule, "five credits in a day", hit(credit(MILLION, times=4), credit(MILLION
 case(rule, "one credit short", credit(MILLION, times=4), credit(MILLION - CENT))
 
 rule = rules.EarlyRepayment
-case(rule, "repaid early", hit(loan(100), repay(50, WEEK), repay(100, TICK)), repay(100 + CENT, DAY))
-case(rule, "repaid otherwise", loan(100), repay(30, DAY, times=2), repay(60), repay(60, WEEK + TICK))
+case(rule, "repaid soon", hit(loan(100), repay(50, WEEK), repay(100, TICK)), repay(100 + CENT, DAY))
+case(rule, "repaid amiss", loan(100), repay(30, DAY, times=2), repay(60), repay(60, WEEK + TICK))
 case(rule, "between two misfits", hit(loan(100), repay(70, DAY)), repay(49, DAY), repay(101, DAY))
 
 rule = rules.TransactionSurge
 case(rule, "four without history", hit(pay(3_000, times=4), pay(1, undone=True)), credit(1))
 case(rule, "three without history", pay(4_000, times=3), pay(2_500, DAY, 4))
-case(rule, "ten times the mean", pay(100, -60 * DAY), pay(5_000, times=10), hit(pay(5_000, DAY, 11)))
+case(rule, "tenfold", pay(100, -60 * DAY), pay(5_000, times=10), hit(pay(5_000, DAY, 11)))
 
 rule = rules.SingleTxnLimit
 case(rule, "above the limit", hit(pay(MILLION + CENT)), pay(MILLION), pay(9 * MILLION, wallet=None))
@@ -131,7 +131,7 @@ case(rule, "one target", credit(1), pay(1, HOUR, 2, to="twin"), bvn="V2")
 
 rule = rules.RapidCashout
 young = {"tier": 3, "opened": LATEST - 30 * DAY}
-case(rule, "emptied", hit(credit(6 * MILLION), pay(5_400_000, DAY)), pay(9, HOUR, to="OWN"), **young)
+case(rule, "drain", hit(credit(6 * MILLION), pay(5_400_000, DAY)), pay(9, HOUR, to="OWN"), **young)
 case(rule, "just five million", credit(5 * MILLION), pay(5 * MILLION, HOUR), **young)
 case(rule, "funded by us", credit(6 * MILLION, sender="OWN"), pay(6 * MILLION, HOUR), **young)
 young["opened"] -= TICK
@@ -172,7 +172,7 @@ def hits(spark, tmp_path_factory):
         signups=[(account, given["opened"]) for account, given in owners.items()],
         account_info=[(account, *given["info"]) for account, given in owners.items()],
     )
-    return {(row.flag_name, row.entry_id) for row in Screening(books, DEFAULT_PERIOD).hits.collect()}
+    return set(Screening(books, DEFAULT_PERIOD).hits.select("flag_name", "entry_id").collect())
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -182,7 +182,7 @@ def test_case(hits, name):
 
 
 def test_every_entry_rule_has_a_case_that_fires():
-    firing = {given["rule"] for given in CASES.values() if any("is_hit" in r for r in given["rows"])}
+    firing = {given["rule"] for given in CASES.values() for row in given["rows"] if "is_hit" in row}
     assert firing == {type(r) for r in rules.ALL_RULES if isinstance(r, rules.EntryRule)}
 
 

@@ -43,7 +43,7 @@ def test_a_folder_may_mix_formats_and_headers(spark, tmp_path):
     put(tmp_path / "deep/er/b.xlsx", workbook([["txn_id", "category"], [2, "Staff Loan"]]))
     pq.write_table(pa.table({"txn_id": [3], "loan_category": ["x"]}), tmp_path / "deep/c.parquet")
     inputs = Inputs(spark, {"loans": str(tmp_path)}, headers={"loans": {"Core Id": "txn_id"}})
-    assert set(inputs["loans"].collect()) == {(1, "Nano"), (None, None), (2, "Staff Loan"), (3, "x")}
+    assert dict(inputs["loans"].collect()) == {1: "Nano", None: None, 2: "Staff Loan", 3: "x"}
 
 
 def test_partition_folders_give_columns_and_near_types_are_converted(spark, tmp_path):
