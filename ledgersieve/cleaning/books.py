@@ -207,7 +207,7 @@ class CleanedBooks(Books):
     """
 
     def kept(self, period: Period | None = None) -> DataFrame:
-        entries = self.ledger.selectExpr(*CLEAN_COLUMNS)
+        entries = self.ledger.selectExpr(*CLEAN_COLUMNS, *self.master.carried("ledger"))
         if period is None:
             return entries
         first, last = literal(period.start.date()), literal(period.end.date())

@@ -1,4 +1,4 @@
-"""Row-by-row cleaning steps. They neither shuffle nor mind repeated rows."""
+"""The cleaning steps that need nothing but the row itself."""
 
 from __future__ import annotations
 

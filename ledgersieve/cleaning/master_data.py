@@ -6,6 +6,7 @@ are set aside, so that a join with the ledger never multiplies or loses an entry
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,18 @@ ACCOUNT_FIELDS = ("created_at", "tier", "business_line", "bvn")
 _MAX_SETTING_ROWS = 50_000
 
 
-def settle_accounts(signups: DataFrame, account_info: DataFrame) -> DataFrame:
+def settle_accounts(
+    signups: DataFrame, account_info: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per signed-up account. ``conflict`` tells whether its exports disagree."""
-    reports = union([signups.selectExpr("account_id", "created_at", "true AS known"), account_info])
+    signed_up = signups.selectExpr("account_id", "created_at", *carried, "true AS known")
     settled = summarize(
-        reports.where("account_id IS NOT NULL"),
+        union([signed_up, account_info]).where("account_id IS NOT NULL"),
         ["account_id"],
         **{field: _unanimous(field) for field in ACCOUNT_FIELDS},
         conflict=" OR ".join(map(_disputed, ACCOUNT_FIELDS)),
         known="bool_or(known)",
+        **{column: _unanimous(column) for column in carried},
     )
     return settled.where("known").drop("known")
 
@@ -55,7 +59,8 @@ class MasterData:
 
     @once
     def accounts(self) -> DataFrame:
-        return stage(settle_accounts(self.inputs["signups"], self.inputs["account_info"]))
+        signups, account_info = self.inputs["signups"], self.inputs["account_info"]
+        return stage(settle_accounts(signups, account_info, self.carried("signups")))
 
     @once
     def loan_categories(self) -> DataFrame:
@@ -70,6 +75,10 @@ class MasterData:
     def wallet_limits(self) -> dict[str, Decimal]:
         return {**dict(self._setting_rows("wallet_limits")), **self.bank.wallet_limits}
 
+    def carried(self, name: str) -> tuple[str, ...]:
+        """The user's own columns of an input, which the reports show last."""
+        return self.inputs.layout(name).carried
+
     def rejected_loans(self) -> DataFrame:
         """The loan rows of transactions that have several categories."""
         disputed = self.loan_categories.where("loan_conflict").select("txn_id")

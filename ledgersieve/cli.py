@@ -127,7 +127,7 @@ class Commands:
     def _inputs(self) -> Inputs:
         paths = tables_in(self.spark, self.options.tables) if self.options.tables else {}
         paths.update({name: path for name in _INPUTS if (path := getattr(self.options, name))})
-        return Inputs(self.spark, paths, self._config.headers)
+        return Inputs(self.spark, paths, self._config.headers, self._config.carried)
 
     @property
     def _master(self) -> MasterData:

@@ -25,10 +25,11 @@ class Configuration:
     bank: Bank = Bank()
     rules: tuple[Rule, ...] = ALL_RULES
     headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    carried: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
     def from_toml(cls, text: str) -> Configuration:
-        """Read the tables ``bank``, ``rules.<name>`` and ``headers.<input>``; all are optional.
+        """Read any of ``bank``, ``rules.<name>``, ``headers.<input>`` and ``carried.<input>``.
 
         A length of time is written like ``{ minutes = 10 }``, and ``enabled = false`` drops a rule.
 
@@ -37,7 +38,7 @@ class Configuration:
                 mistake cannot leave a threshold at its default unnoticed.
         """
         given = tomllib.loads(text, parse_float=Decimal)
-        _reject_unknown("section", given, ["bank", "rules", "headers"])
+        _reject_unknown("section", given, ["bank", "rules", "headers", "carried"])
         by_rule = given.get("rules", {})
         _reject_unknown("rule", by_rule, [rule.name for rule in ALL_RULES])
         rules = []
@@ -45,7 +46,8 @@ class Configuration:
             changes = dict(by_rule.get(rule.name, {}))
             if _like(True, changes.pop("enabled", True), "enabled"):
                 rules.append(_changed(rule, changes))
-        return cls(_changed(Bank(), given.get("bank", {})), tuple(rules), given.get("headers", {}))
+        bank = _changed(Bank(), given.get("bank", {}))
+        return cls(bank, tuple(rules), given.get("headers", {}), given.get("carried", {}))
 
 
 def _changed(defaults: Settings, changes: Mapping[str, Any]) -> Settings:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgersieve.functions.times import Frame
 from ledgersieve.network.payments import PAYMENT_COLUMNS
 from ledgersieve.operators.ordered import frame_extremes, soon_after
-from ledgersieve.operators.staging import GrowingStage
+from ledgersieve.operators.staging import GrowingStage, stage_counted
 
 
 def trace_loans(
@@ -38,9 +38,8 @@ def trace_loans(
         if hops > 1:
             waiting = waiting.join(reached.rows, "entry_id", "anti")
         fed = frame_extremes(waiting, arrivals, ["account_id"], Frame.before(max_wait), at_most)
-        found, size = reached.add(
-            fed.selectExpr(*PAYMENT_COLUMNS, f"{hops} AS hops", "lowest AS loan_entry_id")
-        )
+        traced = fed.selectExpr(*PAYMENT_COLUMNS, f"{hops} AS hops", "lowest AS loan_entry_id")
+        found, size = stage_counted(traced, into=reached)
         if not size:
             return reached.rows
         arrivals = found.select("receiver_account", "ts", "loan_entry_id").toDF(*arrivals.columns)

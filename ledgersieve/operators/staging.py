@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersieve.functions.literals import named
 from ledgersieve.operators.concurrency import together
@@ -32,20 +33,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{files.application_folder(spark, root)}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a stored table."""
-    return _store(rows, scratch_folder(rows.sparkSession))
+def stage(rows: DataFrame, into: GrowingStage | None = None) -> DataFrame:
+    """Compute the rows now and return them as a stored table, or as a new part of one."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark) if into is None else into.new_part(rows.schema)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def stage_measured(
+    rows: DataFrame, into: GrowingStage | None = None, /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Stage the rows and take whole-table aggregates of them in the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *map(F.expr, named(**measures))))
+    staged = stage(rows.observe(observation, *map(F.expr, named(**measures))), into)
     return staged, observation.get
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    staged, measured = stage_measured(rows, row_count="count(1)")
+def stage_counted(rows: DataFrame, into: GrowingStage | None = None) -> tuple[DataFrame, int]:
+    staged, measured = stage_measured(rows, into, row_count="count(1)")
     return staged, measured["row_count"]
 
 
@@ -58,7 +64,7 @@ def stage_together(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]
     table = GrowingStage(spark)
 
     def add(build: Callable[[], DataFrame]) -> None:
-        table.add(build())
+        stage(build(), table)
 
     together(spark, (partial(add, build) for build in parts))
     return table.rows
@@ -72,20 +78,11 @@ class GrowingStage:
         self._folder = scratch_folder(spark)
         self._schema = None
 
-    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Stage a part, and return it as stored with its number of rows."""
-        observation = Observation()
-        counted = rows.observe(observation, F.expr("count(1) AS row_count"))
-        part = _store(counted, f"{self._folder}/{uuid.uuid4().hex}")
-        self._schema = counted.schema
-        return part, observation.get["row_count"]
+    def new_part(self, schema: StructType) -> str:
+        self._schema = schema
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     @property
     def rows(self) -> DataFrame:
         """All parts so far, as one scan."""
         return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

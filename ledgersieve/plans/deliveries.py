@@ -18,9 +18,6 @@ from ledgersieve.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
-# Notes are stored raw, for later reversals to search, and are cleaned and parsed on reading.
-_FIXED_COLUMNS = [column for column in CLEAN_COLUMNS if column not in ("status", *PARTY_FIELDS)]
-
 
 class MergedLedger:
     """After each merge the table equals the cleaned form of all rows delivered so far.
@@ -57,7 +54,7 @@ class MergedLedger:
         )
         judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
         changes = judged.where("NOT status <=> new_status").selectExpr(
-            *_FIXED_COLUMNS,
+            *_fixed_columns(books),
             "delivery",
             *named(status="new_status", first_status="coalesce(first_status, new_status)"),
         )
@@ -68,7 +65,7 @@ class MergedLedger:
         stored = self._entries.read()
         if stored is None:
             raise FileNotFoundError("No delivery has been merged yet")
-        columns = {column: column for column in (*CLEAN_COLUMNS, "delivery", "first_status")}
+        columns = {column: column for column in (*CLEAN_COLUMNS, *stored.columns)}
         columns.update(parties(split_fields(PLAIN_NOTES)), notes=PLAIN_NOTES)
         return stored.selectExpr(*named(**columns))
 
@@ -79,8 +76,14 @@ class MergedLedger:
         return [self._entries.current(self._reversals.affected_by(delivery, stored))]
 
 
+def _fixed_columns(books: Books) -> list[str]:
+    """What never changes. Notes stay raw for later reversals to search; readers parse them."""
+    columns = (*CLEAN_COLUMNS, *books.master.carried("ledger"))
+    return [column for column in columns if column not in ("status", *PARTY_FIELDS)]
+
+
 def _delivered(delivery: int, books: Books) -> DataFrame:
     """A delivery's kept entries, still without a status."""
-    entries = books.categorized(books.kept()).selectExpr(*_FIXED_COLUMNS).distinct()
+    entries = books.categorized(books.kept()).selectExpr(*_fixed_columns(books)).distinct()
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)

@@ -15,9 +15,10 @@ from ledgersieve.sources.workbooks import read_workbooks
 def load(books: Books, output: OutputFolder) -> DataFrame:
     """Store ``transactions``, ``accounts`` and the rows in ``quarantine``; return the first."""
     master = books.master
+    transactions = books.entries([*TRANSACTION_COLUMNS, *master.carried("ledger")])
     tables = {
         # Sorted files let readers skip the days they do not need.
-        "transactions": books.entries(TRANSACTION_COLUMNS).sortWithinPartitions("txn_date"),
+        "transactions": transactions.sortWithinPartitions("txn_date"),
         "accounts": master.accounts,
         "quarantine/ledger": master.inputs["ledger"].where("entry_id IS NULL"),
         "quarantine/loans": master.rejected_loans(),

@@ -18,6 +18,7 @@ from ledgersieve.reports.scoring import Flags, Weights, risk_level
 from ledgersieve.rules import ALL_RULES, AccountRule, EntryRule, Rule, Scope, SingleEntryRule
 from ledgersieve.rules.single_entry import single_entry_hits
 from ledgersieve.settings import DEFAULT_PERIOD, Period
+from ledgersieve.sources.layouts import CATALOGUE
 
 SUMMARY_SCHEMA = (
     "flag_name string, weight double, description string,"
@@ -53,7 +54,8 @@ class Screening:
         self.rules = tuple(rules)
         self.flags = Flags(tuple(rule.flag for rule in rules))
         self.entry_flags = [rule.flag for rule in rules if isinstance(rule, EntryRule)]
-        self.scope = Scope(books, period, [*keep, *(name for rule in rules for name in rule.reads)])
+        read = [column for rule in rules for column in rule.reads]
+        self.scope = Scope(books, period, [*keep, *read, *books.master.carried("ledger")])
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> Screening:
@@ -103,14 +105,14 @@ class Screening:
 
     def risk_report(self) -> DataFrame:
         """The flag matrix with each account's score and level."""
-        scored = self.scored(self.accounts)
-        return scored.selectExpr(*self._matrix_columns(), "risk_score", "risk_level")
+        scored, carried = self.scored(self.accounts), self.books.master.carried("signups")
+        return scored.selectExpr(*self._matrix_columns(), "risk_score", "risk_level", *carried)
 
     def screened_entries(self) -> DataFrame:
         """Every entry with its flags, score and level. ``REPORTED_COLUMNS`` must have been kept."""
         flags = named(**{flag: f"{self.flags.value(flag)} = 1" for flag in self.entry_flags})
-        scored = self.scored(self.entries)
-        return scored.selectExpr(*REPORTED_COLUMNS, *flags, "risk_score", "risk_level")
+        scored, carried = self.scored(self.entries), self.books.master.carried("ledger")
+        return scored.selectExpr(*REPORTED_COLUMNS, *flags, "risk_score", "risk_level", *carried)
 
     def accounts_per_flag(self) -> DataFrame:
         """One row per rule with the number of known accounts that it flagged."""
@@ -127,10 +129,11 @@ class Screening:
         totals = self.accounts_per_flag().join(self.entries_per_flag(), "flag_name", "left")
         nothing = f"if({one_of('flag_name', self.entry_flags)}, 0, NULL)"
         return self.catalogue.join(totals, "flag_name", "left").selectExpr(
-            *self.catalogue.columns,
+            *CATALOGUE.types,
             "users_flagged",
             f"coalesce(txn_count, {nothing}) AS txn_count",
             f"coalesce(txn_value, {nothing}) AS txn_value",
+            *self.books.master.carried("catalogue"),
         )
 
     @once

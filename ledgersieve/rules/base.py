@@ -6,6 +6,7 @@ raises and which cleaned columns it reads, so that a screening prepares no more
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -117,7 +118,7 @@ class Rule(ABC):
     def sql(self, template: str, **more: object) -> str:
         """Fill a template's ``{placeholders}`` with the rule's thresholds as SQL literals."""
         values = {**asdict(self), **more}
-        return template.format(**{name: literal(value) for name, value in values.items()})
+        return re.sub(r"\{(\w+)\}", lambda placeholder: literal(values[placeholder[1]]), template)
 
 
 @dataclass(frozen=True)

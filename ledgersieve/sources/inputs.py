@@ -39,6 +39,8 @@ class Inputs:
         tables: For each input a DataFrame, or the path of a file or a folder tree of Parquet,
             CSV or ``.xlsx`` exports.
         headers: For each input, further export headers and the columns they stand for.
+        carried: For the ledger, signups and catalogue, the headers of further columns to show in
+            the reports, and the names to give them.
     """
 
     def __init__(
@@ -46,12 +48,14 @@ class Inputs:
         spark: SparkSession,
         tables: Mapping[str, str | DataFrame],
         headers: Mapping[str, Mapping[str, str]] | None = None,
+        carried: Mapping[str, Mapping[str, str]] | None = None,
     ):
         self.spark = spark
         self._sources = dict(tables)
         self._headers = headers or {}
+        self._carried = carried or {}
         self._opened: dict[str, DataFrame] = {}
-        unknown = sorted({*self._sources, *self._headers} - set(LAYOUTS))
+        unknown = sorted({*self._sources, *self._headers, *self._carried} - set(LAYOUTS))
         if unknown:
             raise InputError(f"Unknown inputs: {', '.join(unknown)}")
 
@@ -74,7 +78,8 @@ class Inputs:
         return self._opened[name]
 
     def layout(self, name: str) -> Layout:
-        return LAYOUTS[name].with_headers(self._headers.get(name, {}))
+        layout = LAYOUTS[name].with_headers(self._headers.get(name, {}))
+        return layout.carrying(self._carried.get(name, {}))
 
     def path(self, name: str) -> str:
         source = self._source(name)
@@ -117,7 +122,8 @@ def conform(table: DataFrame, layout: Layout) -> DataFrame:
     columns = {}
     for column, declared in layout.types.items():
         found, wanted = (kind.partition("(")[0] for kind in (stored.get(column, "void"), declared))
-        if found not in (wanted, "void", *_CONVERTIBLE.get(wanted, ())):
+        is_usable = found in (wanted, "void", *_CONVERTIBLE.get(wanted, ()))
+        if not is_usable and column not in layout.carried:
             raise InputError(f"{layout.name}.{column} must be {declared} but is {stored[column]}")
         columns[column] = f"CAST({column if column in stored else 'NULL'} AS {declared})"
     return table.selectExpr(*named(**columns))

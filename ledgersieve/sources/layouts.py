@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -19,12 +20,14 @@ class Layout:
         types: Spark type by column.
         optional: Columns that are null if the input lacks them.
         headers: Column by export header. A column's own name is always accepted too.
+        carried: The user's own text columns, which no rule reads but reports show.
     """
 
     name: str
     types: Mapping[str, str]
     optional: tuple[str, ...] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
+    carried: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -40,6 +43,16 @@ class Layout:
             raise InputError(f"{self.name} has no column {', '.join(unknown)}")
         return replace(self, headers={**self.headers, **headers})
 
+    def carrying(self, headers: Mapping[str, str]) -> Layout:
+        """The layout with further text columns, given by their headers."""
+        carried = tuple(dict.fromkeys(headers.values()))
+        for column in carried:
+            if column in self.types or not re.fullmatch(r"[a-z][a-z0-9_]*", column):
+                raise InputError(f"{column!r} is no usable name for a new column of {self.name}")
+        types = {**self.types, **dict.fromkeys(carried, "string")}
+        wider = replace(self, types=types, optional=self.optional + carried, carried=carried)
+        return wider.with_headers(headers)
+
     def without(self, column: str) -> Layout:
         return replace(self, types={c: kind for c, kind in self.types.items() if c != column})
 
