@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning.entries import describe, kept_rows, reversal_entries, with_parties
 from ledgersieve.cleaning.master_data import ACCOUNT_FIELDS, MasterData
 from ledgersieve.cleaning.reversals import STATUS, Reversals
-from ledgersieve.functions.literals import first_case, literal, named, one_of
+from ledgersieve.functions.literals import literal, named, one_of
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import once, together
 from ledgersieve.operators.relational import extend, idles_cores, lookup, spread, summarize
@@ -53,6 +54,9 @@ _NEEDS_STATUS = {"status", "is_out", "is_in"}
 _NEEDS_CATEGORY = {"category", *ENTRY_KINDS}
 _NEEDS_PARTIES = {*PARTY_FIELDS, *_OWN_ACCOUNT_TESTS}
 
+# One task cleans fewer rows than this in about the time that dealing them out would take.
+_ROWS_WORTH_DEALING = 150_000
+
 
 @dataclass(frozen=True)
 class Books:
@@ -62,13 +66,13 @@ class Books:
         ledger: Rows in the ledger's layout. Rows with one ``entry_id`` are copies.
         master: Accounts, loans and bank settings.
         reconcile: If false, reversals are not looked for and every entry counts as successful.
-        busy_splits: Over how many splits the rows in effect lie, if that has been measured.
+        is_bunched: Whether the rows lie in so few splits that it pays to deal them out first.
     """
 
     ledger: DataFrame
     master: MasterData
     reconcile: bool = True
-    busy_splits: float | None = None
+    is_bunched: bool = False
 
     @classmethod
     def of(cls, inputs: Inputs, bank: Bank = Bank()) -> Books:
@@ -100,20 +104,20 @@ class Books:
         columns before any narration is read.
         """
         rows = self.ledger.where(condition)
-        if idles_cores(self.spark, self._splits):
-            return replace(self, ledger=rows, busy_splits=self._splits)
-        ids, busy_splits = _locate(rows)
-        return replace(self, ledger=rows.where(ids), busy_splits=busy_splits)
+        if self._is_small:
+            return replace(self, ledger=rows)
+        ids, is_bunched = _locate(rows)
+        return replace(self, ledger=rows.where(ids), is_bunched=is_bunched)
 
     @once
     def reversals(self) -> Reversals:
         """All reversals, whenever booked: one that comes after a period still counts for it."""
         return Reversals.staged(reversal_entries(self.ledger, self.bank))
 
-    @once
+    @property
     def rows(self) -> DataFrame:
         """The ledger, ready for row-by-row work on all cores."""
-        return spread(self.ledger, "entry_id", self._splits)
+        return spread(self.ledger) if self.is_bunched else self.ledger
 
     def kept(self, period: Period | None = None) -> DataFrame:
         """The rows that are screened, described but with their copies still in."""
@@ -168,8 +172,8 @@ class Books:
         return _locate(self.ledger)[0]
 
     @once
-    def _splits(self) -> float:
-        return self.busy_splits or self.ledger.rdd.getNumPartitions()
+    def _is_small(self) -> bool:
+        return idles_cores(self.spark, self.ledger.rdd.getNumPartitions())
 
     def _preparations(self, wanted: Sequence[str], has_status: bool) -> list[Callable]:
         """Actions that compute the lookups which the columns need."""
@@ -193,9 +197,8 @@ class Books:
         if column in _OWN_ACCOUNT_TESTS:
             return one_of(_OWN_ACCOUNT_TESTS[column], self.master.own_accounts)
         if column == "txn_limit":
-            limits = self.master.wallet_limits.items()
-            cases = ((f"wallet = {literal(wallet)}", literal(limit)) for wallet, limit in limits)
-            return f"CAST({first_case(cases)} AS decimal(18,2))"
+            limits = ", ".join(map(literal, chain(*self.master.wallet_limits.items())))
+            return f"CAST(map({limits}) AS map<string, decimal(18,2)>)[wallet]"
         return ENTRY_KINDS.get(column, column)
 
 
@@ -218,8 +221,8 @@ class CleanedBooks(Books):
         return self._with_account_fields(self.kept(period), columns).selectExpr(*named(**outputs))
 
 
-def _locate(rows: DataFrame) -> tuple[str, float]:
-    """The rows' range of ids as a condition, and over how many splits they in effect lie.
+def _locate(rows: DataFrame) -> tuple[str, bool]:
+    """The rows' range of ids as a condition, and whether they are bunched in few splits.
 
     Ids grow over time, so the condition lets Parquet skip most rows of other times.
     """
@@ -230,9 +233,10 @@ def _locate(rows: DataFrame) -> tuple[str, float]:
         highest="max(entry_id)",
         size="count(1)",
     )
-    whole = splits.selectExpr("min(lowest)", "max(highest)", "coalesce(sum(size) / max(size), 1)")
-    lowest, highest, busy_splits = whole.first()
-    return f"entry_id BETWEEN {literal(lowest)} AND {literal(highest)}", busy_splits
+    whole = splits.selectExpr("min(lowest)", "max(highest)", "sum(size)", "coalesce(max(size), 0)")
+    lowest, highest, size, largest = whole.first()
+    is_bunched = largest > _ROWS_WORTH_DEALING and idles_cores(rows.sparkSession, size / largest)
+    return f"entry_id BETWEEN {literal(lowest)} AND {literal(highest)}", is_bunched
 
 
 def _any_of(columns: Iterable[str], names: Iterable[str]) -> bool:

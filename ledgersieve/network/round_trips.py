@@ -4,13 +4,18 @@ An unfinished trip has a head, the last transfer so far on the way out, and a ta
 the way back. It grows at whichever end has fewer transfers to choose from, so a trip through a hub
 is closed from its quiet side instead of trying everything that the hub pays. The choices are
 looked up by account, band of amount and stretch of time.
+
+Where two or three accounts pass money around all the time, every start has thousands of choices in
+its week but returns within moments. Such short trips are settled first, under deadlines that
+begin small and rise, and only the starts still open go into the full search.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +26,11 @@ from ledgersieve.functions.times import TICK, cell_of
 from ledgersieve.operators.relational import extend, lookup, summarize, union
 from ledgersieve.operators.staging import stage, stage_counted
 
+# From this many transfers within the deadline on, a sender and receiver count as a busy pair.
+_BUSY_PAIR = 300
+# The deadline then shrinks by this factor until no pair has more than as many transfers in it.
+_SHRINK_FACTOR = 10
+
 
 @dataclass(frozen=True)
 class RoundTrips:
@@ -37,7 +47,30 @@ class RoundTrips:
     def find(self, transfers: DataFrame) -> DataFrame:
         """The transfers that start a trip, with the fewest ``hops`` and its earliest return."""
         transfers = _with_choices(stage(transfers))
-        steps, unfinished = self._steps(transfers), self._starts(transfers)
+        starts, found = transfers, []
+        for hops, deadline in product((2, 3), self._rising_deadlines(transfers)):
+            short = replace(self, within=deadline, max_hops=min(hops, self.max_hops))
+            found.append(stage(short._search(starts, transfers)))
+            starts = stage(starts.join(found[-1], "entry_id", "anti"))
+        return union([*found, self._search(starts, transfers)])
+
+    def _rising_deadlines(self, transfers: DataFrame) -> list[timedelta]:
+        """The deadlines to try for short trips, up to ``within``; none if no pair is busy."""
+
+        def most_within(deadline: timedelta) -> int:
+            timed = extend(transfers, stretch=cell_of("ts", deadline))
+            pairs = timed.groupBy("account_id", "receiver_account", "stretch").count()
+            return pairs.selectExpr("coalesce(max(count), 0)").first()[0]
+
+        if most_within(self.within) < _BUSY_PAIR:
+            return []
+        deadlines = [self.within / _SHRINK_FACTOR, self.within]
+        while deadlines[0] > _SHRINK_FACTOR * TICK and most_within(deadlines[0]) > _SHRINK_FACTOR:
+            deadlines.insert(0, deadlines[0] / _SHRINK_FACTOR)
+        return deadlines
+
+    def _search(self, starts: DataFrame, transfers: DataFrame) -> DataFrame:
+        steps, unfinished = self._steps(transfers), self._starts(starts)
         fits = f"coalesce(tail.amount >= {literal(self.min_ratio)} * head.amount, true)"
         finished = []
         for hops in range(2, self.max_hops + 1):
@@ -88,7 +121,11 @@ class RoundTrips:
         first, last = cell_of("head.ts", self.within), cell_of("tail.ts", self.within)
         probes = extend(wanted, stretch=f"explode(sequence({first}, {last}))")
         probes = extend(probes, band=f"explode({bands_between('low', 'high', self.min_ratio)})")
-        fitting = probes.join(steps, ["forward", "at_account", "band", "stretch"]).where(
+        keys = ["forward", "at_account", "band", "stretch"]
+        if hops_left == 1:
+            probes = extend(probes, other_end="if(forward, tail.account, head.account)")
+            steps, keys = extend(steps, other_end="step.account"), [*keys, "other_end"]
+        fitting = probes.join(steps, keys).where(
             "step.ts > head.ts AND step.ts < tail.ts AND step.amount BETWEEN low AND high"
             f" AND (forward OR coalesce(step.amount * {ratio} <= tail.amount, true))"
         )

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from ledgersieve import session
 from ledgersieve.functions.literals import named
 
-_SPLITS_THAT_FIT_A_TASK = 4
-
 
 def extend(rows: DataFrame, **columns: str) -> DataFrame:
     """Add columns. Each expression may use the ones before it."""
@@ -76,17 +74,9 @@ def idles_cores(spark: SparkSession, tasks: float) -> bool:
     return 2 * tasks <= spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, key: str, splits: float | None = None) -> DataFrame:
-    """Share out a scan that has too few splits to keep the cores busy; leave any other alone.
-
-    Going by the key saves a later shuffle, but is safe only if one task could take all the rows.
-    """
-    spark = rows.sparkSession
-    splits = splits or rows.rdd.getNumPartitions()
-    if not idles_cores(spark, splits):
-        return rows
-    keys = [key] if splits <= _SPLITS_THAT_FIT_A_TASK else []
-    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out evenly over the cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def collect_bounded(rows: DataFrame, at_most: int, what: str) -> list[Row]:

@@ -10,6 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,8 @@ from ledgersieve.functions.literals import named
 from ledgersieve.operators.concurrency import together
 from ledgersieve.sources import files
 
+_OBSERVATION_WAIT_SECONDS = 30
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path that every executor can reach. It is removed when the application ends."""
@@ -47,7 +51,13 @@ def stage_measured(
     """Stage the rows and take whole-table aggregates of them in the same pass."""
     observation = Observation()
     staged = stage(rows.observe(observation, *map(F.expr, named(**measures))), into)
-    return staged, observation.get
+    # Observations arrive as listener events, which a very busy application may drop.
+    observed = SimpleQueue()
+    Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+    try:
+        return staged, observed.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return staged, staged.selectExpr(*named(**measures)).first().asDict()
 
 
 def stage_counted(rows: DataFrame, into: GrowingStage | None = None) -> tuple[DataFrame, int]:

@@ -10,9 +10,9 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark.sparkContext, path)
-    return system.exists(location)
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    system, location = _locate(spark.sparkContext, folder)
+    return system.exists(location) and system.listFiles(location, True).hasNext()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -129,12 +129,23 @@ def conform(table: DataFrame, layout: Layout) -> DataFrame:
     return table.selectExpr(*named(**columns))
 
 
+def parquet_pattern(path: str) -> str:
+    """Which files below a path are Parquet: all of them if the path itself is named so."""
+    return "*" if _is_parquet_table(path) else "*.parquet"
+
+
+def _is_parquet_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _formats(spark: SparkSession, path: str) -> list[str]:
     """The export formats that occur in a file or folder tree."""
     if files.is_file(spark, path):
         return re.findall(_FORMAT_IN_NAME, path.rpartition("/")[2])[:1]
-    if not files.exists(spark, path):
+    if not files.holds_files(spark, path):
         return []
+    if _is_parquet_table(path):
+        return ["parquet"]
     listing = spark.read.load(files.verbatim(path), "binaryFile", recursiveFileLookup=True)
     names = listing.selectExpr(f"regexp_extract(_metadata.file_name, {literal(_FORMAT_IN_NAME)})")
     return sorted(name for (name,) in names.distinct().collect() if name)
@@ -142,7 +153,7 @@ def _formats(spark: SparkSession, path: str) -> list[str]:
 
 def _read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     options = {
-        "pathGlobFilter": "*.parquet",
+        "pathGlobFilter": parquet_pattern(path),
         "recursiveFileLookup": not files.matching(spark, path, "*=*"),
     }
     table = spark.read.parquet(files.verbatim(path), **options)

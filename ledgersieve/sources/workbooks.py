@@ -10,7 +10,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.literals import named
-from ledgersieve.operators.relational import spread
 from ledgersieve.operators.staging import stage_measured
 from ledgersieve.sources import files, xlsx
 from ledgersieve.sources.layouts import Layout
@@ -57,9 +56,12 @@ def read_workbooks(contents: DataFrame, layout: Layout) -> Workbooks:
         FileNotFoundError: If there is no such file.
     """
     candidates = contents.where("contains(substring_index(file_path, '/', -1), '.xls')")
+    # Unpacking a file costs far more than moving it, so the files are always dealt out evenly.
+    cores = contents.sparkSession.sparkContext.defaultParallelism
+    candidates = candidates.repartition(max(cores, candidates.rdd.getNumPartitions()), "file_path")
     cells = {column: f"cells[{position}]" for position, column in enumerate(layout.types)}
     unpacked, seen = stage_measured(
-        _unpack(spread(candidates, "file_path"), layout),
+        _unpack(candidates, layout),
         _files="count_if(sheet_row IS NULL)",
         **{column: f"count({cell})" for column, cell in cells.items()},
     )

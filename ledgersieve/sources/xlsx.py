@@ -8,6 +8,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -33,6 +35,8 @@ class FirstSheet:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_part = list(self._related("", "officeDocument").values())[0]
         book = ElementTree.fromstring(self._archive.read(book_part))
+        # The namespace differs between the format's transitional and strict variants.
+        self._prefix = book.tag.removesuffix("workbook")
 
         sheets = self._related(book_part, "worksheet")
         tabs = [
@@ -43,7 +47,7 @@ class FirstSheet:
         ]
         self._part = sheets[tabs[0]]
         self._shared = [
-            _rich_text(item)
+            self._rich_text(item)
             for part in self._related(book_part, "sharedStrings").values()
             for item in self._elements(part, "si")
         ]
@@ -59,7 +63,7 @@ class FirstSheet:
             number = int(row.get("r", number + 1))
             cells, column = {}, 0
             for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
                 if text := self._text(cell):
                     cells[column] = text
             if cells:
@@ -68,14 +72,21 @@ class FirstSheet:
     def _text(self, cell: Element) -> str:
         kind = cell.get("t")
         if kind == "inlineStr":
-            return "".join(_rich_text(child) for child in cell if child.tag.endswith("}is"))
-        value = "".join(child.text or "" for child in cell if child.tag.endswith("}v"))
+            return "".join(map(self._rich_text, cell.findall(self._prefix + "is")))
+        value = cell.findtext(self._prefix + "v", "")
         if value and kind == "s":
             return self._shared[int(value)]
         if value and kind == "b":
             return "TRUE" if value == "1" else "FALSE"
         return value.replace("T", " ").rstrip("Z") if kind == "d" else value
 
+    def _rich_text(self, item: Element) -> str:
+        """Plain text or its formatted runs joined, without phonetic guides."""
+        text = item.findtext(self._prefix + "t", "")
+        for run in item.findall(self._prefix + "r"):
+            text += run.findtext(self._prefix + "t", "")
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+
     def _related(self, part: str, relation: str) -> dict[str, str]:
         """The parts to which a part has the given relation, by relationship id."""
         folder, name = posixpath.split(part)
@@ -89,23 +100,17 @@ class FirstSheet:
 
     def _elements(self, part: str, tag: str) -> Iterator[Element]:
         """Stream the elements with a tag, dropping the content of each after use."""
-        ending = "}" + tag
+        wanted = self._prefix + tag
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(ending):
+                if element.tag == wanted:
                     yield element
                     element.clear()
 
 
-def _rich_text(item: Element) -> str:
-    """Plain text or its formatted runs joined, without phonetic guides."""
-    runs = [item, *(child for child in item if child.tag.endswith("}r"))]
-    text = "".join(piece.text or "" for run in runs for piece in run if piece.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
-
-
-def _column_number(address: str) -> int:
+@lru_cache(maxsize=1_000)
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

@@ -15,6 +15,7 @@ from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.sources import files
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
+from ledgersieve.sources.inputs import parquet_pattern
 from ledgersieve.sources.outputs import OutputFolder
 
 # A backlog is worked off in micro-batches of about this size.
@@ -73,8 +74,9 @@ class StreamJob(ABC):
 
     def _arrivals(self, files_per_batch: int | None) -> DataFrame:
         inputs = self.master.inputs
-        path = files.verbatim(inputs.path(self.source))
-        if files.is_file(self.spark, inputs.path(self.source)):
+        inbox = inputs.path(self.source)
+        path = files.verbatim(inbox)
+        if files.is_file(self.spark, inbox):
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             folder, slash, name = path.rpartition("/")
             path = folder + slash + "{" + name + "}"
@@ -83,7 +85,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-        return reader.parquet(path, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+        return reader.parquet(path, pathGlobFilter=parquet_pattern(inbox), recursiveFileLookup=True)
 
 
 class LedgerJob(StreamJob):

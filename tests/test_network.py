@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 from ledgersieve.network import queries
@@ -54,7 +55,7 @@ def test_cases_recover_groups_that_single_transfers_chain_into_one_ring(spark, t
     assert {(r.ring_id, r.case_size, r.case_value) for r in members} == {("G0-0", 7, 21 * MILLION)}
 
 
-def test_chains_in_a_tangle_around_a_hub(spark, tmp_path):
+def test_chains_in_a_tangle_around_a_hub(spark, tmp_path, monkeypatch):
     chance = random.Random(3)
     accounts = [f"A{n}" for n in range(25)]
     amounts = [MILLION, 950_000, 900_000, "899999.99", 810_000, 729_000, 656_100, 590_490]
@@ -80,6 +81,9 @@ def test_chains_in_a_tangle_around_a_hub(spark, tmp_path):
     assert_same(queries.round_trip_transfers(spark, tangle.folder), tangle["round_trip_transfers"])
     assert_same(queries.loan_fund_tracing(spark, tangle.folder), tangle["loan_fund_tracing"])
 
+    monkeypatch.setattr("ledgersieve.network.round_trips._BUSY_PAIR", 1)
+    assert_same(queries.round_trip_transfers(spark, tangle.folder), tangle["round_trip_transfers"])
+
 
 def test_trips_through_a_hub_are_found_without_pairing_its_transfers(spark):
     """Each of 50,000 accounts pays the hub and is paid back: 2.5 billion pairs if joined there."""
@@ -91,3 +95,23 @@ def test_trips_through_a_hub_are_found_without_pairing_its_transfers(spark):
         "if(id % 2 = 0, 'hub', string(id div 2)) AS receiver_account",
     )
     assert RoundTrips().find(transfers).groupBy("hops").count().collect() == [(2, 50_000)]
+
+
+def test_trips_in_busy_circles_are_found_without_pairing_their_transfers(spark):
+    """Money circles every second between two accounts, and among three others."""
+
+    def circle(name, size):
+        return spark.range(60_000).selectExpr(
+            f"id * 10 + {size} AS entry_id",
+            f"'{name}' || id % {size} AS account_id",
+            "TIMESTAMP_NTZ '2025-11-10' + id * INTERVAL 1 SECOND AS ts",
+            "CAST(500000 AS decimal(18,2)) AS amount",
+            f"'{name}' || (id + 1) % {size} AS receiver_account",
+        )
+
+    found = RoundTrips(max_hops=4).find(circle("pair", 2).union(circle("trio", 3)))
+    outcomes = found.selectExpr("hops", "returned_at - ts AS took").groupBy("hops", "took").count()
+    assert sorted(outcomes.collect()) == [
+        (2, timedelta(seconds=1), 59_999),
+        (3, timedelta(seconds=2), 59_998),
+    ]

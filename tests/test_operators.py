@@ -1,6 +1,7 @@
 """The general operators against brute force, on both their plain and their split paths."""
 
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -16,7 +17,7 @@ from ledgersieve.operators.concurrency import once, together
 from ledgersieve.operators.ordered import BOOKING_ORDER, OrderedGroups, frame_extremes
 from ledgersieve.operators.partners import with_larger_partner, with_smaller_partner
 from ledgersieve.operators.relational import collect_bounded, lookup, rows_of_groups
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.staging import stage, stage_measured
 from ledgersieve.operators.substrings import TokenSearch
 from tests.rows import TICK, configured
 
@@ -187,6 +188,12 @@ def test_staging_uses_the_shared_checkpoint_folder(spark):
     assert staged.count() == 3
 
 
+def test_measures_are_taken_again_if_their_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: time.sleep(5)))
+    monkeypatch.setattr("ledgersieve.operators.staging._OBSERVATION_WAIT_SECONDS", 0.1)
+    assert stage_measured(spark.range(4), total="sum(id)")[1] == {"total": 6}
+
+
 def test_a_settings_table_that_is_too_large_is_refused(spark):
     assert len(collect_bounded(spark.range(5), 5, "limits")) == 5
     with pytest.raises(ValueError, match="limits has more than 5 rows"):

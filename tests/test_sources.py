@@ -60,7 +60,8 @@ def test_unusable_inputs_are_refused(spark, tmp_path):
 
     put(tmp_path / "memos/memo.txt", "no export")
     put(tmp_path / "narrow/loans.csv", "txn_id\n1\n")
-    for path in ("memos", "missing"):
+    (tmp_path / "empty.parquet").mkdir()
+    for path in ("memos", "missing", "empty.parquet"):
         with pytest.raises(FileNotFoundError):
             opening(str(tmp_path / path))
     with pytest.raises(FileNotFoundError):
