@@ -60,7 +60,7 @@ class MasterData:
     @once
     def accounts(self) -> DataFrame:
         signups, account_info = self.inputs["signups"], self.inputs["account_info"]
-        return stage(settle_accounts(signups, account_info, self.carried("signups")))
+        return stage(settle_accounts(signups, account_info, self.carried("signups")), lasting=True)
 
     @once
     def loan_categories(self) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from queue import Empty, SimpleQueue
 from threading import Thread
@@ -23,6 +24,8 @@ from ledgersieve.operators.concurrency import together
 from ledgersieve.sources import files
 
 _OBSERVATION_WAIT_SECONDS = 30
+# A local property, so that concurrent jobs of the same block inherit it.
+_SHORT_LIVED_FOLDER = "ledgersieve.shortLivedFolder"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -37,10 +40,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{files.application_folder(spark, root)}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, into: GrowingStage | None = None) -> DataFrame:
-    """Compute the rows now and return them as a stored table, or as a new part of one."""
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged in this block when it ends, as a job that never stops must."""
+    folder = scratch_folder(spark)
+    spark.sparkContext.setLocalProperty(_SHORT_LIVED_FOLDER, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SHORT_LIVED_FOLDER, None)
+        files.remove_scratch(spark, folder)
+
+
+def stage(rows: DataFrame, into: GrowingStage | None = None, lasting: bool = False) -> DataFrame:
+    """Compute the rows now and return them as a stored table.
+
+    Args:
+        rows: What to store.
+        into: A table of which they become a part.
+        lasting: Whether they are to outlive an enclosing ``short_lived_stages`` block.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark) if into is None else into.new_part(rows.schema)
+    short_lived = spark.sparkContext.getLocalProperty(_SHORT_LIVED_FOLDER)
+    if into is not None:
+        path = into.new_part(rows.schema)
+    elif short_lived and not lasting:
+        path = f"{short_lived}/{uuid.uuid4().hex}"
+    else:
+        path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -9,6 +9,8 @@ from functools import lru_cache
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_OWN_FOLDER = f"ledgersieve-{uuid.uuid4().hex}"
+
 
 def holds_files(spark: SparkSession, folder: str) -> bool:
     system, location = _locate(spark.sparkContext, folder)
@@ -64,9 +66,17 @@ def application_folder(spark: SparkSession, parent: str) -> str:
     return _application_folder(spark.sparkContext, parent)
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process made below its application folder, and no other."""
+    if f"/{_OWN_FOLDER}/" not in folder:
+        raise ValueError(f"{folder} is not a scratch folder of this application")
+    system, location = _locate(spark.sparkContext, folder)
+    system.delete(location, True)
+
+
 @lru_cache(maxsize=None)
 def _application_folder(context: SparkContext, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/ledgersieve-{uuid.uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/{_OWN_FOLDER}"
     system, location = _locate(context, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)

@@ -8,7 +8,6 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -108,7 +107,6 @@ class FirstSheet:
                     element.clear()
 
 
-@lru_cache(maxsize=1_000)
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

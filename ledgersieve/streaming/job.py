@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
+from ledgersieve.operators.staging import short_lived_stages
 from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.sources import files
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
@@ -97,6 +98,7 @@ class LedgerJob(StreamJob):
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         def absorb(arrived: DataFrame, batch: int) -> None:
-            self.absorb(Books(arrived, self.master, reconcile=False), batch)
+            with short_lived_stages(self.spark):
+                self.absorb(Books(arrived, self.master, reconcile=False), batch)
 
         return {"ledger": rows.where("entry_id IS NOT NULL").writeStream.foreachBatch(absorb)}

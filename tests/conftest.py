@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,8 @@ from tests.expected import Expected
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("ledgersieve-tests")
         .config("spark.driver.memory", "6g")
@@ -23,8 +24,10 @@ def spark():
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
     )
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

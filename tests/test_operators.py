@@ -17,8 +17,9 @@ from ledgersieve.operators.concurrency import once, together
 from ledgersieve.operators.ordered import BOOKING_ORDER, OrderedGroups, frame_extremes
 from ledgersieve.operators.partners import with_larger_partner, with_smaller_partner
 from ledgersieve.operators.relational import collect_bounded, lookup, rows_of_groups
-from ledgersieve.operators.staging import stage, stage_measured
+from ledgersieve.operators.staging import short_lived_stages, stage, stage_measured
 from ledgersieve.operators.substrings import TokenSearch
+from ledgersieve.sources import files
 from tests.rows import TICK, configured
 
 SPAN = timedelta(seconds=3)
@@ -188,6 +189,17 @@ def test_staging_uses_the_shared_checkpoint_folder(spark):
     assert staged.count() == 3
 
 
+def test_short_lived_stages_are_removed_and_nothing_else(spark, tmp_path):
+    earlier = stage(spark.range(1))
+    with short_lived_stages(spark):
+        passing = together(spark, [lambda: stage(spark.range(2)).inputFiles()[0]] * 2)
+        lasting = stage(spark.range(3), lasting=True)
+    assert not any(files.is_file(spark, path) for path in passing)
+    assert (earlier.count(), lasting.count()) == (1, 3)
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        files.remove_scratch(spark, str(tmp_path))
+
+
 def test_measures_are_taken_again_if_their_observation_is_lost(spark, monkeypatch):
     monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: time.sleep(5)))
     monkeypatch.setattr("ledgersieve.operators.staging._OBSERVATION_WAIT_SECONDS", 0.1)
