@@ -19,7 +19,6 @@ from ledgersieve.configuration import Configuration
 from ledgersieve.plans import loading, runs, validation
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
-from ledgersieve.session import build_session
 from ledgersieve.settings import Period
 from ledgersieve.sources.dated_reports import FORMATS, DatedReports
 from ledgersieve.sources.inputs import Inputs, tables_in
@@ -224,4 +223,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgersieve").setLevel(logging.INFO)
-    options.run(Commands(build_session(), options))
+    options.run(Commands(SparkSession.builder.appName("ledgersieve").getOrCreate(), options))

@@ -1,4 +1,4 @@
-"""Spark sessions and the session settings that the library reads."""
+"""The session settings that the library reads or fills in."""
 
 from __future__ import annotations
 
@@ -12,16 +12,6 @@ MAX_BROADCAST_CHARS = "spark.ledgersieve.maxBroadcastChars"
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 500_000, MAX_BROADCAST_CHARS: 4_000_000}
 
 
-def build_session(app_name: str = "ledgersieve") -> SparkSession:
-    """The session for command-line jobs; the cluster's own settings come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        # A screening compiles more classes than the default cache of 100 holds.
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .getOrCreate()
-    )
-
-
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value of one of the limits above."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
