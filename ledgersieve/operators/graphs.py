@@ -7,8 +7,10 @@ than any other node. Every pass is staged, which bounds the work lost with an ex
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgersieve import session
 from ledgersieve.functions.literals import double
 from ledgersieve.operators.ordered import OrderedGroups
 from ledgersieve.operators.relational import extend, lookup, summarize
@@ -21,11 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``(a, b)``, a ``leader`` that all of its component shares.
 
     In each pass a node moves to the neighbour with the lowest hash, and on to that one's choice.
-    The hash changes with the pass, so even a path takes only a logarithmic number of passes.
+    The hash changes with the pass, so even a path takes only a logarithmic number of passes. Once
+    no more edges are left than a single group may have rows, one task finishes the contraction.
     """
+    few = session.limit(edges.sparkSession, session.MAX_GROUP_ROWS)
     edges, remaining = stage_counted(_undirected(edges.select("a", "b")).distinct())
     passes = []
-    while remaining or not passes:
+    while remaining > few:
         theirs, own = (
             f"named_struct('hash', xxhash64({node}, {len(passes)}), 'id', {node})"
             for node in ("other", "node")
@@ -34,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves = summarize(ends, ["node"], leader=f"least(min({theirs}), {own}).id")
         passes.append(stage(_followed(moves, moves)))
         edges, remaining = stage_counted(_undirected(between_leaders(edges, passes[-1])).distinct())
-    return _composed(passes)
+    return _composed([*passes, stage(_united(edges))])
 
 
 def communities(edges: DataFrame, max_size: int, max_passes: int = 8) -> DataFrame:
@@ -68,6 +72,28 @@ def between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges
 
 
+def _united(few_edges: DataFrame) -> DataFrame:
+    """Each node of a graph of bounded size with the lowest node of its component, by union-find."""
+
+    def unite(batches):
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root, ends))
+                parents[high] = low
+        if parents:
+            columns = list(parents), [root(node) for node in parents]
+            yield pa.record_batch(list(columns), schema=batch.schema)
+
+    return few_edges.coalesce(1).mapInArrow(unite, few_edges.schema).toDF("node", "leader")
+
+
 def _wishes(edges: DataFrame, groups: DataFrame, weight: float | None, max_size: int) -> DataFrame:
     """Each group that has an edge, with its ``wish``: the best neighbour, if any is worthwhile."""
     options = lookup(

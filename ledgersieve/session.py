@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A group with more rows than this is cut into slices before it is sorted.
@@ -21,3 +24,17 @@ def set_default(spark: SparkSession, name: str, value: str) -> None:
     """Give a Spark setting a value unless the cluster or the user has chosen one."""
     if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
+
+
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a Spark setting a value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
