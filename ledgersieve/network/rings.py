@@ -37,17 +37,18 @@ def rings(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     return lookup(members, described, ["leader"]).drop("leader", "sent")
 
 
-def cases(accounts: DataFrame, payments: DataFrame, max_size: int = 40) -> DataFrame:
-    """Divide the rings of two or more accounts into tightly connected cases of bounded size.
+def cases(accounts: DataFrame, payments: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Divide the rings of two or more accounts into tightly connected cases.
 
     An outside receiver becomes a member of each ring in which at least two accounts pay it. One
-    row per ring and member, with the case's id, its size and the value paid within it.
+    row per ring and member, with the case's id, its size and the value paid within it. No case has
+    a greatest size, but a higher ``resolution`` gives smaller ones.
     """
     flows = stage(summarize(payments, _FLOW, amount=total(), times="count(1)"))
     in_rings = rings(accounts, internal(flows, accounts)).where("ring_size > 1")
     ring_ids = in_rings.select("account_id", "ring_id")
     ties = stage(_ties(accounts, flows, ring_ids))
-    leaders = stage(communities(ties, max_size))
+    leaders = stage(communities(ties, resolution))
 
     inside = between_leaders(ties, leaders).where("a = b").selectExpr("a AS leader", "amount")
     described = summarize(

@@ -41,27 +41,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _composed([*passes, stage(_united(edges))])
 
 
-def communities(edges: DataFrame, max_size: int, max_passes: int = 8) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """For each ``node`` of the edges ``(a, b, weight)``, a ``leader`` that its community shares.
 
     This is greedy agglomeration by modularity. Every group names the neighbour that it would gain
-    most from joining. Of two that name each other the stronger stays in place and takes in all
-    that name it, best first, up to ``max_size`` nodes. Communities are thus connected and bounded.
+    most from joining. Of two that name each other the stronger stays in place and takes in those
+    that name it, best first, while that still gains. Passes go on until no two groups would gain
+    from joining. A higher ``resolution`` gives smaller communities.
     """
     edges, whole = stage_measured(_weights_added(edges), weight="sum(weight)", edges="count(1)")
+    # The weight expected between two groups by chance is this times both their strengths.
+    chance = double(resolution / (2 * (whole["weight"] or 1)))
     ends = edges.selectExpr(_BOTH_WAYS, "weight")
     passes = [summarize(ends, ["node"], leader="node", size="1L", strength="sum(weight)")]
-    for _ in range(max_passes):
+    while True:
         groups = summarize(passes[-1], ["leader"], size="sum(size)", strength="sum(strength)")
-        wishes = stage(_wishes(edges, groups, whole["weight"], max_size))
+        wishes = stage(_wishes(edges, groups, chance))
         moves, outcome = stage_measured(
-            _granted(wishes, max_size, whole["edges"]), moved="count_if(leader != node)"
+            _granted(wishes, chance, whole["edges"]), moved="count_if(leader != node)"
         )
         if not outcome["moved"]:
-            break
+            return _composed(passes)
         passes.append(moves)
         edges = stage(_weights_added(between_leaders(edges, moves)))
-    return _composed(passes)
 
 
 def between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -94,28 +96,24 @@ def _united(few_edges: DataFrame) -> DataFrame:
     return few_edges.coalesce(1).mapInArrow(unite, few_edges.schema).toDF("node", "leader")
 
 
-def _wishes(edges: DataFrame, groups: DataFrame, weight: float | None, max_size: int) -> DataFrame:
+def _wishes(edges: DataFrame, groups: DataFrame, chance: str) -> DataFrame:
     """Each group that has an edge, with its ``wish``: the best neighbour, if any is worthwhile."""
     options = lookup(
         edges.selectExpr(_BOTH_WAYS, "weight"),
         groups.toDF("other", "other_size", "other_strength"),
         ["other"],
     )
-    by_chance = f"strength * other_strength / (2 * {double(weight)})"
     gains = extend(
         lookup(options, groups.toDF("node", "size", "strength"), ["node"]),
         # Counting the gain per node puts small, tight groups before the growth of large ones.
-        gain=f"(weight - {by_chance}) / (size + other_size)",
+        gain=f"(weight - strength * other_strength * {chance}) / (size + other_size)",
         tie_break="xxhash64(least(node, other), greatest(node, other))",
     )
-    worthwhile = f"gain > 0 AND size + other_size <= {max_size}"
-    choice = "struct(gain, tie_break, other, other_size, other_strength)"
-    return summarize(
-        gains, ["node", "size", "strength"], wish=f"max(if({worthwhile}, {choice}, NULL))"
-    )
+    choice = "struct(gain, tie_break, other, other_strength, weight)"
+    return summarize(gains, ["node", "size", "strength"], wish=f"max(if(gain > 0, {choice}, NULL))")
 
 
-def _granted(wishes: DataFrame, max_size: int, at_most: int) -> DataFrame:
+def _granted(wishes: DataFrame, chance: str, at_most: int) -> DataFrame:
     """The groups, each with the ``leader`` that takes it in or else itself."""
     wishing = wishes.where("wish IS NOT NULL").select("node", "size", "strength", "wish.*")
     answers = wishing.selectExpr("node AS other", "other AS node")
@@ -124,8 +122,9 @@ def _granted(wishes: DataFrame, max_size: int, at_most: int) -> DataFrame:
     )
     guests = lookup(wishing, hosts.selectExpr("node AS other"), ["other"], "semi")
     queue = OrderedGroups.of(guests, ["other"], at_most)
-    queued = queue.running(["-gain", "node"], taken=("sum", "size")).rows
-    admitted = queued.where(f"other_size + taken <= {max_size}").select("node", "other")
+    queued = queue.running(["-gain", "node"], taken=("sum", "strength")).rows
+    still_gains = f"weight > strength * (other_strength + (taken - strength)) * {chance}"
+    admitted = queued.where(still_gains).select("node", "other")
     return wishes.join(admitted, "node", "left").selectExpr(
         "node", "coalesce(other, node) AS leader", "size", "strength"
     )
