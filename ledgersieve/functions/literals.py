@@ -32,6 +32,11 @@ def literal(value: object) -> str:
     raise TypeError(f"No SQL literal for a value of type {type(value).__name__}")
 
 
+def quoted(name: str) -> str:
+    """A column name in a form in which any character stands for itself."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def double(value: float | None) -> str:
     """The SQL double that equals a Python float bit for bit."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

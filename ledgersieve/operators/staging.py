@@ -44,11 +44,12 @@ def scratch_folder(spark: SparkSession) -> str:
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged in this block when it ends, as a job that never stops must."""
     folder = scratch_folder(spark)
+    enclosing = spark.sparkContext.getLocalProperty(_SHORT_LIVED_FOLDER)
     spark.sparkContext.setLocalProperty(_SHORT_LIVED_FOLDER, folder)
     try:
         yield
     finally:
-        spark.sparkContext.setLocalProperty(_SHORT_LIVED_FOLDER, None)
+        spark.sparkContext.setLocalProperty(_SHORT_LIVED_FOLDER, enclosing)
         files.remove_scratch(spark, folder)
 
 
@@ -61,23 +62,17 @@ def stage(rows: DataFrame, into: GrowingStage | None = None, lasting: bool = Fal
         lasting: Whether they are to outlive an enclosing ``short_lived_stages`` block.
     """
     spark = rows.sparkSession
-    short_lived = spark.sparkContext.getLocalProperty(_SHORT_LIVED_FOLDER)
-    if into is not None:
-        path = into.new_part(rows.schema)
-    elif short_lived and not lasting:
-        path = f"{short_lived}/{uuid.uuid4().hex}"
-    else:
-        path = scratch_folder(spark)
+    path = _new_path(spark, lasting) if into is None else into.new_part(rows.schema)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_measured(
-    rows: DataFrame, into: GrowingStage | None = None, /, **measures: str
+    rows: DataFrame, into: GrowingStage | None = None, /, lasting: bool = False, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Stage the rows and take whole-table aggregates of them in the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *map(F.expr, named(**measures))), into)
+    staged = stage(rows.observe(observation, *map(F.expr, named(**measures))), into, lasting)
     # Observations arrive as listener events, which a very busy application may drop.
     observed = SimpleQueue()
     Thread(target=lambda: observed.put(observation.get), daemon=True).start()
@@ -110,16 +105,27 @@ def stage_together(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]
 class GrowingStage:
     """A staged table to which parts with the same columns are added."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, lasting: bool = False):
         self._spark = spark
-        self._folder = scratch_folder(spark)
+        self._folder = _new_path(spark, lasting)
         self._schema = None
 
     def new_part(self, schema: StructType) -> str:
         self._schema = schema
         return f"{self._folder}/{uuid.uuid4().hex}"
 
+    def release(self) -> None:
+        """Remove all parts. Nothing may read them afterwards."""
+        files.remove_scratch(self._spark, self._folder)
+
     @property
     def rows(self) -> DataFrame:
         """All parts so far, as one scan."""
         return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _new_path(spark: SparkSession, lasting: bool) -> str:
+    short_lived = spark.sparkContext.getLocalProperty(_SHORT_LIVED_FOLDER)
+    if short_lived and not lasting:
+        return f"{short_lived}/{uuid.uuid4().hex}"
+    return scratch_folder(spark)

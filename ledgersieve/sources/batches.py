@@ -3,69 +3,195 @@
 A batch is one folder, and counts only once Spark has committed it. Writing it again replaces it,
 and a job that computes batch *n* reads only the batches before *n*. Replaying a batch after a
 stop therefore neither loses nor doubles anything, and earlier batches are never rewritten.
+
+Every few batches are copied into one folder, and every few of those into a larger one. A small
+index names the folders that count, so a reader opens a logarithmic number of them. The folders
+that a copy supersedes are left in place; ``superseded`` lists them for whoever tends the storage.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgersieve.operators.relational import extend, lookup, summarize
+from ledgersieve.operators.relational import extend, lookup, summarize, union
 from ledgersieve.operators.staging import stage
 from ledgersieve.sources import files
+from ledgersieve.sources.outputs import read_parquet, write_parquet
 
-_MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# How many folders of one size are compacted into one.
+_FAN_IN = 8
 
 
-class AppendedTable:
-    """A table to which each batch adds rows."""
+@dataclass
+class _Index:
+    """The folders of a table that count.
+
+    Attributes:
+        recent: The batches that were begun and are not compacted.
+        compacted: Per folder, oldest first, how often its rows were copied and its batches as
+            ranges ``[first, last]``.
+        fields: All columns that any batch has brought.
+        version: Rises with each change.
+    """
+
+    recent: list[int]
+    compacted: list[tuple[int, list[list[int]]]] = field(default_factory=list)
+    fields: list[dict] = field(default_factory=list)
+    version: int = 0
 
-    def __init__(self, spark: SparkSession, path: str):
+
+class AppendedTable:
+    """A table to which each batch adds rows.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        order: A column by which rows are sorted, so that readers can skip ranges of it.
+        partition: A column with a folder per value, so that readers need not open the others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, order: str | None = None, partition: str | None = None
+    ):
         self.spark = spark
         self.path = path
-        self._schema = None
+        self._order, self._partition = order, partition
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the committed batches, in order."""
-        marks = files.matching(self.spark, self.path, "batch=*/_SUCCESS")
-        numbers = sorted(int(re.findall(r"batch=(\d+)", mark)[-1]) for mark in marks)
-        return [number for number in numbers if before is None or number < before]
+        index = self._index()
+        ranges = (range(first, last + 1) for _, held in index.compacted for first, last in held)
+        return [number for numbers in ranges for number in numbers] + self._committed(index)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
-        rows.write.mode("overwrite").option(_MARK_COMMITS, True).parquet(self._folder(batch))
-        self._schema = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(files.verbatim(self._folder(batch)))
+        index = self._index()
+        if index.compacted and batch <= index.compacted[-1][1][-1][1]:
+            raise ValueError(f"Batch {batch} of {self.path} is compacted and cannot be replaced")
+        known = {column["name"] for column in index.fields}
+        index.fields += [column.jsonValue() for column in rows.schema if column.name not in known]
+        self._compact(index, before=batch)
+        index.recent = sorted({*index.recent, batch})
+        self._save(index)
+        write_parquet(rows, self._folder(batch), self._partition, self._order)
+        return read_parquet(self.spark, self._folder(batch), rows.schema)
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame | None:
         """The rows of the committed batches, or None if there is no such batch."""
-        folders = [files.verbatim(self._folder(batch)) for batch in self.batches(before)]
-        if not folders:
-            return None
-        reader = self.spark.read.option("basePath", self.path)
-        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
-        return rows if with_batch else rows.drop("batch")
+        index = self._index()
+        compacted = [held for _, held in index.compacted if before is None or held[0][0] < before]
+        rows = self._rows(index, compacted, self._committed(index, before))
+        if compacted and before is not None:
+            rows = rows.where(f"batch < {before}")
+        return rows if rows is None or with_batch else rows.drop("batch")
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows lie in a larger one too. No reader opens them again."""
+        compacted = [held for _, held in self._index().compacted]
+        if not compacted:
+            return []
+        live = tuple(self._compacted_folder(held).removeprefix(self.path) for held in compacted)
+        return [
+            folder
+            for folder in files.matching(self.spark, self.path, "{batch=*,_compacted/*}")
+            if int(re.findall(r"\d+", folder)[-1]) <= compacted[-1][-1][1]
+            and not folder.endswith(live)
+        ]
+
+    def _compact(self, index: _Index, before: int) -> None:
+        """Copy full sets of folders into one. Until the index is saved, nothing has changed."""
+        finished = self._committed(index, before)
+        if len(finished) < _FAN_IN:
+            return
+        level, absorbed = 1, []
+        while [copies for copies, _ in index.compacted[1 - _FAN_IN :]] == [level] * (_FAN_IN - 1):
+            absorbed[:0] = [held for _, held in index.compacted[1 - _FAN_IN :]]
+            del index.compacted[1 - _FAN_IN :]
+            level += 1
+        ranges = []
+        for first, last in chain(*absorbed, zip(finished, finished)):
+            if ranges and ranges[-1][1] + 1 == first:
+                first = ranges.pop()[0]
+            ranges.append([first, last])
+        rows = self._rows(index, absorbed, finished)
+        if self._order and not self._partition:
+            rows = rows.repartitionByRange(self._order)
+        write_parquet(rows, self._compacted_folder(ranges), self._partition, self._order)
+        index.compacted.append((level, ranges))
+        index.recent = [batch for batch in index.recent if batch >= before]
+
+    def _rows(self, index: _Index, compacted: list, batches: list[int]) -> DataFrame | None:
+        schema = StructType.fromJson({"fields": index.fields}).add("batch", "long")
+        parts = [
+            read_parquet(self.spark, self._compacted_folder(held), schema) for held in compacted
+        ]
+        if batches:
+            reader = self.spark.read.option("basePath", self.path)
+            folders = (files.verbatim(self._folder(batch)) for batch in batches)
+            recent = (reader.schema(schema) if index.fields else reader).parquet(*folders)
+            parts.append(recent.select(*schema.names) if index.fields else recent)
+        return union(parts) if parts else None
+
+    def _committed(self, index: _Index, before: int | None = None) -> list[int]:
+        begun = (batch for batch in index.recent if before is None or batch < before)
+        return [b for b in begun if files.is_file(self.spark, f"{self._folder(b)}/_SUCCESS")]
+
+    def _index(self) -> _Index:
+        """The later of two copies that are written in turn, so that a stop spoils at most one."""
+        copies = []
+        for turn in range(2):
+            with suppress(json.JSONDecodeError):
+                text = files.read_note(self.spark, f"{self.path}/_index/{turn}") or ""
+                copies.append(_Index(**json.loads(text)))
+        if copies:
+            return max(copies, key=lambda index: index.version)
+        folders = files.matching(self.spark, self.path, "batch=*")
+        return _Index(sorted(int(folder.rpartition("=")[2]) for folder in folders))
+
+    def _save(self, index: _Index) -> None:
+        index.version += 1
+        note = f"{self.path}/_index/{index.version % 2}"
+        files.write_note(self.spark, note, json.dumps(asdict(index)))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
+    def _compacted_folder(self, ranges: list[list[int]]) -> str:
+        return f"{self.path}/_compacted/{ranges[0][0]}-{ranges[-1][1]}"
 
-class KeyedTable:
-    """A table with one current row per key. Each batch stores only its changes."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+class KeyedTable:
+    """A table with one current row per key. Each batch stores only its changes.
+
+    All versions of a key must have the same value in the ``partition`` column, if there is one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        order: str | None = None,
+        partition: str | None = None,
+    ):
         self.key = tuple(key)
-        self._changes = AppendedTable(spark, path)
+        self.changes = AppendedTable(spark, path, order, partition)
 
     def batches(self) -> list[int]:
-        return self._changes.batches()
+        return self.changes.batches()
 
     def upsert(
         self, batch: int, rows: DataFrame, is_new: str = "false", is_deleted: str = "false"
-    ) -> None:
-        """Insert or replace rows by key.
+    ) -> DataFrame:
+        """Insert or replace rows by key, and return these changes as stored.
 
         Args:
             batch: The number of this set of changes; the highest number wins.
@@ -73,32 +199,20 @@ class KeyedTable:
             is_new: A condition for rows whose key is known to be new, which are cheaper to read.
             is_deleted: A condition for rows whose key is to be removed instead.
         """
-        self._changes.write(batch, extend(rows, _is_new=is_new, _is_deleted=is_deleted))
+        return self.changes.write(batch, extend(rows, _is_new=is_new, _is_deleted=is_deleted))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or None if no batch is committed."""
         versions = self.versions(before)
-        if versions is None:
-            return None
-        if len(self._changes.batches(before)) == 1:
-            return _visible(versions)
-        # Staged, the few replaced keys can be broadcast and the table need not be shuffled.
-        return self._latest(versions, stage(self._replaced(versions)))
+        return None if versions is None else self.current(versions)
 
     def versions(self, before: int | None = None) -> DataFrame | None:
         """Every row ever stored, with bookkeeping columns, or None if no batch is committed."""
-        return self._changes.read(before, with_batch=True)
+        return self.changes.read(before, with_batch=True)
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The current rows of some keys, given all their versions."""
-        return self._latest(versions, self._replaced(versions))
-
-    def _replaced(self, versions: DataFrame) -> DataFrame:
-        return summarize(versions.where("NOT _is_new"), self.key, _last="max(batch)")
-
-    def _latest(self, versions: DataFrame, replaced: DataFrame) -> DataFrame:
-        return _visible(lookup(versions, replaced, self.key).where("batch >= coalesce(_last, 0)"))
-
-
-def _visible(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT _is_deleted").drop("batch", "_is_new", "_is_deleted", "_last")
+        # Staged, the few replaced keys can be broadcast and the table need not be shuffled.
+        replaced = stage(summarize(versions.where("NOT _is_new"), self.key, _last="max(batch)"))
+        latest = lookup(versions, replaced, self.key).where("batch >= coalesce(_last, 0)")
+        return latest.where("NOT _is_deleted").drop("batch", "_is_new", "_is_deleted", "_last")

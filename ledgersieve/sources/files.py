@@ -10,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _OWN_FOLDER = f"ledgersieve-{uuid.uuid4().hex}"
+_MAX_LINE_BYTES = 1 << 16
 
 
 def holds_files(spark: SparkSession, folder: str) -> bool:
@@ -36,7 +37,50 @@ def verbatim(path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     system, location = _locate(spark.sparkContext, f"{verbatim(folder)}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    statuses = system.globStatus(location)
+    if not statuses:
+        return []
+    # Joined in the JVM, since fetching the paths one by one takes three calls each.
+    jvm = spark.sparkContext._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("/./").split("/./")
+
+
+def leaves(spark: SparkSession, path: str) -> list[str]:
+    """Everything in a folder tree that holds nothing else, or the path itself if it is a file."""
+    if is_file(spark, path):
+        return [qualified(spark, path)]
+    found, pattern = set(), "*"
+    while level := matching(spark, path, pattern):
+        found = found.union(level).difference(entry.rpartition("/")[0] for entry in level)
+        pattern += "/*"
+    return sorted(found)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    context = spark.sparkContext
+    ends = (*_locate(context, source), *_locate(context, target))
+    copier = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*ends, False, context._jsc.hadoopConfiguration())
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not empty, without a byte order mark."""
+    system, location = _locate(spark.sparkContext, path)
+    if not system.isFile(location):
+        return ""
+    stream = system.open(location)
+    try:
+        start = bytes(stream.readNBytes(_MAX_LINE_BYTES)).decode("utf-8-sig", "replace")
+    finally:
+        stream.close()
+    return re.match(r"[\r\n]*([^\r\n]*)", start)[1]
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds."""
+    system, location = _locate(spark.sparkContext, path)
+    return system.getFileStatus(location).getModificationTime()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

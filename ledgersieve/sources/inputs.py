@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Mapping
+from copy import copy
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgersieve.functions.literals import literal, named
+from ledgersieve.functions.literals import literal, named, quoted
 from ledgersieve.operators.relational import union
-from ledgersieve.sources import files
+from ledgersieve.sources import extras, files
 from ledgersieve.sources.csv_exports import read_csv_exports
 from ledgersieve.sources.layouts import LAYOUTS, InputError, Layout
+from ledgersieve.sources.trees import export_paths
 from ledgersieve.sources.workbooks import read_workbooks, workbook_files
 
-log = logging.getLogger(__name__)
-
+# The inputs whose rows appear in reports, and with them their extra columns.
+_REPORTED = ("ledger", "signups", "catalogue")
 _FORMAT_IN_NAME = r"\.(parquet$|csv$|xls)"
 
 # For each declared type, the other stored types that are converted to it.
@@ -40,7 +43,9 @@ class Inputs:
             CSV or ``.xlsx`` exports.
         headers: For each input, further export headers and the columns they stand for.
         carried: For the ledger, signups and catalogue, the headers of further columns to show in
-            the reports, and the names to give them.
+            the reports as text, and the names to give them.
+        keep_extras: Whether all their other columns are shown too, with their headers and types.
+        time_format: A pattern such as ``dd/MM/yyyy HH:mm`` for times that exports give as text.
     """
 
     def __init__(
@@ -49,12 +54,17 @@ class Inputs:
         tables: Mapping[str, str | DataFrame],
         headers: Mapping[str, Mapping[str, str]] | None = None,
         carried: Mapping[str, Mapping[str, str]] | None = None,
+        keep_extras: bool = True,
+        time_format: str | None = None,
     ):
         self.spark = spark
         self._sources = dict(tables)
         self._headers = headers or {}
         self._carried = carried or {}
+        self._keep_extras = keep_extras
+        self._time_format = time_format
         self._opened: dict[str, DataFrame] = {}
+        self._problems: dict[str, list[DataFrame]] = {}
         unknown = sorted({*self._sources, *self._headers, *self._carried} - set(LAYOUTS))
         if unknown:
             raise InputError(f"Unknown inputs: {', '.join(unknown)}")
@@ -74,12 +84,32 @@ class Inputs:
             if isinstance(source, DataFrame):
                 self._opened[name] = conform(source, layout)
             else:
-                self._opened[name] = read_exports(self.spark, str(source), layout)
+                rows, self._problems[name] = read_exports(self.spark, str(source), layout)
+                self._opened[name] = rows
         return self._opened[name]
 
+    def problems(self) -> DataFrame | None:
+        """The files and records that could not be read; None if no text export was opened."""
+        parts = [
+            part.selectExpr(f"{literal(name)} AS input", "*")
+            for name, found in self._problems.items()
+            for part in found
+        ]
+        return union(parts) if parts else None
+
+    def reopened(self) -> Inputs:
+        """The same inputs, with the files that they hold now."""
+        fresh = copy(self)
+        fresh._opened, fresh._problems = {}, {}
+        return fresh
+
     def layout(self, name: str) -> Layout:
         layout = LAYOUTS[name].with_headers(self._headers.get(name, {}))
-        return layout.carrying(self._carried.get(name, {}))
+        return replace(
+            layout.carrying(self._carried.get(name, {})),
+            keeps_extras=self._keep_extras and name in _REPORTED,
+            time_format=self._time_format,
+        )
 
     def path(self, name: str) -> str:
         source = self._source(name)
@@ -99,22 +129,35 @@ def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
     return {path.rpartition("/")[2].removesuffix(".parquet"): path for path in found}
 
 
-def read_exports(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str, layout: Layout
+) -> tuple[DataFrame, list[DataFrame]]:
     """Append every export in a file or folder tree by column name; other files are ignored.
 
+    Returns the rows, and for each text format among them a table of what could not be read.
+
     Raises:
         FileNotFoundError: If there is no export.
         InputError: If a required column is missing or has an unusable type.
     """
-    readers = {"parquet": _read_parquet, "csv": read_csv_exports, "xls": _read_workbooks}
-    formats = _formats(spark, path)
+    formats, parts, problems = _formats(spark, path), [], []
     if not formats:
         raise FileNotFoundError(f"No export of {layout.name} in {path}")
-    return union(conform(readers[name](spark, path, layout), layout) for name in formats)
+    if "parquet" in formats:
+        parts.append(conform(_read_parquet(spark, path, layout), layout))
+    for name in sorted(formats - {"parquet"}):
+        if name == "csv":
+            exports = read_csv_exports(spark, path, layout)
+        else:
+            exports = read_workbooks(workbook_files(spark, path), layout)
+            layout.require(exports.columns)
+        parts.append(exports.rows.select(*layout.types, *extras.among(exports.rows.columns)))
+        problems.append(exports.problems)
+    return union(parts), problems
 
 
 def conform(table: DataFrame, layout: Layout) -> DataFrame:
-    """The table with exactly the layout's columns and types."""
+    """The table with exactly the layout's columns and types, and then any extras that it keeps."""
     stored = dict(table.dtypes)
     if list(stored.items()) == list(layout.types.items()):
         return table
@@ -126,7 +169,14 @@ def conform(table: DataFrame, layout: Layout) -> DataFrame:
         if not is_usable and column not in layout.carried:
             raise InputError(f"{layout.name}.{column} must be {declared} but is {stored[column]}")
         columns[column] = f"CAST({column if column in stored else 'NULL'} AS {declared})"
-    return table.selectExpr(*named(**columns))
+    further = []
+    for name, kind in stored.items():
+        if layout.keeps_extras and name not in layout.types and kind != "void":
+            # Nested values can neither be compared in general nor written to CSV.
+            is_nested = "<" in kind or kind == "variant"
+            value = F.to_json(quoted(name)) if is_nested else F.col(quoted(name))
+            further.append(value.alias(extras.column_for(name, "string" if is_nested else kind)))
+    return table.select(*map(F.expr, named(**columns)), *further)
 
 
 def parquet_pattern(path: str) -> str:
@@ -138,17 +188,13 @@ def _is_parquet_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _formats(spark: SparkSession, path: str) -> list[str]:
+def _formats(spark: SparkSession, path: str) -> set[str]:
     """The export formats that occur in a file or folder tree."""
-    if files.is_file(spark, path):
-        return re.findall(_FORMAT_IN_NAME, path.rpartition("/")[2])[:1]
-    if not files.holds_files(spark, path):
-        return []
     if _is_parquet_table(path):
-        return ["parquet"]
-    listing = spark.read.load(files.verbatim(path), "binaryFile", recursiveFileLookup=True)
-    names = listing.selectExpr(f"regexp_extract(_metadata.file_name, {literal(_FORMAT_IN_NAME)})")
-    return sorted(name for (name,) in names.distinct().collect() if name)
+        exists = files.is_file(spark, path) or files.holds_files(spark, path)
+        return {"parquet"} if exists else set()
+    names = (file.rpartition("/")[2] for file in export_paths(spark, path))
+    return {found[1] for name in names if (found := re.search(_FORMAT_IN_NAME, name))}
 
 
 def _read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -161,15 +207,3 @@ def _read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         return table
     # Only when one file's footer lacks a column is it worth reading them all.
     return spark.read.parquet(files.verbatim(path), mergeSchema=True, **options)
-
-
-def _read_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    workbooks = read_workbooks(workbook_files(spark, path), layout)
-    skipped, example = workbooks.unreadable.selectExpr("count(1)", "min(file_path)").first()
-    if skipped:
-        log.warning("Skipped %d unreadable workbooks in %s, such as %s", skipped, path, example)
-    misfits = workbooks.rows.selectExpr("sum(bad_cells)").first()[0]
-    if misfits:
-        log.warning("%d cells in %s do not fit their column and count as null", misfits, path)
-    layout.require(workbooks.columns)
-    return workbooks.rows

@@ -5,6 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import TypeVar
+
+from ledgersieve.functions.literals import literal
+
+Place = TypeVar("Place")
 
 
 class InputError(ValueError):
@@ -19,8 +24,11 @@ class Layout:
         name: The input's name.
         types: Spark type by column.
         optional: Columns that are null if the input lacks them.
-        headers: Column by export header. A column's own name is always accepted too.
+        headers: Column by export header.
         carried: The user's own text columns, which no rule reads but reports show.
+        accepts_names: Whether a column's own name serves where its export header is missing.
+        keeps_extras: Whether columns under any other header are kept too.
+        time_format: A pattern such as ``dd/MM/yyyy HH:mm`` for times that are given as text.
     """
 
     name: str
@@ -28,14 +36,31 @@ class Layout:
     optional: tuple[str, ...] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
     carried: tuple[str, ...] = ()
+    accepts_names: bool = True
+    keeps_extras: bool = False
+    time_format: str | None = None
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    @property
-    def column_by_header(self) -> dict[str, str]:
-        return {**{column: column for column in self.types}, **self.headers}
+    def places(self, titles: Mapping[Place, str]) -> dict[str, Place]:
+        """Where each column lies in a row of titles: at its first export header, else its name."""
+        names = {column: column for column in self.types if self.accepts_names}
+        places = {}
+        for column_by_title in (self.headers, names):
+            for place, title in titles.items():
+                if column_by_title.get(title) in self.types:
+                    places.setdefault(column_by_title[title], place)
+        return places
+
+    def extra_places(self, titles: Mapping[Place, str]) -> dict[str, Place]:
+        """Where each extra header first occurs in a row of titles."""
+        taken, places = set(self.places(titles).values()), {}
+        for place, title in titles.items():
+            if self.keeps_extras and title and title not in self.headers and place not in taken:
+                places.setdefault(title, place)
+        return places
 
     def with_headers(self, headers: Mapping[str, str]) -> Layout:
         unknown = sorted(set(headers.values()) - set(self.types))
@@ -64,6 +89,23 @@ class Layout:
             raise InputError(f"{self.name} lacks the required columns {', '.join(missing)}")
 
 
+def parsed(text: str, kind: str, time_format: str | None = None) -> str:
+    """An expression of text as a value of a declared type, or null if it is not one.
+
+    A whole number may be written with a point or an exponent. A time needs a format.
+    """
+    if kind in ("int", "bigint"):
+        number = f"try_cast({text} AS decimal(38,18))"
+        return f"if({number} % 1 = 0, try_cast({number} AS {kind}), NULL)"
+    if kind != "timestamp_ntz":
+        return f"try_cast({text} AS {kind})"
+    if time_format is None:
+        return "NULL"
+    # Of Spark's parsers for local times with a format, only this one gives null for a misfit.
+    options = f"map('timestampNTZFormat', {literal(time_format)}, 'sep', '\\u001f')"
+    return f"from_csv({text}, 'time timestamp_ntz', {options}).time"
+
+
 MONEY = "decimal(18,2)"
 
 LEDGER = Layout(

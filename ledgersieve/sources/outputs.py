@@ -6,10 +6,14 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ledgersieve.functions.literals import quoted
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.staging import scratch_folder
-from ledgersieve.sources import files
+from ledgersieve.sources import extras, files
+
+_MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class OutputFolder:
@@ -22,10 +26,11 @@ class OutputFolder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Store a table in place of its earlier version and return it as stored."""
-        rows.write.mode("overwrite").parquet(self / name)
-        return self.spark.read.schema(rows.schema).parquet(files.verbatim(self / name))
+        rows = extras.presented(rows)
+        write_parquet(rows, self / name, partition)
+        return read_parquet(self.spark, self / name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
@@ -33,3 +38,23 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.verbatim(self / name))
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition: str | None = None, order: str | None = None
+) -> None:
+    """Replace a table, optionally with a folder per value of one column and sorted by another."""
+    folders = [partition] if partition else []
+    if partition:
+        # Spark gathers a small partition in one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", partition)
+    if order:
+        rows = rows.sortWithinPartitions(*folders, order)
+    writer = rows.write.options(partitionOverwriteMode="static", **{_MARK_COMMITS: True})
+    writer.parquet(path, "overwrite", folders)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table with its columns in their first order, partitioned or not."""
+    rows = spark.read.schema(schema).parquet(files.verbatim(path))
+    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))

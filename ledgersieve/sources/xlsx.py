@@ -8,6 +8,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import datetime, timedelta
 from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -25,6 +27,10 @@ UNREADABLE = (
 )
 
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+# The built-in number formats that show dates or times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# The parts of a format code that are shown as they are, or name a colour, currency or condition.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 
 
 class FirstSheet:
@@ -50,23 +56,52 @@ class FirstSheet:
             for part in self._related(book_part, "sharedStrings").values()
             for item in self._elements(part, "si")
         ]
+        self._date_styles = {
+            style
+            for part in self._related(book_part, "styles").values()
+            for style in self._styles_of_dates(part)
+        }
         self.counts_from_1904 = any(
             properties.get("date1904") in ("1", "true")
             for properties in book.iterfind("{*}workbookPr")
         )
 
-    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
-        """Each row's number and its non-empty cells by column number. Blank rows are skipped."""
+    def rows(self) -> Iterator[tuple[int, dict[int, str], dict[int, str]]]:
+        """Each row's number, and its non-empty cells' texts and Spark types by column number.
+
+        Blank rows are skipped.
+        """
         number = 0
         for row in self._elements(self._part, "row"):
             number = int(row.get("r", number + 1))
-            cells, column = {}, 0
+            cells, kinds, column = {}, {}, 0
             for cell in row:
                 column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
                 if text := self._text(cell):
-                    cells[column] = text
+                    cells[column], kinds[column] = text, self._kind(cell)
             if cells:
-                yield number, cells
+                yield number, cells, kinds
+
+    def _kind(self, cell: Element) -> str:
+        kind = cell.get("t", "n")
+        if kind == "d" or kind == "n" and cell.get("s", "0") in self._date_styles:
+            return "timestamp_ntz"
+        return "double" if kind == "n" else "string"
+
+    def _styles_of_dates(self, part: str) -> Iterator[str]:
+        """The numbers of the styles that show a number as a date. Values can do without styles."""
+        with suppress(*UNREADABLE):
+            styles = ElementTree.fromstring(self._archive.read(part))
+            formats = styles.iterfind("{*}numFmts/{*}numFmt")
+            codes = {int(own.attrib["numFmtId"]): own.attrib["formatCode"] for own in formats}
+            dated = _DATE_FORMATS.difference(codes).union(
+                key
+                for key, code in codes.items()
+                if re.search("[dhmsy]", _FORMAT_LITERALS.sub("", code).lower())
+            )
+            for number, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")):
+                if int(style.get("numFmtId", 0)) in dated:
+                    yield str(number)
 
     def _text(self, cell: Element) -> str:
         kind = cell.get("t")
@@ -77,7 +112,11 @@ class FirstSheet:
             return self._shared[int(value)]
         if value and kind == "b":
             return "TRUE" if value == "1" else "FALSE"
-        return value.replace("T", " ").rstrip("Z") if kind == "d" else value
+        if value and kind == "d":
+            with suppress(ValueError):
+                rounded = datetime.fromisoformat(value) + timedelta(milliseconds=500)
+                return rounded.replace(tzinfo=None).isoformat(" ", "seconds")
+        return value
 
     def _rich_text(self, item: Element) -> str:
         """Plain text or its formatted runs joined, without phonetic guides."""

@@ -24,7 +24,7 @@ def workbook(rows, inline: bool = False, from_1904: bool = False) -> bytes:
         if value is None or isinstance(value, Raw):
             return value or ""
         if isinstance(value, datetime):
-            value = (value - epoch) / timedelta(days=1)
+            return f'<c r="{address}" s="1"><v>{(value - epoch) / timedelta(days=1)}</v></c>'
         if not isinstance(value, str):
             return f'<c r="{address}"><v>{value}</v></c>'
         text = f'<t xml:space="preserve">{escape(value)}</t>'.replace("\r", "_x000D_")
@@ -57,6 +57,12 @@ def workbook(rows, inline: bool = False, from_1904: bool = False) -> bytes:
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
+            ("styles", "styles.xml"),
+        ),
+        "xl/styles.xml": (
+            f'<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+            '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>'
+            '<xf numFmtId="165"/><xf numFmtId="22"/><xf numFmtId="164"/></cellXfs></styleSheet>'
         ),
         "xl/worksheets/sheet1.xml": sheet([["Entry ID"], [999]]),
         "xl/worksheets/sheet2.xml": sheet(rows),

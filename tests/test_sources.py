@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersieve import Inputs
-from ledgersieve.sources.batches import KeyedTable
+from ledgersieve.plans.loading import ingest_workbooks
+from ledgersieve.sources import files
+from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.csv_exports import WRITE_OPTIONS, read_monthly_exports
 from ledgersieve.sources.dated_reports import DatedReports
 from ledgersieve.sources.layouts import LEDGER, InputError
@@ -109,6 +111,95 @@ def test_workbook_cells_are_typed_by_header(spark, tmp_path):
     assert dict(read.unreadable.collect()).keys() == {"~$a.xlsx", "cut.xlsx", "broken.xlsx"}
 
 
+def test_an_export_header_wins_over_a_column_s_own_name(spark, tmp_path):
+    rows = [["Entry ID", "notes", "Notes (Transaction)", "balance"], [1, "remark", "real", "n/a"]]
+    put(tmp_path / "ledger/a.xlsx", workbook(rows))
+    ingested = ingest_workbooks(workbook_files(spark, f"{tmp_path}/ledger"), OutputFolder(spark))
+    assert ingested.select("notes", "balance", "bad_cells").collect() == [("real", None, 0)]
+
+    put(tmp_path / "loans/a.csv", "txn_id,loan_category,category\n1,remark,Nano\n")
+    rows = [["txn_id", "loan_category", "category"], [2, "remark", "Nano"]]
+    put(tmp_path / "loans/b.xlsx", workbook(rows))
+    loans = Inputs(spark, {"loans": f"{tmp_path}/loans"})["loans"]
+    assert dict(loans.collect()) == {1: "Nano", 2: "Nano"}
+
+
+def test_every_file_is_read_or_listed_whatever_its_name_and_size(spark, tmp_path):
+    header = ["txn_id", "category"]
+    for number, name in enumerate(["_march", "_archive/b", "_archive/x [1]/_c"]):
+        put(tmp_path / f"{name}.xlsx", workbook([header, [number, "sheet"], ["?", "sheet"]]))
+        put(tmp_path / f"{name}.csv", f"txn_id,category\n{number},text\n")
+    put(tmp_path / "_temporary/0/unfinished.csv", "txn_id,category\n9,text\n")
+    put(tmp_path / "long.xlsx", workbook([header, *[[9, "sheet"]] * 12_000, [Raw("<c><v>")]]))
+    for name, content in {"none.xlsx": "", "none.csv": "", "other.csv": "a,b\n1,2\n"}.items():
+        put(tmp_path / name, content)
+
+    inputs = Inputs(spark, {"loans": str(tmp_path)})
+    assert sorted(inputs["loans"].dropna().collect()) == [
+        (number, kind) for number in range(3) for kind in ("sheet", "text")
+    ]
+    listed = {
+        row.file_path.removeprefix(f"file:{tmp_path}/") for row in inputs.problems().collect()
+    }
+    misfits = {"_march.xlsx", "_archive/b.xlsx", "_archive/x [1]/_c.xlsx"}
+    assert listed == {"none.xlsx", "long.xlsx", "none.csv", "other.csv", *misfits}
+
+
+def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path):
+    lines = [
+        "Account ID,Created,Balance",
+        'A,10/11/2025 12:00,"-2,000,000.00"',
+        "B,2025-11-10 12:00:00,",
+        'C,yesterday,"1,50"',
+        "D,,1,000.00",
+    ]
+    put(tmp_path / "signups/a.csv", "\n".join(lines))
+    put(tmp_path / "loans.csv", "txn_id,category\n2.0,Nano\n")
+    paths = {"signups": tmp_path / "signups", "loans": tmp_path / "loans.csv"}
+    inputs = Inputs(spark, paths, time_format="dd/MM/yyyy HH:mm")
+    assert inputs["loans"].collect() == [(2, "Nano")]
+    assert sorted(inputs["signups"].select("account_id", "created_at", "balance").collect()) == [
+        ("A", NOON, -2_000_000),
+        ("B", NOON, None),
+        ("C", None, None),
+        ("D", None, 1),
+    ]
+    assert sorted(inputs.problems().select("problem", "record").collect()) == [
+        ("unusable created_at, unusable balance", lines[3]),
+        ("wrong number of cells", lines[4]),
+    ]
+
+
+def test_many_batches_are_read_from_few_folders_despite_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgersieve.sources.batches._FAN_IN", 3)
+    write_note = files.write_note
+
+    def stop_while_writing(spark, path, text):
+        write_note(spark, path, text[:20])
+        raise KeyboardInterrupt
+
+    def add(batch):
+        rows = spark.sql(f"SELECT {batch} AS id, {batch % 2} AS side")
+        AppendedTable(spark, str(tmp_path), "id", partition="side").write(batch, rows)
+
+    table, numbers = AppendedTable(spark, str(tmp_path)), [*range(7), *range(20, 26)]
+    for count, batch in enumerate(numbers):
+        if count in (3, 9):
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(files, "write_note", stop_while_writing)
+                add(batch)
+            add(batch)
+        add(batch)
+
+    live = {path.partition("/side=")[0].rpartition("/")[2] for path in table.read().inputFiles()}
+    assert live == {"0-21", "22-24", "batch=25"}
+    assert len(table.superseded()) == 12 + 2
+    assert table.batches() == sorted(row.id for row in table.read().collect()) == numbers
+    assert sorted(
+        table.read(before=3, with_batch=True).collect()
+    ) == [(n, n % 2, n) for n in range(3)]
+
+
 def test_a_keyed_table_shows_only_committed_changes(spark, tmp_path):
     def rows(values):
         return spark.sql(f"VALUES {values} AS t(id, value)")
