@@ -3,8 +3,9 @@
 If the tokens fit the broadcast limit, every executor gets an Aho-Corasick automaton of them and
 one pass over the texts gives the answer. Otherwise the automaton holds only the longest leading
 stems that do fit. Wherever a stem occurs, the pass cuts out as many characters as a token with
-that stem has, and an equi-join with the full token table keeps the true matches. The result is
-the same either way, and texts are always searched whole.
+that stem has. A Bloom filter of the whole tokens, of bounded size, drops nearly all false cuts on
+the spot, and an equi-join with the token table decides about the rest. The result is the same
+either way, and texts are always searched whole.
 """
 
 from __future__ import annotations
@@ -12,16 +13,27 @@ from __future__ import annotations
 from collections import defaultdict
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve import session
-from ledgersieve.operators.relational import extend, lookup
+from ledgersieve.operators.relational import extend, lookup, summarize
+from ledgersieve.operators.staging import stage
 
 _STEM_LENGTHS = (64, 32, 24, 20, 16, 14, 12, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
 
+# At most so many 64-bit words of filter per character allowed, which is less than the automaton.
+_WORDS_PER_CHARACTER = 4
+# Each of a token's two hashes picks a word by its highest bits, and six bits in it by the others.
+_BIT_SHIFTS = range(0, 36, 6)
+_WORD_SHIFT = 36
+# The seed of Spark's ``xxhash64``, which seeds each further argument with the hash so far.
+_SPARK_SEED = 42
+
 
 class TokenSearch:
     """A literal, case-sensitive substring search.
@@ -41,37 +53,49 @@ class TokenSearch:
         self._is_whole = characters <= budget
 
         if self._is_whole:
-            stems = [(token, len(token)) for (token,) in self._tokens.collect()]
+            stems, bloom = [(token, len(token)) for (token,) in self._tokens.collect()], None
         else:
             stems = _longest_stems(self._tokens, budget)
+            bloom = _bloom_filter(self._tokens, min(characters, _WORDS_PER_CHARACTER * budget))
         lengths = defaultdict(set)
         for stem, length in stems:
             lengths[stem].add(length)
-        self._lengths_anywhere = tuple(lengths.pop("", ()))
+        lengths_anywhere = tuple(lengths.pop("", ()))
         automaton = ahocorasick.Automaton()
         for stem, stem_lengths in lengths.items():
             automaton.add_word(stem, (len(stem), tuple(stem_lengths)))
         automaton.make_automaton()
-        self._automaton = spark.sparkContext.broadcast(automaton)
+        self._sieve = spark.sparkContext.broadcast((automaton, lengths_anywhere, bloom))
+
+    def candidates(self, text: str) -> Column:
+        """The distinct pieces of a text that may be tokens: all that are, and few others."""
+        return _candidates(self._sieve, text)
 
     def matches(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows, once for each distinct ``token`` in their text, without the text itself."""
         if self._is_empty:
             return extend(rows.where("false").drop(text), token="string(NULL)")
-        pieces = _candidates(self._automaton, self._lengths_anywhere, text)
-        found = rows.withColumn("token", F.explode(pieces)).drop(text)
-        if self._is_whole:
-            return found
-        return lookup(found, self._tokens.distinct(), ["token"], "semi")
+        found = rows.withColumn("token", F.explode(self.candidates(text)))
+        return self._confirmed(found.drop(text))
 
     def mark(self, rows: DataFrame, text: str, key: str, name: str) -> DataFrame:
         """Add a column that tells whether the text holds any token. The key determines the text."""
         if self._is_empty:
             return extend(rows, **{name: "false"})
         if self._is_whole:
-            return rows.withColumn(name, _holds_any(self._automaton, text))
-        found = self.matches(rows.select(key, text), text).selectExpr(key, f"true AS {name}")
-        return lookup(rows, found.distinct(), [key]).fillna(False, [name])
+            return rows.withColumn(name, _holds_any(self._sieve, text))
+        # The rows are computed once, and only those with a candidate are shuffled.
+        sifted = stage(rows.withColumn("_candidates", self.candidates(text)))
+        clear, in_doubt = (sifted.where(f"size(_candidates) {test} 0") for test in ("=", ">"))
+        found = self._confirmed(in_doubt.selectExpr(key, "explode(_candidates) AS token"))
+        decided = lookup(in_doubt, found.selectExpr(key, f"true AS {name}").distinct(), [key])
+        marked = extend(clear, **{name: "false"}).union(decided.fillna(False, [name]))
+        return marked.drop("_candidates")
+
+    def _confirmed(self, found: DataFrame) -> DataFrame:
+        if self._is_whole:
+            return found
+        return lookup(found, self._tokens.distinct(), ["token"], "semi")
 
 
 def _longest_stems(tokens: DataFrame, budget: int) -> list[tuple[str, int]]:
@@ -88,27 +112,49 @@ def _longest_stems(tokens: DataFrame, budget: int) -> list[tuple[str, int]]:
     raise ValueError(f"{session.MAX_BROADCAST_CHARS} is below the number of token lengths")
 
 
-def _holds_any(automaton: Broadcast, text: str) -> Column:
+def _bloom_filter(tokens: DataFrame, size: int) -> np.ndarray:
+    """So many words, in which the bits of every token are set."""
+    hashes = tokens.selectExpr("explode(array(xxhash64(token), xxhash64(token, token))) AS hash")
+    bits = " | ".join(f"shiftleft(1L, int((hash >>> {shift}) & 63))" for shift in _BIT_SHIFTS)
+    placed = extend(hashes, place=f"(hash >>> {_WORD_SHIFT}) % {size}")
+    filled = summarize(placed, ["place"], word=f"bit_or({bits})").toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["place"].to_numpy()] = filled["word"].to_numpy()
+    return words.view(np.uint64)
+
+
+def _holds_any(sieve: Broadcast, text: str) -> Column:
     @F.arrow_udf("boolean")
     def holds_any_token(texts: pa.Array) -> pa.Array:
-        search = automaton.value.iter
+        search = sieve.value[0].iter
         values = texts.fill_null("").to_numpy(zero_copy_only=False)
         return pa.array([any(search(value)) for value in values], pa.bool_())
 
     return holds_any_token(text)
 
 
-def _candidates(automaton: Broadcast, lengths_anywhere: tuple[int, ...], text: str) -> Column:
+def _candidates(sieve: Broadcast, text: str) -> Column:
     @F.arrow_udf("array<string>")
     def candidate_tokens(texts: pa.Array) -> pa.Array:
-        search = automaton.value.iter
+        automaton, lengths_anywhere, bloom = sieve.value
+
+        def may_be_token(piece: str) -> bool:
+            encoded, hashed = piece.encode(), _SPARK_SEED
+            for _ in range(2):
+                hashed = xxhash.xxh64_intdigest(encoded, hashed)
+                word = bloom.item((hashed >> _WORD_SHIFT) % len(bloom))
+                for shift in _BIT_SHIFTS:
+                    if not word >> (hashed >> shift & 63) & 1:
+                        return False
+            return True
 
         def cut_out(value: str) -> list[str]:
             if lengths_anywhere:
                 places = ((start, lengths_anywhere) for start in range(len(value)))
             else:
-                places = ((end + 1 - size, lengths) for end, (size, lengths) in search(value))
-            return list({value[start : start + n] for start, lengths in places for n in lengths})
+                places = ((end + 1 - size, known) for end, (size, known) in automaton.iter(value))
+            pieces = {value[start : start + n] for start, lengths in places for n in lengths}
+            return list(pieces if bloom is None else filter(may_be_token, pieces))
 
         values = texts.fill_null("").to_numpy(zero_copy_only=False)
         return pa.array([cut_out(value) for value in values], pa.list_(pa.string()))

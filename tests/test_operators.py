@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgersieve import session
 from ledgersieve.functions.literals import literal
@@ -155,6 +156,25 @@ def test_token_search(spark, budget, tokens, texts):
     assert marked == {n: any(n == number for number, _ in pairs) for n in range(len(texts))}
 
 
+@pytest.mark.parametrize("shortfall", [10, 100])
+def test_beyond_the_budget_only_true_matches_leave_their_task(spark, shortfall):
+    """References share their leading characters, so stems alone would let nearly all through."""
+    references = spark.range(100_000).selectExpr("id", "'REP-' || lpad(id * 7, 10, '0') AS token")
+    with configured(spark, {session.MAX_BROADCAST_CHARS: 1_000 * 14 // shortfall}):
+        search = TokenSearch(references.where("id % 100 = 0"))
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    rows = references.selectExpr("id", "'paid|' || token || '|ok' AS text")
+    assert 1_000 <= rows.select(F.explode(search.candidates("text"))).count() < 1_050
+    marked = search.mark(rows.mapInArrow(counted, rows.schema), "text", "id", "found")
+    assert marked.where("found = (id % 100 = 0)").count() == evaluated.value == 100_000
+
+
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, capsys):
     rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     small_cluster = {
