@@ -5,9 +5,11 @@ the way back. It grows at whichever end has fewer transfers to choose from, so a
 is closed from its quiet side instead of trying everything that the hub pays. The choices are
 looked up by account, band of amount and stretch of time.
 
-Where two or three accounts pass money around all the time, every start has thousands of choices in
-its week but returns within moments. Such short trips are settled first, under deadlines that
-begin small and rise, and only the starts still open go into the full search.
+Where accounts pass money around all the time, every start has thousands of choices in its week.
+Three things keep that cheap. Of the transfers in a lane, that is of one amount from one account to
+another, a trip takes only the next in time, found by an as-of lookup. A transfer beyond which no
+chain goes on is tried only to close a trip. And trips as short as the circles of accounts allow are
+settled first, under deadlines that begin small and rise, before the rest get the full search.
 """
 
 from __future__ import annotations
@@ -15,21 +17,28 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from decimal import Decimal
-from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS
 from ledgersieve.functions.literals import double, literal, named
 from ledgersieve.functions.money import band, bands_between
-from ledgersieve.functions.times import TICK, cell_of
+from ledgersieve.functions.times import TICK, Frame, cell_of, ticks
+from ledgersieve.operators.ordered import OrderedGroups
+from ledgersieve.operators.partners import with_larger_partner, with_smaller_partner
 from ledgersieve.operators.relational import extend, lookup, summarize, union
-from ledgersieve.operators.staging import stage, stage_counted
+from ledgersieve.operators.staging import stage, stage_counted, stage_measured
 
 # From this many transfers within the deadline on, a sender and receiver count as a busy pair.
-_BUSY_PAIR = 300
+_BUSY_PAIR = 32
 # The deadline then shrinks by this factor until no pair has more than as many transfers in it.
 _SHRINK_FACTOR = 10
+# The shortest circle through a busy pair is sought for at most so many steps per transfer.
+_STEPS_PER_TRANSFER = 10
+
+_PAIR = ("account_id", "receiver_account")
+_MOVED = named(head="if(forward, step, head)", tail="if(forward, tail, step)")
 
 
 @dataclass(frozen=True)
@@ -46,13 +55,57 @@ class RoundTrips:
 
     def find(self, transfers: DataFrame) -> DataFrame:
         """The transfers that start a trip, with the fewest ``hops`` and its earliest return."""
-        transfers = _with_choices(stage(transfers))
-        starts, found = transfers, []
-        for hops, deadline in product((2, 3), self._rising_deadlines(transfers)):
-            short = replace(self, within=deadline, max_hops=min(hops, self.max_hops))
-            found.append(stage(short._search(starts, transfers)))
-            starts = stage(starts.join(found[-1], "entry_id", "anti"))
-        return union([*found, self._search(starts, transfers)])
+        transfers = _with_choices(extend(stage(transfers), goes_on="true", goes_back="true"))
+        deadlines = self._rising_deadlines(transfers)
+        if not deadlines:
+            return self._search(transfers, transfers)
+        transfers = self._with_dead_ends(transfers)
+        bounded = lookup(transfers, self._fewest_hops(transfers), _PAIR).fillna(2, ["fewest"])
+        starts, found = stage(bounded), []
+        for hops in range(2, self.max_hops + 1):
+            is_due = f"fewest IN ({hops - 1}, {hops})"
+            for deadline in [] if starts.where(is_due).isEmpty() else deadlines:
+                short = replace(self, within=deadline, max_hops=hops)
+                found.append(stage(short._search(starts.where(is_due), transfers, in_lanes=True)))
+                starts = stage(starts.join(found[-1], "entry_id", "anti"))
+        return union([*found, self._search(starts, transfers, in_lanes=True)])
+
+    def _with_dead_ends(self, transfers: DataFrame) -> DataFrame:
+        """Set ``goes_on`` and ``goes_back``: whether any transfer can follow or precede it."""
+        arriving, leaving = (
+            transfers.selectExpr("entry_id", f"{end} AS account", "ts", "amount")
+            for end in reversed(_PAIR)
+        )
+        after, before, ratio = Frame.after(self.within), Frame.before(self.within), self.min_ratio
+        linked = {
+            "goes_on": with_smaller_partner(arriving, leaving, ["account"], after, ratio),
+            "goes_back": with_larger_partner(leaving, arriving, ["account"], before, ratio),
+        }
+        for name, rows in linked.items():
+            marks = rows.selectExpr("entry_id", f"true AS {name}")
+            transfers = transfers.drop(name).join(marks, "entry_id", "left").fillna(False, [name])
+        return stage(transfers)
+
+    def _fewest_hops(self, transfers: DataFrame) -> DataFrame:
+        """For each busy pair, a number of hops that any circle through it has at least."""
+        pairs = _with_choices(summarize(transfers, _PAIR, size="count(1)", amount="0"))
+        head = "named_struct('account', receiver_account, 'ways', ways_on)"
+        tail = "named_struct('account', account_id, 'ways', ways_in)"
+        both_ways = f"true, account_id, {head}, false, receiver_account, {tail}"
+        steps = pairs.selectExpr(f"stack(2, {both_ways}) AS (forward, at_account, step)")
+        busy = pairs.where(f"size >= {_BUSY_PAIR}")
+        paths = busy.selectExpr(*_PAIR, "size", *named(head=head, tail=tail))
+        bounds = [busy.selectExpr(*_PAIR, "2 AS fewest")]
+        for hops in range(2, self.max_hops):
+            costs = summarize(paths, [*_PAIR, "size"], cost="sum(least(head.ways, tail.ways))")
+            followed = costs.where(f"cost <= {_STEPS_PER_TRANSFER} * size").select(*_PAIR)
+            ends = _at_quieter_end(lookup(paths, followed, _PAIR, "semi"))
+            grown = ends.join(steps, ["forward", "at_account"]).selectExpr(*_PAIR, "size", *_MOVED)
+            paths = stage(grown.distinct())
+            closed = paths.where("head.account = tail.account").select(*_PAIR).distinct()
+            bounds.append(extend(lookup(followed, closed, _PAIR, "anti"), fewest=str(hops + 1)))
+            paths = lookup(paths, closed, _PAIR, "anti")
+        return summarize(union(bounds), _PAIR, fewest="max(fewest)")
 
     def _rising_deadlines(self, transfers: DataFrame) -> list[timedelta]:
         """The deadlines to try for short trips, up to ``within``; none if no pair is busy."""
@@ -69,12 +122,18 @@ class RoundTrips:
             deadlines.insert(0, deadlines[0] / _SHRINK_FACTOR)
         return deadlines
 
-    def _search(self, starts: DataFrame, transfers: DataFrame) -> DataFrame:
-        steps, unfinished = self._steps(transfers), self._starts(starts)
+    def _search(self, starts: DataFrame, transfers: DataFrame, in_lanes: bool = False) -> DataFrame:
+        steps, unfinished = self._steps(transfers, in_lanes), self._starts(starts)
         fits = f"coalesce(tail.amount >= {literal(self.min_ratio)} * head.amount, true)"
         finished = []
         for hops in range(2, self.max_hops + 1):
-            trips, size = stage_counted(self._grown(unfinished, steps, self.max_hops - hops + 1))
+            moves = self._moves(unfinished, steps, self.max_hops - hops + 1)
+            if in_lanes:
+                moves = _next_in_lane(moves, transfers)
+            back_at = "if(forward, back_at, coalesce(back_at, step.ts)) AS back_at"
+            trips, size = stage_counted(
+                moves.selectExpr(*ENTRY_COLUMNS, *_MOVED, back_at).distinct()
+            )
             closed = summarize(
                 trips.where(f"head.account = tail.account AND {fits}"),
                 ENTRY_COLUMNS,
@@ -87,14 +146,26 @@ class RoundTrips:
             unfinished = lookup(trips, closed.select("entry_id"), ["entry_id"], "anti")
         return union(finished)
 
-    def _steps(self, transfers: DataFrame) -> DataFrame:
-        """Each transfer as a step forward from its sender and a step back from its receiver."""
-        forward = f"true, account_id, {_end('receiver_account', 'ts', 'amount', 'ways_on')}"
-        back = f"false, receiver_account, {_end('account_id', 'ts', 'amount', 'ways_in')}"
-        return transfers.selectExpr(
-            f"stack(2, {forward}, {back}) AS (forward, at_account, step)",
-            *named(band=band("amount", self.min_ratio), stretch=cell_of("ts", self.within)),
+    def _steps(self, transfers: DataFrame, in_lanes: bool) -> DataFrame:
+        """Each transfer as a step forward from its sender and a step back from its receiver.
+
+        In lanes, one step forward stands for all equal transfers up to its ``last_ts``.
+        """
+        backs = extend(transfers, stretch=cell_of("ts", self.within), last_ts="ts")
+        lane = [*_PAIR, "amount", "ways_on", "stretch"]
+        extent = {"last_ts": "max(ts)", "ts": "min(ts)", "goes_on": "bool_or(goes_on)"}
+        forwards = summarize(backs, lane, **extent) if in_lanes else backs
+
+        def as_steps(rows: DataFrame, end: str, ways: str, **columns: str) -> DataFrame:
+            step, size = _end(end, "ts", "amount", ways), band("amount", self.min_ratio)
+            return rows.selectExpr(*named(**columns, step=step, band=size), "stretch", "last_ts")
+
+        onward = {"forward": "true", "at_account": "account_id", "leads_on": "goes_on"}
+        backward = {"forward": "false", "at_account": "receiver_account", "leads_on": "goes_back"}
+        steps = as_steps(forwards, "receiver_account", "ways_on", **onward).union(
+            as_steps(backs, "account_id", "ways_in", **backward)
         )
+        return stage(steps) if in_lanes else steps
 
     def _starts(self, transfers: DataFrame) -> DataFrame:
         """Each transfer as a trip. Until it grows there, its tail is a deadline with no amount."""
@@ -106,40 +177,59 @@ class RoundTrips:
         )
         return transfers.selectExpr(*ENTRY_COLUMNS, *ends)
 
-    def _grown(self, trips: DataFrame, steps: DataFrame, hops_left: int) -> DataFrame:
-        """Every way to add one transfer to each trip."""
+    def _moves(self, trips: DataFrame, steps: DataFrame, hops_left: int) -> DataFrame:
+        """Each trip with every ``step`` that it can take."""
         ratio = literal(self.min_ratio)
         # This bound only prunes, so it may be generous: every link is tested exactly.
         reachable = f"floor(head.amount * {double(0.999 * float(self.min_ratio) ** hops_left)})"
         wanted = extend(
-            trips,
-            forward="head.ways <= tail.ways",
-            at_account="if(forward, head.account, tail.account)",
+            _at_quieter_end(trips),
             low=f"greatest(if(forward, head.amount * {ratio}, {reachable}), tail.amount, 0.01)",
             high=f"if(forward, head.amount, least(head.amount, tail.amount / {ratio}))",
         ).where("low <= high")
         first, last = cell_of("head.ts", self.within), cell_of("tail.ts", self.within)
         probes = extend(wanted, stretch=f"explode(sequence({first}, {last}))")
         probes = extend(probes, band=f"explode({bands_between('low', 'high', self.min_ratio)})")
-        keys = ["forward", "at_account", "band", "stretch"]
-        if hops_left == 1:
-            probes = extend(probes, other_end="if(forward, tail.account, head.account)")
-            steps, keys = extend(steps, other_end="step.account"), [*keys, "other_end"]
-        fitting = probes.join(steps, keys).where(
-            "step.ts > head.ts AND step.ts < tail.ts AND step.amount BETWEEN low AND high"
+        # A step that can only close a trip is filed under the account that it reaches.
+        closing = "xxhash64(if(forward, tail.account, head.account))"
+        aims = closing if hops_left == 1 else f"explode(array({closing}, 0L))"
+        probes = extend(probes, aim=aims)
+        steps = extend(steps, aim=f"if(leads_on AND {hops_left} > 1, 0L, xxhash64(step.account))")
+        keys = ["forward", "at_account", "band", "stretch", "aim"]
+        return probes.join(steps, keys).where(
+            "last_ts > head.ts AND step.ts < tail.ts AND step.amount BETWEEN low AND high"
             f" AND (forward OR coalesce(step.amount * {ratio} <= tail.amount, true))"
         )
-        ends = named(
-            head="if(forward, step, head)",
-            tail="if(forward, tail, step)",
-            back_at="if(forward, back_at, coalesce(back_at, step.ts))",
-        )
-        return fitting.selectExpr(*ENTRY_COLUMNS, *ends).distinct()
+
+
+def _at_quieter_end(trips: DataFrame) -> DataFrame:
+    end = "if(forward, head.account, tail.account)"
+    return extend(trips, forward="head.ways <= tail.ways", at_account=end)
+
+
+def _next_in_lane(moves: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Where a lane began before a trip arrived, step to the lane's first transfer after that."""
+    moves, measured = stage_measured(moves, waiting="count_if(step.ts <= head.ts)")
+    if not measured["waiting"]:
+        return moves
+    waiting = extend(
+        moves.where("step.ts <= head.ts"),
+        lane="struct(at_account AS account_id, step.account AS receiver_account, step.amount)",
+        moment="head.ts",
+    )
+    offered = named(lane="struct(account_id, receiver_account, amount)", moment="ts", offer="ts")
+    lanes = OrderedGroups.of(union([waiting, transfers.selectExpr(*offered)]), ["lane"])
+    met = lanes.running([f"-{ticks('moment')}", "isnotnull(offer)"], next_ts=("min", "offer")).rows
+    timed = met.where("offer IS NULL AND next_ts < tail.ts").withColumn(
+        "step", F.col("step").withField("ts", F.col("next_ts"))
+    )
+    return moves.where("step.ts > head.ts").union(timed.select(*moves.columns))
 
 
 def _with_choices(transfers: DataFrame) -> DataFrame:
-    """Add how many transfers leave the receiver and reach the sender; both must have some."""
-    leaving = transfers.groupBy("account_id").count().toDF("receiver_account", "ways_on")
+    """Add about how many lanes leave the receiver and transfers reach the sender, if any do."""
+    lanes = "approx_count_distinct(xxhash64(receiver_account, amount))"
+    leaving = summarize(transfers, ["account_id"], lanes=lanes).toDF("receiver_account", "ways_on")
     reaching = transfers.groupBy("receiver_account").count().toDF("account_id", "ways_in")
     onward = lookup(transfers, leaving, ["receiver_account"], "inner")
     return stage(lookup(onward, reaching, ["account_id"], "inner"))
