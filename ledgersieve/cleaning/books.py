@@ -10,6 +10,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning.entries import describe, kept_rows, reversal_entries, with_parties
+from ledgersieve.cleaning.history import RECORDED, History
 from ledgersieve.cleaning.master_data import ACCOUNT_FIELDS, MasterData
 from ledgersieve.cleaning.reversals import STATUS, Reversals
 from ledgersieve.functions.literals import literal, named, one_of
@@ -17,9 +18,11 @@ from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties,
 from ledgersieve.operators.concurrency import once, together
 from ledgersieve.operators.relational import extend, idles_cores, lookup, spread, summarize
 from ledgersieve.settings import Bank, Period
+from ledgersieve.sources import extras
 from ledgersieve.sources.inputs import Inputs
 
 ENTRY_COLUMNS = ("entry_id", "account_id", "ts", "amount")
+ACCOUNT_DAY = ("account_id", "txn_date")
 REPORTED_COLUMNS = (
     "entry_id",
     "txn_id",
@@ -67,12 +70,16 @@ class Books:
         master: Accounts, loans and bank settings.
         reconcile: If false, reversals are not looked for and every entry counts as successful.
         is_bunched: Whether the rows lie in so few splits that it pays to deal them out first.
+        history: A digest of the whole ledger that these books may share with others.
+        as_of: The time at which these books stand, if not the present.
     """
 
     ledger: DataFrame
     master: MasterData
     reconcile: bool = True
     is_bunched: bool = False
+    history: History | None = None
+    as_of: datetime | None = None
 
     @classmethod
     def of(cls, inputs: Inputs, bank: Bank = Bank()) -> Books:
@@ -91,10 +98,31 @@ class Books:
     def bank(self) -> Bank:
         return self.master.bank
 
+    @property
+    def carried(self) -> tuple[str, ...]:
+        """The user's own columns of the ledger, which the reports show last."""
+        return (*self.master.inputs.layout("ledger").carried, *extras.among(self.ledger.columns))
+
+    def with_history(self) -> Books:
+        """A copy of these books that finds reversals and active days in one pass."""
+        return replace(self, history=self.history or History(self.ledger, self.bank))
+
+    def sharing_history(self, times: Iterable[datetime] = ()) -> Books:
+        """Make that pass now, for several screenings of the present or of the given times."""
+        history = History(self.ledger, self.bank, times)
+        together(self.spark, [lambda: history.digest, lambda: self.master.accounts])
+        return replace(self, history=history, as_of=None)
+
+    def of_bank(self, bank: Bank) -> Books:
+        """The same ledger under other settings. A history stays valid if its tokens do."""
+        history = self.history if bank.fixed_tokens == self.bank.fixed_tokens else None
+        master = MasterData(self.master.inputs, bank)
+        return replace(self, master=master, history=history, as_of=history and self.as_of)
+
     def as_recorded_by(self, time: datetime) -> Books:
-        """The books as they stood then. Rows without a recording time count from their booking."""
-        known = f"coalesce(recorded_at, ts) <= {literal(time)}"
-        return replace(self, ledger=self.ledger.where(known))
+        """The books as they stood then. A shared history must have been made for that time."""
+        known = self.ledger.where(f"{RECORDED} <= {literal(time)}")
+        return replace(self, ledger=known, as_of=self.history and time)
 
     def narrowed(self, condition: str) -> Books:
         """The books with only the rows that meet a condition on their times.
@@ -112,8 +140,16 @@ class Books:
     @once
     def reversals(self) -> Reversals:
         """All reversals, whenever booked: one that comes after a period still counts for it."""
+        if self.history:
+            return Reversals.staged(self.history.reversals(self.as_of))
         return Reversals.staged(reversal_entries(self.ledger, self.bank))
 
+    def active_days(self) -> DataFrame:
+        """For each ``account_id`` and day with a kept entry, at least the earliest ``ts``."""
+        if self.history:
+            return self.history.active_days(self.as_of)
+        return self.kept().select("account_id", "ts")
+
     @property
     def rows(self) -> DataFrame:
         """The ledger, ready for row-by-row work on all cores."""
@@ -154,13 +190,21 @@ class Books:
 
         outputs = {column: self._expression(column) for column in wanted}
         if "notes" not in wanted:
-            return rows.selectExpr(*named(**outputs)).distinct()
+            return self.without_copies(rows.selectExpr(*named(**outputs)))
         # Parties repeat the notes, so they are cut out only after the notes have been shuffled.
         early = {column: outputs[column] for column in wanted if column not in _NEEDS_PARTIES}
-        distinct = rows.selectExpr(*named(**{**early, "notes": PLAIN_NOTES})).distinct()
+        distinct = self.without_copies(rows.selectExpr(*named(**{**early, "notes": PLAIN_NOTES})))
         late = {column: column if column in early else outputs[column] for column in wanted}
         return extend(distinct, **parties(split_fields("notes"))).selectExpr(*named(**late))
 
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Each entry once. Where its copies differ in a carried column, the highest value stays."""
+        carried = {column: f"max({column})" for column in self.carried if column in rows.columns}
+        if not carried:
+            return rows.distinct()
+        declared = [column for column in rows.columns if column not in carried]
+        return summarize(rows, declared, **carried).select(*rows.columns)
+
     def not_yet_in(self, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Of some rows from this ledger, those whose ``entry_id`` a stored table does not hold."""
         if stored is None:
@@ -182,7 +226,7 @@ class Books:
             (_any_of(wanted, _NEEDS_CATEGORY), lambda: self.master.loan_categories),
             (_any_of(wanted, ACCOUNT_FIELDS), lambda: self.master.accounts),
             (_any_of(wanted, _OWN_ACCOUNT_TESTS), lambda: self.master.own_accounts),
-            ("txn_limit" in wanted, lambda: self.master.wallet_limits),
+            ("txn_limit" in wanted, self.master.require_wallet_limits),
         ]
         return [step for is_needed, step in steps if is_needed]
 
@@ -197,30 +241,51 @@ class Books:
         if column in _OWN_ACCOUNT_TESTS:
             return one_of(_OWN_ACCOUNT_TESTS[column], self.master.own_accounts)
         if column == "txn_limit":
+            self.master.require_wallet_limits()
             limits = ", ".join(map(literal, chain(*self.master.wallet_limits.items())))
             return f"CAST(map({limits}) AS map<string, decimal(18,2)>)[wallet]"
         return ENTRY_KINDS.get(column, column)
 
 
+@dataclass(frozen=True)
 class CleanedBooks(Books):
-    """Books over a stored table of ``CLEAN_COLUMNS``, as the load and merge jobs keep it.
+    """Books over a stored table with a folder per ``txn_date``, as the load and merge jobs keep it.
 
     Screening these reads only the days and columns it needs, whereas raw books have to search all
     narrations for reversals first.
+
+    Attributes:
+        days: The stored result of ``active_days``. Without it, all entries are read for that.
+        current: Turns the stored rows of some days into entries with ``CLEAN_COLUMNS``.
     """
 
+    days: DataFrame | None = None
+    current: Callable[[DataFrame], DataFrame] | None = None
+
+    def with_history(self) -> Books:
+        return self
+
+    def active_days(self) -> DataFrame:
+        return super().active_days() if self.days is None else self.days
+
     def kept(self, period: Period | None = None) -> DataFrame:
-        entries = self.ledger.selectExpr(*CLEAN_COLUMNS, *self.master.carried("ledger"))
-        if period is None:
-            return entries
-        first, last = literal(period.start.date()), literal(period.end.date())
-        return entries.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
+        rows = self.ledger
+        if period is not None:
+            first, last = literal(period.start.date()), literal(period.end.date())
+            rows = rows.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
+        return (self.current(rows) if self.current else rows).select(*CLEAN_COLUMNS, *self.carried)
 
     def entries(self, columns: Sequence[str], period: Period | None = None) -> DataFrame:
         outputs = {column: self._expression(column) for column in ["entry_id", *columns]}
         return self._with_account_fields(self.kept(period), columns).selectExpr(*named(**outputs))
 
 
+def first_entries_of_days(entries: DataFrame) -> DataFrame:
+    """The ``active_days`` of some cleaned entries."""
+    days = summarize(entries.dropna(subset=["account_id", "ts"]), ACCOUNT_DAY, ts="min(ts)")
+    return days.drop("txn_date")
+
+
 def _locate(rows: DataFrame) -> tuple[str, bool]:
     """The rows' range of ids as a condition, and whether they are bunched in few splits.
 

@@ -32,16 +32,21 @@ def reversal_entries(ledger: DataFrame, bank: Bank) -> DataFrame:
         .selectExpr("entry_id", "account_id", "ts", "signed_amount", "txn_type", "channel", "notes")
         .distinct()
     )
-    details = named(
-        amount="abs(signed_amount)",
-        reversed_txn_id=f"if(kind = 'system', {narration.reversed_txn_id()}, NULL)",
-        token=f"if(kind = 'free_text', {narration.quoted_token(bank.fixed_tokens)}, NULL)",
-        category=narration.keyword_category("-signed_amount", bank.not_repayments),
-    )
     reversals = classify(suspects).where("kind != 'noise'")
+    details = named(**reversal_details(bank))
     return reversals.selectExpr("entry_id", "account_id", "ts", "kind", *details)
 
 
+def reversal_details(bank: Bank) -> dict[str, str]:
+    """What a classified reversal entry says about the payment that it undoes."""
+    return {
+        "amount": "abs(signed_amount)",
+        "reversed_txn_id": f"if(kind = 'system', {narration.reversed_txn_id()}, NULL)",
+        "token": f"if(kind = 'free_text', {narration.quoted_token(bank.fixed_tokens)}, NULL)",
+        "category": narration.keyword_category("-signed_amount", bank.not_repayments),
+    }
+
+
 def describe(rows: DataFrame, bank: Bank) -> DataFrame:
     """Add direction, absolute amount, booking day and hour, and the category by keyword."""
     return extend(

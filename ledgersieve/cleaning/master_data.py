@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from ledgersieve.functions.literals import named
 from ledgersieve.operators.concurrency import once
 from ledgersieve.operators.relational import collect_bounded, extend, lookup, summarize, union
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.staging import GrowingStage, stage
 from ledgersieve.settings import Bank
+from ledgersieve.sources import extras
 from ledgersieve.sources.inputs import Inputs
+from ledgersieve.sources.layouts import InputError
 
 ACCOUNT_FIELDS = ("created_at", "tier", "business_line", "bvn")
 
@@ -32,10 +34,10 @@ def settle_accounts(
     settled = summarize(
         union([signed_up, account_info]).where("account_id IS NOT NULL"),
         ["account_id"],
-        **{field: _unanimous(field) for field in ACCOUNT_FIELDS},
+        **{field: unanimous(field) for field in ACCOUNT_FIELDS},
         conflict=" OR ".join(map(_disputed, ACCOUNT_FIELDS)),
         known="bool_or(known)",
-        **{column: _unanimous(column) for column in carried},
+        **{column: unanimous(column) for column in carried},
     )
     return settled.where("known").drop("known")
 
@@ -45,7 +47,7 @@ def settle_loans(loans: DataFrame) -> DataFrame:
     return summarize(
         loans.where("txn_id IS NOT NULL AND loan_category IS NOT NULL"),
         ["txn_id"],
-        loan_category=_unanimous("loan_category"),
+        loan_category=unanimous("loan_category"),
         loan_conflict=_disputed("loan_category"),
     )
 
@@ -56,11 +58,12 @@ class MasterData:
     def __init__(self, inputs: Inputs, bank: Bank = Bank()):
         self.inputs = inputs
         self.bank = bank
+        self._staged: list[GrowingStage] = []
 
     @once
     def accounts(self) -> DataFrame:
         signups, account_info = self.inputs["signups"], self.inputs["account_info"]
-        return stage(settle_accounts(signups, account_info, self.carried("signups")), lasting=True)
+        return self._stage(settle_accounts(signups, account_info, self.carried("signups")))
 
     @once
     def loan_categories(self) -> DataFrame:
@@ -75,9 +78,23 @@ class MasterData:
     def wallet_limits(self) -> dict[str, Decimal]:
         return {**dict(self._setting_rows("wallet_limits")), **self.bank.wallet_limits}
 
+    def require_wallet_limits(self) -> None:
+        """Fail if no limits were given at all, since rules that read them would find nothing."""
+        if not self.wallet_limits and "wallet_limits" not in self.inputs:
+            raise InputError(
+                "A rule needs the wallets' limits. Give them as the wallet_limits input or as"
+                " bank.wallet_limits in the settings, or turn off the rules that read them."
+            )
+
+    def renewed(self) -> MasterData:
+        """The master data as their files are now. This object must not be used afterwards."""
+        for table in self._staged:
+            table.release()
+        return MasterData(self.inputs.reopened(), self.bank)
+
     def carried(self, name: str) -> tuple[str, ...]:
         """The user's own columns of an input, which the reports show last."""
-        return self.inputs.layout(name).carried
+        return (*self.inputs.layout(name).carried, *extras.among(self.inputs[name].columns))
 
     def rejected_loans(self) -> DataFrame:
         """The loan rows of transactions that have several categories."""
@@ -93,13 +110,18 @@ class MasterData:
         reason = named(reason="if(conflict, 'conflict', 'no_account_id')")
         return rejected.selectExpr(*rows.columns, *reason)
 
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        self._staged.append(table := GrowingStage(self.inputs.spark, lasting=True))
+        return stage(rows, table)
+
     def _setting_rows(self, name: str) -> list:
         if name not in self.inputs:
             return []
         return collect_bounded(self.inputs[name], _MAX_SETTING_ROWS, name)
 
 
-def _unanimous(column: str) -> str:
+def unanimous(column: str) -> str:
+    """The aggregate that gives a group's one distinct value, or null if there are several."""
     return f"if(min({column}) = max({column}), min({column}), NULL)"
 
 

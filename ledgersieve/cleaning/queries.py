@@ -5,70 +5,84 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning import controls
-from ledgersieve.cleaning.books import CLEAN_COLUMNS, ENTRY_COLUMNS, ENTRY_KINDS, Books
+from ledgersieve.cleaning.books import CLEAN_COLUMNS, ENTRY_COLUMNS, ENTRY_KINDS
 from ledgersieve.cleaning.entries import classify, reversal_entries
-from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.cleaning.reversals import IS_REVERSED
+from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.functions.narration import PARTY_FIELDS
 from ledgersieve.operators.relational import lookup, summarize
-from ledgersieve.settings import DEFAULT_PERIOD, Period
-from ledgersieve.sources.inputs import Inputs
 from ledgersieve.sources.outputs import OutputFolder
 
 
-def classify_entries(spark: SparkSession, folder: str) -> DataFrame:
+def classify_entries(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Sort every entry into noise, one of the reversal kinds, or kept for screening."""
-    rows = classify(Books.in_folder(spark, folder).rows)
+    rows = classify(config.books(spark, folder).rows)
     return rows.select("entry_id", "account_id", "ts", "kind").distinct()
 
 
-def system_reversals(spark: SparkSession, folder: str) -> DataFrame:
+def system_reversals(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """System reversals that no adjustment duplicates, with the transaction and category undone."""
-    system = Books.in_folder(spark, folder).reversals.system
+    system = config.books(spark, folder).reversals.system
     return system.select(*ENTRY_COLUMNS, "reversed_txn_id", "category")
 
 
-def reversal_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def reversal_tokens(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """The tokens that free-text reversals quote, and how many reversals quote each."""
-    books = Books.in_folder(spark, folder)
+    books = config.books(spark, folder)
     quoting = reversal_entries(books.ledger, books.bank).where("token IS NOT NULL")
     return summarize(quoting, ["token"], reversal_count="count(1)")
 
 
-def reversal_matches(spark: SparkSession, folder: str) -> DataFrame:
+def reversal_matches(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """The reversed entries, and by which of the three routes each was found."""
-    books = Books.in_folder(spark, folder)
+    books = config.books(spark, folder)
     marked = books.reversals.mark(books.kept()).where(IS_REVERSED)
     return marked.select("entry_id", "account_id", "by_adjustment", "by_token", "by_id").distinct()
 
 
-def tag_loans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def tag_loans(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Every entry with the loan system's category. Conflicting loan rows go into quarantine."""
-    books = Books.in_folder(spark, folder)
+    books = config.books(spark, folder)
     OutputFolder(spark, output).write("quarantine/loans", books.master.rejected_loans())
     entries = books.ledger.select("entry_id", "txn_id").distinct()
     tagged = lookup(entries, books.master.loan_categories, ["txn_id"])
     return tagged.fillna(False, ["loan_conflict"])
 
 
-def categorize_entries(spark: SparkSession, folder: str) -> DataFrame:
+def categorize_entries(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Each kept entry's business category, direction and absolute amount."""
-    return Books.in_folder(spark, folder).entries(["category", "ledger_type", "amount"])
+    return config.books(spark, folder).entries(["category", "ledger_type", "amount"])
 
 
-def parse_narration(spark: SparkSession, folder: str) -> DataFrame:
+def parse_narration(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Each kept entry's receiver and sender, from its pipe-separated narration."""
-    return Books.in_folder(spark, folder).entries(["notes", *PARTY_FIELDS])
+    return config.books(spark, folder).entries(["notes", *PARTY_FIELDS])
 
 
-def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def clean_ledger(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """The ledger without noise, reversals and copies, with status, category and parties."""
-    return Books.in_folder(spark, folder).entries(CLEAN_COLUMNS)
+    return config.books(spark, folder).entries(CLEAN_COLUMNS)
 
 
-def build_accounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def build_accounts(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """One row per account. Export rows without an id or in conflict go into quarantine."""
-    master = MasterData(Inputs.in_folder(spark, folder))
+    master = config.master(spark, folder)
     rejected = {
         f"quarantine/{name}": master.rejected_account_rows(name)
         for name in ("signups", "account_info")
@@ -78,23 +92,34 @@ def build_accounts(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def period_transactions(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """The entries of a period, marked with the kinds and the limit that the rules share."""
     columns = (*ENTRY_COLUMNS, "status", "category", *ENTRY_KINDS, "txn_limit")
-    return Books.in_folder(spark, folder).entries(columns, period)
+    return config.books(spark, folder).entries(columns, config.period)
 
 
-def unmatched_reversals(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_reversals(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Reversal entries without an original, for reconciliation by hand."""
-    return controls.reversals_without_original(Books.in_folder(spark, folder))
+    return controls.reversals_without_original(config.books(spark, folder))
+
+
+def reversal_overreach(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
+    """Reversals that mark entries of several transactions, and so may hide genuine payments."""
+    return controls.overreaching_reversals(config.books(spark, folder))
 
 
-def ledger_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_control_totals(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Account for every row and every unit of money through cleaning, per booking day."""
-    return controls.control_totals(Books.in_folder(spark, folder))
+    return controls.control_totals(config.books(spark, folder))
 
 
-def balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def balance_breaks(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Where balances do not follow from the amounts, a sign of entries missing from the exports."""
-    return controls.broken_balances(Books.in_folder(spark, folder).ledger)
+    return controls.broken_balances(config.books(spark, folder).ledger)

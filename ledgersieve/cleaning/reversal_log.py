@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.cleaning.reversals import IS_REVERSED, MATCH_KEY, Reversals
+from ledgersieve.functions.literals import literal, one_of
 from ledgersieve.operators.relational import lookup, union
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.staging import stage, stage_measured
 from ledgersieve.sources.batches import AppendedTable
 
 
@@ -16,7 +17,7 @@ class ReversalLog:
     """The stored reversal entries of numbered deliveries."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendedTable(spark, path)
+        self._table = AppendedTable(spark, path, order="entry_id")
 
     def add(self, delivery: int, books: Books) -> Reversals:
         """Store a delivery's new reversals and return them together with all earlier ones."""
@@ -28,13 +29,27 @@ class ReversalLog:
         """The kept rows of earlier deliveries whose marks this delivery may change.
 
         Those are the rows that its reversals name, and those named by a system reversal that one
-        of its adjustments now cancels. One delivery's reversals are few, so Spark can normally
-        sift the stored rows in a scan, without shuffling them.
+        of its adjustments now cancels. Only the adjustments' days and the range of the named ids
+        are read, unless a token calls for all narrations. The rows must have a ``txn_date``.
         """
         logged = self._table.read(before=delivery + 1, with_batch=True)
         new = logged.where(f"batch = {delivery}")
         adjusted = new.where("kind = 'adjustment'").select(*MATCH_KEY).distinct()
         system = logged.where("kind = 'system'")
         cancelled = lookup(system, adjusted, MATCH_KEY, "semi", nulls_match=True)
-        leads = Reversals.staged(union([new, cancelled]), cancel_duplicates=False)
-        return stage(leads.mark(stored).where(IS_REVERSED).selectExpr(*stored.columns))
+        leads, named = stage_measured(
+            union([new, cancelled]),
+            characters="coalesce(sum(length(token)), 0)",
+            days="collect_set(if(kind = 'adjustment', date(ts), NULL))",
+            undated="count_if(kind = 'adjustment' AND ts IS NULL) > 0",
+            lowest="min(reversed_txn_id)",
+            highest="max(reversed_txn_id)",
+        )
+        if not named["characters"]:
+            stored = stored.where(
+                f"txn_id BETWEEN {literal(named['lowest'])} AND {literal(named['highest'])}"
+                f" OR {one_of('txn_date', named['days'])}"
+                f" OR txn_date IS NULL AND {literal(named['undated'])}"
+            )
+        marked = Reversals(leads, named["characters"], cancel_duplicates=False).mark(stored)
+        return stage(marked.where(IS_REVERSED).selectExpr(*stored.columns))

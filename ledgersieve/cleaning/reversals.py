@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgersieve.functions.money import total
 from ledgersieve.operators.concurrency import once
 from ledgersieve.operators.relational import lookup, summarize, union
 from ledgersieve.operators.staging import stage_measured
@@ -97,6 +98,33 @@ class Reversals:
             first_reversal_id="min(first_mark)",
         )
 
+    def reach(self, reversed_rows: DataFrame) -> DataFrame:
+        """Per reversal, what it marks among the distinct rows by its own route.
+
+        ``plausible_entries`` counts the marked entries with the reversal's account and amount.
+        """
+        named_ids = self.system.selectExpr("*", "reversed_txn_id AS txn_id")
+        routes = [
+            (self.adjustments, reversed_rows, MATCH_KEY, True),
+            (named_ids, reversed_rows, ["txn_id"], False),
+            (self.quoting, self._tokens_in(reversed_rows), ["token"], False),
+        ]
+        figures = {
+            "marked_txns": "count(DISTINCT txn_id) + count_if(txn_id IS NULL)",
+            "marked_entries": "count(1)",
+            "marked_accounts": "count(DISTINCT account_id)",
+            "marked_value": total(),
+        }
+        parts = []
+        for reversals, marked, keys, nulls_match in routes:
+            reached = lookup(
+                reversals, summarize(marked, keys, **figures), keys, "inner", nulls_match
+            )
+            alike = list(dict.fromkeys([*keys, "account_id", "amount"]))
+            plausible = summarize(marked, alike, plausible_entries="count(1)")
+            parts.append(lookup(reached, plausible, alike).fillna(0, ["plausible_entries"]))
+        return union(parts).select("entry_id", "kind", *MATCH_KEY, *figures, "plausible_entries")
+
     def unmatched(self, reversed_rows: DataFrame) -> DataFrame:
         """The reversals that mark none of the rows by their own route, with the ``reason``."""
         keys = reversed_rows.select(*MATCH_KEY).distinct()

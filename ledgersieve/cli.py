@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from functools import cached_property
 from importlib import import_module
@@ -13,18 +14,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.cleaning.books import Books, CleanedBooks
+from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.configuration import Configuration
-from ledgersieve.plans import loading, runs, validation
+from ledgersieve.plans import loading, restatement, runs, validation
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
+from ledgersieve.reports import stored, tuning
+from ledgersieve.reports.screening import Screening
 from ledgersieve.settings import Period
 from ledgersieve.sources.dated_reports import FORMATS, DatedReports
 from ledgersieve.sources.inputs import Inputs, tables_in
 from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.sources.workbooks import workbook_files
-from ledgersieve.streaming import ingest, reversals, windows
+from ledgersieve.streaming import ingest, new_accounts, reversals, windows
 
 _INPUTS = (
     "ledger",
@@ -39,6 +42,7 @@ _STREAMS = {
     "ledger": ingest.LedgerIngest,
     "signups": ingest.SignupUpsert,
     "entry-alerts": ingest.EntryAlerts,
+    "new-accounts": new_accounts.NewAccountAlerts,
     "reversals": reversals.ReversalStatus,
     "daily-limit": windows.DailyLimitMonitor,
     "velocity": windows.VelocityMonitor,
@@ -80,6 +84,24 @@ class Commands:
         """Catch up on the daily runs that are not finished, each as it would have looked."""
         runs.backfill(self._books, self._run_times, self._reports, self._config.rules)
 
+    def restate(self) -> None:
+        """Redo stored daily runs with all rows recorded since, and store the alerts that differ."""
+        rules = self._config.rules
+        restatement.restate(self._books, self._run_times, self._stored, self.output, rules)
+
+    def dashboard(self) -> None:
+        """Bring the dashboard's views and the trend across runs up to date with stored reports."""
+        stored.refresh_views(self._stored, self.output)
+        self.output.write("dashboard/levels_across_runs", stored.levels_across_runs(self._stored))
+
+    def compare(self) -> None:
+        """Screen a period under the present and the proposed settings, and store what differs."""
+        books, proposed = self._books.with_history(), _read_settings(self.options.proposed)
+        period = Period(self.options.start, self.options.end)
+        before = Screening(books, period, self._config.rules)
+        after = Screening(books.of_bank(proposed.bank), period, proposed.rules)
+        self.output.write("impact", tuning.change_impact(before, after, self.output))
+
     def register(self) -> None:
         """Merge the hits of daily runs into one register of alerts."""
         AlertRegister(self.output).catch_up(self._books, self._run_times, self._config.rules)
@@ -111,22 +133,30 @@ class Commands:
             self.spark.streams.awaitAnyTermination()
 
     def query(self) -> None:
-        """Run a ready-made query with its defaults, and store the result under its name."""
-        function = ready_made_queries()[self.options.name]
-        keeps_tables = "output" in inspect.signature(function).parameters
-        more = {"output": self.output.path} if keeps_tables else {}
-        self.output.write(self.options.name, function(self.spark, self.options.tables, **more))
+        """Run a ready-made query, and store the result under its name."""
+        options, function = self.options, ready_made_queries()[self.options.name]
+        accepted = inspect.signature(function).parameters
+        usual = accepted["config"].default.period
+        period = Period(options.start or usual.start, options.end or usual.end)
+        given = {
+            "config": replace(self._config, period=period),
+            "output": self.output.path,
+            "run_time": options.run_time,
+            "run_times": options.first and self._run_times,
+            "hold_out_from": options.hold_out_from,
+        }
+        arguments = {name: value for name, value in given.items() if value and name in accepted}
+        self.output.write(options.name, function(self.spark, options.tables, **arguments))
 
     @cached_property
     def _config(self) -> Configuration:
-        path = self.options.settings
-        return Configuration.from_toml(path.read_text(encoding="utf-8") if path else "")
+        return _read_settings(self.options.settings)
 
     @cached_property
     def _inputs(self) -> Inputs:
         paths = tables_in(self.spark, self.options.tables) if self.options.tables else {}
         paths.update({name: path for name in _INPUTS if (path := getattr(self.options, name))})
-        return Inputs(self.spark, paths, self._config.headers, self._config.carried)
+        return self._config.inputs(self.spark, paths, keep_extras=not self.options.no_extras)
 
     @property
     def _master(self) -> MasterData:
@@ -139,11 +169,9 @@ class Commands:
     @property
     def _screened(self) -> Books:
         if self.options.loaded:
-            cleaned = OutputFolder(self.spark, self.options.loaded).read("transactions")
-            return CleanedBooks(cleaned, self._master)
+            return loading.loaded_books(OutputFolder(self.spark, self.options.loaded), self._master)
         if self.options.merged:
-            cleaned = MergedLedger(OutputFolder(self.spark, self.options.merged)).entries()
-            return CleanedBooks(cleaned, self._master)
+            return MergedLedger(OutputFolder(self.spark, self.options.merged)).books(self._master)
         if self.options.workbooks:
             contents = workbook_files(self.spark, self.options.workbooks)
             return loading.with_workbooks(self._books, contents, self.output)
@@ -153,10 +181,14 @@ class Commands:
     def _reports(self) -> DatedReports:
         return DatedReports(self.output, self.options.format)
 
+    @property
+    def _stored(self) -> DatedReports:
+        return DatedReports(OutputFolder(self.spark, self.options.reports), self.options.format)
+
     @property
     def _run_times(self) -> list[datetime]:
         first = datetime.combine(self.options.first, self.options.at)
-        return runs.daily_run_times(first, self.options.last)
+        return runs.daily_run_times(first, self.options.last or first.date())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -174,11 +206,15 @@ def build_parser() -> argparse.ArgumentParser:
     moment, day = datetime.fromisoformat, date.fromisoformat
     daily = command(Commands.daily, _input_options, _source_options, _report_options)
     daily.add_argument("--run-time", type=moment, default=datetime.now(), help="default: now")
-    screen = command(Commands.screen, _input_options, _source_options, _report_options)
-    screen.add_argument("--start", type=moment, required=True, help="first booking time")
-    screen.add_argument("--end", type=moment, required=True, help="last booking time, included")
+    screen = command(
+        Commands.screen, _input_options, _source_options, _report_options, _period_options
+    )
     screen.add_argument("--run-date", type=day, default=date.today(), help="default: today")
     command(Commands.backfill, _input_options, _run_options, _report_options)
+    command(Commands.restate, _input_options, _run_options, _stored_options)
+    command(Commands.dashboard, _stored_options)
+    compare = command(Commands.compare, _input_options, _period_options)
+    compare.add_argument("--proposed", type=Path, required=True, help="TOML file of new settings")
     command(Commands.register, _input_options, _run_options)
     command(Commands.load, _input_options)
     merge = command(Commands.merge, _input_options)
@@ -191,14 +227,26 @@ def build_parser() -> argparse.ArgumentParser:
     query = command(Commands.query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder with the inputs as NAME.parquet")
+    query.add_argument("--settings", type=Path, help="TOML file of bank settings and thresholds")
+    query.add_argument("--run-time", type=moment, help="for queries about one daily run")
+    query.add_argument(
+        "--hold-out-from", type=moment, help="verdicts from then on only test models"
+    )
+    _period_options(query, required=False)
+    _run_options(query, required=False)
     return parser
 
 
+def _read_settings(path: Path | None) -> Configuration:
+    return Configuration.from_toml(path.read_text(encoding="utf-8") if path else "")
+
+
 def _input_options(parser: argparse.ArgumentParser) -> None:
     inputs = parser.add_argument_group("inputs", "Files or folder trees of Parquet, CSV or .xlsx.")
     inputs.add_argument("--tables", help="folder with inputs as NAME.parquet")
     for name in _INPUTS:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
+    inputs.add_argument("--no-extras", action="store_true", help="leave undeclared columns out")
     parser.add_argument("--settings", type=Path, help="TOML file of bank settings and thresholds")
 
 
@@ -213,9 +261,21 @@ def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=FORMATS, default="parquet", help="of the reports")
 
 
-def _run_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--first", type=date.fromisoformat, required=True, help="first run date")
-    parser.add_argument("--last", type=date.fromisoformat, required=True, help="last run date")
+def _stored_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--reports", required=True, help="output of the daily runs")
+    _report_options(parser)
+
+
+def _period_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    moment = datetime.fromisoformat
+    parser.add_argument("--start", type=moment, required=required, help="first booking time")
+    parser.add_argument("--end", type=moment, required=required, help="last booking time, included")
+
+
+def _run_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    day = date.fromisoformat
+    parser.add_argument("--first", type=day, required=required, help="first run date")
+    parser.add_argument("--last", type=day, required=required, help="last run date")
     parser.add_argument("--at", type=time.fromisoformat, default=time(6), help="default: 06:00")
 
 

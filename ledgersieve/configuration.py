@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from datetime import timedelta
 from decimal import Decimal
 from typing import Any, TypeVar
 
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgersieve.cleaning.books import Books
+from ledgersieve.cleaning.master_data import MasterData
+from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import ALL_RULES, Rule
-from ledgersieve.settings import Bank
+from ledgersieve.settings import DEFAULT_PERIOD, Bank, Period
+from ledgersieve.sources.inputs import Inputs, tables_in
 
 Settings = TypeVar("Settings")
 
@@ -20,16 +26,33 @@ _WIDENINGS = ((int, Decimal), (list, tuple))
 
 @dataclass(frozen=True)
 class Configuration:
-    """Everything about a job that is not an input table or a date."""
+    """Everything about a job that is not an input table or the time of its run."""
 
     bank: Bank = Bank()
     rules: tuple[Rule, ...] = ALL_RULES
     headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     carried: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    time_format: str | None = None
+    period: Period = DEFAULT_PERIOD
+
+    def inputs(
+        self, spark: SparkSession, tables: Mapping[str, str | DataFrame], keep_extras: bool = True
+    ) -> Inputs:
+        return Inputs(spark, tables, self.headers, self.carried, keep_extras, self.time_format)
+
+    def master(self, spark: SparkSession, folder: str, keep_extras: bool = False) -> MasterData:
+        """The master data of the inputs that lie in a folder as ``<name>.parquet``."""
+        return MasterData(self.inputs(spark, tables_in(spark, folder), keep_extras), self.bank)
+
+    def books(self, spark: SparkSession, folder: str, keep_extras: bool = False) -> Books:
+        return Books.of(self.master(spark, folder, keep_extras).inputs, self.bank)
+
+    def screening(self, spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> Screening:
+        return Screening(self.books(spark, folder), self.period, self.rules, keep)
 
     @classmethod
     def from_toml(cls, text: str) -> Configuration:
-        """Read any of ``bank``, ``rules.<name>``, ``headers.<input>`` and ``carried.<input>``.
+        """Read ``bank``, ``rules.<name>``, ``exports``, ``headers.<input>``, ``carried.<input>``.
 
         A length of time is written like ``{ minutes = 10 }``, and ``enabled = false`` drops a rule.
 
@@ -38,7 +61,9 @@ class Configuration:
                 mistake cannot leave a threshold at its default unnoticed.
         """
         given = tomllib.loads(text, parse_float=Decimal)
-        _reject_unknown("section", given, ["bank", "rules", "headers", "carried"])
+        _reject_unknown("section", given, ["bank", "rules", "exports", "headers", "carried"])
+        exports = given.get("exports", {})
+        _reject_unknown("setting of exports", exports, ["time_format"])
         by_rule = given.get("rules", {})
         _reject_unknown("rule", by_rule, [rule.name for rule in ALL_RULES])
         rules = []
@@ -47,7 +72,11 @@ class Configuration:
             if _like(True, changes.pop("enabled", True), "enabled"):
                 rules.append(_changed(rule, changes))
         bank = _changed(Bank(), given.get("bank", {}))
-        return cls(bank, tuple(rules), given.get("headers", {}), given.get("carried", {}))
+        headers, carried = given.get("headers", {}), given.get("carried", {})
+        return cls(bank, tuple(rules), headers, carried, exports.get("time_format"))
+
+
+DEFAULTS = Configuration()
 
 
 def _changed(defaults: Settings, changes: Mapping[str, Any]) -> Settings:

@@ -5,43 +5,59 @@ Without an ``output`` folder, models and quality reports last only as long as th
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.cleaning.books import Books
+from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.learning import supervised, unsupervised
 from ledgersieve.learning.verdicts import DEFAULT_HOLD_OUT_FROM
 from ledgersieve.reports.profiles import PROFILE_READS
-from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import Scope
-from ledgersieve.settings import DEFAULT_PERIOD
 from ledgersieve.sources.outputs import OutputFolder
 
 
-def learned_rule_weights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def learned_rule_weights(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    hold_out_from: datetime = DEFAULT_HOLD_OUT_FROM,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
     """Learn catalogue weights from investigators' verdicts, in place of hand-set ones."""
-    screening = Screening.in_folder(spark, folder)
+    screening = config.screening(spark, folder)
     outcomes = screening.books.master.inputs["case_outcomes"]
-    return supervised.learn_weights(
-        screening, outcomes, DEFAULT_HOLD_OUT_FROM, OutputFolder(spark, output)
-    )
+    return supervised.learn_weights(screening, outcomes, hold_out_from, OutputFolder(spark, output))
 
 
-def alert_triage_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def alert_triage_model(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    hold_out_from: datetime = DEFAULT_HOLD_OUT_FROM,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
     """Predict which accounts investigators will confirm as fraud, to order the review queue."""
-    screening = Screening.in_folder(spark, folder, PROFILE_READS)
+    screening = config.screening(spark, folder, PROFILE_READS)
     outcomes = screening.books.master.inputs["case_outcomes"]
-    return supervised.train_triage(
-        screening, outcomes, DEFAULT_HOLD_OUT_FROM, OutputFolder(spark, output)
-    )
+    return supervised.train_triage(screening, outcomes, hold_out_from, OutputFolder(spark, output))
 
 
-def peer_groups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def peer_groups(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Cluster the active accounts by behaviour and measure how far each lies from its peers."""
-    scope = Scope(Books.in_folder(spark, folder), DEFAULT_PERIOD, unsupervised.PEER_READS)
+    scope = Scope(config.books(spark, folder), config.period, unsupervised.PEER_READS)
     return unsupervised.group_peers(scope, OutputFolder(spark, output))
 
 
-def account_day_anomalies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The most unusual hundredth of the account-days that none of the rules flags."""
-    screening = Screening.in_folder(spark, folder, PROFILE_READS)
-    return unsupervised.unusual_days(screening, OutputFolder(spark, output))
+def account_day_anomalies(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    min_score: float = unsupervised.UNUSUAL_SCORE,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """The account-days that none of the rules flags although they are far from normal."""
+    screening = config.screening(spark, folder, PROFILE_READS)
+    return unsupervised.unusual_days(screening, OutputFolder(spark, output), min_score)

@@ -4,58 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.cleaning.books import Books
+from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.functions.literals import literal
 from ledgersieve.network.loan_tracing import trace_loans
 from ledgersieve.network.payments import PAYMENT_COLUMNS, SIZEABLE, internal, sizeable_payments
 from ledgersieve.network.propagation import propagate
 from ledgersieve.network.rings import cases, rings
 from ledgersieve.network.round_trips import RoundTrips
-from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import Scope
-from ledgersieve.settings import DEFAULT_PERIOD, Period
 
 
-def account_rings(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def account_rings(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Rings of accounts joined by a shared holder or sizeable transfers, over any distance."""
-    books = Books.in_folder(spark, folder)
-    payments = sizeable_payments(books, period)
+    books = config.books(spark, folder)
+    payments = sizeable_payments(books, config.period)
     return rings(books.master.accounts, internal(payments, books.master.accounts))
 
 
 def transfer_communities(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, folder: str, resolution: float = 1.0, config: Configuration = DEFAULTS
 ) -> DataFrame:
-    """Rings split into groups of accounts and receivers small enough to investigate as one case."""
-    books = Books.in_folder(spark, folder)
-    payments = sizeable_payments(books, period)
-    return cases(books.master.accounts, payments)
+    """Rings split into tight groups to investigate as one case; smaller at a higher resolution."""
+    books = config.books(spark, folder)
+    payments = sizeable_payments(books, config.period)
+    return cases(books.master.accounts, payments, resolution)
 
 
 def loan_fund_tracing(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """The sizeable payments by which loan money moves on from account to account."""
     is_payment = f"is_out AND amount >= {literal(SIZEABLE)}"
     columns = ["receiver_account", "is_loan", "is_out"]
-    scope = Scope(Books.in_folder(spark, folder), period, columns, f"is_loan OR {is_payment}")
+    scope = Scope(config.books(spark, folder), config.period, columns, f"is_loan OR {is_payment}")
     payments = scope.entries.where(is_payment).select(*PAYMENT_COLUMNS)
     return trace_loans(scope.entries.where("is_loan"), payments, at_most=scope.size)
 
 
 def round_trip_transfers(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """Sizeable transfers whose money returns to the sender through other accounts within a week."""
-    books = Books.in_folder(spark, folder)
-    return RoundTrips().find(internal(sizeable_payments(books, period), books.master.accounts))
+    books = config.books(spark, folder)
+    payments = sizeable_payments(books, config.period)
+    return RoundTrips().find(internal(payments, books.master.accounts))
 
 
 def risk_propagation(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """Risk scores spread along internal payments, so that quiet accounts fed by risky ones show."""
-    screening = Screening(Books.in_folder(spark, folder), period)
+    screening = config.screening(spark, folder)
     scores = screening.scored(screening.accounts).selectExpr(
         "account_id", "coalesce(risk_score, 0) AS own_score"
     )

@@ -6,14 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import CLEAN_COLUMNS, Books
+from ledgersieve.cleaning.books import CLEAN_COLUMNS, Books, CleanedBooks, first_entries_of_days
+from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.cleaning.reversal_log import ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
-from ledgersieve.functions.literals import named
+from ledgersieve.functions.literals import named, one_of
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, union
-from ledgersieve.sources.batches import KeyedTable
+from ledgersieve.operators.staging import short_lived_stages, stage_measured
+from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -23,10 +25,15 @@ class MergedLedger:
     """After each merge the table equals the cleaned form of all rows delivered so far.
 
     A merge writes only the delivery's new entries and the stored ones whose status it changes.
+    They lie in a folder per booking day. A small table of the days on which each account was active
+    saves screenings from reading the older ones.
     """
 
     def __init__(self, folder: OutputFolder):
-        self._entries = KeyedTable(folder.spark, folder / "transactions", ["entry_id"])
+        self._entries = KeyedTable(
+            folder.spark, folder / "transactions", ["entry_id"], "entry_id", partition="txn_date"
+        )
+        self._days = AppendedTable(folder.spark, folder / "active_days")
         self._reversals = ReversalLog(folder.spark, folder / "reversals")
 
     def merged_deliveries(self) -> list[int]:
@@ -40,17 +47,34 @@ class MergedLedger:
             return
         if merged and delivery < merged[-1]:
             raise ValueError(f"Delivery {delivery} cannot follow delivery {merged[-1]}")
+        with short_lived_stages(books.spark):
+            self._merge(delivery, books)
+
+    def entries(self) -> DataFrame:
+        """The cleaned entries, with the ``delivery`` that brought each and its ``first_status``."""
+        return self._current(self._versions())
+
+    def books(self, master: MasterData) -> CleanedBooks:
+        """The table, ready to be screened."""
+        days = self._days.read(before=max(self.merged_deliveries(), default=0) + 1)
+        return CleanedBooks(self._versions(), master, days=days, current=self._current)
 
+    def _merge(self, delivery: int, books: Books) -> None:
         stored = self._entries.versions(before=delivery)
         reversals, new = together(
             books.spark,
             [
                 lambda: self._reversals.add(delivery, books),
-                lambda: books.not_yet_in(stored, _delivered(delivery, books)),
+                lambda: _new_entries(delivery, books, stored),
             ],
         )
-        _, revisited = together(
-            books.spark, [lambda: reversals.search, lambda: self._revisited(delivery, stored)]
+        revisited, *_ = together(
+            books.spark,
+            [
+                lambda: self._revisited(delivery, stored),
+                lambda: reversals.search,
+                lambda: self._days.write(delivery, first_entries_of_days(new)),
+            ],
         )
         judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
         changes = judged.where("NOT status <=> new_status").selectExpr(
@@ -58,13 +82,17 @@ class MergedLedger:
             "delivery",
             *named(status="new_status", first_status="coalesce(first_status, new_status)"),
         )
+        # The upsert marks the delivery as merged, so it has to come last.
         self._entries.upsert(delivery, changes, is_new=f"delivery = {delivery}")
 
-    def entries(self) -> DataFrame:
-        """The cleaned entries, with the ``delivery`` that brought each and its ``first_status``."""
-        stored = self._entries.read()
-        if stored is None:
+    def _versions(self) -> DataFrame:
+        versions = self._entries.versions()
+        if versions is None:
             raise FileNotFoundError("No delivery has been merged yet")
+        return versions
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        stored = self._entries.current(versions)
         columns = {column: column for column in (*CLEAN_COLUMNS, *stored.columns)}
         columns.update(parties(split_fields(PLAIN_NOTES)), notes=PLAIN_NOTES)
         return stored.selectExpr(*named(**columns))
@@ -78,12 +106,16 @@ class MergedLedger:
 
 def _fixed_columns(books: Books) -> list[str]:
     """What never changes. Notes stay raw for later reversals to search; readers parse them."""
-    columns = (*CLEAN_COLUMNS, *books.master.carried("ledger"))
+    columns = (*CLEAN_COLUMNS, *books.carried)
     return [column for column in columns if column not in ("status", *PARTY_FIELDS)]
 
 
-def _delivered(delivery: int, books: Books) -> DataFrame:
-    """A delivery's kept entries, still without a status."""
-    entries = books.categorized(books.kept()).selectExpr(*_fixed_columns(books)).distinct()
+def _new_entries(delivery: int, books: Books, stored: DataFrame | None) -> DataFrame:
+    """A delivery's kept entries, still without a status, less those stored under their days."""
+    kept = books.categorized(books.kept()).select(*_fixed_columns(books))
+    entries, seen = stage_measured(books.without_copies(kept), days="collect_set(txn_date)")
+    if stored is not None:
+        same_days = stored.where(f"txn_date IS NULL OR {one_of('txn_date', seen['days'])}")
+        entries = entries.join(same_days.select("entry_id"), "entry_id", "anti")
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)

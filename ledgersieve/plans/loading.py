@@ -2,30 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import TRANSACTION_COLUMNS, Books
+from ledgersieve.cleaning.books import (
+    TRANSACTION_COLUMNS,
+    Books,
+    CleanedBooks,
+    first_entries_of_days,
+)
+from ledgersieve.cleaning.master_data import MasterData
+from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import lookup, summarize, union
 from ledgersieve.operators.staging import stage
+from ledgersieve.sources import extras
 from ledgersieve.sources.layouts import LEDGER, Layout
 from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.sources.workbooks import read_workbooks
 
 
 def load(books: Books, output: OutputFolder) -> DataFrame:
-    """Store ``transactions``, ``accounts`` and the rows in ``quarantine``; return the first."""
+    """Store ``transactions``, ``accounts`` and the rows in ``quarantine``; return the first.
+
+    The transactions lie in a folder per booking day. A small table of each account's
+    ``active_days`` saves screenings from reading the older ones.
+    """
     master = books.master
-    transactions = books.entries([*TRANSACTION_COLUMNS, *master.carried("ledger")])
+
+    def store_transactions() -> DataFrame:
+        entries = books.entries([*TRANSACTION_COLUMNS, *books.carried])
+        stored = output.write("transactions", entries, partition="txn_date")
+        output.write("active_days", first_entries_of_days(stored))
+        return stored
+
     tables = {
-        # Sorted files let readers skip the days they do not need.
-        "transactions": transactions.sortWithinPartitions("txn_date"),
         "accounts": master.accounts,
         "quarantine/ledger": master.inputs["ledger"].where("entry_id IS NULL"),
         "quarantine/loans": master.rejected_loans(),
         "quarantine/signups": master.rejected_account_rows("signups"),
         "quarantine/account_info": master.rejected_account_rows("account_info"),
     }
-    return output.write_all(tables)["transactions"]
+    if (problems := master.inputs.problems()) is not None:
+        tables["quarantine/exports"] = problems
+    return together(books.spark, [store_transactions, lambda: output.write_all(tables)])[0]
+
+
+def loaded_books(store: OutputFolder, master: MasterData) -> CleanedBooks:
+    """What ``load`` has stored, ready to be screened."""
+    transactions = extras.restored(store.read("transactions"))
+    return CleanedBooks(transactions, master, days=store.read("active_days"))
 
 
 def ingest_workbooks(
@@ -38,7 +64,7 @@ def ingest_workbooks(
         output: Where the tables go.
         layout: The ledger's layout, with any further headers.
     """
-    workbooks = read_workbooks(contents, layout.without("recorded_at"))
+    workbooks = read_workbooks(contents, _as_exported(layout))
     tables = {
         "workbook_rows": workbooks.rows,
         "quarantine/unreadable_workbooks": workbooks.unreadable,
@@ -50,20 +76,28 @@ def with_workbooks(books: Books, contents: DataFrame, output: OutputFolder) -> B
     """The books with the entries of branch workbooks appended.
 
     An entry that occurs more than once is taken whole from the ledger, or else from the first
-    file and row. Unreadable files and rows without an entry id go into quarantine.
+    file and row. Unreadable files and rows without an entry id go into quarantine, and rows
+    with cells that do not fit are listed there too.
     """
-    layout = books.master.inputs.layout("ledger").without("recorded_at")
+    layout = _as_exported(books.master.inputs.layout("ledger"))
     workbooks = read_workbooks(contents, layout)
     output.write_all(
         {
             "quarantine/unreadable_workbooks": workbooks.unreadable,
             "quarantine/workbook_rows": workbooks.rows.where("entry_id IS NULL"),
+            "quarantine/misfit_workbook_rows": workbooks.rows.where("bad_cells > 0"),
         }
     )
+    columns = [*layout.types, *extras.among(workbooks.rows.columns)]
     firsts = summarize(
         workbooks.rows.where("entry_id IS NOT NULL"),
         ["entry_id"],
-        entry=f"min_by(struct({', '.join(layout.types)}), struct(file_path, sheet_row))",
+        entry=f"min_by(struct({', '.join(columns)}), struct(file_path, sheet_row))",
     )
     unseen = lookup(firsts, books.ledger.select("entry_id").distinct(), ["entry_id"], "anti")
     return Books(union([books.ledger, stage(unseen.select("entry.*"))]), books.master)
+
+
+def _as_exported(layout: Layout) -> Layout:
+    """Branch workbooks hold no recording time, and only the export headers count in them."""
+    return replace(layout.without("recorded_at"), accepts_names=False)

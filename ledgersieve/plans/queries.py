@@ -1,6 +1,7 @@
 """The batch jobs over a folder of input tables. Each returns the main table that it stored.
 
-Without an ``output`` folder, the stored tables last only as long as the Spark application.
+Without an ``output`` folder, the stored tables last only as long as the Spark application. They
+keep the exports' extra columns; what is returned has the standard columns only.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
+from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.functions.literals import literal
-from ledgersieve.plans import loading, runs, validation
+from ledgersieve.plans import loading, restatement, runs, validation
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
-from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME, Period
+from ledgersieve.reports import stored
+from ledgersieve.settings import DEFAULT_RUN_TIME
+from ledgersieve.sources import extras
 from ledgersieve.sources.dated_reports import DatedReports
-from ledgersieve.sources.inputs import Inputs
 from ledgersieve.sources.outputs import OutputFolder
+from ledgersieve.sources.workbooks import workbook_files
 
 DEFAULT_REPORT_DATE = date(2026, 1, 5)
 DEFAULT_RUN_TIMES = tuple(DEFAULT_RUN_TIME - timedelta(days=days) for days in (2, 1, 0))
@@ -30,35 +34,51 @@ def daily_screening(
     folder: str,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """The scheduled run over the last week. Stores three reports and returns the risk report."""
-    store = DatedReports(OutputFolder(spark, output))
-    return runs.screen_daily(Books.in_folder(spark, folder), run_time, store).risk_report
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    return extras.left_out(runs.screen_daily(books, run_time, store, config.rules).risk_report)
 
 
 def on_demand_screening(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    period: Period = DEFAULT_PERIOD,
     run_date: date = DEFAULT_REPORT_DATE,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Screen a chosen period. Stores three reports and returns the screened entries."""
-    store = DatedReports(OutputFolder(spark, output))
-    return runs.screen(Books.in_folder(spark, folder), period, run_date, store).screened_entries
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    reports = runs.screen(books, config.period, run_date, store, config.rules)
+    return extras.left_out(reports.screened_entries)
 
 
 def workbook_screening(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    period: Period = DEFAULT_PERIOD,
     run_date: date = DEFAULT_REPORT_DATE,
+    workbooks: str | None = None,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Screen the ledger together with the branch workbooks, and return the summary."""
-    inputs, results = Inputs.in_folder(spark, folder), OutputFolder(spark, output)
-    books = loading.with_workbooks(Books.of(inputs), inputs["ledger_workbooks"], results)
-    return runs.screen(books, period, run_date, DatedReports(results)).summary
+    reports = _screen_with_workbooks(_reports(spark, output), folder, workbooks, run_date, config)
+    return extras.left_out(reports.summary)
+
+
+def screened_extra_columns(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_date: date = DEFAULT_REPORT_DATE,
+    workbooks: str | None = None,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """The same screening, with a row for each value that an entry has in an extra column."""
+    reports = _screen_with_workbooks(_reports(spark, output), folder, workbooks, run_date, config)
+    shown = "account_id", "risk_score", "risk_level"
+    return extras.one_per_row(reports.screened_entries, "entry_id", *shown)
 
 
 def screening_backfill(
@@ -66,11 +86,51 @@ def screening_backfill(
     folder: str,
     output: str | None = None,
     run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Catch up on missed daily runs, each as it would have looked, and return their totals."""
-    store = DatedReports(OutputFolder(spark, output))
-    summaries = runs.backfill(Books.in_folder(spark, folder), run_times, store)
-    return summaries.drop("weight", "description")
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    summaries = runs.backfill(books, run_times, store, config.rules)
+    return extras.left_out(summaries).drop("weight", "description")
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """Catch up on the daily runs, then build the dashboard's three views from their reports."""
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    runs.backfill(books, run_times, store, config.rules)
+    return stored.refresh_views(store, store.folder)
+
+
+def risk_trend_across_runs(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """Catch up on the daily runs, then follow the accounts at each risk level from run to run."""
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    runs.backfill(books, run_times, store, config.rules)
+    return stored.levels_across_runs(store)
+
+
+def report_restatement(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """Catch up on the daily runs, then list the alerts that rows recorded later add or remove."""
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    runs.backfill(books, run_times, store, config.rules)
+    return restatement.restate(books, run_times, store, store.folder, config.rules)
 
 
 def alert_register_merge(
@@ -78,27 +138,35 @@ def alert_register_merge(
     folder: str,
     output: str | None = None,
     run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Merge the hits of overlapping daily runs into one register of alerts."""
     register = AlertRegister(OutputFolder(spark, output))
-    register.catch_up(Books.in_folder(spark, folder), run_times)
+    register.catch_up(config.books(spark, folder), run_times, config.rules)
     return register.alerts()
 
 
-def load_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_transactions(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Store the cleaned entries, with opening time and tier, and the accounts."""
-    return loading.load(Books.in_folder(spark, folder), OutputFolder(spark, output))
+    books = config.books(spark, folder, keep_extras=True)
+    return extras.left_out(loading.load(books, OutputFolder(spark, output)))
 
 
-def workbook_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def workbook_ingest(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Decode the spreadsheet exports of the ledger into one typed table."""
-    contents = Inputs.in_folder(spark, folder)["ledger_workbooks"]
-    return loading.ingest_workbooks(contents, OutputFolder(spark, output))
+    inputs, results = config.master(spark, folder).inputs, OutputFolder(spark, output)
+    return loading.ingest_workbooks(inputs["ledger_workbooks"], results, inputs.layout("ledger"))
 
 
-def input_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def input_validation(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Check the inputs, and report how many records fail each check."""
-    return validation.validate(Books.in_folder(spark, folder), OutputFolder(spark, output))
+    return validation.validate(config.books(spark, folder), OutputFolder(spark, output))
 
 
 def incremental_transactions_merge(
@@ -106,12 +174,47 @@ def incremental_transactions_merge(
     folder: str,
     output: str | None = None,
     cuts: Sequence[datetime] = DEFAULT_DELIVERY_CUTS,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Merge the ledger delivery by delivery; a new one begins at each cut in ``recorded_at``."""
-    books = Books.in_folder(spark, folder)
-    merged = MergedLedger(OutputFolder(spark, output))
+    books = config.books(spark, folder, keep_extras=True)
+    merged = _merged(books, OutputFolder(spark, output), cuts)
+    return merged.entries().select(*ENTRY_COLUMNS, "category", "status", "delivery", "first_status")
+
+
+def merged_ledger_screening(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    cuts: Sequence[datetime] = DEFAULT_DELIVERY_CUTS,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """Merge the deliveries, then do the daily run on only the stored days that it needs."""
+    books, store = config.books(spark, folder, keep_extras=True), _reports(spark, output)
+    cleaned = _merged(books, store.folder, cuts).books(books.master)
+    return extras.left_out(runs.screen_daily(cleaned, run_time, store, config.rules).risk_report)
+
+
+def _reports(spark: SparkSession, output: str | None) -> DatedReports:
+    return DatedReports(OutputFolder(spark, output))
+
+
+def _screen_with_workbooks(
+    store: DatedReports, folder: str, workbooks: str | None, run_date: date, config: Configuration
+) -> runs.Reports:
+    """The workbooks lie in a folder tree, or else in the input table ``ledger_workbooks``."""
+    books = config.books(store.folder.spark, folder, keep_extras=True)
+    inputs = books.master.inputs
+    contents = workbook_files(books.spark, workbooks) if workbooks else inputs["ledger_workbooks"]
+    books = loading.with_workbooks(books, contents, store.folder)
+    return runs.screen(books, config.period, run_date, store, config.rules)
+
+
+def _merged(books: Books, output: OutputFolder, cuts: Sequence[datetime]) -> MergedLedger:
+    merged = MergedLedger(output)
     starts = ["true", *(f"recorded_at >= {literal(cut)}" for cut in cuts)]
     ends = [*(f"recorded_at < {literal(cut)}" for cut in cuts), "true"]
     for number, (start, end) in enumerate(zip(starts, ends), start=1):
         merged.merge(number, books.narrowed(f"{start} AND {end}"))
-    return merged.entries().select(*ENTRY_COLUMNS, "category", "status", "delivery", "first_status")
+    return merged

@@ -12,6 +12,7 @@ from ledgersieve.cleaning.books import Books
 from ledgersieve.functions.literals import literal, named
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend
+from ledgersieve.operators.staging import short_lived_stages
 from ledgersieve.plans.runs import RUNS_AT_ONCE
 from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import ALL_RULES, EntryRule, Rule
@@ -45,11 +46,16 @@ class AlertRegister:
             known = books.as_recorded_by(run_time)
             return Screening(known, Period.before_run(run_time), entry_rules).hits
 
-        for start in range(0, len(pending), RUNS_AT_ONCE):
-            group = pending[start : start + RUNS_AT_ONCE]
-            found = together(books.spark, (partial(hits_at, run_time) for run_time in group))
-            for run_time, hits in zip(group, found):
-                self.merge(run_time.date(), hits)
+        if not pending:
+            return
+        with short_lived_stages(books.spark):
+            books = books.sharing_history(pending)
+            for start in range(0, len(pending), RUNS_AT_ONCE):
+                group = pending[start : start + RUNS_AT_ONCE]
+                with short_lived_stages(books.spark):
+                    found = together(books.spark, (partial(hits_at, at) for at in group))
+                    for run_time, hits in zip(group, found):
+                        self.merge(run_time.date(), hits)
 
     def merge(self, run_date: date, hits: DataFrame) -> None:
         """Upsert one run's hits, unless that is done, and store those that are new in it."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,21 @@ from ledgersieve.functions.literals import named
 from ledgersieve.functions.money import total
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, lookup, summarize
-from ledgersieve.reports.scoring import REVIEW_SCORE, risk_level
+from ledgersieve.reports.scoring import REVIEW_SCORE, Flags, risk_level
 from ledgersieve.reports.screening import Screening
 
 
-def level_shares(screening: Screening) -> DataFrame:
+class Screened(Protocol):
+    """What the three dashboard views read: a screening, or the stored reports of one."""
+
+    flags: Flags
+    accounts: DataFrame
+    entries: DataFrame
+
+    def scored(self, rows: DataFrame) -> DataFrame: ...
+
+
+def level_shares(screening: Screened) -> DataFrame:
     """The number and share of accounts at each risk level, overall and per tier."""
     segments = "explode(array('all', 'tier ' || coalesce(string(tier), 'unknown'))) AS segment"
     accounts = screening.scored(screening.accounts).selectExpr(segments, "risk_level")
@@ -22,7 +34,7 @@ def level_shares(screening: Screening) -> DataFrame:
     return extend(counts, share="account_count / sum(account_count) OVER (PARTITION BY segment)")
 
 
-def riskiest_entries(screening: Screening, count: int) -> DataFrame:
+def riskiest_entries(screening: Screened, count: int) -> DataFrame:
     """The flagged entries with the highest scores, ranked, with the names of their flags."""
     # Rounding lets equal sums of different weights tie.
     flagged = extend(
@@ -39,7 +51,7 @@ def riskiest_entries(screening: Screening, count: int) -> DataFrame:
     )
 
 
-def daily_levels(screening: Screening) -> DataFrame:
+def daily_levels(screening: Screened) -> DataFrame:
     """Entries, value and accounts per booking day and risk level."""
     return summarize(
         screening.scored(screening.entries),

@@ -8,12 +8,14 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
+from ledgersieve.cleaning.books import ENTRY_COLUMNS
+from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.reports import dashboard, episodes, estimates, tuning
 from ledgersieve.reports.profiles import PROFILE_READS, account_profiles
 from ledgersieve.reports.screening import Screening
-from ledgersieve.rules import Scope
-from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME, Period
+from ledgersieve.rules import DormantReactivation, HighVelocity, Scope, chosen
+from ledgersieve.settings import DEFAULT_RUN_TIME, Period
+from ledgersieve.sources.outputs import OutputFolder
 
 _SCORE_COLUMNS = ("flag_count", "risk_score", "risk_level")
 
@@ -28,83 +30,112 @@ AMOUNT_THRESHOLDS = MappingProxyType(
     }
 )
 
+# An example of a change to try out: a new name, a higher limit and four stricter rules.
+EXAMPLE_CHANGE = Configuration.from_toml(
+    """
+    bank.name = "Quorvale Bank"
+    bank.organisation = "Quorvale Group"
+    bank.wallet_limits."Retail Wallet" = 2_000_000
+    rules.transaction_surge.method = "zscore"
+    rules.high_velocity.window = { minutes = 10 }
+    rules.duplicate_debit.min_count = 2
+    rules.dormant_reactivation.silent_days = 90
+    """
+)
+BEFORE_EXAMPLE_CHANGE = Configuration(period=Period(datetime(2025, 11, 15), datetime(2026, 1, 3)))
+
 
-def rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+def rule_hits(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Every hit of the 23 entry rules."""
-    return Screening.in_folder(spark, folder).hits
+    return config.screening(spark, folder).hits
 
 
-def flag_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def flag_matrix(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """All 25 flags, as 0 or 1, for every known account."""
-    return Screening.in_folder(spark, folder).flag_matrix()
+    return config.screening(spark, folder).flag_matrix()
 
 
-def account_risk(spark: SparkSession, folder: str) -> DataFrame:
+def account_risk(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Every known account's weighted risk score and level."""
-    screening = Screening.in_folder(spark, folder)
+    screening = config.screening(spark, folder)
     return screening.scored(screening.accounts).select("account_id", *_SCORE_COLUMNS)
 
 
-def unlisted_account_risk(spark: SparkSession, folder: str) -> DataFrame:
+def unlisted_account_risk(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Scores of flagged accounts that no signup export lists, which the risk report leaves out."""
-    screening = Screening.in_folder(spark, folder)
+    screening = config.screening(spark, folder)
     scored = screening.scored(screening.unlisted_accounts())
     return scored.selectExpr("account_id", *_SCORE_COLUMNS, f"{screening.flags.listed()} AS flags")
 
 
-def transaction_risk(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_risk(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Every screened entry's weighted risk score and level."""
-    screening = Screening.in_folder(spark, folder)
+    screening = config.screening(spark, folder)
     return screening.scored(screening.entries).select(*ENTRY_COLUMNS, *_SCORE_COLUMNS)
 
 
-def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
+def rule_summary(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Per catalogued rule, how many accounts and entries it flagged, and their value."""
-    return Screening.in_folder(spark, folder).summary()
+    return config.screening(spark, folder).summary()
 
 
-def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def risk_distribution(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """How accounts spread over the risk levels, overall and per tier."""
-    return dashboard.level_shares(Screening.in_folder(spark, folder))
+    return dashboard.level_shares(config.screening(spark, folder))
 
 
-def high_risk_drilldown(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def high_risk_drilldown(
+    spark: SparkSession, folder: str, k: int = 100, config: Configuration = DEFAULTS
+) -> DataFrame:
     """The k riskiest entries, with the rules that each triggered."""
-    return dashboard.riskiest_entries(Screening.in_folder(spark, folder, ["receiver_account"]), k)
+    return dashboard.riskiest_entries(config.screening(spark, folder, ["receiver_account"]), k)
 
 
-def risk_trend(spark: SparkSession, folder: str) -> DataFrame:
+def risk_trend(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Daily volume and value at each risk level."""
-    return dashboard.daily_levels(Screening.in_folder(spark, folder, ["txn_date"]))
+    return dashboard.daily_levels(config.screening(spark, folder, ["txn_date"]))
 
 
 def risk_migration(
-    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """The accounts that gained or lost flags since the run a week earlier."""
-    books = Books.in_folder(spark, folder)
-    before = Screening(books, Period.before_run(run_time - timedelta(weeks=1)))
-    return dashboard.changed_accounts(before, Screening(books, Period.before_run(run_time)))
+    books = config.books(spark, folder).with_history()
+    periods = (Period.before_run(run_time - timedelta(weeks=weeks)) for weeks in (1, 0))
+    return dashboard.changed_accounts(*(Screening(books, week, config.rules) for week in periods))
 
 
-def person_risk(spark: SparkSession, folder: str) -> DataFrame:
+def person_risk(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Each person's score across all their accounts, which exposes risk that is spread thinly."""
-    return dashboard.scored_persons(Screening.in_folder(spark, folder))
+    return dashboard.scored_persons(config.screening(spark, folder))
 
 
-def receiver_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def receiver_exposure(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """How much money reaches each receiver from flagged entries and risky accounts."""
-    return dashboard.exposed_receivers(Screening.in_folder(spark, folder, ["receiver_name"]))
+    return dashboard.exposed_receivers(config.screening(spark, folder, ["receiver_name"]))
 
 
-def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def rule_overlap(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """How far each two rules flag the same accounts, to spot redundant ones."""
-    return tuning.flag_overlaps(Screening.in_folder(spark, folder))
+    return tuning.flag_overlaps(config.screening(spark, folder))
 
 
-def rule_removal_impact(spark: SparkSession, folder: str) -> DataFrame:
+def rule_removal_impact(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """How account risk levels would move if each rule were dropped from the catalogue."""
-    return tuning.removal_impact(Screening.in_folder(spark, folder))
+    return tuning.removal_impact(config.screening(spark, folder))
 
 
 def threshold_sweep(
@@ -112,37 +143,65 @@ def threshold_sweep(
     folder: str,
     thresholds: Mapping[str, str] = AMOUNT_THRESHOLDS,
     factors: Sequence[float] = (0.5, 1, 2),
+    config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """How alert volume responds to stricter or looser thresholds, for setting risk appetite."""
-    books = Books.in_folder(spark, folder)
-    return tuning.sweep_thresholds(books, DEFAULT_PERIOD, thresholds, factors)
+    books = config.books(spark, folder)
+    return tuning.sweep_thresholds(books, config.period, thresholds, factors, config.rules)
 
 
-def velocity_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def settings_change_impact(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    proposed: Configuration = EXAMPLE_CHANGE,
+    config: Configuration = BEFORE_EXAMPLE_CHANGE,
+) -> DataFrame:
+    """Per rule, the alerts that proposed settings would gain and lose over the present period."""
+    books = config.books(spark, folder).with_history()
+    before = Screening(books, config.period, config.rules)
+    after = Screening(books.of_bank(proposed.bank), config.period, proposed.rules)
+    return tuning.change_impact(before, after, OutputFolder(spark, output))
+
+
+def velocity_episodes(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Every burst of large payments in the ledger, not only each account's first."""
-    return episodes.burst_episodes(Books.in_folder(spark, folder))
+    return episodes.burst_episodes(config.books(spark, folder), chosen(config.rules, HighVelocity))
 
 
-def dormancy_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def dormancy_episodes(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Every reactivation after long silence, and the money that left in the week after."""
-    return episodes.reactivations(Books.in_folder(spark, folder))
+    rule = chosen(config.rules, DormantReactivation)
+    return episodes.reactivations(config.books(spark, folder), rule)
 
 
-def account_profile(spark: SparkSession, folder: str) -> DataFrame:
+def account_profile(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Each account's flows, receivers and activity in the period."""
-    return account_profiles(Scope(Books.in_folder(spark, folder), DEFAULT_PERIOD, PROFILE_READS))
+    return account_profiles(Scope(config.books(spark, folder), config.period, PROFILE_READS))
 
 
-def approx_receiver_senders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_receiver_senders(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """About how many accounts pay each receiver, to tell merchants from collectors cheaply."""
-    return estimates.senders_per_receiver(Books.in_folder(spark, folder))
+    return estimates.senders_per_receiver(config.books(spark, folder))
 
 
-def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Amount percentiles per tier and category, as a basis for choosing thresholds."""
-    return estimates.amount_quantiles(Books.in_folder(spark, folder))
+    return estimates.amount_quantiles(config.books(spark, folder))
 
 
-def approx_weekly_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_weekly_active_accounts(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """About how many accounts were active in each trailing week, as the base for alert rates."""
-    return estimates.active_accounts(Books.in_folder(spark, folder))
+    return estimates.active_accounts(config.books(spark, folder))

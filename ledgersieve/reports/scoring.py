@@ -15,6 +15,7 @@ from ledgersieve.sources.layouts import InputError
 
 # The lowest score of each level above "Low".
 LEVEL_FLOORS = {"Critical": 30, "High": 10, "Medium": 5}
+LEVELS = (*LEVEL_FLOORS, "Low")
 # Accounts are queued for review from this score on.
 REVIEW_SCORE = LEVEL_FLOORS["High"]
 
@@ -46,10 +47,19 @@ class Flags:
         """The flag as 0 or 1."""
         return f"getbit({bits}, {self.names.index(name)})"
 
+    def raised(self, bits: str = "flag_bits") -> str:
+        """The names of the raised flags as a sorted array."""
+        return f"array_compact(array({self._names_or_nulls(bits)}))"
+
     def listed(self, bits: str = "flag_bits") -> str:
         """The names of the raised flags, sorted and joined by commas."""
-        raised = (f"if({self.is_raised(n, bits)}, {literal(n)}, NULL)" for n in sorted(self.names))
-        return f"concat_ws(',', {', '.join(raised)})"
+        return f"concat_ws(',', {self._names_or_nulls(bits)})"
+
+    def _names_or_nulls(self, bits: str) -> str:
+        names = sorted(self.names)
+        return ", ".join(
+            f"if({self.is_raised(name, bits)}, {literal(name)}, NULL)" for name in names
+        )
 
 
 @dataclass(frozen=True)

@@ -8,23 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, REPORTED_COLUMNS, Books
-from ledgersieve.functions.literals import first_case, literal, named, one_of
+from ledgersieve.functions.literals import first_case, literal, named
 from ledgersieve.functions.money import total
 from ledgersieve.functions.text import normalized
 from ledgersieve.operators.concurrency import once
-from ledgersieve.operators.relational import extend, summarize
+from ledgersieve.operators.relational import extend, small_table, summarize
 from ledgersieve.operators.staging import stage_together
 from ledgersieve.reports.scoring import Flags, Weights, risk_level
 from ledgersieve.rules import ALL_RULES, AccountRule, EntryRule, Rule, Scope, SingleEntryRule
 from ledgersieve.rules.single_entry import single_entry_hits
 from ledgersieve.settings import DEFAULT_PERIOD, Period
+from ledgersieve.sources import extras
 from ledgersieve.sources.layouts import CATALOGUE
 
-SUMMARY_SCHEMA = (
-    "flag_name string, weight double, description string,"
-    " users_flagged bigint, txn_count bigint, txn_value decimal(28,2)"
-)
-
+_TOTALS = "flag_name string, users_flagged bigint, txn_count bigint, txn_value decimal(28,2)"
+_SCORE = ("risk_score", "risk_level")
 _NO_ENTRY = named(
     entry_id="bigint(NULL)",
     account_id="account_id",
@@ -50,12 +48,12 @@ class Screening:
         rules: Sequence[Rule] = ALL_RULES,
         keep: Sequence[str] = (),
     ):
-        self.books = books
+        self.books = books = books.with_history()
         self.rules = tuple(rules)
         self.flags = Flags(tuple(rule.flag for rule in rules))
         self.entry_flags = [rule.flag for rule in rules if isinstance(rule, EntryRule)]
         read = [column for rule in rules for column in rule.reads]
-        self.scope = Scope(books, period, [*keep, *read, *books.master.carried("ledger")])
+        self.scope = Scope(books, period, [*keep, *read, *books.carried])
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> Screening:
@@ -85,6 +83,12 @@ class Screening:
         """Every entry of the period with its ``flag_bits``."""
         return self._with_flag_bits(self.scope.entries, "entry_id")
 
+    def alerts(self) -> DataFrame:
+        """The ``hits``, and without an ``entry_id`` one row per flag and flagged known account."""
+        raised = f"explode({self.flags.raised()}) AS flag_name"
+        flagged = self.accounts.where("flag_bits != 0").selectExpr(raised, *_NO_ENTRY)
+        return self.hits.unionByName(flagged)
+
     def unlisted_accounts(self) -> DataFrame:
         """The flagged accounts that are only in the ledger, with their ``flag_bits``."""
         flagged = self._flag_bits("account_id").where("account_id IS NOT NULL")
@@ -106,35 +110,38 @@ class Screening:
     def risk_report(self) -> DataFrame:
         """The flag matrix with each account's score and level."""
         scored, carried = self.scored(self.accounts), self.books.master.carried("signups")
-        return scored.selectExpr(*self._matrix_columns(), "risk_score", "risk_level", *carried)
+        return extras.presented(scored.selectExpr(*self._matrix_columns(), *_SCORE, *carried))
 
     def screened_entries(self) -> DataFrame:
         """Every entry with its flags, score and level. ``REPORTED_COLUMNS`` must have been kept."""
         flags = named(**{flag: f"{self.flags.value(flag)} = 1" for flag in self.entry_flags})
-        scored, carried = self.scored(self.entries), self.books.master.carried("ledger")
-        return scored.selectExpr(*REPORTED_COLUMNS, *flags, "risk_score", "risk_level", *carried)
-
-    def accounts_per_flag(self) -> DataFrame:
-        """One row per rule with the number of known accounts that it flagged."""
-        counts = (f"{literal(f)}, count_if({self.flags.value(f)} = 1)" for f in self.flags.names)
-        counted = self.accounts.selectExpr(f"map({', '.join(counts)}) AS counts")
-        return counted.selectExpr("explode(counts) AS (flag_name, users_flagged)")
+        scored, carried = self.scored(self.entries), self.books.carried
+        return extras.presented(scored.selectExpr(*REPORTED_COLUMNS, *flags, *_SCORE, *carried))
 
-    def entries_per_flag(self) -> DataFrame:
-        """The number and value of the flagged entries, for each flag that was raised on any."""
-        return summarize(self.hits, ["flag_name"], txn_count="count(1)", txn_value=total())
+    @once
+    def totals(self) -> dict[str, tuple]:
+        """Per flag its known accounts and, for an entry rule, its entries and their value."""
+        per_account = summarize(
+            self._findings, ["flag_name", "account_id"], entries="count(1)", amount=total()
+        )
+        known = self.books.master.accounts.selectExpr("account_id", "true AS is_known")
+        raised = summarize(
+            per_account.join(known, "account_id", "left"),
+            ["flag_name"],
+            accounts="count(is_known)",
+            entries="sum(entries)",
+            amount=total(),
+        )
+        totals = dict.fromkeys(self.flags.names, (0, 0, 0))
+        totals.update((row.flag_name, row[1:]) for row in raised.collect())
+        return {flag: row if flag in self.entry_flags else row[:1] for flag, row in totals.items()}
 
     def summary(self) -> DataFrame:
         """The catalogue with each rule's totals. Those that do not apply to a name are null."""
-        totals = self.accounts_per_flag().join(self.entries_per_flag(), "flag_name", "left")
-        nothing = f"if({one_of('flag_name', self.entry_flags)}, 0, NULL)"
-        return self.catalogue.join(totals, "flag_name", "left").selectExpr(
-            *CATALOGUE.types,
-            "users_flagged",
-            f"coalesce(txn_count, {nothing}) AS txn_count",
-            f"coalesce(txn_value, {nothing}) AS txn_value",
-            *self.books.master.carried("catalogue"),
-        )
+        rows = ((flag, *figures) for flag, figures in self.totals.items())
+        totals = small_table(self.books.spark, rows, _TOTALS)
+        columns = (*CATALOGUE.types, *totals.columns[1:], *self.books.master.carried("catalogue"))
+        return extras.presented(self.catalogue.join(totals, "flag_name", "left").select(*columns))
 
     @once
     def _findings(self) -> DataFrame:

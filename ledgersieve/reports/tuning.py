@@ -10,15 +10,17 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import Books
-from ledgersieve.functions.literals import double, literal, named
+from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
+from ledgersieve.functions.literals import double, literal, named, one_of
 from ledgersieve.functions.money import total
-from ledgersieve.operators.relational import extend, summarize
-from ledgersieve.operators.staging import stage_together
+from ledgersieve.operators.concurrency import together
+from ledgersieve.operators.relational import extend, small_table, summarize, union
+from ledgersieve.operators.staging import stage, stage_together
 from ledgersieve.reports.scoring import REVIEW_SCORE, level_rank, weighted_score
 from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import ALL_RULES, EntryRule, Rule, Scope
 from ledgersieve.settings import Period
+from ledgersieve.sources.outputs import OutputFolder
 
 
 def flag_overlaps(screening: Screening) -> DataFrame:
@@ -114,6 +116,35 @@ def sweep_thresholds(
     return stage_together(books.spark, [partial(volume, *trial) for trial in trials])
 
 
+def change_impact(before: Screening, after: Screening, output: OutputFolder) -> DataFrame:
+    """Per flag, how many accounts and entries each screening flags, and how many only one does.
+
+    Stores those alerts as ``changed_alerts``, each ``gained`` or ``lost``. The counts of entries
+    are null for flags that only accounts carry.
+    """
+    spark, key = output.spark, ["flag_name", *ENTRY_COLUMNS]
+    old, new = together(spark, [before.alerts, after.alerts])
+    sides = union([extend(old, side="'lost'"), extend(new, side="'gained'")])
+    alerts = stage(summarize(sides, key, change="if(count(1) = 1, min(side), 'kept')"))
+    output.write("changed_alerts", alerts.where("change != 'kept'"))
+
+    tests = {
+        "before": "!= 'gained'", "after": "!= 'lost'", "gained": "= 'gained'", "lost": "= 'lost'"
+    }
+    counts = {
+        f"{subject}_{name}": f"count_if(entry_id {is_one} AND change {test})"
+        for subject, is_one in (("accounts", "IS NULL"), ("entries", "IS NOT NULL"))
+        for name, test in tests.items()
+    }
+    on_entries = one_of("flag_name", sorted({*before.entry_flags, *after.entry_flags}))
+    figures = {
+        name: f"if({on_entries}, {count}, NULL)" if name.startswith("entries") else count
+        for name, count in counts.items()
+    }
+    flags = small_table(spark, zip({*before.flags.names, *after.flags.names}), "flag_name string")
+    return summarize(union([alerts, flags]), ["flag_name"], **figures)
+
+
 def _flag_patterns(screening: Screening) -> DataFrame:
     """The number of ``accounts`` per combination of flags, with at least one row."""
     patterns = summarize(screening.accounts, ["flag_bits"], accounts="count(1)")

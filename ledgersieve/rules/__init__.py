@@ -1,6 +1,14 @@
 """The 25 detection rules."""
 
-from ledgersieve.rules.base import AccountRule, EntryRule, PatternRule, Rule, Scope, SingleEntryRule
+from ledgersieve.rules.base import (
+    AccountRule,
+    EntryRule,
+    PatternRule,
+    Rule,
+    Scope,
+    SingleEntryRule,
+    chosen,
+)
 from ledgersieve.rules.bursts import (
     DuplicateDebit,
     HighVelocity,
@@ -61,5 +69,6 @@ __all__ = [
     "Rule",
     "Scope",
     "SingleEntryRule",
+    "chosen",
     *(type(rule).__name__ for rule in ALL_RULES),
 ]

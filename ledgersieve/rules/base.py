@@ -10,7 +10,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, ClassVar
+from typing import Any, ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from ledgersieve.operators.ordered import OrderedGroups
 from ledgersieve.operators.staging import stage_counted, stage_measured
 from ledgersieve.settings import Bank, Period
 
+SomeRule = TypeVar("SomeRule", bound="Rule")
+
 
 class Scope:
     """The entries of a period, cleaned once and staged for the rules that read them.
@@ -170,3 +172,11 @@ class PatternRule(EntryRule):
 
     def run(self, books: Books, period: Period) -> DataFrame:
         return self.hits(Scope.for_rules(books, period, [self]))
+
+
+def chosen(rules: Sequence[Rule], kind: type[SomeRule]) -> SomeRule:
+    """The rule of one kind, with its thresholds, from a set of rules."""
+    for rule in rules:
+        if isinstance(rule, kind):
+            return rule
+    raise ValueError(f"This job needs the rule {kind.name}, which is turned off")

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.functions.times import TICK
+from ledgersieve.cleaning.books import ACCOUNT_DAY
+from ledgersieve.functions.literals import literal
 from ledgersieve.operators.relational import extend, summarize, union
 from ledgersieve.rules.base import AccountRule, Scope
-from ledgersieve.rules.totals import ACCOUNT_DAY
-from ledgersieve.settings import Period
 
 
 @dataclass(frozen=True)
@@ -29,12 +27,11 @@ class DormantReactivation(AccountRule):
     silent_days: int = 180
 
     def hits(self, scope: Scope) -> DataFrame:
-        # Of the time before the period only each account's last day matters. Copies do not disturb
-        # that, so the history is scanned but never shuffled row by row.
-        before = scope.books.kept(Period(datetime.min, scope.period.start - TICK))
+        # Of the time before the period only each account's last day matters.
+        before = scope.books.active_days().where(f"ts < {literal(scope.period.start)}")
         days = union(
             [
-                summarize(before, ["account_id"], txn_date="max(txn_date)"),
+                summarize(before, ["account_id"], txn_date="date(max(ts))"),
                 summarize(scope.entries, ACCOUNT_DAY, has_one_entry="count(1) = 1"),
             ]
         ).where("account_id IS NOT NULL")

@@ -1,162 +1,207 @@
-"""Each rule alone, at its default thresholds, as a query over a folder of input tables.
-
-For other thresholds, build the rule and call its ``run`` method.
-"""
+"""Each rule alone as a query over a folder of input tables. The figures named are defaults."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve import rules
-from ledgersieve.cleaning.books import Books
-from ledgersieve.settings import DEFAULT_PERIOD
+from ledgersieve.configuration import DEFAULTS, Configuration
 
 
-def _run(rule: rules.Rule, spark: SparkSession, folder: str) -> DataFrame:
-    return rule.run(Books.in_folder(spark, folder), DEFAULT_PERIOD)
+def _run(
+    kind: type[rules.Rule], spark: SparkSession, folder: str, config: Configuration, **fixed: str
+) -> DataFrame:
+    rule = replace(rules.chosen(config.rules, kind), **fixed)
+    return rule.run(config.books(spark, folder), config.period)
 
 
-def negative_balance(spark: SparkSession, folder: str) -> DataFrame:
+def negative_balance(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Entries that leave an account overdrawn."""
-    return _run(rules.NegativeBalance(), spark, folder)
+    return _run(rules.NegativeBalance, spark, folder, config)
 
 
-def round_figure(spark: SparkSession, folder: str) -> DataFrame:
+def round_figure(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Large payments of round sums, on days when the account made more than five."""
-    return _run(rules.RoundFigure(), spark, folder)
+    return _run(rules.RoundFigure, spark, folder, config)
 
 
-def tier1_daily_limit(spark: SparkSession, folder: str) -> DataFrame:
+def tier1_daily_limit(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """All entries of the days on which a tier-1 account overspent."""
-    return _run(rules.Tier1DailyLimit(), spark, folder)
+    return _run(rules.Tier1DailyLimit, spark, folder, config)
 
 
-def tier1_balance_limit(spark: SparkSession, folder: str) -> DataFrame:
+def tier1_balance_limit(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Entries that leave a tier-1 account above its balance limit."""
-    return _run(rules.Tier1BalanceLimit(), spark, folder)
+    return _run(rules.Tier1BalanceLimit, spark, folder, config)
 
 
-def odd_hour(spark: SparkSession, folder: str) -> DataFrame:
+def odd_hour(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Money sent between midnight and five in the morning."""
-    return _run(rules.OddHour(), spark, folder)
+    return _run(rules.OddHour, spark, folder, config)
 
 
-def single_txn_limit(spark: SparkSession, folder: str) -> DataFrame:
+def single_txn_limit(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Single payments above the wallet's limit."""
-    return _run(rules.SingleTxnLimit(), spark, folder)
+    return _run(rules.SingleTxnLimit, spark, folder, config)
 
 
-def new_account_inflow(spark: SparkSession, folder: str) -> DataFrame:
+def new_account_inflow(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Credits that add up to a very large sum within two days of opening."""
-    return _run(rules.NewAccountInflow(), spark, folder)
+    return _run(rules.NewAccountInflow, spark, folder, config)
 
 
-def new_account_outflow(spark: SparkSession, folder: str) -> DataFrame:
+def new_account_outflow(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Sizeable payments within a day of opening."""
-    return _run(rules.NewAccountOutflow(), spark, folder)
+    return _run(rules.NewAccountOutflow, spark, folder, config)
 
 
-def student_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+def student_withdrawal(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Large payments from student accounts."""
-    return _run(rules.StudentWithdrawal(), spark, folder)
+    return _run(rules.StudentWithdrawal, spark, folder, config)
 
 
-def third_party_repayment(spark: SparkSession, folder: str) -> DataFrame:
+def third_party_repayment(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Loan repayments that do not come from the own bank."""
-    return _run(rules.ThirdPartyRepayment(), spark, folder)
+    return _run(rules.ThirdPartyRepayment, spark, folder, config)
 
 
-def high_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def high_velocity(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Each account's first six large payments within five minutes."""
-    return _run(rules.HighVelocity(), spark, folder)
+    return _run(rules.HighVelocity, spark, folder, config)
 
 
-def structured_outflow(spark: SparkSession, folder: str) -> DataFrame:
+def structured_outflow(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """A large sum split into mid-sized payments to one receiver within a week."""
-    return _run(rules.StructuredOutflow(), spark, folder)
+    return _run(rules.StructuredOutflow, spark, folder, config)
 
 
-def structured_transfers(spark: SparkSession, folder: str) -> DataFrame:
+def structured_transfers(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Payments to one receiver within an hour that together reach the wallet's limit."""
-    return _run(rules.StructuredTransfers(), spark, folder)
+    return _run(rules.StructuredTransfers, spark, folder, config)
 
 
-def large_inflow_burst(spark: SparkSession, folder: str) -> DataFrame:
+def large_inflow_burst(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Each account's first run of five or more limit-sized credits within a day."""
-    return _run(rules.LargeInflowBurst(), spark, folder)
+    return _run(rules.LargeInflowBurst, spark, folder, config)
 
 
-def duplicate_debit(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_debit(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """The same amount sent to the same receiver three or more times within five minutes."""
-    return _run(rules.DuplicateDebit(), spark, folder)
+    return _run(rules.DuplicateDebit, spark, folder, config)
 
 
-def rapid_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def rapid_turnover(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Large credits that leave again within five minutes, and the payments they leave by."""
-    return _run(rules.RapidTurnover(), spark, folder)
+    return _run(rules.RapidTurnover, spark, folder, config)
 
 
-def rapid_cashout(spark: SparkSession, folder: str) -> DataFrame:
+def rapid_cashout(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Large credits that a young tier-3 account pays out within a day, and those payments."""
-    return _run(rules.RapidCashout(), spark, folder)
+    return _run(rules.RapidCashout, spark, folder, config)
 
 
-def early_repayment(spark: SparkSession, folder: str) -> DataFrame:
+def early_repayment(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Loans of which half or more is repaid at once within a week, and those repayments."""
-    return _run(rules.EarlyRepayment(), spark, folder)
+    return _run(rules.EarlyRepayment, spark, folder, config)
 
 
-def loan_after_deposit(spark: SparkSession, folder: str) -> DataFrame:
+def loan_after_deposit(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Loans paid out within a day after a large credit, and those credits."""
-    return _run(rules.LoanAfterDeposit(), spark, folder)
+    return _run(rules.LoanAfterDeposit, spark, folder, config)
 
 
-def loan_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def loan_funnel(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Payments by which several recent borrowers feed one outside receiver."""
-    return _run(rules.LoanFunnel(), spark, folder)
+    return _run(rules.LoanFunnel, spark, folder, config)
 
 
-def dormant_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_reactivation(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Accounts whose latest entry ends more than 180 days of silence."""
-    return _run(rules.DormantReactivation(), spark, folder)
+    return _run(rules.DormantReactivation, spark, folder, config)
 
 
-def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def linked_accounts(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Accounts whose holder has more than one."""
-    return _run(rules.LinkedAccounts(), spark, folder)
+    return _run(rules.LinkedAccounts, spark, folder, config)
 
 
-def linked_transfers(spark: SparkSession, folder: str) -> DataFrame:
+def linked_transfers(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """A credit and the payments that spread it over one person's accounts within a day."""
-    return _run(rules.LinkedTransfers(), spark, folder)
+    return _run(rules.LinkedTransfers, spark, folder, config)
 
 
-def shared_receiver(spark: SparkSession, folder: str) -> DataFrame:
+def shared_receiver(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Sizeable payments to outside receivers that five or more accounts pay."""
-    return _run(rules.SharedReceiver(), spark, folder)
+    return _run(rules.SharedReceiver, spark, folder, config)
 
 
-def transaction_surge_hybrid(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_surge_hybrid(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Outflows of days far above the account's habit by both multiple and z-score."""
-    return _run(rules.TransactionSurge(method="hybrid"), spark, folder)
+    return _run(rules.TransactionSurge, spark, folder, config, method="hybrid")
 
 
-def transaction_surge_multiplier(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_surge_multiplier(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Outflows of days above ten times the account's daily means."""
-    return _run(rules.TransactionSurge(method="multiplier"), spark, folder)
+    return _run(rules.TransactionSurge, spark, folder, config, method="multiplier")
 
 
-def transaction_surge_zscore(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_surge_zscore(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Outflows of days four or more standard deviations above the account's means."""
-    return _run(rules.TransactionSurge(method="zscore"), spark, folder)
+    return _run(rules.TransactionSurge, spark, folder, config, method="zscore")
 
 
-def transaction_surge_percentile(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_surge_percentile(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Outflows of days that reach the account's 99th percentiles."""
-    return _run(rules.TransactionSurge(method="percentile"), spark, folder)
+    return _run(rules.TransactionSurge, spark, folder, config, method="percentile")
 
 
-def surge_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def surge_baseline(spark: SparkSession, folder: str, config: Configuration = DEFAULTS) -> DataFrame:
     """Each account's usual daily outflow before the period, the yardstick for surges."""
-    scope = rules.Scope(Books.in_folder(spark, folder), DEFAULT_PERIOD, columns=())
-    return rules.TransactionSurge().baseline(scope)
+    scope = rules.Scope(config.books(spark, folder), config.period, columns=())
+    return rules.chosen(config.rules, rules.TransactionSurge).baseline(scope)

@@ -14,12 +14,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from ledgersieve.cleaning.books import ACCOUNT_DAY
 from ledgersieve.functions.literals import double, named
 from ledgersieve.functions.money import total
 from ledgersieve.functions.times import TICK
 from ledgersieve.operators.relational import extend, lookup, summarize
 from ledgersieve.rules.base import PatternRule, Scope
-from ledgersieve.rules.totals import ACCOUNT_DAY
 from ledgersieve.settings import Period
 
 METHODS = ("hybrid", "multiplier", "zscore", "percentile")

@@ -12,12 +12,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from ledgersieve.cleaning.books import ACCOUNT_DAY
 from ledgersieve.functions.money import total
 from ledgersieve.operators.relational import rows_of_groups
 from ledgersieve.rules.base import PatternRule, Scope
 
-ACCOUNT_DAY = ("account_id", "txn_date")
-
 
 @dataclass(frozen=True)
 class RoundFigure(PatternRule):
@@ -72,6 +71,10 @@ class NewAccountInflow(PatternRule):
     min_total: Decimal = Decimal(50_000_000)
 
     def find(self, considered: DataFrame, scope: Scope) -> DataFrame:
+        return self.large_totals(considered)
+
+    def large_totals(self, considered: DataFrame) -> DataFrame:
+        """The entries of those accounts whose considered entries add up to enough."""
         very_large = self.sql("early_total >= {min_total}")
         return rows_of_groups(considered, ["account_id"], very_large, early_total=total())
 

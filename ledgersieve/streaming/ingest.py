@@ -15,7 +15,7 @@ from ledgersieve.operators.relational import summarize
 from ledgersieve.rules import SingleEntryRule
 from ledgersieve.rules.single_entry import single_entry_hits
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
-from ledgersieve.streaming.job import LedgerJob, StreamJob
+from ledgersieve.streaming.job import Arrivals, LedgerJob, StreamJob
 
 _INGESTED_COLUMNS = (
     *ENTRY_COLUMNS,
@@ -50,11 +50,11 @@ class LedgerIngest(LedgerJob):
 
     @cached_property
     def table(self) -> AppendedTable:
-        return AppendedTable(self.spark, self.output / "entries")
+        return AppendedTable(self.spark, self.output / "entries", order="entry_id")
 
     @cached_property
     def set_aside(self) -> AppendedTable:
-        return AppendedTable(self.spark, self.output / "set_aside")
+        return AppendedTable(self.spark, self.output / "set_aside", order="entry_id")
 
     def absorb(self, books: Books, batch: int) -> None:
         others = classify(books.rows).where("kind != 'kept'").distinct()
@@ -72,7 +72,7 @@ class EntryAlerts(LedgerJob):
 
     @cached_property
     def table(self) -> AppendedTable:
-        return AppendedTable(self.spark, self.output / "alerts")
+        return AppendedTable(self.spark, self.output / "alerts", order="entry_id")
 
     def absorb(self, books: Books, batch: int) -> None:
         rules = [rule for rule in self.rules if isinstance(rule, SingleEntryRule)]
@@ -84,13 +84,12 @@ class EntryAlerts(LedgerJob):
 class SignupUpsert(StreamJob):
     """Keeps the latest record of each account in ``accounts``; rows without an id are set aside."""
 
-    source = "signups"
-
     @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output / "accounts", ["account_id"])
 
-    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, arrivals: Arrivals) -> dict[str, DataStreamWriter]:
+        rows = arrivals("signups")
         # The state is one record per account, however often it is exported.
         session.set_default(self.spark, _STATE_STORE, _STATE_ON_DISK)
         latest = summarize(
@@ -100,14 +99,15 @@ class SignupUpsert(StreamJob):
         )
         records = latest.select("account_id", "record.*").select(*rows.columns)
         return {
-            "accounts": records.writeStream.outputMode("update").foreachBatch(
-                lambda changed, batch: self.table.upsert(batch, changed)
-            ),
+            "accounts": records.writeStream.outputMode("update").foreachBatch(self._store),
             "quarantine": rows.where("account_id IS NULL")
             .writeStream.format("parquet")
             .option("path", self.output / "quarantine/signups"),
         }
 
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        self.table.upsert(batch, changed)
+
 
 def _append_new(table: AppendedTable, rows: DataFrame, books: Books, batch: int) -> None:
     table.write(batch, books.not_yet_in(table.read(before=batch), rows))

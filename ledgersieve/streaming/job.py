@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import ClassVar
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
+from ledgersieve.functions.literals import first_case
 from ledgersieve.operators.staging import short_lived_stages
 from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.sources import files
@@ -22,24 +25,41 @@ from ledgersieve.sources.outputs import OutputFolder
 # A backlog is worked off in micro-batches of about this size.
 _BYTES_PER_BATCH = 64 * 2**30
 
+# By type, a value that no export holds. The Parquet reader fills it into columns that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "decimal(18,2)": "-9999999999999999.97BD",
+    "string": "'column absent 5d0f8c1e'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999997'",
+}
+
+# Gives the stream of rows that arrive for a named input.
+Arrivals = Callable[[str], DataFrame]
+
 
 class StreamJob(ABC):
-    """Keeps tables in an output folder current with the Parquet files that arrive for one input.
+    """Keeps tables in an output folder current with the Parquet files that arrive for its inputs.
 
-    Started again on the same folder, it resumes where it stopped. Master data are read once per
-    start.
+    Started again on the same folder, it resumes where it stopped. A file that lacks a required
+    column stops it. Master data are read again once they are older than ``refresh_after``.
     """
 
-    source: ClassVar[str] = "ledger"
-
-    def __init__(self, master: MasterData, output: OutputFolder, rules: Sequence[Rule] = ALL_RULES):
+    def __init__(
+        self,
+        master: MasterData,
+        output: OutputFolder,
+        rules: Sequence[Rule] = ALL_RULES,
+        refresh_after: timedelta = timedelta(minutes=10),
+    ):
         self.spark = output.spark
         self.master = master
         self.output = output
         self.rules = rules
+        self._refresh_after = refresh_after
+        self._refreshed_at = time.monotonic()
 
     @abstractmethod
-    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, arrivals: Arrivals) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, complete but for checkpoint and trigger."""
 
     @property
@@ -56,7 +76,7 @@ class StreamJob(ABC):
             writer.option("checkpointLocation", self.output / f"_checkpoints/{name}")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
-            for name, writer in self.writers(self._arrivals(files_per_batch)).items()
+            for name, writer in self.writers(partial(self._arrivals, files_per_batch)).items()
         ]
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
@@ -70,23 +90,36 @@ class StreamJob(ABC):
                 query.stop()
         stored = self.table.read()
         if stored is None:
-            raise FileNotFoundError(f"No export of {self.source} has arrived")
+            raise FileNotFoundError("No export has arrived")
         return stored
 
-    def _arrivals(self, files_per_batch: int | None) -> DataFrame:
-        inputs = self.master.inputs
-        inbox = inputs.path(self.source)
+    def current_master(self) -> MasterData:
+        """The master data for the next micro-batch."""
+        if time.monotonic() - self._refreshed_at >= self._refresh_after.total_seconds():
+            self.master, self._refreshed_at = self.master.renewed(), time.monotonic()
+        return self.master
+
+    def _arrivals(self, files_per_batch: int | None, source: str) -> DataFrame:
+        layout, inbox = self.master.inputs.layout(source), self.master.inputs.path(source)
         path = files.verbatim(inbox)
         if files.is_file(self.spark, inbox):
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             folder, slash, name = path.rpartition("/")
             path = folder + slash + "{" + name + "}"
-        reader = self.spark.readStream.schema(inputs.layout(self.source).schema)
+        schema, refusals = StructType.fromDDL(layout.schema), []
+        for column, kind in layout.types.items():
+            if column not in layout.optional:
+                schema[column].metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+                complaint = f"_metadata.file_path || ' lacks the required column {column}'"
+                refusals.append((f"{column} = {_ABSENT[kind]}", f"raise_error({complaint})"))
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-        return reader.parquet(path, pathGlobFilter=parquet_pattern(inbox), recursiveFileLookup=True)
+        rows = reader.parquet(path, pathGlobFilter=parquet_pattern(inbox), recursiveFileLookup=True)
+        plain = (rows[column].alias(column, metadata={"input": source}) for column in layout.types)
+        return rows.where(first_case(refusals, "true")).select(*plain)
 
 
 class LedgerJob(StreamJob):
@@ -96,9 +129,10 @@ class LedgerJob(StreamJob):
     def absorb(self, books: Books, batch: int) -> None:
         """Bring the tables up to date. Doing so again for the same batch must change nothing."""
 
-    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, arrivals: Arrivals) -> dict[str, DataStreamWriter]:
         def absorb(arrived: DataFrame, batch: int) -> None:
             with short_lived_stages(self.spark):
-                self.absorb(Books(arrived, self.master, reconcile=False), batch)
+                self.absorb(Books(arrived, self.current_master(), reconcile=False), batch)
 
-        return {"ledger": rows.where("entry_id IS NOT NULL").writeStream.foreachBatch(absorb)}
+        rows = arrivals("ledger").where("entry_id IS NOT NULL")
+        return {"ledger": rows.writeStream.foreachBatch(absorb)}

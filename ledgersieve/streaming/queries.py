@@ -7,62 +7,80 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.cleaning.master_data import MasterData
-from ledgersieve.sources.inputs import Inputs
+from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.sources.outputs import OutputFolder
-from ledgersieve.streaming import ingest, reversals, windows
+from ledgersieve.streaming import ingest, new_accounts, reversals, windows
 from ledgersieve.streaming.job import StreamJob
 
 
 def _catch_up(
-    job: type[StreamJob], spark: SparkSession, folder: str, output: str | None
+    job: type[StreamJob],
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    config: Configuration,
 ) -> DataFrame:
-    return job(MasterData(Inputs.in_folder(spark, folder)), OutputFolder(spark, output)).catch_up()
+    return job(config.master(spark, folder), OutputFolder(spark, output), config.rules).catch_up()
 
 
-def stream_ledger_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_ledger_ingest(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Clean arriving ledger exports and store each kept entry exactly once."""
-    return _catch_up(ingest.LedgerIngest, spark, folder, output)
+    return _catch_up(ingest.LedgerIngest, spark, folder, output, config)
 
 
-def stream_signup_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_signup_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Keep one current record per account as overlapping signup exports arrive."""
-    return _catch_up(ingest.SignupUpsert, spark, folder, output)
+    return _catch_up(ingest.SignupUpsert, spark, folder, output, config)
 
 
-def stream_entry_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_entry_alerts(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Raise provisional alerts on arrival for the seven rules that need only one entry."""
-    return _catch_up(ingest.EntryAlerts, spark, folder, output)
+    return _catch_up(ingest.EntryAlerts, spark, folder, output, config)
+
+
+def stream_new_account_alerts(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
+    """Alert on large movements in new accounts, as signups and entries arrive in any order."""
+    return _catch_up(new_accounts.NewAccountAlerts, spark, folder, output, config)
 
 
 def stream_reversal_status(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """Keep the list of reversed entries current as originals and reversals arrive in any order."""
-    return _catch_up(reversals.ReversalStatus, spark, folder, output)
+    return _catch_up(reversals.ReversalStatus, spark, folder, output, config)
 
 
 def stream_tier1_daily_limit(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """Track the daily spending of tier-1 accounts and report each day that passes the limit."""
-    return _catch_up(windows.DailyLimitMonitor, spark, folder, output)
+    return _catch_up(windows.DailyLimitMonitor, spark, folder, output, config)
 
 
 def stream_velocity_alerts(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """Alert on every large payment that makes more than five within five minutes."""
-    return _catch_up(windows.VelocityMonitor, spark, folder, output)
+    return _catch_up(windows.VelocityMonitor, spark, folder, output, config)
 
 
-def stream_rapid_turnover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_rapid_turnover(
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
+) -> DataFrame:
     """Alert when a large credit is paid out again within five minutes."""
-    return _catch_up(windows.TurnoverMonitor, spark, folder, output)
+    return _catch_up(windows.TurnoverMonitor, spark, folder, output, config)
 
 
 def stream_shared_receivers(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, config: Configuration = DEFAULTS
 ) -> DataFrame:
     """Keep a watch list of outside receivers paid by five or more accounts in a rolling week."""
-    return _catch_up(windows.SharedReceiverMonitor, spark, folder, output)
+    return _catch_up(windows.SharedReceiverMonitor, spark, folder, output, config)

@@ -13,7 +13,7 @@ from ledgersieve.operators.staging import stage
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.streaming.job import LedgerJob
 
-_MATCHED_COLUMNS = (*ENTRY_COLUMNS, "txn_id", "notes")
+_MATCHED_COLUMNS = (*ENTRY_COLUMNS, "txn_id", "txn_date", "notes")
 
 
 class ReversalStatus(LedgerJob):
@@ -24,7 +24,7 @@ class ReversalStatus(LedgerJob):
         return KeyedTable(self.spark, self.output / "reversed_entries", ["entry_id"])
 
     def absorb(self, books: Books, batch: int) -> None:
-        originals = AppendedTable(self.spark, self.output / "originals")
+        originals = AppendedTable(self.spark, self.output / "originals", order="entry_id")
         log = ReversalLog(self.spark, self.output / "reversals")
         arrived, reversals = together(
             self.spark,

@@ -10,23 +10,28 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import timedelta
 from functools import cached_property
+from heapq import nlargest
+from itertools import chain, pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersieve import rules
-from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
-from ledgersieve.functions.literals import literal, named
+from ledgersieve.cleaning.books import ACCOUNT_DAY, ENTRY_COLUMNS, Books
+from ledgersieve.functions.literals import named
 from ledgersieve.functions.money import as_total, total
 from ledgersieve.functions.times import Frame, cell_of
 from ledgersieve.operators.ordered import BOOKING_ORDER, OrderedGroups
 from ledgersieve.operators.relational import extend, lookup, summarize
 from ledgersieve.operators.staging import stage
-from ledgersieve.rules.totals import ACCOUNT_DAY
 from ledgersieve.rules.turnover import is_paid_out, with_following_outflows
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.streaming.job import LedgerJob
 
+# Stored entries are read for at most this many separate stretches of time.
+_MAX_STRETCHES = 32
+
 
 class WindowMonitor(LedgerJob):
     """Keeps ``alerts`` current for one rule. More entries can change an alert but not end it."""
@@ -47,10 +52,7 @@ class WindowMonitor(LedgerJob):
 
     @cached_property
     def rule(self) -> rules.EntryRule:
-        for rule in self.rules:
-            if isinstance(rule, self.rule_type):
-                return rule
-        raise ValueError(f"This job needs the rule {self.rule_type.name}")
+        return rules.chosen(self.rules, self.rule_type)
 
     @property
     def cell(self) -> timedelta:
@@ -64,13 +66,13 @@ class WindowMonitor(LedgerJob):
         entries = books.entries((*ENTRY_COLUMNS, *self.rule.reads)).where(
             f"account_id IS NOT NULL AND ts IS NOT NULL AND ({self.rule.condition(books.bank)})"
         )
-        memory = AppendedTable(self.spark, self.output / "entries")
-        # Sorted files let later batches skip the times they do not need.
-        arrived = memory.write(batch, self._in_cell(entries, "ts").sortWithinPartitions("cell"))
-        if not memory.batches(before=batch):
+        memory = AppendedTable(self.spark, self.output / "entries", order="cell")
+        arrived = memory.write(batch, self._in_cell(entries, "ts"))
+        earlier = memory.read(before=batch)
+        if earlier is None:
             self.table.upsert(batch, self.judge(arrived), is_new="true")
             return
-        surroundings = self._surroundings(arrived, memory.read(before=batch + 1))
+        surroundings = self._surroundings(arrived, earlier.unionByName(arrived))
         alerts = self._in_cell(self.judge(surroundings), self.alert_time)
         influenced = self._near(alerts, arrived, self.cells_after, self.cells_before)
         self.table.upsert(batch, influenced.drop("cell"))
@@ -78,8 +80,7 @@ class WindowMonitor(LedgerJob):
     def _surroundings(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """All entries that the alerts influenced by the arrived ones depend on."""
         reach = self.cells_before + self.cells_after
-        first, last = arrived.selectExpr(f"min(cell) - {reach}", f"max(cell) + {reach}").first()
-        in_time = stored.where(f"cell BETWEEN {literal(first)} AND {literal(last)}")
+        in_time = stored.where(_touched_cells(arrived, reach))
         return stage(self._near(in_time, arrived, reach, reach).distinct())
 
     def _near(self, rows: DataFrame, arrived: DataFrame, before: int, after: int) -> DataFrame:
@@ -173,3 +174,17 @@ class SharedReceiverMonitor(WindowMonitor):
             txn_value=total("txn_value"),
         )
         return weeks.where(self.rule.sql("sender_count >= {min_senders}"))
+
+
+def _touched_cells(arrived: DataFrame, reach: int) -> str:
+    """A condition for the cells near arrivals, by which Parquet skips the days between them."""
+    days = arrived.groupBy(F.to_date("ts")).agg(F.min("cell") - reach, F.max("cell") + reach)
+    stretches = sorted(row[1:] for row in days.collect())
+    if not stretches:
+        return "false"
+    gaps = [
+        (earlier[1], later[0]) for earlier, later in pairwise(stretches) if earlier[1] < later[0]
+    ]
+    widest = sorted(nlargest(_MAX_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [stretches[0][0], *chain(*widest), stretches[-1][1]]
+    return " OR ".join(map("cell BETWEEN {} AND {}".format, ends[::2], ends[1::2]))

@@ -57,9 +57,10 @@ class Expected:
 
 
 def assert_same(actual, expected: pa.Table, allow_empty: bool = False) -> None:
-    """Both hold the same columns and rows, in any row order. Only doubles may differ a little."""
+    """Both hold the same columns, types and rows, in any order. Doubles may differ a little."""
     table = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert table.column_names == expected.column_names
+    assert table.schema.types == expected.schema.types
     assert allow_empty or expected.num_rows, "the expected result is empty, so it proves nothing"
     assert table.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(table), _sorted_rows(expected)):

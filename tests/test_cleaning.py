@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from ledgersieve import Bank, Books, Inputs, Period
+from ledgersieve import Bank, Books, Configuration, Inputs, Period
 from ledgersieve.cleaning import queries
 from ledgersieve.cleaning.entries import reversal_entries
 from tests.expected import assert_same
@@ -153,7 +153,8 @@ def test_a_period_of_a_large_ledger_is_read_by_its_range_of_ids(spark, sample, c
         entries.explain("formatted")
         assert_same(entries, sample["period_transactions"])
         long_ago = Period(datetime(2001, 1, 1), datetime(2001, 2, 1))
-        assert queries.period_transactions(spark, sample.folder, long_ago).isEmpty()
+        config = Configuration(period=long_ago)
+        assert queries.period_transactions(spark, sample.folder, config).isEmpty()
     assert "GreaterThanOrEqual(entry_id," in capsys.readouterr().out
 
 

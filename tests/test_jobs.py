@@ -9,13 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgersieve import Books, Screening
-from ledgersieve.cleaning.books import CleanedBooks
-from ledgersieve.plans import queries
+from ledgersieve import Books, Inputs, Screening, rules
+from ledgersieve.cleaning import history
+from ledgersieve.operators.staging import scratch_folder
+from ledgersieve.plans import loading, queries, runs
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME
 from ledgersieve.sources import files
-from ledgersieve.sources.layouts import LEDGER
+from ledgersieve.sources.dated_reports import DatedReports
+from ledgersieve.sources.inputs import tables_in
+from ledgersieve.sources.layouts import LEDGER, InputError
 from ledgersieve.sources.outputs import OutputFolder
 from tests.expected import Expected, assert_same
 from tests.rows import MILLION, MINUTE, entry, write_tables
@@ -59,6 +62,30 @@ def test_a_backfill_skips_finished_dates_and_redoes_the_others(spark, dense, tmp
     assert_same(result, pa.concat_tables(expected))
 
 
+def test_a_backfill_digests_the_history_once_and_frees_its_tables(spark, dense, monkeypatch):
+    books = Books.in_folder(spark, dense.folder)
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    store = DatedReports(OutputFolder(spark))
+    assert books.master.accounts.count() > 0
+    before = set(scratch.rglob("*.parquet"))
+    passes, classify = [], history.classify
+    monkeypatch.setattr(history, "classify", lambda rows: passes.append(rows) or classify(rows))
+    monkeypatch.delattr("ledgersieve.cleaning.books.reversal_entries")
+
+    runs.backfill(books, RUN_TIMES, store, [rules.DormantReactivation(), rules.OddHour()])
+    left = set(scratch.rglob("*.parquet")) - before
+    assert len(passes) == 1 and all("/run_date=" in str(path) for path in left)
+
+
+def test_rules_that_read_wallet_limits_refuse_to_run_without_any(spark, dense):
+    tables = tables_in(spark, dense.folder)
+    del tables["wallet_limits"]
+    books = Books.of(Inputs(spark, tables))
+    with pytest.raises(InputError, match="needs the wallets' limits"):
+        runs.screen_daily(books, DEFAULT_RUN_TIME, DatedReports(OutputFolder(spark)))
+    assert_same(rules.NegativeBalance().run(books, DEFAULT_PERIOD), dense["negative_balance"])
+
+
 def test_the_register_counts_each_run_once(spark, dense, tmp_path):
     queries.alert_register_merge(spark, dense.folder, str(tmp_path), RUN_TIMES[:2])
     # As if the second merge had been stopped just before its commit.
@@ -79,7 +106,7 @@ def test_the_register_counts_each_run_once(spark, dense, tmp_path):
     assert sorted(new.collect()) == sorted((*alert[:2], days[0]) for alert, days in raised.items())
 
 
-def test_merged_deliveries_equal_one_cleaning(spark, dense, tmp_path):
+def test_merged_deliveries_equal_one_cleaning_and_screen_by_day(spark, dense, tmp_path):
     queries.incremental_transactions_merge(spark, dense.folder, str(tmp_path))
     # As if the last merge had been stopped just before its commit.
     (tmp_path / "transactions/batch=4/_SUCCESS").unlink()
@@ -95,6 +122,17 @@ def test_merged_deliveries_equal_one_cleaning(spark, dense, tmp_path):
     entries = MergedLedger(OutputFolder(spark, str(tmp_path))).entries()
     assert_same(entries.drop("delivery", "first_status"), dense["clean_ledger"])
 
+    # A screening must not notice that all days outside its period and baseline are damaged.
+    for path in tmp_path.glob("transactions/*/*/*.parquet"):
+        if not "txn_date=2025-09-25" <= path.parent.name <= "txn_date=2025-12-31":
+            path.write_bytes(b"made-up damage")
+    expected = dense.for_run(DEFAULT_RUN_TIME)
+    report = queries.merged_ledger_screening(spark, dense.folder, str(tmp_path))
+    assert_same(report.select(expected["flag_matrix"].column_names), expected["flag_matrix"])
+    assert_same(stored(spark, tmp_path, "summary").drop("run_date"), expected["rule_summary"])
+    screened = expected["on_demand_screening"]
+    assert_same(stored(spark, tmp_path, "screened_entries").select(screened.column_names), screened)
+
 
 def test_a_late_adjustment_cancels_a_system_reversal(spark, tmp_path):
     original = entry("A", -10)
@@ -117,7 +155,7 @@ def test_a_loaded_table_screens_like_the_raw_ledger(spark, dense, tmp_path):
     assert stored(spark, tmp_path, "quarantine/loans").count() > 0
 
     master = Books.in_folder(spark, dense.folder).master
-    books = CleanedBooks(stored(spark, tmp_path, "transactions"), master)
+    books = loading.loaded_books(OutputFolder(spark, tmp_path), master)
     assert_same(Screening(books, DEFAULT_PERIOD).summary(), dense["rule_summary"])
 
 

@@ -5,11 +5,15 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 
-from ledgersieve.network import queries
+import pytest
+
+from ledgersieve import session
+from ledgersieve.network import queries, round_trips
 from ledgersieve.network.round_trips import RoundTrips
+from ledgersieve.operators import graphs
 from ledgersieve.operators.graphs import communities, connected_components
 from tests.expected import Expected, assert_same
-from tests.rows import DAY, HOUR, MILLION, TICK, entry, write_tables
+from tests.rows import DAY, HOUR, MILLION, TICK, configured, entry, write_tables
 
 
 def groups_of(pairs):
@@ -19,21 +23,35 @@ def groups_of(pairs):
     return sorted(groups.values(), key=min)
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 10_000])
+def test_components_of_a_long_path_and_a_hub(spark, edges_per_task):
     path = [(n, n + 1) for n in range(499)]
     star = [(1_000, n) for n in range(1_001, 3_000)]
     edges = spark.createDataFrame([*path, *star, *star, (5_000, 5_000), (7, None)], "a int, b int")
-    assert groups_of(connected_components(edges).collect()) == [
-        set(range(500)),
-        set(range(1_000, 3_000)),
-    ]
+    with configured(spark, {session.MAX_GROUP_ROWS: edges_per_task}):
+        found = connected_components(edges).collect()
+    assert groups_of(found) == [set(range(500)), set(range(1_000, 3_000))]
 
 
-def test_communities_respect_their_size_limit_around_a_hub(spark):
+def test_all_members_of_a_hub_form_one_community(spark):
     edges = spark.range(1, 200).selectExpr("0L AS a", "id AS b", "1D AS weight")
-    found = groups_of(communities(edges, max_size=10).collect())
-    assert set().union(*found) == set(range(200))
-    assert [len(group) for group in found] == [10] + [1] * 190
+    assert groups_of(communities(edges).collect()) == [set(range(200))]
+
+
+def test_communities_grow_until_no_two_would_gain_from_joining(spark, monkeypatch):
+    """On a path with rising weights, few neighbours name each other in any one pass."""
+    edges = [(n, n + 1, 100.0 - n) for n in range(30)]
+    passes, granted = [], graphs._granted
+    monkeypatch.setattr(graphs, "_granted", lambda *given: passes.append(1) or granted(*given))
+    table = spark.createDataFrame(edges, "a int, b int, weight double")
+    leader, strength = dict(communities(table, resolution=0.8).collect()), Counter()
+    for a, b, weight in edges:
+        strength[leader[a]] += weight
+        strength[leader[b]] += weight
+    assert len(passes) > 9 and len(strength) > 1
+    for a, b, weight in edges:
+        by_chance = 0.8 * strength[leader[a]] * strength[leader[b]] / strength.total()
+        assert leader[a] == leader[b] or weight <= by_chance
 
 
 def test_cases_recover_groups_that_single_transfers_chain_into_one_ring(spark, tmp_path):
@@ -115,3 +133,38 @@ def test_trips_in_busy_circles_are_found_without_pairing_their_transfers(spark):
         (2, timedelta(seconds=1), 59_999),
         (3, timedelta(seconds=2), 59_998),
     ]
+
+
+@pytest.mark.parametrize(
+    "sender, receiver, amount, hops",
+    [
+        ("id % 4", "(id + 1) % 4", "500000", 4),
+        ("id % 5", "(id + 1) % 5", "500000 - id", 5),
+        ("id % 6", "(id + 1) % 6", "500000", 6),
+        ("if(id % 3 = 0, id, -id % 3)", "if(id % 3 = 2, id - 2, -(id + 1) % 3)", "500000", 3),
+    ],
+    ids=["four", "five with falling amounts", "six", "between two hubs"],
+)
+def test_twice_the_transfers_in_a_circle_stage_twice_the_trips(
+    spark, monkeypatch, sender, receiver, amount, hops
+):
+    staged, stage_counted = Counter(), round_trips.stage_counted
+
+    def counting(rows):
+        table, count = stage_counted(rows)
+        staged[size] += count
+        return table, count
+
+    monkeypatch.setattr(round_trips, "stage_counted", counting)
+    for size in (600, 1_200):
+        transfers = spark.range(size).selectExpr(
+            "id AS entry_id",
+            f"string({sender}) AS account_id",
+            "TIMESTAMP_NTZ '2025-11-10' + id * INTERVAL 4 MINUTE AS ts",
+            f"CAST({amount} AS decimal(18,2)) AS amount",
+            f"string({receiver}) AS receiver_account",
+        )
+        found = RoundTrips().find(transfers).where(f"entry_id % {hops} = 0")
+        outcomes = found.selectExpr("hops", "returned_at - ts AS took").collect()
+        assert outcomes == [(hops, timedelta(minutes=4 * (hops - 1)))] * (size // hops)
+    assert staged[1_200] < 2.5 * staged[600]

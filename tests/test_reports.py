@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from ledgersieve import Books, Screening, rules
+from ledgersieve import Books, Screening, definitions, rules
 from ledgersieve.reports import queries
 from ledgersieve.reports.scoring import Flags, Weights, risk_level
 from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME
@@ -137,3 +137,35 @@ def test_estimated_quantiles(spark, sample):
 def test_estimated_quantiles_keep_digits_that_a_double_would_lose(spark, tmp_path):
     rows = [entry(amount=f"9000000000000000.{cents:02d}") for cents in range(1, 100)]
     assert_quantiles_are_close(spark, Expected(write_tables(tmp_path, ledger=[*rows, entry()])))
+
+
+def test_the_impact_of_changed_settings(spark, dense, tmp_path):
+    period = {"'2025-10-01'": "'2025-11-15'", "'2025-12-31'": "'2026-01-03'"}
+    changes = {
+        "Home Bank": "Quorvale Bank",
+        "home bank": "quorvale bank",
+        "Home Org": "Quorvale Group",
+        "w.txn_limit": "if(t.wallet = 'Retail Wallet', 2000000, w.txn_limit) AS txn_limit",
+        definitions.statements()["transaction_surge_hybrid"]: (
+            definitions.statements()["transaction_surge_zscore"]
+        ),
+        "b.ts <= a.ts + INTERVAL 5 MINUTE": "b.ts <= a.ts + INTERVAL 10 MINUTE",
+        "m.is_out\n    QUALIFY window_count >= 3\n": "m.is_out QUALIFY window_count >= 2",
+        "gap_days > 180": "gap_days > 90",
+    }
+    runs = Expected(dense.folder, rewrite=period), Expected(dense.folder, rewrite=period | changes)
+
+    def counts(table, key, condition):
+        sql = f"SELECT {key} FROM {table} WHERE {condition}"
+        before, after = (set(run.query(sql, table)[key].to_pylist()) for run in runs)
+        return len(before), len(after), len(after - before), len(before - after)
+
+    result = queries.settings_change_impact(spark, dense.folder, str(tmp_path)).collect()
+    assert len(result) == 25
+    for row in result:
+        entries = counts("rule_hits", "entry_id", f"flag_name = '{row.flag_name}'")
+        on_accounts_only = row.flag_name in ("dormant_activity_flag", "linked_bvn_flag")
+        assert row[1:5] == counts("flag_matrix", "account_id", f"{row.flag_name} = 1")
+        assert row[5:] == ((None,) * 4 if on_accounts_only else entries)
+    changed = sum(sum(filter(None, row[3:5] + row[7:])) for row in result)
+    assert spark.read.parquet(str(tmp_path / "changed_alerts")).count() == changed > 0
