@@ -11,9 +11,9 @@ from ledgersieve.cleaning.books import ENTRY_COLUMNS, REPORTED_COLUMNS, Books
 from ledgersieve.functions.literals import first_case, literal, named
 from ledgersieve.functions.money import total
 from ledgersieve.functions.text import normalized
-from ledgersieve.operators.concurrency import once
-from ledgersieve.operators.relational import extend, small_table, summarize
-from ledgersieve.operators.staging import stage_together
+from ledgersieve.operators.concurrency import once, together
+from ledgersieve.operators.relational import extend, small_table, summarize, union
+from ledgersieve.operators.staging import GrowingStage, stage
 from ledgersieve.reports.scoring import Flags, Weights, risk_level
 from ledgersieve.rules import ALL_RULES, AccountRule, EntryRule, Rule, Scope, SingleEntryRule
 from ledgersieve.rules.single_entry import single_entry_hits
@@ -146,17 +146,29 @@ class Screening:
     @once
     def _findings(self) -> DataFrame:
         """The hits of all rules. Those of account rules have no ``entry_id``."""
+        spark, table = self.books.spark, GrowingStage(self.books.spark)
         single = [rule for rule in self.rules if isinstance(rule, SingleEntryRule)]
-        # Rules that go back to the ledger take longest, so they start first.
-        others = sorted(set(self.rules) - set(single), key=lambda r: (not r.uses_history, r.name))
-        parts = [partial(self._findings_of, rule) for rule in others]
-        if single:
-            parts.append(lambda: single_entry_hits(self.scope.entries, single, self.books.bank))
-        return stage_together(self.books.spark, parts)
+        grouped = [rule for rule in self.rules if rule.per_account]
+
+        def apply(rule: Rule, scope: Scope) -> None:
+            stage(_findings_of(rule, scope), table)
 
-    def _findings_of(self, rule: Rule) -> DataFrame:
-        columns = _NO_ENTRY if isinstance(rule, AccountRule) else ENTRY_COLUMNS
-        return rule.hits(self.scope).selectExpr(f"{literal(rule.flag)} AS flag_name", *columns)
+        def apply_single() -> None:
+            stage(single_entry_hits(self.scope.entries, single, self.books.bank), table)
+
+        def apply_grouped() -> None:
+            read = [column for rule in grouped for column in rule.reads]
+            with self.scope.divided_by_account(read) as (colocated, *oversized):
+                found = together(spark, (partial(_findings_of, r, colocated) for r in grouped))
+                split = (partial(apply, rule, part) for part in oversized for rule in grouped)
+                together(spark, [partial(stage, union(found), table), *split])
+
+        # Rules that go back to the ledger take longest, so they start first.
+        others = set(self.rules).difference(single, grouped)
+        ordered = sorted(others, key=lambda rule: (not rule.uses_history, rule.name))
+        shared = [step for step, own in ((apply_grouped, grouped), (apply_single, single)) if own]
+        together(spark, [*shared, *(partial(apply, rule, self.scope) for rule in ordered)])
+        return table.rows
 
     def _flag_bits(self, key: str) -> DataFrame:
         bit = first_case((f"flag_name = {literal(f)}", self.flags.bit(f)) for f in self.flags.names)
@@ -169,3 +181,8 @@ class Screening:
         flags = {flag: self.flags.value(flag) for flag in self.flags.names}
         business_line = named(business_line=normalized("business_line"))
         return ["account_id", "created_at", "tier", *business_line, "bvn", *named(**flags)]
+
+
+def _findings_of(rule: Rule, scope: Scope) -> DataFrame:
+    columns = _NO_ENTRY if isinstance(rule, AccountRule) else ENTRY_COLUMNS
+    return rule.hits(scope).selectExpr(f"{literal(rule.flag)} AS flag_name", *columns)

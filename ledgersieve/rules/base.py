@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, TypeVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,14 @@ from ledgersieve.functions.literals import first_case, literal
 from ledgersieve.functions.times import from_ticks, ticks
 from ledgersieve.operators.concurrency import once
 from ledgersieve.operators.ordered import OrderedGroups
+from ledgersieve.operators.relational import rows_of_groups
 from ledgersieve.operators.staging import stage_counted, stage_measured
 from ledgersieve.settings import Bank, Period
 
 SomeRule = TypeVar("SomeRule", bound="Rule")
 
+_ROWS_WORTH_A_TASK = 20_000
+
 
 class Scope:
     """The entries of a period, cleaned once and staged for the rules that read them.
@@ -37,6 +42,9 @@ class Scope:
         only: A condition that leaves out entries which no rule needs.
     """
 
+    # Whether each account's entries lie in one partition, so that grouping them is free.
+    is_colocated = False
+
     def __init__(self, books: Books, period: Period, columns: Sequence[str], only: str = "true"):
         self.books = books
         self.period = period
@@ -75,6 +83,37 @@ class Scope:
             owned, bound = stage_counted(owned)
         return OrderedGroups.of(owned, ["account_id", *more_keys], bound)
 
+    def groups_having(
+        self, entries: DataFrame, more_keys: Sequence[str], having: str, **aggregates: str
+    ) -> DataFrame:
+        """The entries whose aggregates by account and further keys meet a condition, with those."""
+        if self.is_colocated:
+            return self.by_account(entries, *more_keys).overall(**aggregates).rows.where(having)
+        return rows_of_groups(entries, ["account_id", *more_keys], having, **aggregates)
+
+    @contextmanager
+    def divided_by_account(self, columns: Sequence[str]) -> Iterator[list[Scope]]:
+        """Scopes that share out the accounts, for rules that judge each account by itself.
+
+        The accounts that fit a task are shuffled once for all those rules. Any others form a
+        second scope, in which each rule splits them as it needs to.
+        """
+        columns = list(dict.fromkeys([*ENTRY_COLUMNS, *columns]))
+        owned = self.entries.where("account_id IS NOT NULL").select(*columns)
+        accounts = OrderedGroups.of(owned, ["account_id"], self.size)
+        cores = self.books.spark.sparkContext.defaultParallelism
+        tasks = max(min(cores, self.size // _ROWS_WORTH_A_TASK), self.size // self._max_group_rows)
+        dealt = accounts.fitting.repartition(tasks + 1, "account_id")
+        shared = dealt.persist(StorageLevel.DISK_ONLY)
+        try:
+            shared.write.format("noop").mode("append").save()
+            parts = [_Part(self, shared, is_colocated=True)]
+            if accounts.oversized is not None:
+                parts.append(_Part(self, accounts.oversized, is_colocated=False))
+            yield parts
+        finally:
+            shared.unpersist()
+
     @once
     def _staged(self) -> tuple[DataFrame, dict[str, Any]]:
         entries = self.books.entries(self._columns, self.period).where(self._only)
@@ -96,6 +135,22 @@ class Scope:
         return self.entries.groupBy("account_id").count().selectExpr("max(count)").first()[0]
 
 
+class _Part(Scope):
+    """Some whole accounts of a scope. Size and span remain those of the whole."""
+
+    def __init__(self, whole: Scope, entries: DataFrame, is_colocated: bool):
+        super().__init__(whole.books, whole.period, entries.columns)
+        self._whole, self._entries, self.is_colocated = whole, entries, is_colocated
+
+    @property
+    def _staged(self) -> tuple[DataFrame, dict[str, Any]]:
+        return self._entries, self._whole._staged[1]
+
+    @property
+    def _account_size_bound(self) -> int:
+        return self._max_group_rows if self.is_colocated else self.size
+
+
 @dataclass(frozen=True)
 class Rule(ABC):
     """A detection rule."""
@@ -108,6 +163,8 @@ class Rule(ABC):
     reads: ClassVar[tuple[str, ...]] = ()
     # Whether it also reads entries from before the period.
     uses_history: ClassVar[bool] = False
+    # Whether it groups the period's entries by account, and needs no other rows to judge one.
+    per_account: ClassVar[bool] = False
 
     @abstractmethod
     def hits(self, scope: Scope) -> DataFrame:

@@ -22,6 +22,7 @@ class HighVelocity(PatternRule):
 
     name = "high_velocity"
     flag = "flag_high_velocity"
+    per_account = True
     reads = ("is_out",)
     evidence = ("burst_start",)
     considers = "is_out AND amount >= {min_amount}"
@@ -46,6 +47,7 @@ class StructuredOutflow(PatternRule):
 
     name = "structured_outflow"
     flag = "weekly_flag_structuring"
+    per_account = True
     reads = ("is_out", "receiver_account")
     evidence = ("receiver_account", "window_total")
     considers = "is_out AND amount BETWEEN {min_amount} AND {max_amount}"
@@ -68,6 +70,7 @@ class StructuredTransfers(PatternRule):
 
     name = "structured_transfers"
     flag = "flag_structured_transfer"
+    per_account = True
     reads = ("is_out", "receiver_account", "txn_limit")
     evidence = ("receiver_account", "window_start", "window_total")
     considers = "is_out AND receiver_account IS NOT NULL"
@@ -89,6 +92,7 @@ class LargeInflowBurst(PatternRule):
 
     name = "large_inflow_burst"
     flag = "flag_high_value_spike_inflows"
+    per_account = True
     reads = ("is_in", "txn_limit")
     evidence = ("window_start", "window_count")
     considers = "is_in AND amount >= txn_limit"
@@ -107,6 +111,7 @@ class DuplicateDebit(PatternRule):
 
     name = "duplicate_debit"
     flag = "flag_duplicate_debit"
+    per_account = True
     reads = ("is_out", "receiver_account")
     evidence = ("receiver_account", "window_start", "window_count")
     considers = "is_out AND receiver_account IS NOT NULL AND amount IS NOT NULL"

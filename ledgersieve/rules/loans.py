@@ -23,6 +23,7 @@ class EarlyRepayment(PatternRule):
 
     name = "early_repayment"
     flag = "flag_early_repayment"
+    per_account = True
     reads = ("is_loan", "is_repay")
     evidence = ("role",)
     considers = "(is_loan OR is_repay) AND account_id IS NOT NULL AND amount IS NOT NULL"
@@ -54,6 +55,7 @@ class LoanAfterDeposit(PatternRule):
 
     name = "loan_after_deposit"
     flag = "flag_loan_after_deposit"
+    per_account = True
     reads = ("is_loan", "is_in")
     evidence = ("role",)
     considers = "is_loan OR is_in AND amount >= {min_amount}"

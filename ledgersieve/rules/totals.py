@@ -1,7 +1,6 @@
 """Rules on the totals of a day, an account or a receiver.
 
-Each aggregates first and then looks the few offending groups up, so no group is ever gathered in
-one task.
+Unless a group is known to fit a task, it is aggregated first and then looked up, never gathered.
 """
 
 from __future__ import annotations
@@ -12,9 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import ACCOUNT_DAY
-from ledgersieve.functions.money import total
-from ledgersieve.operators.relational import rows_of_groups
+from ledgersieve.functions.money import as_total
+from ledgersieve.operators.relational import extend, rows_of_groups
 from ledgersieve.rules.base import PatternRule, Scope
 
 
@@ -24,6 +22,7 @@ class RoundFigure(PatternRule):
 
     name = "round_figure"
     flag = "round_figure_flag"
+    per_account = True
     reads = ("is_out", "txn_date")
     evidence = ("day_count",)
     considers = "is_out AND amount >= {min_amount} AND amount % {multiple_of} = 0"
@@ -34,7 +33,7 @@ class RoundFigure(PatternRule):
 
     def find(self, considered: DataFrame, scope: Scope) -> DataFrame:
         too_many = self.sql("day_count > {max_per_day}")
-        return rows_of_groups(considered, ACCOUNT_DAY, too_many, day_count="count(1)")
+        return scope.groups_having(considered, ["txn_date"], too_many, day_count="count(1)")
 
 
 @dataclass(frozen=True)
@@ -43,6 +42,7 @@ class Tier1DailyLimit(PatternRule):
 
     name = "tier1_daily_limit"
     flag = "tier1_daily_limit_flag"
+    per_account = True
     reads = ("tier", "status", "ledger_type", "txn_date")
     evidence = ("day_total",)
     considers = "tier = 1"
@@ -50,9 +50,10 @@ class Tier1DailyLimit(PatternRule):
     daily_limit: Decimal = Decimal(50_000)
 
     def find(self, considered: DataFrame, scope: Scope) -> DataFrame:
-        spent = total(where="status = 'successful' AND ledger_type = 'debit'")
-        too_much = self.sql("day_total > {daily_limit}")
-        return rows_of_groups(considered, ACCOUNT_DAY, too_much, day_total=spent)
+        is_spent = "status = 'successful' AND ledger_type = 'debit' AND amount IS NOT NULL"
+        too_much, spent = self.sql("spent > {daily_limit}"), f"sum(if({is_spent}, amount, 0))"
+        days = scope.groups_having(considered, ["txn_date"], too_much, spent=spent)
+        return extend(days, day_total=as_total("spent"))
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ class NewAccountInflow(PatternRule):
 
     name = "new_account_inflow"
     flag = "flag_early_50m_inflow"
+    per_account = True
     reads = ("is_in", "sender_name", "created_at")
     evidence = ("early_total",)
     considers = (
@@ -71,12 +73,9 @@ class NewAccountInflow(PatternRule):
     min_total: Decimal = Decimal(50_000_000)
 
     def find(self, considered: DataFrame, scope: Scope) -> DataFrame:
-        return self.large_totals(considered)
-
-    def large_totals(self, considered: DataFrame) -> DataFrame:
-        """The entries of those accounts whose considered entries add up to enough."""
-        very_large = self.sql("early_total >= {min_total}")
-        return rows_of_groups(considered, ["account_id"], very_large, early_total=total())
+        very_large = self.sql("received >= {min_total}")
+        early = scope.groups_having(considered, [], very_large, received="sum(coalesce(amount, 0))")
+        return extend(early, early_total=as_total("received"))
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ class RapidTurnover(PatternRule):
 
     name = "rapid_turnover"
     flag = "flag_rapid_turnover"
+    per_account = True
     reads = ("is_in", "is_out")
     evidence = ("role",)
     considers = "is_out OR is_in AND amount >= {min_amount}"
@@ -43,6 +44,7 @@ class RapidCashout(PatternRule):
 
     name = "rapid_cashout"
     flag = "flag_suspicious_rapid_cashout"
+    per_account = True
     reads = ("is_in", "is_out", "tier", "created_at", "from_own_account", "to_own_account")
     evidence = ("role",)
     considers = (
@@ -78,7 +80,9 @@ def _passed_through(
     entries: DataFrame, scope: Scope, window: timedelta, min_ratio: Decimal
 ) -> DataFrame:
     """The credits that are paid out within the window, and the payments that follow them."""
-    accounts = scope.by_account(soon_after(entries, entries.where("is_in"), ["account_id"], window))
+    if not scope.is_colocated:
+        entries = soon_after(entries, entries.where("is_in"), ["account_id"], window)
+    accounts = scope.by_account(entries)
     paid_out = is_paid_out(min_ratio)
     traced = with_following_outflows(accounts, window).sums(
         Frame.before(window), credits_drawn_on=f"int({paid_out})"

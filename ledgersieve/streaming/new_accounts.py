@@ -11,8 +11,9 @@ from ledgersieve import rules
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.cleaning.master_data import unanimous
 from ledgersieve.functions.literals import literal
+from ledgersieve.functions.money import total
 from ledgersieve.operators.concurrency import together
-from ledgersieve.operators.relational import extend, lookup, summarize, union
+from ledgersieve.operators.relational import extend, lookup, rows_of_groups, summarize, union
 from ledgersieve.operators.staging import short_lived_stages, stage, stage_counted
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.streaming.job import Arrivals, StreamJob
@@ -76,10 +77,10 @@ class NewAccountAlerts(StreamJob):
         """The alerts among all stored entries of some accounts, with ``created_at``."""
         outflow, inflow = self._rules
         early = stage(entries.where(self._is_considered).distinct())
-        hits = {
-            outflow.flag: early.where(outflow.condition(self.master.bank)),
-            inflow.flag: inflow.large_totals(early.where(inflow.condition(self.master.bank))),
-        }
+        credits = early.where(inflow.condition(self.master.bank))
+        very_large = inflow.sql("early_total >= {min_total}")
+        large = rows_of_groups(credits, ["account_id"], very_large, early_total=total())
+        hits = {outflow.flag: early.where(outflow.condition(self.master.bank)), inflow.flag: large}
         alerts = union(extend(rows, flag_name=literal(flag)) for flag, rows in hits.items())
         return alerts.select("flag_name", *ENTRY_COLUMNS, "created_at", "early_total")
 
