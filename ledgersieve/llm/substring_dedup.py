@@ -2,7 +2,7 @@
 
 Every window of consecutive words gets two independent 64-bit Rabin-Karp hashes. Spark shuffles the
 windows into buckets by one hash, and each bucket counts them by the other. The windows that a
-document with a smaller id also holds are then merged into maximal spans.
+document with a smaller id also holds are shuffled back by document and merged into maximal spans.
 
 No text is shuffled for the counting: a window travels in about ten bytes, packed with others for
 its bucket. Each slice of the input settles its own repeats first and sends a window for only one of
@@ -22,21 +22,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersieve import session
 from ledgersieve.llm.tasks import run_starts, slices, utf8, with_computed
-from ledgersieve.operators.relational import summarize
 from ledgersieve.operators.staging import stage
 
 _SLICE_BYTES = 1 << 22
-_BUCKETS_PER_PARTITION = 4
 _WINDOWS_AT_ONCE = 1 << 20
 # The bases of the two hashes. They are odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 # The columns of a matrix with one row per window.
 _HASH, _DOCUMENT, _START = range(3)
+_PARCELS = "bucket int, settled boolean, windows binary"
+_SPANS = "doc_id long, spans array<struct<start: int, stop: int>>"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -79,37 +79,33 @@ def repeated_spans(
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(size // bucket_bytes, _BUCKETS_PER_PARTITION * partitions)
+    buckets = partitions * (size // (bucket_bytes * partitions) + 1)
 
-    parcels = texts.mapInArrow(
-        partial(_parcels, window, buckets), "bucket long, settled boolean, windows binary"
-    )
-    repeats = parcels.groupBy("bucket").applyInArrow(_repeats, "doc_id long, starts array<int>")
-    ordered = summarize(repeats, ["doc_id"], starts="sort_array(flatten(collect_list(starts)))")
-    firsts = f"filter(starts, (at, n) -> n = 0 OR at - get(starts, n - 1) > {window})"
-    lasts = f"filter(starts, (at, n) -> coalesce(get(starts, n + 1) - at > {window}, true))"
-    span = f"named_struct('start', head, 'stop', tail + {window})"
-    spans = f"zip_with({firsts}, {lasts}, (head, tail) -> {span}) AS spans"
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeats(buckets, batches)
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        return _spans(window, parcels)
+
+    windows = texts.mapInArrow(partial(_hashed, window, buckets), _PARCELS)
+    repeats = by_bucket(windows).applyInArrow(count, _PARCELS)
     # The shuffled windows outweigh the corpus, and are of no use once the spans are stored.
     with session.overridden(spark, _FREE_SHUFFLE_FILES, "true"):
-        return stage(ordered.selectExpr("doc_id", spans))
+        return stage(by_bucket(repeats).applyInArrow(merge, _SPANS))
 
 
-def _parcels(window: int, buckets: int, batches: Iterator[pa.RecordBatch]):
-    """Each slice's windows by bucket. Those that are ``settled`` as repeats only pass through."""
+def _hashed(window: int, buckets: int, batches: Iterator[pa.RecordBatch]):
+    """Each slice's windows. Those that are ``settled`` as repeats only pass through the count."""
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
-            windows, routes = _windows(batch["doc_id"][part].to_numpy(), batch["text"][part], window)
-            if not len(windows):
-                continue
-            settled = _held_earlier(windows)
-            routes[settled] = windows[settled, _DOCUMENT].view(np.uint64) * _BASES[0] >> 16
-            keys = (routes % buckets * 2 + settled).astype(np.min_scalar_type(2 * buckets))
-            order = np.argsort(keys, kind="stable")
-            firsts = run_starts(keys[order])
-            keys = keys[order[firsts]].astype(np.int64)
-            packed = [_pack(parcel) for parcel in np.split(windows[order], firsts[1:])]
-            yield pa.record_batch({"bucket": keys // 2, "settled": keys % 2 == 1, "windows": packed})
+            ids, texts = batch["doc_id"][part].to_numpy(), batch["text"][part]
+            windows, routes = _windows(ids, texts, window)
+            held = _held_earlier(windows)
+            yield _parcels(windows[~held], routes[~held], buckets, settled=False)
+            yield _back_to_documents(windows[held], buckets)
 
 
 def _windows(ids: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,38 +149,64 @@ def _held_earlier(windows: np.ndarray) -> np.ndarray:
     return held
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bucket's repeated windows by document. Only the earliest holders stay in memory."""
-    waiting, arrived = [], 0
+def _repeats(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bucket's repeated windows. Only those of the earliest holders stay in memory."""
+    earliest = np.empty((0, 3), np.int64)
+    for settled, unsettled in _in_portions(batches):
+        windows = np.concatenate([earliest, *unsettled])
+        unsettled.clear()
+        held = _held_earlier(windows)
+        earliest = windows[~held]
+        yield _back_to_documents(np.concatenate([*settled, windows[held]]), buckets)
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """The settled and the other windows of some parcels, a bounded number at a time."""
+    settled, unsettled, size = [], [], 0
     for batch in batches:
-        for settled, packed in zip(batch["settled"].to_pylist(), batch["windows"]):
-            windows = _unpack(packed.as_buffer())
-            if settled:
-                yield _by_document(windows)
-                continue
-            waiting.append(windows)
-            arrived += len(windows)
-            if arrived >= _WINDOWS_AT_ONCE:
-                yield _settle(waiting)
-                arrived = 0
-    if arrived:
-        yield _settle(waiting)
-
-
-def _settle(waiting: list[np.ndarray]) -> pa.RecordBatch:
-    """Take the repeats out of the waiting windows."""
-    windows = np.concatenate(waiting)
-    held = _held_earlier(windows)
-    waiting[:] = [windows[~held]]
-    return _by_document(windows[held])
-
-
-def _by_document(windows: np.ndarray) -> pa.RecordBatch:
-    windows = windows[np.argsort(windows[:, _DOCUMENT], kind="stable")]
-    firsts = run_starts(windows[:, _DOCUMENT])
-    offsets = np.append(firsts, len(windows))
-    starts = pa.ListArray.from_arrays(offsets, windows[:, _START].astype(np.int32))
-    return pa.record_batch({"doc_id": windows[firsts, _DOCUMENT], "starts": starts})
+        for is_settled, packed in zip(batch["settled"].to_pylist(), batch["windows"]):
+            windows = _unpack(packed)
+            (settled if is_settled else unsettled).append(windows)
+            size += len(windows)
+            if size >= _WINDOWS_AT_ONCE:
+                yield settled, unsettled
+                settled, unsettled, size = [], [], 0
+    if size:
+        yield settled, unsettled
+
+
+def _spans(window: int, parcels: pa.Table) -> pa.Table:
+    """Merge the repeated windows of some documents wherever they touch or overlap."""
+    windows = np.concatenate([_unpack(packed) for packed in parcels["windows"]])
+    _, ids, starts = windows[np.lexsort(windows.T[[_START, _DOCUMENT]])].T
+    apart = (ids[1:] != ids[:-1]) | (np.diff(starts) > window)
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    ends = starts[opens].astype(np.int32), (starts[closes] + window).astype(np.int32)
+    spans = pa.StructArray.from_arrays(ends, ["start", "stop"])
+    firsts = run_starts(ids[opens])
+    listed = pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)
+    return pa.table({"doc_id": ids[opens][firsts], "spans": listed})
+
+
+def _back_to_documents(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Parcels by document. The hashes have served their purpose and are blanked."""
+    repeats[:, _HASH] = 0
+    routes = repeats[:, _DOCUMENT].view(np.uint64) * _BASES[0] >> 32
+    return _parcels(repeats, routes, buckets, settled=True)
+
+
+def _parcels(windows: np.ndarray, routes: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
+    """One row of packed windows for each bucket that their routes lead to."""
+    keys = (routes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(keys, kind="stable")
+    firsts = run_starts(keys[order])
+    return pa.record_batch(
+        {
+            "bucket": keys[order[firsts]].astype(np.int32),
+            "settled": np.full(len(firsts), settled),
+            "windows": pa.array(map(_pack, np.split(windows[order], firsts)[1:]), pa.binary()),
+        }
+    )
 
 
 def _pack(windows: np.ndarray) -> bytes:
@@ -194,8 +216,8 @@ def _pack(windows: np.ndarray) -> bytes:
     return steps.view(np.uint8).T.tobytes()
 
 
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    windows = np.frombuffer(packed, np.uint8).reshape(3 * 8, -1).T.copy().view("<i8")
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    windows = np.frombuffer(packed.as_buffer(), np.uint8).reshape(3 * 8, -1).T.copy().view("<i8")
     windows[:, _DOCUMENT] = np.cumsum(windows[:, _DOCUMENT])
     return windows
 

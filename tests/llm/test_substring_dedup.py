@@ -68,7 +68,7 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
 def test_a_window_in_every_document_makes_no_bucket_hot():
     texts = [f"one common window {prose(n, 2)}".encode() for n in range(5000)]
     batch = pa.record_batch({"doc_id": range(5000), "text": texts})
-    parcels = pa.Table.from_batches(substring_dedup._parcels(3, 32, [batch]))
+    parcels = pa.Table.from_batches(substring_dedup._hashed(3, 32, [batch]))
     sizes = [0] * 32
     for parcel in parcels.to_pylist():
         sizes[parcel["bucket"]] += len(parcel["windows"])
@@ -78,5 +78,6 @@ def test_a_window_in_every_document_makes_no_bucket_hot():
 def test_a_bucket_that_settles_in_steps_finds_the_same(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 3)
     batches = [pa.record_batch({"doc_id": [n], "text": [b"a b a b"]}) for n in (5, 9, 2, 7)]
-    found = pa.Table.from_batches(substring_dedup._repeats(substring_dedup._parcels(2, 1, batches)))
-    assert dict(zip(*found.to_pydict().values())) == dict.fromkeys([5, 7, 9], [0, 1, 2])
+    repeats = substring_dedup._repeats(1, substring_dedup._hashed(2, 1, batches))
+    found = substring_dedup._spans(2, pa.Table.from_batches(repeats)).to_pydict()
+    assert found == {"doc_id": [5, 7, 9], "spans": [[{"start": 0, "stop": 4}]] * 3}
