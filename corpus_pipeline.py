@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row its token ids, and a digest of their decoded text. A null text has no ids."""
     tokenizer = bpe.BytePairTokenizer(queries.tokenizer_file(queries.BPE_FILE))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         "lang",
         "source",

@@ -18,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgersieve.llm.tasks import WordMemo, column_named, strings, utf8, with_computed
+from ledgersieve.functions.literals import quoted
+from ledgersieve.llm.tasks import WordMemo, strings, utf8, with_computed
 
 # Unicode's white space. Python's own class also holds four control characters.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -54,10 +56,26 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids"
         rows,
         "decoded string",
         partial(_decoded, tokenizer.spellings, tokenizer.separator),
-        column_named(ids).cast("array<int>"),
+        F.col(quoted(ids)).cast("array<int>"),
     )
 
 
+def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in a single Python worker.
+
+    Also adds ``token_bytes``: the ids as little-endian 32-bit integers, as training files hold them.
+    """
+    memo = WordMemo(tokenizer.encode_chunks)
+
+    def there_and_back(texts: pa.Array) -> list:
+        packed = _packed(memo, texts)
+        ids = _listed(packed)
+        return [ids, packed, *_decoded(tokenizer.spellings, tokenizer.separator, ids)]
+
+    columns = "token_ids array<int>, token_bytes binary, decoded string"
+    return with_computed(documents, columns, there_and_back, utf8(text))
+
+
 class BytePairTokenizer:
     """A byte-level BPE tokenizer, with or without marks for word ends.
 
@@ -254,11 +272,18 @@ def _byte_alphabet() -> dict[int, int]:
 
 
 def _encoded(memo: WordMemo, texts: pa.Array) -> list[pa.Array]:
+    return [_listed(_packed(memo, texts))]
+
+
+def _packed(memo: WordMemo, texts: pa.Array) -> list[bytes]:
     chunked = [_CHUNK.findall(text) for text in strings(texts)]
     ids_of = memo.covering(chunked).__getitem__
-    packed = [b"".join(map(ids_of, chunks)) for chunks in chunked]
+    return [b"".join(map(ids_of, chunks)) for chunks in chunked]
+
+
+def _listed(packed: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))]
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 
 
 def _decoded(spellings: pa.Array, separator: bytes, lists: pa.Array) -> list[list[str]]:

@@ -5,11 +5,9 @@ Tokenizer files are looked up in a folder that defaults to the variable ``TOKENI
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ from ledgersieve.llm import (
     substring_dedup,
     token_counts,
 )
-from ledgersieve.llm.tasks import with_computed
 
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -35,12 +32,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     tokenizer = bpe.BytePairTokenizer(tokenizer_file(BPE_FILE, tokenizers))
-    encoded = bpe.encode(_table(spark, folder, "documents"), tokenizer)
-    digested = with_computed(encoded, "ids_sha256 string", _id_digests, F.col("token_ids"))
-    return bpe.decode(digested, tokenizer).select(
+    return bpe.round_trip(_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -122,7 +117,3 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def _id_digests(lists: pa.Array) -> list[list[str]]:
-    return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]

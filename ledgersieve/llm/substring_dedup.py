@@ -26,10 +26,16 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersieve import session
-from ledgersieve.llm.tasks import run_starts, slices, utf8, with_computed
+from ledgersieve.llm.tasks import (
+    release_memory,
+    run_starts,
+    send_small_batches,
+    slices,
+    utf8,
+    with_computed,
+)
 from ledgersieve.operators.staging import stage
 
-_SLICE_BYTES = 1 << 22
 _WINDOWS_AT_ONCE = 1 << 20
 # The bases of the two hashes. They are odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -74,6 +80,7 @@ def repeated_spans(
     if window < 1:
         raise ValueError("A window needs at least one word")
     spark = documents.sparkSession
+    send_small_batches(spark)
     texts = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), utf8("text").alias("text")
     )
@@ -100,12 +107,13 @@ def repeated_spans(
 def _hashed(window: int, buckets: int, batches: Iterator[pa.RecordBatch]):
     """Each slice's windows. Those that are ``settled`` as repeats only pass through the count."""
     for batch in batches:
-        for part in slices(batch["text"], _SLICE_BYTES):
+        for part in slices(batch["text"]):
             ids, texts = batch["doc_id"][part].to_numpy(), batch["text"][part]
             windows, routes = _windows(ids, texts, window)
             held = _held_earlier(windows)
             yield _parcels(windows[~held], routes[~held], buckets, settled=False)
             yield _back_to_documents(windows[held], buckets)
+    release_memory()
 
 
 def _windows(ids: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +166,7 @@ def _repeats(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         held = _held_earlier(windows)
         earliest = windows[~held]
         yield _back_to_documents(np.concatenate([*settled, windows[held]]), buckets)
+    release_memory()
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:

@@ -8,13 +8,18 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ledgersieve import session
+from ledgersieve.functions.literals import quoted
+
 SLICE_BYTES = 1 << 21
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def with_computed(
     rows: DataFrame, schema: str, compute: Callable[..., Sequence], *inputs: Column
@@ -24,6 +29,7 @@ def with_computed(
     ``compute`` gets one Arrow array per input and returns one array or list per new column. Only
     the inputs leave the JVM, and they come in slices that hold about ``SLICE_BYTES`` of the first.
     """
+    send_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -34,22 +40,29 @@ def with_computed(
                 results = compute(*(column[part] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     arguments = F.struct(*(column.alias(f"input{n}") for n, column in enumerate(inputs)))
     result = F.arrow_udf(run, added)(arguments)
-    kept = [column_named(name) for name in rows.columns if name.lower() not in added.names]
+    kept = [quoted(name) for name in rows.columns if name.lower() not in added.names]
     # Catalyst would copy a plain call into each filter or Python function that uses its result.
     return rows.select(*kept, F.inline(F.array(result)))
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def send_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, let neither the JVM nor Python buffer more than a slice."""
+    session.set_default(spark, _ARROW_BATCH_BYTES, str(SLICE_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a worker would otherwise keep between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(name: str) -> Column:
     """The bytes of a text column; none for null."""
-    return F.coalesce(column_named(name).cast("string"), F.lit("")).cast("binary")
+    return F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")).cast("binary")
 
 
 def strings(texts: pa.Array) -> list[str]:
