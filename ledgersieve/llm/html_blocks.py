@@ -1,6 +1,6 @@
 """Cut a web page into blocks of text, each within a tree of block-level elements.
 
-The page is read in one pass without recursion. Missing end tags are implied, and stray ones ignored.
+The page is read in one pass without recursion. Missing end tags are implied, stray ones ignored.
 """
 
 from __future__ import annotations
@@ -91,9 +91,9 @@ class Block:
         self.element, self.text, self.linked = element, text, min(linked, len(text))
 
 
-def read_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements that hold text, parents first, and the blocks in page order."""
-    reader, at = _Reader(), 0
+def read_page(html: str) -> tuple[list[Element], list[Block], str]:
+    """The elements that hold text, parents first, the blocks in page order, and the title."""
+    reader, at, title = _Reader(), 0, ""
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             reader.text(html[at : markup.start()])
@@ -111,10 +111,12 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
             continue
         elif tag in _NOT_MARKUP:
             at = _END_TAGS[tag].search(html, at).start()
+            if tag == "title" and not title:
+                title = " ".join(_decoded(html[markup.end() : at]).split())
         else:
             reader.open(tag, _attributes(attributes) if attributes else {})
     reader.text(html[at:])
-    return reader.finish()
+    return *reader.finish(), title
 
 
 class _Reader:
@@ -129,8 +131,7 @@ class _Reader:
         _, _, in_link, unseen = self._open[-1]
         if unseen:
             return
-        # Python refuses numbers of thousands of digits; eight are already beyond Unicode.
-        text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+        text = _decoded(raw)
         self._pieces.append(text)
         self._linked += len(" ".join(text.split())) if in_link else 0
         self._after_break = self._after_break and text.isspace()
@@ -189,6 +190,11 @@ class _Reader:
         return tag
 
 
+def _decoded(raw: str) -> str:
+    # Python refuses numbers of thousands of digits; eight are already beyond Unicode.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 

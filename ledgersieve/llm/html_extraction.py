@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -53,16 +54,18 @@ def extract_text(pages: DataFrame, threshold: float = 0.5, html: str = "html") -
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    elements, blocks = read_page(html)
+    elements, blocks, title = read_page(html)
     if not blocks:
         return ""
-    page = _Page(elements, blocks)
+    page = _Page(elements, blocks, title)
     fused = {path: path.fused() * page.prior(path) for path in dict.fromkeys(page.paths)}
     best = max(fused, key=fused.get)
     if not fused[best]:
         return ""
     scores, least = page.smoothed(fused, best), threshold * fused[best]
-    return "\n\n".join(block.text for block, path in zip(blocks, page.paths) if scores[path] >= least)
+    return "\n\n".join(
+        block.text for block, path in zip(blocks, page.paths) if scores[path] >= least
+    )
 
 
 class _Path:
@@ -84,7 +87,7 @@ class _Path:
         self.marks += len(_PUNCTUATION.findall(block.text))
 
     def fused(self) -> float:
-        """A weighted product of the amounts of text and punctuation and of their ratios to nodes."""
+        """A weighted product of the amounts of text and punctuation and their ratios to nodes."""
         amounts = self.unlinked * (1 + self.marks)
         ratios = self.unlinked / self.nodes * (1 + self.marks / self.nodes)
         return amounts**0.5 * ratios**0.25 * self.unlinked / self.length
@@ -93,17 +96,18 @@ class _Path:
 class _Page:
     """The path of each block, and what the page's structure says about its paths."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block]):
+    def __init__(self, elements: list[Element], blocks: list[Block], title: str):
         self._elements, self._blocks, self._root = elements, blocks, elements[0]
         self._twins = defaultdict(list)
         for element in elements:
             self._twins[element.parent, element.label].append(element)
+        self._uses = Counter(element.label for element in elements)
         self._in_article = self._within(element for element in elements if element.is_article)
         self._furniture = self._within(self._furniture_roots())
         content = [element for element in elements if element not in self._furniture]
         self._records = self._within(self._record_roots())
         self._marked = self._within(e for e in content if e.marked and e not in self._records)
-        self._headlines = [element for element in content if element.tag == "h1"]
+        self._headlines = self._headlines_among(content, title)
         lengths = (0 if b.element in self._furniture else len(b.text) - b.linked for b in blocks)
         self._text_before = [0, *accumulate(lengths)]
         self.paths = self._paths()
@@ -125,13 +129,20 @@ class _Page:
     def smoothed(self, fused: dict[_Path, float], best: _Path) -> dict[_Path, float]:
         """Raise each path towards the best score that reaches it without leaving its text."""
         headline = self._headline_before(best)
-        headed = self._ancestors_below(best.holder, headline)
-        level = dict.fromkeys(self._elements, 0.0)
+        headed = self._up_to_headline(best.holder, headline)
+        top = headed[-1] if headed else None
+        if top is not None and top.parent not in self._in_article:
+            # Headline and text lie in one element, so whatever stands outside it is something else.
+            fused = {
+                path: score if top.first <= path.first < top.last else score * _OUT_OF_PLACE
+                for path, score in fused.items()
+            }
+        level, below_top = dict.fromkeys(self._elements, 0.0), set(headed[:-1])
         for path, score in fused.items():
             if path.holder is not self._root or path.leaf.parent in (self._root, None):
                 level[path.holder] = max(level[path.holder], score)
         for element in reversed(self._elements[1:]):
-            if element in headed or self._is_part(element):
+            if element in below_top or self._is_part(element):
                 level[element.parent] = max(level[element.parent], level[element])
         for element in self._elements[1:]:
             if self._continues_parent(element, best):
@@ -142,8 +153,8 @@ class _Page:
         scores = {}
         for path, score in fused.items():
             # Titles often link to themselves. Anything else that is mostly links leads away.
-            is_title = path.leaf is headline or path.leaf.tag in HEADINGS and path.holder is best.holder
-            share = 1 if is_title else path.unlinked / path.length
+            is_subtitle = path.leaf.tag in HEADINGS and path.holder is best.holder
+            share = 1 if is_subtitle or path.leaf is headline else path.unlinked / path.length
             scores[path] = max(score, level[path.leaf] * share)
         return scores
 
@@ -164,7 +175,7 @@ class _Page:
             paths[step].add(position, block)
         return [paths[steps[block.element]] for block in self._blocks]
 
-    def _within(self, roots) -> set[Element]:
+    def _within(self, roots: Iterable[Element]) -> set[Element]:
         """These elements and all below them."""
         inside = set(roots)
         if inside:
@@ -173,7 +184,7 @@ class _Page:
                     inside.add(element)
         return inside
 
-    def _furniture_roots(self):
+    def _furniture_roots(self) -> Iterator[Element]:
         """The elements that declare themselves furniture, unless they wrap the article."""
         text_before = [0, *accumulate(len(block.text) - block.linked for block in self._blocks)]
         titles_before = [0, *accumulate(block.element.tag == "h1" for block in self._blocks)]
@@ -194,7 +205,7 @@ class _Page:
             if not (titled and 2 * text >= text_before[-1] or whole_form and element.last > 2):
                 yield element
 
-    def _record_roots(self):
+    def _record_roots(self) -> Iterator[Element]:
         """Like siblings that each have a byline or a link of their own: comments and teasers."""
         for twins in self._twins.values():
             if len(twins) > 1 and twins[0].tag in ("article", "div", "li", "section"):
@@ -218,6 +229,14 @@ class _Page:
             )
         )
 
+    def _headlines_among(self, content: list[Element], title: str) -> list[Element]:
+        """The heading that makes up most of the page's title, or else all of the first rank."""
+        headings = {self._blocks[e.first].text: e for e in reversed(content) if e.tag in HEADINGS}
+        quoted = [text for text in headings if 2 * len(text) > len(title) and text in title]
+        if quoted:
+            return [headings[max(quoted, key=len)]]
+        return [element for element in content if element.tag == "h1"]
+
     def _headline_before(self, path: _Path) -> Element | None:
         at = bisect_right(self._headlines, path.last, key=lambda headline: headline.first)
         return self._headlines[at - 1] if at else None
@@ -226,21 +245,21 @@ class _Page:
         between = self._blocks[headline.last : element.first]
         return len(between) <= _LINES_AROUND and not self._blocks[headline.first].linked
 
-    def _ancestors_below(self, element: Element, headline: Element | None) -> set[Element]:
-        """The way up from an element to one that opens with the headline, if there is such a one."""
-        way = set()
-        if headline is not None:
-            while element.first > headline.first:
-                way.add(element)
-                element = element.parent
-        opens = way and headline.first - element.first <= _LINES_AROUND
+    def _up_to_headline(self, element: Element, headline: Element | None) -> list[Element]:
+        """The way up from an element to one that opens with the headline, if there is any."""
+        if headline is None:
+            return []
+        way = [element]
+        while element.first > headline.first:
+            way.append(element := element.parent)
         whole_page = element.last - element.first == len(self._blocks)
-        return way if opens and not whole_page else set()
+        return [] if whole_page or headline.first - element.first > _LINES_AROUND else way
 
     def _is_part(self, element: Element) -> bool:
         """Whether the text of an element goes on outside it."""
         twins = self._twins[element.parent, element.label]
-        named = element.tag == "section" or element.label != element.tag
+        has_own_class = element.label != element.tag and self._uses[element.label] == len(twins)
+        named = element.tag == "section" or has_own_class
         return element not in self._records and (
             element.tag in _PARTS
             or element.parent in self._in_article and not element.is_article

@@ -14,11 +14,13 @@ from tests.llm.texts import by_id, prose, with_extras
 
 
 def sentences(seed: int, count: int) -> str:
-    return " ".join(f"{prose(seed + n, 6).capitalize()}, {prose(-seed - n, 7)}." for n in range(count))
+    return " ".join(
+        f"{prose(seed + n, 6).capitalize()}, {prose(-seed - n, 7)}." for n in range(count)
+    )
 
 
-BLOCKS = ["The title", sentences(10, 4), "Short.", "A heading", "one", "two", sentences(20, 3), "Quoted"]
-BLOCKS += [sentences(30, 2)]
+BLOCKS = ["The title", sentences(10, 4), "Short.", "A heading", "one", "two"]
+BLOCKS += [sentences(20, 3), "Quoted", sentences(30, 2)]
 PARTS = {
     "title": f"<h1>{BLOCKS[0]}</h1>",
     "opening": "<p>{1}<p>{2}</p>".format(*BLOCKS),
@@ -29,11 +31,14 @@ PARTS = {
     "blurb": f"<h3>About us</h3><p>{sentences(40, 2)}</p>",
     "notice": sentences(50, 1),
     "comments": "<h3>Three opinions</h3>"
-    + "".join(f"<div><div>reader{n} wrote</div><p>{sentences(n, 5)}</p></div>" for n in (60, 70, 80)),
+    + "".join(
+        f"<div><div>reader{n} wrote</div><p>{sentences(n, 5)}</p></div>" for n in (60, 70, 80)
+    ),
     "teasers": "".join(
         f'<div><h4><a href="/{n}">Read on</a></h4><p>{sentences(n, 1)}</p></div>' for n in (90, 95)
     ),
 }
+SOUP = r"</?(p|div|li|td|tr|h1|a|br|article|form|svg)( class=ad)?>|x\.| |<"
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><p>{notice}</p></header><nav>{menu}</nav><main><article>
         <header>{title}<p class=byline>By A. N. Author</p></header><section>{opening}</section>
@@ -56,10 +61,15 @@ LAYOUTS = {
     "flat": "<div>{menu}</div>{title}{opening}{rest}<div>{blurb}</div><div>{notice}</div>",
     "split": """<div>{menu}</div><div class=a>{title}<div class=part>{opening}</div>
         <div class=b>{notice}</div><div class=part>{rest}</div></div><div class=c>{blurb}</div>""",
-    "one form": """<form><div>{menu}</div><div>{title}{opening}{rest}</div><div>{notice}</div></form>""",
-    "nested articles": """<article>{title}{opening}{rest}<article><p>{notice}</p></article></article>
+    "one form": """<form><div>{menu}</div><div>{title}{opening}{rest}</div>
+        <div>{notice}</div></form>""",
+    "nested articles": """<article>{title}{opening}{rest}<article><p>{notice}</p></article>
+        </article><div>{blurb}</div>""",
+    "one class": """<title>The title - Site</title><div class=box><h1>Site</h1>{notice}</div>
+        <div class=box><div class=box><h2>The title</h2><div class=box>{opening}{rest}</div></div>
+        <div class=box>{blurb}</div></div>""",
+    "title apart": """<div>{menu}</div>{title}<div class=x>{opening}{rest}</div>
         <div>{blurb}</div>""",
-    "title apart": """<div>{menu}</div>{title}<div class=x>{opening}{rest}</div><div>{blurb}</div>""",
 }
 
 
@@ -94,7 +104,7 @@ def test_very_long_and_very_deep_pages():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.from_regex(r"</?(p|div|li|td|tr|h1|a|br|article|form|svg)( class=ad)?>|x\.| |<", fullmatch=True)))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == block.strip() for block in text.split("\n\n"))
