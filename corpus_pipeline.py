@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
     row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(row.alias("row")).select("row.*")
+    kept = cut.where("n_removed = 0 OR n_removed < n_words")
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,7 +82,9 @@ def _nonzero(embeddings: DataFrame) -> DataFrame:
 
 def _shard_builder(degree: int, beam: int):
     def build(shard: pa.Table) -> pa.Table:
-        ids, points = vectors.once_per_id(shard["id"].to_numpy(), *vectors.matrices(shard["vector"]))
+        ids, points = vectors.once_per_id(
+            shard["id"].to_numpy(), *vectors.matrices(shard["vector"])
+        )
         # Copies share a node. Apart, they would fill each other's links and cut the graph.
         points, holders = np.unique(points, axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(points))

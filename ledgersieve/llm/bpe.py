@@ -63,7 +63,7 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids"
 def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") -> DataFrame:
     """``encode`` and then ``decode`` in a single Python worker.
 
-    Also adds ``token_bytes``: the ids as little-endian 32-bit integers, as training files hold them.
+    Also adds ``token_bytes``: the ids as little-endian 32-bit integers, for training files.
     """
     memo = WordMemo(tokenizer.encode_chunks)
 
@@ -93,7 +93,7 @@ class BytePairTokenizer:
         model = settings["model"]
         if model["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
             raise ValueError("Only byte-level BPE tokenizers are supported")
-        # What becomes of each character in a word, which saves asking the library about plain words.
+        # What becomes of each character in a word, so that plain words need no library call.
         self._in_word = ["".join(self._words(f"{chr(code)}a"))[:-1] for code in range(256)]
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -291,5 +291,7 @@ def _decoded(spellings: pa.Array, separator: bytes, lists: pa.Array) -> list[lis
     pieces = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
     offsets = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
     skipped = np.flatnonzero(pieces.is_null().to_numpy(zero_copy_only=False))
-    known = pa.ListArray.from_arrays(offsets - np.searchsorted(skipped, offsets), pieces.drop_null())
+    known = pa.ListArray.from_arrays(
+        offsets - np.searchsorted(skipped, offsets), pieces.drop_null()
+    )
     return [strings(pc.binary_join(known, separator))]

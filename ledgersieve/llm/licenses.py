@@ -1,9 +1,9 @@
 """Find licences and licence notices in texts by the Dice coefficient over word bigrams.
 
 A notice is a few words in a long document, so each template is compared with the passage that suits
-it best, wherever that lies. For a coefficient of t, a passage must share at least t / (2 - t) of the
-template's distinct bigrams, and may be (2 - t) / t times as long as the template at most. These size
-bounds rule out nearly all templates and passages unseen. Nothing is shuffled.
+it best, wherever that lies. For a coefficient of t, a passage must share at least t / (2 - t) of
+the template's distinct bigrams, and may be (2 - t) / t times as long as the template at most. These
+size bounds rule out nearly all templates and passages unseen. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ def common_templates() -> list[Template]:
         templates += [Template(identifier, text) for text in wording.get("texts", [])]
         templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", identifier))
         for name in wording.get("names", []):
-            templates += [Template(identifier, form.format(name), name) for form in listed["notices"]]
+            templates += [
+                Template(identifier, form.format(name), name) for form in listed["notices"]
+            ]
     return templates
 
 
@@ -136,7 +138,9 @@ class Scanner:
         if not candidates:
             return []
         passages = _Passages(words)
-        found = (match for pattern in candidates for match in passages.like(pattern, self._min_dice))
+        found = (
+            match for pattern in candidates for match in passages.like(pattern, self._min_dice)
+        )
         taken, listed = np.zeros(len(words), bool), {}
         for _, identifier, start, stop, dice in sorted(found):
             if not taken[start:stop].any():
@@ -158,7 +162,7 @@ class _Passages:
             places.append(at)
 
     def like(self, pattern: _Pattern, min_dice: float) -> Iterator[tuple]:
-        """From each shared bigram on, the best passage if it matches, led by its negated strength."""
+        """From each shared bigram on, the best passage if it matches. Strong ones sort first."""
         starts = np.sort([at for bigram in pattern.bigrams for at in self._places.get(bigram, ())])
         is_shared = np.zeros(len(self._previous), bool)
         is_shared[starts] = True

@@ -10,36 +10,28 @@ a smaller one takes nothing that a larger one leaves out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from fractions import Fraction
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.relational import collect_bounded, summarize
+from ledgersieve.operators.relational import collect_bounded, small_table, summarize
 from ledgersieve.operators.staging import stage
 
 Source = str | None
 Weights = Mapping[Source, float]
 
-# One quota per source and budget is kept on the driver and broadcast. More are an error.
+# One quota per source and budget is broadcast. More than this many are an error.
 MAX_QUOTAS = 200_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _TICKET_BITS = 60
 _BUCKET_BITS = 12
-_QUOTA_COLUMNS = pa.schema(
-    {
-        "source": pa.string(),
-        "budget": pa.float64(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "passes": pa.int64(),
-        "threshold": pa.int64(),
-        "missing": pa.float64(),
-    }
+_QUOTA_COLUMNS = (
+    "source string, budget double, source_size long, target double, passes long, threshold long,"
+    " missing double"
 )
 
 
@@ -104,11 +96,12 @@ class Mix:
         if not budgets or min(budgets) < 0 or max_passes < 1:
             raise ValueError("A mix needs budgets that are not negative, and at least one pass")
         self._documents, self._budgets, self._seed = documents, list(budgets), seed
+        words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
         self._sized = stage(
             documents.select(
                 "doc_id",
                 F.col("source").cast("string"),
-                F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+                words.cast("long").alias("size"),
                 self._ticket(documents).alias("ticket"),
             )
         )
@@ -199,7 +192,6 @@ class Mix:
 
     @staticmethod
     def _with_quotas(rows: DataFrame, chosen: Iterable[_Quota]) -> tuple[DataFrame, DataFrame]:
-        table = pa.Table.from_pylist([asdict(quota) for quota in chosen], _QUOTA_COLUMNS)
-        quotas = rows.sparkSession.createDataFrame(table)
+        quotas = small_table(rows.sparkSession, map(astuple, chosen), _QUOTA_COLUMNS)
         same_source = rows["source"].cast("string").eqNullSafe(quotas["source"])
         return rows.join(F.broadcast(quotas), same_source), quotas

@@ -117,7 +117,8 @@ def links(distinct: DataFrame, max_distance: int = 2, crowd: int = 32) -> DataFr
 def _adjoining_values(cells: DataFrame, spans: list[tuple[int, int]]) -> DataFrame:
     """The pairs of values of a ``segment`` that differ in one bit: ``zero`` and ``one`` there."""
     places = ", ".join(f"sequence({low}Y, {high - 1}Y)" for low, high in spans)
-    variants = cells.selectExpr(*_CELL, f"explode(array({places})[segment]) AS wildcard").selectExpr(
+    wildcards = f"explode(array({places})[segment]) AS wildcard"
+    variants = cells.selectExpr(*_CELL, wildcards).selectExpr(
         "segment",
         "wildcard",
         "value & ~shiftleft(1L, wildcard) AS rest",

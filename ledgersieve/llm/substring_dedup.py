@@ -204,7 +204,9 @@ def _back_to_documents(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
     return _parcels(repeats, routes, buckets, settled=True)
 
 
-def _parcels(windows: np.ndarray, routes: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
+def _parcels(
+    windows: np.ndarray, routes: np.ndarray, buckets: int, settled: bool
+) -> pa.RecordBatch:
     """One row of packed windows for each bucket that their routes lead to."""
     keys = (routes % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(keys, kind="stable")

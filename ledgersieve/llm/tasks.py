@@ -50,7 +50,7 @@ def with_computed(
 
 
 def send_small_batches(spark: SparkSession) -> None:
-    """Unless the user has chosen a size, let neither the JVM nor Python buffer more than a slice."""
+    """Unless the user has chosen a size, let a task buffer only about a slice."""
     session.set_default(spark, _ARROW_BATCH_BYTES, str(SLICE_BYTES))
 
 

@@ -28,7 +28,9 @@ def dictionaries(labelled):
 
 def test_held_out_accuracy_on_the_sample(spark, folder, corpus):
     rows = by_id(queries.document_languages(spark, folder))
-    assert [row["held_out"] for row in rows] == [crc32(b"%d" % d["doc_id"]) % 4 == 2 for d in corpus]
+    assert [row["held_out"] for row in rows] == [
+        crc32(b"%d" % d["doc_id"]) % 4 == 2 for d in corpus
+    ]
     right = [row["lang_pred"] == d["lang"] for row, d in zip(rows, corpus) if row["held_out"]]
     assert sum(right) >= 0.97 * len(right)
     assert all(0 <= row["score"] <= 1 for row in rows)
@@ -37,7 +39,9 @@ def test_held_out_accuracy_on_the_sample(spark, folder, corpus):
 
 def test_held_out_labels_and_sources_change_no_prediction(spark, folder, tmp_path):
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    falsified = {"lang": F.when(~queries.held_out(), F.col("lang")).otherwise("xx"), "source": F.lit("")}
+    falsified = {
+        "lang": F.when(~queries.held_out(), F.col("lang")).otherwise("xx"), "source": F.lit("")
+    }
     documents.withColumns(falsified).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (by_id(queries.document_languages(spark, at)) for at in (folder, tmp_path))
     assert before == after
@@ -53,7 +57,9 @@ def test_the_sample_is_bounded_and_independent_of_copies_and_order(labelled):
 
 
 def test_the_whole_text_counts_and_a_long_one_keeps_its_margin(spark, dictionaries):
-    texts = [prose(100, 2000, SYLLABLES["aa"]) + " " + prose(101, 40_000, SYLLABLES["bb"]), "Kalo mine."]
+    texts = [
+        prose(100, 2000, SYLLABLES["aa"]) + " " + prose(101, 40_000, SYLLABLES["bb"]), "Kalo mine."
+    ]
     rows = by_id(identify(table(spark, texts), dictionaries))
     assert [(row["lang_pred"], row["rejected"]) for row in rows] == [("bb", False), ("aa", False)]
 

@@ -53,8 +53,8 @@ def test_edited_wording_matches_but_another_name_does_not(scanner):
 
 
 def test_several_licences_come_strongest_first_and_ties_by_name(scanner):
-    text = "All rights reserved. Released under the MIT License. Released under the ISC License. " * 2
-    assert named(scanner, text) == ["ISC", "MIT", "LicenseRef-All-Rights-Reserved"]
+    text = "All rights reserved. Released under the MIT License. Released under the ISC License. "
+    assert named(scanner, text * 2) == ["ISC", "MIT", "LicenseRef-All-Rights-Reserved"]
 
 
 @settings(max_examples=500, deadline=None)

@@ -31,7 +31,9 @@ ODD_ROWS = [
 
 
 def embeddings(spark, points: np.ndarray):
-    return spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": list(points)}))
+    return spark.createDataFrame(
+        pa.table({"vec_id": range(len(points)), "embedding": list(points)})
+    )
 
 
 def odd_table(spark):
@@ -89,7 +91,9 @@ def test_few_candidates_survive_on_smooth_vectors(monkeypatch):
 def test_exact_search_on_odd_rows(spark):
     rows = odd_table(spark).withColumn("embedding", quantized("embedding", 64))
     found = top_k(rows.where("vec_id < 5"), rows, 20)
-    assert listed(found) == [(0, 1, 7, 8192), (0, 2, 9, 4096), (0, 3, 5, 0), (0, 4, 6, 0), (0, 5, 8, -64)]
+    assert listed(found) == [
+        (0, 1, 7, 8192), (0, 2, 9, 4096), (0, 3, 5, 0), (0, 4, 6, 0), (0, 5, 8, -64)
+    ]
     assert top_k(rows, rows.limit(0), 3).collect() == top_k(rows.limit(0), rows, 3).collect() == []
 
 

@@ -43,7 +43,9 @@ def test_small_edits_link_in_chains(spark):
     words = prose(0, 1500).split()
     texts = [" ".join(words[start : start + 1200]) for start in range(0, 300, 3)]
     values = list(map(fingerprint, texts))
-    groups = [row["component_id"] for row in by_id(simhash.near_duplicate_groups(table(spark, texts)))]
+    groups = [
+        row["component_id"] for row in by_id(simhash.near_duplicate_groups(table(spark, texts)))
+    ]
     assert groups == by_all_pairs(values, 2) != by_all_pairs(values, 1)
     assert any((value ^ values[first]).bit_count() > 2 for value, first in zip(values, groups))
 
@@ -56,14 +58,18 @@ def test_odd_texts(spark):
     assert [row["component_id"] for row in rows] == by_all_pairs(values, 2)
 
 
-@pytest.mark.parametrize("distance, crowd", [(0, 4), (1, 4), (2, 1), (2, 4), (2, 1000), (3, 4), (4, 8)])
+@pytest.mark.parametrize(
+    "distance, crowd", [(0, 4), (1, 4), (2, 1), (2, 4), (2, 1000), (3, 4), (4, 8)]
+)
 def test_links_connect_the_same_however_crowded(spark, distance, crowd):
     chance = random.Random(distance)
     values = {0, 2**64 - 1, 2**63}
     for centre in [*values, *(chance.getrandbits(64) for _ in range(5))]:
         places = chance.choice([range(64), range(32), range(24, 40)])
         for _ in range(60):
-            values.add(centre ^ sum(1 << bit for bit in chance.sample(places, chance.randint(1, 5))))
+            values.add(
+                centre ^ sum(1 << bit for bit in chance.sample(places, chance.randint(1, 5)))
+            )
     values = sorted(values)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     distinct = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
