@@ -17,6 +17,7 @@ from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.settings import DEFAULT_PERIOD, Bank, Period
 from ledgersieve.sources.inputs import Inputs, tables_in
+from ledgersieve.sources.layouts import ExportStyle
 
 Settings = TypeVar("Settings")
 
@@ -32,13 +33,13 @@ class Configuration:
     rules: tuple[Rule, ...] = ALL_RULES
     headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     carried: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
-    time_format: str | None = None
+    exports: ExportStyle = ExportStyle()
     period: Period = DEFAULT_PERIOD
 
     def inputs(
         self, spark: SparkSession, tables: Mapping[str, str | DataFrame], keep_extras: bool = True
     ) -> Inputs:
-        return Inputs(spark, tables, self.headers, self.carried, keep_extras, self.time_format)
+        return Inputs(spark, tables, self.headers, self.carried, keep_extras, self.exports)
 
     def master(self, spark: SparkSession, folder: str, keep_extras: bool = False) -> MasterData:
         """The master data of the inputs that lie in a folder as ``<name>.parquet``."""
@@ -62,8 +63,6 @@ class Configuration:
         """
         given = tomllib.loads(text, parse_float=Decimal)
         _reject_unknown("section", given, ["bank", "rules", "exports", "headers", "carried"])
-        exports = given.get("exports", {})
-        _reject_unknown("setting of exports", exports, ["time_format"])
         by_rule = given.get("rules", {})
         _reject_unknown("rule", by_rule, [rule.name for rule in ALL_RULES])
         rules = []
@@ -72,8 +71,9 @@ class Configuration:
             if _like(True, changes.pop("enabled", True), "enabled"):
                 rules.append(_changed(rule, changes))
         bank = _changed(Bank(), given.get("bank", {}))
+        exports = _changed(ExportStyle(), given.get("exports", {}))
         headers, carried = given.get("headers", {}), given.get("carried", {})
-        return cls(bank, tuple(rules), headers, carried, exports.get("time_format"))
+        return cls(bank, tuple(rules), headers, carried, exports)
 
 
 DEFAULTS = Configuration()

@@ -14,7 +14,7 @@ from ledgersieve.functions.literals import literal, named, quoted
 from ledgersieve.operators.relational import union
 from ledgersieve.sources import extras, files
 from ledgersieve.sources.csv_exports import read_csv_exports
-from ledgersieve.sources.layouts import LAYOUTS, InputError, Layout
+from ledgersieve.sources.layouts import LAYOUTS, ExportStyle, InputError, Layout
 from ledgersieve.sources.trees import export_paths
 from ledgersieve.sources.workbooks import read_workbooks, workbook_files
 
@@ -45,7 +45,7 @@ class Inputs:
         carried: For the ledger, signups and catalogue, the headers of further columns to show in
             the reports as text, and the names to give them.
         keep_extras: Whether all their other columns are shown too, with their headers and types.
-        time_format: A pattern such as ``dd/MM/yyyy HH:mm`` for times that exports give as text.
+        style: How CSV files and workbooks are written.
     """
 
     def __init__(
@@ -55,14 +55,14 @@ class Inputs:
         headers: Mapping[str, Mapping[str, str]] | None = None,
         carried: Mapping[str, Mapping[str, str]] | None = None,
         keep_extras: bool = True,
-        time_format: str | None = None,
+        style: ExportStyle = ExportStyle(),
     ):
         self.spark = spark
         self._sources = dict(tables)
         self._headers = headers or {}
         self._carried = carried or {}
         self._keep_extras = keep_extras
-        self._time_format = time_format
+        self._style = style
         self._opened: dict[str, DataFrame] = {}
         self._problems: dict[str, list[DataFrame]] = {}
         unknown = sorted({*self._sources, *self._headers, *self._carried} - set(LAYOUTS))
@@ -108,7 +108,7 @@ class Inputs:
         return replace(
             layout.carrying(self._carried.get(name, {})),
             keeps_extras=self._keep_extras and name in _REPORTED,
-            time_format=self._time_format,
+            style=self._style,
         )
 
     def path(self, name: str) -> str:

@@ -16,6 +16,19 @@ class InputError(ValueError):
     """An input does not have the columns or types that it must have."""
 
 
+@dataclass(frozen=True)
+class ExportStyle:
+    """How the text exports are written.
+
+    Attributes:
+        time_format: A pattern such as ``dd/MM/yyyy HH:mm``, for times that are not in ISO form.
+        line_breaks: Whether CSV cells may hold line breaks. If not, a large file can be split.
+    """
+
+    time_format: str = ""
+    line_breaks: bool = True
+
+
 @dataclass(frozen=True)
 class Layout:
     """One input table.
@@ -28,7 +41,7 @@ class Layout:
         carried: The user's own text columns, which no rule reads but reports show.
         accepts_names: Whether a column's own name serves where its export header is missing.
         keeps_extras: Whether columns under any other header are kept too.
-        time_format: A pattern such as ``dd/MM/yyyy HH:mm`` for times that are given as text.
+        style: How its CSV files and workbooks are written.
     """
 
     name: str
@@ -38,7 +51,7 @@ class Layout:
     carried: tuple[str, ...] = ()
     accepts_names: bool = True
     keeps_extras: bool = False
-    time_format: str | None = None
+    style: ExportStyle = ExportStyle()
 
     @property
     def schema(self) -> str:
@@ -89,7 +102,7 @@ class Layout:
             raise InputError(f"{self.name} lacks the required columns {', '.join(missing)}")
 
 
-def parsed(text: str, kind: str, time_format: str | None = None) -> str:
+def parsed(text: str, kind: str, time_format: str = "") -> str:
     """An expression of text as a value of a declared type, or null if it is not one.
 
     A whole number may be written with a point or an exponent. A time needs a format.
@@ -99,7 +112,7 @@ def parsed(text: str, kind: str, time_format: str | None = None) -> str:
         return f"if({number} % 1 = 0, try_cast({number} AS {kind}), NULL)"
     if kind != "timestamp_ntz":
         return f"try_cast({text} AS {kind})"
-    if time_format is None:
+    if not time_format:
         return "NULL"
     # Of Spark's parsers for local times with a format, only this one gives null for a misfit.
     options = f"map('timestampNTZFormat', {literal(time_format)}, 'sep', '\\u001f')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import partial
 
@@ -30,6 +31,8 @@ class OutputFolder:
         """Store a table in place of its earlier version and return it as stored."""
         rows = extras.presented(rows)
         write_parquet(rows, self / name, partition)
+        if partition:
+            note_schema(rows, self / name)
         return read_parquet(self.spark, self / name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -37,6 +40,8 @@ class OutputFolder:
         return dict(zip(tables, together(self.spark, writes)))
 
     def read(self, name: str) -> DataFrame:
+        if schema := noted_schema(self.spark, self / name):
+            return read_parquet(self.spark, self / name, schema)
         return self.spark.read.parquet(files.verbatim(self / name))
 
 
@@ -58,3 +63,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """A stored table with its columns in their first order, partitioned or not."""
     rows = spark.read.schema(schema).parquet(files.verbatim(path))
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+
+
+def note_schema(rows: DataFrame, path: str) -> None:
+    """Record the columns of a stored table whose files may not tell them, or that may have none."""
+    files.write_note(rows.sparkSession, f"{path}/_schema.json", rows.schema.json())
+
+
+def noted_schema(spark: SparkSession, path: str) -> StructType | None:
+    noted = files.read_note(spark, f"{path}/_schema.json")
+    return StructType.fromJson(json.loads(noted)) if noted else None

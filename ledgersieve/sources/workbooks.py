@@ -166,5 +166,5 @@ def _typed(cell: str, kind: str, layout: Layout) -> str:
             THEN try_cast({cell} AS timestamp_ntz)
         WHEN {days} >= 0 AND {days} < 2958465.99999
             THEN TIMESTAMP_NTZ '1899-12-30' + bigint(round({days} * 86400)) * INTERVAL 1 SECOND
-        ELSE {parsed(cell, kind, layout.time_format)}
+        ELSE {parsed(cell, kind, layout.style.time_format)}
         END"""

@@ -13,11 +13,11 @@ from ledgersieve.sources import files
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.csv_exports import WRITE_OPTIONS, read_monthly_exports
 from ledgersieve.sources.dated_reports import DatedReports
-from ledgersieve.sources.layouts import LEDGER, InputError
+from ledgersieve.sources.layouts import LEDGER, ExportStyle, InputError
 from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.sources.workbooks import read_workbooks, workbook_files
 from tests.expected import assert_same
-from tests.rows import NOON, arrow_table, entry
+from tests.rows import NOON, arrow_table, configured, entry
 from tests.spreadsheets import Raw, put, workbook
 
 ODD_TEXTS = [None, "", " ", '"', '""', '"a" b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
@@ -145,7 +145,8 @@ def test_every_file_is_read_or_listed_whatever_its_name_and_size(spark, tmp_path
     assert listed == {"none.xlsx", "long.xlsx", "none.csv", "other.csv", *misfits}
 
 
-def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path, line_breaks):
     lines = [
         "Account ID,Created,Balance",
         'A,10/11/2025 12:00,"-2,000,000.00"',
@@ -156,7 +157,9 @@ def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path):
     put(tmp_path / "signups/a.csv", "\n".join(lines))
     put(tmp_path / "loans.csv", "txn_id,category\n2.0,Nano\n")
     paths = {"signups": tmp_path / "signups", "loans": tmp_path / "loans.csv"}
-    inputs = Inputs(spark, paths, time_format="dd/MM/yyyy HH:mm")
+    inputs = Inputs(spark, paths, style=ExportStyle("dd/MM/yyyy HH:mm", line_breaks))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 40}):
+        assert (len(inputs["signups"].inputFiles()) == 1) == line_breaks
     assert inputs["loans"].collect() == [(2, "Nano")]
     assert sorted(inputs["signups"].select("account_id", "created_at", "balance").collect()) == [
         ("A", NOON, -2_000_000),
