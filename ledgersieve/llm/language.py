@@ -6,19 +6,23 @@ reads the labelled texts once and shuffles only the sample. Identifying shuffles
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 from heapq import nsmallest
+from itertools import accumulate, groupby
+from math import log
 
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.tasks import strings, utf8, with_computed
-from ledgersieve.operators.relational import collect_bounded
+from ledgersieve.operators.relational import collect_bounded, small_table, summarize
+from ledgersieve.operators.staging import stage
 
 UNDETERMINED = "und"
 
@@ -29,6 +33,8 @@ _BLOCK_BYTES = 4096
 _LEVEL = 5
 # Makes even a block of two words worth compressing, which zstandard would otherwise store as it is.
 _PADDING = bytes(64)
+# Tickets are counted in so many grades, each reaching about a fifth further than the one before.
+_GRADES = 256
 
 
 def fit_dictionaries(
@@ -53,22 +59,16 @@ def fit_dictionaries(
     passages = (
         labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("ticket", F.xxhash64("text"))
+        .withColumn("ticket", F.shiftrightunsigned(F.xxhash64("text"), 1))
         .select("lang", "ticket", F.substring("text", start, passage_length).alias("passage"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "passage"))
-    sample = (
-        passages.mapInArrow(partial(_lowest_tickets, passages_per_language), passages.schema)
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= passages_per_language)
+    shortlisted = passages.mapInArrow(
+        partial(_lowest_tickets, passages_per_language), passages.schema
     )
-    contents = defaultdict(list)
-    for row in sorted(collect_bounded(sample, max_languages * passages_per_language, "The sample")):
-        contents[row.lang].append(_words(row.passage))
-    if len(contents) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages")
-    return _without_strays(contents)
+    sample = _lowest_per_language(
+        stage(shortlisted.distinct()), passages_per_language, max_languages
+    )
+    return _without_strays({name: list(map(_words, texts)) for name, texts in sample.items()})
 
 
 def identify(
@@ -156,6 +156,27 @@ def _words(text: str) -> bytes:
     return _NOT_WORDS.sub(" ", f" {text.lower()}\n").encode()
 
 
+def _lowest_per_language(passages: DataFrame, count: int, max_languages: int) -> dict[str, list]:
+    """Each language's passages with the lowest tickets. A histogram tells how far those reach."""
+    graded = passages.withColumn("grade", F.floor(F.log1p("ticket") * _GRADES / log(2**63)))
+    histograms = summarize(
+        summarize(graded, ["lang", "grade"], size="count(1)"),
+        ["lang"],
+        sizes="sort_array(collect_list(struct(grade, size)))",
+    )
+    reaches, expected = [], 0
+    for name, sizes in collect_bounded(histograms, max_languages, "The list of languages"):
+        totals = list(accumulate(size for _, size in sizes))
+        last = min(bisect_left(totals, count), len(sizes) - 1)
+        reaches.append((name, sizes[last].grade))
+        expected += totals[last]
+    limits = small_table(passages.sparkSession, reaches, "lang string, reach long")
+    wanted = graded.join(F.broadcast(limits), "lang").where("grade <= reach")
+    rows = sorted(collect_bounded(wanted.select(*passages.columns), expected, "The sample"))
+    by_language = groupby(rows, key=lambda row: row.lang)
+    return {name: [row.passage for row in own][:count] for name, own in by_language}
+
+
 def _lowest_tickets(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's distinct passages that can still be in the sample, however often each occurs."""
     kept, schema = defaultdict(set), None
