@@ -61,14 +61,17 @@ class RoundTrips:
             return self._search(transfers, transfers)
         transfers = self._with_dead_ends(transfers)
         bounded = lookup(transfers, self._fewest_hops(transfers), _PAIR).fillna(2, ["fewest"])
-        starts, found = stage(bounded), []
+        starts, found = stage(bounded.where("goes_on")), []
         for hops in range(2, self.max_hops + 1):
             is_due = f"fewest IN ({hops - 1}, {hops})"
-            for deadline in [] if starts.where(is_due).isEmpty() else deadlines:
+            for deadline in deadlines:
+                if starts.where(is_due).isEmpty():
+                    break
                 short = replace(self, within=deadline, max_hops=hops)
                 found.append(stage(short._search(starts.where(is_due), transfers, in_lanes=True)))
                 starts = stage(starts.join(found[-1], "entry_id", "anti"))
-        return union([*found, self._search(starts, transfers, in_lanes=True)])
+        unsettled = starts.where(f"fewest < {self.max_hops - 1}")
+        return union([*found, self._search(unsettled, transfers, in_lanes=True)])
 
     def _with_dead_ends(self, transfers: DataFrame) -> DataFrame:
         """Set ``goes_on`` and ``goes_back``: whether any transfer can follow or precede it."""
