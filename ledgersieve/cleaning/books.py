@@ -280,12 +280,6 @@ class CleanedBooks(Books):
         return self._with_account_fields(self.kept(period), columns).selectExpr(*named(**outputs))
 
 
-def first_entries_of_days(entries: DataFrame) -> DataFrame:
-    """The ``active_days`` of some cleaned entries."""
-    days = summarize(entries.dropna(subset=["account_id", "ts"]), ACCOUNT_DAY, ts="min(ts)")
-    return days.drop("txn_date")
-
-
 def _locate(rows: DataFrame) -> tuple[str, bool]:
     """The rows' range of ids as a condition, and whether they are bunched in few splits.
 

@@ -6,14 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import CLEAN_COLUMNS, Books, CleanedBooks, first_entries_of_days
+from ledgersieve.cleaning.books import ACCOUNT_DAY, CLEAN_COLUMNS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.cleaning.reversal_log import ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
 from ledgersieve.functions.literals import named, one_of
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import together
-from ledgersieve.operators.relational import extend, union
+from ledgersieve.operators.relational import extend, summarize, union
 from ledgersieve.operators.staging import short_lived_stages, stage_measured
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.outputs import OutputFolder
@@ -73,7 +73,7 @@ class MergedLedger:
             [
                 lambda: self._revisited(delivery, stored),
                 lambda: reversals.search,
-                lambda: self._days.write(delivery, first_entries_of_days(new)),
+                lambda: self._days.write(delivery, _active_days(new)),
             ],
         )
         judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
@@ -119,3 +119,7 @@ def _new_entries(delivery: int, books: Books, stored: DataFrame | None) -> DataF
         entries = entries.join(same_days.select("entry_id"), "entry_id", "anti")
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)
+
+
+def _active_days(entries: DataFrame) -> DataFrame:
+    return summarize(entries, ACCOUNT_DAY, ts="min(ts)").drop("txn_date").dropna()

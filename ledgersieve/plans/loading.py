@@ -6,12 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import (
-    TRANSACTION_COLUMNS,
-    Books,
-    CleanedBooks,
-    first_entries_of_days,
-)
+from ledgersieve.cleaning.books import TRANSACTION_COLUMNS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import lookup, summarize, union
@@ -28,14 +23,7 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
     The transactions lie in a folder per booking day. A small table of each account's
     ``active_days`` saves screenings from reading the older ones.
     """
-    master = books.master
-
-    def store_transactions() -> DataFrame:
-        entries = books.entries([*TRANSACTION_COLUMNS, *books.carried])
-        stored = output.write("transactions", entries, partition="txn_date")
-        output.write("active_days", first_entries_of_days(stored))
-        return stored
-
+    books, master = books.with_history(), books.master
     tables = {
         "accounts": master.accounts,
         "quarantine/ledger": master.inputs["ledger"].where("entry_id IS NULL"),
@@ -45,7 +33,16 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
     }
     if (problems := master.inputs.problems()) is not None:
         tables["quarantine/exports"] = problems
-    return together(books.spark, [store_transactions, lambda: output.write_all(tables)])[0]
+
+    def store_transactions() -> DataFrame:
+        entries = books.entries([*TRANSACTION_COLUMNS, *books.carried])
+        return output.write("transactions", entries, partition="txn_date")
+
+    def store_others() -> None:
+        output.write_all(tables)
+        output.write("active_days", books.active_days().dropna())
+
+    return together(books.spark, [store_transactions, store_others])[0]
 
 
 def loaded_books(store: OutputFolder, master: MasterData) -> CleanedBooks:

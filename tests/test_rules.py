@@ -224,7 +224,7 @@ def test_the_largest_amounts_do_not_overflow(spark, tmp_path):
     busy = pay(most, MINUTE, 30, account_id="A") + credit(most, account_id="A")
     owing = loan(most, account_id="A") + repay(most, DAY, account_id="A")
     screening = Screening(books_of(spark, tmp_path, habit + busy + owing), DEFAULT_PERIOD)
-    totals = {row.flag_name: row.txn_value for row in screening.entries_per_flag().collect()}
+    totals = {row.flag_name: row.txn_value for row in screening.summary().collect()}
     assert totals["flag_txn_surge"] == 30 * most
     assert totals["flag_rapid_turnover"] == 31 * most
     assert totals["flag_early_repayment"] == 2 * most
