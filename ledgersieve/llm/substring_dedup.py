@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve import session
+from ledgersieve.llm.parcels import PARCELS, Buckets
 from ledgersieve.llm.tasks import (
     release_memory,
     run_starts,
@@ -36,12 +37,12 @@ from ledgersieve.llm.tasks import (
 )
 from ledgersieve.operators.staging import stage
 
-_WINDOWS_AT_ONCE = 1 << 20
+# Up to this many buckets, a slice of text still has some dozens of windows for each.
+_MAX_DIRECT_BUCKETS = 10_000
 # The bases of the two hashes. They are odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-# The columns of a matrix with one row per window.
-_HASH, _DOCUMENT, _START = range(3)
-_PARCELS = "bucket int, settled boolean, windows binary"
+# The columns of a matrix with one row per window. Known repeats travel with their start inverted.
+_DOCUMENT, _START, _HASH = range(3)
 _SPANS = "doc_id long, spans array<struct<start: int, stop: int>>"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -86,33 +87,27 @@ def repeated_spans(
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * (size // (bucket_bytes * partitions) + 1)
+    count = partitions * (size // (bucket_bytes * partitions) + 1)
+    buckets = Buckets(count, partitions, _MAX_DIRECT_BUCKETS)
 
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(partitions, "bucket").groupBy("bucket")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats(buckets, batches)
-
-    def merge(parcels: pa.Table) -> pa.Table:
-        return _spans(window, parcels)
-
-    windows = texts.mapInArrow(partial(_hashed, window, buckets), _PARCELS)
-    repeats = by_bucket(windows).applyInArrow(count, _PARCELS)
+    windows = texts.mapInArrow(partial(_hashed, window, buckets), PARCELS)
+    repeats = buckets.deliver(windows, partial(_repeats, buckets), PARCELS)
     # The shuffled windows outweigh the corpus, and are of no use once the spans are stored.
     with session.overridden(spark, _FREE_SHUFFLE_FILES, "true"):
-        return stage(by_bucket(repeats).applyInArrow(merge, _SPANS))
+        return stage(buckets.deliver(repeats, partial(_spans, window), _SPANS))
 
 
-def _hashed(window: int, buckets: int, batches: Iterator[pa.RecordBatch]):
-    """Each slice's windows. Those that are ``settled`` as repeats only pass through the count."""
+def _hashed(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch]):
+    """Send each slice's windows by hash. Repeats within it are spread by document instead."""
     for batch in batches:
         for part in slices(batch["text"]):
             ids, texts = batch["doc_id"][part].to_numpy(), batch["text"][part]
             windows, routes = _windows(ids, texts, window)
             held = _held_earlier(windows)
-            yield _parcels(windows[~held], routes[~held], buckets, settled=False)
-            yield _back_to_documents(windows[held], buckets)
+            repeats = _without_hashes(windows[held])
+            repeats[:, _START] = ~repeats[:, _START]
+            routes = np.concatenate([routes[~held], _by_document(repeats)])
+            yield buckets.send(np.concatenate([windows[~held], repeats]), routes)
     release_memory()
 
 
@@ -132,7 +127,7 @@ def _windows(ids: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarray,
         for lane, base in zip(symbols, _BASES)
     )
     starts = firsts - np.searchsorted(owners, np.arange(len(ids)))[owners[firsts]]
-    return np.column_stack([hashes.view(np.int64), ids[owners[firsts]], starts]), routes
+    return np.column_stack([ids[owners[firsts]], starts, hashes.view(np.int64)]), routes
 
 
 def _rolling_hashes(symbols: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -157,80 +152,41 @@ def _held_earlier(windows: np.ndarray) -> np.ndarray:
     return held
 
 
-def _repeats(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bucket's repeated windows. Only those of the earliest holders stay in memory."""
+def _repeats(buckets: Buckets, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Send on one bucket's repeated windows. Only those of the earliest holders stay in memory."""
     earliest = np.empty((0, 3), np.int64)
-    for settled, unsettled in _in_portions(batches):
-        windows = np.concatenate([earliest, *unsettled])
-        unsettled.clear()
-        held = _held_earlier(windows)
-        earliest = windows[~held]
-        yield _back_to_documents(np.concatenate([*settled, windows[held]]), buckets)
-    release_memory()
-
-
-def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-    """The settled and the other windows of some parcels, a bounded number at a time."""
-    settled, unsettled, size = [], [], 0
-    for batch in batches:
-        for is_settled, packed in zip(batch["settled"].to_pylist(), batch["windows"]):
-            windows = _unpack(packed)
-            (settled if is_settled else unsettled).append(windows)
-            size += len(windows)
-            if size >= _WINDOWS_AT_ONCE:
-                yield settled, unsettled
-                settled, unsettled, size = [], [], 0
-    if size:
-        yield settled, unsettled
-
-
-def _spans(window: int, parcels: pa.Table) -> pa.Table:
+    for arrived in portions:
+        is_known = arrived[:, _START] < 0
+        known = arrived[is_known]
+        known[:, _START] = ~known[:, _START]
+        earliest = np.concatenate([earliest, arrived[~is_known]])
+        held = _held_earlier(earliest)
+        repeats = np.concatenate([known, _without_hashes(earliest[held])])
+        earliest = earliest[~held]
+        yield buckets.send(repeats, _by_document(repeats))
+
+
+def _spans(window: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Merge the repeated windows of some documents wherever they touch or overlap."""
-    windows = np.concatenate([_unpack(packed) for packed in parcels["windows"]])
-    _, ids, starts = windows[np.lexsort(windows.T[[_START, _DOCUMENT]])].T
+    windows = np.concatenate(list(portions))
+    ids, starts, _ = windows[np.lexsort(windows.T[[_START, _DOCUMENT]])].T
     apart = (ids[1:] != ids[:-1]) | (np.diff(starts) > window)
     opens, closes = np.append(True, apart), np.append(apart, True)
     ends = starts[opens].astype(np.int32), (starts[closes] + window).astype(np.int32)
     spans = pa.StructArray.from_arrays(ends, ["start", "stop"])
     firsts = run_starts(ids[opens])
     listed = pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)
-    return pa.table({"doc_id": ids[opens][firsts], "spans": listed})
+    yield pa.record_batch({"doc_id": ids[opens][firsts], "spans": listed})
 
 
-def _back_to_documents(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Parcels by document. The hashes have served their purpose and are blanked."""
+def _without_hashes(repeats: np.ndarray) -> np.ndarray:
+    """Blank the hashes, which have served their purpose and do not compress."""
     repeats[:, _HASH] = 0
-    routes = repeats[:, _DOCUMENT].view(np.uint64) * _BASES[0] >> 32
-    return _parcels(repeats, routes, buckets, settled=True)
-
-
-def _parcels(
-    windows: np.ndarray, routes: np.ndarray, buckets: int, settled: bool
-) -> pa.RecordBatch:
-    """One row of packed windows for each bucket that their routes lead to."""
-    keys = (routes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(keys, kind="stable")
-    firsts = run_starts(keys[order])
-    return pa.record_batch(
-        {
-            "bucket": keys[order[firsts]].astype(np.int32),
-            "settled": np.full(len(firsts), settled),
-            "windows": pa.array(map(_pack, np.split(windows[order], firsts)[1:]), pa.binary()),
-        }
-    )
-
-
-def _pack(windows: np.ndarray) -> bytes:
-    """Ids as differences, and like bytes together, so that the shuffle's codec drops the zeros."""
-    steps = windows.astype("<i8")
-    steps[1:, _DOCUMENT] -= windows[:-1, _DOCUMENT]
-    return steps.view(np.uint8).T.tobytes()
+    return repeats
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    windows = np.frombuffer(packed.as_buffer(), np.uint8).reshape(3 * 8, -1).T.copy().view("<i8")
-    windows[:, _DOCUMENT] = np.cumsum(windows[:, _DOCUMENT])
-    return windows
+def _by_document(windows: np.ndarray) -> np.ndarray:
+    return windows[:, _DOCUMENT].view(np.uint64) * _BASES[0] >> 32
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> list[tuple]:

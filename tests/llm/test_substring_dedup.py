@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from ledgersieve.llm import definitions, queries, substring_dedup
+from ledgersieve.llm import definitions, parcels, queries, substring_dedup
 from ledgersieve.llm.substring_dedup import remove_repeats
 from tests.expected import assert_same
 from tests.llm.texts import ODD_TEXTS, by_id, prose, table, with_extras, with_ids
@@ -68,16 +68,24 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
 def test_a_window_in_every_document_makes_no_bucket_hot():
     texts = [f"one common window {prose(n, 2)}".encode() for n in range(5000)]
     batch = pa.record_batch({"doc_id": range(5000), "text": texts})
-    parcels = pa.Table.from_batches(substring_dedup._hashed(3, 32, [batch]))
-    sizes = [0] * 32
-    for parcel in parcels.to_pylist():
-        sizes[parcel["bucket"]] += len(parcel["windows"])
+    (sent,) = substring_dedup._hashed(3, parcels.Buckets(32, 1, max_direct=32), [batch])
+    sizes = sent["size"].to_pylist()
     assert max(sizes) < 1.5 * sum(sizes) / 32
 
 
 def test_a_bucket_that_settles_in_steps_finds_the_same(monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 3)
+    monkeypatch.setattr(parcels, "_ROWS_AT_ONCE", 3)
+    bucket = parcels.Buckets(1, 1, max_direct=1)
     batches = [pa.record_batch({"doc_id": [n], "text": [b"a b a b"]}) for n in (5, 9, 2, 7)]
-    repeats = substring_dedup._repeats(1, substring_dedup._hashed(2, 1, batches))
-    found = substring_dedup._spans(2, pa.Table.from_batches(repeats)).to_pydict()
-    assert found == {"doc_id": [5, 7, 9], "spans": [[{"start": 0, "stop": 4}]] * 3}
+    windows = parcels.unpacked(substring_dedup._hashed(2, bucket, batches))
+    (found,) = substring_dedup._spans(
+        2, parcels.unpacked(substring_dedup._repeats(bucket, windows))
+    )
+    assert found.to_pydict() == {"doc_id": [5, 7, 9], "spans": [[{"start": 0, "stop": 4}]] * 3}
+
+
+def test_many_small_buckets_reached_through_relays_find_the_same(spark, folder, monkeypatch):
+    documents = spark.read.parquet(f"{folder}/documents.parquet").repartition(3)
+    direct = by_id(substring_dedup.repeated_spans(documents))
+    monkeypatch.setattr(substring_dedup, "_MAX_DIRECT_BUCKETS", 10)
+    assert by_id(substring_dedup.repeated_spans(documents, bucket_bytes=20_000)) == direct != []
