@@ -12,7 +12,9 @@ import json
 import re
 from collections.abc import Iterable
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,9 @@ from tokenizers import Tokenizer
 from ledgersieve.functions.literals import quoted
 from ledgersieve.llm.tasks import WordMemo, strings, utf8, with_computed
 
-# Unicode's white space. Python's own class also holds four control characters.
-_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
-# No word reaches beyond such a chunk, so a chunk has the same ids wherever it stands.
-_CHUNK = re.compile(f" ?[{_LATIN}]++(?=[ -@])|[{_BLANK}]*+[^{_BLANK}]+|[{_BLANK}]+")
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The last byte but one of every white space character beyond ASCII, in UTF-8.
+_IN_WIDE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 # Ends a word in the trie. Byte-level vocabularies spell a space with another character.
 _END = " "
 _NEVER = 1 << 62
@@ -42,8 +41,11 @@ def encode(documents: DataFrame, tokenizer: BytePairTokenizer, text: str = "text
     A special token that is spelled out in a text gets its own id. Null and empty texts have no
     ids. Every row is encoded, repeated or not, and no other column is read.
     """
-    memo = WordMemo(tokenizer.encode_chunks)
-    return with_computed(documents, "token_ids array<int>", partial(_encoded, memo), utf8(text))
+
+    def there(texts: pa.Array) -> list[pa.Array]:
+        return [_listed(tokenizer.encode_texts(texts))]
+
+    return with_computed(documents, "token_ids array<int>", there, utf8(text))
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids") -> DataFrame:
@@ -65,10 +67,9 @@ def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer, text: str = "
 
     Also adds ``token_bytes``: the ids as little-endian 32-bit integers, for training files.
     """
-    memo = WordMemo(tokenizer.encode_chunks)
 
     def there_and_back(texts: pa.Array) -> list:
-        packed = _packed(memo, texts)
+        packed = tokenizer.encode_texts(texts)
         ids = _listed(packed)
         return [ids, packed, *_decoded(tokenizer.spellings, tokenizer.separator, ids)]
 
@@ -98,6 +99,8 @@ class BytePairTokenizer:
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._chunk_ends = _chunk_ends(self._special)
+        self._memo = WordMemo(self._encode_chunks)
         self._refuse_unsupported(settings)
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = Merges(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
@@ -111,8 +114,29 @@ class BytePairTokenizer:
         self.spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
         self.separator = b"" if to_bytes else b" "
 
-    def encode_chunks(self, chunks: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each chunk, as little-endian 32-bit integers."""
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each UTF-8 text, as little-endian 32-bit integers."""
+        chunked = self._chunked(texts)
+        numbered = chunked.values.dictionary_encode()
+        distinct = strings(numbered.dictionary)
+        ids = pa.array(list(map(self._memo.covering([distinct]).get, distinct)), pa.binary())
+        by_text = pa.ListArray.from_arrays(chunked.offsets, ids.take(numbered.indices))
+        return pc.binary_join(by_text, b"")
+
+    def _chunked(self, texts: pa.Array) -> pa.ListArray:
+        """Each text in chunks. No word reaches beyond one, so it has the same ids anywhere."""
+        joined = b"".join(texts.to_pylist())
+        codes = np.frombuffer(b"  " + joined + b" ", np.uint8)
+        earlier, last, following = codes[:-2], codes[1:-1], codes[2:]
+        is_cut = self._chunk_ends[last, following] & ~(_IN_WIDE_BLANK[earlier] & (last >= 0x80))
+        bounds = np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), chunks)
+
+    def _encode_chunks(self, chunks: Iterable[str]) -> dict[str, bytes]:
         parts = {chunk: self._parts(chunk) for chunk in chunks}
         words = {part for found in parts.values() for part in found if isinstance(part, str)}
         ids = self._merges.encode_words(words)
@@ -137,7 +161,8 @@ class BytePairTokenizer:
         model = settings["model"]
         endings = {"", model.get("end_of_word_suffix") or ""}
         probe = "One,\n\n twoÉclairs  3's.\r\n\tfour4 it's !\n"
-        in_chunks = [word for chunk in _CHUNK.findall(probe) for word in self._parts(chunk)]
+        chunks = strings(self._chunked(pa.array([probe.encode()])).values)
+        in_chunks = [word for chunk in chunks for word in self._parts(chunk)]
         faults = {
             "dropout": model.get("dropout"),
             "subword prefixes": model.get("continuing_subword_prefix"),
@@ -271,19 +296,20 @@ def _byte_alphabet() -> dict[int, int]:
     return dict(zip(visible, visible)) | dict(enumerate(others, 256))
 
 
-def _encoded(memo: WordMemo, texts: pa.Array) -> list[pa.Array]:
-    return [_listed(_packed(memo, texts))]
-
-
-def _packed(memo: WordMemo, texts: pa.Array) -> list[bytes]:
-    chunked = [_CHUNK.findall(text) for text in strings(texts)]
-    ids_of = memo.covering(chunked).__getitem__
-    return [b"".join(map(ids_of, chunks)) for chunks in chunked]
+def _chunk_ends(special_tokens: Iterable[str]) -> np.ndarray:
+    """Between which two bytes a chunk ends: before white space, and between a letter and a sign."""
+    ends = np.zeros((256, 256), bool)
+    ends[ord("!") :, list(whitespace.encode())] = True
+    ends[list(ascii_letters.encode()), ord("!") : ord("A")] = True
+    for token in special_tokens:
+        for pair in pairwise(token.encode()):
+            ends[pair] = False
+    return ends
 
 
-def _listed(packed: list[bytes]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+def _listed(packed: pa.Array) -> pa.Array:
+    offsets = np.cumsum([0, *pc.binary_length(packed).to_pylist()]) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed.to_pylist()), "<i4"))
 
 
 def _decoded(spellings: pa.Array, separator: bytes, lists: pa.Array) -> list[list[str]]:

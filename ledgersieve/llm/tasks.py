@@ -67,7 +67,7 @@ def utf8(name: str) -> Column:
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts of a ``utf8`` column. Bytes that are not UTF-8 become replacement characters."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
