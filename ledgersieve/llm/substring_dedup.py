@@ -101,8 +101,7 @@ def _hashed(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch]):
     """Send each slice's windows by hash. Repeats within it are spread by document instead."""
     for batch in batches:
         for part in slices(batch["text"]):
-            ids, texts = batch["doc_id"][part].to_numpy(), batch["text"][part]
-            windows, routes = _windows(ids, texts, window)
+            windows, routes = _windows(*_distinct(batch[part]), window)
             held = _held_earlier(windows)
             repeats = _without_hashes(windows[held])
             repeats[:, _START] = ~repeats[:, _START]
@@ -111,6 +110,14 @@ def _hashed(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch]):
     release_memory()
 
 
+def _distinct(rows: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    """The ids and texts of some rows. A row that is repeated, id and all, is taken once."""
+    if len(rows["doc_id"].unique()) < rows.num_rows:
+        places = {row: place for place, row in enumerate(zip(*rows.to_pydict().values()))}
+        rows = rows.take(list(places.values()))
+    return rows["doc_id"].to_numpy(), rows["text"]
+
+
 def _windows(ids: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
     """All windows of the texts, and their second hashes."""
     pieces = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))

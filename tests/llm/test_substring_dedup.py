@@ -73,6 +73,12 @@ def test_a_window_in_every_document_makes_no_bucket_hot():
     assert max(sizes) < 1.5 * sum(sizes) / 32
 
 
+def test_a_row_that_is_repeated_sends_its_windows_once():
+    batch = pa.record_batch({"doc_id": [7] * 1000, "text": [b"a b c d"] * 1000})
+    (sent,) = substring_dedup._hashed(3, parcels.Buckets(4, 1, max_direct=4), [batch])
+    assert sum(sent["size"].to_pylist()) == 2
+
+
 def test_a_bucket_that_settles_in_steps_finds_the_same(monkeypatch):
     monkeypatch.setattr(parcels, "_ROWS_AT_ONCE", 3)
     bucket = parcels.Buckets(1, 1, max_direct=1)
