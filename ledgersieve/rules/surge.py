@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from ledgersieve.cleaning.books import ACCOUNT_DAY
-from ledgersieve.functions.literals import double, named
+from ledgersieve.functions import wide
+from ledgersieve.functions.literals import named
 from ledgersieve.functions.money import total
 from ledgersieve.functions.times import TICK
 from ledgersieve.operators.relational import extend, lookup, summarize
@@ -113,14 +114,23 @@ class TransactionSurge(PatternRule):
         days = "coalesce(active_days, 1)"
         excess = f"(whole_{m} * {days} - coalesce(sum_{m}, 0))"
         scatter = f"({_product(f'squares_{m}', days)} - {_product(f'sum_{m}', f'sum_{m}')})"
-        exact = (
+        in_decimals = (
             f"{_product(excess, excess, f'{days} - 1', z.denominator**2)}"
             f" >= {_product(scatter, days, z.numerator**2)}"
         )
-        # Only where the squares outgrow 38 digits does floating point have to decide.
-        rounded = f"double({excess}) / {days} >= {double(z)} * deviation_{m}"
+        # The same test, far slower, for the days on which a square outgrows 38 digits.
+        in_wide_numbers = wide.at_least(
+            wide.plus(
+                _wide_product(excess, excess, f"{days} - 1", z.denominator**2),
+                _wide_product(f"sum_{m}", f"sum_{m}", days, z.numerator**2),
+            ),
+            wide.product(
+                wide.sum_of_squares(f"sorted_{m}"), _wide_product(days, days, z.numerator**2)
+            ),
+        )
+        is_far = f"{excess} >= 0 AND coalesce({in_decimals}, {in_wide_numbers})"
         steady = f"{excess} * {z.denominator} >= {days} * {z.numerator * _UNITS[m]}"
-        return f"if(varies_{m}, {excess} >= 0 AND coalesce({exact}, {rounded}), {steady})"
+        return f"if(varies_{m}, {is_far}, {steady})"
 
     def _reaches_quantile(self, m: str) -> str:
         denominator = _fraction(self.quantile).denominator
@@ -150,3 +160,7 @@ def _fraction(number: Decimal | float) -> Fraction:
 def _product(*factors: str | int) -> str:
     """The exact product, or null if it overflows."""
     return reduce(lambda left, right: f"try_multiply({left}, {right})", factors)
+
+
+def _wide_product(*factors: str | int) -> str:
+    return wide.product(*map(wide.of, factors))

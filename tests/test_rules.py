@@ -207,9 +207,9 @@ def test_linked_accounts_need_a_shared_holder(spark, tmp_path):
     assert sorted(linked.collect()) == [("A", "", 2), ("B", "", 2)]
 
 
-def test_a_z_score_of_exactly_the_threshold_surges(spark, tmp_path):
+@pytest.mark.parametrize("unit", [Decimal("3333.33"), Decimal("9876543210987654.32")])
+def test_a_z_score_of_exactly_the_threshold_surges(spark, tmp_path, unit):
     """Days of 1, 2 and 3 payments have mean 2 and deviation 1, so 6 payments give a z of 4."""
-    unit = Decimal("3333.33")
     rows = [row for n in (1, 2, 3) for row in pay(unit, -(50 + n) * DAY, n, account_id="A")]
     on_the_line = pay(unit, times=6, account_id="A")
     a_cent_short = pay(unit, DAY, 5, account_id="A") + pay(unit - CENT, DAY, account_id="A")
