@@ -17,6 +17,7 @@ from functools import partial
 from importlib.resources import files
 from itertools import pairwise
 from math import ceil, floor
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +68,17 @@ def common_templates() -> list[Template]:
     return templates
 
 
+def templates_in(folder: str | Path) -> list[Template]:
+    """Whole licence texts from a local folder that holds them as ``<identifier>.txt``.
+
+    A whole text outweighs the other licences that it names, which a mere notice cannot do.
+    """
+    paths = sorted(Path(folder).glob("*.txt"))
+    if not paths:
+        raise ValueError(f"{folder} holds no licence texts")
+    return [Template(path.stem, path.read_text(encoding="utf-8")) for path in paths]
+
+
 def scan(
     documents: DataFrame,
     templates: Iterable[Template] | None = None,

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgersieve.llm import queries
-from ledgersieve.llm.licenses import Scanner, Template, common_templates, scan
+from ledgersieve.llm.licenses import Scanner, Template, common_templates, scan, templates_in
 from tests.llm.texts import ODD_TEXTS, by_id, prose, table, with_extras, with_ids
 
 # How the sample documents name their licences.
@@ -57,6 +57,17 @@ def test_several_licences_come_strongest_first_and_ties_by_name(scanner):
     assert named(scanner, text * 2) == ["ISC", "MIT", "LicenseRef-All-Rights-Reserved"]
 
 
+def test_a_whole_text_from_a_folder_outweighs_a_licence_that_it_names(scanner, tmp_path):
+    # A licence made up for the test.
+    terms = f"{prose(1, 1500)} or distributed under the terms of the MIT License {prose(2, 900)}"
+    with pytest.raises(ValueError, match="no licence texts"):
+        templates_in(tmp_path)
+    (tmp_path / "Own-1.0.txt").write_text(terms)
+    edited = f"{prose(3, 200)} {terms.replace(' ka ', ' other ')} {prose(4, 200)}"
+    assert named(scanner, edited) == ["MIT"]
+    assert named(Scanner(common_templates() + templates_in(tmp_path), 0.8), edited) == ["Own-1.0"]
+
+
 @settings(max_examples=500, deadline=None)
 @given(
     st.lists(st.sampled_from("abcd"), min_size=2, max_size=9),
