@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm import vectors
 from ledgersieve.llm.small_world import WALKERS, Graph
+from ledgersieve.llm.tiles import TileSearch, dealt
 from ledgersieve.operators.staging import stage
 
 _NODES = "shard int, node int, ids array<long>, vector array<double>, degree int, links array<int>"
@@ -41,7 +42,7 @@ def build_index(
     """
     if not 2 <= degree <= beam:
         raise ValueError("The degree must be at least 2, and the beam no smaller")
-    sharded, _ = vectors.dealt(_nonzero(embeddings), "shard", shard_values)
+    sharded, _ = dealt(_nonzero(embeddings), "shard", shard_values)
     return stage(sharded.groupBy("shard").applyInArrow(_shard_builder(degree, beam), _NODES))
 
 
@@ -63,9 +64,9 @@ def nearest(
     if k < 1:
         raise ValueError("k must be at least 1")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    search = partial(_search_tile, k, max(beam, k + 1))
-    found = vectors.search_tiles(_nonzero(queries), index, shards, search, "double", block_values)
-    return vectors.best_per_query(found, k, F.asc("score"))
+    walk = partial(_search_tile, k, max(beam, k + 1))
+    search = TileSearch(walk, "double", F.asc("score"), k)
+    return search.best(_nonzero(queries), index, shards, block_values)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

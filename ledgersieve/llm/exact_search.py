@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ledgersieve.llm import vectors
+from ledgersieve.llm.tiles import TileSearch, dealt
 
 _QUERIES_AT_ONCE = 128
 _MAX_CANDIDATES_AT_ONCE = 1024
@@ -32,7 +33,7 @@ def top_k(
     k: int,
     metric: str = "inner_product",
     shard_values: int = 1 << 20,
-    block_values: int = 1 << 17,
+    block_values: int = 1 << 19,
 ) -> DataFrame:
     """Each query's best ``k`` candidates, or all if there are fewer.
 
@@ -64,10 +65,10 @@ def top_k(
     if whole:
         fits = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18"
         asking, asked = asking.where(fits), asked.where(fits)
-    sharded, shards = vectors.dealt(asked, "shard", shard_values)
-    search = partial(_search_tile, k, euclidean)
-    found = vectors.search_tiles(asking, sharded, shards, search, number, block_values)
-    return vectors.best_per_query(found, k, F.asc("score") if euclidean else F.desc("score"))
+    sharded, shards = dealt(asked, "shard", shard_values)
+    order = F.asc("score") if euclidean else F.desc("score")
+    search = TileSearch(partial(_search_tile, k, euclidean), number, order, k)
+    return search.best(asking, sharded, shards, block_values)
 
 
 def quantized(embedding: str | Column, scale: int) -> Column:

@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 
 from ledgersieve import session
 from ledgersieve.functions.literals import quoted
+from ledgersieve.operators.staging import GrowingStage, stage
 
 SLICE_BYTES = 1 << 21
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def with_computed(
@@ -54,6 +56,12 @@ def send_small_batches(spark: SparkSession) -> None:
     session.set_default(spark, _ARROW_BATCH_BYTES, str(SLICE_BYTES))
 
 
+def stage_and_free_shuffles(rows: DataFrame, into: GrowingStage | None = None) -> DataFrame:
+    """Stage the rows, and have Spark delete the shuffle files behind them as soon as it is done."""
+    with session.overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        return stage(rows, into)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system, which a worker would otherwise keep between tasks."""
     pa.default_memory_pool().release_unused()

@@ -1,9 +1,4 @@
-"""What the vector searches share: valid rows, tiles of bounded size, and merging their results.
-
-The candidates are dealt into shards and the queries into blocks, both by a hash of the id, so that
-copies of one vector spread evenly. Each block meets each shard in one group. Neither side is
-broadcast or collected, so both may be of any size.
-"""
+"""What the vector searches share: which rows are valid, and measures between vectors."""
 
 from __future__ import annotations
 
@@ -12,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,44 +25,6 @@ def is_finite(number: Column) -> Column:
     return F.abs(number.cast("double")) < float("inf")
 
 
-def dealt(vectors: DataFrame, name: str, part_values: int) -> tuple[DataFrame, int]:
-    """The vectors with the number of a part of about so many components, and how many there are."""
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    # Very short vectors cost more in ids and links than in components.
-    parts = max(1, -(-count * max(width or 0, 32) // part_values))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
-
-
-def search_tiles(
-    queries: DataFrame,
-    sharded: DataFrame,
-    shards: int,
-    search: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
-    score_type: str,
-    block_values: int,
-) -> DataFrame:
-    """The ``query_id``, ``vec_id`` and ``score`` that a search finds for each block and shard."""
-    queries, blocks = dealt(queries, "block", block_values)
-    asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    asked = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    scores = {"long": pa.int64(), "double": pa.float64()}[score_type]
-    columns = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": scores})
-
-    def search_tile(block, shard):
-        if not (block.num_rows and shard.num_rows):
-            return columns.empty_table()
-        return pa.table(list(search(block, shard)), schema=columns)
-
-    tiles = asking.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
-
-
-def best_per_query(found: DataFrame, k: int, order: Column) -> DataFrame:
-    """Merge the shards' results. Spark keeps only each task's best ``k`` before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
 def matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """Columns of vectors as matrices of one width, filled up with zeros."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]

@@ -8,6 +8,7 @@ import pytest
 from ledgersieve.llm import definitions, exact_search, queries, vectors
 from ledgersieve.llm.approximate_search import build_index, nearest, recall
 from ledgersieve.llm.exact_search import quantized, segment_statistics, top_k
+from ledgersieve.llm.tiles import TileSearch
 from tests.expected import assert_same
 from tests.llm.texts import with_extras
 
@@ -73,6 +74,20 @@ def test_exact_over_many_tiles_with_ties_and_copies(spark, metric, width, span):
     assert listed(found) == brute_force(points * 1.0 if euclidean else points, 5, 7, euclidean)
 
 
+def test_more_queries_make_more_waves_and_no_larger_ones(spark, monkeypatch):
+    points = np.random.default_rng(0).integers(-9, 9, (200, 32))
+    rows, copies, found = embeddings(spark, points), [], TileSearch._found
+
+    def counted(search, asking, asked):
+        copies.append(asked.count() / len(points))
+        return found(search, asking, asked)
+
+    monkeypatch.setattr(TileSearch, "_found", counted)
+    best = top_k(rows, rows, 3, shard_values=3200, block_values=1280)
+    assert listed(best) == brute_force(points, 1, 3, euclidean=False)
+    assert copies == [2, 2, 1]
+
+
 def test_bounds_tighten_from_coarse_to_fine_and_never_pass_the_distance():
     points = np.random.default_rng(0).normal(size=(200, 75))
     bounds = [vectors.distances(one, one[0]) for one in [*segment_statistics(points), points]]
