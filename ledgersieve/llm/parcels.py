@@ -37,6 +37,11 @@ class Buckets:
         self._count, self._partitions = count, partitions
         self._per_relay = isqrt(count) if count > max_direct else 0
 
+    @property
+    def hops(self) -> int:
+        """How often a row is shuffled on its way."""
+        return 2 if self._per_relay else 1
+
     def send(self, rows: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         """In a task, pack rows for the buckets that their unsigned hashes pick."""
         buckets = (hashes % self._count).astype(np.int64)

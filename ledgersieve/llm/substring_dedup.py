@@ -8,6 +8,9 @@ No text is shuffled for the counting: a window travels in about ten bytes, packe
 its bucket. Each slice of the input settles its own repeats first and sends a window for only one of
 its documents, so that a passage found in a third of all documents makes no bucket hot.
 
+A corpus so large that its windows must be relayed, and so be shuffled twice, is counted in two
+passes over half of the hashes each. Local disk then holds no more per byte of text than otherwise.
+
 Windows are equal if bucket and hash are. Buckets keep their size as the corpus grows, so the chance
 that a window is mistaken for another stays near 1e-13.
 """
@@ -25,17 +28,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve import session
 from ledgersieve.llm.parcels import PARCELS, Buckets
 from ledgersieve.llm.tasks import (
     release_memory,
     run_starts,
     send_small_batches,
     slices,
+    stage_and_free_shuffles,
     utf8,
     with_computed,
 )
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.relational import summarize, union
 
 # Up to this many buckets, a slice of text still has some dozens of windows for each.
 _MAX_DIRECT_BUCKETS = 10_000
@@ -44,7 +47,6 @@ _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 # The columns of a matrix with one row per window. Known repeats travel with their start inverted.
 _DOCUMENT, _START, _HASH = range(3)
 _SPANS = "doc_id long, spans array<struct<start: int, stop: int>>"
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -90,18 +92,41 @@ def repeated_spans(
     count = partitions * (size // (bucket_bytes * partitions) + 1)
     buckets = Buckets(count, partitions, _MAX_DIRECT_BUCKETS)
 
-    windows = texts.mapInArrow(partial(_hashed, window, buckets), PARCELS)
-    repeats = buckets.deliver(windows, partial(_repeats, buckets), PARCELS)
-    # The shuffled windows outweigh the corpus, and are of no use once the spans are stored.
-    with session.overridden(spark, _FREE_SHUFFLE_FILES, "true"):
-        return stage(buckets.deliver(repeats, partial(_spans, window), _SPANS))
+    passes = []
+    for share in range(buckets.hops):
+        windows = texts.mapInArrow(partial(_hashed, window, buckets, share=share), PARCELS)
+        repeats = buckets.deliver(windows, partial(_repeats, buckets), PARCELS)
+        spans = buckets.deliver(repeats, partial(_spans, window), _SPANS)
+        # The shuffled windows outweigh the corpus, and are of no use once the spans are stored.
+        passes.append(stage_and_free_shuffles(spans))
+    return passes[0] if len(passes) == 1 else _merged(union(passes))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """The union of each document's lists of spans, of which there is at most one per pass.
+
+    With starts and stops sorted apart, a gap lies wherever a start exceeds the stop before it.
+    """
+    ends = summarize(
+        found,
+        ["doc_id"],
+        starts="sort_array(flatten(collect_list(spans.start)))",
+        stops="sort_array(flatten(collect_list(spans.stop)))",
+    )
+    opening = "filter(starts, (start, n) -> coalesce(start > get(stops, n - 1), true))"
+    closing = "filter(stops, (stop, n) -> coalesce(get(starts, n + 1) > stop, true))"
+    paired = "(start, stop) -> named_struct('start', start, 'stop', stop)"
+    return ends.selectExpr("doc_id", f"zip_with({opening}, {closing}, {paired}) AS spans")
 
 
-def _hashed(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch]):
-    """Send each slice's windows by hash. Repeats within it are spread by document instead."""
+def _hashed(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch], share: int = 0):
+    """Send one pass's share of each slice's windows by hash, or by document if it repeats them."""
     for batch in batches:
         for part in slices(batch["text"]):
             windows, routes = _windows(*_distinct(batch[part]), window)
+            if buckets.hops > 1:
+                is_due = (routes >> 32) % buckets.hops == share
+                windows, routes = windows[is_due], routes[is_due]
             held = _held_earlier(windows)
             repeats = _without_hashes(windows[held])
             repeats[:, _START] = ~repeats[:, _START]

@@ -1,6 +1,7 @@
 """Repeated passages are found as by comparing the windows themselves."""
 
 import random
+from functools import partial
 
 import duckdb
 import pyarrow as pa
@@ -95,3 +96,18 @@ def test_many_small_buckets_reached_through_relays_find_the_same(spark, folder,
     direct = by_id(substring_dedup.repeated_spans(documents))
     monkeypatch.setattr(substring_dedup, "_MAX_DIRECT_BUCKETS", 10)
     assert by_id(substring_dedup.repeated_spans(documents, bucket_bytes=20_000)) == direct != []
+
+
+def test_each_of_two_passes_relays_half_of_the_windows(spark):
+    texts = table(spark, [prose(n, 102) for n in range(100)])
+    texts = texts.selectExpr("doc_id", "binary(text) AS text")
+    send = partial(substring_dedup._hashed, 3, parcels.Buckets(16, 1, max_direct=4))
+    sent = [texts.mapInArrow(partial(send, share=share), parcels.PARCELS) for share in (0, 1)]
+    sizes = [one.selectExpr("sum(size)").first()[0] for one in sent]
+    assert sum(sizes) == 10_000 and max(sizes) < 5200
+
+
+def test_spans_of_two_passes_merge_where_they_touch_overlap_or_nest(spark):
+    found = [(1, [(0, 3), (10, 20), (30, 33)]), (1, [(3, 6), (12, 15), (18, 29)]), (2, [(4, 7)])]
+    merged = substring_dedup._merged(spark.createDataFrame(found, substring_dedup._SPANS))
+    assert sorted(merged.collect()) == [(1, [(0, 6), (10, 29), (30, 33)]), (2, [(4, 7)])]
