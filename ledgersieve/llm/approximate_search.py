@@ -42,8 +42,11 @@ def build_index(
     """
     if not 2 <= degree <= beam:
         raise ValueError("The degree must be at least 2, and the beam no smaller")
-    sharded, _ = dealt(_nonzero(embeddings), "shard", shard_values)
-    return stage(sharded.groupBy("shard").applyInArrow(_shard_builder(degree, beam), _NODES))
+    sharded, shards = dealt(_nonzero(embeddings), "shard", shard_values)
+    # Shards are small but slow to build. Dealt by hash or by bytes, some tasks would get several.
+    tasks = min(shards, int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    evenly = sharded.repartitionById(tasks, "shard").groupBy("shard")
+    return stage(evenly.applyInArrow(_shard_builder(degree, beam), _NODES))
 
 
 def nearest(
