@@ -22,7 +22,7 @@ _BLOCKS = HEADINGS | _names(
     "summary table tbody td tfoot th thead tr ul"
 )
 _NOT_MARKUP = _names("iframe noembed noframes noscript script style textarea title")
-_NOT_SHOWN = _names("audio button canvas datalist object select svg template video")
+_NOT_SHOWN = _names("audio button canvas datalist label object select svg template video")
 _WITHOUT_EFFECT = _names(
     "area b base big body code col em embed font frame head html i img input link meta param s "
     "source strike strong track tt u wbr"
@@ -41,13 +41,15 @@ _ENDS = {
 
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 FURNITURE_TAGS = _names("aside dialog footer header menu nav search")
-_FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
-    "breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo "
-    "cookie cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget"
+ADVERT_WORDS = _names(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored"
+)
+COMMENT_WORDS = _names("comment commentlist comments disqus replies reply respond")
+_FURNITURE_WORDS = (ADVERT_WORDS | COMMENT_WORDS) | _names(
+    "alert alertdialog aside banner breadcrumb breadcrumbs byline complementary consent "
+    "contentinfo cookie cookies copyright dialog discussion foot footer gdpr header login masthead "
+    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup recommended "
+    "related share sharing side sidebar signup social subscribe toolbar topbar widget"
 )
 # Classes that start like this describe a layout or a topic, not the element's own purpose.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
@@ -71,15 +73,20 @@ class Element:
     Attributes:
         label: Its step in a tag path: the tag and the classes.
         hints: The names by which it declares itself to be furniture.
+        anchor: The letters of its id, unless something else declares it to be furniture.
         marked: Whether it declares itself to be an article or the page's main part.
     """
 
     def __init__(self, parent: Element | None, tag: str, attributes: dict[str, str], first: int):
         self.parent, self.tag, self.first, self.last = parent, tag, first, first
         self.label = ".".join([tag, *sorted(attributes.get("class", "").split())])
-        self.hints = _hints(attributes)
-        if tag in FURNITURE_TAGS or tag == "form":
+        self.hints = _hints(attributes, ("class", "role"))
+        if tag in FURNITURE_TAGS:
             self.hints.add(tag)
+        elif tag == "form" or attributes.get("role") in ("form", "search"):
+            self.hints.add("form")
+        self.anchor = "" if self.hints else letters(attributes.get("id", ""))
+        self.hints |= _hints(attributes, ("id",))
         self.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         self.marked = self.is_article or tag == "main" or attributes.get("role") == "main"
 
@@ -119,6 +126,11 @@ def read_page(html: str) -> tuple[list[Element], list[Block], str]:
     return *reader.finish(), title
 
 
+def letters(text: str) -> str:
+    """What a heading has in common with an id that was made from it."""
+    return "".join(filter(str.isalpha, text.lower()))
+
+
 class _Reader:
     def __init__(self):
         self._elements, self._blocks = [Element(None, "body", {}, 0)], []
@@ -161,7 +173,7 @@ class _Reader:
         if tag in _BLOCKS:
             element = Element(element, tag, attributes, len(self._blocks))
             self._elements.append(element)
-        elif element.tag not in HEADINGS and _hints(attributes):
+        elif element.tag not in HEADINGS and self._is_furniture(tag, _hints(attributes)):
             unseen = True
         self._open.append((tag, element, in_link or tag == "a" and "href" in attributes, unseen))
         self._open_count[tag] += 1
@@ -180,6 +192,13 @@ class _Reader:
         self._elements[0].last = len(self._blocks)
         return [element for element in self._elements if element.last > element.first], self._blocks
 
+    def _is_furniture(self, tag: str, hints: set[str]) -> bool:
+        """Judge an inline element. In listings and of links in a sentence, only adverts go."""
+        if not hints:
+            return False
+        in_sentence = tag == "a" and "".join(self._pieces[-2:]).rstrip(", \t\r\n")[-1:].isalnum()
+        return bool(hints & ADVERT_WORDS) or not (in_sentence or self._open_count["pre"])
+
     def _close_innermost(self) -> str:
         tag, element, _, _ = self._open[-1]
         if tag in _BLOCKS:
@@ -199,15 +218,17 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 
 
-def _hints(attributes: dict[str, str]) -> set[str]:
-    names = (name for key in ("class", "id", "role") for name in attributes.get(key, "").split())
+def _hints(attributes: dict[str, str], keys: tuple[str, ...] = ("class", "id", "role")) -> set[str]:
+    if not attributes:
+        return set()
+    names = (name for key in keys for name in attributes.get(key, "").split())
     words = (
         word.lower().rstrip("0123456789")
         for name in names
         if not name.startswith(_DESCRIPTIVE)
         for word in _NAME_WORD.findall(name)
     )
-    return set(words) & _FURNITURE_WORDS if attributes else set()
+    return set(words) & _FURNITURE_WORDS
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -18,7 +18,16 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgersieve.llm.html_blocks import FURNITURE_TAGS, HEADINGS, Block, Element, read_page
+from ledgersieve.llm.html_blocks import (
+    ADVERT_WORDS,
+    COMMENT_WORDS,
+    FURNITURE_TAGS,
+    HEADINGS,
+    Block,
+    Element,
+    letters,
+    read_page,
+)
 from ledgersieve.llm.tasks import strings, utf8, with_computed
 
 # Marks that end sentences and clauses in Latin, East Asian, Arabic and Indic scripts.
@@ -192,8 +201,9 @@ class _Page:
         for element in reversed(self._elements):
             if element.marked or element in around_marks:
                 around_marks.update((element, element.parent))
+        chapters = set(self._chapters())
         for element in self._elements:
-            if not element.hints or element.tag == "h1":
+            if not element.hints or element.tag == "h1" or element in chapters:
                 continue
             if element.hints == {"header"} and element.parent in self._in_article:
                 continue
@@ -205,6 +215,28 @@ class _Page:
             if not (titled and 2 * text >= text_before[-1] or whole_form and element.last > 2):
                 yield element
 
+    def _chapters(self) -> Iterator[Element]:
+        """Headings and sections of a text whose id, such as ``side-effects``, is just their title.
+
+        Such a heading opens a paragraph, and such a section has a sibling that is named likewise.
+        """
+        headings = (element for element in self._elements if element.tag in HEADINGS)
+        titles = {heading.first: letters(self._blocks[heading.first].text) for heading in headings}
+        titled = [
+            element
+            for element in self._elements
+            if element.anchor and element.anchor == titles.get(element.first)
+        ]
+        in_sections = {e.parent for e in titled if e.tag == "section" and not e.hints}
+        for element in titled:
+            if element.tag in HEADINGS and element.last < len(self._blocks):
+                opened = self._blocks[element.last].element
+                if opened.tag == "p" and opened.parent is element.parent and not opened.hints:
+                    yield element
+            elif element.tag == "section" and element.parent in in_sections:
+                if element.hints.isdisjoint(ADVERT_WORDS | COMMENT_WORDS):
+                    yield element
+
     def _record_roots(self) -> Iterator[Element]:
         """Like siblings that each have a byline or a link of their own: comments and teasers."""
         for twins in self._twins.values():

@@ -98,6 +98,30 @@ def test_markup(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ("<h2 id=side-effects>Side effects</h2><p>None.", ["Side effects", "None."]),
+        ("<h2 id=comments>Comments</h2><p class=comment>Nice.", []),
+        (
+            "<section id=method><h2>Method</h2><p>Ours.</section>"
+            "<section id=related-work><h2>2. Related work</h2><p>Theirs.</section>"
+            "<section id=comments><h2>Comments</h2><p>Nice.</section>",
+            ["Method", "Ours.", "2. Related work", "Theirs."],
+        ),
+        ("<section id=newsletter><h2>Newsletter</h2><p>Sign up.</section>", []),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", ["x = 1 # one"]),
+        ("<p>As said in <a class=social href=/x>a post</a> today.", ["As said in a post today."]),
+        ("<p>It <a class=ad href=/x>Buy</a> ends. <a class=share href=/x>Share</a>", ["It ends."]),
+        ("<div role=search><p>Search the site.</div><p><label>Your name <input></label>", []),
+    ],
+    ids=range(8),
+)
+def test_names_that_may_or_may_not_mean_furniture(html, blocks):
+    page = "<article>{title}{opening}{html}</article>".format(html=html, **PARTS)
+    assert main_text(page).split("\n\n") == BLOCKS[:3] + blocks
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text("<p>Word." * 50_000) == "\n\n".join(["Word."] * 50_000)
     assert main_text("<div><span>" * 50_000 + "Deep." + "</p>" * 50_000) == "Deep."
