@@ -49,7 +49,7 @@ class Commands:
 
     def cut_repeats(self) -> DataFrame:
         """Cut out the passages that a document with a smaller id also holds."""
-        return substring_dedup.remove_repeats(self.rows, self.options.window)
+        return substring_dedup.remove_repeats(self.rows, self.options.window, from_files=True)
 
     def mix(self) -> DataFrame:
         """Leave out or repeat documents so that their sources meet the weights."""

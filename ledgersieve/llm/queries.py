@@ -61,7 +61,8 @@ def unigram_counts(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
-    cut = substring_dedup.remove_repeats(_table(spark, folder, "documents"), window=13)
+    documents = _table(spark, folder, "documents")
+    cut = substring_dedup.remove_repeats(documents, window=13, from_files=True)
     spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(spaced, F.lit("")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -6,7 +6,9 @@ document with a smaller id also holds are shuffled back by document and merged i
 
 No text is shuffled for the counting: a window travels in about ten bytes, packed with others for
 its bucket. Each slice of the input settles its own repeats first and sends a window for only one of
-its documents, so that a passage found in a third of all documents makes no bucket hot.
+its documents, so that a passage found in a third of all documents makes no bucket hot. Where a
+window goes thus depends on its slice. The texts are therefore read from files, which give a task
+the same slices when it is redone after the loss of an executor.
 
 A corpus so large that its windows must be relayed, and so be shuffled twice, is counted in two
 passes over half of the hashes each. Local disk then holds no more per byte of text than otherwise.
@@ -39,6 +41,7 @@ from ledgersieve.llm.tasks import (
     with_computed,
 )
 from ledgersieve.operators.relational import summarize, union
+from ledgersieve.operators.staging import stage
 
 # Up to this many buckets, a slice of text still has some dozens of windows for each.
 _MAX_DIRECT_BUCKETS = 10_000
@@ -49,14 +52,14 @@ _DOCUMENT, _START, _HASH = range(3)
 _SPANS = "doc_id long, spans array<struct<start: int, stop: int>>"
 
 
-def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
-    """Cut the ``repeated_spans`` out of each ``text``.
+def remove_repeats(documents: DataFrame, window: int = 13, from_files: bool = False) -> DataFrame:
+    """Cut out of each ``text`` what ``repeated_spans`` finds with the same arguments.
 
     Adds ``spans``, ``n_words`` as before the cut, and ``n_removed``. What is kept keeps its white
     space. Every row stays: a null text stays null, one with fewer words than a window is unchanged,
     and one that is repeated throughout is left without words.
     """
-    found = repeated_spans(documents, window)
+    found = repeated_spans(documents, window, from_files=from_files)
     rows = documents.drop("spans")
     spans = F.coalesce(found["spans"], F.array()).alias("spans")
     marked = rows.join(found, rows["doc_id"] == found["doc_id"], "left").select(rows["*"], spans)
@@ -66,7 +69,7 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
 
 
 def repeated_spans(
-    documents: DataFrame, window: int = 13, bucket_bytes: int = 1 << 23
+    documents: DataFrame, window: int = 13, bucket_bytes: int = 1 << 23, from_files: bool = False
 ) -> DataFrame:
     """The ``doc_id`` and ``spans`` of each document that repeats part of one with a smaller id.
 
@@ -79,6 +82,8 @@ def repeated_spans(
         documents: Rows with an integer ``doc_id`` and a ``text``.
         window: The fewest words that count as a repeat.
         bucket_bytes: For how much text one bucket counts the windows, which bounds its memory.
+        from_files: Whether the documents come from files without passing a shuffle, whose order of
+            rows may vary. Otherwise their texts are staged first.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -87,6 +92,8 @@ def repeated_spans(
     texts = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), utf8("text").alias("text")
     )
+    if not from_files:
+        texts = stage(texts)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     count = partitions * (size // (bucket_bytes * partitions) + 1)
