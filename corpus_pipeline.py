@@ -1,8 +1,8 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, whatever those are. An empty table passes
-through all of them.
+Each stage takes the session, the stored documents that the stage before it kept, and the folder of
+tables. All but the last return the columns that they were given, whatever those are. An empty table
+passes through all of them.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none is unchanged, even if it is null.
     """
-    cut = substring_dedup.remove_repeats(_with_whole_row(docs), window=13)
+    cut = substring_dedup.remove_repeats(_with_whole_row(docs), window=13, from_files=True)
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
