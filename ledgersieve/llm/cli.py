@@ -9,17 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.llm import (
+    alignment,
     approximate_search,
     bpe,
+    chat,
     exact_search,
     html_extraction,
     language,
     licenses,
     mixing,
+    periodic_runs,
     simhash,
     substring_dedup,
     token_counts,
 )
+from ledgersieve.llm.chat_templates import TEMPLATES
+from ledgersieve.llm.vocabularies import Vocabulary
 
 
 class Commands:
@@ -51,6 +56,14 @@ class Commands:
         """Cut out the passages that a document with a smaller id also holds."""
         return substring_dedup.remove_repeats(self.rows, self.options.window, from_files=True)
 
+    def find_runs(self) -> DataFrame:
+        """Add the stretches in which each text repeats itself, and the text without them."""
+        return periodic_runs.find_runs(self.rows, self.options.min_repeats, self.options.min_words)
+
+    def format_chats(self) -> DataFrame:
+        """Write the turns of each conversation as one text with a loss mask."""
+        return chat.format_conversations(self.rows, TEMPLATES[self.options.template])
+
     def mix(self) -> DataFrame:
         """Leave out or repeat documents so that their sources meet the weights."""
         options = self.options
@@ -70,6 +83,15 @@ class Commands:
         vocabulary = token_counts.Unigrams.from_sentencepiece(self.options.tokenizer)
         return token_counts.count_tokens(self.rows, vocabulary)
 
+    def align(self) -> DataFrame:
+        """Add each text's tokens under two tokenizers, and which of them overlap."""
+        return alignment.align(self.rows, self.options.a, self.options.b)
+
+    def pair_tokens(self) -> DataFrame:
+        """Count how often each token of one tokenizer overlaps each of another."""
+        aligned = alignment.align(self.rows, self.options.a, self.options.b, ["id_pairs"])
+        return alignment.pair_counts(aligned)
+
     def top_k(self) -> DataFrame:
         """Find exactly the best embeddings for each query."""
         queries = self.spark.read.parquet(self.options.queries)
@@ -117,6 +139,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(Commands.drop_copies, max_distance=preset(2, "bits in which near copies may differ"))
     command(Commands.cut_repeats, window=preset(13, "fewest words that count as a repeat"))
+    command(
+        Commands.find_runs,
+        min_repeats=preset(4, "periods that a run must last"),
+        min_words=preset(6, "words that it must have"),
+    )
+    command(Commands.format_chats, template={"choices": TEMPLATES, **preset("headings", "layout")})
     command(
         Commands.mix,
         weights=needed('JSON such as {"books": 3, "web": 1}', json.loads),
@@ -126,6 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     for method in (Commands.encode, Commands.decode):
         command(method, tokenizer=needed("JSON file of a byte-level BPE tokenizer"))
     command(Commands.count_tokens, tokenizer=needed("SentencePiece model file"))
+    side = needed("byte-level .json file or SentencePiece model", Vocabulary.at)
+    for method in (Commands.align, Commands.pair_tokens):
+        command(method, a=side, b=side)
     search = {"queries": needed("table of vec_id and embedding"), "k": preset(10, "how many")}
     command(Commands.top_k, **search, metric=preset("inner_product", "or euclidean"))
     command(Commands.index)

@@ -1,6 +1,7 @@
 """Ready-made queries over a folder with the tables ``documents``, ``pages`` and ``embeddings``.
 
-Tokenizer files are looked up in a folder that defaults to the variable ``TOKENIZER_DIR``.
+The summaries of conversations and of runs take the rows themselves. Tokenizer files are looked up
+in a folder that defaults to the variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -12,19 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.llm import (
+    alignment,
     approximate_search,
     bpe,
+    chat,
     exact_search,
     html_extraction,
     language,
     licenses,
     mixing,
+    periodic_runs,
     simhash,
     substring_dedup,
     token_counts,
 )
+from ledgersieve.llm.vocabularies import Vocabulary
 
 BPE_FILE = "word_bpe_49k.json"
+BYTES_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -63,9 +69,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     documents = _table(spark, folder, "documents")
     cut = substring_dedup.remove_repeats(documents, window=13, from_files=True)
-    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(F.coalesce(spaced, F.lit("")), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256"))
 
 
 def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +108,57 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_summaries(turns: DataFrame) -> DataFrame:
+    """Format conversations, and read back digests of their turns and of what the loss covers."""
+    parts = chat.parse_conversations(chat.format_conversations(turns))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    texts = F.concat_ws("", lines).alias("turns"), F.concat_ws("", "loss_texts").alias("loss")
+    whole = parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct("part", *texts))).alias("parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_escaped").alias("n_escaped"),
+    )
+    loss = F.concat_ws("", "parts.loss")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.concat_ws("", "parts.turns"), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_escaped",
+    )
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """Each document's most repeated run, and digests of all its runs and of its collapsed words."""
+    found = periodic_runs.find_runs(documents.select("doc_id", "text"), min_repeats=4, min_words=6)
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run["length"], run.period)
+    )
+    return found.withColumn("top", periodic_runs.most_repeated()).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        _words_digest("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    sides = (Vocabulary.at(tokenizer_file(name, tokenizers)) for name in (BYTES_FILE, PIECES_FILE))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align(documents, *sides, details=["groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digested = aligned.select(*counts, digest.alias("groups_sha256"), "id_pairs")
+    scored = alignment.with_agreement(digested)
+    return scored.select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
 def held_out() -> Column:
     """True for the quarter of all ids on which language identification can be judged."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -116,5 +171,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def _words_digest(text: str) -> Column:
+    """The digest of a text's words, joined by one space."""
+    spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return F.sha2(F.coalesce(spaced, F.lit("")), 256)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

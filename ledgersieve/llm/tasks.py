@@ -78,6 +78,12 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
+def cut_bytes(joined: np.ndarray | pa.Buffer, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of bytes between consecutive cuts, without copying them."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int64, copy=False)), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of texts or integer lists that exceed ``size`` bytes by at most their last row."""
     if pa.types.is_list(values.type):
