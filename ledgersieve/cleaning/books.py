@@ -84,7 +84,8 @@ class Books:
     @classmethod
     def of(cls, inputs: Inputs, bank: Bank = Bank()) -> Books:
         """The books of some inputs. Rows without an entry id, such as footers, are no entries."""
-        return cls(inputs["ledger"].where("entry_id IS NOT NULL"), MasterData(inputs, bank))
+        ledger = inputs.without_variants("ledger").where("entry_id IS NOT NULL")
+        return cls(ledger, MasterData(inputs, bank))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Books:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.configuration import Configuration
-from ledgersieve.plans import loading, restatement, runs, validation
+from ledgersieve.plans import export_audit, loading, restatement, runs, validation
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
 from ledgersieve.reports import stored, tuning
@@ -116,7 +116,15 @@ class Commands:
 
     def validate(self) -> None:
         """Check the inputs, store the failing records and show how many there are."""
-        validation.validate(self._books, self.output).orderBy("check_name").show(truncate=False)
+        delivered = Books(self._inputs["ledger"].where("entry_id IS NOT NULL"), self._master)
+        validation.validate(delivered, self.output).orderBy("check_name").show(truncate=False)
+
+    def audit(self) -> None:
+        """List every file of the given inputs, their united columns, and all that cannot be read."""
+        trees = {name: path for name in _INPUTS if (path := getattr(self.options, name))}
+        if not trees:
+            raise SystemExit("Name the folder of at least one input, such as --ledger")
+        export_audit.audit(export_audit.in_folders(self.spark, trees), self._inputs, self.output)
 
     def workbooks(self) -> None:
         """Decode a folder tree of ledger workbooks into one typed table."""
@@ -156,7 +164,10 @@ class Commands:
     def _inputs(self) -> Inputs:
         paths = tables_in(self.spark, self.options.tables) if self.options.tables else {}
         paths.update({name: path for name in _INPUTS if (path := getattr(self.options, name))})
-        return self._config.inputs(self.spark, paths, keep_extras=not self.options.no_extras)
+        config = self._config
+        if self.options.strict:
+            config = replace(config, exports=replace(config.exports, strict=True))
+        return config.inputs(self.spark, paths, keep_extras=not self.options.no_extras)
 
     @property
     def _master(self) -> MasterData:
@@ -220,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     merge = command(Commands.merge, _input_options)
     merge.add_argument("--delivery", type=int, required=True, help="a number that rises each time")
     command(Commands.validate, _input_options)
+    command(Commands.audit, _input_options)
     command(Commands.workbooks, _input_options).add_argument("folder", help="searched recursively")
     stream = command(Commands.stream, _input_options)
     stream.add_argument("job", choices=_STREAMS)
@@ -247,6 +259,7 @@ def _input_options(parser: argparse.ArgumentParser) -> None:
     for name in _INPUTS:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
     inputs.add_argument("--no-extras", action="store_true", help="leave undeclared columns out")
+    inputs.add_argument("--strict", action="store_true", help="take only the core system's formats")
     parser.add_argument("--settings", type=Path, help="TOML file of bank settings and thresholds")
 
 

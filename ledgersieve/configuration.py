@@ -9,14 +9,14 @@ from datetime import timedelta
 from decimal import Decimal
 from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.settings import DEFAULT_PERIOD, Bank, Period
-from ledgersieve.sources.inputs import Inputs, tables_in
+from ledgersieve.sources.inputs import Inputs, Source, tables_in
 from ledgersieve.sources.layouts import ExportStyle
 
 Settings = TypeVar("Settings")
@@ -37,7 +37,7 @@ class Configuration:
     period: Period = DEFAULT_PERIOD
 
     def inputs(
-        self, spark: SparkSession, tables: Mapping[str, str | DataFrame], keep_extras: bool = True
+        self, spark: SparkSession, tables: Mapping[str, Source], keep_extras: bool = True
     ) -> Inputs:
         return Inputs(spark, tables, self.headers, self.carried, keep_extras, self.exports)
 

@@ -62,6 +62,12 @@ def lookup(
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and limit, plans to broadcast the table in a join."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def rows_of_groups(
     rows: DataFrame, keys: Sequence[str], having: str, **aggregates: str
 ) -> DataFrame:

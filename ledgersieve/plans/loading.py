@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ledgersieve.cleaning.books import TRANSACTION_COLUMNS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
@@ -13,9 +14,13 @@ from ledgersieve.operators.relational import lookup, summarize, union
 from ledgersieve.operators.staging import stage
 from ledgersieve.sources import extras
 from ledgersieve.sources.layouts import LEDGER, Layout
-from ledgersieve.sources.outputs import OutputFolder
+from ledgersieve.sources.outputs import OutputFolder, read_parquet
+from ledgersieve.sources.trees import ExportFiles
 from ledgersieve.sources.workbooks import read_workbooks
 
+# The name of the set of tables that a load replaces as a whole.
+_LOADED = "load"
+
 
 def load(books: Books, output: OutputFolder) -> DataFrame:
     """Store ``transactions``, ``accounts`` and the rows in ``quarantine``; return the first.
@@ -34,34 +39,36 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
     if (problems := master.inputs.problems()) is not None:
         tables["quarantine/exports"] = problems
 
-    def store_transactions() -> DataFrame:
+    def store_transactions() -> StructType:
         entries = books.entries([*TRANSACTION_COLUMNS, *books.carried])
-        return output.write("transactions", entries, partition="txn_date")
+        return draft.write("transactions", entries.hint("rebalance", "txn_date"), "txn_date")
 
     def store_others() -> None:
-        output.write_all(tables)
-        output.write("active_days", books.active_days().dropna())
+        draft.write_all(tables)
+        draft.write("active_days", books.active_days().dropna())
 
-    return together(books.spark, [store_transactions, store_others])[0]
+    with output.replacing(_LOADED) as draft:
+        schema, _ = together(books.spark, [store_transactions, store_others])
+    return read_parquet(books.spark, output / "transactions", schema)
 
 
 def loaded_books(store: OutputFolder, master: MasterData) -> CleanedBooks:
     """What ``load`` has stored, ready to be screened."""
-    transactions = extras.restored(store.read("transactions"))
-    return CleanedBooks(transactions, master, days=store.read("active_days"))
+    transactions = extras.restored(store.read("transactions", _LOADED))
+    return CleanedBooks(transactions, master, days=store.read("active_days", _LOADED))
 
 
 def ingest_workbooks(
-    contents: DataFrame, output: OutputFolder, layout: Layout = LEDGER
+    given: ExportFiles, output: OutputFolder, layout: Layout = LEDGER
 ) -> DataFrame:
     """Store the typed ``workbook_rows`` and the list of unreadable files; return the rows.
 
     Args:
-        contents: One row per file, with ``file_path`` and ``content``.
+        given: The files.
         output: Where the tables go.
         layout: The ledger's layout, with any further headers.
     """
-    workbooks = read_workbooks(contents, _as_exported(layout))
+    workbooks = read_workbooks(given, _as_exported(layout))
     tables = {
         "workbook_rows": workbooks.rows,
         "quarantine/unreadable_workbooks": workbooks.unreadable,
@@ -69,7 +76,7 @@ def ingest_workbooks(
     return output.write_all(tables)["workbook_rows"]
 
 
-def with_workbooks(books: Books, contents: DataFrame, output: OutputFolder) -> Books:
+def with_workbooks(books: Books, given: ExportFiles, output: OutputFolder) -> Books:
     """The books with the entries of branch workbooks appended.
 
     An entry that occurs more than once is taken whole from the ledger, or else from the first
@@ -77,7 +84,7 @@ def with_workbooks(books: Books, contents: DataFrame, output: OutputFolder) -> B
     with cells that do not fit are listed there too.
     """
     layout = _as_exported(books.master.inputs.layout("ledger"))
-    workbooks = read_workbooks(contents, layout)
+    workbooks = read_workbooks(given, layout)
     output.write_all(
         {
             "quarantine/unreadable_workbooks": workbooks.unreadable,

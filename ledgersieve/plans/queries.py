@@ -6,27 +6,43 @@ keep the exports' extra columns; what is returned has the standard columns only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.functions.literals import literal
-from ledgersieve.plans import loading, restatement, runs, validation
+from ledgersieve.operators.relational import lookup
+from ledgersieve.plans import export_audit, loading, restatement, runs, validation
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
 from ledgersieve.reports import stored
+from ledgersieve.reports.scoring import Flags
 from ledgersieve.settings import DEFAULT_RUN_TIME
 from ledgersieve.sources import extras
 from ledgersieve.sources.dated_reports import DatedReports
+from ledgersieve.sources.inputs import tables_in
+from ledgersieve.sources.layouts import ExportStyle
 from ledgersieve.sources.outputs import OutputFolder
+from ledgersieve.sources.trees import ExportFiles
 from ledgersieve.sources.workbooks import workbook_files
 
 DEFAULT_REPORT_DATE = date(2026, 1, 5)
 DEFAULT_RUN_TIMES = tuple(DEFAULT_RUN_TIME - timedelta(days=days) for days in (2, 1, 0))
 DEFAULT_DELIVERY_CUTS = (datetime(2025, 11, 1), datetime(2025, 12, 1), datetime(2026, 1, 1))
+STRICT_EXPORTS = Configuration(exports=ExportStyle(strict=True))
+
+# The extra columns of entries and of accounts that the screening of an export tree returns.
+SHOWN_ENTRY_EXTRAS = {
+    "branch": "string",
+    "fx_rate": "double",
+    "cleared_at": "timestamp_ntz",
+    "terminal_no": "bigint",
+}
+SHOWN_ACCOUNT_EXTRAS = {"region": "string", "referrals": "double", "verified_at": "timestamp_ntz"}
 
 
 def daily_screening(
@@ -159,7 +175,75 @@ def workbook_ingest(
 ) -> DataFrame:
     """Decode the spreadsheet exports of the ledger into one typed table."""
     inputs, results = config.master(spark, folder).inputs, OutputFolder(spark, output)
-    return loading.ingest_workbooks(inputs["ledger_workbooks"], results, inputs.layout("ledger"))
+    given = ExportFiles.in_table(inputs["ledger_workbooks"])
+    return loading.ingest_workbooks(given, results, inputs.layout("ledger"))
+
+
+def export_manifest(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    trees: Mapping[str, str] | None = None,
+    config: Configuration = STRICT_EXPORTS,
+) -> DataFrame:
+    """Every export file: its format, whether it can be read, its records and unusual columns.
+
+    The files lie in the tables ``export_files`` and ``ledger_workbooks``, or in ``trees`` by input.
+    """
+    return _audit_exports(spark, folder, output, trees, config)["export_manifest"]
+
+
+def export_problems(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    trees: Mapping[str, str] | None = None,
+    config: Configuration = STRICT_EXPORTS,
+) -> DataFrame:
+    """Every file, column, record and cell of those exports that cannot be read, with the reason."""
+    return _audit_exports(spark, folder, output, trees, config)["export_problems"]
+
+
+def export_tree_screening(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_date: date = DEFAULT_REPORT_DATE,
+    trees: Mapping[str, str] | None = None,
+    config: Configuration = STRICT_EXPORTS,
+) -> DataFrame:
+    """Screen straight from the files in ``export_files``, or from five folder ``trees`` by input.
+
+    Stores three reports and the problems. Returns each entry with its flags, its own and its
+    account's score, and some of the extra columns that the reports hold.
+    """
+    sources, store = tables_in(spark, folder), _reports(spark, output)
+    if trees is None:
+        *held, _ = export_audit.in_table("", config.inputs(spark, sources)["export_files"])
+        trees = {holding.input_name: holding.files for holding in held}
+    settings = {name: sources[name] for name in ("own_accounts", "wallet_limits") if name in sources}
+    inputs = config.inputs(spark, {**settings, **trees})
+    inputs.open_all()
+    books = Books.of(inputs, config.bank)
+    _, accounts, entries = runs.screen(books, config.period, run_date, store, config.rules)
+
+    flags = Flags(tuple(rule.flag for rule in config.rules))
+    raised = (f"if({name}, {flags.bit(name)}, 0)" for name in flags.names if name in entries.columns)
+    entries = entries.withColumn("_bits", F.expr(" + ".join(["0L", *raised]))).select(
+        *ENTRY_COLUMNS,
+        "status",
+        "category",
+        F.expr(flags.listed("_bits")).alias("flags"),
+        "risk_score",
+        "risk_level",
+        *(extras.under(entries, *column) for column in SHOWN_ENTRY_EXTRAS.items()),
+    )
+    accounts = accounts.select(
+        "account_id",
+        F.col("risk_score").alias("account_score"),
+        *(extras.under(accounts, *column) for column in SHOWN_ACCOUNT_EXTRAS.items()),
+    )
+    return lookup(entries, accounts, ["account_id"])
 
 
 def input_validation(
@@ -200,14 +284,33 @@ def _reports(spark: SparkSession, output: str | None) -> DatedReports:
     return DatedReports(OutputFolder(spark, output))
 
 
+def _audit_exports(
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    trees: Mapping[str, str] | None,
+    config: Configuration,
+) -> dict[str, DataFrame]:
+    inputs = config.master(spark, folder).inputs
+    if trees is None:
+        branches = ExportFiles.in_table(inputs["ledger_workbooks"])
+        holdings = export_audit.in_table("export_files", inputs["export_files"])
+        holdings.append(export_audit.Holding("ledger_workbooks", "ledger", branches))
+    else:
+        holdings = export_audit.in_folders(spark, trees)
+    return export_audit.audit(holdings, inputs, OutputFolder(spark, output))
+
+
 def _screen_with_workbooks(
     store: DatedReports, folder: str, workbooks: str | None, run_date: date, config: Configuration
 ) -> runs.Reports:
     """The workbooks lie in a folder tree, or else in the input table ``ledger_workbooks``."""
     books = config.books(store.folder.spark, folder, keep_extras=True)
-    inputs = books.master.inputs
-    contents = workbook_files(books.spark, workbooks) if workbooks else inputs["ledger_workbooks"]
-    books = loading.with_workbooks(books, contents, store.folder)
+    if workbooks:
+        given = workbook_files(books.spark, workbooks)
+    else:
+        given = ExportFiles.in_table(books.master.inputs["ledger_workbooks"])
+    books = loading.with_workbooks(books, given, store.folder)
     return runs.screen(books, config.period, run_date, store, config.rules)
 
 

@@ -11,8 +11,14 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.ledgersieve.maxGroupRows"
 # Search strings are sent to the executors only up to this many characters in all.
 MAX_BROADCAST_CHARS = "spark.ledgersieve.maxBroadcastChars"
-
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 500_000, MAX_BROADCAST_CHARS: 4_000_000}
+# A filter of join keys has at most this many words of 64 bits.
+MAX_FILTER_WORDS = "spark.ledgersieve.maxFilterWords"
+
+_DEFAULT_LIMITS = {
+    MAX_GROUP_ROWS: 500_000,
+    MAX_BROADCAST_CHARS: 4_000_000,
+    MAX_FILTER_WORDS: 4_000_000,
+}
 
 
 def limit(spark: SparkSession, name: str) -> int:

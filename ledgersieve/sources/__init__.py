@@ -1 +1,8 @@
-"""Reading exports in Parquet, CSV and workbook form, and storing results."""
+
+from pyspark import cloudpickle
+
+from ledgersieve.sources import decoding, formats, layouts, storage, xlsx
+
+# The code that runs in tasks travels with them, so executors need not have this package.
+for _module in (decoding, formats, layouts, storage, xlsx):
+    cloudpickle.register_pickle_by_value(_module)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
@@ -29,6 +29,11 @@ def among(columns: Iterable[str]) -> list[str]:
     return [column for column in columns if column.startswith(_PREFIX)]
 
 
+def by_header(columns: Iterable[str]) -> list[str]:
+    """The extra columns in the order of their headers, and then of their types."""
+    return sorted(among(columns), key=lambda column: column.split("_"))
+
+
 def presented(rows: DataFrame) -> DataFrame:
     """Name the extra columns after their headers. A name that is taken gets a number."""
     hidden = among(rows.columns)
@@ -59,6 +64,13 @@ def left_out(report: DataFrame) -> DataFrame:
     return report.select(*(quoted(column) for column in report.columns if column not in shown))
 
 
+def under(report: DataFrame, header: str, data_type: str) -> Column:
+    """A report's values under an extra header, as far as they fit a type. Null if it has none."""
+    fields = (field for field in _shown_in(report) if field.metadata[_HEADER] == header)
+    tries = (F.col(quoted(field.name)).cast("string").try_cast(data_type) for field in fields)
+    return F.coalesce(*tries, F.lit(None).cast(data_type)).alias(header)
+
+
 def one_per_row(report: DataFrame, key: str, *others: str) -> DataFrame:
     """A row per extra value of a report: the ``column_name``, and a text, number or time.
 

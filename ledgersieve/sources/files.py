@@ -10,12 +10,11 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _OWN_FOLDER = f"ledgersieve-{uuid.uuid4().hex}"
-_MAX_LINE_BYTES = 1 << 16
 
 
-def holds_files(spark: SparkSession, folder: str) -> bool:
-    system, location = _locate(spark.sparkContext, folder)
-    return system.exists(location) and system.listFiles(location, True).hasNext()
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark.sparkContext, path)
+    return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -64,23 +63,13 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     copier.copy(*ends, False, context._jsc.hadoopConfiguration())
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file that is not empty, without a byte order mark."""
-    system, location = _locate(spark.sparkContext, path)
-    if not system.isFile(location):
-        return ""
-    stream = system.open(location)
-    try:
-        start = bytes(stream.readNBytes(_MAX_LINE_BYTES)).decode("utf-8-sig", "replace")
-    finally:
-        stream.close()
-    return re.match(r"[\r\n]*([^\r\n]*)", start)[1]
-
-
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds."""
-    system, location = _locate(spark.sparkContext, path)
-    return system.getFileStatus(location).getModificationTime()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path at which nothing lies."""
+    system, origin = _locate(spark.sparkContext, source)
+    destination = _locate(spark.sparkContext, target)[1]
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from copy import copy
 from dataclasses import replace
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgersieve.functions.literals import literal, named, quoted
+from ledgersieve.functions.literals import literal
+from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import union
-from ledgersieve.sources import extras, files
-from ledgersieve.sources.csv_exports import read_csv_exports
+from ledgersieve.sources import files
+from ledgersieve.sources.exports import ORIGIN, Exports, conform
 from ledgersieve.sources.layouts import LAYOUTS, ExportStyle, InputError, Layout
-from ledgersieve.sources.trees import export_paths
-from ledgersieve.sources.workbooks import read_workbooks, workbook_files
+from ledgersieve.sources.storage import HIDDEN
+from ledgersieve.sources.trees import IS_BOOKKEEPING, ExportFiles
+
+Source = str | DataFrame | ExportFiles
 
 # The inputs whose rows appear in reports, and with them their extra columns.
 _REPORTED = ("ledger", "signups", "catalogue")
-_FORMAT_IN_NAME = r"\.(parquet$|csv$|xls)"
-
-# For each declared type, the other stored types that are converted to it.
-_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
-_CONVERTIBLE = {
-    "int": _WHOLE_NUMBERS,
-    "bigint": _WHOLE_NUMBERS,
-    "string": _WHOLE_NUMBERS,
-    "decimal": (*_WHOLE_NUMBERS, "double"),
-    "double": (*_WHOLE_NUMBERS, "float", "decimal"),
-    "timestamp_ntz": ("timestamp", "date"),
-}
 
 
 class Inputs:
@@ -39,8 +30,8 @@ class Inputs:
 
     Args:
         spark: The session.
-        tables: For each input a DataFrame, or the path of a file or a folder tree of Parquet,
-            CSV or ``.xlsx`` exports.
+        tables: For each input a DataFrame, its ``ExportFiles``, or the path of a file or a folder
+            tree of Parquet, CSV or ``.xlsx`` exports.
         headers: For each input, further export headers and the columns they stand for.
         carried: For the ledger, signups and catalogue, the headers of further columns to show in
             the reports as text, and the names to give them.
@@ -51,7 +42,7 @@ class Inputs:
     def __init__(
         self,
         spark: SparkSession,
-        tables: Mapping[str, str | DataFrame],
+        tables: Mapping[str, Source],
         headers: Mapping[str, Mapping[str, str]] | None = None,
         carried: Mapping[str, Mapping[str, str]] | None = None,
         keep_extras: bool = True,
@@ -64,7 +55,8 @@ class Inputs:
         self._keep_extras = keep_extras
         self._style = style
         self._opened: dict[str, DataFrame] = {}
-        self._problems: dict[str, list[DataFrame]] = {}
+        self._exports: dict[str, Exports] = {}
+        self._locks = {name: Lock() for name in LAYOUTS}
         unknown = sorted({*self._sources, *self._headers, *self._carried} - set(LAYOUTS))
         if unknown:
             raise InputError(f"Unknown inputs: {', '.join(unknown)}")
@@ -78,29 +70,44 @@ class Inputs:
         return name in self._sources
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            source = self._source(name)
-            layout = self.layout(name)
-            if isinstance(source, DataFrame):
-                self._opened[name] = conform(source, layout)
-            else:
-                rows, self._problems[name] = read_exports(self.spark, str(source), layout)
-                self._opened[name] = rows
-        return self._opened[name]
+        """All of an input's exports, appended by column name.
+
+        Raises:
+            FileNotFoundError: If there is no export.
+            InputError: If a required column is missing or has an unusable type.
+        """
+        with self._locks[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
+            return self._opened[name]
+
+    def open_all(self) -> None:
+        """Open and check all tables now, side by side."""
+        together(self.spark, (partial(self.__getitem__, name) for name in self._sources))
+
+    def without_variants(self, name: str) -> DataFrame:
+        """An input in which the rows with one key are copies of each other.
+
+        Parquet exports are trusted to be so, except in the strict style. Otherwise a key's first
+        record, by file path and row, stands for all.
+        """
+        rows, exports = self[name], self._exports.get(name)
+        if exports is None or exports.is_all_parquet and not self._style.strict:
+            return rows
+        return exports.first_copies.drop(*ORIGIN)
 
     def problems(self) -> DataFrame | None:
-        """The files and records that could not be read; None if no text export was opened."""
+        """What could not be read of the inputs opened so far; None if all were single tables."""
         parts = [
-            part.selectExpr(f"{literal(name)} AS input", "*")
-            for name, found in self._problems.items()
-            for part in found
+            exports.problems.selectExpr(f"{literal(name)} AS input", "*")
+            for name, exports in sorted(self._exports.items())
         ]
-        return union(parts) if parts else None
+        return union(parts).where(f"NOT {IS_BOOKKEEPING}") if parts else None
 
     def reopened(self) -> Inputs:
         """The same inputs, with the files that they hold now."""
         fresh = copy(self)
-        fresh._opened, fresh._problems = {}, {}
+        fresh._opened, fresh._exports = {}, {}
         return fresh
 
     def layout(self, name: str) -> Layout:
@@ -113,11 +120,24 @@ class Inputs:
 
     def path(self, name: str) -> str:
         source = self._source(name)
-        if isinstance(source, DataFrame):
+        if isinstance(source, (DataFrame, ExportFiles)):
             raise InputError(f"The {name} input must be given as a path")
         return str(source)
 
-    def _source(self, name: str) -> str | DataFrame:
+    def _open(self, name: str) -> DataFrame:
+        source, layout = self._source(name), self.layout(name)
+        if not isinstance(source, (DataFrame, ExportFiles)):
+            source = _found_at(self.spark, str(source))
+        if isinstance(source, DataFrame):
+            layout.require(layout.places(dict(enumerate(source.columns))))
+            return conform(source, layout)
+        exports = Exports(source, layout)
+        exports.require_files()
+        exports.require_columns()
+        self._exports[name] = exports
+        return exports.rows.drop(*ORIGIN)
+
+    def _source(self, name: str) -> Source:
         if name not in self._sources:
             raise FileNotFoundError(f"The {name} input is needed but was not found")
         return self._sources[name]
@@ -129,81 +149,16 @@ def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
     return {path.rpartition("/")[2].removesuffix(".parquet"): path for path in found}
 
 
-def read_exports(
-    spark: SparkSession, path: str, layout: Layout
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Append every export in a file or folder tree by column name; other files are ignored.
-
-    Returns the rows, and for each text format among them a table of what could not be read.
+def _found_at(spark: SparkSession, path: str) -> DataFrame | ExportFiles:
+    """The files at a path, or their table if Spark's reader cannot miss any and should take them.
 
-    Raises:
-        FileNotFoundError: If there is no export.
-        InputError: If a required column is missing or has an unusable type.
+    That is so for a single Parquet file. It is also so for a plain Parquet table whose footers
+    tasks could reach only by fetching the whole files.
     """
-    formats, parts, problems = _formats(spark, path), [], []
-    if not formats:
-        raise FileNotFoundError(f"No export of {layout.name} in {path}")
-    if "parquet" in formats:
-        parts.append(conform(_read_parquet(spark, path, layout), layout))
-    for name in sorted(formats - {"parquet"}):
-        if name == "csv":
-            exports = read_csv_exports(spark, path, layout)
-        else:
-            exports = read_workbooks(workbook_files(spark, path), layout)
-            layout.require(exports.columns)
-        parts.append(exports.rows.select(*layout.types, *extras.among(exports.rows.columns)))
-        problems.append(exports.problems)
-    return union(parts), problems
-
-
-def conform(table: DataFrame, layout: Layout) -> DataFrame:
-    """The table with exactly the layout's columns and types, and then any extras that it keeps."""
-    stored = dict(table.dtypes)
-    if list(stored.items()) == list(layout.types.items()):
-        return table
-    layout.require(stored)
-    columns = {}
-    for column, declared in layout.types.items():
-        found, wanted = (kind.partition("(")[0] for kind in (stored.get(column, "void"), declared))
-        is_usable = found in (wanted, "void", *_CONVERTIBLE.get(wanted, ()))
-        if not is_usable and column not in layout.carried:
-            raise InputError(f"{layout.name}.{column} must be {declared} but is {stored[column]}")
-        columns[column] = f"CAST({column if column in stored else 'NULL'} AS {declared})"
-    further = []
-    for name, kind in stored.items():
-        if layout.keeps_extras and name not in layout.types and kind != "void":
-            # Nested values can neither be compared in general nor written to CSV.
-            is_nested = "<" in kind or kind == "variant"
-            value = F.to_json(quoted(name)) if is_nested else F.col(quoted(name))
-            further.append(value.alias(extras.column_for(name, "string" if is_nested else kind)))
-    return table.select(*map(F.expr, named(**columns)), *further)
-
-
-def parquet_pattern(path: str) -> str:
-    """Which files below a path are Parquet: all of them if the path itself is named so."""
-    return "*" if _is_parquet_table(path) else "*.parquet"
-
-
-def _is_parquet_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _formats(spark: SparkSession, path: str) -> set[str]:
-    """The export formats that occur in a file or folder tree."""
-    if _is_parquet_table(path):
-        exists = files.is_file(spark, path) or files.holds_files(spark, path)
-        return {"parquet"} if exists else set()
-    names = (file.rpartition("/")[2] for file in export_paths(spark, path))
-    return {found[1] for name in names if (found := re.search(_FORMAT_IN_NAME, name))}
-
-
-def _read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    options = {
-        "pathGlobFilter": parquet_pattern(path),
-        "recursiveFileLookup": not files.matching(spark, path, "*=*"),
-    }
-    table = spark.read.parquet(files.verbatim(path), **options)
-    if set(layout.types) <= set(table.columns):
-        return table
-    # Only when one file's footer lacks a column is it worth reading them all.
-    return spark.read.parquet(files.verbatim(path), mergeSchema=True, **options)
+    name = path.rpartition("/")[2]
+    if name.endswith(".parquet") and not name.startswith(HIDDEN) and files.is_file(spark, path):
+        return spark.read.parquet(files.verbatim(path))
+    found = ExportFiles.below(spark, path)
+    if found.is_plain_table:
+        return spark.read.parquet(files.verbatim(path), mergeSchema=True)
+    return found

@@ -7,10 +7,19 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
-from ledgersieve.functions.literals import literal
-
 Place = TypeVar("Place")
 
+# For each declared type, the other stored types that are converted to it.
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+_CONVERTIBLE = {
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "string": _WHOLE_NUMBERS,
+    "decimal": (*_WHOLE_NUMBERS, "double"),
+    "double": (*_WHOLE_NUMBERS, "float", "decimal"),
+    "timestamp_ntz": ("timestamp", "date"),
+}
+
 
 class InputError(ValueError):
     """An input does not have the columns or types that it must have."""
@@ -18,15 +27,19 @@ class InputError(ValueError):
 
 @dataclass(frozen=True)
 class ExportStyle:
-    """How the text exports are written.
+    """How the exports are written.
 
     Attributes:
         time_format: A pattern such as ``dd/MM/yyyy HH:mm``, for times that are not in ISO form.
         line_breaks: Whether CSV cells may hold line breaks. If not, a large file can be split.
+        strict: Whether files count only as the core system writes them. Records without a key are
+            then set aside, a quoted empty field is null, folders such as ``wallet=Savings`` give no
+            column, and CSV cells may have neither grouped digits nor other ISO forms of time.
     """
 
     time_format: str = ""
     line_breaks: bool = True
+    strict: bool = False
 
 
 @dataclass(frozen=True)
@@ -35,7 +48,7 @@ class Layout:
 
     Attributes:
         name: The input's name.
-        types: Spark type by column.
+        types: Spark type by column, the key first.
         optional: Columns that are null if the input lacks them.
         headers: Column by export header.
         carried: The user's own text columns, which no rule reads but reports show.
@@ -57,6 +70,21 @@ class Layout:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    @property
+    def key(self) -> str:
+        return next(iter(self.types))
+
+    @property
+    def exported(self) -> list[str]:
+        """The columns that an export is expected to have."""
+        titled = set(self.headers.values())
+        return [column for column in self.types if column in titled or column not in self.optional]
+
+    def accepts(self, column: str, stored: str) -> bool:
+        """Whether a column that is stored with some type can simply be cast to its own."""
+        found, wanted = (kind.partition("(")[0] for kind in (stored, self.types[column]))
+        return found in (wanted, "void", *_CONVERTIBLE.get(wanted, ())) or column in self.carried
+
     def places(self, titles: Mapping[Place, str]) -> dict[str, Place]:
         """Where each column lies in a row of titles: at its first export header, else its name."""
         names = {column: column for column in self.types if self.accepts_names}
@@ -102,23 +130,6 @@ class Layout:
             raise InputError(f"{self.name} lacks the required columns {', '.join(missing)}")
 
 
-def parsed(text: str, kind: str, time_format: str = "") -> str:
-    """An expression of text as a value of a declared type, or null if it is not one.
-
-    A whole number may be written with a point or an exponent. A time needs a format.
-    """
-    if kind in ("int", "bigint"):
-        number = f"try_cast({text} AS decimal(38,18))"
-        return f"if({number} % 1 = 0, try_cast({number} AS {kind}), NULL)"
-    if kind != "timestamp_ntz":
-        return f"try_cast({text} AS {kind})"
-    if not time_format:
-        return "NULL"
-    # Of Spark's parsers for local times with a format, only this one gives null for a misfit.
-    options = f"map('timestampNTZFormat', {literal(time_format)}, 'sep', '\\u001f')"
-    return f"from_csv({text}, 'time timestamp_ntz', {options}).time"
-
-
 MONEY = "decimal(18,2)"
 
 LEDGER = Layout(
@@ -156,7 +167,7 @@ LEDGER = Layout(
 LOANS = Layout(
     "loans",
     {"txn_id": "bigint", "loan_category": "string"},
-    headers={"Transaction ID": "txn_id", "category": "loan_category"},
+    headers={"CoreTransactionId": "txn_id", "category": "loan_category"},
 )
 SIGNUPS = Layout(
     "signups",
@@ -185,7 +196,7 @@ ACCOUNT_INFO = Layout(
     "account_info",
     {"account_id": "string", "tier": "int", "business_line": "string", "bvn": "string"},
     headers={
-        "Account ID": "account_id",
+        "CoreAccountID": "account_id",
         "Tier": "tier",
         "BusinessLine": "business_line",
         "BVN": "bvn",
@@ -200,6 +211,7 @@ CATALOGUE = Layout(
 OWN_ACCOUNTS = Layout("own_accounts", {"account_id": "string"})
 WALLET_LIMITS = Layout("wallet_limits", {"wallet": "string", "txn_limit": MONEY})
 LEDGER_WORKBOOKS = Layout("ledger_workbooks", {"file_path": "string", "content": "binary"})
+EXPORT_FILES = Layout("export_files", LEDGER_WORKBOOKS.types)
 CASE_OUTCOMES = Layout(
     "case_outcomes",
     {"account_id": "string", "closed_at": "timestamp_ntz", "confirmed": "boolean"},
@@ -216,6 +228,7 @@ LAYOUTS = {
         OWN_ACCOUNTS,
         WALLET_LIMITS,
         LEDGER_WORKBOOKS,
+        EXPORT_FILES,
         CASE_OUTCOMES,
     )
 }

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,16 @@ from ledgersieve.functions.literals import quoted
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.staging import scratch_folder
 from ledgersieve.sources import extras, files
+from ledgersieve.sources.versions import Publication
 
 _MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class OutputFolder:
-    """A folder of named Parquet tables. Without a path it lasts only as long as the application."""
+    """A folder of named Parquet tables. Without a path it lasts only as long as the application.
+
+    A table is replaced only once its new version is complete.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
@@ -27,22 +32,59 @@ class OutputFolder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table in place of its earlier version and return it as stored."""
-        rows = extras.presented(rows)
-        write_parquet(rows, self / name, partition)
-        if partition:
-            note_schema(rows, self / name)
-        return read_parquet(self.spark, self / name, rows.schema)
+        return self.write_together(name, {name: rows})[name]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several tables that do not depend on each other."""
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, together(self.spark, writes)))
 
-    def read(self, name: str) -> DataFrame:
-        if schema := noted_schema(self.spark, self / name):
-            return read_parquet(self.spark, self / name, schema)
-        return self.spark.read.parquet(files.verbatim(self / name))
+    def write_together(self, set_name: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store a set of tables so that readers get all the new ones or all the earlier ones."""
+        with self.replacing(set_name) as draft:
+            schemas = draft.write_all(tables)
+        return {name: read_parquet(self.spark, self / name, schemas[name]) for name in tables}
+
+    @contextmanager
+    def replacing(self, set_name: str) -> Iterator[Draft]:
+        """A new version of a set of tables, which is published if the block ends without error."""
+        with Publication(self.spark, self.path, set_name).replacing() as place:
+            yield Draft(self.spark, place)
+
+    def locate(self, name: str, set_name: str | None = None) -> str:
+        """Where the current version of a table lies, which was written alone or with a set."""
+        return Publication(self.spark, self.path, set_name or name).locate(name)
+
+    def read(self, name: str, set_name: str | None = None) -> DataFrame:
+        path = self.locate(name, set_name)
+        if schema := noted_schema(self.spark, path):
+            return read_parquet(self.spark, path, schema)
+        return self.spark.read.parquet(files.verbatim(path))
+
+
+class Draft:
+    """The tables of a version that is not yet published. ``place`` gives the path for each."""
+
+    def __init__(self, spark: SparkSession, place: Callable[[str], str]):
+        self.spark, self.place = spark, place
+
+    def write(self, name: str, rows: DataFrame, dealt_by: str | None = None) -> StructType:
+        """Store a table and return its columns.
+
+        With ``dealt_by`` it gets a folder per value of that column, by which the rows must already
+        be spread over their tasks.
+        """
+        rows = extras.presented(rows)
+        rows.write.parquet(self.place(name), partitionBy=dealt_by)
+        if dealt_by:
+            note_schema(rows, self.place(name))
+        return rows.schema
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, StructType]:
+        writes = (partial(self.write, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, together(self.spark, writes)))
 
 
 def write_parquet(

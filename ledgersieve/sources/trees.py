@@ -1,61 +1,146 @@
-"""The export files in a folder tree, including those that Spark's own search passes over."""
+"""Every file in a folder tree as a table, including those that Spark's own search passes over."""
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
+import logging
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.literals import literal
+from ledgersieve.functions.literals import first_case, literal, named
 from ledgersieve.operators.concurrency import together
-from ledgersieve.operators.staging import scratch_folder
+from ledgersieve.operators.relational import extend, small_table
+from ledgersieve.operators.staging import GrowingStage, scratch_folder, stage_measured
 from ledgersieve.sources import files
+from ledgersieve.sources.storage import HIDDEN, Storage
 
-# What could not be read: a whole file, or one ``record`` of it.
-PROBLEM_COLUMNS = "file_path string, problem string, record string"
+log = logging.getLogger(__name__)
 
-# Spark takes files whose names begin like this for its own bookkeeping and never reads them.
-_HIDDEN = ("_", ".")
-# Folders in which Spark's writers keep unfinished files.
-_UNFINISHED = ("/_temporary/", "/.spark-staging-")
+# What Spark's writers leave beside their results: marks, checksums and unfinished files.
+_BOOKKEEPING = r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|\.spark-staging-)"
+IS_BOOKKEEPING = f"file_path RLIKE {literal(_BOOKKEEPING)}"
+IS_HIDDEN = f"file_path RLIKE '(^|/)[{''.join(HIDDEN)}]'"
 
+_NAME = "substring_index(file_path, '/', -1)"
+_FORMATS = [
+    (f"contains({_NAME}, '.xls')", "'workbook'"),
+    (f"endswith({_NAME}, '.csv')", "'csv'"),
+    (f"endswith({_NAME}, '.parquet')", "'parquet'"),
+]
+_LISTING = "file_path string, size bigint"
+_FOLDERS_PER_WALK = 200
 
-class ExportTree:
-    """The files below a path, or the path itself, whose names match a pattern.
+
+@dataclass(frozen=True)
+class ExportFiles:
+    """A set of files that tasks can open.
 
     Attributes:
-        root: The folder in which the search began.
-        readable: For each file found, a path under which Spark reads it. That is the file's own,
-            unless its name is a hidden one; such a file is copied to a scratch folder.
+        table: Per file its relative ``file_path``, its ``format`` or null, its ``size``, the
+            ``root`` below which it lies if it lies anywhere, and its ``content`` unless a task can
+            fetch that from there.
+        is_listing: Whether there is no content at all, so that the table is cheap to read.
+        is_plain_table: Whether contents would have to be fetched, although all files are Parquet
+            and lie in partition folders of one shape, where Spark's own search finds them all.
+    """
+
+    table: DataFrame
+    is_listing: bool = False
+    is_plain_table: bool = False
+
+    @classmethod
+    def in_table(cls, contents: DataFrame) -> ExportFiles:
+        """The files that are rows with a ``file_path`` and a ``content``."""
+        known = named(size="bigint(length(content))", format=first_case(_FORMATS))
+        return cls(contents.selectExpr("file_path", *known, "string(NULL) AS root", "content"))
+
+    @classmethod
+    def below(cls, spark: SparkSession, path: str) -> ExportFiles:
+        """The files in a folder tree, listed by the executors, or the one file at the path.
+
+        In a folder that is itself named like a Parquet file, visible files need no extension.
+
+        Raises:
+            FileNotFoundError: If nothing is there.
+        """
+        root = files.qualified(spark, path)
+        if not files.exists(spark, root):
+            raise FileNotFoundError(f"No export in {path}, which does not exist")
+        only = None
+        if files.is_file(spark, root):
+            root, _, only = root.rpartition("/")
+        formats = [(IS_BOOKKEEPING, "NULL"), *_FORMATS]
+        if root.endswith(".parquet"):
+            formats.append((f"NOT {IS_HIDDEN} AND NOT contains({_NAME}, '.')", "'parquet'"))
+        described = partial(extend, format=first_case(formats), root=literal(root))
+
+        if (listing := _listed_by_tasks(spark, root, only)) is not None:
+            return cls(extend(described(listing), content="binary(NULL)"), is_listing=True)
+        log.info("Only Spark's own readers can open %s, so the driver lists it", path)
+        paths = [file.removeprefix(f"{root}/") for file in files.leaves(spark, path)]
+        fetched = described(_fetched_by_spark(spark, root, paths))
+        return cls(fetched, is_plain_table=_is_plain_table(paths))
+
+    def where(self, condition: str) -> ExportFiles:
+        return replace(self, table=self.table.where(condition))
+
+
+def _listed_by_tasks(spark: SparkSession, root: str, only: str | None) -> DataFrame | None:
+    """The tree's files, or None if tasks cannot reach it.
+
+    A task walks a bounded number of folders and hands the rest back, to be dealt out again. A small
+    tree thus takes one job, and a large one is listed by all cores.
     """
+    budget = 0 if only else _FOLDERS_PER_WALK
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = [folder for batch in batches for folder in batch["file_path"].to_pylist()]
+        columns = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+        try:
+            found = Storage(root).walk(folders, budget)
+        except (OSError, pa.ArrowException):
+            found = iter([(None, 0)])
+        while lot := list(islice(found, 10_000)):
+            yield pa.record_batch(list(zip(*lot)), columns)
+
+    listing = GrowingStage(spark)
+    pending = spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+    while True:
+        found, seen = stage_measured(
+            pending.mapInArrow(walk, _LISTING),
+            listing,
+            folders="count_if(size IS NULL)",
+            failures="count_if(file_path IS NULL)",
+        )
+        if seen["failures"]:
+            return None
+        if only or not seen["folders"]:
+            return listing.rows.where(f"file_path = {literal(only)}" if only else "size IS NOT NULL")
+        tasks = min(seen["folders"], spark.sparkContext.defaultParallelism)
+        pending = found.where("size IS NULL").repartition(tasks)
+
+
+def _is_plain_table(paths: list[str]) -> bool:
+    exports = (path for path in paths if not re.search(_BOOKKEEPING, path))
+    found = [re.fullmatch(r"((?:[^_./][^/=]*=[^/]+/)*)[^_./][^/]*\.parquet", p) for p in exports]
+    return all(found) and len({re.sub("=[^/]+", "", path[1]) for path in found}) == 1
+
+
+def _fetched_by_spark(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """The files with their content. Spark reads one with a hidden name only from a copy."""
+    copies = files.qualified(spark, scratch_folder(spark))
+    hidden = [path for path in paths if path.rpartition("/")[2].startswith(HIDDEN)]
+    readable = {path: f"{root}/{path}" for path in paths}
+    readable |= {path: f"{copies}/{number}" for number, path in enumerate(hidden)}
+    together(spark, (partial(files.copy, spark, f"{root}/{p}", readable[p]) for p in hidden))
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str):
-        whole = files.qualified(spark, path)
-        self.root = whole.rpartition("/")[0] if files.is_file(spark, path) else whole
-        self.readable = {file: file for file in export_paths(spark, path, pattern)}
-        hidden = [file for file in self.readable if file.rpartition("/")[2].startswith(_HIDDEN)]
-        self._copies = scratch_folder(spark) if hidden else None
-        for file in hidden:
-            folder, _, name = file.removeprefix(self.root).rpartition("/")
-            self.readable[file] = f"{self._copies}{folder}/x{name}"
-        together(spark, (partial(files.copy, spark, file, self.readable[file]) for file in hidden))
-
-    def original(self, path: str) -> str:
-        """For an expression that gives the path which Spark read, that of the file itself."""
-        if self._copies is None:
-            return path
-        copied = f"split_part({path}, {literal(self._copies.rpartition('/')[2])}, 2)"
-        renamed = rf"regexp_replace({copied}, r'/x(?=[^/]*\z)', '/')"
-        return f"if({copied} = '', {path}, {literal(self.root)} || {renamed})"
-
-
-def export_paths(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
-    """The finished files in a tree whose names match a pattern."""
-    root = files.qualified(spark, path)
-    return [
-        file
-        for file in files.leaves(spark, path)
-        if fnmatchcase(file.rpartition("/")[2], pattern)
-        and not any(folder in file.removeprefix(root) for folder in _UNFINISHED)
-    ]
+    listed = small_table(spark, readable.items(), "file_path string, path string")
+    scan = spark.read.load(list(map(files.verbatim, readable.values())), "binaryFile")
+    # The scan yields nothing for a file without bytes.
+    fetched = named(size="coalesce(length, 0)", content="coalesce(content, X'')")
+    return listed.join(scan, "path", "left").selectExpr("file_path", *fetched)

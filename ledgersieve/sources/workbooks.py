@@ -1,36 +1,14 @@
-"""Spreadsheet exports as one typed table. Tasks unpack the files; Spark types the cells."""
+"""Spreadsheet exports as one typed table, in which every row of every readable sheet counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ledgersieve.functions.literals import literal, named
-from ledgersieve.operators.relational import collect_bounded, extend, lookup, small_table
-from ledgersieve.operators.staging import stage_measured
-from ledgersieve.sources import extras, files, layouts, xlsx
-from ledgersieve.sources.layouts import LEDGER_WORKBOOKS, Layout, parsed
-from ledgersieve.sources.trees import ExportTree
-
-# The sheet reader travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(layouts)
-cloudpickle.register_pickle_by_value(xlsx)
-
-# Every file ends with one row without a sheet_row: its header, or the reason why it is unreadable.
-# The keys of the further cells are a type and a header, joined by a space.
-_UNPACKED = (
-    "file_path string, sheet_row int, cells array<string>, further map<string, string>,"
-    " from_1904 boolean, reason string, failed_midway boolean"
-)
-_ROWS_PER_BATCH = 10_000
-_MAX_EXTRA_COLUMNS = 2_000
+from ledgersieve.sources.exports import Exports
+from ledgersieve.sources.layouts import Layout
+from ledgersieve.sources.trees import ExportFiles
 
 
 @dataclass(frozen=True)
@@ -42,129 +20,27 @@ class Workbooks:
             cells that were set to null because they do not fit their column's type. If the layout
             keeps extra columns they follow, one for each type of cell found under a header.
         unreadable: ``file_path`` and ``reason`` of each file that is no readable workbook.
-        columns: The layout's columns for which some workbook has a header.
     """
 
     rows: DataFrame
     unreadable: DataFrame
-    columns: tuple[str, ...]
 
-    @property
-    def problems(self) -> DataFrame:
-        """The unreadable files, and the rows with cells that do not fit."""
-        misfits = self.rows.where("bad_cells > 0").selectExpr(
-            "file_path", "'unusable cells: ' || bad_cells", "'row ' || sheet_row"
-        )
-        whole = self.unreadable.selectExpr(
-            "file_path", "reason AS problem", "string(NULL) AS record"
-        )
-        return whole.union(misfits)
 
+def workbook_files(spark: SparkSession, path: str) -> ExportFiles:
+    """Every workbook in a folder tree."""
+    return ExportFiles.below(spark, path).where("format = 'workbook'")
 
-def workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The relative ``file_path`` and the ``content`` of every workbook in a folder tree."""
-    tree = ExportTree(spark, path, "*.xls*")
-    if not tree.readable:
-        return small_table(spark, [], LEDGER_WORKBOOKS.schema)
-    scan = spark.read.load(list(map(files.verbatim, tree.readable.values())), "binaryFile")
-    filled = scan.selectExpr(f"{tree.original('path')} AS path", "content")
-    # Spark's scan yields nothing for a file without bytes.
-    listed = small_table(spark, [(file,) for file in tree.readable], "path string")
-    empty = extend(listed.join(filled, "path", "anti"), content="X''")
-    relative = f"substr(path, {len(tree.root) + 2}) AS file_path"
-    return filled.union(empty).selectExpr(relative, "content")
 
-
-def read_workbooks(contents: DataFrame, layout: Layout) -> Workbooks:
+def read_workbooks(given: ExportFiles, layout: Layout) -> Workbooks:
     """Decode the first sheet of every file whose name holds ``.xls``, matching columns by header.
 
     Raises:
         FileNotFoundError: If there is no such file.
     """
-    candidates = contents.where("contains(substring_index(file_path, '/', -1), '.xls')")
-    # Unpacking a file costs far more than moving it, so the files are always dealt out evenly.
-    cores = contents.sparkSession.sparkContext.defaultParallelism
-    candidates = candidates.repartition(max(cores, candidates.rdd.getNumPartitions()), "file_path")
-    cells = {column: f"cells[{position}]" for position, column in enumerate(layout.types)}
-    unpacked, seen = stage_measured(
-        _unpack(candidates, layout),
-        lasting=True,
-        _files="count_if(sheet_row IS NULL)",
-        _failed_midway="bool_or(failed_midway)",
-        _has_further="bool_or(size(further) > 0)",
-        **{column: f"count({cell})" for column, cell in cells.items()},
+    exports = Exports(given.where("format = 'workbook'"), layout, needs_key=False)
+    exports.require_files()
+    rows, unreadable = exports.decoded, exports.problems.where("reason = 'unreadable'")
+    return Workbooks(
+        rows.selectExpr("file_path", "int(file_row) AS sheet_row", *rows.columns[2:]),
+        unreadable.selectExpr("file_path", "detail AS reason"),
     )
-    if not seen["_files"]:
-        raise FileNotFoundError(f"There is no workbook among the files of {layout.name}")
-
-    unreadable = unpacked.where("reason IS NOT NULL").select("file_path", "reason")
-    rows = unpacked.where("sheet_row IS NOT NULL")
-    if seen["_failed_midway"]:
-        rows = lookup(rows, unreadable.select("file_path"), ["file_path"], "anti")
-    values = {column: _typed(cells[column], kind, layout) for column, kind in layout.types.items()}
-    misfits = (f"int({cell} IS NOT NULL AND {column} IS NULL)" for column, cell in cells.items())
-    further = _extra_columns(rows, layout) if seen["_has_further"] else {}
-    typed = named(**values, bad_cells=" + ".join(misfits), **further)
-    present = tuple(column for column in cells if seen[column])
-    return Workbooks(rows.selectExpr("file_path", "sheet_row", *typed), unreadable, present)
-
-
-def _unpack(contents: DataFrame, layout: Layout) -> DataFrame:
-    columns, schema = list(layout.types), to_arrow_schema(StructType.fromDDL(_UNPACKED))
-
-    def records(path: str, content: bytes) -> Iterator[dict]:
-        sheet, places, further = xlsx.FirstSheet(content), {}, {}
-        for number, cells, kinds in sheet.rows():
-            if number == 1:
-                titles = {place: text for place, text in cells.items() if kinds[place] == "string"}
-                places, further = layout.places(titles), layout.extra_places(titles)
-                continue
-            yield {
-                "file_path": path,
-                "sheet_row": number,
-                "cells": [cells.get(places.get(column)) for column in columns],
-                "further": {
-                    f"{kinds[at]} {t}": cells[at] for t, at in further.items() if at in cells
-                },
-                "from_1904": sheet.counts_from_1904,
-            }
-        yield {"file_path": path, "cells": [name if name in places else None for name in columns]}
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                remaining, has_begun = records(path, content.as_py()), False
-                try:
-                    while rows := list(islice(remaining, _ROWS_PER_BATCH)):
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        has_begun = True
-                except xlsx.UNREADABLE as error:
-                    reason = f"{type(error).__name__}: {error}"
-                    failure = {"file_path": path, "reason": reason, "failed_midway": has_begun}
-                    yield pa.RecordBatch.from_pylist([failure], schema)
-
-    return contents.select("file_path", "content").mapInArrow(unpack, _UNPACKED)
-
-
-def _extra_columns(rows: DataFrame, layout: Layout) -> dict[str, str]:
-    keys = rows.selectExpr("explode(map_keys(further))").distinct()
-    columns = {}
-    for (key,) in sorted(collect_bounded(keys, _MAX_EXTRA_COLUMNS, "The list of extra headers")):
-        kind, _, header = key.partition(" ")
-        columns[extras.column_for(header, kind)] = _typed(f"further[{literal(key)}]", kind, layout)
-    return columns
-
-
-def _typed(cell: str, kind: str, layout: Layout) -> str:
-    """A cell's text as a value of the given type, or null if it is not one."""
-    if kind != "timestamp_ntz":
-        return parsed(cell, kind)
-    # Serial dates count days from one of two epochs, and end with the year 9999.
-    days = f"(try_cast({cell} AS decimal(24,16)) + if(from_1904, 1462, 0))"
-    return rf"""CASE
-        WHEN {cell} RLIKE r'\A\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\z'
-            THEN try_cast({cell} AS timestamp_ntz)
-        WHEN {days} >= 0 AND {days} < 2958465.99999
-            THEN TIMESTAMP_NTZ '1899-12-30' + bigint(round({days} * 86400)) * INTERVAL 1 SECOND
-        ELSE {parsed(cell, kind, layout.style.time_format)}
-        END"""

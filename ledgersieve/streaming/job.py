@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -19,8 +20,10 @@ from ledgersieve.operators.staging import short_lived_stages
 from ledgersieve.rules import ALL_RULES, Rule
 from ledgersieve.sources import files
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
-from ledgersieve.sources.inputs import parquet_pattern
 from ledgersieve.sources.outputs import OutputFolder
+from ledgersieve.sources.trees import IS_HIDDEN, ExportFiles
+
+log = logging.getLogger(__name__)
 
 # A backlog is worked off in micro-batches of about this size.
 _BYTES_PER_BATCH = 64 * 2**30
@@ -42,6 +45,9 @@ class StreamJob(ABC):
 
     Started again on the same folder, it resumes where it stopped. A file that lacks a required
     column stops it. Master data are read again once they are older than ``refresh_after``.
+
+    Spark's file source passes over hidden names and other formats. Such exports are listed in
+    ``quarantine/unread_<input>``, at the start and with each refresh.
     """
 
     def __init__(
@@ -57,6 +63,7 @@ class StreamJob(ABC):
         self.rules = rules
         self._refresh_after = refresh_after
         self._refreshed_at = time.monotonic()
+        self._inboxes: dict[str, str] = {}
 
     @abstractmethod
     def writers(self, arrivals: Arrivals) -> dict[str, DataStreamWriter]:
@@ -97,8 +104,20 @@ class StreamJob(ABC):
         """The master data for the next micro-batch."""
         if time.monotonic() - self._refreshed_at >= self._refresh_after.total_seconds():
             self.master, self._refreshed_at = self.master.renewed(), time.monotonic()
+            for source in self._inboxes:
+                self._list_unread(source)
         return self.master
 
+    def _list_unread(self, source: str) -> None:
+        name, is_unread = f"quarantine/unread_{source}", f"format != 'parquet' OR {IS_HIDDEN}"
+        with short_lived_stages(self.spark):
+            found = ExportFiles.below(self.spark, self._inboxes[source]).table
+            unread = found.where(f"format IS NOT NULL AND ({is_unread})").select("file_path", "format")
+            if count := unread.count():
+                log.warning("The stream cannot read %d exports of %s; see %s", count, source, name)
+            if count or files.exists(self.spark, self.output / name):
+                self.output.write(name, unread)
+
     def _arrivals(self, files_per_batch: int | None, source: str) -> DataFrame:
         layout, inbox = self.master.inputs.layout(source), self.master.inputs.path(source)
         path = files.verbatim(inbox)
@@ -106,6 +125,9 @@ class StreamJob(ABC):
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             folder, slash, name = path.rpartition("/")
             path = folder + slash + "{" + name + "}"
+        else:
+            self._inboxes[source] = inbox
+            self._list_unread(source)
         schema, refusals = StructType.fromDDL(layout.schema), []
         for column, kind in layout.types.items():
             if column not in layout.optional:
@@ -117,7 +139,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-        rows = reader.parquet(path, pathGlobFilter=parquet_pattern(inbox), recursiveFileLookup=True)
+        names = "*" if inbox.rstrip("/").endswith(".parquet") else "*.parquet"
+        rows = reader.parquet(path, pathGlobFilter=names, recursiveFileLookup=True)
         plain = (rows[column].alias(column, metadata={"input": source}) for column in layout.types)
         return rows.where(first_case(refusals, "true")).select(*plain)
 

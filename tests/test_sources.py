@@ -17,7 +17,7 @@ from ledgersieve.sources.layouts import LEDGER, ExportStyle, InputError
 from ledgersieve.sources.outputs import OutputFolder
 from ledgersieve.sources.workbooks import read_workbooks, workbook_files
 from tests.expected import assert_same
-from tests.rows import NOON, arrow_table, configured, entry
+from tests.rows import NOON, arrow_table, entry
 from tests.spreadsheets import Raw, put, workbook
 
 ODD_TEXTS = [None, "", " ", '"', '""', '"a" b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
@@ -146,7 +146,7 @@ def test_every_file_is_read_or_listed_whatever_its_name_and_size(spark, tmp_path
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path, line_breaks):
+def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path, monkeypatch, line_breaks):
     lines = [
         "Account ID,Created,Balance",
         'A,10/11/2025 12:00,"-2,000,000.00"',
@@ -158,18 +158,19 @@ def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path, line_breaks):
     put(tmp_path / "loans.csv", "txn_id,category\n2.0,Nano\n")
     paths = {"signups": tmp_path / "signups", "loans": tmp_path / "loans.csv"}
     inputs = Inputs(spark, paths, style=ExportStyle("dd/MM/yyyy HH:mm", line_breaks))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 40}):
-        assert (len(inputs["signups"].inputFiles()) == 1) == line_breaks
+    monkeypatch.setattr("ledgersieve.sources.exports._BYTES_PER_TASK", 40)
+    parts = spark.read.parquet(*inputs["signups"].inputFiles()).select("_start").distinct()
+    assert parts.count() == (1 if line_breaks else 3)
     assert inputs["loans"].collect() == [(2, "Nano")]
     assert sorted(inputs["signups"].select("account_id", "created_at", "balance").collect()) == [
         ("A", NOON, -2_000_000),
         ("B", NOON, None),
         ("C", None, None),
-        ("D", None, 1),
     ]
-    assert sorted(inputs.problems().select("problem", "record").collect()) == [
-        ("unusable created_at, unusable balance", lines[3]),
-        ("wrong number of cells", lines[4]),
+    assert sorted(row[2:] for row in inputs.problems().where("file_row > 0").collect()) == [
+        (4, "balance", "bad_cell", "1,50"),
+        (4, "created_at", "bad_cell", "yesterday"),
+        (5, None, "malformed_record", f"4 of 3 fields: {lines[4]}"),
     ]
 
 
@@ -232,4 +233,5 @@ def test_a_rerun_replaces_only_its_own_date_even_with_nothing(spark, tmp_path, f
 
     with pytest.raises(Exception, match="disk full"):
         store.write(tuesday, {"report": spark.sql("SELECT bigint(raise_error('disk full')) AS id")})
-    assert store.is_finished(monday) and not store.is_finished(tuesday)
+    assert store.finished_dates() == [monday, tuesday]
+    assert store.read("report", [monday, tuesday]).collect() == [(monday, 0)]
