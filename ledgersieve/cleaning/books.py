@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import datetime, time, timedelta
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersieve.cleaning.account_days import ACCOUNT_DAY, AccountDays
 from ledgersieve.cleaning.entries import describe, kept_rows, reversal_entries, with_parties
 from ledgersieve.cleaning.history import RECORDED, History
 from ledgersieve.cleaning.master_data import ACCOUNT_FIELDS, MasterData
-from ledgersieve.cleaning.reversals import STATUS, Reversals
+from ledgersieve.cleaning.reversals import IS_REVERSED, STATUS, Reversals
 from ledgersieve.functions.literals import literal, named, one_of
+from ledgersieve.functions.money import total
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
+from ledgersieve.functions.times import TICK
 from ledgersieve.operators.concurrency import once, together
-from ledgersieve.operators.relational import extend, idles_cores, lookup, spread, summarize
+from ledgersieve.operators.enrichment import BUCKET, DayBuckets, Lookup, enriched
+from ledgersieve.operators.relational import extend, idles_cores, lookup, spread, summarize, union
+from ledgersieve.operators.staging import stage
 from ledgersieve.settings import Bank, Period
 from ledgersieve.sources import extras
 from ledgersieve.sources.inputs import Inputs
 
 ENTRY_COLUMNS = ("entry_id", "account_id", "ts", "amount")
-ACCOUNT_DAY = ("account_id", "txn_date")
 REPORTED_COLUMNS = (
     "entry_id",
     "txn_id",
@@ -52,6 +56,7 @@ ENTRY_KINDS = {
     "is_repay": "lower(category) <=> 'loan repayment'",
 }
 _OWN_ACCOUNT_TESTS = {"to_own_account": "receiver_account", "from_own_account": "sender_account"}
+_CATEGORY = "coalesce(loan_category, keyword_category)"
 
 _NEEDS_STATUS = {"status", "is_out", "is_in"}
 _NEEDS_CATEGORY = {"category", *ENTRY_KINDS}
@@ -72,6 +77,7 @@ class Books:
         is_bunched: Whether the rows lie in so few splits that it pays to deal them out first.
         history: A digest of the whole ledger that these books may share with others.
         as_of: The time at which these books stand, if not the present.
+        payments: A period and its outflows, which several screenings share for their baselines.
     """
 
     ledger: DataFrame
@@ -80,6 +86,7 @@ class Books:
     is_bunched: bool = False
     history: History | None = None
     as_of: datetime | None = None
+    payments: tuple[Period, DataFrame] | None = None
 
     @classmethod
     def of(cls, inputs: Inputs, bank: Bank = Bank()) -> Books:
@@ -104,21 +111,31 @@ class Books:
         """The user's own columns of the ledger, which the reports show last."""
         return (*self.master.inputs.layout("ledger").carried, *extras.among(self.ledger.columns))
 
-    def with_history(self) -> Books:
-        """A copy of these books that finds reversals and active days in one pass."""
-        return replace(self, history=self.history or History(self.ledger, self.bank))
+    def with_history(self, since: datetime = datetime.min) -> Books:
+        """A copy of these books that finds reversals, and active days from a time on, in one pass."""
+        return replace(self, history=self.history or History(self.ledger, self.bank, since=since))
 
-    def sharing_history(self, times: Iterable[datetime] = ()) -> Books:
-        """Make that pass now, for several screenings of the present or of the given times."""
-        history = History(self.ledger, self.bank, times)
+    def sharing_history(
+        self,
+        times: Iterable[datetime] = (),
+        since: datetime = datetime.min,
+        baselines: Period | None = None,
+    ) -> Books:
+        """Make that pass now, for several screenings of the present or of the given times.
+
+        The payments of a period that holds all their ``baselines`` are cleaned once too.
+        """
+        history = History(self.ledger, self.bank, times, since)
         together(self.spark, [lambda: history.digest, lambda: self.master.accounts])
-        return replace(self, history=history, as_of=None)
+        books = replace(self, history=history, as_of=None)
+        return replace(books, payments=baselines and (baselines, books._payments(baselines)))
 
     def of_bank(self, bank: Bank) -> Books:
         """The same ledger under other settings. A history stays valid if its tokens do."""
         history = self.history if bank.fixed_tokens == self.bank.fixed_tokens else None
         master = MasterData(self.master.inputs, bank)
-        return replace(self, master=master, history=history, as_of=history and self.as_of)
+        as_of = history and self.as_of
+        return replace(self, master=master, history=history, as_of=as_of, payments=None)
 
     def as_recorded_by(self, time: datetime) -> Books:
         """The books as they stood then. A shared history must have been made for that time."""
@@ -145,11 +162,23 @@ class Books:
             return Reversals.staged(self.history.reversals(self.as_of))
         return Reversals.staged(reversal_entries(self.ledger, self.bank))
 
-    def active_days(self) -> DataFrame:
-        """For each ``account_id`` and day with a kept entry, at least the earliest ``ts``."""
-        if self.history:
-            return self.history.active_days(self.as_of)
-        return self.kept().select("account_id", "ts")
+    def last_active(self, before: datetime) -> DataFrame:
+        """Per ``account_id``, the ``txn_date`` of its latest kept entry before a time."""
+        is_digested = self.history and self.history.since <= before
+        times = self.history.active_days(self.as_of) if is_digested else self.kept()
+        earlier = times.where(f"ts < {literal(before)}")
+        return summarize(earlier, ["account_id"], txn_date="date(max(ts))")
+
+    def daily_outflows(self, period: Period) -> DataFrame:
+        """Per account and day, the ``day_count`` and ``day_value`` of its payments in a period."""
+        if not (self.payments and self.payments[0].covers(period)):
+            entries = self.entries([*ACCOUNT_DAY, "amount", "is_out"], period)
+            return outflows_by_day(entries.where("is_out"))
+        rows = self.payments[1].where(period.condition)
+        if self.as_of:
+            rows = rows.where(f"{RECORDED} <= {literal(self.as_of)}")
+        upheld = self.reversals.mark(rows.where("in_doubt")).where(f"NOT {IS_REVERSED}")
+        return outflows_by_day(union([rows.where("NOT in_doubt"), upheld]))
 
     @property
     def rows(self) -> DataFrame:
@@ -161,42 +190,55 @@ class Books:
         books = self if period is None else self.narrowed(period.condition)
         return describe(kept_rows(books.rows), self.bank)
 
+    def marked(self, described: DataFrame) -> DataFrame:
+        """Some of this ledger's rows with the routes by which each is reversed."""
+        return self.reversals.mark(described, self._keys)
+
     def categorized(self, kept: DataFrame) -> DataFrame:
         """Add the ``category``: the loan system's if it has one, else the one by keyword."""
-        tagged = lookup(kept, self.master.loan_categories, ["txn_id"])
-        return extend(tagged, category="coalesce(loan_category, keyword_category)")
+        tagged = enriched(kept, self._keys, "entry_id", self._lookups(["category"]))
+        return extend(tagged, category=_CATEGORY)
 
-    def entries(self, columns: Sequence[str], period: Period | None = None) -> DataFrame:
+    def entries(
+        self, columns: Sequence[str], period: Period | None = None, by_day: bool = False
+    ) -> DataFrame:
         """One row per kept entry, with ``entry_id`` and only the columns asked for.
 
         On offer are ``CLEAN_COLUMNS``, ``ACCOUNT_FIELDS``, ``ENTRY_KINDS``, ``txn_limit``,
         ``to_own_account`` and ``from_own_account``. A lookup that none of them needs is left out.
         Copies are dropped last, when rows are narrowest and a caller's filter has been applied.
+
+        However large the lookups, narrations are shuffled once. With ``by_day``, that shuffle also
+        deals the entries out for a table with a folder per ``txn_date``.
         """
-        wanted = list(dict.fromkeys(["entry_id", *columns]))
+        wanted = list(dict.fromkeys(["entry_id", *columns, *["txn_date", BUCKET] * by_day]))
         has_status = self.reconcile and _any_of(wanted, _NEEDS_STATUS)
 
-        def parsed() -> DataFrame:
-            is_early = _any_of(wanted, _NEEDS_PARTIES) and "notes" not in wanted
-            return with_parties(self.kept(period)) if is_early else self.kept(period)
+        def located() -> tuple[Books, DayBuckets | None]:
+            books = self if period is None else self.narrowed(period.condition)
+            return books, DayBuckets(books._keys, "txn_date", "entry_id") if by_day else None
 
-        rows, *_ = together(self.spark, [parsed, *self._preparations(wanted, has_status)])
+        steps = [located, *self._preparations(wanted, has_status)]
+        (books, buckets), *_ = together(self.spark, steps)
+        is_early = _any_of(wanted, _NEEDS_PARTIES) and "notes" not in wanted
+        rows, lookups = with_parties(books.kept()) if is_early else books.kept(), self._lookups(wanted)
         if has_status:
-            rows = extend(self.reversals.mark(rows), status=STATUS)
-        elif not self.reconcile:
+            rows = extend(self.reversals.mark(rows, books._keys, lookups, buckets), status=STATUS)
+        else:
+            rows = enriched(rows, books._keys, "entry_id", lookups, buckets)
             rows = extend(rows, status="'successful'")
         if _any_of(wanted, _NEEDS_CATEGORY):
-            rows = self.categorized(rows)
-        rows = self._with_account_fields(rows, wanted)
+            rows = extend(rows, category=_CATEGORY)
 
         outputs = {column: self._expression(column) for column in wanted}
         if "notes" not in wanted:
-            return self.without_copies(rows.selectExpr(*named(**outputs)))
+            return self.without_copies(rows.selectExpr(*named(**outputs))).drop(BUCKET)
         # Parties repeat the notes, so they are cut out only after the notes have been shuffled.
         early = {column: outputs[column] for column in wanted if column not in _NEEDS_PARTIES}
         distinct = self.without_copies(rows.selectExpr(*named(**{**early, "notes": PLAIN_NOTES})))
         late = {column: column if column in early else outputs[column] for column in wanted}
-        return extend(distinct, **parties(split_fields("notes"))).selectExpr(*named(**late))
+        parsed = extend(distinct, **parties(split_fields("notes")))
+        return parsed.selectExpr(*named(**late)).drop(BUCKET)
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """Each entry once. Where its copies differ in a carried column, the highest value stays."""
@@ -220,6 +262,27 @@ class Books:
     def _is_small(self) -> bool:
         return idles_cores(self.spark, self.ledger.rdd.getNumPartitions())
 
+    @property
+    def _keys(self) -> DataFrame:
+        """What all rows, kept or not, are looked up by. No narration has to be read for that."""
+        keys = "entry_id", "txn_id", "account_id", "ts"
+        return self.ledger.selectExpr(*keys, *named(amount="abs(signed_amount)", txn_date="date(ts)"))
+
+    def _payments(self, period: Period) -> DataFrame:
+        """A period's outflows, whenever recorded and whatever their status.
+
+        Those that no reversal ever names are successful at all times. The few others are
+        ``in_doubt``, and keep their notes so that each screening can judge them for its own time.
+        """
+        books = self.narrowed(period.condition)
+        ever = Reversals.staged(self.history.reversals(), cancel_duplicates=False)
+        marked = ever.mark(books.kept(), books._keys, self._lookups(["category"]))
+        doubts = named(in_doubt=IS_REVERSED, notes=f"if({IS_REVERSED}, notes, NULL)")
+        outflows = marked.where(f"{_CATEGORY} = 'Outflow'").selectExpr(
+            *ENTRY_COLUMNS, "txn_id", "txn_date", "recorded_at", *doubts
+        )
+        return stage(outflows.distinct().sortWithinPartitions("in_doubt"))
+
     def _preparations(self, wanted: Sequence[str], has_status: bool) -> list[Callable]:
         """Actions that compute the lookups which the columns need."""
         steps = [
@@ -231,11 +294,15 @@ class Books:
         ]
         return [step for is_needed, step in steps if is_needed]
 
-    def _with_account_fields(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
-        fields = [field for field in ACCOUNT_FIELDS if field in wanted]
-        if not fields:
-            return rows
-        return lookup(rows, self.master.accounts.select("account_id", *fields), ["account_id"])
+    def _lookups(self, wanted: Sequence[str]) -> list[Lookup]:
+        """The master data that some columns need."""
+        lookups = []
+        if _any_of(wanted, _NEEDS_CATEGORY):
+            lookups.append(Lookup(self.master.loan_categories, ["txn_id"]))
+        if fields := [field for field in ACCOUNT_FIELDS if field in wanted]:
+            accounts = self.master.accounts.select("account_id", *fields)
+            lookups.append(Lookup(accounts, ["account_id"], is_sparse=False))
+        return lookups
 
     def _expression(self, column: str) -> str:
         """A column on offer in terms of the cleaned ones."""
@@ -256,18 +323,32 @@ class CleanedBooks(Books):
     narrations for reversals first.
 
     Attributes:
-        days: The stored result of ``active_days``. Without it, all entries are read for that.
+        days: The stored daily totals, which stand in for all entries of whole earlier days.
         current: Turns the stored rows of some days into entries with ``CLEAN_COLUMNS``.
     """
 
-    days: DataFrame | None = None
+    days: AccountDays = field(kw_only=True)
     current: Callable[[DataFrame], DataFrame] | None = None
 
-    def with_history(self) -> Books:
+    def with_history(self, since: datetime = datetime.min) -> Books:
         return self
 
-    def active_days(self) -> DataFrame:
-        return super().active_days() if self.days is None else self.days
+    def last_active(self, before: datetime) -> DataFrame:
+        return self.days.last_active(before)
+
+    def daily_outflows(self, period: Period) -> DataFrame:
+        """Whole days come from the totals. Only the entries of partly covered days are read."""
+        first = (period.start - TICK).date() + timedelta(days=1)
+        last = (period.end + TICK).date() - timedelta(days=1)
+        from_entries = super().daily_outflows
+        if first > last:
+            return from_entries(period)
+        edges = [
+            Period(period.start, datetime.combine(first, time.min) - TICK),
+            Period(datetime.combine(last, time.max) + TICK, period.end),
+        ]
+        partial_days = (from_entries(edge) for edge in edges if edge.start <= edge.end)
+        return union([self.days.outflows(first, last), *partial_days])
 
     def kept(self, period: Period | None = None) -> DataFrame:
         rows = self.ledger
@@ -276,9 +357,21 @@ class CleanedBooks(Books):
             rows = rows.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
         return (self.current(rows) if self.current else rows).select(*CLEAN_COLUMNS, *self.carried)
 
-    def entries(self, columns: Sequence[str], period: Period | None = None) -> DataFrame:
-        outputs = {column: self._expression(column) for column in ["entry_id", *columns]}
-        return self._with_account_fields(self.kept(period), columns).selectExpr(*named(**outputs))
+    def entries(
+        self, columns: Sequence[str], period: Period | None = None, by_day: bool = False
+    ) -> DataFrame:
+        rows = self.kept(period)
+        for accounts in self._lookups([column for column in columns if column in ACCOUNT_FIELDS]):
+            rows = accounts.added_to(rows)
+        if by_day:
+            rows = DayBuckets(rows, "txn_date", "entry_id").dealt(rows)
+        wanted = ["entry_id", *columns, *["txn_date"] * by_day]
+        return rows.selectExpr(*named(**{column: self._expression(column) for column in wanted}))
+
+
+def outflows_by_day(payments: DataFrame) -> DataFrame:
+    owned = payments.where("account_id IS NOT NULL")
+    return summarize(owned, ACCOUNT_DAY, day_count="count(1)", day_value=total())
 
 
 def _locate(rows: DataFrame) -> tuple[str, bool]:

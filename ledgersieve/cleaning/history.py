@@ -22,10 +22,19 @@ RECORDED = "coalesce(recorded_at, ts)"
 
 
 class History:
-    """The digest of a ledger as it is now, and as it stood at each of some earlier times."""
+    """The digest of a ledger as it is now, and as it stood at each of some earlier times.
 
-    def __init__(self, ledger: DataFrame, bank: Bank, times: Iterable[datetime] = ()):
-        self._ledger, self._bank, self._times = ledger, bank, sorted(times)
+    Of all that was booked before ``since``, it keeps only each account's last day.
+    """
+
+    def __init__(
+        self,
+        ledger: DataFrame,
+        bank: Bank,
+        times: Iterable[datetime] = (),
+        since: datetime = datetime.min,
+    ):
+        self._ledger, self._bank, self._times, self.since = ledger, bank, sorted(times), since
 
     def reversals(self, as_of: datetime | None = None) -> DataFrame:
         """The rows that ``reversal_entries`` gives."""
@@ -46,10 +55,14 @@ class History:
             *named(
                 **{name: f"if(kind = 'kept', NULL, {value})" for name, value in details.items()}
             ),
-            *named(known_from=first_case(cuts, str(len(self._times))), txn_date="date(ts)"),
+            *named(
+                known_from=first_case(cuts, str(len(self._times))),
+                txn_date=f"if(ts < {literal(self.since)}, NULL, date(ts))",
+            ),
             "ts",
         )
-        digest = summarize(rows, rows.columns[:-1], ts="min(ts)").drop("txn_date")
+        telling = "if(txn_date IS NULL, max(ts), min(ts))"
+        digest = summarize(rows, rows.columns[:-1], ts=telling).drop("txn_date")
         # In this order, a reader of the few reversals skips the pages of the many days.
         return stage(digest.sortWithinPartitions("entry_id"))
 

@@ -44,7 +44,7 @@ def reversal_matches(
 ) -> DataFrame:
     """The reversed entries, and by which of the three routes each was found."""
     books = config.books(spark, folder)
-    marked = books.reversals.mark(books.kept()).where(IS_REVERSED)
+    marked = books.marked(books.kept()).where(IS_REVERSED)
     return marked.select("entry_id", "account_id", "by_adjustment", "by_token", "by_id").distinct()
 
 

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.cleaning.reversals import IS_REVERSED, MATCH_KEY, Reversals
-from ledgersieve.functions.literals import literal, one_of
+from ledgersieve.functions.literals import named
+from ledgersieve.functions.times import ticks
 from ledgersieve.operators.relational import lookup, union
-from ledgersieve.operators.staging import stage, stage_measured
+from ledgersieve.operators.staging import stage
 from ledgersieve.sources.batches import AppendedTable
+from ledgersieve.sources.file_index import FileIndex
+
+# What reversals find their originals by: the transaction, the booking time and the narration.
+ORIGINALS_INDEX = FileIndex({"txn_id": "txn_id", "tick": f"coalesce({ticks('ts')}, 0)"}, "notes")
 
 
 class ReversalLog:
@@ -19,37 +24,31 @@ class ReversalLog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendedTable(spark, path, order="entry_id")
 
+    def deliveries(self) -> list[int]:
+        return self._table.batches()
+
     def add(self, delivery: int, books: Books) -> Reversals:
         """Store a delivery's new reversals and return them together with all earlier ones."""
         delivered = reversal_entries(books.ledger, books.bank)
         self._table.write(delivery, books.not_yet_in(self._table.read(before=delivery), delivered))
         return Reversals(self._table.read(before=delivery + 1))
 
-    def affected_by(self, delivery: int, stored: DataFrame) -> DataFrame:
-        """The kept rows of earlier deliveries whose marks this delivery may change.
+    def affected_by(self, delivery: int, originals: AppendedTable) -> DataFrame | None:
+        """The kept rows of earlier deliveries whose marks this one may change, with their ``batch``.
 
         Those are the rows that its reversals name, and those named by a system reversal that one
-        of its adjustments now cancels. Only the adjustments' days and the range of the named ids
-        are read, unless a token calls for all narrations. The rows must have a ``txn_date``.
+        of its adjustments now cancels. The table must have the ``ORIGINALS_INDEX``, and only the
+        files that may hold such a row are read. Returns None if nothing is stored yet.
         """
+        if not any(batch < delivery for batch in originals.batches()):
+            return None
         logged = self._table.read(before=delivery + 1, with_batch=True)
         new = logged.where(f"batch = {delivery}")
         adjusted = new.where("kind = 'adjustment'").select(*MATCH_KEY).distinct()
         system = logged.where("kind = 'system'")
         cancelled = lookup(system, adjusted, MATCH_KEY, "semi", nulls_match=True)
-        leads, named = stage_measured(
-            union([new, cancelled]),
-            characters="coalesce(sum(length(token)), 0)",
-            days="collect_set(if(kind = 'adjustment', date(ts), NULL))",
-            undated="count_if(kind = 'adjustment' AND ts IS NULL) > 0",
-            lowest="min(reversed_txn_id)",
-            highest="max(reversed_txn_id)",
-        )
-        if not named["characters"]:
-            stored = stored.where(
-                f"txn_id BETWEEN {literal(named['lowest'])} AND {literal(named['highest'])}"
-                f" OR {one_of('txn_date', named['days'])}"
-                f" OR txn_date IS NULL AND {literal(named['undated'])}"
-            )
-        marked = Reversals(leads, named["characters"], cancel_duplicates=False).mark(stored)
-        return stage(marked.where(IS_REVERSED).selectExpr(*stored.columns))
+        naming = Reversals.staged(union([new, cancelled]), cancel_duplicates=False)
+        tick = f"if(kind = 'adjustment', {ORIGINALS_INDEX.keys['tick']}, NULL)"
+        leads = naming.entries.selectExpr(*named(text="token", txn_id="reversed_txn_id", tick=tick))
+        stored = originals.read(before=delivery, with_batch=True, leads=leads)
+        return stage(naming.mark(stored).where(IS_REVERSED).selectExpr(*stored.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.functions.money import total
 from ledgersieve.operators.concurrency import once
+from ledgersieve.operators.enrichment import DayBuckets, Lookup, enriched
 from ledgersieve.operators.relational import lookup, summarize, union
 from ledgersieve.operators.staging import stage_measured
 from ledgersieve.operators.substrings import TokenSearch
@@ -68,11 +69,21 @@ class Reversals:
     def search(self) -> TokenSearch:
         return TokenSearch(self.quoting, self.token_characters)
 
-    def mark(self, kept: DataFrame) -> DataFrame:
-        """Add ``by_adjustment``, ``by_token`` and ``by_id``: whether that route reverses it."""
+    def mark(
+        self,
+        kept: DataFrame,
+        keys: DataFrame | None = None,
+        lookups: Sequence[Lookup] = (),
+        buckets: DayBuckets | None = None,
+    ) -> DataFrame:
+        """Add ``by_adjustment``, ``by_token`` and ``by_id``: whether that route reverses it.
+
+        The rows are shuffled at most once, also for any further lookups. The other arguments are
+        those of ``enriched``; without ``keys``, those are read from the rows themselves.
+        """
+        routes = [Lookup(self._adjusted, MATCH_KEY, True), Lookup(self._named_ids, ["txn_id"])]
         marked = self.search.mark(kept, "notes", "entry_id", "by_token")
-        marked = lookup(marked, self._adjusted, MATCH_KEY, nulls_match=True)
-        marked = lookup(marked, self._named_ids, ["txn_id"])
+        marked = enriched(marked, keys or kept, "entry_id", [*routes, *lookups], buckets)
         return marked.fillna(False, ["by_adjustment", "by_id"])
 
     def tally(self, kept: DataFrame) -> DataFrame:

@@ -1,11 +1,7 @@
-SELECT entry_id, account_id, ts, amount,
-    TRY_CAST(CASE
-        WHEN contains(notes, 'RVSL_') THEN regexp_extract(notes, 'RVSL_[A-Z]+_([0-9]+)', 1)
-        ELSE regexp_extract(notes, 'RVSLBP_[A-Z]+_([0-9]+)', 1)
-    END AS BIGINT) AS reversed_txn_id,
+SELECT entry_id, account_id, ts, amount, reversed_txn_id,
     CASE WHEN signed_amount < 0 THEN as_credit WHEN signed_amount > 0 THEN as_debit END AS category
-FROM classified_entries s JOIN keyword_categories USING (entry_id)
-WHERE kind = 'system' AND NOT EXISTS (
+FROM named_transactions s JOIN keyword_categories USING (entry_id)
+WHERE NOT EXISTS (
     SELECT 1 FROM classified_entries a
     WHERE a.kind = 'adjustment'
         AND a.account_id IS NOT DISTINCT FROM s.account_id

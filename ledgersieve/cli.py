@@ -18,6 +18,7 @@ from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.configuration import Configuration
 from ledgersieve.plans import export_audit, loading, restatement, runs, validation
+from ledgersieve.plans.archive import LedgerArchive
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
 from ledgersieve.reports import stored, tuning
@@ -114,6 +115,15 @@ class Commands:
         """Merge one delivery of the ledger into the stored, cleaned ledger."""
         MergedLedger(self.output).merge(self.options.delivery, self._books)
 
+    def archive(self) -> None:
+        """Add one delivery of the ledger to the searchable archive."""
+        LedgerArchive(self.output).add(self.options.delivery, self._books)
+
+    def find(self) -> None:
+        """Find archived entries by pieces of their narration or by transaction ids."""
+        archive = LedgerArchive(OutputFolder(self.spark, self.options.archive))
+        self.output.write("found", archive.find(self.options.text, self.options.txn_id))
+
     def validate(self) -> None:
         """Check the inputs, store the failing records and show how many there are."""
         delivered = Books(self._inputs["ledger"].where("entry_id IS NOT NULL"), self._master)
@@ -228,8 +238,12 @@ def build_parser() -> argparse.ArgumentParser:
     compare.add_argument("--proposed", type=Path, required=True, help="TOML file of new settings")
     command(Commands.register, _input_options, _run_options)
     command(Commands.load, _input_options)
-    merge = command(Commands.merge, _input_options)
-    merge.add_argument("--delivery", type=int, required=True, help="a number that rises each time")
+    command(Commands.merge, _input_options, _delivery_option)
+    command(Commands.archive, _input_options, _delivery_option)
+    find = command(Commands.find)
+    find.add_argument("--archive", required=True, help="output of the archive command")
+    find.add_argument("--text", action="append", default=[], help="may be given several times")
+    find.add_argument("--txn-id", action="append", default=[], type=int, help="likewise")
     command(Commands.validate, _input_options)
     command(Commands.audit, _input_options)
     command(Commands.workbooks, _input_options).add_argument("folder", help="searched recursively")
@@ -270,6 +284,10 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--merged", help="output of the merge command, in place of the raw ledger")
 
 
+def _delivery_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--delivery", type=int, required=True, help="a number that rises each time")
+
+
 def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=FORMATS, default="parquet", help="of the reports")
 

@@ -6,15 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import ACCOUNT_DAY, CLEAN_COLUMNS, Books, CleanedBooks
+from ledgersieve.cleaning.account_days import AccountDays
+from ledgersieve.cleaning.books import CLEAN_COLUMNS, ENTRY_KINDS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
-from ledgersieve.cleaning.reversal_log import ReversalLog
+from ledgersieve.cleaning.reversal_log import ORIGINALS_INDEX, ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
 from ledgersieve.functions.literals import named, one_of
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import together
-from ledgersieve.operators.relational import extend, summarize, union
-from ledgersieve.operators.staging import short_lived_stages, stage_measured
+from ledgersieve.operators.relational import extend, union
+from ledgersieve.operators.staging import short_lived_stages, stage, stage_measured
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.outputs import OutputFolder
 
@@ -25,19 +26,21 @@ class MergedLedger:
     """After each merge the table equals the cleaned form of all rows delivered so far.
 
     A merge writes only the delivery's new entries and the stored ones whose status it changes.
-    They lie in a folder per booking day. A small table of the days on which each account was active
-    saves screenings from reading the older ones.
+    They lie in a folder per booking day, with a file index by which later reversals find them.
+    The accounts' daily totals save screenings from reading the older ones. A delivery counts once
+    both tables hold it.
     """
 
     def __init__(self, folder: OutputFolder):
+        spark, self._folder = folder.spark, folder
         self._entries = KeyedTable(
-            folder.spark, folder / "transactions", ["entry_id"], "entry_id", partition="txn_date"
+            spark, folder / "transactions", ["entry_id"], "entry_id", "txn_date", ORIGINALS_INDEX
         )
-        self._days = AppendedTable(folder.spark, folder / "active_days")
-        self._reversals = ReversalLog(folder.spark, folder / "reversals")
+        self._days = AccountDays(spark, folder / "account_days")
+        self._reversals = ReversalLog(spark, folder / "reversals")
 
     def merged_deliveries(self) -> list[int]:
-        return self._entries.batches()
+        return sorted(set(self._entries.batches()) & set(self._days.deliveries()))
 
     def merge(self, delivery: int, books: Books) -> None:
         """Merge the rows of a delivery, unless that is done. Numbers must rise."""
@@ -47,6 +50,8 @@ class MergedLedger:
             return
         if merged and delivery < merged[-1]:
             raise ValueError(f"Delivery {delivery} cannot follow delivery {merged[-1]}")
+        if stopped := set(self._reversals.deliveries()) - {*merged, delivery}:
+            raise ValueError(f"Delivery {min(stopped)} was stopped midway; merge it again first")
         with short_lived_stages(books.spark):
             self._merge(delivery, books)
 
@@ -54,10 +59,13 @@ class MergedLedger:
         """The cleaned entries, with the ``delivery`` that brought each and its ``first_status``."""
         return self._current(self._versions())
 
+    def account_days(self) -> AccountDays:
+        """The daily totals of the merged entries."""
+        return AccountDays(self._folder.spark, self._folder / "account_days", self._next_delivery())
+
     def books(self, master: MasterData) -> CleanedBooks:
         """The table, ready to be screened."""
-        days = self._days.read(before=max(self.merged_deliveries(), default=0) + 1)
-        return CleanedBooks(self._versions(), master, days=days, current=self._current)
+        return CleanedBooks(self._versions(), master, days=self.account_days(), current=self._current)
 
     def _merge(self, delivery: int, books: Books) -> None:
         stored = self._entries.versions(before=delivery)
@@ -68,28 +76,34 @@ class MergedLedger:
                 lambda: _new_entries(delivery, books, stored),
             ],
         )
-        revisited, *_ = together(
+        revisited, _ = together(
+            books.spark, [lambda: self._revisited(delivery), lambda: reversals.search]
+        )
+        judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
+        changes = stage(
+            judged.where("NOT status <=> new_status").selectExpr(
+                *_fixed_columns(books),
+                "delivery",
+                *named(status="new_status", first_status="coalesce(first_status, new_status)"),
+            )
+        )
+        is_new = f"delivery = {delivery}"
+        was_out = f"NOT {is_new} AND status = 'reversed' AND category = 'Outflow'"
+        together(
             books.spark,
             [
-                lambda: self._revisited(delivery, stored),
-                lambda: reversals.search,
-                lambda: self._days.write(delivery, _active_days(new)),
+                lambda: self._entries.upsert(delivery, changes, is_new),
+                lambda: self._days.add(delivery, changes, is_new, was_out, ENTRY_KINDS["is_out"]),
             ],
         )
-        judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
-        changes = judged.where("NOT status <=> new_status").selectExpr(
-            *_fixed_columns(books),
-            "delivery",
-            *named(status="new_status", first_status="coalesce(first_status, new_status)"),
-        )
-        # The upsert marks the delivery as merged, so it has to come last.
-        self._entries.upsert(delivery, changes, is_new=f"delivery = {delivery}")
 
-    def _versions(self) -> DataFrame:
-        versions = self._entries.versions()
-        if versions is None:
+    def _next_delivery(self) -> int:
+        if not (merged := self.merged_deliveries()):
             raise FileNotFoundError("No delivery has been merged yet")
-        return versions
+        return merged[-1] + 1
+
+    def _versions(self) -> DataFrame:
+        return self._entries.versions(before=self._next_delivery())
 
     def _current(self, versions: DataFrame) -> DataFrame:
         stored = self._entries.current(versions)
@@ -97,11 +111,10 @@ class MergedLedger:
         columns.update(parties(split_fields(PLAIN_NOTES)), notes=PLAIN_NOTES)
         return stored.selectExpr(*named(**columns))
 
-    def _revisited(self, delivery: int, stored: DataFrame | None) -> list[DataFrame]:
+    def _revisited(self, delivery: int) -> list[DataFrame]:
         """The stored entries whose status the delivery may change, if any are stored."""
-        if stored is None:
-            return []
-        return [self._entries.current(self._reversals.affected_by(delivery, stored))]
+        versions = self._reversals.affected_by(delivery, self._entries.changes)
+        return [] if versions is None else [self._entries.current(versions)]
 
 
 def _fixed_columns(books: Books) -> list[str]:
@@ -119,7 +132,3 @@ def _new_entries(delivery: int, books: Books, stored: DataFrame | None) -> DataF
         entries = entries.join(same_days.select("entry_id"), "entry_id", "anti")
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)
-
-
-def _active_days(entries: DataFrame) -> DataFrame:
-    return summarize(entries, ACCOUNT_DAY, ts="min(ts)").drop("txn_date").dropna()

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgersieve.cleaning.books import TRANSACTION_COLUMNS, Books, CleanedBooks
+from ledgersieve.cleaning.account_days import AccountDays
+from ledgersieve.cleaning.books import ENTRY_KINDS, TRANSACTION_COLUMNS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import lookup, summarize, union
@@ -25,10 +26,11 @@ _LOADED = "load"
 def load(books: Books, output: OutputFolder) -> DataFrame:
     """Store ``transactions``, ``accounts`` and the rows in ``quarantine``; return the first.
 
-    The transactions lie in a folder per booking day. A small table of each account's
-    ``active_days`` saves screenings from reading the older ones.
+    The transactions lie in a folder per booking day. The totals in ``account_days`` save
+    screenings from reading the older ones. All tables replace their earlier versions together, and
+    only once every one is complete.
     """
-    books, master = books.with_history(), books.master
+    master = books.master
     tables = {
         "accounts": master.accounts,
         "quarantine/ledger": master.inputs["ledger"].where("entry_id IS NULL"),
@@ -40,22 +42,24 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
         tables["quarantine/exports"] = problems
 
     def store_transactions() -> StructType:
-        entries = books.entries([*TRANSACTION_COLUMNS, *books.carried])
-        return draft.write("transactions", entries.hint("rebalance", "txn_date"), "txn_date")
-
-    def store_others() -> None:
-        draft.write_all(tables)
-        draft.write("active_days", books.active_days().dropna())
+        entries = books.entries([*TRANSACTION_COLUMNS, *books.carried], by_day=True)
+        in_order = entries.sortWithinPartitions("txn_date", "entry_id")
+        schema = draft.write("transactions", in_order, dealt_by="txn_date")
+        stored = read_parquet(books.spark, draft.place("transactions"), schema)
+        days = AccountDays(books.spark, draft.place("account_days"))
+        days.add(0, stored, is_new="true", was_out="false", is_out=ENTRY_KINDS["is_out"])
+        return schema
 
     with output.replacing(_LOADED) as draft:
-        schema, _ = together(books.spark, [store_transactions, store_others])
+        schema, _ = together(books.spark, [store_transactions, lambda: draft.write_all(tables)])
     return read_parquet(books.spark, output / "transactions", schema)
 
 
 def loaded_books(store: OutputFolder, master: MasterData) -> CleanedBooks:
     """What ``load`` has stored, ready to be screened."""
     transactions = extras.restored(store.read("transactions", _LOADED))
-    return CleanedBooks(transactions, master, days=store.read("active_days", _LOADED))
+    days = AccountDays(store.spark, store.locate("account_days", _LOADED))
+    return CleanedBooks(transactions, master, days=days)
 
 
 def ingest_workbooks(

@@ -6,7 +6,7 @@ keep the exports' extra columns; what is returned has the standard columns only.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.configuration import DEFAULTS, Configuration
 from ledgersieve.functions.literals import literal
-from ledgersieve.operators.relational import lookup
+from ledgersieve.operators.relational import lookup, small_table
 from ledgersieve.plans import export_audit, loading, restatement, runs, validation
+from ledgersieve.plans.archive import LedgerArchive
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
 from ledgersieve.reports import stored
@@ -33,6 +34,7 @@ from ledgersieve.sources.workbooks import workbook_files
 DEFAULT_REPORT_DATE = date(2026, 1, 5)
 DEFAULT_RUN_TIMES = tuple(DEFAULT_RUN_TIME - timedelta(days=days) for days in (2, 1, 0))
 DEFAULT_DELIVERY_CUTS = (datetime(2025, 11, 1), datetime(2025, 12, 1), datetime(2026, 1, 1))
+DEFAULT_SEARCH_TEXTS = ("waived", "café", "货款")
 STRICT_EXPORTS = Configuration(exports=ExportStyle(strict=True))
 
 # The extra columns of entries and of accounts that the screening of an export tree returns.
@@ -280,6 +282,42 @@ def merged_ledger_screening(
     return extras.left_out(runs.screen_daily(cleaned, run_time, store, config.rules).risk_report)
 
 
+def account_day_totals_merge(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    cuts: Sequence[datetime] = DEFAULT_DELIVERY_CUTS,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """Merge the deliveries, and return each account's daily totals and previous active day."""
+    books = config.books(spark, folder, keep_extras=True)
+    return _merged(books, OutputFolder(spark, output), cuts).account_days().totals()
+
+
+def ledger_lookup(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    texts: Iterable[str] | None = None,
+    txn_ids: Iterable[int] | None = None,
+    cuts: Sequence[datetime] = DEFAULT_DELIVERY_CUTS,
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """Archive the deliveries, then find entries by pieces of narration and by transaction ids.
+
+    If neither is given, it looks for all that the archived reversals name, and for three words.
+    """
+    books, archive = config.books(spark, folder), LedgerArchive(OutputFolder(spark, output))
+    for number, delivery in _deliveries(books, cuts):
+        archive.add(number, delivery)
+    if texts is not None or txn_ids is not None:
+        return archive.find(texts or (), txn_ids or ())
+    reversals = Books(archive.entries(), books.master).reversals
+    words = small_table(spark, zip(DEFAULT_SEARCH_TEXTS), "token string")
+    named_ids = reversals.system.select("reversed_txn_id")
+    return archive.find(reversals.quoting.select("token").union(words), named_ids)
+
+
 def _reports(spark: SparkSession, output: str | None) -> DatedReports:
     return DatedReports(OutputFolder(spark, output))
 
@@ -316,8 +354,14 @@ def _screen_with_workbooks(
 
 def _merged(books: Books, output: OutputFolder, cuts: Sequence[datetime]) -> MergedLedger:
     merged = MergedLedger(output)
+    for number, delivery in _deliveries(books, cuts):
+        merged.merge(number, delivery)
+    return merged
+
+
+def _deliveries(books: Books, cuts: Sequence[datetime]) -> Iterator[tuple[int, Books]]:
+    """The ledger in numbered parts, of which a new one begins at each cut in ``recorded_at``."""
     starts = ["true", *(f"recorded_at >= {literal(cut)}" for cut in cuts)]
     ends = [*(f"recorded_at < {literal(cut)}" for cut in cuts), "true"]
     for number, (start, end) in enumerate(zip(starts, ends), start=1):
-        merged.merge(number, books.narrowed(f"{start} AND {end}"))
-    return merged
+        yield number, books.narrowed(f"{start} AND {end}")

@@ -13,7 +13,7 @@ from ledgersieve.functions.literals import literal, named
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend
 from ledgersieve.operators.staging import short_lived_stages
-from ledgersieve.plans.runs import RUNS_AT_ONCE
+from ledgersieve.plans.runs import RUNS_AT_ONCE, shared_by_runs
 from ledgersieve.reports.screening import Screening
 from ledgersieve.rules import ALL_RULES, EntryRule, Rule
 from ledgersieve.settings import Period
@@ -49,7 +49,7 @@ class AlertRegister:
         if not pending:
             return
         with short_lived_stages(books.spark):
-            books = books.sharing_history(pending)
+            books = shared_by_runs(books, pending, rules)
             for start in range(0, len(pending), RUNS_AT_ONCE):
                 group = pending[start : start + RUNS_AT_ONCE]
                 with short_lived_stages(books.spark):

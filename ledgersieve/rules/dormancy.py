@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import ACCOUNT_DAY
-from ledgersieve.functions.literals import literal
+from ledgersieve.cleaning.account_days import ACCOUNT_DAY
 from ledgersieve.operators.relational import extend, summarize, union
 from ledgersieve.rules.base import AccountRule, Scope
 
@@ -28,10 +27,9 @@ class DormantReactivation(AccountRule):
 
     def hits(self, scope: Scope) -> DataFrame:
         # Of the time before the period only each account's last day matters.
-        before = scope.books.active_days().where(f"ts < {literal(scope.period.start)}")
         days = union(
             [
-                summarize(before, ["account_id"], txn_date="date(max(ts))"),
+                scope.books.last_active(scope.period.start),
                 summarize(scope.entries, ACCOUNT_DAY, has_one_entry="count(1) = 1"),
             ]
         ).where("account_id IS NOT NULL")

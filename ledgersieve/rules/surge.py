@@ -14,10 +14,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.cleaning.books import ACCOUNT_DAY
+from ledgersieve.cleaning.account_days import ACCOUNT_DAY
+from ledgersieve.cleaning.books import outflows_by_day
 from ledgersieve.functions import wide
 from ledgersieve.functions.literals import named
-from ledgersieve.functions.money import total
 from ledgersieve.functions.times import TICK
 from ledgersieve.operators.relational import extend, lookup, summarize
 from ledgersieve.rules.base import PatternRule, Scope
@@ -66,12 +66,18 @@ class TransactionSurge(PatternRule):
             "percentile": [self._reaches_quantile],
             "hybrid": [self._is_multiple, self._is_outlier],
         }[self.method]
-        days = _daily_outflows(considered).where(self.sql("day_value > {above_value}"))
+        days = _in_whole_units(outflows_by_day(considered.where("is_out")))
+        days = days.where(self.sql("day_value > {above_value}"))
         surges = " AND ".join(f"({test(measure)})" for test in tests for measure in _UNITS)
         compared = lookup(days, self._habits(scope), ["account_id"])
         surging = compared.where(surges).select(*ACCOUNT_DAY, *self.evidence)
         return lookup(considered, surging, ACCOUNT_DAY, "inner")
 
+    @property
+    def reach(self) -> timedelta:
+        """How long before the start of a period its baseline can begin at most."""
+        return timedelta(days=self.baseline_days + 1)
+
     def baseline(self, scope: Scope) -> DataFrame:
         """Per account, the mean, deviation and quantile of its daily count and value."""
         denominator = _fraction(self.quantile).denominator
@@ -90,7 +96,7 @@ class TransactionSurge(PatternRule):
         else:
             reach = self.baseline_days + max((span.end - span.start).days, 1)
             before = Period(span.end - timedelta(days=reach), span.start - TICK)
-        entries = scope.books.entries([*ACCOUNT_DAY, "amount", "is_out"], before)
+        days = _in_whole_units(scope.books.daily_outflows(before))
         figures = {"active_days": "count(1)"}
         for m in _UNITS:
             square = _product(f"whole_{m}", f"whole_{m}")
@@ -100,7 +106,7 @@ class TransactionSurge(PatternRule):
             figures[f"deviation_{m}"] = f"stddev_samp(whole_{m})"
             # One element per day of the baseline at most, however busy the account.
             figures[f"sorted_{m}"] = f"sort_array(collect_list(whole_{m}))"
-        return summarize(_daily_outflows(entries), ["account_id"], **figures)
+        return summarize(days, ["account_id"], **figures)
 
     def _is_multiple(self, m: str) -> str:
         factor = _fraction(self.multiplier)
@@ -146,9 +152,7 @@ class TransactionSurge(PatternRule):
         return f"({below} * {share.denominator} + {step} * ({position} % {share.denominator}))"
 
 
-def _daily_outflows(entries: DataFrame) -> DataFrame:
-    payments = entries.where("is_out AND account_id IS NOT NULL")
-    days = summarize(payments, ACCOUNT_DAY, day_count="count(1)", day_value=total())
+def _in_whole_units(days: DataFrame) -> DataFrame:
     whole = {f"whole_{m}": f"CAST(day_{m} * {unit} AS decimal(30,0))" for m, unit in _UNITS.items()}
     return extend(days, **whole)
 

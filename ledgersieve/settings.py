@@ -43,6 +43,9 @@ class Period:
         """The week that a scheduled run screens: it ends a day before the run."""
         return cls(run_time - timedelta(days=8), run_time - timedelta(days=1))
 
+    def covers(self, other: Period) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
     @property
     def condition(self) -> str:
         return f"ts BETWEEN {literal(self.start)} AND {literal(self.end)}"

@@ -13,17 +13,20 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersieve.operators.relational import extend, lookup, summarize, union
 from ledgersieve.operators.staging import stage
 from ledgersieve.sources import files
+from ledgersieve.sources.file_index import FileIndex
 from ledgersieve.sources.outputs import read_parquet, write_parquet
 
 # How many folders of one size are compacted into one.
@@ -56,14 +59,20 @@ class AppendedTable:
         path: The table's folder.
         order: A column by which rows are sorted, so that readers can skip ranges of it.
         partition: A column with a folder per value, so that readers need not open the others.
+        file_index: What its files are summed up by, so that searches need not open most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, order: str | None = None, partition: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        order: str | None = None,
+        partition: str | None = None,
+        file_index: FileIndex | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._order, self._partition = order, partition
+        self._order, self._partition, self._file_index = order, partition, file_index
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in order."""
@@ -81,24 +90,52 @@ class AppendedTable:
         self._compact(index, before=batch)
         index.recent = sorted({*index.recent, batch})
         self._save(index)
-        write_parquet(rows, self._folder(batch), self._partition, self._order)
-        return read_parquet(self.spark, self._folder(batch), rows.schema)
-
-    def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame | None:
-        """The rows of the committed batches, or None if there is no such batch."""
+        folder = f"{self.path}/{_folder(batch)}"
+        write_parquet(rows, folder, self._partition, self._order)
+        stored = read_parquet(self.spark, folder, rows.schema)
+        self.complete_index({_folder(batch): stored})
+        return stored
+
+    def read(
+        self, before: int | None = None, with_batch: bool = False, leads: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The rows of the committed batches, or None if there is no such batch.
+
+        With ``leads`` for the file index, only the files that may hold one of them are read.
+        """
         index = self._index()
-        compacted = [held for _, held in index.compacted if before is None or held[0][0] < before]
-        rows = self._rows(index, compacted, self._committed(index, before))
-        if compacted and before is not None:
+        paths = {folder: [folder] for folder in self._live(index, before)}
+        if not paths:
+            return None
+        if leads is not None:
+            paths = self._file_index.narrow(leads, self.path, list(paths))
+        rows = self._rows(index, paths)
+        if index.compacted and before is not None:
             rows = rows.where(f"batch < {before}")
-        return rows if rows is None or with_batch else rows.drop("batch")
+        return rows if with_batch else rows.drop("batch")
+
+    def partitions(self, before: int | None = None) -> list[str]:
+        """The values that have a folder, as their folders spell them."""
+        live = ",".join(self._live(self._index(), before))
+        found = files.matching(self.spark, self.path, f"{{{live}}}/{self._partition}=*")
+        return sorted({folder.rpartition("=")[2] for folder in found})
+
+    def complete_index(self, scans: Mapping[str, DataFrame] | None = None) -> None:
+        """Sum up the folders that lack it, as after a stop. Until then, searches read them whole."""
+        if self._file_index is None:
+            return
+        index = self._index()
+        for folder in self._live(index):
+            if not self._file_index.covers(self.spark, self.path, folder):
+                scan = (scans or {}).get(folder) or self._rows(index, {folder: [folder]})
+                self._file_index.build(scan, self.path, folder, 2 if self._partition else 1)
 
     def superseded(self) -> list[str]:
         """The folders whose rows lie in a larger one too. No reader opens them again."""
         compacted = [held for _, held in self._index().compacted]
         if not compacted:
             return []
-        live = tuple(self._compacted_folder(held).removeprefix(self.path) for held in compacted)
+        live = tuple(map(_compacted_folder, compacted))
         return [
             folder
             for folder in files.matching(self.spark, self.path, "{batch=*,_compacted/*}")
@@ -121,28 +158,43 @@ class AppendedTable:
             if ranges and ranges[-1][1] + 1 == first:
                 first = ranges.pop()[0]
             ranges.append([first, last])
-        rows = self._rows(index, absorbed, finished)
+        folders = [*map(_compacted_folder, absorbed), *map(_folder, finished)]
+        rows = self._rows(index, {folder: [folder] for folder in folders})
         if self._order and not self._partition:
             rows = rows.repartitionByRange(self._order)
-        write_parquet(rows, self._compacted_folder(ranges), self._partition, self._order)
+        target = f"{self.path}/{_compacted_folder(ranges)}"
+        write_parquet(rows, target, self._partition, self._order)
         index.compacted.append((level, ranges))
         index.recent = [batch for batch in index.recent if batch >= before]
 
-    def _rows(self, index: _Index, compacted: list, batches: list[int]) -> DataFrame | None:
+    def _live(self, index: _Index, before: int | None = None) -> list[str]:
+        """The folders that hold committed batches, relative to the table's."""
+        compacted = (held for _, held in index.compacted if before is None or held[0][0] < before)
+        return [*map(_compacted_folder, compacted), *map(_folder, self._committed(index, before))]
+
+    def _rows(self, index: _Index, paths: Mapping[str, list[str]]) -> DataFrame:
+        """The rows at some paths, given by folder. A batch's own folder supplies its number."""
         schema = StructType.fromJson({"fields": index.fields}).add("batch", "long")
-        parts = [
-            read_parquet(self.spark, self._compacted_folder(held), schema) for held in compacted
-        ]
-        if batches:
-            reader = self.spark.read.option("basePath", self.path)
-            folders = (files.verbatim(self._folder(batch)) for batch in batches)
-            recent = (reader.schema(schema) if index.fields else reader).parquet(*folders)
-            parts.append(recent.select(*schema.names) if index.fields else recent)
-        return union(parts) if parts else None
+        by_base = defaultdict(list)
+        for folder, own in paths.items():
+            for path in own:
+                base = self.path if folder.startswith("batch=") else f"{self.path}/{folder}"
+                by_base[base].append(files.verbatim(f"{self.path}/{path}"))
+        if not by_base:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls)
+
+        def scan(base: str) -> DataFrame:
+            reader = self.spark.read.option("basePath", base)
+            if not index.fields:
+                return reader.parquet(*by_base[base])
+            return reader.schema(schema).parquet(*by_base[base]).select(*schema.names)
+
+        return union(map(scan, by_base))
 
     def _committed(self, index: _Index, before: int | None = None) -> list[int]:
         begun = (batch for batch in index.recent if before is None or batch < before)
-        return [b for b in begun if files.is_file(self.spark, f"{self._folder(b)}/_SUCCESS")]
+        return [b for b in begun if files.is_file(self.spark, f"{self.path}/{_folder(b)}/_SUCCESS")]
 
     def _index(self) -> _Index:
         """The later of two copies that are written in turn, so that a stop spoils at most one."""
@@ -161,17 +213,11 @@ class AppendedTable:
         note = f"{self.path}/_index/{index.version % 2}"
         files.write_note(self.spark, note, json.dumps(asdict(index)))
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def _compacted_folder(self, ranges: list[list[int]]) -> str:
-        return f"{self.path}/_compacted/{ranges[0][0]}-{ranges[-1][1]}"
-
 
 class KeyedTable:
     """A table with one current row per key. Each batch stores only its changes.
 
-    All versions of a key must have the same value in the ``partition`` column, if there is one.
+    All versions of a key must have the same ``partition``, and be alike to the ``file_index``.
     """
 
     def __init__(
@@ -181,9 +227,10 @@ class KeyedTable:
         key: Sequence[str],
         order: str | None = None,
         partition: str | None = None,
+        file_index: FileIndex | None = None,
     ):
         self.key = tuple(key)
-        self.changes = AppendedTable(spark, path, order, partition)
+        self.changes = AppendedTable(spark, path, order, partition, file_index)
 
     def batches(self) -> list[int]:
         return self.changes.batches()
@@ -216,3 +263,11 @@ class KeyedTable:
         replaced = stage(summarize(versions.where("NOT _is_new"), self.key, _last="max(batch)"))
         latest = lookup(versions, replaced, self.key).where("batch >= coalesce(_last, 0)")
         return latest.where("NOT _is_deleted").drop("batch", "_is_new", "_is_deleted", "_last")
+
+
+def _folder(batch: int) -> str:
+    return f"batch={batch}"
+
+
+def _compacted_folder(ranges: list[list[int]]) -> str:
+    return f"_compacted/{ranges[0][0]}-{ranges[-1][1]}"

@@ -10,22 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgersieve import rules
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.cleaning.master_data import unanimous
-from ledgersieve.functions.literals import literal
+from ledgersieve.functions.literals import literal, named
 from ledgersieve.functions.money import total
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, lookup, rows_of_groups, summarize, union
-from ledgersieve.operators.staging import short_lived_stages, stage, stage_counted
+from ledgersieve.operators.staging import short_lived_stages, stage
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
+from ledgersieve.sources.file_index import FileIndex
 from ledgersieve.streaming.job import Arrivals, StreamJob
 
 _JUDGED_COLUMNS = (*ENTRY_COLUMNS, "is_in", "is_out", "sender_name")
+_BY_ACCOUNT = FileIndex({"account": "xxhash64(account_id)"})
 
 
 class NewAccountAlerts(StreamJob):
     """Keeps ``alerts`` current for the two rules on new accounts, from the ledger and the signups.
 
     Both inputs feed one query, so their batches never race. A batch judges anew only the accounts
-    whose opening time it settles or unsettles, and those of which it brings an early entry.
+    whose opening time it settles or unsettles, and those of which it brings an early entry. It
+    reads only the stored files that may hold their entries.
     """
 
     @cached_property
@@ -41,7 +44,9 @@ class NewAccountAlerts(StreamJob):
         return {"ledger_and_signups": owned.writeStream.foreachBatch(self._absorb)}
 
     def _absorb(self, arrived: DataFrame, batch: int) -> None:
-        memory = AppendedTable(self.spark, self.output / "entries", order="account_id")
+        memory = AppendedTable(
+            self.spark, self.output / "entries", order="account_id", file_index=_BY_ACCOUNT
+        )
         openings = AppendedTable(self.spark, self.output / "openings", order="account_id")
         with short_lived_stages(self.spark):
             entries, opened = together(
@@ -56,9 +61,10 @@ class NewAccountAlerts(StreamJob):
             accounts = stage(summarize(signups, ["account_id"], created_at=unanimous("created_at")))
             early = lookup(entries, accounts, ["account_id"]).where(self._is_considered)
             changed = union([early, opened]).select("account_id").distinct()
-            concerned, count = stage_counted(_of(accounts, changed))
+            concerned = stage(_of(accounts, changed))
 
-            stored = memory.read(before=batch + 1).where(literal(count > 0))
+            leads = concerned.selectExpr(*named(**_BY_ACCOUNT.keys))
+            stored = memory.read(before=batch + 1, leads=leads)
             alerts = self._judge(lookup(stored, concerned, ["account_id"], "inner"))
             earlier = self.table.versions(before=batch)
             if earlier is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
-from ledgersieve.cleaning.reversal_log import ReversalLog
+from ledgersieve.cleaning.reversal_log import ORIGINALS_INDEX, ReversalLog
 from ledgersieve.cleaning.reversals import IS_REVERSED
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import union
@@ -13,7 +13,7 @@ from ledgersieve.operators.staging import stage
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.streaming.job import LedgerJob
 
-_MATCHED_COLUMNS = (*ENTRY_COLUMNS, "txn_id", "txn_date", "notes")
+_MATCHED_COLUMNS = (*ENTRY_COLUMNS, "txn_id", "notes")
 
 
 class ReversalStatus(LedgerJob):
@@ -24,7 +24,9 @@ class ReversalStatus(LedgerJob):
         return KeyedTable(self.spark, self.output / "reversed_entries", ["entry_id"])
 
     def absorb(self, books: Books, batch: int) -> None:
-        originals = AppendedTable(self.spark, self.output / "originals", order="entry_id")
+        originals = AppendedTable(
+            self.spark, self.output / "originals", order="entry_id", file_index=ORIGINALS_INDEX
+        )
         log = ReversalLog(self.spark, self.output / "reversals")
         arrived, reversals = together(
             self.spark,
@@ -34,9 +36,8 @@ class ReversalStatus(LedgerJob):
             ],
         )
         concerned = [reversals.mark(arrived).where(IS_REVERSED).selectExpr(*_MATCHED_COLUMNS)]
-        earlier = originals.read(before=batch)
-        if earlier is not None:
-            concerned.append(log.affected_by(batch, earlier))
+        if (earlier := log.affected_by(batch, originals)) is not None:
+            concerned.append(earlier.drop("batch"))
         entries = stage(union(concerned).distinct())
         counted = entries.select(*ENTRY_COLUMNS).join(reversals.tally(entries), "entry_id", "left")
         self.table.upsert(batch, counted, is_deleted="reversal_count IS NULL")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve import rules
-from ledgersieve.cleaning.books import ACCOUNT_DAY, ENTRY_COLUMNS, Books
+from ledgersieve.cleaning.account_days import ACCOUNT_DAY
+from ledgersieve.cleaning.books import ENTRY_COLUMNS, Books
 from ledgersieve.functions.literals import named
 from ledgersieve.functions.money import as_total, total
 from ledgersieve.functions.times import Frame, cell_of
