@@ -71,8 +71,10 @@ class MasterData:
 
     @once
     def own_accounts(self) -> list[str]:
-        listed = {row.account_id for row in self._setting_rows("own_accounts")} - {None}
-        return sorted({*listed, *self.bank.own_accounts})
+        listed = self.bank.own_accounts
+        if listed is None:
+            listed = (row.account_id for row in self._setting_rows("own_accounts"))
+        return sorted(set(listed) - {None})
 
     @once
     def wallet_limits(self) -> dict[str, Decimal]:

@@ -87,7 +87,8 @@ def _changed(defaults: Settings, changes: Mapping[str, Any]) -> Settings:
 
 
 def _like(default: Any, value: Any, name: str) -> Any:
-    """The value in the type of the default."""
+    """The value in the type of the default. A setting that is unset by default is a list."""
+    default = () if default is None else default
     if isinstance(default, timedelta) and isinstance(value, dict):
         return timedelta(**{unit: float(number) for unit, number in value.items()})
     if type(value) is type(default) or (type(value), type(default)) in _WIDENINGS:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.cleaning.books import ENTRY_COLUMNS
 from ledgersieve.configuration import DEFAULTS, Configuration
-from ledgersieve.reports import dashboard, episodes, estimates, tuning
+from ledgersieve.reports import cases, dashboard, episodes, estimates, exemptions, tuning
 from ledgersieve.reports.profiles import PROFILE_READS, account_profiles
 from ledgersieve.reports.screening import Screening
-from ledgersieve.rules import DormantReactivation, HighVelocity, Scope, chosen
+from ledgersieve.rules import DormantReactivation, EntryRule, HighVelocity, Scope, chosen
 from ledgersieve.settings import DEFAULT_RUN_TIME, Period
 from ledgersieve.sources.outputs import OutputFolder
 
@@ -164,6 +164,26 @@ def settings_change_impact(
     return tuning.change_impact(before, after, OutputFolder(spark, output))
 
 
+def own_account_exemptions(
+    spark: SparkSession, folder: str, config: Configuration = DEFAULTS
+) -> DataFrame:
+    """For each of the bank's own accounts, the alerts that it hides by being listed."""
+    return exemptions.hidden_alerts(config.books(spark, folder), config.period, config.rules)
+
+
+def alert_cases(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    gap: timedelta = timedelta(hours=168),
+    config: Configuration = DEFAULTS,
+) -> DataFrame:
+    """The entry rules' alerts bundled into cases per account holder, ranked as a review queue."""
+    rules = [rule for rule in config.rules if isinstance(rule, EntryRule)]
+    screening = Screening(config.books(spark, folder), config.period, rules)
+    return cases.open_cases(screening, gap, OutputFolder(spark, output))
+
+
 def velocity_episodes(
     spark: SparkSession, folder: str, config: Configuration = DEFAULTS
 ) -> DataFrame:

@@ -83,6 +83,10 @@ class Screening:
         """Every entry of the period with its ``flag_bits``."""
         return self._with_flag_bits(self.scope.entries, "entry_id")
 
+    def flagged_entries(self) -> DataFrame:
+        """The entries with any flag, with ``ENTRY_COLUMNS`` and their ``flag_bits``."""
+        return self._flag_bits(*ENTRY_COLUMNS).where("entry_id IS NOT NULL")
+
     def alerts(self) -> DataFrame:
         """The ``hits``, and without an ``entry_id`` one row per flag and flagged known account."""
         raised = f"explode({self.flags.raised()}) AS flag_name"
@@ -170,9 +174,9 @@ class Screening:
         together(spark, [*shared, *(partial(apply, rule, self.scope) for rule in ordered)])
         return table.rows
 
-    def _flag_bits(self, key: str) -> DataFrame:
+    def _flag_bits(self, *keys: str) -> DataFrame:
         bit = first_case((f"flag_name = {literal(f)}", self.flags.bit(f)) for f in self.flags.names)
-        return summarize(self._findings, [key], flag_bits=f"bit_or({bit})")
+        return summarize(self._findings, keys, flag_bits=f"bit_or({bit})")
 
     def _with_flag_bits(self, rows: DataFrame, key: str) -> DataFrame:
         return rows.join(self._flag_bits(key), key, "left").fillna(0, ["flag_bits"])

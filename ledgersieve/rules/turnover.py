@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
@@ -58,10 +59,11 @@ class RapidCashout(PatternRule):
     window: timedelta = timedelta(hours=24)
     max_age: timedelta = timedelta(days=30)
 
-    def find(self, considered: DataFrame, scope: Scope) -> DataFrame:
+    def find(self, considered: DataFrame, scope: Scope, apart_by: Sequence[str] = ()) -> DataFrame:
+        """Entries that differ in the columns ``apart_by`` are judged as if of different accounts."""
         latest = (scope.span or scope.period).end
         young = considered.where(f"created_at >= {literal(latest - self.max_age)}")
-        return _passed_through(young, scope, self.window, self.min_ratio)
+        return _passed_through(young, scope, self.window, self.min_ratio, *apart_by)
 
 
 def with_following_outflows(accounts: OrderedGroups, window: timedelta) -> OrderedGroups:
@@ -77,12 +79,12 @@ def is_paid_out(min_ratio: Decimal) -> str:
 
 
 def _passed_through(
-    entries: DataFrame, scope: Scope, window: timedelta, min_ratio: Decimal
+    entries: DataFrame, scope: Scope, window: timedelta, min_ratio: Decimal, *more_keys: str
 ) -> DataFrame:
     """The credits that are paid out within the window, and the payments that follow them."""
     if not scope.is_colocated:
         entries = soon_after(entries, entries.where("is_in"), ["account_id"], window)
-    accounts = scope.by_account(entries)
+    accounts = scope.by_account(entries, *more_keys)
     paid_out = is_paid_out(min_ratio)
     traced = with_following_outflows(accounts, window).sums(
         Frame.before(window), credits_drawn_on=f"int({paid_out})"

@@ -17,7 +17,7 @@ class Bank:
     Attributes:
         name: The bank's name as narrations spell it.
         organisation: The sender name on the institution's own payouts.
-        own_accounts: Settlement accounts, in addition to an ``own_accounts`` input.
+        own_accounts: Settlement accounts. A list, even an empty one, replaces that input.
         wallet_limits: Payment limit per wallet; overrides a ``wallet_limits`` input.
         fixed_tokens: Phrase to token, for free-text reversals that quote nothing themselves.
         not_repayments: Phrases that rule out a loan repayment although they hold its keyword.
@@ -25,7 +25,7 @@ class Bank:
 
     name: str = "Home Bank"
     organisation: str = "Home Org"
-    own_accounts: tuple[str, ...] = ()
+    own_accounts: tuple[str, ...] | None = None
     wallet_limits: Mapping[str, Decimal] = field(default_factory=dict)
     fixed_tokens: Mapping[str, str] = field(default_factory=dict)
     not_repayments: tuple[str, ...] = ()
