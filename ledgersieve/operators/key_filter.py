@@ -48,6 +48,12 @@ class KeyFilter:
         return tested.where(passes).drop(place, word), tested.where(~passes).drop(place, word)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of a stored table. Only those that may match are shuffled."""
+    doubtful = rows if fits_broadcast(keys) else KeyFilter(keys).split(rows)[0]
+    return lookup(doubtful, keys, keys.columns, "semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of a stored table. Only those that may match are shuffled."""
     if fits_broadcast(keys):
