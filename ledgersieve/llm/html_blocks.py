@@ -6,7 +6,7 @@ The page is read in one pass without recursion. Missing end tags are implied, st
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 
 
@@ -24,9 +24,9 @@ _BLOCKS = HEADINGS | _names(
 _NOT_MARKUP = _names("iframe noembed noframes noscript script style textarea title")
 _NOT_SHOWN = _names("audio button canvas datalist label object select svg template video")
 _WITHOUT_EFFECT = _names(
-    "area b base big body code col em embed font frame head html i img input link meta param s "
-    "source strike strong track tt u wbr"
+    "area base body col embed frame head html img input link meta param source track wbr"
 )
+_FORMATTING = _names("b big code em font i s strike strong tt u")
 # The open elements that a start tag ends.
 _ENDS = {
     "li": _names("li"),
@@ -51,6 +51,12 @@ _FURNITURE_WORDS = (ADVERT_WORDS | COMMENT_WORDS) | _names(
     "menu menubar modal nav navbar navigation newsletter notice pager pagination popup recommended "
     "related share sharing side sidebar signup social subscribe toolbar topbar widget"
 )
+# Words that say where or in what form something stands, but not what it is.
+_LAYOUT_WORDS = _names(
+    "area bar block bottom box btn button buttons col column container form global icon icons "
+    "inline inner item items js label left link links list main outer page panel primary reader "
+    "right secondary section site slot top unit user wrap wrapper"
+)
 # Classes that start like this describe a layout or a topic, not the element's own purpose.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -62,6 +68,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _NOT_MARKUP}
+_ANY_TAGS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _NOT_MARKUP}
+# A slash at the end of a value without quotes belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:\A|["'\s])[^=\s"']*+(?<=/)\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -73,6 +82,8 @@ class Element:
     Attributes:
         label: Its step in a tag path: the tag and the classes.
         hints: The names by which it declares itself to be furniture.
+        is_plain_furniture: Whether its tag or a whole name says so, as ``ad-slot`` does. A name
+            such as ``ad-free`` only holds a word that might.
         anchor: The letters of its id, unless something else declares it to be furniture.
         marked: Whether it declares itself to be an article or the page's main part.
     """
@@ -85,6 +96,9 @@ class Element:
             self.hints.add(tag)
         elif tag == "form" or attributes.get("role") in ("form", "search"):
             self.hints.add("form")
+        self.is_plain_furniture = bool(
+            tag in FURNITURE_TAGS or "form" in self.hints or _hints(attributes, only_plain=True)
+        )
         self.anchor = "" if self.hints else letters(attributes.get("id", ""))
         self.hints |= _hints(attributes, ("id",))
         self.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
@@ -114,7 +128,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block], str]:
             reader.close(tag)
         elif tag == "hr":
             reader.end_block()
-        elif attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
+        elif attributes.endswith("/") and _closes_itself(tag, attributes, html, at):
             continue
         elif tag in _NOT_MARKUP:
             at = _END_TAGS[tag].search(html, at).start()
@@ -136,7 +150,7 @@ class _Reader:
         self._elements, self._blocks = [Element(None, "body", {}, 0)], []
         # Per open tag: its name, the element around its text, and whether that is a link or unseen.
         self._open = [("body", self._elements[0], False, False)]
-        self._open_count = Counter()
+        self._open_in = defaultdict(list)
         self._pieces, self._linked, self._after_break = [], 0, False
 
     def text(self, raw: str) -> None:
@@ -173,13 +187,15 @@ class _Reader:
         if tag in _BLOCKS:
             element = Element(element, tag, attributes, len(self._blocks))
             self._elements.append(element)
-        elif element.tag not in HEADINGS and self._is_furniture(tag, _hints(attributes)):
+        elif element.tag not in HEADINGS and self._is_furniture(_hints(attributes, only_plain=True)):
             unseen = True
         self._open.append((tag, element, in_link or tag == "a" and "href" in attributes, unseen))
-        self._open_count[tag] += 1
+        self._open_in[tag].append(element)
 
     def close(self, tag: str) -> None:
-        if self._open_count[tag]:
+        around = self._open_in[tag]
+        # The end of a formatting element does not end the blocks that began inside it.
+        if around and (tag not in _FORMATTING or around[-1] is self._open[-1][1]):
             while self._close_innermost() != tag:
                 pass
         elif tag == "p":
@@ -192,12 +208,12 @@ class _Reader:
         self._elements[0].last = len(self._blocks)
         return [element for element in self._elements if element.last > element.first], self._blocks
 
-    def _is_furniture(self, tag: str, hints: set[str]) -> bool:
-        """Judge an inline element. In listings and of links in a sentence, only adverts go."""
+    def _is_furniture(self, hints: set[str]) -> bool:
+        """Judge an inline element. In a listing or in the middle of a sentence, only adverts go."""
         if not hints:
             return False
-        in_sentence = tag == "a" and "".join(self._pieces[-2:]).rstrip(", \t\r\n")[-1:].isalnum()
-        return bool(hints & ADVERT_WORDS) or not (in_sentence or self._open_count["pre"])
+        in_sentence = "".join(self._pieces[-2:]).rstrip(", \t\r\n")[-1:].isalnum()
+        return bool(hints & ADVERT_WORDS) or not (in_sentence or self._open_in["pre"])
 
     def _close_innermost(self) -> str:
         tag, element, _, _ = self._open[-1]
@@ -205,10 +221,17 @@ class _Reader:
             self.end_block()
             element.last = len(self._blocks)
         self._open.pop()
-        self._open_count[tag] -= 1
+        self._open_in[tag].pop()
         return tag
 
 
+def _closes_itself(tag: str, attributes: str, html: str, at: int) -> bool:
+    """Whether a start tag that ends in a slash has no content, as XHTML would have it."""
+    if tag in _BLOCKS or tag == "a" or not _SELF_CLOSING.search(attributes):
+        return False
+    return tag not in _NOT_MARKUP or not _ANY_TAGS[tag].search(html, at)[1]
+
+
 def _decoded(raw: str) -> str:
     # Python refuses numbers of thousands of digits; eight are already beyond Unicode.
     return unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
@@ -218,17 +241,19 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 
 
-def _hints(attributes: dict[str, str], keys: tuple[str, ...] = ("class", "id", "role")) -> set[str]:
-    if not attributes:
-        return set()
-    names = (name for key in keys for name in attributes.get(key, "").split())
-    words = (
-        word.lower().rstrip("0123456789")
-        for name in names
-        if not name.startswith(_DESCRIPTIVE)
-        for word in _NAME_WORD.findall(name)
-    )
-    return set(words) & _FURNITURE_WORDS
+def _hints(
+    attributes: dict[str, str],
+    keys: tuple[str, ...] = ("class", "id", "role"),
+    only_plain: bool = False,
+) -> set[str]:
+    """The furniture words in an element's names, or only in those that say nothing else."""
+    hints = set()
+    for name in (name for key in keys if key in attributes for name in attributes[key].split()):
+        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)} - {""}
+        is_plain = words - _FURNITURE_WORDS <= _LAYOUT_WORDS
+        if not name.startswith(_DESCRIPTIVE) and (is_plain or not only_plain):
+            hints |= words & _FURNITURE_WORDS
+    return hints
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

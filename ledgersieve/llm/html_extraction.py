@@ -4,6 +4,9 @@ An article's paragraphs share a root-to-leaf tag path with much text and punctua
 node, which menus and notices lack. Per page, these measures are summed by path and fused into one
 score. The scores are smoothed along the tree, so that headings and lists profit from the paragraphs
 around them. Paths above a share of the best score are the content. Nothing is shuffled.
+
+Names and shapes only weigh a path's score. If the best path lies in an element whose name sounds
+like furniture, the ratios have refuted that name, and it no longer counts anywhere on the page.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +25,6 @@ from pyspark.sql import DataFrame
 from ledgersieve.llm.html_blocks import (
     ADVERT_WORDS,
     COMMENT_WORDS,
-    FURNITURE_TAGS,
     HEADINGS,
     Block,
     Element,
@@ -39,9 +42,12 @@ _GENERIC = frozenset("center div section".split())
 # characters after the headline that halves it.
 _OUT_OF_PLACE = 0.2
 _HALVING_DISTANCE = 200
-# The most characters of a line that names an author or a date.
-_BYLINE_LENGTH = 60
-# How many such lines may stand on either side of a headline.
+# What is left of a score inside an element that is plainly furniture, inside one that may be, and
+# inside one that may be but holds a mark or a headline.
+_FURNITURE, _DOUBTFUL, _WRAPPER = 1e-6, 0.2, 0.7
+# Words by which a line says who made a remark, and when.
+_SIGNATURE = re.compile(r"\b(ago|commented|posted|replied|reply|says|wrote)\W*(\Z|(at|by|on)\b)", re.I)
+# How many lines, such as author and date, may stand on either side of a headline.
 _LINES_AROUND = 2
 
 
@@ -66,11 +72,17 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     elements, blocks, title = read_page(html)
     if not blocks:
         return ""
-    page = _Page(elements, blocks, title)
-    fused = {path: path.fused() * page.prior(path) for path in dict.fromkeys(page.paths)}
-    best = max(fused, key=fused.get)
-    if not fused[best]:
+    weights = _name_weights(elements, blocks)
+    page = _Page(elements, blocks, title, weights)
+    best = page.best_path()
+    if best is None:
         return ""
+    if any(weight > _FURNITURE for weight in weights.values()):
+        refuted = {(element.label, *sorted(element.hints)) for element in _upwards(best.leaf)}
+        upheld = (e for e in weights if (e.label, *sorted(e.hints)) not in refuted)
+        page = _Page(elements, blocks, title, dict.fromkeys(upheld, _FURNITURE))
+        best = page.best_path()
+    fused = page.weighted_scores()
     scores, least = page.smoothed(fused, best), threshold * fused[best]
     return "\n\n".join(
         block.text for block, path in zip(blocks, page.paths) if scores[path] >= least
@@ -105,14 +117,19 @@ class _Path:
 class _Page:
     """The path of each block, and what the page's structure says about its paths."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block], title: str):
+    def __init__(
+        self, elements: list[Element], blocks: list[Block], title: str, weights: dict[Element, float]
+    ):
         self._elements, self._blocks, self._root = elements, blocks, elements[0]
         self._twins = defaultdict(list)
         for element in elements:
             self._twins[element.parent, element.label].append(element)
         self._uses = Counter(element.label for element in elements)
         self._in_article = self._within(element for element in elements if element.is_article)
-        self._furniture = self._within(self._furniture_roots())
+        self._weights = {None: 1.0}
+        for element in elements:
+            self._weights[element] = min(self._weights[element.parent], weights.get(element, 1.0))
+        self._furniture = self._within(e for e in weights if weights[e] == _FURNITURE)
         content = [element for element in elements if element not in self._furniture]
         self._records = self._within(self._record_roots())
         self._marked = self._within(e for e in content if e.marked and e not in self._records)
@@ -121,11 +138,22 @@ class _Page:
         self._text_before = [0, *accumulate(lengths)]
         self.paths = self._paths()
 
-    def prior(self, path: _Path) -> float:
-        """How well a path's place in the page suits an article, from 0 to 1."""
-        if path.leaf in self._furniture:
-            return 0.0
-        prior = _OUT_OF_PLACE if self._marked and path.leaf not in self._marked else 1.0
+    def weighted_scores(self) -> dict[_Path, float]:
+        return {path: path.fused() * self._prior(path) for path in dict.fromkeys(self.paths)}
+
+    def best_path(self) -> _Path | None:
+        """The likeliest body text, if there is any. A heading counts for little here."""
+        scores = {
+            path: score * (_DOUBTFUL**2 if path.leaf.tag in HEADINGS else 1)
+            for path, score in self.weighted_scores().items()
+            if score and path.leaf not in self._furniture
+        }
+        return max(scores, key=scores.get, default=None)
+
+    def _prior(self, path: _Path) -> float:
+        """How well a path's names and place in the page suit an article, from 0 to 1."""
+        prior = self._weights[path.leaf]
+        prior *= _OUT_OF_PLACE if self._marked and path.leaf not in self._marked else 1.0
         prior *= _OUT_OF_PLACE if path.leaf in self._records else 1.0
         if not self._headlines:
             return prior
@@ -162,7 +190,8 @@ class _Page:
         scores = {}
         for path, score in fused.items():
             # Titles often link to themselves. Anything else that is mostly links leads away.
-            is_subtitle = path.leaf.tag in HEADINGS and path.holder is best.holder
+            in_text = path.holder is best.holder or self._is_part(path.holder)
+            is_subtitle = path.leaf.tag in HEADINGS and in_text
             share = 1 if is_subtitle or path.leaf is headline else path.unlinked / path.length
             scores[path] = max(score, level[path.leaf] * share)
         return scores
@@ -193,50 +222,6 @@ class _Page:
                     inside.add(element)
         return inside
 
-    def _furniture_roots(self) -> Iterator[Element]:
-        """The elements that declare themselves furniture, unless they wrap the article."""
-        text_before = [0, *accumulate(len(block.text) - block.linked for block in self._blocks)]
-        titles_before = [0, *accumulate(block.element.tag == "h1" for block in self._blocks)]
-        around_marks = set()
-        for element in reversed(self._elements):
-            if element.marked or element in around_marks:
-                around_marks.update((element, element.parent))
-        chapters = set(self._chapters())
-        for element in self._elements:
-            if not element.hints or element.tag == "h1" or element in chapters:
-                continue
-            if element.hints == {"header"} and element.parent in self._in_article:
-                continue
-            text = text_before[element.last] - text_before[element.first]
-            titled = titles_before[element.last] > titles_before[element.first]
-            if element.hints & {"header", "masthead", "banner"} or element.tag in FURNITURE_TAGS:
-                titled = titled and element in around_marks
-            whole_form = element.tag == "form" and element.last - element.first == len(self._blocks)
-            if not (titled and 2 * text >= text_before[-1] or whole_form and element.last > 2):
-                yield element
-
-    def _chapters(self) -> Iterator[Element]:
-        """Headings and sections of a text whose id, such as ``side-effects``, is just their title.
-
-        Such a heading opens a paragraph, and such a section has a sibling that is named likewise.
-        """
-        headings = (element for element in self._elements if element.tag in HEADINGS)
-        titles = {heading.first: letters(self._blocks[heading.first].text) for heading in headings}
-        titled = [
-            element
-            for element in self._elements
-            if element.anchor and element.anchor == titles.get(element.first)
-        ]
-        in_sections = {e.parent for e in titled if e.tag == "section" and not e.hints}
-        for element in titled:
-            if element.tag in HEADINGS and element.last < len(self._blocks):
-                opened = self._blocks[element.last].element
-                if opened.tag == "p" and opened.parent is element.parent and not opened.hints:
-                    yield element
-            elif element.tag == "section" and element.parent in in_sections:
-                if element.hints.isdisjoint(ADVERT_WORDS | COMMENT_WORDS):
-                    yield element
-
     def _record_roots(self) -> Iterator[Element]:
         """Like siblings that each have a byline or a link of their own: comments and teasers."""
         for twins in self._twins.values():
@@ -248,18 +233,22 @@ class _Page:
                     yield from [parent] if only_titled and parent is not self._root else twins
 
     def _is_record(self, element: Element) -> bool:
-        ends = self._blocks[element.first], self._blocks[element.last - 1]
-        return (
-            ends[0] is not ends[1]
-            and ends[0].element.tag != "h1"
-            and any(
-                2 * block.linked > len(block.text)
-                or block.element.tag in ("div", "footer", "header", "p")
-                and len(block.text) <= _BYLINE_LENGTH
-                and block.text[-1] not in ".!?。"
-                for block in ends
-            )
-        )
+        """The more an element's place speaks for a part of the text, the more must speak against."""
+        first, last = self._blocks[element.first], self._blocks[element.last - 1]
+        if first is last or first.element.tag == "h1":
+            return False
+        lines = [end for end in (first, last) if end.text[-1] not in ".!?。"]
+        if any(_SIGNATURE.search(line.text) for line in lines):
+            return True
+        around = element.parent.parent if element.tag == "li" else element.parent
+        in_article = element.parent in self._in_article
+        in_text = in_article or any(self._twins.get((around, tag)) for tag in ("h1", "p"))
+        if in_text and element.tag in ("li", "section"):
+            return False
+        if in_article:
+            return 2 * first.linked > len(first.text)
+        is_captioned = any(line.element.tag in ("div", "footer", "header", "p") for line in lines)
+        return is_captioned or any(2 * end.linked > len(end.text) for end in (first, last))
 
     def _headlines_among(self, content: list[Element], title: str) -> list[Element]:
         """The heading that makes up most of the page's title, or else all of the first rank."""
@@ -318,6 +307,69 @@ class _Page:
         return not bare or element.tag == best.leaf.tag
 
 
+def _name_weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+    """For each element whose tag or names hint at furniture, what that leaves of a score."""
+    marks, headlines, in_marks = Counter(), Counter(), set()
+    for element in reversed(elements):
+        marks[element] += element.is_article
+        headlines[element] += element.tag == "h1" or element.marked and not element.is_article
+        marks[element.parent] += marks[element]
+        headlines[element.parent] += headlines[element]
+    unnamed = {None}
+    for element in elements:
+        if element.parent in unnamed and not element.hints:
+            unnamed.add(element)
+        if element.parent in in_marks or element.marked and element in unnamed:
+            in_marks.add(element)
+
+    chapters, weights = set(_chapters(elements, blocks)), {}
+    for element in elements:
+        if not element.hints or element.tag == "h1" or element in chapters:
+            continue
+        if element.hints == {"header"} and any(e.is_article for e in _upwards(element.parent, 3)):
+            continue
+        size = element.last - element.first
+        is_page_head = not element.hints.isdisjoint({"banner", "header", "masthead"})
+        holds_text = headlines[element] and not is_page_head or size == len(blocks) > 2
+        if holds_text or marks[element] == marks[None] > 0:
+            weights[element] = _DOUBTFUL if element.is_plain_furniture else _WRAPPER
+        elif element.is_plain_furniture or in_marks and element not in in_marks and not marks[element]:
+            weights[element] = _FURNITURE
+        else:
+            weights[element] = _DOUBTFUL
+    return weights
+
+
+def _chapters(elements: list[Element], blocks: list[Block]) -> Iterator[Element]:
+    """Headings and sections of a text whose id, such as ``side-effects``, is just their title.
+
+    Such a heading opens a paragraph, and such a section has a sibling that is named likewise.
+    """
+    headings = (element for element in elements if element.tag in HEADINGS)
+    titles = {heading.first: letters(blocks[heading.first].text) for heading in headings}
+    titled = [
+        element
+        for element in elements
+        if element.anchor and element.anchor == titles.get(element.first)
+    ]
+    in_sections = {e.parent for e in titled if e.tag == "section" and not e.hints}
+    for element in titled:
+        if element.tag in HEADINGS and element.last < len(blocks):
+            opened = blocks[element.last].element
+            if opened.tag == "p" and opened.parent is element.parent and not opened.hints:
+                yield element
+        elif element.tag == "section" and element.parent in in_sections:
+            if element.hints.isdisjoint(ADVERT_WORDS | COMMENT_WORDS):
+                yield element
+
+
+def _upwards(element: Element | None, steps: float = inf) -> Iterator[Element]:
+    """An element and those around it, innermost first."""
+    while element is not None and (steps := steps - 1) >= 0:
+        yield element
+        element = element.parent
+
+
 def _texts(threshold: float, pages: pa.Array) -> list[list]:
     texts = [main_text(html, threshold) for html in strings(pages)]
     return [texts, list(map(len, texts))]

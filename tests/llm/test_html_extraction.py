@@ -1,14 +1,18 @@
 """Articles come out whole and alone. All pages here are made up for the test."""
 
+import random
 import re
+from collections import defaultdict
 from html import unescape
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgersieve.llm import queries
+from ledgersieve.llm import html_extraction, queries
+from ledgersieve.llm.html_blocks import read_page
 from ledgersieve.llm.html_extraction import extract_text, main_text
 from tests.llm.texts import by_id, prose, with_extras
 
@@ -122,6 +126,86 @@ def test_names_that_may_or_may_not_mean_furniture(html, blocks):
     assert main_text(page).split("\n\n") == BLOCKS[:3] + blocks
 
 
+MISLEADING = ["content-sidebar-wrap", "layout right-sidebar", "post comments-open", "ad-free"]
+MISLEADING += ["article-body ad-free", "entry-content js-share-text", "social-history"]
+
+
+def misleading_page(seed: int) -> str:
+    chance = random.Random(seed)
+    outer, own = (chance.choice([*MISLEADING, "plain"]) for _ in range(2))
+    body, heading = chance.choice([*MISLEADING[2:], "plain"]), chance.choice(["h1", "h2"])
+    furniture = ["<nav>{menu}</nav>", "<div class=sidebar>{blurb}</div>", "<div>{notice}</div>"]
+    furniture += ["<div class=post-comments>{comments}</div>", "<footer>{notice}</footer>"]
+    before, beside, after = ("".join(chance.sample(furniture, size)) for size in (1, 2, 2))
+    page = (
+        f"{before}<div class='{outer}'><article class='{own}'><{heading}>The title</{heading}>"
+        f"<div class='{body}'>{{opening}}<div class=ad-slot>{{notice}}</div>{{rest}}</div></article>"
+        f"{beside}</div>{after}"
+    )
+    return page.format(**PARTS)
+
+
+def test_misleading_names_around_and_inside_an_article_lose_nothing():
+    assert [n for n in range(2000) if main_text(misleading_page(n)).split("\n\n") != BLOCKS] == []
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "around, part, lines",
+    [
+        ("{}", "<section><h2><a href='#{0}'>Part {0}</a></h2><p>{1}</section>", ["Part {0}", "{1}"]),
+        ("{}", "<section><p>{1}<p>Source: own data</section>", ["{1}", "Source: own data"]),
+        ("<ol>{}</ol>", "<li><p>Step {0}</p><p>{1}</p></li>", ["Step {0}", "{1}"]),
+    ],
+)
+def test_like_parts_of_a_text_are_no_comments(wrapper, around, part, lines):
+    parts = [(number, sentences(number, 2)) for number in (1, 2)]
+    html = around.format("".join(part.format(*own) for own in parts))
+    page = f"<nav>{{menu}}</nav><{wrapper}>{{title}}{{opening}}{html}</{wrapper}>".format(**PARTS)
+    expected = [line.format(*own) for own in parts for line in lines]
+    assert main_text(page).split("\n\n") == BLOCKS[:3] + expected
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("The <span class=side-effect>nausea</span> passes.", "The nausea passes."),
+        ("<span class=side-effect>Nausea</span> passes.", "Nausea passes."),
+        ("It <strong class=ad>Buy</strong> ends<b hidden> never</b>.", "It ends."),
+        ("It <script src=/a/>code()</script><script src='b'/>code()</script>ends.", "It ends."),
+        ("It <script src='b'/>ends.<script>code()</script>", "It ends."),
+        ("<b><p>It</b> ends.</p>", "It ends."),
+    ],
+)
+def test_inline_elements(html, text):
+    assert main_text(f"<article><div>{html}</div></article>") == text
+
+
+def test_path_totals_and_scores_equal_a_walk_over_the_tree():
+    chance = random.Random(6)
+    leaves = (f"<{t}>{sentences(n, n % 4 + 1)}</{t}>" for n, t in enumerate(chance.choices(["p", "h3", "pre"], k=60)))
+    html = "".join(f"<div>{''.join(next(leaves) for _ in range(12))}</div>" for _ in range(5))
+    texts = defaultdict(list)
+    for column in ElementTree.fromstring(f"<body>{html}</body>"):
+        for leaf in column:
+            texts[column, leaf.tag].append(leaf.text)
+    paths = dict.fromkeys(html_extraction._Page(*read_page(html), {}).paths)
+    for path, own in zip(paths, texts.values(), strict=True):
+        nodes, length, marks = len(own), len("".join(own)), len(re.findall("[.,]", "".join(own)))
+        per_node = length / nodes * (1 + marks / nodes)
+        assert (path.nodes, path.length, path.marks) == (nodes, length, marks)
+        assert path.fused() == pytest.approx((length * (1 + marks)) ** 0.5 * per_node**0.25)
+
+
+@pytest.mark.parametrize("place", range(3))
+def test_without_any_names_the_ratios_alone_find_the_text(place):
+    text = [sentences(number, 3) for number in range(3)]
+    columns = [[prose(n, 70) for n in range(4)], [f"{prose(n, 1)}." for n in range(12)]]
+    columns.insert(place, text)
+    html = "".join(f"<div>{''.join(f'<p>{line}' for line in column)}</div>" for column in columns)
+    assert main_text(html).split("\n\n") == text
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text("<p>Word." * 50_000) == "\n\n".join(["Word."] * 50_000)
     assert main_text("<div><span>" * 50_000 + "Deep." + "</p>" * 50_000) == "Deep."
