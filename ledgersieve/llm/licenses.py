@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 import tomllib
 import unicodedata
-from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from importlib.resources import files
-from itertools import pairwise
+from itertools import chain, pairwise, product
 from math import ceil, floor
+from operator import methodcaller
 from pathlib import Path
 from typing import NamedTuple
 
@@ -36,9 +37,22 @@ _SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
     "licences": "licenses",
+    "noderivs": "noderivatives",
     "sublicence": "sublicense",
     "v": "version",
 }
+# Abbreviations that are written in one word with a version, as in "GPLv3" and "v2".
+_FUSED = {
+    f"{name}{mark}{digit}": [*name.split(), "version", digit]
+    for name, mark, digit in product(["", "agpl", "epl", "gpl", "lgpl", "mpl"], ["v", ""], "123")
+    if name or mark
+}
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_EXPRESSION = re.compile(
+    rf"{_SPDX_TAG}[\s(#*/]*+([\w.+-]+(?:[ \t)]++(?:and|or|with)[ \t(]++[\w.+-]+)*)"
+)
+# An identifier in such an expression, less what it says of later versions; or an exception.
+_SPDX_PART = re.compile(r"\bwith\s+\S+|\b(?:and|or)\s|([\w.-]+?)(?:-only|-or-later)?[+.]*(?![\w.+-])")
 _COLUMNS = (
     "license string, dice double, "
     "matches array<struct<license: string, dice: double, start: int, stop: int>>"
@@ -57,14 +71,20 @@ def common_templates() -> list[Template]:
     """Notices and operative clauses of the most used software and content licences."""
     source = files(__package__).joinpath("license_templates.toml").read_text(encoding="utf-8")
     listed = tomllib.loads(source)
-    templates = []
-    for identifier, wording in listed["licenses"].items():
-        templates += [Template(identifier, text) for text in wording.get("texts", [])]
-        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", identifier))
-        for name in wording.get("names", []):
-            templates += [
-                Template(identifier, form.format(name), name) for form in listed["notices"]
-            ]
+    # A tag whose identifier has no template of its own must not pass for no licence at all.
+    templates = [Template("LicenseRef-Unknown", _SPDX_TAG, _SPDX_TAG)]
+    for family, wording in listed["licenses"].items():
+        for version in wording.get("versions", [""]):
+            identifier, filled = family.replace("{}", version), methodcaller("replace", "{}", version)
+            names = [*map(filled, wording.get("names", []))]
+            if not identifier.startswith("LicenseRef-"):
+                names += [identifier, f"the {identifier}"]
+            names += [name.removeprefix("the ") for name in names]
+            exact = [*map(filled, wording.get("addresses", [])), f"{_SPDX_TAG} {identifier}"]
+            templates += [Template(identifier, text) for text in wording.get("texts", [])]
+            templates += [Template(identifier, text, text) for text in exact]
+            notices = product(listed["notices"], dict.fromkeys(names))
+            templates += [Template(identifier, form.format(name), name) for form, name in notices]
     return templates
 
 
@@ -99,8 +119,19 @@ def scan(
 
 
 def normalized(text: str) -> list[str]:
-    """The words of a text, without case, punctuation, layout and variant spellings."""
-    words = _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+    """The words of a text, without case, punctuation, layout and variant spellings.
+
+    An SPDX expression becomes one tag per licence, in which the whole identifier is one word.
+    """
+    folded, words = unicodedata.normalize("NFKC", text).casefold(), []
+    for number, part in enumerate(_SPDX_EXPRESSION.split(folded)):
+        if number % 2 == 0:
+            words += _WORD.findall(part)
+            continue
+        for identifier in filter(None, _SPDX_PART.findall(part)):
+            words += [*_WORD.findall(_SPDX_TAG), identifier]
+    if not _FUSED.keys().isdisjoint(words):
+        words = [part for word in words for part in _FUSED.get(word, [word])]
     return list(map(_SPELLINGS.get, words, words))
 
 
@@ -115,7 +146,7 @@ class _Pattern(NamedTuple):
 
 
 class Scanner:
-    """Templates in order of size, ready to be compared with texts."""
+    """Templates by their bigrams, ready to be compared with texts."""
 
     def __init__(self, templates: Iterable[Template], min_dice: float):
         templates = list(templates)
@@ -134,25 +165,23 @@ class Scanner:
             bounds = ceil(len(bigrams) * ratio), floor((len(words) - 1) / ratio)
             name = frozenset(normalized(template.name)) - {"a", "the"}
             self._patterns.append(_Pattern(*bounds, template.license, bigrams, name))
-        self._patterns.sort(key=lambda pattern: pattern.fewest)
-        self._known = frozenset().union(*(pattern.bigrams for pattern in self._patterns))
+        self._holders = defaultdict(list)
+        for number, pattern in enumerate(self._patterns):
+            for bigram in pattern.bigrams:
+                self._holders[bigram].append(number)
+        self._known = frozenset(self._holders)
 
     def matches(self, text: str) -> list[tuple[str, float, int, int]]:
         """The licence, coefficient, start and stop of each match, strongest first."""
         words = normalized(text)
         known = self._known.intersection(pairwise(words))
-        small_enough = bisect_right(self._patterns, len(known), key=lambda pattern: pattern.fewest)
-        candidates = [
-            pattern
-            for pattern in self._patterns[:small_enough]
-            if len(pattern.bigrams & known) >= pattern.fewest
-        ]
+        shared = Counter(chain.from_iterable(map(self._holders.get, known)))
+        candidates = [self._patterns[n] for n in shared if shared[n] >= self._patterns[n].fewest]
         if not candidates:
             return []
-        passages = _Passages(words)
-        found = (
-            match for pattern in candidates for match in passages.like(pattern, self._min_dice)
-        )
+        passages, present = _Passages(words), set(words)
+        named = (pattern for pattern in candidates if pattern.name <= present)
+        found = (match for pattern in named for match in passages.like(pattern, self._min_dice))
         taken, listed = np.zeros(len(words), bool), {}
         for _, identifier, start, stop, dice in sorted(found):
             if not taken[start:stop].any():

@@ -52,6 +52,51 @@ def test_edited_wording_matches_but_another_name_does_not(scanner):
     assert named(scanner, "Licensed under the Apache License, Version 1.1") == []
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", {"MIT", "GPL-3.0"}),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT */", {"GPL-2.0", "MIT"}),
+        ("SPDX-License-Identifier: MIT-0", {"MIT-0"}),
+        ("SPDX-License-Identifier: BSD-3-Clause-Clear", {"BSD-3-Clause-Clear"}),
+        ("SPDX-License-Identifier: MIT-Modern-Variant", {"LicenseRef-Unknown"}),
+        ("SPDX-License-Identifier: ISC AND Zlib\nand MIT alumni", {"ISC", "LicenseRef-Unknown"}),
+        ("It is licensed under the GPLv3.", {"GPL-3.0"}),
+        ("Released under LGPLv2.1 or later", {"LGPL-2.1"}),
+        ("Distributed under the GPL", {"LicenseRef-GPL"}),
+        ("License: MIT", {"MIT"}),
+        ("Licensed under CC BY-SA 3.0", {"CC-BY-SA-3.0"}),
+        ("Licensed under the Eclipse Public License 2.0", {"EPL-2.0"}),
+        ("See https://creativecommons.org/licenses/by-nc-sa/2.5/.", {"CC-BY-NC-SA-2.5"}),
+        ("She studied at MIT and lost her license.", set()),
+    ],
+)
+def test_tags_abbreviations_and_addresses(scanner, text, expected):
+    assert set(named(scanner, text)) == expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.lists(st.sampled_from("bcde"), min_size=2, max_size=8), min_size=2, max_size=4),
+    st.lists(st.sampled_from("bcdef"), max_size=25),
+)
+def test_the_strongest_of_several_templates_wins(templates, words):
+    strengths = []
+    for number, template in enumerate(templates):
+        wanted = set(pairwise(template))
+        for start in (at for at, bigram in enumerate(pairwise(words)) if bigram in wanted):
+            sizes = range(2, 3 * (len(template) - 1) // 2 + 2)
+            passages = (set(pairwise(words[start : start + size])) for size in sizes)
+            scored = ((2 * len(p & wanted) / (len(p) + len(wanted)), len(p & wanted)) for p in passages)
+            dice, shared = max(scored, key=lambda score: score[0])
+            strengths += [(-dice * shared, str(number), start, dice)] * (dice >= 0.8)
+    given = [Template(str(number), " ".join(own)) for number, own in enumerate(templates)]
+    found = Scanner(given, 0.8).matches(" ".join(words))
+    assert [(name, start, dice) for name, dice, start, _ in found[:1]] == [
+        strongest[1:] for strongest in sorted(strengths)[:1]
+    ]
+
+
 def test_several_licences_come_strongest_first_and_ties_by_name(scanner):
     text = "All rights reserved. Released under the MIT License. Released under the ISC License. "
     assert named(scanner, text * 2) == ["ISC", "MIT", "LicenseRef-All-Rights-Reserved"]
