@@ -1,6 +1,6 @@
 """Approximate nearest neighbours from one small-world graph per shard.
 
-The index is a table with one row per node, so it can be stored and searched again. Shards have a
+The index is a table with one row per shard, so it can be stored and searched again. Shards have a
 bounded size and are built independently. Every query walks every shard, and the results are merged.
 """
 
@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm import vectors
 from ledgersieve.llm.small_world import WALKERS, Graph
-from ledgersieve.llm.tiles import TileSearch, dealt
+from ledgersieve.llm.tiles import TileSearch, by_shard
 from ledgersieve.operators.staging import stage
 
-_NODES = "shard int, node int, ids array<long>, vector array<double>, degree int, links array<int>"
+_SHARDS = (
+    "shard int, ids array<array<long>>, vector array<array<double>>, degree array<int>,"
+    " links array<array<int>>"
+)
 
 
 def build_index(
     embeddings: DataFrame, degree: int = 16, beam: int = 64, shard_values: int = 1 << 20
 ) -> DataFrame:
-    """Index every row with a ``vec_id`` and an ``embedding``, and return the staged nodes.
+    """Index every row with a ``vec_id`` and an ``embedding``, and return the staged shards.
 
-    A node has its ``shard`` and number, its ``vector``, the ``ids`` of all the shard's rows with
-    that vector, and its ``links`` on all layers as one flat array.
+    A ``shard`` has arrays with an element per node: its ``vector``, the ``ids`` of all the shard's
+    rows with that vector, its ``degree``, and its ``links`` on all layers as one flat array.
 
     Rows take no part if their id, their vector or a component is null or not finite, or if the
     vector is zero. Shorter vectors are filled up with zeros. An id that occurs on several rows
@@ -42,15 +45,12 @@ def build_index(
     """
     if not 2 <= degree <= beam:
         raise ValueError("The degree must be at least 2, and the beam no smaller")
-    sharded, shards = dealt(_nonzero(embeddings), "shard", shard_values)
-    # Shards are small but slow to build. Dealt by hash or by bytes, some tasks would get several.
-    tasks = min(shards, int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    evenly = sharded.repartitionById(tasks, "shard").groupBy("shard")
-    return stage(evenly.applyInArrow(_shard_builder(degree, beam), _NODES))
+    shards = by_shard(_nonzero(embeddings), shard_values)
+    return stage(shards.applyInArrow(_shard_builder(degree, beam), _SHARDS))
 
 
 def nearest(
-    queries: DataFrame, index: DataFrame, k: int, beam: int = 256, block_values: int = 1 << 19
+    queries: DataFrame, index: DataFrame, k: int, beam: int = 256, block_values: int = 1 << 20
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, or all if there are fewer.
 
@@ -59,17 +59,16 @@ def nearest(
 
     Args:
         queries: Rows with ``vec_id`` and ``embedding``, treated as ``build_index`` treats its own.
-        index: The nodes from ``build_index``, fresh or read from storage.
+        index: The shards from ``build_index``, fresh or read from storage.
         k: How many to find.
         beam: How many near nodes a walk keeps. More find more of the true neighbours.
-        block_values: About how many components of queries one task holds.
+        block_values: About how many components of queries are broadcast at a time.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     walk = partial(_search_tile, k, max(beam, k + 1))
     search = TileSearch(walk, "double", F.asc("score"), k)
-    return search.best(_nonzero(queries), index, shards, block_values)
+    return search.best(_nonzero(queries), index.drop("shard"), block_values)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -97,27 +96,25 @@ def _shard_builder(degree: int, beam: int):
         count, width = points.shape
         id_offsets = np.concatenate([[0], np.cumsum(np.bincount(nodes))])
         vector_offsets = np.arange(count + 1) * width
-        return pa.table(
-            {
-                "shard": shard["shard"][:count],
-                "node": np.arange(count, dtype=np.int32),
-                "ids": pa.ListArray.from_arrays(id_offsets, ids[np.argsort(nodes, kind="stable")]),
-                "vector": pa.ListArray.from_arrays(vector_offsets, graph.points.ravel()),
-                "degree": np.full(count, degree, np.int32),
-                "links": pa.ListArray.from_arrays(graph.starts, graph.links),
-            }
-        )
+        by_node = {
+            "ids": pa.ListArray.from_arrays(id_offsets, ids[np.argsort(nodes, kind="stable")]),
+            "vector": pa.ListArray.from_arrays(vector_offsets, graph.points.ravel()),
+            "degree": np.full(count, degree, np.int32),
+            "links": pa.ListArray.from_arrays(graph.starts, graph.links),
+        }
+        whole = {name: pa.ListArray.from_arrays([0, count], own) for name, own in by_node.items()}
+        return pa.table({"shard": shard["shard"][:1], **whole})
 
     return build
 
 
 def _search_tile(k: int, beam: int, block: pa.Table, shard: pa.Table):
-    shard = shard.sort_by("node")
     targets, points = vectors.matrices(block["vector"], shard["vector"])
     query_ids, targets = vectors.once_per_id(block["id"].to_numpy(), targets)
     links = shard["links"].combine_chunks()
     degree = shard["degree"][0].as_py()
-    graph = Graph(points, links.offsets.to_numpy(), links.values.to_numpy(), degree)
+    starts = links.offsets.to_numpy()
+    graph = Graph(points, starts - starts[0], links.flatten().to_numpy(), degree)
     # A node's ids tie and rise, so only the first can rank. One of them may be the query's own.
     leading_ids = pc.list_slice(shard["ids"].combine_chunks(), 0, k + 1)
 

@@ -9,15 +9,17 @@ bound shows that it cannot beat a query's k-th best so far, and only survivors a
 from __future__ import annotations
 
 from functools import partial
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ledgersieve.llm import vectors
-from ledgersieve.llm.tiles import TileSearch, dealt
+from ledgersieve.llm.tiles import TileSearch, by_shard
+from ledgersieve.operators.staging import stage
 
 _QUERIES_AT_ONCE = 128
 _MAX_CANDIDATES_AT_ONCE = 1024
@@ -25,6 +27,8 @@ _MAX_CANDIDATES_AT_ONCE = 1024
 _SLACK = 1e-10
 # Gathering a pair costs about as much as this many entries of a whole matrix product.
 _GATHER_COST = 16
+# Below this product of their squared norms, the inner product of two vectors fits 64 bits.
+_SAFE_NORMS = 0.99 * 2.0**126
 
 
 def top_k(
@@ -33,17 +37,20 @@ def top_k(
     k: int,
     metric: str = "inner_product",
     shard_values: int = 1 << 20,
-    block_values: int = 1 << 19,
+    block_values: int = 1 << 20,
+    scale: int | None = None,
 ) -> DataFrame:
     """Each query's best ``k`` candidates, or all if there are fewer.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller
     id, and a query never finds its own id. Inner products of integer vectors are exact integers.
 
-    Rows take no part if their id, their vector or a component is null or not finite, or if they
-    hold integers whose squares add up to more than a 64-bit score can hold. Shorter vectors are
-    filled up with zeros. An id that occurs on several rows counts once. If either table is empty,
-    so is the result.
+    Vectors of any magnitude are ranked exactly. The job fails only if an integer score that is to
+    be returned does not fit 64 bits.
+
+    Rows take no part if their id, their vector or a component is null or not finite. Shorter
+    vectors are filled up with zeros. An id that occurs on several rows counts once. If either table
+    is empty, so is the result.
 
     Args:
         queries: Rows with ``vec_id`` and ``embedding``. No other column is read.
@@ -51,31 +58,24 @@ def top_k(
         k: How many to find.
         metric: ``inner_product``, highest first, or ``euclidean``, lowest first.
         shard_values: About how many components of candidates one task holds.
-        block_values: About how many components of queries one task holds.
+        block_values: About how many components of queries are broadcast at a time.
+        scale: If given, each component x is first turned into the integer ``floor(scale * x)``.
     """
     if metric not in ("inner_product", "euclidean") or k < 1:
         raise ValueError("The metric must be inner_product or euclidean, and k at least 1")
     euclidean = metric == "euclidean"
-    whole = not euclidean and all(
+    are_integers = not (euclidean or scale) and all(
         isinstance(side.schema["embedding"].dataType.elementType, IntegralType)
         for side in (queries, candidates)
     )
-    number = "long" if whole else "double"
-    asking, asked = (vectors.usable(side, number) for side in (queries, candidates))
-    if whole:
-        fits = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18"
-        asking, asked = asking.where(fits), asked.where(fits)
-    sharded, shards = dealt(asked, "shard", shard_values)
+    stored_as = "long" if are_integers else "double"
+    asking, asked = (vectors.usable(side, stored_as) for side in (queries, candidates))
+    members = F.collect_list(F.struct("id", "vector")).alias("members")
+    shards = stage(by_shard(asked, shard_values).agg(members).select("members.id", "members.vector"))
+    score_type = "long" if scale and not euclidean else stored_as
     order = F.asc("score") if euclidean else F.desc("score")
-    search = TileSearch(partial(_search_tile, k, euclidean), number, order, k)
-    return search.best(asking, sharded, shards, block_values)
-
-
-def quantized(embedding: str | Column, scale: int) -> Column:
-    """The vector with ``floor(scale * x)`` for each component, or null where x is not finite."""
-    return F.transform(
-        embedding, lambda x: F.when(vectors.is_finite(x), F.floor(x.cast("double") * scale))
-    )
+    search = TileSearch(partial(_search_tile, k, euclidean, scale=scale), score_type, order, k)
+    return search.best(asking, shards, block_values)
 
 
 def segment_statistics(points: np.ndarray) -> list[np.ndarray]:
@@ -111,20 +111,28 @@ class _Side:
         return _Side(self.ids[part], self.points[part], [one[part] for one in self.resolutions])
 
 
-def _search_tile(k: int, euclidean: bool, block: pa.Table, shard: pa.Table):
+def _search_tile(k: int, euclidean: bool, block: pa.Table, shard: pa.Table, scale: int | None = None):
     asking, asked = vectors.matrices(block["vector"], shard["vector"])
+    whole = not euclidean and bool(scale or asked.dtype == np.int64)
+    if scale:
+        asking, asked = np.floor(asking * scale), np.floor(asked * scale)
     queries, candidates = _Side.of(block, asking), _Side.of(shard, asked)
     found = (
-        _scan(queries[at : at + _QUERIES_AT_ONCE], candidates, k, euclidean)
+        _scan(queries[at : at + _QUERIES_AT_ONCE], candidates, k, euclidean, whole)
         for at in range(0, len(queries.ids), _QUERIES_AT_ONCE)
     )
     query_ids, ids, costs = map(np.concatenate, zip(*found))
-    return query_ids, ids, costs if euclidean else -costs
+    scores = costs if euclidean else -costs
+    if scores.dtype == object:
+        if len(too_high := query_ids[scores >= 2**63]):
+            raise OverflowError(f"A score of query {too_high[0]} does not fit 64 bits")
+        scores[scores < -(2**63)] = None
+    return query_ids, ids, scores
 
 
-def _scan(queries: _Side, candidates: _Side, k: int, euclidean: bool):
+def _scan(queries: _Side, candidates: _Side, k: int, euclidean: bool, whole: bool):
     """The ids and costs of the best pairs. A cost is a distance, or an inner product negated."""
-    best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.points.dtype)]
+    best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64 if whole else float)]
     cutoffs = np.full(len(queries.ids), np.inf)
     done = 0
     while done < len(candidates.ids):
@@ -132,13 +140,16 @@ def _scan(queries: _Side, candidates: _Side, k: int, euclidean: bool):
         step = candidates[done : done + min(max(done, k + 1), _MAX_CANDIDATES_AT_ONCE)]
         done += len(step.ids)
         rows, columns = _survivors(queries, step, cutoffs, euclidean)
-        measure = vectors.distances if euclidean else vectors.inner_products
-        costs = vectors.of_pairs(measure, queries.points, step.points, rows, columns)
-        costs = costs if euclidean else -costs
-        good = costs <= cutoffs[rows]
+        if whole:
+            costs = -_integer_products(queries, step, rows, columns)
+        else:
+            measure, sign = (vectors.distances, 1) if euclidean else (vectors.inner_products, -1)
+            costs = sign * vectors.of_pairs(measure, queries.points, step.points, rows, columns)
+        good = costs.astype(float) <= cutoffs[rows]
         fresh = rows[good], step.ids[columns[good]], costs[good]
         rows, ids, costs = map(np.concatenate, zip(best, fresh))
-        order = np.lexsort((ids, costs, rows))
+        sortable = np.unique(costs, return_inverse=True)[1] if costs.dtype == object else costs
+        order = np.lexsort((ids, sortable, rows))
         places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         best = [values[order[places < k]] for values in (rows, ids, costs)]
         last = order[places == k - 1]
@@ -146,6 +157,20 @@ def _scan(queries: _Side, candidates: _Side, k: int, euclidean: bool):
     return queries.ids[best[0]], best[1], best[2]
 
 
+def _integer_products(queries: _Side, candidates: _Side, rows: np.ndarray, columns: np.ndarray):
+    """Exact inner products: in 64 bits, and as Python's integers where those may not suffice."""
+    with np.errstate(invalid="ignore"):
+        ours, theirs = queries.points.astype(np.int64), candidates.points.astype(np.int64)
+    products = vectors.of_pairs(vectors.inner_products, ours, theirs, rows, columns)
+    norms = queries.squared_norms[rows] * candidates.squared_norms[columns]
+    if len(risky := np.flatnonzero(~(norms < _SAFE_NORMS))):
+        products = products.astype(object)
+        for pair in risky:
+            factors = queries.points[rows[pair]], candidates.points[columns[pair]]
+            products[pair] = sum(map(mul, *(map(int, side) for side in factors)))
+    return products
+
+
 def _survivors(queries: _Side, candidates: _Side, cutoffs: np.ndarray, euclidean: bool):
     """The rows and columns of the pairs that no resolution rules out.
 

@@ -75,8 +75,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth id, the 20 rows with the highest inner products, in steps of 1/64."""
     embeddings = _table(spark, folder, "embeddings")
-    whole = embeddings.withColumn("embedding", exact_search.quantized("embedding", 64))
-    return exact_search.top_k(whole.where("vec_id % 20 = 0"), whole, 20)
+    return exact_search.top_k(embeddings.where("vec_id % 20 = 0"), embeddings, 20, scale=64)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

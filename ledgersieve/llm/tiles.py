@@ -1,37 +1,39 @@
-"""Search vectors in tiles of bounded size, and merge what the tiles find.
+"""Search vectors where they are stored, in tiles of bounded size, and merge what the tiles find.
 
-The candidates are dealt into shards and the queries into blocks, both by a hash of the id, so that
-copies of one vector spread evenly. Each block meets each shard in one group. Neither side is
-broadcast or collected, so both may be of any size.
-
-Every block needs its own copy of the candidates. The blocks are therefore searched in waves of a
-few, and a wave's copies are deleted once its results are stored. Local disk then stays in
-proportion to the candidates however many queries there are, and a finished wave is never redone.
+The candidates are dealt into shards by a hash of the id, so that copies of one vector spread evenly,
+and each shard is stored whole in one row. That is their only shuffle. The queries are broadcast
+block by block, each block meets all shards in a scan, and only the best results move. A finished
+block is never redone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgersieve.llm.tasks import stage_and_free_shuffles
-from ledgersieve.operators.staging import GrowingStage
+from ledgersieve.llm.tasks import send_small_batches, stage_and_free_shuffles
+from ledgersieve.operators.relational import summarize
+from ledgersieve.operators.staging import GrowingStage, stage
 
-_BLOCKS_PER_WAVE = 2
+# Very short vectors cost more in ids and links than in components, and count as this wide.
+_MIN_WIDTH = 32
+# A reader may hold all rows of a file at once.
+_SHARDS_PER_FILE = 4
 
 
-def dealt(vectors: DataFrame, name: str, part_values: int) -> tuple[DataFrame, int]:
-    """The vectors with the number of a part of about so many components, and how many there are."""
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    # Very short vectors cost more in ids and links than in components.
-    parts = max(1, -(-count * max(width or 0, 32) // part_values))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
+def by_shard(vectors: DataFrame, shard_values: int) -> GroupedData:
+    """The vectors in groups of about so many components, which are dealt evenly over the tasks."""
+    sharded, shards = _dealt(vectors, "shard", shard_values)
+    usual = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(shards, usual), -(-shards // _SHARDS_PER_FILE))
+    return sharded.repartitionById(tasks, "shard").groupBy("shard")
 
 
 class TileSearch(NamedTuple):
@@ -39,8 +41,9 @@ class TileSearch(NamedTuple):
 
     Attributes:
         search: Gives the query ids, candidate ids and scores that it finds for a block and a shard.
+            A score is null if it is too bad for its type.
         score_type: ``long`` or ``double``.
-        order: Puts the best ``score`` first.
+        order: Puts the best ``score`` first, and null last.
         k: How many to keep.
     """
 
@@ -49,39 +52,50 @@ class TileSearch(NamedTuple):
     order: Column
     k: int
 
-    def best(
-        self, queries: DataFrame, sharded: DataFrame, shards: int, block_values: int
-    ) -> DataFrame:
-        """The staged ``query_id``, ``rank``, ``vec_id`` and ``score`` of the best in all shards."""
-        queries, count = dealt(queries, "block", block_values)
-        results = GrowingStage(queries.sparkSession)
-        for first in range(0, count, _BLOCKS_PER_WAVE):
-            last = min(first + _BLOCKS_PER_WAVE, count) - 1
-            wave = queries.where(F.col("block").between(first, last))
-            found = self._found(
-                _copied(wave, "shard", 0, shards - 1), _copied(sharded, "block", first, last)
-            )
-            stage_and_free_shuffles(self._merged(found), results)
+    def best(self, queries: DataFrame, shards: DataFrame, block_values: int) -> DataFrame:
+        """The staged ``query_id``, ``rank``, ``vec_id`` and ``score`` of the best in all shards.
+
+        Args:
+            queries: Rows of ``id`` and ``vector``.
+            shards: Stored rows of arrays, which have one element for each member of the shard.
+            block_values: About how many components of queries are broadcast at a time.
+        """
+        spark, results = queries.sparkSession, GrowingStage(queries.sparkSession)
+        send_small_batches(spark)
+        distinct = stage(summarize(queries, ["id"], vector="min(vector)"))
+        numbered, count = _dealt(distinct, "block", block_values)
+        at_most = 2 * block_values // _MIN_WIDTH + 100
+        for number in range(count):
+            block = numbered.where(f"block = {number}").limit(at_most + 1).toArrow()
+            if len(block) > at_most:
+                raise ValueError(f"More than {at_most:,} queries have ids that hash alike")
+            sent = spark.sparkContext.broadcast(block)
+            stage_and_free_shuffles(self._merged(self._found(sent, shards)), results)
+            sent.destroy()
         return results.rows
 
-    def _found(self, asking: DataFrame, asked: DataFrame) -> DataFrame:
+    def _found(self, block: Broadcast, shards: DataFrame) -> DataFrame:
         search, scores = self.search, {"long": pa.int64(), "double": pa.float64()}[self.score_type]
         columns = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": scores})
 
-        def search_tile(block, shard):
-            if not (block.num_rows and shard.num_rows):
-                return columns.empty_table()
-            return pa.table(list(search(block, shard)), schema=columns)
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch) if len(block.value) else 0):
+                    shard = pa.table({name: batch[name][row].values for name in batch.column_names})
+                    yield pa.record_batch(list(search(block.value, shard)), schema=columns)
 
-        tiles = asking.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        return tiles.applyInArrow(search_tile, from_arrow_schema(columns))
+        return shards.mapInArrow(search_shards, from_arrow_schema(columns))
 
     def _merged(self, found: DataFrame) -> DataFrame:
         """Spark keeps only each task's best ``k`` of a query before it shuffles them."""
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(self.order, "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= self.k)
+        refusal = F.expr("raise_error('A score of query ' || query_id || ' does not fit 64 bits')")
+        return ranked.where(F.col("rank") <= self.k).withColumn("score", F.coalesce("score", refusal))
 
 
-def _copied(rows: DataFrame, name: str, first: int, last: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
+def _dealt(vectors: DataFrame, name: str, part_values: int) -> tuple[DataFrame, int]:
+    """The vectors with the number of a part of about so many components, and how many there are."""
+    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    parts = max(1, -(-count * max(width or 0, _MIN_WIDTH) // part_values))
+    return vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts

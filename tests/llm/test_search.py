@@ -7,10 +7,11 @@ import pytest
 
 from ledgersieve.llm import definitions, exact_search, queries, vectors
 from ledgersieve.llm.approximate_search import build_index, nearest, recall
-from ledgersieve.llm.exact_search import quantized, segment_statistics, top_k
+from ledgersieve.llm.exact_search import segment_statistics, top_k
 from ledgersieve.llm.tiles import TileSearch
 from tests.expected import assert_same
 from tests.llm.texts import with_extras
+from tests.plans import shuffled_columns
 
 NAN, INFINITY = float("nan"), float("inf")
 ODD_ROWS = [
@@ -74,18 +75,34 @@ def test_exact_over_many_tiles_with_ties_and_copies(spark, metric, width, span):
     assert listed(found) == brute_force(points * 1.0 if euclidean else points, 5, 7, euclidean)
 
 
-def test_more_queries_make_more_waves_and_no_larger_ones(spark, monkeypatch):
+def test_more_queries_make_more_scans_and_no_further_shuffle_of_candidates(spark, monkeypatch):
     points = np.random.default_rng(0).integers(-9, 9, (200, 32))
-    rows, copies, found = embeddings(spark, points), [], TileSearch._found
+    rows, sizes, found = embeddings(spark, points), [], TileSearch._found
 
-    def counted(search, asking, asked):
-        copies.append(asked.count() / len(points))
-        return found(search, asking, asked)
+    def watched(search, block, shards):
+        sizes.append(len(block.value))
+        results = found(search, block, shards)
+        assert shuffled_columns(search._merged(results)) == [{"query_id", "vec_id", "score"}]
+        return results
 
-    monkeypatch.setattr(TileSearch, "_found", counted)
+    monkeypatch.setattr(TileSearch, "_found", watched)
     best = top_k(rows, rows, 3, shard_values=3200, block_values=1280)
     assert listed(best) == brute_force(points, 1, 3, euclidean=False)
-    assert copies == [2, 2, 1]
+    assert len(sizes) == 5 and sum(sizes) == 200 and max(sizes) < 60
+
+
+def test_a_very_large_vector_is_a_candidate_like_any_other(spark):
+    rows = embeddings(spark, np.array([[1, 0], [5e7, 0], [0.5, 0]]))
+    found = top_k(rows.where("vec_id = 0"), rows, 20, scale=64)
+    assert listed(found) == [(0, 1, 1, 204_800_000_000), (0, 2, 2, 2048)]
+
+
+def test_products_beyond_64_bits_are_exact_and_fail_only_if_returned(spark):
+    rows = embeddings(spark, np.array([[1e30, 1e30, 1], [1e30, -1e30, 3], [0, 0, 2], [-1e30, 0, 9]]))
+    query = rows.where("vec_id = 0")
+    assert listed(top_k(query, rows, 2, scale=1)) == [(0, 1, 1, 3), (0, 2, 2, 2)]
+    with pytest.raises(Exception, match="query 0 does not fit 64 bits"):
+        top_k(query, rows, 3, scale=1)
 
 
 def test_bounds_tighten_from_coarse_to_fine_and_never_pass_the_distance():
@@ -104,8 +121,10 @@ def test_few_candidates_survive_on_smooth_vectors(monkeypatch):
 
 
 def test_exact_search_on_odd_rows(spark):
-    rows = odd_table(spark).withColumn("embedding", quantized("embedding", 64))
-    found = top_k(rows.where("vec_id < 5"), rows, 20)
+    rows = odd_table(spark)
+    with pytest.raises(Exception, match="query 0 does not fit 64 bits"):
+        top_k(rows.where("vec_id < 5"), rows, 20, scale=64)
+    found = top_k(rows.where("vec_id < 5"), rows.where("NOT vec_id <=> 10"), 20, scale=64)
     assert listed(found) == [
         (0, 1, 7, 8192), (0, 2, 9, 4096), (0, 3, 5, 0), (0, 4, 6, 0), (0, 5, 8, -64)
     ]
@@ -128,7 +147,7 @@ def test_a_stored_index_of_several_shards_with_copies_and_a_tight_cluster(spark,
     rows = embeddings(spark, points)
     build_index(rows, shard_values=150_000).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    assert index.selectExpr("count(DISTINCT shard)", "sum(size(ids))").first() == (3, 9000)
+    assert index.selectExpr("count(DISTINCT shard)", "sum(size(flatten(ids)))").first() == (3, 9000)
 
     found = listed(nearest(rows.where("vec_id % 20 = 0"), index, 10, block_values=15_000))
     exact = brute_force(points, 20, 10, euclidean=True)
