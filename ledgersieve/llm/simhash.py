@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm.tasks import utf8, with_computed
 from ledgersieve.operators.graphs import connected_components
+from ledgersieve.operators.key_filter import with_keys, without_keys
 from ledgersieve.operators.relational import lookup, summarize
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.staging import stage, stage_measured
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -67,12 +68,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows with one id are taken to be copies, of which one stays. Rows without an id all stay.
+    Rows with one id are taken to be copies, of which one stays. Rows without an id all stay. The
+    ids that go or repeat are found without the texts, and only rows that may have one are shuffled.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "semi")
-    return documents.where("doc_id IS NULL").unionByName(kept)
+    groups = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    ids = summarize(groups, ["doc_id"], stays="bool_or(doc_id = component_id)", copies="count(1)")
+    affected, seen = stage_measured(ids.where("NOT stays OR copies > 1"), repeated="count_if(stays)")
+    kept = without_keys(documents, affected.select("doc_id"))
+    if not seen["repeated"]:
+        return kept
+    repeated = with_keys(documents, affected.where("stays").select("doc_id"))
+    return kept.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def links(distinct: DataFrame, max_distance: int = 2, crowd: int = 32) -> DataFrame:
