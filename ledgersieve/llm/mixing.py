@@ -71,9 +71,10 @@ class Mix:
     """The mixes of a table of documents with ``doc_id``, ``source`` and ``text``.
 
     A document's size is its number of words between ASCII white space, 0 for a null text. Whole
-    documents are taken, so a source misses its target by at most half a document. The null source
-    is a source like any other. Rows with one id are all counted and are taken or left together;
-    a row without an id draws its ticket by its text. An empty table gives empty mixes.
+    documents are taken, so a source misses its target by at most half a document: the one on the
+    boundary is taken if half of its words or more are still missing. The null source is a source
+    like any other. Rows with one id are all counted and are taken or left together; a row without
+    an id draws its ticket by its text. An empty table gives empty mixes.
 
     Args:
         documents: What to mix. Their texts are read once here.

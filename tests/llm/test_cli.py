@@ -49,3 +49,14 @@ def test_a_stored_index_and_the_exact_search_agree(spark, tmp_path, run):
     exact = sorted(run("top-k", "points", *asked, "--metric", "euclidean").collect())
     run("index", "points")
     assert sorted(run("nearest", "index", *asked).collect()) == exact and len(exact) == 58
+
+
+def test_runs_chats_and_alignments(spark, tmp_path, run):
+    rows = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, repeat('go ', 6) AS text")
+    rows.write.parquet(str(tmp_path / "turns"))
+    sides = "--a", queries.tokenizer_file(queries.BYTES_FILE)
+    sides += "--b", queries.tokenizer_file(queries.PIECES_FILE)
+    assert run("find-runs", "turns").first().collapsed == "go "
+    assert run("format-chats", "turns", "--template", "chatml").first().formatted[:17] == "<|im_start|>user\n"
+    assert run("align", "turns", *sides).first().n_groups == 7
+    assert sorted(row["count"] for row in run("pair-tokens", "turns", *sides).collect()) == [1, 6]

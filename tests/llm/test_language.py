@@ -3,9 +3,10 @@
 from zlib import crc32
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from ledgersieve.llm import queries
+from ledgersieve.llm import language, queries
 from ledgersieve.llm.language import fit_dictionaries, identify
 from tests.llm.texts import ODD_TEXTS, by_id, prose, table, with_extras, with_ids
 
@@ -88,3 +89,21 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, diction
     assert judged.columns == ["doc_id", "text", "odd.`name", "lang_pred", "score", "rejected"]
     assert [row.lang_pred for row in judged.collect()] == ["aa"] * 3
     assert identify(rows.limit(0), dictionaries).collect() == []
+
+
+def test_sample_sizes_and_margins_equal_a_plain_computation(spark, labelled):
+    dictionaries = fit_dictionaries(labelled, passages_per_language=10, passage_length=5_000)
+    for name, own in SYLLABLES.items():
+        texts = sorted((prose(n, 120, own) for n in range(60)), key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42))
+        assert dictionaries[name].decode() == "".join(f" {text} " for text in texts[:10])
+
+    mixed = [f"{prose(n, 90 * n, SYLLABLES['aa'])} {prose(n, 400, SYLLABLES['bb'])}" for n in range(1, 12)]
+    for text, row in zip(mixed, by_id(identify(table(spark, mixed), dictionaries)), strict=True):
+        spaced = f" {text} ".encode()
+        blocks = [spaced[at : at + 4096] + bytes(64) for at in range(0, len(spaced), 4096)]
+        (fewest, name), (more, _) = sorted(
+            (sum(len(language._compressor(content).compress(block)) for block in blocks), name)
+            for name, content in dictionaries.items()
+        )
+        assert (row["lang_pred"], row["score"]) == (name, 1 - fewest / more)
+        assert row["rejected"] == (row["score"] < 0.01)
