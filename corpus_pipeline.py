@@ -2,7 +2,7 @@
 
 Each stage takes the session, the stored documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given, whatever those are. An empty table
-passes through all of them.
+passes through all of them, and each works on the whole of a text, however long.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents whose language is in doubt, as is that of null and letterless texts.
 
     The languages are learned from the documents' own labels, so without any label all documents
-    go. A null label alone is no reason to go, and labels are not changed.
+    go. A null label alone is no reason to go, and labels are not changed. A tie between two
+    languages is doubt too. Repeated rows stay or go together.
     """
     dictionaries = language.fit_dictionaries(docs.where(~queries.held_out()))
     judged = language.identify(_with_whole_row(docs), dictionaries)
@@ -26,14 +27,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the smallest id of each group of near copies, and all without an id."""
+    """Keep one row with the smallest id of each group of near copies, and all without an id.
+
+    Null and blank texts are copies of each other, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what a document with a smaller id also holds, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes. One that loses none is unchanged, even if it is null.
+    A document that loses all its words goes. One that loses none is unchanged, even if it is null
+    or empty. Rows with one id take nothing from each other, so repeated rows are cut alike and stay.
     """
     cut = substring_dedup.remove_repeats(_with_whole_row(docs), window=13, from_files=True)
     shortened = F.col("row").withField("text", F.col("text"))
@@ -48,13 +53,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its own id, so that sources meet their weights.
 
-    The null source is a source like any other.
+    The null source is a source like any other. Null and empty texts count no words, but are taken
+    as often as their ids decide. Repeated rows all count, and are taken equally often.
     """
     return mixing.Mix(docs, mixing.in_rotation(*queries.SOURCE_WEIGHTS)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row its token ids, and a digest of their decoded text. A null text has no ids."""
+    """Per row its token ids, and a digest of their decoded text.
+
+    A null or blank text has no ids and decodes to nothing. Repeated rows stay repeated.
+    """
     tokenizer = bpe.BytePairTokenizer(queries.tokenizer_file(queries.BPE_FILE))
     return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
