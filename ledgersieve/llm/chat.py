@@ -53,13 +53,12 @@ def format_conversations(
     placed = OrderedGroups.of(sized, ["conv_id"]).running(_TURN_ORDER, stop=("sum", "width")).rows
     placed = placed.withColumn("start", F.col("stop") - F.col("width"))
     turn = F.struct("start", "stop", "role", "text", "label", "level")
+    is_escaped = (F.col("level") > 0) | F.col("label").startswith(template.escape)
     parts = placed.groupBy("conv_id", F.expr(f"start div {part_chars}").alias("part")).agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.min("start").alias("origin"),
         F.count("*").alias("n_turns"),
-        F.count_if((F.col("level") > 0) | F.col("label").startswith(template.escape)).alias(
-            "n_escaped"
-        ),
+        F.count_if(is_escaped).alias("n_escaped"),
     )
 
     def span(turn: Column) -> Column:
@@ -97,8 +96,8 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = HEADINGS)
 
         return F.transform(F.transform("loss_spans", content), template.unescaped)
 
-    read = {"turns": template.parse(F.col("formatted")), "loss_texts": F.transform(wide, covered)[0]}
-    return formatted.withColumns(read)
+    turns, loss_texts = template.parse(F.col("formatted")), F.transform(wide, covered)[0]
+    return formatted.withColumns({"turns": turns, "loss_texts": loss_texts})
 
 
 def _settled(turns: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -71,11 +71,11 @@ def top_k(
     stored_as = "long" if are_integers else "double"
     asking, asked = (vectors.usable(side, stored_as) for side in (queries, candidates))
     members = F.collect_list(F.struct("id", "vector")).alias("members")
-    shards = stage(by_shard(asked, shard_values).agg(members).select("members.id", "members.vector"))
+    shards = by_shard(asked, shard_values).agg(members).select("members.id", "members.vector")
     score_type = "long" if scale and not euclidean else stored_as
     order = F.asc("score") if euclidean else F.desc("score")
     search = TileSearch(partial(_search_tile, k, euclidean, scale=scale), score_type, order, k)
-    return search.best(asking, shards, block_values)
+    return search.best(asking, stage(shards), block_values)
 
 
 def segment_statistics(points: np.ndarray) -> list[np.ndarray]:
@@ -111,7 +111,9 @@ class _Side:
         return _Side(self.ids[part], self.points[part], [one[part] for one in self.resolutions])
 
 
-def _search_tile(k: int, euclidean: bool, block: pa.Table, shard: pa.Table, scale: int | None = None):
+def _search_tile(
+    k: int, euclidean: bool, block: pa.Table, shard: pa.Table, scale: int | None = None
+):
     asking, asked = vectors.matrices(block["vector"], shard["vector"])
     whole = not euclidean and bool(scale or asked.dtype == np.int64)
     if scale:

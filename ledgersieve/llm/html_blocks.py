@@ -187,7 +187,7 @@ class _Reader:
         if tag in _BLOCKS:
             element = Element(element, tag, attributes, len(self._blocks))
             self._elements.append(element)
-        elif element.tag not in HEADINGS and self._is_furniture(_hints(attributes, only_plain=True)):
+        elif element.tag not in HEADINGS and self._is_furniture(attributes):
             unseen = True
         self._open.append((tag, element, in_link or tag == "a" and "href" in attributes, unseen))
         self._open_in[tag].append(element)
@@ -208,9 +208,9 @@ class _Reader:
         self._elements[0].last = len(self._blocks)
         return [element for element in self._elements if element.last > element.first], self._blocks
 
-    def _is_furniture(self, hints: set[str]) -> bool:
+    def _is_furniture(self, attributes: dict[str, str]) -> bool:
         """Judge an inline element. In a listing or in the middle of a sentence, only adverts go."""
-        if not hints:
+        if not (hints := _hints(attributes, only_plain=True)):
             return False
         in_sentence = "".join(self._pieces[-2:]).rstrip(", \t\r\n")[-1:].isalnum()
         return bool(hints & ADVERT_WORDS) or not (in_sentence or self._open_in["pre"])

@@ -33,6 +33,8 @@ from ledgersieve.llm.html_blocks import (
 )
 from ledgersieve.llm.tasks import strings, utf8, with_computed
 
+Weights = dict[Element, float]
+
 # Marks that end sentences and clauses in Latin, East Asian, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 # Elements that only ever form a part of a text, and those that say nothing about their content.
@@ -46,7 +48,9 @@ _HALVING_DISTANCE = 200
 # inside one that may be but holds a mark or a headline.
 _FURNITURE, _DOUBTFUL, _WRAPPER = 1e-6, 0.2, 0.7
 # Words by which a line says who made a remark, and when.
-_SIGNATURE = re.compile(r"\b(ago|commented|posted|replied|reply|says|wrote)\W*(\Z|(at|by|on)\b)", re.I)
+_SIGNATURE = re.compile(
+    r"\b(ago|commented|posted|replied|reply|says|wrote)\W*(\Z|(at|by|on)\b)", re.IGNORECASE
+)
 # How many lines, such as author and date, may stand on either side of a headline.
 _LINES_AROUND = 2
 
@@ -117,9 +121,7 @@ class _Path:
 class _Page:
     """The path of each block, and what the page's structure says about its paths."""
 
-    def __init__(
-        self, elements: list[Element], blocks: list[Block], title: str, weights: dict[Element, float]
-    ):
+    def __init__(self, elements: list[Element], blocks: list[Block], title: str, weights: Weights):
         self._elements, self._blocks, self._root = elements, blocks, elements[0]
         self._twins = defaultdict(list)
         for element in elements:
@@ -233,7 +235,7 @@ class _Page:
                     yield from [parent] if only_titled and parent is not self._root else twins
 
     def _is_record(self, element: Element) -> bool:
-        """The more an element's place speaks for a part of the text, the more must speak against."""
+        """The more its place suggests a part of the text, the stronger the signs must be."""
         first, last = self._blocks[element.first], self._blocks[element.last - 1]
         if first is last or first.element.tag == "h1":
             return False
@@ -307,7 +309,7 @@ class _Page:
         return not bare or element.tag == best.leaf.tag
 
 
-def _name_weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+def _name_weights(elements: list[Element], blocks: list[Block]) -> Weights:
     """For each element whose tag or names hint at furniture, what that leaves of a score."""
     marks, headlines, in_marks = Counter(), Counter(), set()
     for element in reversed(elements):
@@ -331,9 +333,10 @@ def _name_weights(elements: list[Element], blocks: list[Block]) -> dict[Element,
         size = element.last - element.first
         is_page_head = not element.hints.isdisjoint({"banner", "header", "masthead"})
         holds_text = headlines[element] and not is_page_head or size == len(blocks) > 2
+        is_beside_marks = in_marks and element not in in_marks and not marks[element]
         if holds_text or marks[element] == marks[None] > 0:
             weights[element] = _DOUBTFUL if element.is_plain_furniture else _WRAPPER
-        elif element.is_plain_furniture or in_marks and element not in in_marks and not marks[element]:
+        elif element.is_plain_furniture or is_beside_marks:
             weights[element] = _FURNITURE
         else:
             weights[element] = _DOUBTFUL

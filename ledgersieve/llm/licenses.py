@@ -52,7 +52,9 @@ _SPDX_EXPRESSION = re.compile(
     rf"{_SPDX_TAG}[\s(#*/]*+([\w.+-]+(?:[ \t)]++(?:and|or|with)[ \t(]++[\w.+-]+)*)"
 )
 # An identifier in such an expression, less what it says of later versions; or an exception.
-_SPDX_PART = re.compile(r"\bwith\s+\S+|\b(?:and|or)\s|([\w.-]+?)(?:-only|-or-later)?[+.]*(?![\w.+-])")
+_SPDX_PART = re.compile(
+    r"\bwith\s+\S+|\b(?:and|or)\s|([\w.-]+?)(?:-only|-or-later)?[+.]*(?![\w.+-])"
+)
 _COLUMNS = (
     "license string, dice double, "
     "matches array<struct<license: string, dice: double, start: int, stop: int>>"
@@ -75,8 +77,8 @@ def common_templates() -> list[Template]:
     templates = [Template("LicenseRef-Unknown", _SPDX_TAG, _SPDX_TAG)]
     for family, wording in listed["licenses"].items():
         for version in wording.get("versions", [""]):
-            identifier, filled = family.replace("{}", version), methodcaller("replace", "{}", version)
-            names = [*map(filled, wording.get("names", []))]
+            filled = methodcaller("replace", "{}", version)
+            identifier, *names = map(filled, [family, *wording.get("names", [])])
             if not identifier.startswith("LicenseRef-"):
                 names += [identifier, f"the {identifier}"]
             names += [name.removeprefix("the ") for name in names]

@@ -91,7 +91,7 @@ class _Words:
         self.symbols[self.firsts[1:] - 1] = len(numbered.dictionary) + np.arange(len(texts))
 
     def without(self, dropped: np.ndarray) -> list[bytes | None]:
-        """Each text less the words at these places and the gaps before them; None if it has none."""
+        """Each text less these words and the gaps before them, or None if it loses none."""
         is_kept = ~_covered(self._ends[dropped - 1], self._ends[dropped], len(self._bytes))
         texts = [None] * len(self._padded)
         for text in np.flatnonzero(np.diff(np.searchsorted(dropped, self.firsts))):

@@ -25,7 +25,7 @@ class Level(NamedTuple):
 
     Attributes:
         symbols: Per node its symbol. Equal symbols derive equal stretches.
-        firsts: Per node the place of its first child on the level below, and then that level's size.
+        firsts: Per node the place of its first child one level below, and then that level's size.
         of_blocks: Whether a node's children are copies of one symbol rather than a pair.
     """
 

@@ -71,11 +71,11 @@ def drop_near_duplicates(
     Rows with one id are taken to be copies, of which one stays. Rows without an id all stay. The
     ids that go or repeat are found without the texts, and only rows that may have one are shuffled.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    groups = near_duplicate_groups(documents, shingle_words, max_distance).dropna(subset="doc_id")
     ids = summarize(groups, ["doc_id"], stays="bool_or(doc_id = component_id)", copies="count(1)")
-    affected, seen = stage_measured(ids.where("NOT stays OR copies > 1"), repeated="count_if(stays)")
+    affected, seen = stage_measured(ids.where("NOT stays OR copies > 1"), repeats="count_if(stays)")
     kept = without_keys(documents, affected.select("doc_id"))
-    if not seen["repeated"]:
+    if not seen["repeats"]:
         return kept
     repeated = with_keys(documents, affected.where("stays").select("doc_id"))
     return kept.union(repeated.dropDuplicates(["doc_id"]))

@@ -1,9 +1,9 @@
 """Search vectors where they are stored, in tiles of bounded size, and merge what the tiles find.
 
-The candidates are dealt into shards by a hash of the id, so that copies of one vector spread evenly,
-and each shard is stored whole in one row. That is their only shuffle. The queries are broadcast
-block by block, each block meets all shards in a scan, and only the best results move. A finished
-block is never redone.
+The candidates are dealt into shards by a hash of the id, so that copies of one vector spread
+evenly, and each shard is stored whole in one row. That is their only shuffle. The queries are
+broadcast block by block, each block meets all shards in a scan, and only the best results move. A
+finished block is never redone.
 """
 
 from __future__ import annotations
@@ -91,7 +91,8 @@ class TileSearch(NamedTuple):
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(self.order, "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         refusal = F.expr("raise_error('A score of query ' || query_id || ' does not fit 64 bits')")
-        return ranked.where(F.col("rank") <= self.k).withColumn("score", F.coalesce("score", refusal))
+        best = ranked.where(F.col("rank") <= self.k)
+        return best.withColumn("score", F.coalesce("score", refusal))
 
 
 def _dealt(vectors: DataFrame, name: str, part_values: int) -> tuple[DataFrame, int]:

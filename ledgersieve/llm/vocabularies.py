@@ -139,7 +139,7 @@ class JointEncoder:
         return [pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values) for ids in by_word]
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The spaced texts in parts that can be encoded apart, and where each text's parts begin."""
+        """The spaced texts in parts that can be encoded apart, and each text's first part."""
         spaced = np.frombuffer(b" ".join([b"", *texts.to_pylist()]), np.uint8)
         bounds = np.cumsum([0, *pc.binary_length(texts).to_numpy() + 1])
         is_cut = np.zeros(len(spaced) + 1, bool)

@@ -50,7 +50,8 @@ def brute_force(paths):
     def aligned(text):
         ours, theirs = [], []
         if text and "\N{LOWER ONE EIGHTH BLOCK}" not in text:
-            ours, theirs = first.encode(f" {text}", add_special_tokens=False).ids, second.encode(text)
+            ours = first.encode(f" {text}", add_special_tokens=False).ids
+            theirs = second.encode(text)
         sizes = [len(first.id_to_token(n)) for n in ours], list(map(piece_size, theirs))
         owners = ([n for n, size in enumerate(side) for _ in range(size)] for side in sizes)
         links = Counter(zip(*owners, strict=True))

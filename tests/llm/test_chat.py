@@ -81,7 +81,8 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
     rows = [(n % 400, n, chance.choice(roles), t) for n, t in enumerate([*texts, *ODD_TEXTS])]
 
     formatted = chat.format_conversations(conversations(spark, rows), template)
-    found, expected = by_id(chat.parse_conversations(formatted, template), "conv_id"), in_order(rows)
+    found = by_id(chat.parse_conversations(formatted, template), "conv_id")
+    expected = in_order(rows)
     assert len(found) == len(expected)
     for row in found:
         read, turns = read_turns(row["formatted"], template), expected[row["conv_id"]]

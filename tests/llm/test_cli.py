@@ -57,6 +57,7 @@ def test_runs_chats_and_alignments(spark, tmp_path, run):
     sides = "--a", queries.tokenizer_file(queries.BYTES_FILE)
     sides += "--b", queries.tokenizer_file(queries.PIECES_FILE)
     assert run("find-runs", "turns").first().collapsed == "go "
-    assert run("format-chats", "turns", "--template", "chatml").first().formatted[:17] == "<|im_start|>user\n"
+    chats = run("format-chats", "turns", "--template", "chatml")
+    assert chats.first().formatted.startswith("<|im_start|>user\ngo")
     assert run("align", "turns", *sides).first().n_groups == 7
     assert sorted(row["count"] for row in run("pair-tokens", "turns", *sides).collect()) == [1, 6]

@@ -139,8 +139,8 @@ def misleading_page(seed: int) -> str:
     before, beside, after = ("".join(chance.sample(furniture, size)) for size in (1, 2, 2))
     page = (
         f"{before}<div class='{outer}'><article class='{own}'><{heading}>The title</{heading}>"
-        f"<div class='{body}'>{{opening}}<div class=ad-slot>{{notice}}</div>{{rest}}</div></article>"
-        f"{beside}</div>{after}"
+        f"<div class='{body}'>{{opening}}<div class=ad-slot>{{notice}}</div>{{rest}}</div>"
+        f"</article>{beside}</div>{after}"
     )
     return page.format(**PARTS)
 
@@ -153,7 +153,7 @@ def test_misleading_names_around_and_inside_an_article_lose_nothing():
 @pytest.mark.parametrize(
     "around, part, lines",
     [
-        ("{}", "<section><h2><a href='#{0}'>Part {0}</a></h2><p>{1}</section>", ["Part {0}", "{1}"]),
+        ("{}", "<section><h2><a href=#{0}>Part {0}</a></h2><p>{1}</section>", ["Part {0}", "{1}"]),
         ("{}", "<section><p>{1}<p>Source: own data</section>", ["{1}", "Source: own data"]),
         ("<ol>{}</ol>", "<li><p>Step {0}</p><p>{1}</p></li>", ["Step {0}", "{1}"]),
     ],
@@ -183,7 +183,8 @@ def test_inline_elements(html, text):
 
 def test_path_totals_and_scores_equal_a_walk_over_the_tree():
     chance = random.Random(6)
-    leaves = (f"<{t}>{sentences(n, n % 4 + 1)}</{t}>" for n, t in enumerate(chance.choices(["p", "h3", "pre"], k=60)))
+    tags = chance.choices(["p", "h3", "pre"], k=60)
+    leaves = (f"<{tag}>{sentences(n, n % 4 + 1)}</{tag}>" for n, tag in enumerate(tags))
     html = "".join(f"<div>{''.join(next(leaves) for _ in range(12))}</div>" for _ in range(5))
     texts = defaultdict(list)
     for column in ElementTree.fromstring(f"<body>{html}</body>"):

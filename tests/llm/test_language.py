@@ -94,10 +94,11 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, diction
 def test_sample_sizes_and_margins_equal_a_plain_computation(spark, labelled):
     dictionaries = fit_dictionaries(labelled, passages_per_language=10, passage_length=5_000)
     for name, own in SYLLABLES.items():
-        texts = sorted((prose(n, 120, own) for n in range(60)), key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42))
+        texts = [prose(n, 120, own) for n in range(60)]
+        texts.sort(key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42))
         assert dictionaries[name].decode() == "".join(f" {text} " for text in texts[:10])
 
-    mixed = [f"{prose(n, 90 * n, SYLLABLES['aa'])} {prose(n, 400, SYLLABLES['bb'])}" for n in range(1, 12)]
+    mixed = [f"{prose(n, 90 * n)} {prose(n, 400, SYLLABLES['bb'])}" for n in range(1, 12)]
     for text, row in zip(mixed, by_id(identify(table(spark, mixed), dictionaries)), strict=True):
         spaced = f" {text} ".encode()
         blocks = [spaced[at : at + 4096] + bytes(64) for at in range(0, len(spaced), 4096)]

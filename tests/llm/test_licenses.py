@@ -56,7 +56,7 @@ def test_edited_wording_matches_but_another_name_does_not(scanner):
     "text, expected",
     [
         ("SPDX-License-Identifier: MIT AND GPL-3.0-only", {"MIT", "GPL-3.0"}),
-        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT */", {"GPL-2.0", "MIT"}),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT", {"GPL-2.0", "MIT"}),
         ("SPDX-License-Identifier: MIT-0", {"MIT-0"}),
         ("SPDX-License-Identifier: BSD-3-Clause-Clear", {"BSD-3-Clause-Clear"}),
         ("SPDX-License-Identifier: MIT-Modern-Variant", {"LicenseRef-Unknown"}),
@@ -87,7 +87,8 @@ def test_the_strongest_of_several_templates_wins(templates, words):
         for start in (at for at, bigram in enumerate(pairwise(words)) if bigram in wanted):
             sizes = range(2, 3 * (len(template) - 1) // 2 + 2)
             passages = (set(pairwise(words[start : start + size])) for size in sizes)
-            scored = ((2 * len(p & wanted) / (len(p) + len(wanted)), len(p & wanted)) for p in passages)
+            counts = ((len(passage & wanted), len(passage)) for passage in passages)
+            scored = ((2 * shared / (size + len(wanted)), shared) for shared, size in counts)
             dice, shared = max(scored, key=lambda score: score[0])
             strengths += [(-dice * shared, str(number), start, dice)] * (dice >= 0.8)
     given = [Template(str(number), " ".join(own)) for number, own in enumerate(templates)]

@@ -98,7 +98,8 @@ def test_a_very_large_vector_is_a_candidate_like_any_other(spark):
 
 
 def test_products_beyond_64_bits_are_exact_and_fail_only_if_returned(spark):
-    rows = embeddings(spark, np.array([[1e30, 1e30, 1], [1e30, -1e30, 3], [0, 0, 2], [-1e30, 0, 9]]))
+    points = np.array([[1e30, 1e30, 1], [1e30, -1e30, 3], [0, 0, 2], [-1e30, 0, 9]])
+    rows = embeddings(spark, points)
     query = rows.where("vec_id = 0")
     assert listed(top_k(query, rows, 2, scale=1)) == [(0, 1, 1, 3), (0, 2, 2, 2)]
     with pytest.raises(Exception, match="query 0 does not fit 64 bits"):
