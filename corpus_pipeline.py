@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out what a document with a smaller id also holds, and bring ``n_chars`` up to date.
 
     A document that loses all its words goes. One that loses none is unchanged, even if it is null
-    or empty. Rows with one id take nothing from each other, so repeated rows are cut alike and stay.
+    or empty. Rows with one id take nothing from each other, so repeated rows are cut alike.
     """
     cut = substring_dedup.remove_repeats(_with_whole_row(docs), window=13, from_files=True)
     shortened = F.col("row").withField("text", F.col("text"))
