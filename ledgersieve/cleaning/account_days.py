@@ -2,7 +2,8 @@
 
 A delivery stores only what it changes: per account and day the entries and payments that it adds,
 and as negative figures the payments that its reversals take back. Readers add these up, so a merge
-never reads the stored totals to update them.
+never reads the stored totals to update them. The payments are also kept by their exact time, for
+the two days that a baseline covers only in part.
 
 For the first of each month there is also a snapshot of every account's last active day before it.
 Entries never vanish, so a late one can only raise that day, and is appended to the later snapshots.
@@ -12,17 +13,20 @@ The last active day before any time then follows from one snapshot and the days
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.literals import literal
 from ledgersieve.functions.money import total
+from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, lookup, summarize, union
+from ledgersieve.settings import Period
 from ledgersieve.sources.batches import AppendedTable
 
 ACCOUNT_DAY = ("account_id", "txn_date")
+_PAYMENTS = (*ACCOUNT_DAY, "out_count", "out_value")
 
 # A month with a smaller share of a delivery's busiest month, as a mistyped date has, gets no
 # snapshot by that delivery. Its times are served from the snapshot before.
@@ -41,12 +45,16 @@ class AccountDays:
     def __init__(self, spark: SparkSession, path: str, before: int | None = None):
         self._changes = AppendedTable(spark, f"{path}/totals", "txn_date", partition="month")
         self._snapshots = AppendedTable(spark, f"{path}/last_active", partition="month")
-        self._before = before
+        self._payments = AppendedTable(spark, f"{path}/payments", "txn_date", partition="month")
+        self._spark, self._before = spark, before
 
     def deliveries(self) -> list[int]:
-        return sorted(set(self._changes.batches()) & set(self._snapshots.batches()))
+        tables = self._changes, self._snapshots, self._payments
+        return sorted(set.intersection(*(set(table.batches()) for table in tables)))
 
-    def add(self, delivery: int, entries: DataFrame, is_new: str, was_out: str, is_out: str) -> None:
+    def add(
+        self, delivery: int, entries: DataFrame, is_new: str, was_out: str, is_out: str
+    ) -> None:
         """Store what a delivery changes. Doing so again replaces that and doubles nothing.
 
         Args:
@@ -56,17 +64,27 @@ class AccountDays:
             was_out: A condition for those that counted as a payment so far.
             is_out: A condition for those that do from now on.
         """
-        dated = entries.where("account_id IS NOT NULL AND txn_date IS NOT NULL")
+        dated = extend(
+            entries.where("account_id IS NOT NULL AND txn_date IS NOT NULL"),
+            month="trunc(txn_date, 'month')",
+            out_count=f"if({is_out}, 1, 0) - if({was_out}, 1, 0)",
+            out_value="CAST(out_count * amount AS decimal(18,2))",
+        )
+        payments = dated.where("out_count != 0").select(*_PAYMENTS, "ts", "month")
         days = summarize(
-            extend(dated, sign=f"if({is_out}, 1, 0) - if({was_out}, 1, 0)"),
-            ACCOUNT_DAY,
+            dated,
+            [*ACCOUNT_DAY, "month"],
             entry_count=f"count_if({is_new})",
-            out_count="sum(sign)",
-            out_value=total("sign * amount"),
+            out_count="sum(out_count)",
+            out_value=total("out_value"),
             first_ts="min(ts)",
         ).where("entry_count != 0 OR out_count != 0 OR out_value != 0")
-        stored = self._changes.write(delivery, extend(days, month="trunc(txn_date, 'month')"))
-        self._snapshots.write(delivery, self._snapshot_rows(delivery, stored))
+
+        def store_days() -> None:
+            stored = self._changes.write(delivery, days)
+            self._snapshots.write(delivery, self._snapshot_rows(delivery, stored))
+
+        together(self._spark, [store_days, lambda: self._payments.write(delivery, payments)])
 
     def totals(self, since: date | None = None) -> DataFrame:
         """Per account and active day, from a date on or of all time.
@@ -76,24 +94,32 @@ class AccountDays:
         """
         # An account has at most one row per calendar day here.
         previous = "lag(txn_date) OVER (PARTITION BY account_id ORDER BY txn_date)"
-        days = _added_up(self._between(since, None, self._before))
+        figures = {name: f"sum({name})" for name in ("entry_count", "out_count")}
+        figures["out_value"] = total("out_value")
+        changes = _between(self._changes, since, None, self._before)
+        days = summarize(changes, ACCOUNT_DAY, **figures, revisions="int(count(1) - 1)")
         if since is not None:
-            earlier = self.last_active(datetime.combine(since, time())).toDF("account_id", "earlier")
-            days, previous = lookup(days, earlier, ["account_id"]), f"coalesce({previous}, earlier)"
-        figures = "entry_count", "out_count", "out_value"
+            earlier = self.last_active(datetime.combine(since, time()))
+            days = lookup(days, earlier.toDF("account_id", "earlier"), ["account_id"])
+            previous = f"coalesce({previous}, earlier)"
         return days.selectExpr(*ACCOUNT_DAY, *figures, f"{previous} AS previous_date", "revisions")
 
-    def outflows(self, first: date, last: date) -> DataFrame:
-        """The ``day_count`` and ``day_value`` of each account's payments on a range of whole days."""
-        changes = self._between(first, last, self._before).where("out_count != 0 OR out_value != 0")
-        paid = _added_up(changes).where("out_count > 0")
-        return paid.selectExpr(*ACCOUNT_DAY, "out_count AS day_count", "out_value AS day_value")
+    def outflows(self, period: Period) -> DataFrame:
+        """Per account and day, the ``day_count`` and ``day_value`` of its payments in a period."""
+        first, last, day = period.start.date(), period.end.date(), timedelta(days=1)
+        parts = [_between(self._changes, first + day, last - day, self._before)]
+        for end in {first, last}:
+            parts.append(_between(self._payments, end, end, self._before).where(period.condition))
+        changes = union(part.select(*_PAYMENTS) for part in parts)
+        figures = {"day_count": "sum(out_count)", "day_value": total("out_value")}
+        paid = changes.where("out_count != 0 OR out_value != 0")
+        return summarize(paid, ACCOUNT_DAY, **figures).where("day_count > 0")
 
     def last_active(self, before: datetime) -> DataFrame:
         """Per ``account_id``, the ``txn_date`` of its latest entry before a time."""
         base = _latest(self._snapshot_months(self._before), before.date())
-        days = self._between(base, before.date(), self._before).where(f"first_ts < {literal(before)}")
-        known = self._with_snapshot(days, base, self._before)
+        days = _between(self._changes, base, before.date(), self._before)
+        known = self._with_snapshot(days.where(f"first_ts < {literal(before)}"), base, self._before)
         return summarize(known, ["account_id"], txn_date="max(txn_date)")
 
     def _snapshot_rows(self, delivery: int, changes: DataFrame) -> DataFrame:
@@ -108,7 +134,7 @@ class AccountDays:
         parts = [_last_days_before(active, existing)]
         for base, months in groupby(new, key=lambda month: _latest(existing, month)):
             months = list(months)
-            days = union([self._between(base, months[-1], delivery + 1), active])
+            days = union([_between(self._changes, base, months[-1], delivery + 1), active])
             parts.append(_last_days_before(self._with_snapshot(days, base, delivery), months))
         return union(parts)
 
@@ -119,26 +145,19 @@ class AccountDays:
         held = [self._snapshots.read(before).where(f"month = {literal(month)}")] if month else []
         return union(part.select(*ACCOUNT_DAY) for part in [days, *held])
 
-    def _between(self, first: date | None, last: date | None, before: int | None) -> DataFrame:
-        changes = self._changes.read(before)
-        if changes is None:
-            raise FileNotFoundError(f"There are no daily totals in {self._changes.path}")
-        for day, test in ((first, ">="), (last, "<=")):
-            if day is not None:
-                month = literal(day.replace(day=1))
-                changes = changes.where(f"month {test} {month} AND txn_date {test} {literal(day)}")
-        return changes
-
 
-def _added_up(changes: DataFrame) -> DataFrame:
-    return summarize(
-        changes,
-        ACCOUNT_DAY,
-        entry_count="sum(entry_count)",
-        out_count="sum(out_count)",
-        out_value=total("out_value"),
-        revisions="int(count(1) - 1)",
-    )
+def _between(
+    table: AppendedTable, first: date | None, last: date | None, before: int | None
+) -> DataFrame:
+    """A range of days of the deliveries before one. The folders of other months stay shut."""
+    rows = table.read(before)
+    if rows is None:
+        raise FileNotFoundError(f"There are no daily totals in {table.path}")
+    for day, test in ((first, ">="), (last, "<=")):
+        if day is not None:
+            month = literal(day.replace(day=1))
+            rows = rows.where(f"month {test} {month} AND txn_date {test} {literal(day)}")
+    return rows
 
 
 def _latest(months: Sequence[date], day: date) -> date | None:
@@ -153,4 +172,5 @@ def _last_days_before(days: DataFrame, months: Sequence[date]) -> DataFrame:
     calendar = f"CAST(array({', '.join(map(literal, months))}) AS array<date>)"
     served = f"filter({calendar}, m -> m > txn_date AND coalesce(m <= next_date, true))"
     following = "lead(txn_date) OVER (PARTITION BY account_id ORDER BY txn_date)"
-    return extend(lasts, next_date=following).selectExpr(*ACCOUNT_DAY, f"explode({served}) AS month")
+    followed = extend(lasts, next_date=following)
+    return followed.selectExpr(*ACCOUNT_DAY, f"explode({served}) AS month")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime, time, timedelta
+from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from ledgersieve.cleaning.reversals import IS_REVERSED, STATUS, Reversals
 from ledgersieve.functions.literals import literal, named, one_of
 from ledgersieve.functions.money import total
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
-from ledgersieve.functions.times import TICK
 from ledgersieve.operators.concurrency import once, together
 from ledgersieve.operators.enrichment import BUCKET, DayBuckets, Lookup, enriched
 from ledgersieve.operators.relational import extend, idles_cores, lookup, spread, summarize, union
@@ -112,7 +111,7 @@ class Books:
         return (*self.master.inputs.layout("ledger").carried, *extras.among(self.ledger.columns))
 
     def with_history(self, since: datetime = datetime.min) -> Books:
-        """A copy of these books that finds reversals, and active days from a time on, in one pass."""
+        """These books, finding reversals and the active days since a time in one pass."""
         return replace(self, history=self.history or History(self.ledger, self.bank, since=since))
 
     def sharing_history(
@@ -221,7 +220,8 @@ class Books:
         steps = [located, *self._preparations(wanted, has_status)]
         (books, buckets), *_ = together(self.spark, steps)
         is_early = _any_of(wanted, _NEEDS_PARTIES) and "notes" not in wanted
-        rows, lookups = with_parties(books.kept()) if is_early else books.kept(), self._lookups(wanted)
+        rows = with_parties(books.kept()) if is_early else books.kept()
+        lookups = self._lookups(wanted)
         if has_status:
             rows = extend(self.reversals.mark(rows, books._keys, lookups, buckets), status=STATUS)
         else:
@@ -266,7 +266,8 @@ class Books:
     def _keys(self) -> DataFrame:
         """What all rows, kept or not, are looked up by. No narration has to be read for that."""
         keys = "entry_id", "txn_id", "account_id", "ts"
-        return self.ledger.selectExpr(*keys, *named(amount="abs(signed_amount)", txn_date="date(ts)"))
+        derived = named(amount="abs(signed_amount)", txn_date="date(ts)")
+        return self.ledger.selectExpr(*keys, *derived)
 
     def _payments(self, period: Period) -> DataFrame:
         """A period's outflows, whenever recorded and whatever their status.
@@ -279,9 +280,10 @@ class Books:
         marked = ever.mark(books.kept(), books._keys, self._lookups(["category"]))
         doubts = named(in_doubt=IS_REVERSED, notes=f"if({IS_REVERSED}, notes, NULL)")
         outflows = marked.where(f"{_CATEGORY} = 'Outflow'").selectExpr(
-            *ENTRY_COLUMNS, "txn_id", "txn_date", "recorded_at", *doubts
+            *ENTRY_COLUMNS, "txn_id", "txn_date", *doubts, "recorded_at"
         )
-        return stage(outflows.distinct().sortWithinPartitions("in_doubt"))
+        distinct = summarize(outflows, outflows.columns[:-1], recorded_at=f"min({RECORDED})")
+        return stage(distinct.sortWithinPartitions("in_doubt"))
 
     def _preparations(self, wanted: Sequence[str], has_status: bool) -> list[Callable]:
         """Actions that compute the lookups which the columns need."""
@@ -323,7 +325,7 @@ class CleanedBooks(Books):
     narrations for reversals first.
 
     Attributes:
-        days: The stored daily totals, which stand in for all entries of whole earlier days.
+        days: The stored daily totals, which stand in for all entries before a period.
         current: Turns the stored rows of some days into entries with ``CLEAN_COLUMNS``.
     """
 
@@ -337,18 +339,7 @@ class CleanedBooks(Books):
         return self.days.last_active(before)
 
     def daily_outflows(self, period: Period) -> DataFrame:
-        """Whole days come from the totals. Only the entries of partly covered days are read."""
-        first = (period.start - TICK).date() + timedelta(days=1)
-        last = (period.end + TICK).date() - timedelta(days=1)
-        from_entries = super().daily_outflows
-        if first > last:
-            return from_entries(period)
-        edges = [
-            Period(period.start, datetime.combine(first, time.min) - TICK),
-            Period(datetime.combine(last, time.max) + TICK, period.end),
-        ]
-        partial_days = (from_entries(edge) for edge in edges if edge.start <= edge.end)
-        return union([self.days.outflows(first, last), *partial_days])
+        return self.days.outflows(period)
 
     def kept(self, period: Period | None = None) -> DataFrame:
         rows = self.ledger

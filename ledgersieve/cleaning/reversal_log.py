@@ -34,7 +34,7 @@ class ReversalLog:
         return Reversals(self._table.read(before=delivery + 1))
 
     def affected_by(self, delivery: int, originals: AppendedTable) -> DataFrame | None:
-        """The kept rows of earlier deliveries whose marks this one may change, with their ``batch``.
+        """The earlier kept rows whose marks a delivery may change, with their ``batch``.
 
         Those are the rows that its reversals name, and those named by a system reversal that one
         of its adjustments now cancels. The table must have the ``ORIGINALS_INDEX``, and only the

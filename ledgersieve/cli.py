@@ -130,7 +130,7 @@ class Commands:
         validation.validate(delivered, self.output).orderBy("check_name").show(truncate=False)
 
     def audit(self) -> None:
-        """List every file of the given inputs, their united columns, and all that cannot be read."""
+        """List the given inputs' files, their united columns, and all that cannot be read."""
         trees = {name: path for name in _INPUTS if (path := getattr(self.options, name))}
         if not trees:
             raise SystemExit("Name the folder of at least one input, such as --ledger")

@@ -105,7 +105,8 @@ def enriched(
         return buckets.dealt(rows) if buckets else rows
 
     kept = [identity, buckets.day] if buckets else [identity]
-    found = union(together(rows.sparkSession, (partial(one.found_for, keys, kept) for one in large)))
+    searches = (partial(one.found_for, keys, kept) for one in large)
+    found = union(together(rows.sparkSession, searches))
     values = {column: f"max({column})" for column in found.columns if column not in kept}
     if not buckets:
         return rows.join(summarize(found, kept, **values), identity, "left")

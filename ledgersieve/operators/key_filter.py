@@ -1,4 +1,4 @@
-"""Tell, without a shuffle, which rows may have a key from a table that is too large to broadcast."""
+"""Tell, without a shuffle, which rows may match a table that is too large to broadcast."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ class LedgerArchive:
         self._table = AppendedTable(folder.spark, folder / "archive", "entry_id", "month", index)
 
     def add(self, delivery: int, books: Books) -> None:
-        """Store and index a delivery's new entries, unless that is done. Nothing older is touched."""
+        """Store and index a delivery's new entries, unless that is done."""
         if delivery in self._table.batches():
             log.info("Delivery %d is already archived", delivery)
             self._table.complete_index()

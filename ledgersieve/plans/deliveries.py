@@ -11,7 +11,7 @@ from ledgersieve.cleaning.books import CLEAN_COLUMNS, ENTRY_KINDS, Books, Cleane
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.cleaning.reversal_log import ORIGINALS_INDEX, ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
-from ledgersieve.functions.literals import named, one_of
+from ledgersieve.functions.literals import named
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, union
@@ -65,15 +65,15 @@ class MergedLedger:
 
     def books(self, master: MasterData) -> CleanedBooks:
         """The table, ready to be screened."""
-        return CleanedBooks(self._versions(), master, days=self.account_days(), current=self._current)
+        days = self.account_days()
+        return CleanedBooks(self._versions(), master, days=days, current=self._current)
 
     def _merge(self, delivery: int, books: Books) -> None:
-        stored = self._entries.versions(before=delivery)
         reversals, new = together(
             books.spark,
             [
                 lambda: self._reversals.add(delivery, books),
-                lambda: _new_entries(delivery, books, stored),
+                lambda: _new_entries(delivery, books, self._entries.changes),
             ],
         )
         revisited, _ = together(
@@ -123,12 +123,11 @@ def _fixed_columns(books: Books) -> list[str]:
     return [column for column in columns if column not in ("status", *PARTY_FIELDS)]
 
 
-def _new_entries(delivery: int, books: Books, stored: DataFrame | None) -> DataFrame:
+def _new_entries(delivery: int, books: Books, stored: AppendedTable) -> DataFrame:
     """A delivery's kept entries, still without a status, less those stored under their days."""
     kept = books.categorized(books.kept()).select(*_fixed_columns(books))
     entries, seen = stage_measured(books.without_copies(kept), days="collect_set(txn_date)")
-    if stored is not None:
-        same_days = stored.where(f"txn_date IS NULL OR {one_of('txn_date', seen['days'])}")
+    if (same_days := stored.read(before=delivery, days=[*seen["days"], None])) is not None:
         entries = entries.join(same_days.select("entry_id"), "entry_id", "anti")
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)

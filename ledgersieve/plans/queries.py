@@ -21,7 +21,6 @@ from ledgersieve.plans.archive import LedgerArchive
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.plans.register import AlertRegister
 from ledgersieve.reports import stored
-from ledgersieve.reports.scoring import Flags
 from ledgersieve.settings import DEFAULT_RUN_TIME
 from ledgersieve.sources import extras
 from ledgersieve.sources.dated_reports import DatedReports
@@ -223,19 +222,18 @@ def export_tree_screening(
     if trees is None:
         *held, _ = export_audit.in_table("", config.inputs(spark, sources)["export_files"])
         trees = {holding.input_name: holding.files for holding in held}
-    settings = {name: sources[name] for name in ("own_accounts", "wallet_limits") if name in sources}
+    settings = {name: sources[name] for name in sources.keys() & {"own_accounts", "wallet_limits"}}
     inputs = config.inputs(spark, {**settings, **trees})
     inputs.open_all()
     books = Books.of(inputs, config.bank)
     _, accounts, entries = runs.screen(books, config.period, run_date, store, config.rules)
 
-    flags = Flags(tuple(rule.flag for rule in config.rules))
-    raised = (f"if({name}, {flags.bit(name)}, 0)" for name in flags.names if name in entries.columns)
-    entries = entries.withColumn("_bits", F.expr(" + ".join(["0L", *raised]))).select(
+    flags, entries = stored.with_flag_bits(entries)
+    entries = entries.select(
         *ENTRY_COLUMNS,
         "status",
         "category",
-        F.expr(flags.listed("_bits")).alias("flags"),
+        F.expr(flags.listed()).alias("flags"),
         "risk_score",
         "risk_level",
         *(extras.under(entries, *column) for column in SHOWN_ENTRY_EXTRAS.items()),

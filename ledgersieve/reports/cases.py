@@ -40,7 +40,9 @@ def open_cases(screening: Screening, gap: timedelta, output: OutputFolder) -> Da
         "account_count": "count(DISTINCT account_id)",
         "flagged_value": total(),
     }
-    cases = summarize(entries, _CASE, case_id="min(entry_id)", **figures, flag_bits="bit_or(flag_bits)")
+    cases = summarize(
+        entries, _CASE, case_id="min(entry_id)", **figures, flag_bits="bit_or(flag_bits)"
+    )
     cases, count = stage_counted(extend(screening.scored(cases), queue="1"))
     queue = OrderedGroups.of(cases, ["queue"], count).running(_QUEUE_ORDER, queue_rank=("sum", "1"))
 
@@ -57,7 +59,8 @@ def open_cases(screening: Screening, gap: timedelta, output: OutputFolder) -> Da
 def _with_cases(screening: Screening, gap: timedelta) -> DataFrame:
     """The flagged entries, each with its subject and the time at which its case was opened."""
     holders = screening.books.master.accounts.select("account_id", "bvn")
-    owned = lookup(screening.flagged_entries().where("account_id IS NOT NULL"), holders, ["account_id"])
+    flagged = screening.flagged_entries().where("account_id IS NOT NULL")
+    owned = lookup(flagged, holders, ["account_id"])
     subjects = {"subject_type": "nvl2(bvn, 'person', 'account')", "subject": "nvl(bvn, account_id)"}
     entries, count = stage_counted(extend(owned, **subjects).drop("bvn"))
     opening = f"if(ts <= previous_ts + {literal(gap)}, NULL, ts)"

@@ -60,7 +60,7 @@ class RapidCashout(PatternRule):
     max_age: timedelta = timedelta(days=30)
 
     def find(self, considered: DataFrame, scope: Scope, apart_by: Sequence[str] = ()) -> DataFrame:
-        """Entries that differ in the columns ``apart_by`` are judged as if of different accounts."""
+        """Entries that differ in the columns ``apart_by`` count as of different accounts."""
         latest = (scope.span or scope.period).end
         young = considered.where(f"created_at >= {literal(latest - self.max_age)}")
         return _passed_through(young, scope, self.window, self.min_ratio, *apart_by)

@@ -32,6 +32,12 @@ def set_default(spark: SparkSession, name: str, value: str) -> None:
         spark.conf.set(name, value)
 
 
+def list_folders_in_bulk(spark: SparkSession) -> None:
+    """Have Spark list a table's folders with one task per core, rather than one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+
+
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a Spark setting a value for the length of a block."""

@@ -14,20 +14,23 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersieve import session
 from ledgersieve.operators.relational import extend, lookup, summarize, union
 from ledgersieve.operators.staging import stage
 from ledgersieve.sources import files
 from ledgersieve.sources.file_index import FileIndex
 from ledgersieve.sources.outputs import read_parquet, write_parquet
+from ledgersieve.sources.storage import NULL_FOLDER
 
 # How many folders of one size are compacted into one.
 _FAN_IN = 8
@@ -73,6 +76,7 @@ class AppendedTable:
         self.spark = spark
         self.path = path
         self._order, self._partition, self._file_index = order, partition, file_index
+        session.list_folders_in_bulk(spark)
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in order."""
@@ -97,11 +101,16 @@ class AppendedTable:
         return stored
 
     def read(
-        self, before: int | None = None, with_batch: bool = False, leads: DataFrame | None = None
+        self,
+        before: int | None = None,
+        with_batch: bool = False,
+        leads: DataFrame | None = None,
+        days: Iterable[date | None] | None = None,
     ) -> DataFrame | None:
         """The rows of the committed batches, or None if there is no such batch.
 
         With ``leads`` for the file index, only the files that may hold one of them are read.
+        With ``days`` instead, only the partitions of those dates are even listed.
         """
         index = self._index()
         paths = {folder: [folder] for folder in self._live(index, before)}
@@ -109,6 +118,9 @@ class AppendedTable:
             return None
         if leads is not None:
             paths = self._file_index.narrow(leads, self.path, list(paths))
+        elif days is not None:
+            wanted = {f"{self._partition}={day or NULL_FOLDER}" for day in days}
+            paths = {own: [f"{own}/{name}" for name in wanted & self._inside(own)] for own in paths}
         rows = self._rows(index, paths)
         if index.compacted and before is not None:
             rows = rows.where(f"batch < {before}")
@@ -116,12 +128,11 @@ class AppendedTable:
 
     def partitions(self, before: int | None = None) -> list[str]:
         """The values that have a folder, as their folders spell them."""
-        live = ",".join(self._live(self._index(), before))
-        found = files.matching(self.spark, self.path, f"{{{live}}}/{self._partition}=*")
-        return sorted({folder.rpartition("=")[2] for folder in found})
+        names = chain.from_iterable(map(self._inside, self._live(self._index(), before)))
+        return sorted({name.partition("=")[2] for name in names})
 
     def complete_index(self, scans: Mapping[str, DataFrame] | None = None) -> None:
-        """Sum up the folders that lack it, as after a stop. Until then, searches read them whole."""
+        """Sum up the folders that lack it, as after a stop. Till then, they are searched whole."""
         if self._file_index is None:
             return
         index = self._index()
@@ -167,6 +178,11 @@ class AppendedTable:
         index.compacted.append((level, ranges))
         index.recent = [batch for batch in index.recent if batch >= before]
 
+    def _inside(self, folder: str) -> set[str]:
+        """The names of a folder's partitions."""
+        found = files.matching(self.spark, f"{self.path}/{folder}", f"{self._partition}=*")
+        return {path.rpartition("/")[2] for path in found}
+
     def _live(self, index: _Index, before: int | None = None) -> list[str]:
         """The folders that hold committed batches, relative to the table's."""
         compacted = (held for _, held in index.compacted if before is None or held[0][0] < before)

@@ -1,4 +1,4 @@
-"""Expressions that turn the text of a cell into a value of its column's type, or null if it is none.
+"""Expressions that give the text of a cell its column's type, or null if it does not fit.
 
 They read two columns beside the cell: its file's ``_format``, and ``_from_1904`` for serial dates.
 """

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from ledgersieve.sources.formats import CsvFile, ExportFile, Lot, ParquetFile, WorkbookFile
 from ledgersieve.sources.layouts import Layout
-from ledgersieve.sources.storage import HIDDEN, Storage
+from ledgersieve.sources.storage import HIDDEN, NULL_FOLDER, Storage
 from ledgersieve.sources.xlsx import UNREADABLE
 
 _TEXTS = pa.list_(pa.string())
@@ -36,7 +36,6 @@ _SUMMARY = pa.struct(
 _FAULTS = (*UNREADABLE, csv.Error, pa.ArrowTypeError)
 # The folders of the form column=value that lie directly above a file.
 _VALUE_FOLDERS = re.compile(r"(?<![^/])(?:[^/=]+=[^/]+/)+(?=[^/]*\Z)")
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Decoder:
@@ -64,19 +63,22 @@ class Decoder:
 
     def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storages = {}
-        for row in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch))):
-            known = {"file_path": row["file_path"], "_format": row["format"], "_start": row["start"]}
-            summary = {"status": "ignored", "detail": "This is no workbook, CSV or Parquet export"}
-            if row["format"]:
-                if row["content"] is None and row["root"] not in storages:
-                    storages[row["root"]] = Storage(row["root"])
-                # Storage that fails is no fault of the file, so the task fails and is tried again.
-                with _opened(row, storages) as file:
-                    try:
-                        yield from self._records(self._export(file, row), row, known, summary)
-                    except _FAULTS as error:
-                        summary.update(status="unreadable", detail=f"{type(error).__name__}: {error}")
-            yield pa.RecordBatch.from_pylist([{**known, "_summary": summary}], self.schema)
+        for batch in batches:
+            for position in range(len(batch)):
+                (row,) = batch.slice(position, 1).to_pylist()
+                yield from self._file(row, storages)
+
+    def _file(self, row: dict, storages: dict[str, Storage]) -> Iterator[pa.RecordBatch]:
+        known = {"file_path": row["file_path"], "_format": row["format"], "_start": row["start"]}
+        summary = {"status": "ignored", "detail": "This is no workbook, CSV or Parquet export"}
+        if row["format"]:
+            # If storage fails to open it, that is no fault of the file, and the task is retried.
+            with _opened(row, storages) as file:
+                try:
+                    yield from self._records(self._export(file, row), row, known, summary)
+                except _FAULTS as error:
+                    summary.update(status="unreadable", detail=f"{type(error).__name__}: {error}")
+        yield pa.RecordBatch.from_pylist([{**known, "_summary": summary}], self.schema)
 
     def _export(self, file: pa.NativeFile, row: dict) -> ExportFile:
         is_strict = self._layout.style.strict
@@ -158,10 +160,12 @@ class Decoder:
         return pa.RecordBatch.from_pydict(columns, self.schema)
 
 
-def _opened(row: dict, storages: Mapping[str, Storage]) -> pa.NativeFile:
-    if row["content"] is None:
-        return storages[row["root"]].open(row["file_path"])
-    return pa.BufferReader(row["content"])
+def _opened(row: dict, storages: dict[str, Storage]) -> pa.NativeFile:
+    if row["content"] is not None:
+        return pa.BufferReader(row["content"])
+    if row["root"] not in storages:
+        storages[row["root"]] = Storage(row["root"])
+    return storages[row["root"]].open(row["file_path"])
 
 
 def _folder_values(file_path: str) -> tuple[str, dict[str, str | None]]:
@@ -170,7 +174,7 @@ def _folder_values(file_path: str) -> tuple[str, dict[str, str | None]]:
     if not found:
         return "", {}
     pairs = (map(unquote, folder.split("=", 1)) for folder in found[0].split("/")[:-1])
-    values = {name: None if text == _NULL_FOLDER else text for name, text in pairs}
+    values = {name: None if text == NULL_FOLDER else text for name, text in pairs}
     return file_path[: found.start()], values
 
 

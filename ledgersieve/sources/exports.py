@@ -47,17 +47,8 @@ class Exports:
 
     def __init__(self, given: ExportFiles, layout: Layout, needs_key: bool = True):
         self.layout, self._spark = layout, given.table.sparkSession
-        decoder = Decoder(layout, needs_key)
-        decoded = _dealt(given, layout).mapInArrow(decoder.decode, from_arrow_schema(decoder.schema))
-        values = {c: cells.typed(f"_cells.{c}", kind, layout.style) for c, kind in layout.types.items()}
-        misfits = (
-            f"if({c} IS NULL AND _cells.{c} != '', struct('{c}' AS name, _cells.{c} AS text), NULL)"
-            for c in layout.types
-        )
         self._staged, self._seen = stage_measured(
-            extend(decoded, **values)
-            .withColumn("_misfits", F.expr(f"array_compact(array({', '.join(misfits)}))"))
-            .drop("_cells"),
+            _decoded(given, layout, needs_key),
             lasting=True,
             _exports="count(_format)",
             _read="count_if(_summary.status = 'read')",
@@ -277,6 +268,18 @@ def conform(table: DataFrame, layout: Layout, *added: str) -> DataFrame:
     return table.select(*values, *map(F.expr, added))
 
 
+def _decoded(given: ExportFiles, layout: Layout, needs_key: bool) -> DataFrame:
+    """The decoder's rows with typed columns, and the cells that do not fit as ``_misfits``."""
+    decoder, style = Decoder(layout, needs_key), layout.style
+    rows = _dealt(given, layout).mapInArrow(decoder.decode, from_arrow_schema(decoder.schema))
+    values = {c: cells.typed(f"_cells.{c}", kind, style) for c, kind in layout.types.items()}
+    misfits = ", ".join(
+        f"if({c} IS NULL AND _cells.{c} != '', struct('{c}' AS name, _cells.{c} AS text), NULL)"
+        for c in layout.types
+    )
+    return extend(rows, **values, _misfits=f"array_compact(array({misfits}))").drop("_cells")
+
+
 def _dealt(given: ExportFiles, layout: Layout) -> DataFrame:
     """Ranges of the files' bytes, spread evenly, since decoding costs far more than moving them.
 
@@ -290,6 +293,7 @@ def _dealt(given: ExportFiles, layout: Layout) -> DataFrame:
         tasks = table.rdd.getNumPartitions()
     may_split = given.is_listing and not layout.style.line_breaks
     step = first_case([("format = 'csv'", str(_BYTES_PER_TASK))] * may_split, "size + 1")
-    ranges = extend(table, start=f"explode(sequence(0L, greatest(size - 1, 0), {step}))")
+    starts = extend(table, start=f"explode(sequence(0L, greatest(size - 1, 0), {step}))")
+    ranges = extend(starts, stop=f"start + {step}")
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return extend(ranges, stop=f"start + {step}").repartition(max(cores, tasks), "file_path", "start")
+    return ranges.repartition(max(cores, tasks), "file_path", "start")

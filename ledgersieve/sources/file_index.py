@@ -55,8 +55,8 @@ class FileIndex:
     def narrow(self, leads: DataFrame, root: str, folders: Sequence[str]) -> dict[str, list[str]]:
         """Per folder, the paths below the root that may hold a row with one of the leads.
 
-        That is the folder itself if it has no summaries, if a text is shorter than a gram, or if
-        there are too many leads.
+        That is the folder itself if it has no summaries, if a text is empty, or if there are too
+        many leads.
 
         Args:
             leads: A column ``text``, columns named after keys, or both. Nulls match nothing.

@@ -69,7 +69,8 @@ class WorkbookFile(ExportFile):
         self._sheet = FirstSheet(file.read())
         self.from_1904 = self._sheet.counts_from_1904
         number, cells, kinds = next(self._sheet.rows(), (0, {}, {}))
-        self.titles = {at: text for at, text in cells.items() if (number, kinds[at]) == (1, "string")}
+        header = cells if number == 1 else {}
+        self.titles = {place: text for place, text in header.items() if kinds[place] == "string"}
 
     def lots(self, places: Collection[int]) -> Iterator[Lot]:
         records = (row for row in self._sheet.rows() if row[0] > 1)
@@ -116,12 +117,13 @@ class CsvFile(ExportFile):
             gaps = np.append(gaps, numbers - np.arange(len(found)) - len(gaps))
             ranks = np.arange(len(columns[0])) + good_rows + 1
             good_rows += len(ranks)
-            if found := [row for row in found if any(next(csv.reader(io.StringIO(row.text, None))))]:
-                faults = [f"{r.actual_columns} of {r.expected_columns} fields: {r.text}" for r in found]
-                yield Lot(np.array([row.number for row in found]), {}, faults)
+            if malformed := list(filter(_has_text, found)):
+                faults = list(map(_fault, malformed))
+                yield Lot(np.array([row.number for row in malformed]), {}, faults)
             numbers = ranks + np.searchsorted(gaps, ranks, "right")
             counts = _any_filled(columns) & (numbers > self._header_row)
-            yield Lot(numbers[counts], {at: {"string": columns[at].filter(counts)} for at in places})
+            cells = {place: {"string": columns[place].filter(counts)} for place in places}
+            yield Lot(numbers[counts], cells)
         self.row_count = good_rows + len(gaps)
 
     def _blocks(self, ragged: list) -> Iterator[list[pa.Array]]:
@@ -129,7 +131,9 @@ class CsvFile(ExportFile):
         names = list(map(str, self.titles))
         reader = arrow_csv.open_csv(
             self._lines,
-            arrow_csv.ReadOptions(column_names=names, block_size=_CSV_BLOCK_BYTES, use_threads=False),
+            arrow_csv.ReadOptions(
+                column_names=names, block_size=_CSV_BLOCK_BYTES, use_threads=False
+            ),
             arrow_csv.ParseOptions(
                 newlines_in_values=True,
                 ignore_empty_lines=False,
@@ -161,7 +165,7 @@ class ParquetFile(ExportFile):
     def __init__(self, file: pa.NativeFile, constants: Mapping[str, str | None]):
         self._file = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
         self.size, stored = self._file.metadata.num_rows, self._file.schema_arrow
-        self.constants = {name: text for name, text in constants.items() if name not in stored.names}
+        self.constants = {name: constants[name] for name in constants if name not in stored.names}
         self.titles = dict(enumerate([*stored.names, *self.constants]))
 
         leaves = [self._file.schema.column(n) for n in range(self._file.metadata.num_columns)]
@@ -182,11 +186,12 @@ class ParquetFile(ExportFile):
         return all(one and one.null_count == 0 and one.min not in ("", None) for one in found)
 
     def lots(self, places: Collection[int], lacking: int | None = None) -> Iterator[Lot]:
-        """With ``lacking``, only the records that are empty there. Blank rows lower the ``size``."""
+        """With ``lacking``, only records that are empty there. Blank rows lower the ``size``."""
         done = 0
         for batch in self._file.iter_batches(_ROWS_PER_LOT, use_threads=False):
             columns = list(map(_as_text, batch.columns, self.kinds.values()))
-            columns += [pa.array([text] * len(batch), pa.string()) for text in self.constants.values()]
+            constants = (pa.scalar(text, pa.string()) for text in self.constants.values())
+            columns += [pa.repeat(text, len(batch)) for text in constants]
             counts = _any_filled(columns)
             self.size -= int((~counts).sum())
             if lacking is not None:
@@ -232,6 +237,14 @@ def _line_start(file: pa.NativeFile, offset: int) -> int:
     return min(offset, file.size())
 
 
+def _has_text(row: arrow_csv.InvalidRow) -> bool:
+    return any(next(csv.reader(io.StringIO(row.text, newline=None))))
+
+
+def _fault(row: arrow_csv.InvalidRow) -> str:
+    return f"{row.actual_columns} of {row.expected_columns} fields: {row.text}"
+
+
 def _any_filled(columns: list[pa.Array]) -> np.ndarray:
     return sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns) > 0
 

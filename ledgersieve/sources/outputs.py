@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgersieve import session
 from ledgersieve.functions.literals import quoted
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.staging import scratch_folder
@@ -41,7 +42,9 @@ class OutputFolder:
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, together(self.spark, writes)))
 
-    def write_together(self, set_name: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_together(
+        self, set_name: str, tables: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame]:
         """Store a set of tables so that readers get all the new ones or all the earlier ones."""
         with self.replacing(set_name) as draft:
             schemas = draft.write_all(tables)
@@ -103,6 +106,7 @@ def write_parquet(
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table with its columns in their first order, partitioned or not."""
+    session.list_folders_in_bulk(spark)
     rows = spark.read.schema(schema).parquet(files.verbatim(path))
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 

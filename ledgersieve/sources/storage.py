@@ -11,6 +11,8 @@ from pyarrow import fs
 
 # Spark takes files and folders whose names begin like this for its own, and does not search them.
 HIDDEN = ("_", ".")
+# How the name of a partition folder spells null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Storage:

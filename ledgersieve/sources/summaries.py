@@ -17,20 +17,25 @@ _ROWS_PER_PART = 250_000
 _BITS_PER_HASH = 16
 # A key is entered under so many hashes, since it has no neighbours to confirm it as a piece has.
 _HASHES_PER_KEY = 3
+# A text is probed by so many of its grams, the longest ones first.
+_PROBES_PER_TEXT = 16
 # So many probes take about as long as reading and searching a row.
 _PROBES_PER_ROW = 200
 _IS_PLAIN = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 
 def grams(text: bytes) -> np.ndarray:
-    """The distinct pieces of three bytes, and of eight letters or digits, as numbers.
+    """The distinct pieces of up to three bytes, and of eight letters or digits, as numbers.
 
     A text has all the grams of any text that it contains. Short grams tell rare words apart. Every
     large file has all those of digits, so references need the long ones.
     """
     codes = np.frombuffer(text + bytes(8), np.uint8)
     windows, plain = (np.ndarray(len(text), "<u8", b, strides=1) for b in (codes, _IS_PLAIN[codes]))
-    return _distinct([windows[:-2] & 0xFFFFFF, windows[plain == 0x0101010101010101]])
+    triples = _distinct([windows[:-2] & 0xFFFFFF])
+    starts = np.append(triples, windows[-2:])
+    long_grams = windows[plain == 0x0101010101010101]
+    return _distinct([starts & 0xFF, starts & 0xFFFF, triples, long_grams])
 
 
 def schema(keys: Iterable[str]) -> pa.Schema:
@@ -60,7 +65,7 @@ class Probe:
     """Tells which summaries may stand for a row with one of some texts or keys."""
 
     def __init__(self, texts: Iterable[bytes], keys: Mapping[str, np.ndarray]):
-        by_text = [grams(text) for text in texts]
+        by_text = [grams(text)[-_PROBES_PER_TEXT:] for text in texts]
         self.fits_all = not all(map(len, by_text))
         self._firsts = np.cumsum([0, *map(len, by_text)])[:-1]
         self._grams = _mixed(np.concatenate([np.empty(0, np.uint64), *by_text]))

@@ -120,7 +120,8 @@ def _listed_by_tasks(spark: SparkSession, root: str, only: str | None) -> DataFr
         if seen["failures"]:
             return None
         if only or not seen["folders"]:
-            return listing.rows.where(f"file_path = {literal(only)}" if only else "size IS NOT NULL")
+            is_wanted = f"file_path = {literal(only)}" if only else "size IS NOT NULL"
+            return listing.rows.where(is_wanted)
         tasks = min(seen["folders"], spark.sparkContext.defaultParallelism)
         pending = found.where("size IS NULL").repartition(tasks)
 

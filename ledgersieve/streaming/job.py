@@ -112,7 +112,8 @@ class StreamJob(ABC):
         name, is_unread = f"quarantine/unread_{source}", f"format != 'parquet' OR {IS_HIDDEN}"
         with short_lived_stages(self.spark):
             found = ExportFiles.below(self.spark, self._inboxes[source]).table
-            unread = found.where(f"format IS NOT NULL AND ({is_unread})").select("file_path", "format")
+            exports = found.where("format IS NOT NULL").select("file_path", "format")
+            unread = exports.where(is_unread)
             if count := unread.count():
                 log.warning("The stream cannot read %d exports of %s; see %s", count, source, name)
             if count or files.exists(self.spark, self.output / name):

@@ -113,10 +113,11 @@ def _sheet_rows(content: bytes):
         return re.sub("_x(00[0-9A-F]{2})_", lambda code: chr(int(code[1], 16)), joined)
 
     tab = found("xl/workbook.xml", ".//{*}sheet")[0]
-    (link,) = (r for r in found("xl/_rels/workbook.xml.rels", "*") if r.get("Id") in tab.attrib.values())
+    links = found("xl/_rels/workbook.xml.rels", "*")
+    (link,) = (link for link in links if link.get("Id") in tab.attrib.values())
     shared = list(map(text, found("xl/sharedStrings.xml", "{*}si")))
     codes = {f.get("numFmtId"): f.get("formatCode") for f in found("xl/styles.xml", ".//{*}numFmt")}
-    styles = [style.get("numFmtId") for style in found("xl/styles.xml", "{*}cellXfs/{*}xf")] or ["0"]
+    styles = [one.get("numFmtId") for one in found("xl/styles.xml", "{*}cellXfs/{*}xf")] or ["0"]
     rows = {1: [None] * 26}
     for row in found("xl/" + link.get("Target").removeprefix("/xl/"), ".//{*}row"):
         cells = rows.setdefault(int(row.get("r")), [None] * 26)

@@ -68,7 +68,8 @@ def test_late_reversals_lower_and_late_adjustments_raise_an_old_day(spark, tmp_p
         books = Books.in_folder(spark, write_tables(tmp_path / str(number), ledger=rows))
         merged.merge(number, books)
         states += [row[2:] for row in merged.account_days().totals().collect()]
-    assert states == [(2, 2, 17, None, 0), (2, 1, 7, None, 1), (3, 1, 7, None, 2), (3, 2, 17, None, 3)]
+    assert [state[:3] for state in states] == [(2, 2, 17), (2, 1, 7), (3, 1, 7), (3, 2, 17)]
+    assert [state[3:] for state in states] == [(None, revisions) for revisions in range(4)]
 
     # As if the last merge had been stopped after its entries but before its snapshots.
     (tmp_path / "account_days/last_active/batch=3/_SUCCESS").unlink()
@@ -80,28 +81,30 @@ def test_late_reversals_lower_and_late_adjustments_raise_an_old_day(spark, tmp_p
     assert merged.account_days().totals().first()[2:] == states[3]
 
 
-def test_a_stored_baseline_reads_entries_of_partly_covered_days_only(spark, dense, tmp_path):
+def test_a_stored_baseline_reads_no_entry_before_the_period(spark, dense, tmp_path):
     queries.account_day_totals_merge(spark, dense.folder, str(tmp_path))
     raw = Books.in_folder(spark, dense.folder)
     stored = MergedLedger(OutputFolder(spark, tmp_path)).books(raw.master)
     midnight, morning = datetime(2025, 10, 1), datetime(2025, 12, 22, 4, 56)
     for ends in [(midnight, midnight + DAY - TICK), (midnight + TICK, morning), (morning, morning)]:
-        assert_same(stored.daily_outflows(Period(*ends)), raw.daily_outflows(Period(*ends)).toArrow())
+        period = Period(*ends)
+        assert_same(stored.daily_outflows(period), raw.daily_outflows(period).toArrow())
 
-    # This run's baseline begins during the first of October.
     for path in tmp_path.glob("transactions/*/txn_date=*/*.parquet"):
-        if "txn_date=2025-10-01" < path.parent.name < "txn_date=2025-12-24":
+        if path.parent.name < "txn_date=2025-12-24":
             path.write_bytes(b"made-up damage")
     rule = rules.TransactionSurge()
     baseline = rule.baseline(Scope(stored, Period.before_run(DEFAULT_RUN_TIME), rule.reads))
     assert_same(baseline, dense.for_run(DEFAULT_RUN_TIME)["surge_baseline"])
 
 
-def test_runs_share_one_cleaning_of_their_baselines_but_not_what_they_know(spark, dense, monkeypatch):
+def test_runs_share_the_cleaning_of_baselines_but_not_what_they_know(spark, dense, monkeypatch):
     rule, run_times = rules.TransactionSurge(), [DEFAULT_RUN_TIME - n * DAY for n in (8, 1, 0)]
     books = runs.shared_by_runs(Books.in_folder(spark, dense.folder), run_times, [rule])
     cleaned, narrowed = Counter(), Books.narrowed
-    monkeypatch.setattr(Books, "narrowed", lambda b, rows: cleaned.update([rows]) or narrowed(b, rows))
+    monkeypatch.setattr(
+        Books, "narrowed", lambda books, rows: cleaned.update([rows]) or narrowed(books, rows)
+    )
     for at in run_times:
         baseline = rule.baseline(Scope(books.as_recorded_by(at), Period.before_run(at), rule.reads))
         assert_same(baseline, dense.for_run(at, as_recorded=True)["surge_baseline"])

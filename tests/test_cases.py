@@ -1,6 +1,7 @@
 """Investigation cases, and the audit of the list of own accounts."""
 
-import pyarrow as pa
+from collections import Counter
+
 import pytest
 
 from ledgersieve import Configuration, rules, session
@@ -68,7 +69,8 @@ def test_each_own_account_hides_what_a_list_without_it_would_show(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "text, expected", [("", ["OWN"]), ("bank.own_accounts = ['X']", ["X"]), ("bank.own_accounts = []", [])]
+    "text, expected",
+    [("", ["OWN"]), ("bank.own_accounts = ['X']", ["X"]), ("bank.own_accounts = []", [])],
 )
 def test_a_list_in_the_settings_replaces_the_table_s(spark, dense, text, expected):
     assert Configuration.from_toml(text).master(spark, dense.folder).own_accounts == expected
@@ -79,6 +81,6 @@ def test_a_comparison_shows_the_alerts_gained_by_removing_an_own_account(spark,
     impact = queries.settings_change_impact(
         spark, dense.folder, proposed=proposed, config=Configuration(rules=SPARING)
     )
-    hidden = pa.TableGroupBy(dense["own_account_exemptions"], "flag_name").aggregate([([], "count_all")])
-    gained = impact.where("entries_gained > 0").selectExpr("flag_name", "entries_gained AS count_all")
-    assert_same(gained, hidden)
+    hidden = Counter(dense["own_account_exemptions"]["flag_name"].to_pylist())
+    gained = Counter(dict(impact.select("flag_name", "entries_gained").collect()))
+    assert hidden and gained == hidden

@@ -48,9 +48,11 @@ def test_lookups_copies_and_the_write_of_a_load_share_one_shuffle(spark, dense,
 @pytest.mark.parametrize("when", [{}, {"at": None}])
 def test_a_hot_account_s_busy_day_is_split_and_its_copies_still_meet(spark, tmp_path, when):
     ledger = [entry("HOT", **when) for _ in range(500)]
-    tables = write_tables(tmp_path, ledger=ledger * 2, signups=[("HOT",)], account_info=[("HOT", 2)])
+    accounts = {"signups": [("HOT",)], "account_info": [("HOT", 2)]}
+    tables = write_tables(tmp_path, ledger=ledger * 2, **accounts)
     with configured(spark, {**NO_BROADCASTS, session.MAX_GROUP_ROWS: 100}):
         stored = load_transactions(spark, tables, str(tmp_path))
-    assert sorted(stored.select("entry_id", "tier").collect()) == [(r["entry_id"], 2) for r in ledger]
+    found = stored.select("entry_id", "tier").collect()
+    assert sorted(found) == [(row["entry_id"], 2) for row in ledger]
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("transactions/*/*.parquet")]
     assert len(sizes) >= 5 and max(sizes) < 200

@@ -9,13 +9,12 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgersieve import Books, Inputs
 from ledgersieve.cli import main
 from ledgersieve.plans import queries
 from ledgersieve.plans.export_audit import EXPORTED_INPUTS
-from ledgersieve.sources import exports, extras, files, formats, trees
+from ledgersieve.sources import extras, files, formats, trees
 from ledgersieve.sources.exports import Exports
 from ledgersieve.sources.layouts import LEDGER, InputError
 from ledgersieve.sources.trees import ExportFiles
@@ -102,7 +101,8 @@ def test_decoded_parquet_values_equal_scanned_ones(spark, tmp_path):
     moment = datetime(2025, 10, 5, 2, 30, 0, 123_456)
     rows = [entry(at=moment, notes="", amount="-0.01"), entry(notes="é\r\n"), entry(entry_id=None)]
     values = [0.1 + 0.2, Decimal("1E-8"), True, date(2025, 1, 2), moment.replace(tzinfo=UTC)]
-    more = {f"x{n}": [value, None, None] for n, value in enumerate([*values, b"\xff", [1], {"a": 2}])}
+    values += [b"\xff", [1], {"a": 2}]
+    more = {f"x{n}": [value, None, None] for n, value in enumerate(values)}
     found = []
     for name in ("a", "_a"):
         put(tmp_path / name / f"{name}.parquet", parquet(rows, recorded_at=more["x4"], **more))
@@ -117,7 +117,8 @@ def test_faulty_parquet_files_are_converted_or_listed(spark, tmp_path):
     put(tmp_path / "good.parquet", parquet([good, {}, entry(entry_id=None)]))
     put(tmp_path / "cut.parquet", parquet([good])[:-9])
     put(tmp_path / "other.parquet", parquet([(1, "Nano")], "loans"))
-    put(tmp_path / "texts.parquet", parquet([good, good], entry_id=["77", "78"], balance=["1", "?"]))
+    as_text = {"entry_id": ["77", "78"], "balance": ["1", "?"]}
+    put(tmp_path / "texts.parquet", parquet([good, good], **as_text))
     put(tmp_path / "nanos.parquet", parquet([good], ts=pa.array([NOON], pa.timestamp("ns"))))
     found = Exports(ExportFiles.below(spark, str(tmp_path)), LEDGER)
     assert sorted(found.rows.select("entry_id", "ts").dropna().collect()) == sorted(
@@ -173,7 +174,8 @@ def test_csv_records_and_their_numbers_equal_the_standard_parser_s(seed, monkeyp
     chance, text = random.Random(seed), io.StringIO(newline="")
     cells = ["", "", "x", 'a "b"', "c,d", "\r\n", "é\n", "\\", "\r"]
     rows = [chance.choices(cells, k=chance.choice([3, 3, 3, 0, 1, 4])) for _ in range(400)]
-    csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"])).writerows([["a", "b", "c"], *rows])
+    writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]))
+    writer.writerows([["a", "b", "c"], *rows])
     content = text.getvalue().encode(chance.choice(["utf-8", "utf-8-sig"]))
 
     file, found = formats.CsvFile(pa.BufferReader(content), 0, len(content), False), {}
@@ -191,7 +193,7 @@ def test_a_very_long_header_is_read_whole(spark, tmp_path):
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_the_first_file_and_row_of_an_entry_wins_whole(spark, tmp_path, threshold):
-    one, other, alone = entry(notes="first", wallet=None), entry(notes="first"), entry(notes="first")
+    one, other, alone = (entry(notes="first", wallet=wallet) for wallet in (None, "a", "b"))
     later = [{**row, "notes": "later", "wallet": "later"} for row in (one, other)]
     put(tmp_path / "B.xlsx", export(LEDGER, [one, later[0]]))
     put(tmp_path / "a.parquet", parquet([later[0], other, later[1]]))
@@ -261,7 +263,7 @@ def test_a_tree_screens_like_its_plainly_read_tables(
     stored = spark.read.parquet(f"{tmp_path}/screened_entries")
     assert_same(stored.select(screened.column_names), screened)
     assert "owner" in spark.read.parquet(f"{tmp_path}/summary").columns
-    assert spark.read.parquet(f"{tmp_path}/input_problems").where(F.col("reason") == "no_key").count()
+    assert spark.read.parquet(f"{tmp_path}/input_problems").where("reason = 'no_key'").count()
 
     scores = {row["account_id"]: row["risk_score"] for row in expected["account_risk"].to_pylist()}
     flags = {
@@ -288,5 +290,6 @@ def test_a_tree_screens_like_its_plainly_read_tables(
 def test_a_catalogue_that_repeats_a_flag_is_rejected(spark, sample, sample_trees, tmp_path):
     for name in "ab":
         put(tmp_path / f"{name}.csv", "Flag Name,Weight\nflag_odd_hour,1\n")
+    folders = sample_trees | {"catalogue": tmp_path}
     with pytest.raises(InputError, match="repeats the flag names flag_odd_hour"):
-        queries.export_tree_screening(spark, sample.folder, trees=sample_trees | {"catalogue": tmp_path})
+        queries.export_tree_screening(spark, sample.folder, trees=folders)

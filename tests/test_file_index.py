@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,7 +53,7 @@ def test_the_index_follows_compaction_stops_and_any_number_of_leads(spark, tmp_p
     for batch in range(4):
         add(batch)
     assert (read("1 AS id"), read("'te3' AS text"), read("9 AS id, NULL AS text")) == ([1], [3], [])
-    assert read("'e3' AS text") == [0, 1, 2, 3]
+    assert [read(f"'{text}' AS text") for text in ("e3", "2", "")] == [[3], [2], [0, 1, 2, 3]]
 
     # As if the job had been stopped between a batch and its summaries.
     (tmp_path / "a [1]/batch=3/_index/summaries/_SUCCESS").unlink()
@@ -88,7 +87,7 @@ def test_a_delivery_opens_only_the_days_that_its_reversals_name(spark, tmp_path)
     assert len(others) == 16 and sorted(found) == [(row["entry_id"],) for row in named]
 
 
-def test_a_token_shorter_than_a_gram_still_reverses_stored_entries(spark, tmp_path):
+def test_a_token_of_two_letters_still_reverses_stored_entries(spark, tmp_path):
     ledger = [entry("A", at=n * DAY, code=code) for n, code in enumerate(["zq", "z q", "azqa"])]
     merged = MergedLedger(OutputFolder(spark, tmp_path / "store"))
     for number, rows in enumerate([ledger, [entry(notes="Reversal: zq")]]):

@@ -122,9 +122,9 @@ def test_merged_deliveries_equal_one_cleaning_and_screen_by_day(spark, dense, tm
     entries = MergedLedger(OutputFolder(spark, str(tmp_path))).entries()
     assert_same(entries.drop("delivery", "first_status"), dense["clean_ledger"])
 
-    # A screening must not notice that all days outside its period and baseline are damaged.
+    # A screening must not notice that all days outside its period are damaged.
     for path in tmp_path.glob("transactions/*/*/*.parquet"):
-        if not "txn_date=2025-09-25" <= path.parent.name <= "txn_date=2025-12-31":
+        if not "txn_date=2025-12-24" <= path.parent.name <= "txn_date=2025-12-31":
             path.write_bytes(b"made-up damage")
     expected = dense.for_run(DEFAULT_RUN_TIME)
     report = queries.merged_ledger_screening(spark, dense.folder, str(tmp_path))

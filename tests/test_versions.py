@@ -27,8 +27,9 @@ def marks(store):
 def test_a_failed_rerun_is_invisible_even_to_plain_readers(spark, tmp_path):
     store = DatedReports(OutputFolder(spark, tmp_path))
     store.write(MONDAY, marked(spark, 1, "abc"))
+    failing = marked(spark, "int(raise_error('disk full'))", "b")
     with pytest.raises(Exception, match="disk full"):
-        store.write(MONDAY, marked(spark, 2, "a") | marked(spark, "int(raise_error('disk full'))", "b"))
+        store.write(MONDAY, marked(spark, 2, "a") | failing)
     assert [spark.read.parquet(f"{tmp_path}/{n}").collect() for n in "abc"] == [[(1, MONDAY)]] * 3
 
     store.write(MONDAY, marked(spark, 3))
