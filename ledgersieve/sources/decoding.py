@@ -105,7 +105,8 @@ class Decoder:
         wanted, kinds = [*places.values(), *further.values()], set()
         if scan := self._scan(export, places, row):
             key = places[layout.key]
-            lots = [] if export.is_filled(key) else export.lots(wanted, lacking=key)
+            trusts_footer = export.is_filled(key) and not layout.style.strict
+            lots = [] if trusts_footer else export.lots(wanted, lacking=key)
         else:
             lots = export.lots(wanted)
         summary["records"] = 0

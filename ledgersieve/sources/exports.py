@@ -2,8 +2,9 @@
 
 Tasks open every file and note its header, its records and whether it can be read. The columns are
 united from these notes, so they do not depend on the order of the files. Of a well-typed Parquet
-file only the footer is read then; Spark scans it in place, with pruning and pushdown. All other
-files are decoded in the same pass, typed by Spark and staged.
+file only the footer is needed then; Spark scans it in place, with pruning and pushdown. All other
+files are decoded in the same pass, typed by Spark and staged. Spark's own CSV reader would not do,
+since it neither numbers records nor notices another encoding.
 """
 
 from __future__ import annotations
@@ -111,7 +112,10 @@ class Exports:
 
     @property
     def problems(self) -> DataFrame:
-        """``ORIGIN``, ``column_name``, ``reason`` and ``detail`` of all that could not be read."""
+        """``ORIGIN``, ``column_name``, ``reason`` and ``detail`` of all that could not be read.
+
+        The detail of a cell or record is its content, so that it can be mended by hand.
+        """
 
         def listed(rows: DataFrame, reason: str, detail: str, column: str = "NULL") -> DataFrame:
             found = named(column_name=f"string({column})", reason=reason, detail=detail)
@@ -127,7 +131,7 @@ class Exports:
                 listed(lacking, "'missing_column'", "'The column is null in all records'", "name"),
                 listed(records.where("_fault IS NOT NULL"), "'malformed_record'", "_fault"),
                 listed(misfits, "'bad_cell'", "text", "name"),
-                listed(keyless, "'no_key'", literal(f"No usable {self.layout.key}")),
+                listed(keyless, "'no_key'", f"to_json(struct({', '.join(self.layout.types)}))"),
             ]
         )
 
@@ -144,7 +148,7 @@ class Exports:
 
         Bad cells and missing columns are null. In the strict style, records need a key.
         """
-        decoded = self.decoded.drop("bad_cells").where(literal(self._seen["_decoded"] > 0))
+        decoded = self.decoded.drop("bad_cells")
         if self.layout.style.strict:
             decoded = decoded.where(self._has_key)
         rows = union([decoded, *self._scans()])
@@ -191,7 +195,7 @@ class Exports:
     @once
     def _records(self) -> DataFrame:
         """The decoded records of the files that are read, numbered through each file."""
-        records = self._staged.where("file_row IS NOT NULL")
+        records = self._staged.where("file_row IS NOT NULL" if self._seen["_decoded"] else "false")
         if self._seen["_failed"] or self._seen["_split"]:
             failed = self._files.where("status != 'read'").select("file_path")
             records = lookup(records, stage(failed, lasting=True), ["file_path"], "anti")

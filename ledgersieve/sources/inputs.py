@@ -102,7 +102,7 @@ class Inputs:
             exports.problems.selectExpr(f"{literal(name)} AS input", "*")
             for name, exports in sorted(self._exports.items())
         ]
-        return union(parts).where(f"NOT {IS_BOOKKEEPING}") if parts else None
+        return union(parts).where(f"reason != 'ignored' OR NOT {IS_BOOKKEEPING}") if parts else None
 
     def reopened(self) -> Inputs:
         """The same inputs, with the files that they hold now."""

@@ -35,6 +35,8 @@ class ExportStyle:
         strict: Whether files count only as the core system writes them. Records without a key are
             then set aside, a quoted empty field is null, folders such as ``wallet=Savings`` give no
             column, and CSV cells may have neither grouped digits nor other ISO forms of time.
+            Parquet files are read through once, so that damage behind a sound footer is listed
+            instead of stopping the job.
     """
 
     time_format: str = ""

@@ -16,7 +16,7 @@ from ledgersieve.plans import queries
 from ledgersieve.plans.export_audit import EXPORTED_INPUTS
 from ledgersieve.sources import extras, files, formats, trees
 from ledgersieve.sources.exports import Exports
-from ledgersieve.sources.layouts import LEDGER, InputError
+from ledgersieve.sources.layouts import LEDGER, ExportStyle, InputError
 from ledgersieve.sources.trees import ExportFiles
 from ledgersieve.streaming.queries import stream_ledger_ingest
 from tests.expected import Expected, assert_same
@@ -133,6 +133,15 @@ def test_faulty_parquet_files_are_converted_or_listed(spark, tmp_path):
     assert found.manifest.where("file_path = 'good.parquet'").first().record_count == 2
 
 
+def test_the_strict_style_finds_damage_behind_a_sound_footer(spark, tmp_path):
+    whole = parquet([entry() for _ in range(50)])
+    put(tmp_path / "a.parquet", whole)
+    put(tmp_path / "b.parquet", whole[:4] + bytes(200) + whole[204:])
+    inputs = Inputs(spark, {"ledger": tmp_path}, style=ExportStyle(strict=True))
+    assert len(inputs["ledger"].collect()) == 50
+    assert inputs.problems().select("file_path", "reason").first() == ("b.parquet", "unreadable")
+
+
 def test_partition_folders_are_still_pruned(spark, tmp_path):
     rows = [entry(wallet=wallet) for wallet in ("007", "a/b c", None)]
     ledger = spark.createDataFrame(arrow_table("ledger", rows), LEDGER.schema)
