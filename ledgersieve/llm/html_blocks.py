@@ -51,6 +51,10 @@ _FURNITURE_WORDS = (ADVERT_WORDS | COMMENT_WORDS) | _names(
     "menu menubar modal nav navbar navigation newsletter notice pager pagination popup recommended "
     "related share sharing side sidebar signup social subscribe toolbar topbar widget"
 )
+# Those of them that are also topics, as in "side-effects", and count only with no other topic.
+_EVERYDAY_WORDS = _names("alert discussion foot side social")
+# Words of which two, as in "entry-content", name the text itself.
+_TEXT_WORDS = _names("article body content entry main post story text")
 # Words that say where or in what form something stands, but not what it is.
 _LAYOUT_WORDS = _names(
     "area bar block bottom box btn button buttons col column container form global icon icons "
@@ -246,14 +250,21 @@ def _hints(
     keys: tuple[str, ...] = ("class", "id", "role"),
     only_plain: bool = False,
 ) -> set[str]:
-    """The furniture words in an element's names, or only in those that say nothing else."""
-    hints = set()
+    """The furniture words in an element's names, or only in those that say nothing else.
+
+    Beside a name for the text itself, only such plain names count.
+    """
+    plain, doubtful = set(), set()
     for name in (name for key in keys if key in attributes for name in attributes[key].split()):
+        if name.startswith(_DESCRIPTIVE):
+            continue
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)} - {""}
-        is_plain = words - _FURNITURE_WORDS <= _LAYOUT_WORDS
-        if not name.startswith(_DESCRIPTIVE) and (is_plain or not only_plain):
-            hints |= words & _FURNITURE_WORDS
-    return hints
+        only_plain = only_plain or len(words) > 1 and words <= _TEXT_WORDS
+        if words - _FURNITURE_WORDS <= _LAYOUT_WORDS:
+            plain |= words & _FURNITURE_WORDS
+        else:
+            doubtful |= (words & _FURNITURE_WORDS) - _EVERYDAY_WORDS
+    return plain if only_plain else plain | doubtful
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -14,10 +14,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate
-from math import inf
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -225,15 +224,22 @@ class _Page:
         return inside
 
     def _record_roots(self) -> Iterator[Element]:
-        """Like siblings that each have a byline or a link of their own: comments and teasers."""
+        """Comments and teasers: like siblings under such a title, or each with a byline or link."""
         for twins in self._twins.values():
             if len(twins) > 1 and twins[0].tag in ("article", "div", "li", "section"):
-                if all(map(self._is_record, twins)):
+                if self._follows_comment_title(twins[0]) or all(map(self._is_record, twins)):
                     parent = twins[0].parent
                     listed = sum(twin.last - twin.first for twin in twins)
                     only_titled = parent.last - parent.first <= listed + 1
                     yield from [parent] if only_titled and parent is not self._root else twins
 
+    def _follows_comment_title(self, element: Element) -> bool:
+        if element.first == 0 or element.last - element.first < 2:
+            return False
+        title = self._blocks[element.first - 1]
+        words = re.findall("[a-z]+", title.text.lower()) if title.element.tag in HEADINGS else ()
+        return title.element.tag != "h1" and not COMMENT_WORDS.isdisjoint(words[-1:])
+
     def _is_record(self, element: Element) -> bool:
         """The more its place suggests a part of the text, the stronger the signs must be."""
         first, last = self._blocks[element.first], self._blocks[element.last - 1]
@@ -311,36 +317,57 @@ class _Page:
 
 def _name_weights(elements: list[Element], blocks: list[Block]) -> Weights:
     """For each element whose tag or names hint at furniture, what that leaves of a score."""
-    marks, headlines, in_marks = Counter(), Counter(), set()
+    root, chapters, in_marks = elements[0], set(_chapters(elements, blocks)), _in_marks(elements)
+    articles = _counted(elements, lambda e: e.is_article)
+    centres = _counted(elements, lambda e: e.tag == "h1" or e.marked and not e.is_article)
+    text_before = [0, *accumulate(len(block.text) - block.linked for block in blocks)]
+
+    def wraps_the_text(element: Element) -> bool:
+        is_page_head = not element.hints.isdisjoint({"banner", "header", "masthead"})
+        return (
+            articles[element] == articles[root] > 0
+            or element.last - element.first == len(blocks) > 2
+            or (centres[element] > 0 and not is_page_head)
+        )
+
+    def is_layout_name(element: Element) -> bool:
+        """What is named after a side bar but holds most of the text rather has one than is one."""
+        share = (text_before[element.last] - text_before[element.first]) / (text_before[-1] or 1)
+        return share > 0.5 and element.hints <= {"side", "sidebar", "widget"}
+
+    def weight(element: Element) -> float:
+        if wraps_the_text(element):
+            return _DOUBTFUL if element.is_plain_furniture else _WRAPPER
+        if in_marks and element not in in_marks and not articles[element]:
+            return _FURNITURE
+        is_certain = element.is_plain_furniture and not is_layout_name(element)
+        return _FURNITURE if is_certain else _DOUBTFUL
+
+    def is_title(element: Element) -> bool:
+        in_article = any(around.is_article for around in islice(_upwards(element.parent), 3))
+        return element.tag == "h1" or (element.hints == {"header"} and in_article)
+
+    return {e: weight(e) for e in elements if e.hints and e not in chapters and not is_title(e)}
+
+
+def _counted(elements: list[Element], counts: Callable[[Element], bool]) -> Counter:
+    """Per element, how many of a kind it is or holds."""
+    totals = Counter()
     for element in reversed(elements):
-        marks[element] += element.is_article
-        headlines[element] += element.tag == "h1" or element.marked and not element.is_article
-        marks[element.parent] += marks[element]
-        headlines[element.parent] += headlines[element]
-    unnamed = {None}
+        totals[element] += counts(element)
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _in_marks(elements: list[Element]) -> set[Element]:
+    """The marked elements on which no name casts doubt, and all that they hold."""
+    unnamed, inside = {None}, set()
     for element in elements:
         if element.parent in unnamed and not element.hints:
             unnamed.add(element)
-        if element.parent in in_marks or element.marked and element in unnamed:
-            in_marks.add(element)
-
-    chapters, weights = set(_chapters(elements, blocks)), {}
-    for element in elements:
-        if not element.hints or element.tag == "h1" or element in chapters:
-            continue
-        if element.hints == {"header"} and any(e.is_article for e in _upwards(element.parent, 3)):
-            continue
-        size = element.last - element.first
-        is_page_head = not element.hints.isdisjoint({"banner", "header", "masthead"})
-        holds_text = headlines[element] and not is_page_head or size == len(blocks) > 2
-        is_beside_marks = in_marks and element not in in_marks and not marks[element]
-        if holds_text or marks[element] == marks[None] > 0:
-            weights[element] = _DOUBTFUL if element.is_plain_furniture else _WRAPPER
-        elif element.is_plain_furniture or is_beside_marks:
-            weights[element] = _FURNITURE
-        else:
-            weights[element] = _DOUBTFUL
-    return weights
+        if element.parent in inside or element.marked and element in unnamed:
+            inside.add(element)
+    return inside
 
 
 def _chapters(elements: list[Element], blocks: list[Block]) -> Iterator[Element]:
@@ -366,9 +393,9 @@ def _chapters(elements: list[Element], blocks: list[Block]) -> Iterator[Element]
                 yield element
 
 
-def _upwards(element: Element | None, steps: float = inf) -> Iterator[Element]:
+def _upwards(element: Element | None) -> Iterator[Element]:
     """An element and those around it, innermost first."""
-    while element is not None and (steps := steps - 1) >= 0:
+    while element is not None:
         yield element
         element = element.parent
 

@@ -181,6 +181,23 @@ def test_inline_elements(html, text):
     assert main_text(f"<article><div>{html}</div></article>") == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout right-sidebar'><div><h2>The title</h2>{opening}{rest}</div>"
+        "<div class=sidebar>{blurb}</div></div><footer>{notice}</footer>",
+        "<article>{title}{opening}<div class='entry-content js-share-text'>{rest}</div></article>",
+        "<article>{title}{opening}<section class=side-effects>{rest}</section></article>",
+        "<article>{title}{opening}{rest}<div class=related-posts>{blurb}</div></article>",
+        "<article>{title}{opening}{rest}<section><h3>Comments (2)</h3>"
+        "<div><p>Ann<p>{notice}</div><div><p>Bo<p>{notice}</div></section></article>",
+    ],
+    ids=range(5),
+)
+def test_names_are_weighed_against_size_place_and_other_names(page):
+    assert main_text(page.format(**PARTS)).split("\n\n") == BLOCKS
+
+
 def test_path_totals_and_scores_equal_a_walk_over_the_tree():
     chance = random.Random(6)
     tags = chance.choices(["p", "h3", "pre"], k=60)
