@@ -64,6 +64,7 @@ def test_edited_wording_matches_but_another_name_does_not(scanner):
         ("It is licensed under the GPLv3.", {"GPL-3.0"}),
         ("Released under LGPLv2.1 or later", {"LGPL-2.1"}),
         ("Distributed under the GPL", {"LicenseRef-GPL"}),
+        ("Use of this source code is governed by a BSD-style license", {"LicenseRef-BSD"}),
         ("License: MIT", {"MIT"}),
         ("Licensed under CC BY-SA 3.0", {"CC-BY-SA-3.0"}),
         ("Licensed under the Eclipse Public License 2.0", {"EPL-2.0"}),
