@@ -17,12 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgersieve.functions.literals import literal, named
 from ledgersieve.sources import files, summaries
 from ledgersieve.sources.outputs import write_parquet
-from ledgersieve.sources.summaries import TEXT, Probe
+from ledgersieve.sources.summaries import PROBED_BYTES, TEXT, Probe
 
 # More leads than this are not sent to the executors. They would leave few files out anyway.
-MAX_LEADS = 100_000
-# A file with a text has its beginning too, so this much of each is enough to probe with.
-_PROBED_BYTES = 48
+MAX_LEADS = 1_000_000
 _SUMMARIES = "_index/summaries"
 
 
@@ -79,7 +77,7 @@ class FileIndex:
     def _probe(self, leads: DataFrame) -> Probe | None:
         text = TEXT if TEXT in leads.columns else "NULL"
         keys = [key for key in self.keys if key in leads.columns]
-        columns = f"substr(binary({text}), 1, {_PROBED_BYTES})", *map("bigint({})".format, keys)
+        columns = f"substr(binary({text}), 1, {PROBED_BYTES})", *map("bigint({})".format, keys)
         fetched = leads.selectExpr(*columns).dropna("all").limit(MAX_LEADS + 1).toArrow()
         if len(fetched) > MAX_LEADS:
             return None

@@ -17,10 +17,12 @@ _ROWS_PER_PART = 250_000
 _BITS_PER_HASH = 16
 # A key is entered under so many hashes, since it has no neighbours to confirm it as a piece has.
 _HASHES_PER_KEY = 3
-# A text is probed by so many of its grams, the longest ones first.
-_PROBES_PER_TEXT = 16
+# A file with a text has its beginning too. So many grams of that are enough to probe with.
+PROBED_BYTES = 48
+_PROBES_PER_TEXT = 8
+_TEXTS_AT_ONCE = 20_000
 # So many probes take about as long as reading and searching a row.
-_PROBES_PER_ROW = 200
+_PROBES_PER_ROW = 100
 _IS_PLAIN = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 
@@ -30,12 +32,10 @@ def grams(text: bytes) -> np.ndarray:
     A text has all the grams of any text that it contains. Short grams tell rare words apart. Every
     large file has all those of digits, so references need the long ones.
     """
-    codes = np.frombuffer(text + bytes(8), np.uint8)
-    windows, plain = (np.ndarray(len(text), "<u8", b, strides=1) for b in (codes, _IS_PLAIN[codes]))
+    windows, is_plain = _windows(text)
     triples = _distinct([windows[:-2] & 0xFFFFFF])
     starts = np.append(triples, windows[-2:])
-    long_grams = windows[plain == 0x0101010101010101]
-    return _distinct([starts & 0xFF, starts & 0xFFFF, triples, long_grams])
+    return _distinct([starts & 0xFF, starts & 0xFFFF, triples, windows[is_plain]])
 
 
 def schema(keys: Iterable[str]) -> pa.Schema:
@@ -64,13 +64,12 @@ def summed_up(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 class Probe:
     """Tells which summaries may stand for a row with one of some texts or keys."""
 
-    def __init__(self, texts: Iterable[bytes], keys: Mapping[str, np.ndarray]):
-        by_text = [grams(text)[-_PROBES_PER_TEXT:] for text in texts]
-        self.fits_all = not all(map(len, by_text))
-        self._firsts = np.cumsum([0, *map(len, by_text)])[:-1]
-        self._grams = _mixed(np.concatenate([np.empty(0, np.uint64), *by_text]))
+    def __init__(self, texts: Sequence[bytes], keys: Mapping[str, np.ndarray]):
+        self.fits_all = not all(texts)
+        lots = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        self._grams = _mixed(np.hstack(list(map(_telling_grams, lots)))) if texts else None
         self._keys = {key: np.unique(values) for key, values in keys.items() if len(values)}
-        self.columns = ["file", "rows", *self._keys, *[TEXT] * bool(by_text)]
+        self.columns = ["file", "rows", *self._keys, *[TEXT] * bool(texts)]
 
     def matching(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,11 +87,32 @@ class Probe:
         return False
 
     def _has_text(self, summary: dict) -> bool:
-        if not len(self._grams):
+        if self._grams is None:
             return False
-        if len(self._grams) > _PROBES_PER_ROW * max(summary["rows"], 100):
+        possible = np.arange(self._grams.shape[1])
+        if len(possible) > _PROBES_PER_ROW * max(summary["rows"], 100):
             return True
-        return bool(np.logical_and.reduceat(_holds(summary[TEXT], self._grams), self._firsts).any())
+        for hashes in self._grams:
+            possible = possible[_holds(summary[TEXT], hashes[possible])]
+        return len(possible) > 0
+
+
+def _windows(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The eight bytes from each place on as a number, and whether all are letters or digits."""
+    codes = np.frombuffer(text + bytes(8), np.uint8)
+    windows, plain = (np.ndarray(len(text), "<u8", b, strides=1) for b in (codes, _IS_PLAIN[codes]))
+    return windows, plain == 0x0101010101010101
+
+
+def _telling_grams(texts: Sequence[bytes]) -> np.ndarray:
+    """A column of grams per text. Long and late ones come first, as references differ there."""
+    padded = np.array(texts, f"S{PROBED_BYTES}").astype(f"S{PROBED_BYTES + 8}")
+    windows, is_plain = (part.reshape(len(texts), -1) for part in _windows(padded.tobytes()))
+    places = np.arange(windows.shape[1])
+    lasts = np.clip(np.fromiter(map(len, texts), int), 3, PROBED_BYTES)[:, None] - 3
+    merits = np.where(places <= lasts, places + is_plain * PROBED_BYTES, -1)
+    chosen = np.minimum(np.argsort(-merits, axis=1)[:, :_PROBES_PER_TEXT], lasts)
+    return np.take_along_axis(np.where(is_plain, windows, windows & 0xFFFFFF), chosen, axis=1).T
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:

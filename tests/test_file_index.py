@@ -28,15 +28,18 @@ def delivered(spark, folder, rows):
     return Books.in_folder(spark, write_tables(folder, ledger=rows))
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("ab01|é货", max_size=30), min_size=1, max_size=5), st.data())
+TEXTS = st.lists(st.sampled_from([*"ab01|é货\0", "3001004"]), max_size=30).map("".join)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(TEXTS, min_size=1, max_size=5), st.data())
 def test_no_piece_of_a_text_and_no_key_is_ruled_out(texts, data):
     keys = [data.draw(st.integers(-(2**63), 2**63 - 1)) for _ in texts]
     columns = {"file": ["f"] * len(texts), "text": pa.array(texts, pa.binary()), "key": keys}
     summed = list(summaries.summed_up(["key"], [pa.record_batch(columns)]))
     text = data.draw(st.sampled_from(texts))
-    piece = text[data.draw(st.integers(0, 30)) :][: data.draw(st.integers(1, 30))].encode()
-    for probe in summaries.Probe([piece], {}), summaries.Probe([], {"key": keys[:1]}):
+    piece = text[data.draw(st.integers(0, 30)) :][: data.draw(st.integers(1, 70))].encode()
+    for probe in summaries.Probe([b"x" * 60, piece], {}), summaries.Probe([], {"key": keys[:1]}):
         assert probe.fits_all or len(next(probe.matching(summed))) == 1
 
 
