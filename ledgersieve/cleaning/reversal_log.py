@@ -1,4 +1,9 @@
-"""Reversals kept across deliveries, so that they meet originals that come earlier or later."""
+"""Reversals kept across deliveries, so that they meet originals that come earlier or later.
+
+A small log is used whole. Once it outgrows a broadcast, its files are indexed by the transactions
+that they name and the hours in which they were booked, and a delivery opens only those that concern
+it. A token can occur in any narration, so the tokens are sifted by the delivery's own texts.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,18 @@ from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.cleaning.reversals import IS_REVERSED, MATCH_KEY, Reversals
 from ledgersieve.functions.literals import named
 from ledgersieve.functions.times import ticks
-from ledgersieve.operators.relational import lookup, union
+from ledgersieve.operators.concurrency import together
+from ledgersieve.operators.relational import fits_broadcast, lookup, union
 from ledgersieve.operators.staging import stage
+from ledgersieve.operators.text_filter import TextFilter
 from ledgersieve.sources.batches import AppendedTable
 from ledgersieve.sources.file_index import FileIndex
 
+_TICK = f"coalesce({ticks('ts')}, 0)"
 # What reversals find their originals by: the transaction, the booking time and the narration.
-ORIGINALS_INDEX = FileIndex({"txn_id": "txn_id", "tick": f"coalesce({ticks('ts')}, 0)"}, "notes")
+ORIGINALS_INDEX = FileIndex({"txn_id": "txn_id", "tick": _TICK}, "notes")
+# What originals find their reversals by. These keys are coarse, so a large delivery has few.
+_LOG_INDEX = FileIndex({"id_block": "reversed_txn_id >> 10", "hour": f"{_TICK} div 3600000000"})
 
 
 class ReversalLog:
@@ -23,32 +33,70 @@ class ReversalLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendedTable(spark, path, order="entry_id")
+        self._indexed = AppendedTable(spark, path, order="entry_id", file_index=_LOG_INDEX)
 
     def deliveries(self) -> list[int]:
         return self._table.batches()
 
-    def add(self, delivery: int, books: Books) -> Reversals:
+    def add(self, delivery: int, books: Books) -> LoggedReversals:
         """Store a delivery's new reversals and return them together with all earlier ones."""
         delivered = reversal_entries(books.ledger, books.bank)
-        self._table.write(delivery, books.not_yet_in(self._table.read(before=delivery), delivered))
-        return Reversals(self._table.read(before=delivery + 1))
+        unseen = books.not_yet_in(self._table.read(before=delivery), delivered)
+        return LoggedReversals(self._indexed, delivery, self._table.write(delivery, unseen))
+
+
+class LoggedReversals:
+    """The log as it stands after a delivery, which has added the ``new`` reversals."""
+
+    def __init__(self, table: AppendedTable, delivery: int, new: DataFrame):
+        self._table, self._delivery, self._new = table, delivery, new
+        self._all = table.read(before=delivery + 1)
+        self._whole = Reversals(self._all) if fits_broadcast(self._all) else None
+        if self._whole is None:
+            table.complete_index()
 
-    def affected_by(self, delivery: int, originals: AppendedTable) -> DataFrame | None:
-        """The earlier kept rows whose marks a delivery may change, with their ``batch``.
+    def concerning(self, kept: DataFrame) -> Reversals:
+        """Enough of the log to mark and tally some stored kept rows exactly as all of it would."""
+        if self._whole is not None:
+            return self._whole
+        searches = [lambda: self._naming(kept), lambda: self._quoting(kept)]
+        return Reversals.staged(union(together(kept.sparkSession, searches)))
+
+    def affected(self, originals: AppendedTable) -> DataFrame | None:
+        """The earlier kept rows whose marks the delivery may change, with their ``batch``.
 
         Those are the rows that its reversals name, and those named by a system reversal that one
         of its adjustments now cancels. The table must have the ``ORIGINALS_INDEX``, and only the
         files that may hold such a row are read. Returns None if nothing is stored yet.
         """
-        if not any(batch < delivery for batch in originals.batches()):
+        if not any(batch < self._delivery for batch in originals.batches()):
             return None
-        logged = self._table.read(before=delivery + 1, with_batch=True)
-        new = logged.where(f"batch = {delivery}")
-        adjusted = new.where("kind = 'adjustment'").select(*MATCH_KEY).distinct()
-        system = logged.where("kind = 'system'")
+        adjusted = self._new.where("kind = 'adjustment'").select(*MATCH_KEY).distinct()
+        system = self._near("system", "hour", adjusted)
         cancelled = lookup(system, adjusted, MATCH_KEY, "semi", nulls_match=True)
-        naming = Reversals.staged(union([new, cancelled]), cancel_duplicates=False)
-        tick = f"if(kind = 'adjustment', {ORIGINALS_INDEX.keys['tick']}, NULL)"
+        naming = Reversals.staged(union([self._new, cancelled]), cancel_duplicates=False)
+        tick = f"if(kind = 'adjustment', {_TICK}, NULL)"
         leads = naming.entries.selectExpr(*named(text="token", txn_id="reversed_txn_id", tick=tick))
-        stored = originals.read(before=delivery, with_batch=True, leads=leads)
+        stored = originals.read(before=self._delivery, with_batch=True, leads=leads)
         return stage(naming.mark(stored).where(IS_REVERSED).selectExpr(*stored.columns))
+
+    def _naming(self, kept: DataFrame) -> DataFrame:
+        """The system reversals that may name a row, and the adjustments that may match either."""
+        ids = kept.selectExpr("txn_id AS reversed_txn_id")
+        system = stage(self._near("system", "id_block", ids))
+        times = union(rows.select("ts") for rows in (kept, system))
+        return union([system, self._near("adjustment", "hour", times)])
+
+    def _quoting(self, kept: DataFrame) -> DataFrame:
+        """The free-text reversals whose token may occur in a row. Two columns are read for that."""
+        tokens = self._all.select("entry_id", "token").where("token IS NOT NULL")
+        return TextFilter(kept.select("notes")).passing(tokens, "token")
+
+    def _near(self, kind: str, key: str, rows: DataFrame) -> DataFrame:
+        """At least the reversals of one kind that share a key of the log's index with a row."""
+        is_wanted, keyed = f"kind = '{kind}'", f"{_LOG_INDEX.keys[key]} AS {key}"
+        if self._whole is not None:
+            return self._all.where(is_wanted)
+        leads = stage(rows.selectExpr(keyed).distinct())
+        found = self._table.read(before=self._delivery + 1, leads=leads).where(is_wanted)
+        return lookup(found.selectExpr("*", keyed), leads, [key], "semi").drop(key)

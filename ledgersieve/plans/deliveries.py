@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgersieve.cleaning.account_days import AccountDays
 from ledgersieve.cleaning.books import CLEAN_COLUMNS, ENTRY_KINDS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
-from ledgersieve.cleaning.reversal_log import ORIGINALS_INDEX, ReversalLog
+from ledgersieve.cleaning.reversal_log import ORIGINALS_INDEX, LoggedReversals, ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
 from ledgersieve.functions.literals import named
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
@@ -69,17 +69,15 @@ class MergedLedger:
         return CleanedBooks(self._versions(), master, days=days, current=self._current)
 
     def _merge(self, delivery: int, books: Books) -> None:
-        reversals, new = together(
+        logged, new = together(
             books.spark,
             [
                 lambda: self._reversals.add(delivery, books),
                 lambda: _new_entries(delivery, books, self._entries.changes),
             ],
         )
-        revisited, _ = together(
-            books.spark, [lambda: self._revisited(delivery), lambda: reversals.search]
-        )
-        judged = extend(reversals.mark(union([new, *revisited])), new_status=STATUS)
+        rows = union([new, *self._revisited(logged)])
+        judged = extend(logged.concerning(rows).mark(rows), new_status=STATUS)
         changes = stage(
             judged.where("NOT status <=> new_status").selectExpr(
                 *_fixed_columns(books),
@@ -111,9 +109,9 @@ class MergedLedger:
         columns.update(parties(split_fields(PLAIN_NOTES)), notes=PLAIN_NOTES)
         return stored.selectExpr(*named(**columns))
 
-    def _revisited(self, delivery: int) -> list[DataFrame]:
+    def _revisited(self, logged: LoggedReversals) -> list[DataFrame]:
         """The stored entries whose status the delivery may change, if any are stored."""
-        versions = self._reversals.affected_by(delivery, self._entries.changes)
+        versions = logged.affected(self._entries.changes)
         return [] if versions is None else [self._entries.current(versions)]
 
 

@@ -61,6 +61,21 @@ def summed_up(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.RecordBatch.from_pylist([summary], schema(keys))
 
 
+def gram_words(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``place`` of each ``word`` that the grams of some texts set in a filter of that size."""
+    words = np.zeros(size, np.uint64)
+    for batch in batches:
+        found = grams(b"\n".join(batch[TEXT].drop_null().to_pylist()))
+        np.bitwise_or.at(words, *_places(_mixed(found), size))
+    places = np.flatnonzero(words)
+    yield pa.record_batch({"place": places, "word": words[places].view(np.int64)})
+
+
+def may_occur(bloom: bytes, pieces: Sequence[bytes]) -> np.ndarray:
+    """Per piece, whether it may be part of a text whose grams are in the filter."""
+    return _holds(bloom, _mixed(_telling_grams(pieces))).all(axis=0)
+
+
 class Probe:
     """Tells which summaries may stand for a row with one of some texts or keys."""
 

@@ -28,16 +28,17 @@ class ReversalStatus(LedgerJob):
             self.spark, self.output / "originals", order="entry_id", file_index=ORIGINALS_INDEX
         )
         log = ReversalLog(self.spark, self.output / "reversals")
-        arrived, reversals = together(
+        arrived, logged = together(
             self.spark,
             [
                 lambda: originals.write(batch, books.kept().selectExpr(*_MATCHED_COLUMNS)),
                 lambda: log.add(batch, books),
             ],
         )
-        concerned = [reversals.mark(arrived).where(IS_REVERSED).selectExpr(*_MATCHED_COLUMNS)]
-        if (earlier := log.affected_by(batch, originals)) is not None:
-            concerned.append(earlier.drop("batch"))
-        entries = stage(union(concerned).distinct())
+        affected = logged.affected(originals)
+        earlier = [] if affected is None else [affected.drop("batch")]
+        reversals = logged.concerning(union([arrived, *earlier]))
+        marked = reversals.mark(arrived).where(IS_REVERSED).selectExpr(*_MATCHED_COLUMNS)
+        entries = stage(union([marked, *earlier]).distinct())
         counted = entries.select(*ENTRY_COLUMNS).join(reversals.tally(entries), "entry_id", "left")
         self.table.upsert(batch, counted, is_deleted="reversal_count IS NULL")
