@@ -78,13 +78,10 @@ class MergedLedger:
         )
         rows = union([new, *self._revisited(logged)])
         judged = extend(logged.concerning(rows).mark(rows), new_status=STATUS)
-        changes = stage(
-            judged.where("NOT status <=> new_status").selectExpr(
-                *_fixed_columns(books),
-                "delivery",
-                *named(status="new_status", first_status="coalesce(first_status, new_status)"),
-            )
-        )
+        # A stored entry keeps all its columns, including those that this delivery lacks.
+        statuses = {"status": "new_status", "first_status": "coalesce(first_status, new_status)"}
+        columns = *rows.drop(*statuses).columns, *named(**statuses)
+        changes = stage(judged.where("NOT status <=> new_status").selectExpr(*columns))
         is_new = f"delivery = {delivery}"
         was_out = f"NOT {is_new} AND status = 'reversed' AND category = 'Outflow'"
         together(
