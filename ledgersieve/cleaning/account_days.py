@@ -79,12 +79,13 @@ class AccountDays:
             out_value=total("out_value"),
             first_ts="min(ts)",
         ).where("entry_count != 0 OR out_count != 0 OR out_value != 0")
-
-        def store_days() -> None:
-            stored = self._changes.write(delivery, days)
-            self._snapshots.write(delivery, self._snapshot_rows(delivery, stored))
-
-        together(self._spark, [store_days, lambda: self._payments.write(delivery, payments)])
+        active, earlier = dated.where(is_new), self._changes.read(delivery)
+        writes = [
+            lambda: self._snapshots.write(delivery, self._snapshot_rows(delivery, active, earlier)),
+            lambda: self._changes.write(delivery, days),
+            lambda: self._payments.write(delivery, payments),
+        ]
+        together(self._spark, writes)
 
     def totals(self, since: date | None = None) -> DataFrame:
         """Per account and active day, from a date on or of all time.
@@ -122,9 +123,13 @@ class AccountDays:
         known = self._with_snapshot(days.where(f"first_ts < {literal(before)}"), base, self._before)
         return summarize(known, ["account_id"], txn_date="max(txn_date)")
 
-    def _snapshot_rows(self, delivery: int, changes: DataFrame) -> DataFrame:
-        """What a delivery adds to the existing snapshots, and whole ones for its new months."""
-        active = changes.where("entry_count > 0")
+    def _snapshot_rows(
+        self, delivery: int, active: DataFrame, earlier: DataFrame | None
+    ) -> DataFrame:
+        """What a delivery adds to the existing snapshots, and whole ones for its new months.
+
+        They follow from its new entries and the earlier totals, so they need not wait for its own.
+        """
         # There is at most one row per month of the calendar.
         sizes = dict(active.groupBy("month").count().collect())
         floor = _SHARE_WORTH_A_SNAPSHOT * max(sizes.values(), default=0)
@@ -134,7 +139,8 @@ class AccountDays:
         parts = [_last_days_before(active, existing)]
         for base, months in groupby(new, key=lambda month: _latest(existing, month)):
             months = list(months)
-            days = union([_between(self._changes, base, months[-1], delivery + 1), active])
+            stored = [] if earlier is None else [_within(earlier, base, months[-1])]
+            days = union(part.select(*ACCOUNT_DAY) for part in [active, *stored])
             parts.append(_last_days_before(self._with_snapshot(days, base, delivery), months))
         return union(parts)
 
@@ -149,10 +155,15 @@ class AccountDays:
 def _between(
     table: AppendedTable, first: date | None, last: date | None, before: int | None
 ) -> DataFrame:
-    """A range of days of the deliveries before one. The folders of other months stay shut."""
+    """A range of days of the deliveries before one."""
     rows = table.read(before)
     if rows is None:
         raise FileNotFoundError(f"There are no daily totals in {table.path}")
+    return _within(rows, first, last)
+
+
+def _within(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """A range of stored days. The folders of other months stay shut."""
     for day, test in ((first, ">="), (last, "<=")):
         if day is not None:
             month = literal(day.replace(day=1))
