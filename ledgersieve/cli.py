@@ -25,8 +25,10 @@ from ledgersieve.reports import stored, tuning
 from ledgersieve.reports.screening import Screening
 from ledgersieve.settings import Period
 from ledgersieve.sources.dated_reports import FORMATS, DatedReports
+from ledgersieve.sources.inbox import ExportInbox
 from ledgersieve.sources.inputs import Inputs, tables_in
 from ledgersieve.sources.outputs import OutputFolder
+from ledgersieve.sources.trees import ExportFiles
 from ledgersieve.sources.workbooks import workbook_files
 from ledgersieve.streaming import ingest, new_accounts, reversals, windows
 
@@ -111,9 +113,19 @@ class Commands:
         """Store the cleaned entries and the accounts."""
         loading.load(self._books, self.output)
 
+    def collect(self) -> None:
+        """Store the new and changed exports of a folder tree as the next delivery."""
+        options, found = self.options, ExportFiles.below(self.spark, self.options.folder)
+        inbox = ExportInbox(self.output, self._inputs.layout(options.input))
+        inbox.collect(found.unchanged_for(timedelta(seconds=options.min_age)), options.source)
+
     def merge(self) -> None:
-        """Merge one delivery of the ledger into the stored, cleaned ledger."""
-        MergedLedger(self.output).merge(self.options.delivery, self._books)
+        """Merge one delivery, or all newly collected ones, into the stored, cleaned ledger."""
+        merged = MergedLedger(self.output)
+        if self.options.inbox:
+            merged.catch_up(ExportInbox(OutputFolder(self.spark, self.options.inbox)), self._master)
+        else:
+            merged.merge(self.options.delivery, self._books)
 
     def archive(self) -> None:
         """Add one delivery of the ledger to the searchable archive."""
@@ -238,7 +250,14 @@ def build_parser() -> argparse.ArgumentParser:
     compare.add_argument("--proposed", type=Path, required=True, help="TOML file of new settings")
     command(Commands.register, _input_options, _run_options)
     command(Commands.load, _input_options)
-    command(Commands.merge, _input_options, _delivery_option)
+    collect = command(Commands.collect, _input_options)
+    collect.add_argument("input", choices=export_audit.EXPORTED_INPUTS)
+    collect.add_argument("folder", help="searched recursively")
+    collect.add_argument("--source", default="", help="a name for the tree, if there are several")
+    collect.add_argument("--min-age", type=int, default=0, help="seconds; fresher files wait")
+    deliveries = command(Commands.merge, _input_options).add_mutually_exclusive_group(required=True)
+    _delivery_option(deliveries, required=False)
+    deliveries.add_argument("--inbox", help="output of the collect command")
     command(Commands.archive, _input_options, _delivery_option)
     find = command(Commands.find)
     find.add_argument("--archive", required=True, help="output of the archive command")
@@ -284,8 +303,8 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--merged", help="output of the merge command, in place of the raw ledger")
 
 
-def _delivery_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--delivery", type=int, required=True, help="a number that rises each time")
+def _delivery_option(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--delivery", type=int, required=required, help="higher than all before")
 
 
 def _report_options(parser: argparse.ArgumentParser) -> None:

@@ -16,11 +16,16 @@ from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties,
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, union
 from ledgersieve.operators.staging import short_lived_stages, stage, stage_measured
+from ledgersieve.sources import files
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
+from ledgersieve.sources.inbox import ExportInbox
 from ledgersieve.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
+# Names the inbox that numbers the deliveries, if one does.
+_INBOX_NOTE = "_inbox"
+
 
 class MergedLedger:
     """After each merge the table equals the cleaned form of all rows delivered so far.
@@ -44,16 +49,24 @@ class MergedLedger:
 
     def merge(self, delivery: int, books: Books) -> None:
         """Merge the rows of a delivery, unless that is done. Numbers must rise."""
-        merged = self.merged_deliveries()
-        if delivery in merged:
-            log.info("Delivery %d is already merged", delivery)
-            return
-        if merged and delivery < merged[-1]:
-            raise ValueError(f"Delivery {delivery} cannot follow delivery {merged[-1]}")
-        if stopped := set(self._reversals.deliveries()) - {*merged, delivery}:
-            raise ValueError(f"Delivery {min(stopped)} was stopped midway; merge it again first")
-        with short_lived_stages(books.spark):
-            self._merge(delivery, books)
+        if source := files.read_note(books.spark, self._folder / _INBOX_NOTE):
+            raise ValueError(f"{self._folder.path} takes its deliveries from {source}")
+        self._merge_next(delivery, books)
+
+    def catch_up(self, inbox: ExportInbox, master: MasterData) -> None:
+        """Merge the collected deliveries that are not merged yet, under the inbox's numbers.
+
+        Raises:
+            ValueError: If the table has deliveries from elsewhere, whose numbers would hide these.
+        """
+        spark, note = self._folder.spark, self._folder / _INBOX_NOTE
+        source, merged = files.qualified(spark, inbox.records_path), self.merged_deliveries()
+        if not merged:
+            files.write_note(spark, note, source)
+        elif files.read_note(spark, note) != source:
+            raise ValueError(f"{self._folder.path} holds deliveries that are not from {source}")
+        for delivery in sorted(set(inbox.deliveries()).difference(merged)):
+            self._merge_next(delivery, Books(inbox.records(delivery), master))
 
     def entries(self) -> DataFrame:
         """The cleaned entries, with the ``delivery`` that brought each and its ``first_status``."""
@@ -68,6 +81,18 @@ class MergedLedger:
         days = self.account_days()
         return CleanedBooks(self._versions(), master, days=days, current=self._current)
 
+    def _merge_next(self, delivery: int, books: Books) -> None:
+        merged = self.merged_deliveries()
+        if delivery in merged:
+            log.info("Delivery %d is already merged", delivery)
+            return
+        if merged and delivery < merged[-1]:
+            raise ValueError(f"Delivery {delivery} cannot follow delivery {merged[-1]}")
+        if stopped := set(self._reversals.deliveries()) - {*merged, delivery}:
+            raise ValueError(f"Delivery {min(stopped)} was stopped midway; merge it again first")
+        with short_lived_stages(books.spark):
+            self._merge(delivery, books)
+
     def _merge(self, delivery: int, books: Books) -> None:
         logged, new = together(
             books.spark,

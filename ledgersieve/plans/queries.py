@@ -24,6 +24,7 @@ from ledgersieve.reports import stored
 from ledgersieve.settings import DEFAULT_RUN_TIME
 from ledgersieve.sources import extras
 from ledgersieve.sources.dated_reports import DatedReports
+from ledgersieve.sources.inbox import ExportInbox
 from ledgersieve.sources.inputs import tables_in
 from ledgersieve.sources.layouts import ExportStyle
 from ledgersieve.sources.outputs import OutputFolder
@@ -45,6 +46,8 @@ SHOWN_ENTRY_EXTRAS = {
 }
 SHOWN_ACCOUNT_EXTRAS = {"region": "string", "referrals": "double", "verified_at": "timestamp_ntz"}
 
+_MERGED_COLUMNS = (*ENTRY_COLUMNS, "category", "status", "delivery", "first_status")
+
 
 def daily_screening(
     spark: SparkSession,
@@ -263,7 +266,29 @@ def incremental_transactions_merge(
     """Merge the ledger delivery by delivery; a new one begins at each cut in ``recorded_at``."""
     books = config.books(spark, folder, keep_extras=True)
     merged = _merged(books, OutputFolder(spark, output), cuts)
-    return merged.entries().select(*ENTRY_COLUMNS, "category", "status", "delivery", "first_status")
+    return merged.entries().select(*_MERGED_COLUMNS)
+
+
+def export_inbox_merge(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    config: Configuration = STRICT_EXPORTS,
+) -> DataFrame:
+    """Collect the ledger exports that are new since the last run, and merge them as deliveries.
+
+    The head office's files in ``export_files`` come first, then the branches' ``ledger_workbooks``.
+    An entry that several files hold is taken from the first. Returns all merged entries.
+    """
+    master = config.books(spark, folder, keep_extras=True).master
+    store = OutputFolder(spark, output)
+    inbox = ExportInbox(OutputFolder(spark, store / "inbox"), master.inputs.layout("ledger"))
+    for source, prefix in {"export_files": "ledger/", "ledger_workbooks": ""}.items():
+        given = ExportFiles.in_table(master.inputs[source])
+        inbox.collect(given.where(f"startswith(file_path, '{prefix}')"), source)
+    merged = MergedLedger(store)
+    merged.catch_up(inbox, master)
+    return merged.entries().select(*_MERGED_COLUMNS)
 
 
 def merged_ledger_screening(

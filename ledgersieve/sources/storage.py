@@ -31,10 +31,10 @@ class Storage:
     def open(self, file_path: str) -> pa.NativeFile:
         return self._system.open_input_file(f"{self._root}/{file_path}")
 
-    def walk(self, folders: Iterable[str], at_most: int) -> Iterator[tuple[str, int | None]]:
-        """The path and size of each file in the folders, and in at most so many below them.
+    def walk(self, folders: Iterable[str], at_most: int) -> Iterator[tuple]:
+        """The path, size and change time of each file in the folders, and in so many below them.
 
-        The folders that are left for another walk come last, without a size.
+        The folders that are left for another walk come last, without a size or a time.
         """
         pending = list(folders)
         for _ in range(len(pending) + at_most):
@@ -46,5 +46,5 @@ class Storage:
                 if found.type == fs.FileType.Directory:
                     pending.append(path)
                 else:
-                    yield path, found.size or 0
-        yield from ((folder, None) for folder in pending)
+                    yield path, found.size or 0, (found.mtime_ns or 0) // 1_000_000
+        yield from ((folder, None, None) for folder in pending)

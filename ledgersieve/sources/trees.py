@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import re
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import partial
 from itertools import islice
 
@@ -32,7 +34,7 @@ _FORMATS = [
     (f"endswith({_NAME}, '.csv')", "'csv'"),
     (f"endswith({_NAME}, '.parquet')", "'parquet'"),
 ]
-_LISTING = "file_path string, size bigint"
+_LISTING = "file_path string, size bigint, stamp bigint"
 _FOLDERS_PER_WALK = 200
 
 
@@ -41,9 +43,9 @@ class ExportFiles:
     """A set of files that tasks can open.
 
     Attributes:
-        table: Per file its relative ``file_path``, its ``format`` or null, its ``size``, the
-            ``root`` below which it lies if it lies anywhere, and its ``content`` unless a task can
-            fetch that from there.
+        table: Per file its relative ``file_path``, its ``format`` or null, its ``size``, a
+            ``stamp`` that changes when it is written again, the ``root`` below which it lies if it
+            lies anywhere, and its ``content`` unless a task can fetch that from there.
         is_listing: Whether there is no content at all, so that the table is cheap to read.
         is_plain_table: Whether contents would have to be fetched, although all files are Parquet
             and lie in partition folders of one shape, where Spark's own search finds them all.
@@ -56,7 +58,9 @@ class ExportFiles:
     @classmethod
     def in_table(cls, contents: DataFrame) -> ExportFiles:
         """The files that are rows with a ``file_path`` and a ``content``."""
-        known = named(size="bigint(length(content))", format=first_case(_FORMATS))
+        known = named(
+            size="bigint(length(content))", stamp="xxhash64(content)", format=first_case(_FORMATS)
+        )
         return cls(contents.selectExpr("file_path", *known, "string(NULL) AS root", "content"))
 
     @classmethod
@@ -89,6 +93,11 @@ class ExportFiles:
     def where(self, condition: str) -> ExportFiles:
         return replace(self, table=self.table.where(condition))
 
+    def unchanged_for(self, age: timedelta) -> ExportFiles:
+        """The files of a tree, less those so fresh that someone may still be writing them."""
+        now, margin = int(time.time() * 1000), age // timedelta(milliseconds=1)
+        return self.where(f"abs(stamp - {now}) >= {margin}")
+
 
 def _listed_by_tasks(spark: SparkSession, root: str, only: str | None) -> DataFrame | None:
     """The tree's files, or None if tasks cannot reach it.
@@ -100,11 +109,11 @@ def _listed_by_tasks(spark: SparkSession, root: str, only: str | None) -> DataFr
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = [folder for batch in batches for folder in batch["file_path"].to_pylist()]
-        columns = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+        columns = pa.schema({"file_path": pa.string(), "size": pa.int64(), "stamp": pa.int64()})
         try:
             found = Storage(root).walk(folders, budget)
         except (OSError, pa.ArrowException):
-            found = iter([(None, 0)])
+            found = iter([(None, 0, 0)])
         while lot := list(islice(found, 10_000)):
             yield pa.record_batch(list(zip(*lot)), columns)
 
@@ -143,5 +152,9 @@ def _fetched_by_spark(spark: SparkSession, root: str, paths: list[str]) -> DataF
     listed = small_table(spark, readable.items(), "file_path string, path string")
     scan = spark.read.load(list(map(files.verbatim, readable.values())), "binaryFile")
     # The scan yields nothing for a file without bytes.
-    fetched = named(size="coalesce(length, 0)", content="coalesce(content, X'')")
+    fetched = named(
+        size="coalesce(length, 0)",
+        stamp="coalesce(unix_millis(modificationTime), 0)",
+        content="coalesce(content, X'')",
+    )
     return listed.join(scan, "path", "left").selectExpr("file_path", *fetched)

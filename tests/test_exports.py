@@ -21,7 +21,7 @@ from ledgersieve.sources.trees import ExportFiles
 from ledgersieve.streaming.queries import stream_ledger_ingest
 from tests.expected import Expected, assert_same
 from tests.plain_exports import read_plainly
-from tests.rows import NOON, arrow_table, configured, entry, write_tables
+from tests.rows import NOON, arrow_table, configured, entry, parquet, write_tables
 from tests.spreadsheets import export, put
 
 AWKWARD_TREES = [
@@ -31,15 +31,6 @@ AWKWARD_TREES = [
 ]
 
 
-def parquet(rows, name="ledger", **more) -> bytes:
-    table, sink = arrow_table(name, rows), io.BytesIO()
-    for header, values in more.items():
-        table = table.drop_columns([header]) if header in table.column_names else table
-        table = table.append_column(header, pa.array(values))
-    pq.write_table(table, sink)
-    return sink.getvalue()
-
-
 def sample_files(sample, source="export_files"):
     rows = pq.read_table(f"{sample.folder}/{source}.parquet").to_pylist()
     return sorted((row["file_path"], row["content"]) for row in rows)
@@ -296,6 +287,21 @@ def test_a_tree_screens_like_its_plainly_read_tables(
     assert all(any(row[name] is not None for row in rows) for name in result.columns)
 
 
+def test_collected_exports_merge_like_their_plainly_read_ledger(
+    spark, sample, plainly_read, tmp_path
+):
+    read = (file for (_, _, name), file in plainly_read.items() if name == "ledger")
+    records = [record for file in read for record in file.records]
+    entries = {row["entry_id"]: row for row in reversed(records)}
+    loans = pq.read_table(f"{sample.folder}/loans.parquet").to_pylist()
+    expected = Expected(write_tables(tmp_path / "plain", ledger=entries.values(), loans=loans))
+    for _ in range(2):
+        merged = queries.export_inbox_merge(spark, sample.folder, f"{tmp_path}/store")
+    assert sorted(merged.select("delivery").distinct().collect()) == [(1,), (2,)]
+    cleaned = merged.drop("delivery", "first_status")
+    assert_same(cleaned, expected["clean_ledger"].select(cleaned.columns))
+
+
 def test_a_catalogue_that_repeats_a_flag_is_rejected(spark, sample, sample_trees, tmp_path):
     for name in "ab":
         put(tmp_path / f"{name}.csv", "Flag Name,Weight\nflag_odd_hour,1\n")
