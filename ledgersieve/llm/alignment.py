@@ -8,7 +8,7 @@ tokens end together, a group ends that both sides spell alike.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.literals import quoted
 from ledgersieve.llm.tasks import cut_bytes, run_starts, utf8, with_computed
 from ledgersieve.llm.vocabularies import JointEncoder, Vocabulary
 from ledgersieve.operators.relational import summarize
@@ -107,6 +108,47 @@ def with_agreement(aligned: DataFrame, max_broadcast_pairs: int = 2_000_000) ->
     return scored.select("row.*", "n_best", "count_sum")
 
 
+def carry_over(aligned: DataFrame, values: str, how: str = "sum") -> DataFrame:
+    """Add ``carried``: one number per token of the second side, from one per token of the first.
+
+    A row gets null if its links or numbers are null, or if it has not exactly one number per token.
+    A null or NaN among the numbers gives null for the tokens that it overlaps. No tokens give an
+    empty list. Every row is handled alone and whole, so repeated rows stay repeated and nothing is
+    shuffled.
+
+    Args:
+        aligned: Rows with ``links``. All their columns stay, unless the result has the name.
+        values: The column with the list of numbers or truth values.
+        how: With ``sum``, a number is shared out by bytes, so that a text's total of losses or log
+            probabilities stays. With ``mean``, a token gets the average over its bytes, as suits
+            masks and scores.
+    """
+    if how not in ("sum", "mean"):
+        raise ValueError(f"Numbers are carried over by sum or mean, not by {how}")
+    numbers = F.col(quoted(values)).cast("array<double>")
+    carry = partial(_carried, how == "sum")
+    return with_computed(aligned, "carried array<double>", carry, F.col("links"), numbers)
+
+
+def _carried(keeps_total: bool, links: pa.ListArray, numbers: pa.ListArray) -> list[pa.Array]:
+    rows = pc.list_parent_indices(links).to_numpy()
+    ours, theirs, shared = (field.to_numpy() for field in links.flatten().flatten())
+    sizes = np.zeros((2, len(links)), np.int64)
+    for size, places in zip(sizes, (ours, theirs)):
+        np.maximum.at(size, rows, places.astype(np.int64) + 1)
+    given = pc.list_value_length(numbers).fill_null(-1).to_numpy()
+    fits = np.asarray(links.is_valid()) & (given == sizes[0])
+
+    firsts_a, firsts_b = (np.cumsum([0, *size * fits]) for size in sizes)
+    kept = fits[rows]
+    ours, theirs = (firsts_a[rows] + ours)[kept], (firsts_b[rows] + theirs)[kept]
+    whole = ours if keeps_total else theirs
+    shares = shared[kept] / np.bincount(whole, shared[kept])[whole]
+    flat = numbers.filter(fits).flatten().to_numpy(zero_copy_only=False)
+    results = pa.array(np.bincount(theirs, flat[ours] * shares), pa.float64(), from_pandas=True)
+    return [pa.ListArray.from_arrays(firsts_b, results, mask=pa.array(~fits))]
+
+
 def _pair_key():
     return (F.shiftleft(F.col("id_a").cast("long"), 32) + F.col("id_b")).alias("pair")
 

@@ -119,6 +119,36 @@ def test_agreement_with_ties_repeated_rows_and_any_broadcast(
     assert Counter(found) == Counter((text, "key", "row", *sums) for text, sums in expected)
 
 
+@pytest.mark.parametrize("how", ["sum", "mean"])
+def test_carried_numbers_equal_a_walk_over_the_bytes(spark, sides, how):
+    texts = [*ODD_TEXTS, UNSPELLABLE, *fuzzed(300) * 2]
+    aligned = alignment.align(table(spark, texts), *sides, ["ids_a", "links"])
+    for row in by_id(alignment.carry_over(with_extras(aligned, "Carried"), "ids_a", how)):
+        owners = [(link["a"], link["b"]) for link in row["links"] for _ in range(link["n_bytes"])]
+        sizes_a, sizes_b = (Counter(pair[side] for pair in owners) for side in (0, 1))
+        expected = [0] * row["n_b"]
+        for a, b in owners:
+            expected[b] += row["ids_a"][a] / (sizes_a[a] if how == "sum" else sizes_b[b])
+        assert row["carried"] == pytest.approx(expected)
+
+
+def test_numbers_that_do_not_fit_are_carried_as_nulls(spark, sides):
+    cases = [
+        ("a b", None, None),
+        ("a b", [True], None),
+        ("a b", [None, True], [None, 1]),
+        ("", [], []),
+        ("a b", [False, True], [0, 1]),
+        (None, [], None),
+    ]
+    rows = spark.createDataFrame(cases, "text string, `a.mask` array<boolean>, wanted array<int>")
+    aligned = alignment.align(rows, *sides, ["links"])
+    aligned = aligned.selectExpr("`a.mask`", "wanted", "if(text IS NULL, NULL, links) AS links")
+    for part in aligned, aligned.where("text = ''"), aligned.where("false"):
+        found = alignment.carry_over(part, "a.mask", "mean").collect()
+        assert [row.carried for row in found] == [row.wanted for row in part.collect()]
+
+
 def test_tables_without_tokens_or_rows(spark, tmp_path):
     blank = spark.sql("VALUES (1L, NULL), (2L, ''), (3L, string(X'61FF')) AS t(doc_id, text)")
     for size in (3, 0):
