@@ -92,6 +92,14 @@ class Commands:
         rules = self._config.rules
         restatement.restate(self._books, self._run_times, self._stored, self.output, rules)
 
+    def versions(self) -> None:
+        """List the published versions of one date's reports, the current one first."""
+        print(*self._reports.versions(self.options.run_date), sep="\n")
+
+    def restore(self) -> None:
+        """Publish an earlier version of one date's reports again."""
+        self._reports.restore(self.options.run_date, self.options.version)
+
     def dashboard(self) -> None:
         """Bring the dashboard's views and the trend across runs up to date with stored reports."""
         stored.refresh_views(self._stored, self.output)
@@ -245,6 +253,10 @@ def build_parser() -> argparse.ArgumentParser:
     screen.add_argument("--run-date", type=day, default=date.today(), help="default: today")
     command(Commands.backfill, _input_options, _run_options, _report_options)
     command(Commands.restate, _input_options, _run_options, _stored_options)
+    command(Commands.versions, _report_options).add_argument("run_date", type=day)
+    restore = command(Commands.restore, _report_options)
+    restore.add_argument("run_date", type=day)
+    restore.add_argument("version", help="as the versions command names it")
     command(Commands.dashboard, _stored_options)
     compare = command(Commands.compare, _input_options, _period_options)
     compare.add_argument("--proposed", type=Path, required=True, help="TOML file of new settings")

@@ -4,7 +4,8 @@ A run writes its tables into a new version folder. Once all are complete, one sm
 switched to that version, and from then on readers get the new set. The tables are then renamed to
 their usual places, for tools that know nothing of versions, and those that lay there are kept in
 the version folder. A stop at any moment leaves one complete set, and the next run finishes any
-renaming. Nothing is deleted; ``superseded`` lists what may be.
+renaming. Each version names the one that it replaced, so earlier ones can still be found. Nothing
+is deleted; ``superseded`` lists what may be.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,16 @@ class Publication:
             return draft
         return self._usual_place(table)
 
+    def history(self) -> dict[str, dict[str, str]]:
+        """The published versions that are still whole, latest first, and where their tables lie."""
+        found, version, locate = {}, self.version(), self.locate
+        while version and (contents := self._contents(version)):
+            places = {table: locate(table) for table in contents["new"]}
+            if all(place and files.exists(self._spark, place) for place in places.values()):
+                found[version] = places
+            version, locate = contents.get("previous"), partial(self._replaced_by, version)
+        return found
+
     @contextmanager
     def replacing(self) -> Iterator[Callable[[str], str]]:
         """Give a path for each new table, and publish them all if the block ends without error."""
@@ -68,13 +80,14 @@ class Publication:
             return self._draft(version, table)
 
         yield place
-        contents = {"new": sorted(tables), "dropped": sorted(set(outdated) - tables)}
+        dropped = sorted(set(outdated) - tables)
+        contents = {"new": sorted(tables), "dropped": dropped, "previous": previous}
         files.write_note(self._spark, f"{self._versions}/{version}/_tables", json.dumps(contents))
         files.write_note(self._spark, self._pointer, f"{_FINISHED} {version}")
         self._install(version)
 
     def superseded(self) -> list[str]:
-        """The folders of replaced tables and of failed runs. No reader opens them again."""
+        """The folders of replaced tables and of failed runs. Only ``history`` still needs any."""
         current = self.version() or ""
         folders = files.matching(self._spark, self._versions, _VERSION_PATTERN)
         older = [folder for folder in folders if folder.rpartition("/")[2] < current]
@@ -82,8 +95,7 @@ class Publication:
 
     def _install(self, version: str) -> list[str]:
         """Move a version's tables to their usual places, unless that is done, and name them."""
-        folder = f"{self._versions}/{version}"
-        contents = json.loads(files.read_note(self._spark, f"{folder}/_tables") or "{}")
+        folder, contents = f"{self._versions}/{version}", self._contents(version)
         new, dropped = contents.get("new", []), contents.get("dropped", [])
         waiting = [table for table in new if files.exists(self._spark, self._draft(version, table))]
         for table in [*waiting, *dropped]:
@@ -94,6 +106,19 @@ class Publication:
                 files.move(self._spark, self._draft(version, table), place)
         return new
 
+    def _contents(self, version: str) -> dict:
+        note = files.read_note(self._spark, f"{self._versions}/{version}/_tables")
+        return json.loads(note or "{}")
+
+    def _replaced_by(self, version: str, table: str) -> str | None:
+        """Where the table lies that a version replaced, or None if it has been removed."""
+        kept = f"{self._versions}/{version}/_replaced/{table}"
+        if files.exists(self._spark, kept):
+            return kept
+        is_dropped = version == self.version() and table in self._contents(version)["dropped"]
+        is_waiting = files.exists(self._spark, self._draft(version, table))
+        return self._usual_place(table) if is_dropped or is_waiting else None
+
     def _draft(self, version: str, table: str) -> str:
         return f"{self._versions}/{version}/{table}{self._suffix}"
 

@@ -1,11 +1,13 @@
 """A rerun that stops at any step leaves one complete set of tables. The failures are made up."""
 
+import shutil
 from datetime import date
 from itertools import count
 
 import pytest
 
 from ledgersieve import Books, Screening
+from ledgersieve.cli import main
 from ledgersieve.plans import loading, queries
 from ledgersieve.settings import DEFAULT_PERIOD
 from ledgersieve.sources import files
@@ -24,6 +26,10 @@ def marks(store):
     return {row.mark for name in "ab" for row in store.read(name, [MONDAY, TUESDAY]).collect()}
 
 
+def published_marks(store, version):
+    return [rows.first() for rows in store.as_published(MONDAY, version).values()]
+
+
 def test_a_failed_rerun_is_invisible_even_to_plain_readers(spark, tmp_path):
     store = DatedReports(OutputFolder(spark, tmp_path))
     store.write(MONDAY, marked(spark, 1, "abc"))
@@ -64,9 +70,38 @@ def test_readers_get_one_whole_set_wherever_the_switch_stops(spark, tmp_path, mo
                 patch.setattr(files, "move", stopping(move))
         assert store.finished_dates() == [MONDAY, TUESDAY]
         outcomes.append(marks(store))
+        assert published_marks(store, store.versions(MONDAY)[min(last_step, 1)]) == [(1,), (1,)]
     assert outcomes == [{0, 1}] + [{0, 2}] * 5
 
 
+@pytest.mark.parametrize("file_format, other", [("parquet", "csv"), ("csv", "parquet")])
+def test_an_earlier_version_can_be_read_and_restored(spark, tmp_path, capsys, file_format, other):
+    store = DatedReports(OutputFolder(spark, tmp_path), file_format)
+    assert store.versions(MONDAY) == []
+    store.write(TUESDAY, marked(spark, 0))
+    store.write(MONDAY, marked(spark, 1) | {"empty": spark.range(0)})
+    with pytest.raises(OSError), store.publication(MONDAY).replacing() as place:
+        Draft(spark, place).write_all(marked(spark, 2))
+        raise OSError("disk full")
+    store.write(MONDAY, marked(spark, "'wrong'"))
+
+    options = [str(MONDAY), "--output", str(tmp_path), "--format", file_format]
+    main(["versions", *options])
+    wrong, good = capsys.readouterr().out.split()
+    with pytest.raises(ValueError, match=f"not stored as {other}"):
+        DatedReports(store.folder, other).restore(MONDAY, good)
+    main(["restore", *options, good])
+    assert marks(store) == {0, 1} and store.versions(MONDAY)[1:] == [wrong, good]
+    assert published_marks(store, wrong) == [("wrong",)] * 2
+    assert published_marks(store, store.version(MONDAY)) == [(1,), (1,), None]
+
+    for folder in store.publication(MONDAY).superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert store.versions(MONDAY) == [store.version(MONDAY)] and marks(store) == {0, 1}
+    with pytest.raises(FileNotFoundError, match="has no version"):
+        store.restore(MONDAY, good)
+
+
 def test_a_failed_load_leaves_all_tables_of_the_earlier_one(spark, tmp_path, monkeypatch):
     first = write_tables(tmp_path / "first", ledger=[entry("A", balance=-1)], signups=[("A",)])
     second = write_tables(tmp_path / "second", ledger=[entry("B")], signups=[("B",)])
