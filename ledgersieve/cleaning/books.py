@@ -321,16 +321,17 @@ class Books:
 class CleanedBooks(Books):
     """Books over a stored table with a folder per ``txn_date``, as the load and merge jobs keep it.
 
-    Screening these reads only the days and columns it needs, whereas raw books have to search all
-    narrations for reversals first.
+    Screening these lists and reads only the days that it needs, whereas raw books have to search
+    all narrations for reversals first.
 
     Attributes:
+        ledger: The stored table's columns, without its rows.
         days: The stored daily totals, which stand in for all entries before a period.
-        current: Turns the stored rows of some days into entries with ``CLEAN_COLUMNS``.
+        stored: Gives the entries of a period's days, or of all time, with ``CLEAN_COLUMNS``.
     """
 
     days: AccountDays = field(kw_only=True)
-    current: Callable[[DataFrame], DataFrame] | None = None
+    stored: Callable[[Period | None], DataFrame] = field(kw_only=True)
 
     def with_history(self, since: datetime = datetime.min) -> Books:
         return self
@@ -342,11 +343,8 @@ class CleanedBooks(Books):
         return self.days.outflows(period)
 
     def kept(self, period: Period | None = None) -> DataFrame:
-        rows = self.ledger
-        if period is not None:
-            first, last = literal(period.start.date()), literal(period.end.date())
-            rows = rows.where(f"txn_date BETWEEN {first} AND {last} AND {period.condition}")
-        return (self.current(rows) if self.current else rows).select(*CLEAN_COLUMNS, *self.carried)
+        rows = self.stored(period).select(*CLEAN_COLUMNS, *self.carried)
+        return rows.where(period.condition) if period else rows
 
     def entries(
         self, columns: Sequence[str], period: Period | None = None, by_day: bool = False

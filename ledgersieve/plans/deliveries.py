@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties,
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import extend, union
 from ledgersieve.operators.staging import short_lived_stages, stage, stage_measured
+from ledgersieve.settings import Period
 from ledgersieve.sources import files
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
 from ledgersieve.sources.inbox import ExportInbox
@@ -70,16 +72,18 @@ class MergedLedger:
 
     def entries(self) -> DataFrame:
         """The cleaned entries, with the ``delivery`` that brought each and its ``first_status``."""
-        return self._current(self._versions())
+        return self._current(self._next_delivery(), None)
 
     def account_days(self) -> AccountDays:
         """The daily totals of the merged entries."""
         return AccountDays(self._folder.spark, self._folder / "account_days", self._next_delivery())
 
     def books(self, master: MasterData) -> CleanedBooks:
-        """The table, ready to be screened."""
-        days = self.account_days()
-        return CleanedBooks(self._versions(), master, days=days, current=self._current)
+        """The table as it stands now, ready to be screened. Later merges do not show in it."""
+        before = self._next_delivery()
+        columns = self._entries.changes.read(before, days=[])
+        days = AccountDays(self._folder.spark, self._folder / "account_days", before)
+        return CleanedBooks(columns, master, days=days, stored=partial(self._current, before))
 
     def _merge_next(self, delivery: int, books: Books) -> None:
         merged = self.merged_deliveries()
@@ -122,11 +126,10 @@ class MergedLedger:
             raise FileNotFoundError("No delivery has been merged yet")
         return merged[-1] + 1
 
-    def _versions(self) -> DataFrame:
-        return self._entries.versions(before=self._next_delivery())
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        stored = self._entries.current(versions)
+    def _current(self, before: int, period: Period | None) -> DataFrame:
+        changes = self._entries.changes
+        days = period and period.days_among(changes.partitions(before))
+        stored = self._entries.current(changes.read(before, with_batch=True, days=days))
         columns = {column: column for column in (*CLEAN_COLUMNS, *stored.columns)}
         columns.update(parties(split_fields(PLAIN_NOTES)), notes=PLAIN_NOTES)
         return stored.selectExpr(*named(**columns))

@@ -13,10 +13,12 @@ from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import lookup, summarize, union
 from ledgersieve.operators.staging import stage
+from ledgersieve.settings import Period
 from ledgersieve.sources import extras
 from ledgersieve.sources.layouts import LEDGER, Layout
-from ledgersieve.sources.outputs import OutputFolder, read_parquet
+from ledgersieve.sources.outputs import OutputFolder, noted_schema, partition_values, read_parquet
 from ledgersieve.sources.trees import ExportFiles
+from ledgersieve.sources.versions import Publication
 from ledgersieve.sources.workbooks import read_workbooks
 
 # The name of the set of tables that a load replaces as a whole.
@@ -56,10 +58,25 @@ def load(books: Books, output: OutputFolder) -> DataFrame:
 
 
 def loaded_books(store: OutputFolder, master: MasterData) -> CleanedBooks:
-    """What ``load`` has stored, ready to be screened."""
-    transactions = extras.restored(store.read("transactions", _LOADED))
-    days = AccountDays(store.spark, store.locate("account_days", _LOADED))
-    return CleanedBooks(transactions, master, days=days)
+    """What ``load`` has stored, ready to be screened.
+
+    Once a later load has replaced it, the books raise ``RuntimeError`` rather than mix the two.
+    """
+    spark, publication = store.spark, Publication(store.spark, store.path, _LOADED)
+    version, path = publication.version(), publication.locate("transactions")
+    if (schema := noted_schema(spark, path)) is None:
+        raise FileNotFoundError(f"Nothing has been loaded into {store.path}")
+
+    def stored(period: Period | None) -> DataFrame:
+        if publication.version() != version:
+            raise RuntimeError(f"{store.path} was loaded again after these books were opened")
+        days = period and period.days_among(partition_values(spark, path, "txn_date"))
+        folders = period and [f"txn_date={day}" for day in days]
+        return extras.restored(read_parquet(spark, path, schema, folders))
+
+    columns = extras.restored(read_parquet(spark, path, schema, folders=[]))
+    totals = AccountDays(spark, publication.locate("account_days"))
+    return CleanedBooks(columns, master, days=totals, stored=stored)
 
 
 def ingest_workbooks(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from ledgersieve.functions.literals import literal
@@ -46,6 +46,11 @@ class Period:
     def covers(self, other: Period) -> bool:
         return self.start <= other.start and other.end <= self.end
 
+    def days_among(self, names: Iterable[str]) -> list[date]:
+        """The days that it touches, of those spelled in ISO form. Other names are passed over."""
+        first, last = str(self.start.date()), str(self.end.date())
+        return [date.fromisoformat(name) for name in names if first <= name <= last]
+
     @property
     def condition(self) -> str:
         return f"ts BETWEEN {literal(self.start)} AND {literal(self.end)}"

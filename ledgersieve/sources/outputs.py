@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersieve import session
@@ -56,12 +57,9 @@ class OutputFolder:
         with Publication(self.spark, self.path, set_name).replacing() as place:
             yield Draft(self.spark, place)
 
-    def locate(self, name: str, set_name: str | None = None) -> str:
-        """Where the current version of a table lies, which was written alone or with a set."""
-        return Publication(self.spark, self.path, set_name or name).locate(name)
-
     def read(self, name: str, set_name: str | None = None) -> DataFrame:
-        path = self.locate(name, set_name)
+        """The current version of a table, which was written alone or with a set."""
+        path = Publication(self.spark, self.path, set_name or name).locate(name)
         if schema := noted_schema(self.spark, path):
             return read_parquet(self.spark, path, schema)
         return self.spark.read.parquet(files.verbatim(path))
@@ -104,13 +102,26 @@ def write_parquet(
     writer.parquet(path, "overwrite", folders)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table with its columns in their first order, partitioned or not."""
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """A stored table with its columns in their first order, partitioned or not.
+
+    If partition ``folders`` are named, the others are not even listed.
+    """
     session.list_folders_in_bulk(spark)
-    rows = spark.read.schema(schema).parquet(files.verbatim(path))
+    reader, paths = spark.read.schema(schema), [path]
+    if folders is not None:
+        reader, paths = reader.option("basePath", path), [f"{path}/{name}" for name in folders]
+    rows = reader.parquet(*map(files.verbatim, paths)) if paths else _without_rows(spark, schema)
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values that have a folder in a stored table, as their folders spell them."""
+    return [found.rpartition("=")[2] for found in files.matching(spark, path, f"{column}=*")]
+
+
 def note_schema(rows: DataFrame, path: str) -> None:
     """Record the columns of a stored table whose files may not tell them, or that may have none."""
     files.write_note(rows.sparkSession, f"{path}/_schema.json", rows.schema.json())
@@ -119,3 +130,8 @@ def note_schema(rows: DataFrame, path: str) -> None:
 def noted_schema(spark: SparkSession, path: str) -> StructType | None:
     noted = files.read_note(spark, f"{path}/_schema.json")
     return StructType.fromJson(json.loads(noted)) if noted else None
+
+
+def _without_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
+    return spark.range(0).select(*nulls)

@@ -9,7 +9,7 @@ import pytest
 from ledgersieve import Books, Period, rules
 from ledgersieve.cleaning.account_days import AccountDays
 from ledgersieve.operators.relational import small_table
-from ledgersieve.plans import queries, runs
+from ledgersieve.plans import loading, queries, runs
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.rules import Scope
 from ledgersieve.settings import DEFAULT_RUN_TIME
@@ -98,6 +98,35 @@ def test_a_stored_baseline_reads_no_entry_before_the_period(spark, dense, tmp_pa
     assert_same(baseline, dense.for_run(DEFAULT_RUN_TIME)["surge_baseline"])
 
 
+@pytest.mark.parametrize("job", ["load", "merge"])
+def test_stored_books_list_only_the_folders_of_their_period(spark, tmp_path, job):
+    rows = [entry("A", -1, n * DAY) for n in (-40, 0, 1, 2, 40)]
+    raw = Books.in_folder(spark, write_tables(tmp_path / "first", ledger=rows))
+    store = OutputFolder(spark, tmp_path / "store [1]")
+    if job == "load":
+        loading.load(raw, store)
+        books = loading.loaded_books(store, raw.master)
+    else:
+        MergedLedger(store).merge(1, raw)
+        books = MergedLedger(store).books(raw.master)
+
+    period = Period(rows[1]["ts"] + TICK, rows[3]["ts"])
+    kept = books.kept(period)
+    assert sorted(row.entry_id for row in kept.collect()) == [row["entry_id"] for row in rows[2:4]]
+    assert len([path for path in kept.inputFiles() if "txn_date=" in path]) == 3
+    assert books.kept().count() == books.kept(Period(datetime.min, datetime.max)).count() == 5
+    assert books.kept(Period(datetime(2020, 1, 1), datetime(2020, 2, 1))).isEmpty()
+
+    later = Books.in_folder(spark, write_tables(tmp_path / "later", ledger=[entry("B", -1, DAY)]))
+    if job == "load":
+        loading.load(later, store)
+        with pytest.raises(RuntimeError, match="loaded again"):
+            books.kept(period)
+    else:
+        MergedLedger(store).merge(2, later)
+        assert books.kept(period).count() == 2
+
+
 def test_runs_share_the_cleaning_of_baselines_but_not_what_they_know(spark, dense, monkeypatch):
     rule, run_times = rules.TransactionSurge(), [DEFAULT_RUN_TIME - n * DAY for n in (8, 1, 0)]
     books = runs.shared_by_runs(Books.in_folder(spark, dense.folder), run_times, [rule])
