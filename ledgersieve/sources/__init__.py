@@ -1,8 +1,8 @@
 
 from pyspark import cloudpickle
 
-from ledgersieve.sources import decoding, formats, layouts, storage, summaries, xlsx
+from ledgersieve.sources import decoding, formats, layouts, quoting, storage, summaries, xlsx
 
 # The code that runs in tasks travels with them, so executors need not have this package.
-for _module in (decoding, formats, layouts, storage, summaries, xlsx):
+for _module in (decoding, formats, layouts, quoting, storage, summaries, xlsx):
     cloudpickle.register_pickle_by_value(_module)

@@ -86,9 +86,13 @@ class Decoder:
             raise EOFError("The file has no bytes")
         if row["format"] == "workbook":
             return WorkbookFile(file)
+        # The last range takes whatever the file has gained since it was listed.
+        start, stop = row["start"], row["stop"] if row["stop"] < row["size"] else file.size()
         if row["format"] == "csv":
-            return CsvFile(file, row["start"], row["stop"], quotes_make_text=not is_strict)
-        return ParquetFile(file, {} if is_strict else _folder_values(row["file_path"])[1])
+            quoted = row["starts_quoted"], row["stops_quoted"]
+            return CsvFile(file, start, stop, quotes_make_text=not is_strict, quoted=quoted)
+        constants = {} if is_strict else _folder_values(row["file_path"])[1]
+        return ParquetFile(file, start, stop, constants)
 
     def _records(
         self, export: ExportFile, row: dict, known: dict, summary: dict
@@ -99,6 +103,8 @@ class Decoder:
         if self._needs_key and layout.key not in places:
             count = sum(len(lot.numbers) for lot in export.lots([]))
             detail = f"{count} records under headers without {layout.key}: {list(titles.values())}"
+            if row["stop"] - row["start"] < row["size"]:
+                detail = f"At least {detail}"
             summary.update(status="no_key_column", detail=detail)
             return
 

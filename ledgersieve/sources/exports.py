@@ -4,7 +4,8 @@ Tasks open every file and note its header, its records and whether it can be rea
 united from these notes, so they do not depend on the order of the files. Of a well-typed Parquet
 file only the footer is needed then; Spark scans it in place, with pruning and pushdown. All other
 files are decoded in the same pass, typed by Spark and staged. Spark's own CSV reader would not do,
-since it neither numbers records nor notices another encoding.
+since it neither numbers records nor notices another encoding, and gives a whole file to one task
+if its cells may hold line breaks.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType
 
-from ledgersieve.functions.literals import first_case, literal, named, quoted
+from ledgersieve.functions.literals import literal, named, quoted
 from ledgersieve.operators.concurrency import once, together
 from ledgersieve.operators.key_filter import without_keys
 from ledgersieve.operators.relational import collect_bounded, extend, lookup, summarize, union
 from ledgersieve.operators.staging import stage, stage_measured
-from ledgersieve.sources import cells, extras, files
+from ledgersieve.sources import cells, extras, files, splits
 from ledgersieve.sources.decoding import Decoder
 from ledgersieve.sources.layouts import InputError, Layout
 from ledgersieve.sources.trees import ExportFiles
@@ -31,9 +32,6 @@ from ledgersieve.sources.trees import ExportFiles
 # Where a record was found.
 ORIGIN = ("file_path", "file_row")
 
-_BYTES_PER_TASK = 1 << 26
-# About so many bytes can be decoded in the time that fetching a footer takes.
-_FOOTER_COST = 1 << 20
 _MAX_EXTRA_COLUMNS = 2_000
 
 
@@ -188,7 +186,7 @@ class Exports:
         """One summary per file. A file that was split has the worst status of its parts."""
         if not self._seen["_split"]:
             return self._parts
-        shared = {name: f"max({name})" for name in ("status", "columns", "extras", "kinds")}
+        shared = {name: f"max({name})" for name in ("status", "columns", "extras", "kinds", "scan")}
         added = {"records": "sum(records)", "detail": "max_by(detail, status)"}
         return summarize(self._parts, ["file_path", "format"], **shared, **added)
 
@@ -224,7 +222,8 @@ class Exports:
         if not self._seen["_scanned"]:
             return []
         alike = defaultdict(list)
-        for row in self._parts.where("scan IS NOT NULL").select("scan", "file_path").collect():
+        scanned = self._files.where("status = 'read' AND scan IS NOT NULL")
+        for row in scanned.select("scan", "file_path").collect():
             alike[row.scan].append(row.file_path)
         scans = (partial(self._scan, alike[scan], *json.loads(scan)[:3]) for scan in sorted(alike))
         return together(self._spark, scans)
@@ -275,29 +274,10 @@ def conform(table: DataFrame, layout: Layout, *added: str) -> DataFrame:
 def _decoded(given: ExportFiles, layout: Layout, needs_key: bool) -> DataFrame:
     """The decoder's rows with typed columns, and the cells that do not fit as ``_misfits``."""
     decoder, style = Decoder(layout, needs_key), layout.style
-    rows = _dealt(given, layout).mapInArrow(decoder.decode, from_arrow_schema(decoder.schema))
+    rows = splits.ranges(given, style).mapInArrow(decoder.decode, from_arrow_schema(decoder.schema))
     values = {c: cells.typed(f"_cells.{c}", kind, style) for c, kind in layout.types.items()}
     misfits = ", ".join(
         f"if({c} IS NULL AND _cells.{c} != '', struct('{c}' AS name, _cells.{c} AS text), NULL)"
         for c in layout.types
     )
     return extend(rows, **values, _misfits=f"array_compact(array({misfits}))").drop("_cells")
-
-
-def _dealt(given: ExportFiles, layout: Layout) -> DataFrame:
-    """Ranges of the files' bytes, spread evenly, since decoding costs far more than moving them.
-
-    A range is a whole file, unless that is a CSV file whose cells are known to hold no line breaks.
-    """
-    table = given.table
-    if given.is_listing:
-        work = f"if(format = 'parquet', least(size, {_FOOTER_COST}), size)"
-        tasks = table.selectExpr(f"coalesce(sum({work}), 0) div {_BYTES_PER_TASK}").first()[0]
-    else:
-        tasks = table.rdd.getNumPartitions()
-    may_split = given.is_listing and not layout.style.line_breaks
-    step = first_case([("format = 'csv'", str(_BYTES_PER_TASK))] * may_split, "size + 1")
-    starts = extend(table, start=f"explode(sequence(0L, greatest(size - 1, 0), {step}))")
-    ranges = extend(starts, stop=f"start + {step}")
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return ranges.repartition(max(cores, tasks), "file_path", "start")

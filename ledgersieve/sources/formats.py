@@ -21,6 +21,7 @@ import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgersieve.sources.quoting import record_start
 from ledgersieve.sources.xlsx import FirstSheet
 
 _ROWS_PER_LOT = 10_000
@@ -87,17 +88,28 @@ class WorkbookFile(ExportFile):
 
 
 class CsvFile(ExportFile):
-    """A CSV file in UTF-8, or those of its lines that begin in a range of bytes.
+    """A CSV file in UTF-8, or those of its records that begin in a range of bytes.
 
     Args:
         file: The whole file.
         start: The first byte of the range. Rows are numbered from there.
         stop: The byte after it.
         quotes_make_text: Whether a quoted empty field is the empty string rather than null.
+        quoted: Whether quotes are open at those two bytes. If unknown, a line begins a record.
     """
 
-    def __init__(self, file: pa.NativeFile, start: int, stop: int, quotes_make_text: bool):
-        self._lines = _Stretch(file, _line_start(file, start), _line_start(file, stop))
+    def __init__(
+        self,
+        file: pa.NativeFile,
+        start: int,
+        stop: int,
+        quotes_make_text: bool,
+        quoted: tuple[bool | None, bool | None] = (None, None),
+    ):
+        self._lines = _Stretch(file, 0, 0)
+        if (first := record_start(file, start, stop, quoted[0])) is not None:
+            following = record_start(file, stop, file.size(), quoted[1])
+            self._lines = _Stretch(file, first, following or file.size())
         self._quotes_make_text = quotes_make_text
         csv.field_size_limit(2**31 - 1)
         text = io.TextIOWrapper(_Stretch(file, 0, file.size()), "utf-8-sig", newline="")
@@ -154,7 +166,10 @@ class ParquetFile(ExportFile):
     """A Parquet file, of which only the footer is read until records are asked for.
 
     Args:
-        file: The file.
+        file: The whole file.
+        start: The first byte of a range. Only the row groups that begin in it count, and rows are
+            numbered from there.
+        stop: The byte after it.
         constants: Further columns that have one text throughout, from the names of its folders.
 
     Attributes:
@@ -162,9 +177,13 @@ class ParquetFile(ExportFile):
         is_foreign: Whether it has a type that Spark's own reader refuses.
     """
 
-    def __init__(self, file: pa.NativeFile, constants: Mapping[str, str | None]):
+    def __init__(
+        self, file: pa.NativeFile, start: int, stop: int, constants: Mapping[str, str | None]
+    ):
         self._file = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
-        self.size, stored = self._file.metadata.num_rows, self._file.schema_arrow
+        self._groups = _row_groups(self._file.metadata, file.size(), range(start, stop))
+        self.size = self.row_count = sum(group.num_rows for group in self._groups.values())
+        stored = self._file.schema_arrow
         self.constants = {name: constants[name] for name in constants if name not in stored.names}
         self.titles = dict(enumerate([*stored.names, *self.constants]))
 
@@ -178,17 +197,18 @@ class ParquetFile(ExportFile):
 
     def is_filled(self, place: int) -> bool:
         """Whether the footer shows that a column is neither null nor empty in any row."""
-        title, footer = self.titles[place], self._file.metadata
+        title, groups = self.titles[place], self._groups.values()
         if title in self.constants:
             return bool(self.constants[title])
-        groups = (footer.row_group(number) for number in range(footer.num_row_groups))
         found = (group.column(self._leaves.index(title)).statistics for group in groups)
         return all(one and one.null_count == 0 and one.min not in ("", None) for one in found)
 
     def lots(self, places: Collection[int], lacking: int | None = None) -> Iterator[Lot]:
         """With ``lacking``, only records that are empty there. Blank rows lower the ``size``."""
+        if not self._groups:
+            return
         done = 0
-        for batch in self._file.iter_batches(_ROWS_PER_LOT, use_threads=False):
+        for batch in self._file.iter_batches(_ROWS_PER_LOT, list(self._groups), use_threads=False):
             columns = list(map(_as_text, batch.columns, self.kinds.values()))
             constants = (pa.scalar(text, pa.string()) for text in self.constants.values())
             columns += [pa.repeat(text, len(batch)) for text in constants]
@@ -227,14 +247,14 @@ class _Stretch(io.RawIOBase):
         return found
 
 
-def _line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first byte, from an offset on, that begins a line."""
-    while 0 < offset < file.size():
-        ahead = file.read_at(1 << 16, offset - 1)
-        if (found := ahead.find(b"\n")) >= 0:
-            return offset + found
-        offset += len(ahead)
-    return min(offset, file.size())
+def _row_groups(footer: pq.FileMetaData, size: int, part: range) -> dict[int, pq.RowGroupMetaData]:
+    """By number, the row groups that begin in a part of a file. A stray offset loses none."""
+    groups = enumerate(map(footer.row_group, range(footer.num_row_groups)))
+    return {
+        number: group
+        for number, group in groups
+        if group.num_columns and group.column(0).data_page_offset % size in part
+    }
 
 
 def _has_text(row: arrow_csv.InvalidRow) -> bool:

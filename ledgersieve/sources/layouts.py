@@ -31,7 +31,8 @@ class ExportStyle:
 
     Attributes:
         time_format: A pattern such as ``dd/MM/yyyy HH:mm``, for times that are not in ISO form.
-        line_breaks: Whether CSV cells may hold line breaks. If not, a large file can be split.
+        line_breaks: Whether CSV cells may hold line breaks. If not, a large file is split without
+            first following its quotes.
         strict: Whether files count only as the core system writes them. Records without a key are
             then set aside, a quoted empty field is null, folders such as ``wallet=Savings`` give no
             column, and CSV cells may have neither grouped digits nor other ISO forms of time.

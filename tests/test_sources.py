@@ -158,9 +158,9 @@ def test_csv_cells_that_do_not_fit_are_listed(spark, tmp_path, monkeypatch, line
     put(tmp_path / "loans.csv", "txn_id,category\n2.0,Nano\n")
     paths = {"signups": tmp_path / "signups", "loans": tmp_path / "loans.csv"}
     inputs = Inputs(spark, paths, style=ExportStyle("dd/MM/yyyy HH:mm", line_breaks))
-    monkeypatch.setattr("ledgersieve.sources.exports._BYTES_PER_TASK", 40)
-    parts = spark.read.parquet(*inputs["signups"].inputFiles()).select("_start").distinct()
-    assert parts.count() == (1 if line_breaks else 3)
+    monkeypatch.setattr("ledgersieve.sources.splits._BYTES_PER_TASK", 40)
+    staged = spark.read.schema("_start bigint").parquet(*inputs["signups"].inputFiles())
+    assert sorted(staged.dropna().distinct().collect()) == [(0,), (40,), (80,)]
     assert inputs["loans"].collect() == [(2, "Nano")]
     assert sorted(inputs["signups"].select("account_id", "created_at", "balance").collect()) == [
         ("A", NOON, -2_000_000),
