@@ -13,6 +13,7 @@ from ledgersieve.cleaning.master_data import unanimous
 from ledgersieve.functions.literals import literal, named
 from ledgersieve.functions.money import total
 from ledgersieve.operators.concurrency import together
+from ledgersieve.operators.key_filter import with_keys
 from ledgersieve.operators.relational import extend, lookup, rows_of_groups, summarize, union
 from ledgersieve.operators.staging import short_lived_stages, stage
 from ledgersieve.sources.batches import AppendedTable, KeyedTable
@@ -28,7 +29,8 @@ class NewAccountAlerts(StreamJob):
 
     Both inputs feed one query, so their batches never race. A batch judges anew only the accounts
     whose opening time it settles or unsettles, and those of which it brings an early entry. It
-    reads only the stored files that may hold their entries.
+    reads only the stored files that may hold their entries, and picks the opening times of its
+    accounts out of the stored ones without shuffling the rest.
     """
 
     @cached_property
@@ -49,15 +51,20 @@ class NewAccountAlerts(StreamJob):
         )
         openings = AppendedTable(self.spark, self.output / "openings", order="account_id")
         with short_lived_stages(self.spark):
-            entries, opened = together(
+            entries, signed_up = together(
                 self.spark,
                 [
                     lambda: memory.write(batch, self._candidates(arrived)),
-                    lambda: openings.write(batch, _unseen(arrived, openings.read(before=batch))),
+                    lambda: stage(_opening_times(arrived)),
                 ],
             )
-            named_accounts = union([entries, opened]).select("account_id").distinct()
-            signups = _of(openings.read(before=batch + 1), named_accounts)
+            known = []
+            if (earlier_openings := openings.read(before=batch)) is not None:
+                named_accounts = union([entries, signed_up]).select("account_id").distinct()
+                known.append(stage(with_keys(earlier_openings, stage(named_accounts))))
+                signed_up = signed_up.join(known[0], signed_up.columns, "anti")
+            opened = openings.write(batch, signed_up)
+            signups = union([opened, *known])
             accounts = stage(summarize(signups, ["account_id"], created_at=unanimous("created_at")))
             early = lookup(entries, accounts, ["account_id"]).where(self._is_considered)
             changed = union([early, opened]).select("account_id").distinct()
@@ -100,10 +107,8 @@ class NewAccountAlerts(StreamJob):
         return " OR ".join(f"({rule.condition(self.master.bank)})" for rule in self._rules)
 
 
-def _unseen(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The arrived opening times that are not yet stored for their account."""
-    opened = arrived.where("entry_id IS NULL").select("account_id", "created_at").distinct()
-    return opened if stored is None else opened.join(stored, opened.columns, "anti")
+def _opening_times(arrived: DataFrame) -> DataFrame:
+    return arrived.where("entry_id IS NULL").select("account_id", "created_at").distinct()
 
 
 def _of(rows: DataFrame, accounts: DataFrame) -> DataFrame:
