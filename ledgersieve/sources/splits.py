@@ -27,32 +27,30 @@ def ranges(given: ExportFiles, style: ExportStyle) -> DataFrame:
     table = given.table
     cores = table.sparkSession.sparkContext.defaultParallelism
     if not given.is_listing:
-        return _dealt(_whole(table), max(cores, table.rdd.getNumPartitions()))
+        return _whole(table, max(cores, table.rdd.getNumPartitions()))
 
     is_large = f"coalesce(format IN ('csv', 'parquet') AND size > {_BYTES_PER_TASK}, false)"
     footers = f"least(size, {_FOOTER_COST} * (size div {_BYTES_PER_TASK} + 1))"
     work = "size" if style.strict else f"if(format = 'parquet', {footers}, size)"
-    tasks, has_large = table.selectExpr(
-        f"greatest(sum({work}) div {_BYTES_PER_TASK}, {cores})", f"bool_or({is_large})"
-    ).first()
-    if not has_large:
-        return _dealt(_whole(table), tasks)
+    sums = (f"sum({work}) FILTER (WHERE {is_large} = {which})" for which in ("false", "true"))
+    small, large = table.selectExpr(*(f"ceil({one} / {_BYTES_PER_TASK})" for one in sums)).first()
+    whole = _whole(table.where(f"NOT {is_large}"), max(cores, small or 0))
+    if not large:
+        return whole
 
     starts = f"explode(sequence(0L, size - 1, {_BYTES_PER_TASK}))"
     parts = extend(extend(table.where(is_large), start=starts), stop=f"start + {_BYTES_PER_TASK}")
+    # These are dealt in turn, since a hash would give some tasks several and others none.
+    tasks = max(cores, large)
     if style.line_breaks:
-        texts = _with_quotes(_dealt(parts.where("format = 'csv'"), tasks))
+        texts = _with_quotes(parts.where("format = 'csv'").repartition(tasks))
         parts = union([parts.where("format != 'csv'"), texts])
-    return _dealt(union([_whole(table.where(f"NOT {is_large}")), parts]), tasks)
+    return union([whole, parts.repartition(tasks)])
 
 
-def _whole(table: DataFrame) -> DataFrame:
+def _whole(table: DataFrame, tasks: int) -> DataFrame:
     unknown = dict.fromkeys(["starts_quoted", "stops_quoted"], "boolean(NULL)")
-    return extend(table, start="0L", stop="size", **unknown)
-
-
-def _dealt(parts: DataFrame, tasks: int) -> DataFrame:
-    return parts.repartition(tasks, "file_path", "start")
+    return extend(table, start="0L", stop="size", **unknown).repartition(tasks, "file_path")
 
 
 def _with_quotes(parts: DataFrame) -> DataFrame:
