@@ -131,7 +131,8 @@ def _adjoining_values(cells: DataFrame, spans: list[tuple[int, int]]) -> DataFra
         "getbit(value, wildcard) = 1 AS is_set",
     )
     unset, is_set = (variants.where(side).drop("is_set") for side in ("NOT is_set", "is_set"))
-    return unset.join(is_set, ["segment", "wildcard", "rest"]).selectExpr(
+    # Spark estimates the variants at the size of the cells, and would broadcast dozens per cell.
+    return unset.join(is_set.hint("merge"), ["segment", "wildcard", "rest"]).selectExpr(
         "segment", "rest AS zero", "rest | shiftleft(1L, wildcard) AS one"
     )
 

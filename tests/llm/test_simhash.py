@@ -7,7 +7,9 @@ import pytest
 import xxhash
 
 from ledgersieve.llm import queries, simhash
+from ledgersieve.operators.staging import stage
 from tests.llm.texts import ODD_TEXTS, by_id, prose, table, with_extras, with_ids
+from tests.plans import broadcast_columns
 
 
 def fingerprint(text: str | None) -> int:
@@ -97,3 +99,22 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
         (None, "leader"),
     ]
     assert simhash.drop_near_duplicates(rows.limit(0)).collect() == []
+
+
+@pytest.fixture
+def broadcast(monkeypatch) -> set[str]:
+    """Fills with the columns that the search for links broadcasts."""
+    found = set()
+
+    def noting(rows):
+        found.update(*broadcast_columns(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(simhash, "stage", noting)
+    return found
+
+
+def test_dropping_near_copies_does_not_broadcast_the_variants(spark, broadcast):
+    kept = simhash.drop_near_duplicates(table(spark, [prose(n % 5, 50) for n in range(10)]))
+    assert [row["doc_id"] for row in by_id(kept)] == [0, 1, 2, 3, 4]
+    assert "wildcard" not in broadcast

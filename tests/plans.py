@@ -1,4 +1,4 @@
-"""What a DataFrame's physical plan would shuffle."""
+"""What a DataFrame's physical plan would shuffle or broadcast."""
 
 from __future__ import annotations
 
@@ -9,14 +9,22 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     """The names of the columns that pass each shuffle."""
+    return _columns_of("Exchange", rows)
 
+
+def broadcast_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns in each broadcast."""
+    return _columns_of("BroadcastExchange", rows)
+
+
+def _columns_of(operator: str, rows: DataFrame) -> list[set[str]]:
     def items(sequence) -> list:
         return [sequence.apply(n) for n in range(sequence.size())]
 
     def walk(node) -> list[set[str]]:
         if node.nodeName() == "AdaptiveSparkPlan":
             return walk(node.initialPlan())
-        own = [{c.name() for c in items(node.output())}] if node.nodeName() == "Exchange" else []
+        own = [{c.name() for c in items(node.output())}] if node.nodeName() == operator else []
         return own + [found for child in items(node.children()) for found in walk(child)]
 
     return walk(rows._jdf.queryExecution().executedPlan())
