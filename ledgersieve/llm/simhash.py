@@ -104,7 +104,9 @@ def links(distinct: DataFrame, max_distance: int = 2, crowd: int = 32) -> DataFr
 
     adjoining = _adjoining_values(cells, spans)
     for value, members in (("zero", "ours"), ("one", "theirs")):
-        adjoining = lookup(adjoining, cells.toDF("segment", value, members), ["segment", value])
+        # As a broadcast table, the cells would take many times their stored size.
+        behind = cells.toDF("segment", value, members).hint("merge")
+        adjoining = lookup(adjoining, behind, ["segment", value])
     adjoining = stage(adjoining.select("ours", "theirs"))
     shared = cells.where("size(members) > 1").select("members", "members")
     near = f"filter(theirs, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance})"

@@ -118,3 +118,9 @@ def test_dropping_near_copies_does_not_broadcast_the_variants(spark, broadcast):
     kept = simhash.drop_near_duplicates(table(spark, [prose(n % 5, 50) for n in range(10)]))
     assert [row["doc_id"] for row in by_id(kept)] == [0, 1, 2, 3, 4]
     assert "wildcard" not in broadcast
+
+
+def test_grouping_broadcasts_only_the_crowded_values_of_the_index(spark, broadcast):
+    groups = simhash.near_duplicate_groups(table(spark, [prose(n % 5, 50) for n in range(10)]))
+    assert [row["component_id"] for row in by_id(groups)] == [0, 1, 2, 3, 4] * 2
+    assert broadcast <= {"segment", "value", "crowded", "_lookup_segment", "_lookup_value"}
