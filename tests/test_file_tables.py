@@ -51,3 +51,8 @@ def test_the_files_of_all_parts_are_merged(spark, in_parts):
     merged = queries.export_inbox_merge(spark, in_parts).collect()
     expected = [row["entry_id"] for row in (CENTRAL, OVERDRAWN, NORTH, SOUTH)]
     assert sorted(row.entry_id for row in merged) == expected
+
+
+def test_problems_name_the_held_file_and_not_its_part(spark, in_parts):
+    problems = queries.export_problems(spark, in_parts).select("file_path", "reason")
+    assert problems.collect() == [("damaged.xlsx", "unreadable")]
