@@ -56,3 +56,18 @@ def test_the_files_of_all_parts_are_merged(spark, in_parts):
 def test_problems_name_the_held_file_and_not_its_part(spark, in_parts):
     problems = queries.export_problems(spark, in_parts).select("file_path", "reason")
     assert problems.collect() == [("damaged.xlsx", "unreadable")]
+
+
+def test_the_manifest_lists_the_files_of_all_parts(spark, in_parts):
+    manifest = queries.export_manifest(spark, in_parts).select("file_path", "record_count")
+    assert sorted(manifest.collect()) == [
+        ("account_info/all.parquet", 1),
+        ("catalogue/all.parquet", 1),
+        ("damaged.xlsx", None),
+        ("ledger/a.xlsx", 1),
+        ("ledger/b.xlsx", 1),
+        ("loans/all.parquet", 1),
+        ("north.xlsx", 1),
+        ("signups/all.parquet", 1),
+        ("south.xlsx", 1),
+    ]
