@@ -71,3 +71,11 @@ def test_the_manifest_lists_the_files_of_all_parts(spark, in_parts):
         ("signups/all.parquet", 1),
         ("south.xlsx", 1),
     ]
+
+
+def test_an_export_tree_is_screened_from_all_parts(spark, in_parts):
+    screened = queries.export_tree_screening(spark, in_parts, config=CONFIG).collect()
+    assert sorted((row.entry_id, row.flags == RULE.flag) for row in screened) == [
+        (CENTRAL["entry_id"], False),
+        (OVERDRAWN["entry_id"], True),
+    ]
