@@ -79,3 +79,11 @@ def test_an_export_tree_is_screened_from_all_parts(spark, in_parts):
         (CENTRAL["entry_id"], False),
         (OVERDRAWN["entry_id"], True),
     ]
+
+
+def test_an_extra_column_in_a_later_part_reaches_the_reports(spark, in_parts):
+    shown = queries.screened_extra_columns(spark, in_parts, config=CONFIG)
+    assert sorted(shown.select("entry_id", "column_name", "text_value").collect()) == [
+        (NORTH["entry_id"], None, None),
+        (SOUTH["entry_id"], "Teller", "T7"),
+    ]
