@@ -87,3 +87,8 @@ def test_an_extra_column_in_a_later_part_reaches_the_reports(spark, in_parts):
         (NORTH["entry_id"], None, None),
         (SOUTH["entry_id"], "Teller", "T7"),
     ]
+
+
+def test_the_workbooks_of_all_parts_are_decoded(spark, in_parts):
+    rows = queries.workbook_ingest(spark, in_parts).select("file_path", "entry_id").collect()
+    assert sorted(rows) == [("north.xlsx", NORTH["entry_id"]), ("south.xlsx", SOUTH["entry_id"])]
