@@ -92,3 +92,8 @@ def test_an_extra_column_in_a_later_part_reaches_the_reports(spark, in_parts):
 def test_the_workbooks_of_all_parts_are_decoded(spark, in_parts):
     rows = queries.workbook_ingest(spark, in_parts).select("file_path", "entry_id").collect()
     assert sorted(rows) == [("north.xlsx", NORTH["entry_id"]), ("south.xlsx", SOUTH["entry_id"])]
+
+
+def test_workbooks_in_parts_count_in_the_summary(spark, in_parts):
+    summary = queries.workbook_screening(spark, in_parts, config=CONFIG)
+    assert summary.select("flag_name", "txn_count", "txn_value").collect() == [(RULE.flag, 1, 100)]
