@@ -15,6 +15,7 @@ from ledgersieve.cleaning.reversals import STATUS
 from ledgersieve.functions.literals import named
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import together
+from ledgersieve.operators.key_filter import without_keys
 from ledgersieve.operators.relational import extend, union
 from ledgersieve.operators.staging import short_lived_stages, stage, stage_measured
 from ledgersieve.settings import Period
@@ -151,6 +152,8 @@ def _new_entries(delivery: int, books: Books, stored: AppendedTable) -> DataFram
     kept = books.categorized(books.kept()).select(*_fixed_columns(books))
     entries, seen = stage_measured(books.without_copies(kept), days="collect_set(txn_date)")
     if (same_days := stored.read(before=delivery, days=[*seen["days"], None])) is not None:
-        entries = entries.join(same_days.select("entry_id"), "entry_id", "anti")
+        # The few repeats are found once, by their ids, so that no later pass shuffles narrations.
+        repeated = entries.select("entry_id").join(same_days.select("entry_id"), "entry_id", "semi")
+        entries = without_keys(entries, stage(repeated))
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)

@@ -5,13 +5,14 @@ import random
 import pytest
 
 from ledgersieve import Books, Inputs, session
-from ledgersieve.cleaning.reversal_log import ReversalLog
+from ledgersieve.cleaning.reversal_log import LoggedReversals, ReversalLog
 from ledgersieve.operators.relational import small_table
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.text_filter import TextFilter
 from ledgersieve.plans.deliveries import MergedLedger
 from ledgersieve.sources import extras
 from ledgersieve.sources.outputs import OutputFolder
+from tests.plans import shuffled_columns
 from tests.rows import DAY, configured, entry, write_tables
 
 LARGE_LOG = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -112,3 +113,21 @@ def test_a_late_reversal_keeps_the_extra_columns_that_its_delivery_lacks(spark,
     merged.merge(2, delivered(spark, tmp_path / "2", [reversal]))
     stored = extras.presented(merged.entries())
     assert stored.select("status", "branch").collect() == [("reversed", "north")]
+
+
+def test_stored_entries_are_left_out_without_shuffling_narrations(spark, tmp_path, monkeypatch):
+    rows = [entry(at=n % 60 * DAY) for n in range(240)]
+    merged = MergedLedger(OutputFolder(spark, tmp_path / "store"))
+    merged.merge(1, delivered(spark, tmp_path / "1", rows[:120]))
+    shuffled, concerning = [], LoggedReversals.concerning
+
+    def noting(logged, kept):
+        shuffled.extend(shuffled_columns(kept))
+        return concerning(logged, kept)
+
+    monkeypatch.setattr(LoggedReversals, "concerning", noting)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 4_000}):
+        merged.merge(2, delivered(spark, tmp_path / "2", rows[117:]))
+    assert not any("notes" in columns for columns in shuffled)
+    found = sorted(merged.entries().select("entry_id", "delivery").collect())
+    assert found == [(row["entry_id"], 1 + n // 120) for n, row in enumerate(rows)]
