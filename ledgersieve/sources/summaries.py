@@ -21,6 +21,7 @@ _HASHES_PER_KEY = 3
 PROBED_BYTES = 48
 _PROBES_PER_TEXT = 8
 _TEXTS_AT_ONCE = 20_000
+_KEYS_AT_ONCE = 20_000
 # So many probes take about as long as reading and searching a row.
 _PROBES_PER_ROW = 100
 _IS_PLAIN = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
@@ -97,8 +98,10 @@ class Probe:
             if own := summary[key]:
                 near = values[values.searchsorted(own["lowest"]) :]
                 near = near[: near.searchsorted(own["highest"], "right")]
-                if _holds(own["bits"], _key_hashes(near)).all(axis=0).any():
-                    return True
+                for at in range(0, len(near), _KEYS_AT_ONCE):
+                    hashes = _key_hashes(near[at : at + _KEYS_AT_ONCE])
+                    if _holds(own["bits"], hashes).all(axis=0).any():
+                        return True
         return False
 
     def _has_text(self, summary: dict) -> bool:
@@ -159,8 +162,10 @@ def _key_hashes(keys: np.ndarray) -> np.ndarray:
 
 def _places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash picks one of so many words by its highest bits, and six bits in it by the others."""
-    bits = [np.uint64(1) << (hashes >> shift & 63) for shift in range(0, 36, 6)]
-    return (hashes >> 36) % size, np.bitwise_or.reduce(bits)
+    bits = np.zeros_like(hashes)
+    for shift in range(0, 36, 6):
+        bits |= np.uint64(1) << (hashes >> shift & 63)
+    return (hashes >> 36) % size, bits
 
 
 def _filter(hashes: np.ndarray) -> bytes:

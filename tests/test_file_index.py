@@ -1,8 +1,10 @@
 """Searches in stored ledgers read only the files that may answer. All damage is made up."""
 
 import random
+import tracemalloc
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -131,3 +133,16 @@ def test_other_cuts_and_a_stop_change_no_lookup(spark, sample, tmp_path):
     (tmp_path / "archive/batch=2/_SUCCESS").unlink()
     found = queries.ledger_lookup(spark, sample.folder, str(tmp_path), cuts=cuts)
     assert_same(found, sample["ledger_lookup"])
+
+
+def test_probing_with_many_keys_takes_little_memory():
+    keys = np.arange(file_index.MAX_LEADS)
+    columns = {"file": ["f"] * 2, "text": pa.nulls(2, pa.binary()), "key": [-1, keys[-1]]}
+    summed = list(summaries.summed_up(["key"], [pa.record_batch(columns)]))
+    probe = summaries.Probe([], {"key": keys})
+    tracemalloc.start()
+    try:
+        assert len(next(probe.matching(summed))) == 1
+        assert tracemalloc.get_traced_memory()[1] < keys.nbytes
+    finally:
+        tracemalloc.stop()
