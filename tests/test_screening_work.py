@@ -2,10 +2,10 @@
 
 from contextlib import contextmanager
 
-from ledgersieve import Books, Screening
+from ledgersieve import Books, Screening, session
 from ledgersieve.rules import DuplicateDebit, HighVelocity, Scope
 from ledgersieve.settings import DEFAULT_PERIOD
-from tests.rows import MILLION, entry, write_tables
+from tests.rows import MILLION, configured, entry, write_tables
 
 
 def test_rules_on_large_amounts_do_not_read_everyday_payments(spark, tmp_path, monkeypatch):
@@ -26,3 +26,12 @@ def test_rules_on_large_amounts_do_not_read_everyday_payments(spark, tmp_path, m
     counts = dict(hits.groupBy("flag_name").count().collect())
     assert counts == {HighVelocity.flag: 6, DuplicateDebit.flag: 40}
     assert sorted(sizes) == [6, 46]
+
+
+def test_oversized_accounts_are_picked_out_of_the_period_once(spark, tmp_path):
+    ledger = [entry("HOT") for _ in range(30)] + [entry(f"A{n}") for n in range(30)]
+    books, rule = Books.in_folder(spark, write_tables(tmp_path, ledger=ledger)), DuplicateDebit()
+    with configured(spark, {session.MAX_GROUP_ROWS: 20}):
+        with Scope(books, DEFAULT_PERIOD, rule.reads).divided_by_account([rule]) as (_, oversized):
+            scanned = spark.read.parquet(*oversized.entries.inputFiles())
+            assert scanned.groupBy("account_id").count().collect() == [("HOT", 30)]
