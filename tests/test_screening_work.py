@@ -2,10 +2,15 @@
 
 from contextlib import contextmanager
 
-from ledgersieve import Books, Screening, session
-from ledgersieve.rules import DuplicateDebit, HighVelocity, Scope
-from ledgersieve.settings import DEFAULT_PERIOD
-from tests.rows import MILLION, configured, entry, write_tables
+import pytest
+
+from ledgersieve import Books, Configuration, Screening, session
+from ledgersieve.cleaning import history
+from ledgersieve.operators.staging import stage
+from ledgersieve.plans.queries import report_restatement
+from ledgersieve.rules import DuplicateDebit, HighVelocity, NegativeBalance, Scope
+from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME
+from tests.rows import DAY, MILLION, configured, entry, write_tables
 
 
 def test_rules_on_large_amounts_do_not_read_everyday_payments(spark, tmp_path, monkeypatch):
@@ -35,3 +40,26 @@ def test_oversized_accounts_are_picked_out_of_the_period_once(spark, tmp_path):
         with Scope(books, DEFAULT_PERIOD, rule.reads).divided_by_account([rule]) as (_, oversized):
             scanned = spark.read.parquet(*oversized.entries.inputFiles())
             assert scanned.groupBy("account_id").count().collect() == [("HOT", 30)]
+
+
+@pytest.fixture
+def digests(monkeypatch) -> list[int]:
+    """Fills with the size of each digest that is made of a whole ledger."""
+    sizes = []
+
+    def noting(rows):
+        staged = stage(rows)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(history, "stage", noting)
+    return sizes
+
+
+def test_runs_and_their_restatement_share_one_pass_over_the_ledger(spark, tmp_path, digests):
+    late = entry(at=DEFAULT_RUN_TIME - 3 * DAY, balance=-5, recorded_at=DEFAULT_RUN_TIME + DAY)
+    tables = write_tables(tmp_path, ledger=[late])
+    config = Configuration(rules=(NegativeBalance(),))
+    changes = report_restatement(spark, tables, run_times=[DEFAULT_RUN_TIME], config=config)
+    assert changes.select("entry_id", "change").collect() == [(late["entry_id"], "missed")]
+    assert len(digests) == 1
