@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersieve import session
 from ledgersieve.cleaning.books import Books
 from ledgersieve.cleaning.entries import reversal_entries
 from ledgersieve.cleaning.reversals import IS_REVERSED, MATCH_KEY, Reversals
@@ -26,6 +27,8 @@ _TICK = f"coalesce({ticks('ts')}, 0)"
 ORIGINALS_INDEX = FileIndex({"txn_id": "txn_id", "tick": _TICK}, "notes")
 # What originals find their reversals by. These keys are coarse, so a large delivery has few.
 _LOG_INDEX = FileIndex({"id_block": "reversed_txn_id >> 10", "hour": f"{_TICK} div 3600000000"})
+# Sifting by more texts than this costs more than searching them for all tokens that fit a task.
+_ROWS_ALWAYS_SIFTED = 50_000
 
 
 class ReversalLog:
@@ -90,6 +93,10 @@ class LoggedReversals:
     def _quoting(self, kept: DataFrame) -> DataFrame:
         """The free-text reversals whose token may occur in a row. Two columns are read for that."""
         tokens = self._all.select("entry_id", "token").where("token IS NOT NULL")
+        if kept.count() > _ROWS_ALWAYS_SIFTED:
+            characters = tokens.selectExpr("coalesce(sum(length(token)), 0)").first()[0]
+            if characters <= session.limit(kept.sparkSession, session.MAX_BROADCAST_CHARS):
+                return tokens
         return TextFilter(kept.select("notes")).passing(tokens, "token")
 
     def _near(self, kind: str, key: str, rows: DataFrame) -> DataFrame:

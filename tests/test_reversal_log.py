@@ -131,3 +131,15 @@ def test_stored_entries_are_left_out_without_shuffling_narrations(spark, tmp_pat
     assert not any("notes" in columns for columns in shuffled)
     found = sorted(merged.entries().select("entry_id", "delivery").collect())
     assert found == [(row["entry_id"], 1 + n // 120) for n, row in enumerate(rows)]
+
+
+def test_a_large_delivery_sifts_only_tokens_that_do_not_fit_a_task(spark, tmp_path):
+    one = delivered(spark, tmp_path / "kept", [entry(to=None, code="zq")]).kept()
+    kept = stage(one.drop("entry_id").crossJoin(spark.range(60_000).toDF("entry_id")))
+    reversals = [entry(notes=f"Reversal: {token}") for token in ("zq", "elsewhere")]
+    log = ReversalLog(spark, f"{tmp_path}/log")
+    with configured(spark, LARGE_LOG):
+        logged = log.add(1, delivered(spark, tmp_path / "1", reversals))
+        assert logged.concerning(kept).entries.count() == 2
+        with configured(spark, {session.MAX_BROADCAST_CHARS: 5}):
+            assert logged.concerning(kept).entries.select("token").collect() == [("zq",)]
