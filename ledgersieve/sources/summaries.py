@@ -14,6 +14,7 @@ TEXT = "text"
 
 # A larger file is summed up in several parts, which bounds a task's memory.
 _ROWS_PER_PART = 250_000
+_PILE_FACTOR = 4
 _BITS_PER_HASH = 16
 # A key is entered under so many hashes, since it has no neighbours to confirm it as a piece has.
 _HASHES_PER_KEY = 3
@@ -48,13 +49,16 @@ def schema(keys: Iterable[str]) -> pa.Schema:
 def summed_up(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per part of a file, for rows of ``file``, text and keys in the order of a scan."""
     for (file, _), pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
-        size, found, values = 0, np.empty(0, np.uint64), {key: [] for key in keys}
+        size, found, values = 0, [], {key: [] for key in keys}
         for _, rows in pieces:
             size += len(rows)
-            found = _distinct([found, grams(b"\n".join(rows[TEXT].drop_null().to_pylist()))])
+            found.append(grams(b"\n".join(rows[TEXT].drop_null().to_pylist())))
+            # Merged only once they have piled up, or each batch would pay for all before it.
+            if sum(map(len, found)) > _PILE_FACTOR * len(found[0]):
+                found = [_distinct(found)]
             for key in keys:
                 values[key].append(rows[key].drop_null().to_numpy())
-        summary = {"file": file, "rows": size, TEXT: _filter(_mixed(found))}
+        summary = {"file": file, "rows": size, TEXT: _filter(_mixed(_distinct(found)))}
         for key in keys:
             if len(own := _distinct(values[key])):
                 bits = _filter(_key_hashes(own).ravel())

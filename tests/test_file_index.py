@@ -146,3 +146,20 @@ def test_probing_with_many_keys_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < keys.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_summing_up_a_file_takes_work_in_proportion_to_its_batches(monkeypatch):
+    texts = pa.array(references(5_000)).cast(pa.binary())
+    rows = pa.record_batch({"file": ["f"] * len(texts), "text": texts})
+    merged, distinct = [], summaries._distinct
+
+    def noting(parts):
+        merged.append(sum(map(len, parts)))
+        return distinct(parts)
+
+    monkeypatch.setattr(summaries, "_distinct", noting)
+    whole, at_once = list(summaries.summed_up([], [rows])), sum(merged)
+    merged.clear()
+    batches = (rows[at : at + 50] for at in range(0, len(rows), 50))
+    assert list(summaries.summed_up([], batches)) == whole
+    assert sum(merged) < 5 * at_once
