@@ -109,8 +109,8 @@ def risk_migration(
     config: Configuration = DEFAULTS,
 ) -> DataFrame:
     """The accounts that gained or lost flags since the run a week earlier."""
-    books = config.books(spark, folder).with_history()
-    periods = (Period.before_run(run_time - timedelta(weeks=weeks)) for weeks in (1, 0))
+    periods = [Period.before_run(run_time - timedelta(weeks=weeks)) for weeks in (1, 0)]
+    books = config.books(spark, folder).with_history(periods[0].start)
     return dashboard.changed_accounts(*(Screening(books, week, config.rules) for week in periods))
 
 
@@ -158,7 +158,7 @@ def settings_change_impact(
     config: Configuration = BEFORE_EXAMPLE_CHANGE,
 ) -> DataFrame:
     """Per rule, the alerts that proposed settings would gain and lose over the present period."""
-    books = config.books(spark, folder).with_history()
+    books = config.books(spark, folder).with_history(config.period.start)
     before = Screening(books, config.period, config.rules)
     after = Screening(books.of_bank(proposed.bank), config.period, proposed.rules)
     return tuning.change_impact(before, after, OutputFolder(spark, output))

@@ -8,7 +8,14 @@ from ledgersieve import Books, Configuration, Screening, session
 from ledgersieve.cleaning import history
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.queries import report_restatement
-from ledgersieve.rules import DuplicateDebit, HighVelocity, NegativeBalance, Scope
+from ledgersieve.reports.queries import risk_migration
+from ledgersieve.rules import (
+    DormantReactivation,
+    DuplicateDebit,
+    HighVelocity,
+    NegativeBalance,
+    Scope,
+)
 from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME
 from tests.rows import DAY, MILLION, configured, entry, write_tables
 
@@ -63,3 +70,12 @@ def test_runs_and_their_restatement_share_one_pass_over_the_ledger(spark, tmp_pa
     changes = report_restatement(spark, tables, run_times=[DEFAULT_RUN_TIME], config=config)
     assert changes.select("entry_id", "change").collect() == [(late["entry_id"], "missed")]
     assert len(digests) == 1
+
+
+def test_comparing_two_weeks_keeps_one_earlier_day_per_account(spark, tmp_path, digests):
+    ledger = [entry(at=DEFAULT_RUN_TIME - days * DAY) for days in [3, *range(200, 250)]]
+    ledger.append(entry("B", at=DEFAULT_RUN_TIME - 5 * DAY))
+    tables = write_tables(tmp_path, ledger=ledger, signups=[("A",)], account_info=[("A", 2)])
+    moved = risk_migration(spark, tables, config=Configuration(rules=(DormantReactivation(),)))
+    assert moved.select("account_id", "flags_gained").collect() == [("A", DormantReactivation.flag)]
+    assert digests == [3]
