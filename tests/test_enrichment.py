@@ -6,6 +6,7 @@ import pytest
 from ledgersieve import Books, session
 from ledgersieve.cleaning.books import TRANSACTION_COLUMNS
 from ledgersieve.cleaning.queries import clean_ledger
+from ledgersieve.operators.enrichment import DayBuckets
 from ledgersieve.operators.key_filter import KeyFilter
 from ledgersieve.plans.queries import load_transactions
 from tests.expected import assert_same
@@ -56,3 +57,11 @@ def test_a_hot_account_s_busy_day_is_split_and_its_copies_still_meet(spark, tmp_
     assert sorted(found) == [(row["entry_id"], 2) for row in ledger]
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("transactions/*/*.parquet")]
     assert len(sizes) >= 5 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("size", [1_000_000, 3_000_000])
+def test_the_rows_that_one_task_stores_stay_few_as_days_get_busier(spark, size):
+    rows = spark.range(size).selectExpr("id", "DATE '2025-01-01' + int(id % 50) AS day")
+    tasks = DayBuckets(rows, "day", "id").dealt(rows).selectExpr("spark_partition_id() AS task")
+    loads = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(loads) == size and max(loads) <= 400_000
