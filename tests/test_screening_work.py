@@ -15,9 +15,10 @@ from ledgersieve.rules import (
     HighVelocity,
     NegativeBalance,
     Scope,
+    TransactionSurge,
 )
-from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME
-from tests.rows import DAY, MILLION, configured, entry, write_tables
+from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME, Period
+from tests.rows import DAY, MILLION, NOON, configured, entry, write_tables
 
 
 def test_rules_on_large_amounts_do_not_read_everyday_payments(spark, tmp_path, monkeypatch):
@@ -79,3 +80,36 @@ def test_comparing_two_weeks_keeps_one_earlier_day_per_account(spark, tmp_path,
     moved = risk_migration(spark, tables, config=Configuration(rules=(DormantReactivation(),)))
     assert moved.select("account_id", "flags_gained").collect() == [("A", DormantReactivation.flag)]
     assert digests == [3]
+
+
+@pytest.mark.parametrize("is_shared", [False, True])
+def test_only_accounts_with_a_busy_day_get_a_baseline(spark, tmp_path, monkeypatch, is_shared):
+    today = {"SURGING": 11, "USUAL": 10, "QUIET": 3, "NEW": 4, "NEW AND QUIET": 3}
+    ledger = [entry(account, -50_000) for account, count in today.items() for _ in range(count)]
+    ledger += [entry(account, at=-10 * DAY) for account in ("SURGING", "USUAL", "QUIET")]
+    books = Books.in_folder(spark, write_tables(tmp_path, ledger=ledger))
+    if is_shared:
+        books = books.sharing_history(baselines=Period(NOON - 100 * DAY, NOON))
+    summed, daily_outflows = [], Books.daily_outflows
+
+    def noting(*arguments):
+        days = daily_outflows(*arguments)
+        summed.extend(row.account_id for row in days.collect())
+        return days
+
+    monkeypatch.setattr(Books, "daily_outflows", noting)
+    hits = TransactionSurge().run(books, Period(NOON - DAY, NOON + DAY))
+    assert dict(hits.groupBy("account_id").count().collect()) == {"SURGING": 11, "NEW": 4}
+    assert sorted(summed) == ["SURGING", "USUAL"]
+
+
+def test_shared_payments_keep_only_the_notes_that_a_reversal_quotes(spark, tmp_path):
+    named, quoted, upheld = entry(), entry(notes="invoice 4711"), entry()
+    reversals = [
+        entry(amount=100, notes=notes)
+        for notes in (f"RVSL_TRF_{named['txn_id']}", "Reversal: invoice 4711")
+    ]
+    tables = write_tables(tmp_path, ledger=[named, quoted, upheld, *reversals])
+    _, payments = Books.in_folder(spark, tables).sharing_history(baselines=DEFAULT_PERIOD).payments
+    found = payments.orderBy("entry_id").select("in_doubt", "notes").collect()
+    assert found == [(True, None), (True, "invoice 4711"), (False, None)]
