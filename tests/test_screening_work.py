@@ -18,6 +18,7 @@ from ledgersieve.rules import (
     TransactionSurge,
 )
 from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME, Period
+from tests.plans import NO_BROADCASTS, shuffled_columns
 from tests.rows import DAY, MILLION, NOON, configured, entry, write_tables
 
 
@@ -113,3 +114,24 @@ def test_shared_payments_keep_only_the_notes_that_a_reversal_quotes(spark, tmp_p
     _, payments = Books.in_folder(spark, tables).sharing_history(baselines=DEFAULT_PERIOD).payments
     found = payments.orderBy("entry_id").select("in_doubt", "notes").collect()
     assert found == [(True, None), (True, "invoice 4711"), (False, None)]
+
+
+def test_one_screening_digests_only_the_reversals_of_its_period(spark, tmp_path, digests):
+    ledger = [entry(at=days * DAY) for days in [-300, *range(20)]]
+    ledger.append(entry(amount=100, at=30 * DAY, notes=f"RVSL_TRF_{ledger[1]['txn_id']}"))
+    books = Books.in_folder(spark, write_tables(tmp_path, ledger=ledger))
+    screening = Screening(books, DEFAULT_PERIOD, [DormantReactivation()], keep=["status"])
+    statuses = screening.entries.groupBy("status").count().collect()
+    assert dict(statuses) == {"reversed": 1, "successful": 19}
+    assert digests == [2]
+    assert screening.books.last_active(NOON + DAY).collect() == [("A", NOON.date())]
+
+
+def test_account_fields_are_not_shuffled_once_per_entry(spark, tmp_path):
+    ledger = [entry("A"), entry("UNKNOWN"), entry(None)]
+    tables = write_tables(tmp_path, ledger=ledger * 2, signups=[("A",)], account_info=[("A", 2)])
+    with configured(spark, NO_BROADCASTS):
+        entries = Books.in_folder(spark, tables).entries(["tier", "account_id"])
+        assert not any({"entry_id", "tier"} <= columns for columns in shuffled_columns(entries))
+        found = [row[1:] for row in sorted(entries.collect())]
+    assert found == [(2, "A"), (None, "UNKNOWN"), (None, None)]
