@@ -6,6 +6,7 @@ import pytest
 
 from ledgersieve import Books, Configuration, Screening, session
 from ledgersieve.cleaning import history
+from ledgersieve.operators.ordered import OrderedGroups
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.queries import report_restatement
 from ledgersieve.reports.queries import risk_migration
@@ -14,12 +15,14 @@ from ledgersieve.rules import (
     DuplicateDebit,
     HighVelocity,
     NegativeBalance,
+    RapidTurnover,
     Scope,
+    StructuredTransfers,
     TransactionSurge,
 )
 from ledgersieve.settings import DEFAULT_PERIOD, DEFAULT_RUN_TIME, Period
 from tests.plans import NO_BROADCASTS, shuffled_columns
-from tests.rows import DAY, MILLION, NOON, configured, entry, write_tables
+from tests.rows import DAY, MILLION, MINUTE, NOON, configured, entry, write_tables
 
 
 def test_rules_on_large_amounts_do_not_read_everyday_payments(spark, tmp_path, monkeypatch):
@@ -135,3 +138,22 @@ def test_account_fields_are_not_shuffled_once_per_entry(spark, tmp_path):
         assert not any({"entry_id", "tier"} <= columns for columns in shuffled_columns(entries))
         found = [row[1:] for row in sorted(entries.collect())]
     assert found == [(2, "A"), (None, "UNKNOWN"), (None, None)]
+
+
+@pytest.mark.parametrize(
+    "rule, flagged", [(DuplicateDebit(), 3), (StructuredTransfers(), 3), (RapidTurnover(), 4)]
+)
+def test_frames_are_summed_only_where_a_rule_can_hit(spark, tmp_path, monkeypatch, rule, flagged):
+    ledger = [entry("A", 6 * MILLION), *(entry("A", -2 * MILLION, MINUTE) for _ in range(3))]
+    ledger += [entry("B", -1 - n) for n in range(40)]
+    books = Books.in_folder(spark, write_tables(tmp_path, ledger=ledger))
+    sizes, sums = set(), OrderedGroups.sums
+
+    def noting(groups, frame, **values):
+        sizes.add(groups.rows.count())
+        return sums(groups, frame, **values)
+
+    monkeypatch.setattr(OrderedGroups, "sums", noting)
+    hits = Screening(books, DEFAULT_PERIOD, [rule]).hits
+    assert hits.groupBy("account_id").count().collect() == [("A", flagged)]
+    assert sizes == {flagged}
