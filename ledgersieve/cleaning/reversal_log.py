@@ -7,17 +7,19 @@ it. A token can occur in any narration, so the tokens are sifted by the delivery
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve import session
 from ledgersieve.cleaning.books import Books
-from ledgersieve.cleaning.entries import reversal_entries
+from ledgersieve.cleaning.entries import reversal_entries, with_possible_reversals
 from ledgersieve.cleaning.reversals import IS_REVERSED, MATCH_KEY, Reversals
 from ledgersieve.functions.literals import named
 from ledgersieve.functions.times import ticks
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.relational import fits_broadcast, lookup, union
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.staging import stage, stage_measured
 from ledgersieve.operators.text_filter import TextFilter
 from ledgersieve.sources.batches import AppendedTable
 from ledgersieve.sources.file_index import FileIndex
@@ -43,8 +45,10 @@ class ReversalLog:
 
     def add(self, delivery: int, books: Books) -> LoggedReversals:
         """Store a delivery's new reversals and return them together with all earlier ones."""
-        delivered = reversal_entries(books.ledger, books.bank)
-        unseen = books.not_yet_in(self._table.read(before=delivery), delivered)
+        if (earlier := self._table.read(before=delivery)) is not None:
+            # Leaving out the logged ones takes a second pass, which these few rows can serve.
+            books = replace(books, ledger=stage(with_possible_reversals(books.ledger, "false")))
+        unseen = books.not_yet_in(earlier, reversal_entries(books.ledger, books.bank))
         return LoggedReversals(self._indexed, delivery, self._table.write(delivery, unseen))
 
 
@@ -62,7 +66,8 @@ class LoggedReversals:
         """Enough of the log to mark and tally some stored kept rows exactly as all of it would."""
         if self._whole is not None:
             return self._whole
-        searches = [lambda: self._naming(kept), lambda: self._quoting(kept)]
+        keys, size = _index_keys(kept)
+        searches = [lambda: self._naming(keys), lambda: self._quoting(kept, size)]
         return Reversals.staged(union(together(kept.sparkSession, searches)))
 
     def affected(self, originals: AppendedTable) -> DataFrame | None:
@@ -83,17 +88,16 @@ class LoggedReversals:
         stored = originals.read(before=self._delivery, with_batch=True, leads=leads)
         return stage(naming.mark(stored).where(IS_REVERSED).selectExpr(*stored.columns))
 
-    def _naming(self, kept: DataFrame) -> DataFrame:
-        """The system reversals that may name a row, and the adjustments that may match either."""
-        ids = kept.selectExpr("txn_id AS reversed_txn_id")
-        system = stage(self._near("system", "id_block", ids))
-        times = union(rows.select("ts") for rows in (kept, system))
-        return union([system, self._near("adjustment", "hour", times)])
+    def _naming(self, keys: DataFrame) -> DataFrame:
+        """The system reversals under some rows' keys, and the adjustments that may match either."""
+        system = stage(self._under("system", "id_block", keys.select("id_block")))
+        hours = union([keys.select("hour"), system.selectExpr(_keyed("hour"))])
+        return union([system, self._under("adjustment", "hour", stage(hours.distinct()))])
 
-    def _quoting(self, kept: DataFrame) -> DataFrame:
+    def _quoting(self, kept: DataFrame, size: int) -> DataFrame:
         """The free-text reversals whose token may occur in a row. Two columns are read for that."""
         tokens = self._all.select("entry_id", "token").where("token IS NOT NULL")
-        if kept.count() > _ROWS_ALWAYS_SIFTED:
+        if size > _ROWS_ALWAYS_SIFTED:
             characters = tokens.selectExpr("coalesce(sum(length(token)), 0)").first()[0]
             if characters <= session.limit(kept.sparkSession, session.MAX_BROADCAST_CHARS):
                 return tokens
@@ -101,9 +105,24 @@ class LoggedReversals:
 
     def _near(self, kind: str, key: str, rows: DataFrame) -> DataFrame:
         """At least the reversals of one kind that share a key of the log's index with a row."""
-        is_wanted, keyed = f"kind = '{kind}'", f"{_LOG_INDEX.keys[key]} AS {key}"
         if self._whole is not None:
-            return self._all.where(is_wanted)
-        leads = stage(rows.selectExpr(keyed).distinct())
-        found = self._table.read(before=self._delivery + 1, leads=leads).where(is_wanted)
-        return lookup(found.selectExpr("*", keyed), leads, [key], "semi").drop(key)
+            return self._all.where(f"kind = '{kind}'")
+        return self._under(kind, key, stage(rows.selectExpr(_keyed(key)).distinct()))
+
+    def _under(self, kind: str, key: str, leads: DataFrame) -> DataFrame:
+        """The reversals of one kind whose key in the log's index is among some stored ones."""
+        found = self._table.read(before=self._delivery + 1, leads=leads).where(f"kind = '{kind}'")
+        return lookup(found.selectExpr("*", _keyed(key)), leads, [key], "semi").drop(key)
+
+
+def _keyed(key: str) -> str:
+    return f"{_LOG_INDEX.keys[key]} AS {key}"
+
+
+def _index_keys(kept: DataFrame) -> tuple[DataFrame, int]:
+    """In one pass, the rows' distinct values of either key of the log's index, and their number."""
+    keys = kept.selectExpr("txn_id AS reversed_txn_id", "ts").selectExpr(*named(**_LOG_INDEX.keys))
+    sizes = keys.groupingSets([["id_block"], ["hour"]], "id_block", "hour").count()
+    # Every row has an hour, even one without a booking time.
+    staged, seen = stage_measured(sizes, size="sum(if(hour IS NULL, 0, count))")
+    return staged, seen["size"] or 0

@@ -12,7 +12,7 @@ from ledgersieve.cleaning.books import CLEAN_COLUMNS, ENTRY_KINDS, Books, Cleane
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.cleaning.reversal_log import ORIGINALS_INDEX, LoggedReversals, ReversalLog
 from ledgersieve.cleaning.reversals import STATUS
-from ledgersieve.functions.literals import named
+from ledgersieve.functions.literals import literal, named
 from ledgersieve.functions.narration import PARTY_FIELDS, PLAIN_NOTES, parties, split_fields
 from ledgersieve.operators.concurrency import together
 from ledgersieve.operators.key_filter import without_keys
@@ -111,16 +111,12 @@ class MergedLedger:
         # A stored entry keeps all its columns, including those that this delivery lacks.
         statuses = {"status": "new_status", "first_status": "coalesce(first_status, new_status)"}
         columns = *rows.drop(*statuses).columns, *named(**statuses)
-        changes = stage(judged.where("NOT status <=> new_status").selectExpr(*columns))
+        changes = judged.where("NOT status <=> new_status").selectExpr(*columns)
         is_new = f"delivery = {delivery}"
         was_out = f"NOT {is_new} AND status = 'reversed' AND category = 'Outflow'"
-        together(
-            books.spark,
-            [
-                lambda: self._entries.upsert(delivery, changes, is_new),
-                lambda: self._days.add(delivery, changes, is_new, was_out, ENTRY_KINDS["is_out"]),
-            ],
-        )
+        # The totals follow from the changes as stored, which saves staging all narrations again.
+        stored = self._entries.upsert(delivery, changes, is_new)
+        self._days.add(delivery, stored, is_new, was_out, ENTRY_KINDS["is_out"])
 
     def _next_delivery(self) -> int:
         if not (merged := self.merged_deliveries()):
@@ -150,10 +146,13 @@ def _fixed_columns(books: Books) -> list[str]:
 def _new_entries(delivery: int, books: Books, stored: AppendedTable) -> DataFrame:
     """A delivery's kept entries, still without a status, less those stored under their days."""
     kept = books.categorized(books.kept()).select(*_fixed_columns(books))
-    entries, seen = stage_measured(books.without_copies(kept), days="collect_set(txn_date)")
+    extent = {"days": "collect_set(txn_date)", "first": "min(entry_id)", "last": "max(entry_id)"}
+    entries, seen = stage_measured(books.without_copies(kept), **extent)
     if (same_days := stored.read(before=delivery, days=[*seen["days"], None])) is not None:
         # The few repeats are found once, by their ids, so that no later pass shuffles narrations.
-        repeated = entries.select("entry_id").join(same_days.select("entry_id"), "entry_id", "semi")
+        in_range = f"entry_id BETWEEN {literal(seen['first'])} AND {literal(seen['last'])}"
+        known = same_days.where(in_range).select("entry_id")
+        repeated = entries.select("entry_id").join(known, "entry_id", "semi")
         entries = without_keys(entries, stage(repeated))
     unjudged = dict.fromkeys(["status", "first_status"], "string(NULL)")
     return extend(entries, delivery=f"int({delivery})", **unjudged)

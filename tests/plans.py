@@ -1,7 +1,8 @@
-"""What a DataFrame's physical plan would shuffle or broadcast."""
+"""What a DataFrame's physical plan would shuffle or broadcast, and how much of it is read."""
 
 from __future__ import annotations
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -17,6 +18,18 @@ def broadcast_columns(rows: DataFrame) -> list[set[str]]:
     return _columns_of("BroadcastExchange", rows)
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and the number of them that have been read since."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), read
+
+
 def _columns_of(operator: str, rows: DataFrame) -> list[set[str]]:
     def items(sequence) -> list:
         return [sequence.apply(n) for n in range(sequence.size())]
