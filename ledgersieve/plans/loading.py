@@ -11,8 +11,7 @@ from ledgersieve.cleaning.account_days import AccountDays
 from ledgersieve.cleaning.books import ENTRY_KINDS, TRANSACTION_COLUMNS, Books, CleanedBooks
 from ledgersieve.cleaning.master_data import MasterData
 from ledgersieve.operators.concurrency import together
-from ledgersieve.operators.relational import lookup, summarize, union
-from ledgersieve.operators.staging import stage
+from ledgersieve.operators.relational import summarize
 from ledgersieve.settings import Period
 from ledgersieve.sources import extras
 from ledgersieve.sources.layouts import LEDGER, Layout
@@ -119,8 +118,8 @@ def with_workbooks(books: Books, given: ExportFiles, output: OutputFolder) -> Bo
         ["entry_id"],
         entry=f"min_by(struct({', '.join(columns)}), struct(file_path, sheet_row))",
     )
-    unseen = lookup(firsts, books.ledger.select("entry_id").distinct(), ["entry_id"], "anti")
-    return Books(union([books.ledger, stage(unseen.select("entry.*"))]), books.master)
+    values = (f"entry.{column}" for column in columns if column != "entry_id")
+    return books.appended(firsts.select("entry_id", *values))
 
 
 def _as_exported(layout: Layout) -> Layout:
